@@ -1,0 +1,77 @@
+"""Upserts into a plain partitioned Parquet table, safe against a stop at any point."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from railtidy.functions.sql import literals, quoted
+from railtidy.sources.filesystem import Location
+from railtidy.sources.tables import empty_table
+
+
+@dataclass(frozen=True)
+class PartitionedTable:
+    """A table in ``<path>/data`` whose single writer replaces whole partitions.
+
+    Spark swaps partitions one by one, so a stop in between could lose rows. New partitions are
+    therefore written to ``<path>/pending`` first, and ``<path>/_STATE`` is non-empty while they are
+    being swapped in. Whoever opens the table next finishes an interrupted swap.
+
+    The values of ``partition_column`` must be few, such as months.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    partition_column: str
+
+    @property
+    def _state(self) -> Location:
+        return Location(self.spark, f"{self.path}/_STATE")
+
+    def _load(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{folder}")
+
+    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+        # Rebalancing gives a small partition one file and splits a large one over many tasks.
+        writer = rows.hint("rebalance", self.partition_column).write
+        writer.option("partitionOverwriteMode", overwrite_mode).parquet(
+            f"{self.path}/data", mode="overwrite", partitionBy=self.partition_column
+        )
+        self._state.write_text("")
+
+    def _finish_swap(self) -> None:
+        if self._state.size():
+            self._write(self._load("pending"), "dynamic")
+
+    def exists(self) -> bool:
+        return self._state.exists()
+
+    def read(self) -> DataFrame:
+        """The current rows; none before the first write."""
+        if not self.exists():
+            return empty_table(self.spark, self.schema)
+        self._finish_swap()
+        return self._load("data")
+
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The stored partitions in which ``rows`` would fall. No other files are opened."""
+        stored = self.read()
+        if not self.exists():
+            return stored
+        column = quoted(self.partition_column)
+        touched = [row[0] for row in rows.select(column).distinct().collect()]
+        condition = f"{column} IN ({literals(touched)})" if touched else "false"
+        return stored.where(f"{condition} OR {column} IS NULL" if None in touched else condition)
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the partitions they fall in, and keep the others."""
+        if not self.exists():
+            self._write(rows, "static")
+            return
+        self._finish_swap()
+        rows.write.parquet(f"{self.path}/pending", mode="overwrite")
+        self._state.write_text("swapping")
+        self._finish_swap()
