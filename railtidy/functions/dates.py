@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from railtidy.functions.sql import first_match, literal, literals
-from railtidy.functions.text import WHITE_SPACE
 
 
 class DateFormat(NamedTuple):
@@ -45,7 +44,7 @@ def parse_date(text: str, formats: Sequence[DateFormat] = DATE_FORMATS) -> str:
     """
     attempts = []
     for form in formats:
-        whole = literal(rf"\A[{WHITE_SPACE}]*+{form.pattern}[{WHITE_SPACE}]*+\z")
+        whole = literal(rf"(?U)\A\s*+{form.pattern}\s*+\z")
         date = f"try_cast(regexp_replace({text}, {whole}, {literal(form.iso)}) AS DATE)"
         attempts.append(f"if({text} RLIKE {whole}, {date}, NULL)")
     return f"coalesce({', '.join(attempts)})"

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from railtidy.functions.sql import literal
-from railtidy.functions.text import WHITE_SPACE
+from railtidy.functions.sql import first_match, literal
 
 _DECIMAL = r"[+-]?(?:[0-9]++[.,]?[0-9]*+|[.,][0-9]++)(?:[eE][+-]?[0-9]++)?"
-_PADDED_DECIMAL = rf"\A[{WHITE_SPACE}]*+({_DECIMAL})[{WHITE_SPACE}]*+\z"
+_PADDED_DECIMAL = literal(rf"(?U)\A\s*+({_DECIMAL})\s*+\z")
+_BARE_DIGITS = literal(r"\A[0-9.,]++\z")
 
 
 def finite(number: str) -> str:
@@ -26,12 +26,13 @@ def ratio(numerator: str, denominator: str) -> str:
 def parse_number(text: str) -> str:
     """A finite double from text with a decimal point or comma; anything else gives null.
 
-    A bare cast would also accept ``1d`` and ``0x1p3``. Text with a digit at both ends and no
-    hexadecimal prefix can be neither, so the bulk of the cells skips the regular expression.
+    A bare cast would also accept ``1d`` and ``0x1p3``. Most cells hold nothing but digits and a
+    separator, and go to the cast after the cheaper of the two tests.
     """
-    plain = (
-        f"{text} >= '0' AND {text} < ':' AND ascii(substring({text}, -1)) BETWEEN 48 AND 57 "
-        f"AND NOT startswith({text}, '0x') AND NOT startswith({text}, '0X')"
+    digits = first_match(
+        [
+            (f"{text} RLIKE {_BARE_DIGITS}", text),
+            (f"{text} RLIKE {_PADDED_DECIMAL}", f"regexp_extract({text}, {_PADDED_DECIMAL}, 1)"),
+        ]
     )
-    digits = f"if({plain}, {text}, regexp_extract({text}, {literal(_PADDED_DECIMAL)}, 1))"
     return finite(f"try_cast(replace({digits}, ',', '.') AS DOUBLE)")

@@ -19,6 +19,7 @@ from railtidy.functions.sql import literal, literals
 from railtidy.models.delay_model import DelayModel, TrainingSet
 from railtidy.models.predictors import QUANTITIES
 from railtidy.operators.frames import aggregate, assign, project, union_all
+from railtidy.operators.lookup import shuffled
 from railtidy.operators.profiling import value_counts
 from railtidy.operators.quantiles import exact_quantiles
 from railtidy.operators.selection import require_non_null
@@ -170,7 +171,7 @@ def _active_routes(history: DataFrame, last_year: int) -> DataFrame:
         **{name: f"avg({name}) FILTER (WHERE {name} > 0)" for name in QUANTITIES},
     }
     medians = exact_quantiles(history, ARRIVAL_DELAY, schema.ROUTE, {"history_median": 0.5})
-    routes = aggregate(recent, schema.ROUTE, timetable).join(medians.hint("merge"), list(schema.ROUTE))
+    routes = aggregate(recent, schema.ROUTE, timetable).join(shuffled(medians), list(schema.ROUTE))
     return routes.withColumnRenamed("n_values", "n_history")
 
 

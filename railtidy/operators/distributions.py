@@ -40,6 +40,8 @@ def _bin_count(summary: Row) -> int:
     width = span / (math.log2(summary.n_values) + 1)
     if summary.q3 > summary.q1:
         width = min(width, 2 * (summary.q3 - summary.q1) / summary.n_values ** (1 / 3))
+    if not span / width < 2**31:
+        raise ValueError("Far outliers would need over two billion bins; pass the number of bins")
     return math.ceil(span / width)
 
 

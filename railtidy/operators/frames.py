@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -30,6 +30,15 @@ def assign(df: DataFrame, computed: Mapping[str, str]) -> DataFrame:
     return df.selectExpr(*_aliased({column: quoted(column) for column in df.columns} | computed))
 
 
+def assign_here(df: DataFrame, name: str, expression: str) -> DataFrame:
+    """Append a costly column that is computed at this point of the plan and only once.
+
+    A filter on an ordinary column is pushed towards the scan together with a copy of the column's
+    expression, even through an aggregate. The output of a generator cannot be treated so.
+    """
+    return df.selectExpr("*", f"explode(array({expression})) AS {quoted(name)}")
+
+
 def aggregate(df: DataFrame, by: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
     """One row per group; without ``by``, exactly one row, also for an empty table."""
     if not by:
@@ -51,6 +60,18 @@ def as_rows(
     return df.selectExpr(*map(quoted, keep), f"inline(array({structs}))")
 
 
+def per_column(
+    df: DataFrame, columns: Sequence[str], measures: Callable[[str], Mapping[str, str]]
+) -> DataFrame:
+    """One row per column with ``column_name`` and its ``measures``, all from a single aggregate."""
+    aggregates, rows = {}, []
+    for place, column in enumerate(columns):
+        own = measures(column)
+        aggregates |= {f"{name}_{place}": sql for name, sql in own.items()}
+        rows.append({"column_name": literal(column)} | {name: f"{name}_{place}" for name in own})
+    return as_rows(aggregate(df, [], aggregates), rows)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name."""
     return reduce(lambda left, right: left.unionByName(right), frames)

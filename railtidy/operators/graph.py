@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from railtidy.functions.sql import quoted
 from railtidy.operators import graph_tasks
 from railtidy.operators.frames import aggregate, as_rows
-from railtidy.operators.lookup import Lookup
+from railtidy.operators.lookup import Lookup, shuffled
 from railtidy.sources.scratch import checkpoint
 
 EDGES_PER_TASK = 250_000
@@ -66,7 +66,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, key: str) -> DataFr
         links = _small_star(_large_star(checkpoint(links)))
         if _only_stars(links):
             break
-    labelled = nodes.join(links.withColumnRenamed("node", key).hint("merge"), key, "left")
+    labelled = nodes.join(shuffled(links.withColumnRenamed("node", key)), key, "left")
     return labelled.selectExpr("* EXCEPT (parent)", f"coalesce(parent, {quoted(key)}) AS component")
 
 

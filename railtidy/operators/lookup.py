@@ -31,6 +31,11 @@ def _bytes_of(value: str, kind: DataType) -> str:
     return "8"
 
 
+def shuffled(df: DataFrame) -> DataFrame:
+    """Mark a join side of unmeasured size, so that a low estimate cannot get it broadcast."""
+    return df.hint("merge")
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A checkpointed table together with its measured size.
@@ -87,5 +92,5 @@ class Lookup:
         return (
             part(marked, "semi")
             .join(in_place, on, how)
-            .unionByName(part(marked, "anti").join(self.frame.hint("merge"), on, how))
+            .unionByName(part(marked, "anti").join(shuffled(self.frame), on, how))
         )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from railtidy.functions.sql import quoted
 from railtidy.operators.frames import aggregate, assign, project
+from railtidy.operators.lookup import shuffled
 from railtidy.sources.scratch import checkpoint
 
 
@@ -45,5 +46,5 @@ def with_previous(
     ends = aggregate(ranges, piece, {"last": f"max_by({quoted(column)}, struct({_listed(order)}))"})
     handed_on = f"lag(last) OVER (PARTITION BY {_listed(by)} ORDER BY _range)"
     within = f"lag({quoted(column)}) OVER (PARTITION BY {_listed(piece)} ORDER BY {_listed(order)})"
-    joined = ranges.join(project(ends, piece, {"_handed_on": handed_on}).hint("merge"), piece)
+    joined = ranges.join(shuffled(project(ends, piece, {"_handed_on": handed_on})), piece)
     return project(joined, df.columns, {name: f"coalesce({within}, _handed_on)"})

@@ -2,29 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtidy.functions.sql import all_present, how_many, literal, literals, quoted, sum_of
-from railtidy.operators.frames import aggregate, as_rows, project, stack, union_all
+from railtidy.operators.frames import aggregate, per_column, project, stack, union_all
 from railtidy.operators.ordering import top_rows
 from railtidy.operators.quantiles import QUARTILES, exact_quantiles
 
 
-def per_column(
-    df: DataFrame, columns: Sequence[str], measures: Callable[[str], Mapping[str, str]]
-) -> DataFrame:
-    """One row per column with ``column_name`` and its ``measures``, all from a single aggregate."""
-    aggregates, rows = {}, []
-    for place, column in enumerate(columns):
-        own = measures(column)
-        aggregates |= {f"{name}_{place}": sql for name, sql in own.items()}
-        rows.append({"column_name": literal(column)} | {name: f"{name}_{place}" for name in own})
-    return as_rows(aggregate(df, [], aggregates), rows)
-
-
 def null_count(column: str) -> str:
     """An aggregate: the number of nulls in a column."""
     return f"count(*) - count({quoted(column)})"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from railtidy.functions.numbers import ratio
 from railtidy.functions.sql import quoted
-from railtidy.operators.frames import assign
+from railtidy.operators.frames import assign, per_column, project
 
 
 class MeanIdentity(NamedTuple):
@@ -30,31 +30,47 @@ def filled_flag(column: str) -> str:
     return f"{column}_filled"
 
 
-def _fill(column: str, condition: str, value: str) -> dict[str, str]:
-    applies = f"coalesce({quoted(column)} IS NULL AND {condition}, false)"
-    return {column: f"if({applies}, {value}, {quoted(column)})", filled_flag(column): applies}
+class _Formula(NamedTuple):
+    """How to work out ``column``, and the condition under which that can be tried."""
 
+    column: str
+    possible: str
+    value: str
 
-def _subset_fill(identity: MeanIdentity) -> dict[str, str]:
+
+def _subset_formula(identity: MeanIdentity) -> _Formula:
     _, overall, n_subset, n_total = map(quoted, identity)
-    known = f"{overall} IS NOT NULL AND {n_subset} > 0"
-    return _fill(identity.subset_mean, known, ratio(f"{overall} * {n_total}", n_subset))
+    possible = f"{overall} IS NOT NULL AND {n_subset} > 0"
+    return _Formula(identity.subset_mean, possible, ratio(f"{overall} * {n_total}", n_subset))
 
 
-def _overall_fill(identity: MeanIdentity) -> dict[str, str]:
+def _overall_formula(identity: MeanIdentity) -> _Formula:
     subset, _, n_subset, n_total = map(quoted, identity)
-    known = f"{subset} IS NOT NULL AND {n_subset} IS NOT NULL"
-    return _fill(identity.overall_mean, known, ratio(f"{subset} * {n_subset}", n_total))
+    possible = f"{subset} IS NOT NULL AND {n_subset} IS NOT NULL"
+    return _Formula(identity.overall_mean, possible, ratio(f"{subset} * {n_subset}", n_total))
+
+
+def _formulas(identities: Iterable[MeanIdentity]) -> list[_Formula]:
+    return [make(each) for each in identities for make in (_subset_formula, _overall_formula)]
+
+
+def _fill(df: DataFrame, formulas: Iterable[_Formula]) -> DataFrame:
+    fills = {}
+    for column, possible, value in formulas:
+        applies = f"coalesce({quoted(column)} IS NULL AND {possible}, false)"
+        fills[column] = f"if({applies}, {value}, {quoted(column)})"
+        fills[filled_flag(column)] = applies
+    return assign(df, fills)
 
 
 def recover_subset_mean(df: DataFrame, identity: MeanIdentity) -> DataFrame:
     """Fill the subset's mean where the overall mean is known and the subset is not empty."""
-    return assign(df, _subset_fill(identity))
+    return _fill(df, [_subset_formula(identity)])
 
 
 def recover_overall_mean(df: DataFrame, identity: MeanIdentity) -> DataFrame:
     """Fill the overall mean where the subset's mean and size are known."""
-    return assign(df, _overall_fill(identity))
+    return _fill(df, [_overall_formula(identity)])
 
 
 def recover_means(df: DataFrame, identities: Iterable[MeanIdentity]) -> DataFrame:
@@ -62,7 +78,22 @@ def recover_means(df: DataFrame, identities: Iterable[MeanIdentity]) -> DataFram
 
     A flag is true wherever the formula applied, even if a null or zero total left the result null.
     """
-    fills: dict[str, str] = {}
-    for identity in identities:
-        fills |= _subset_fill(identity) | _overall_fill(identity)
-    return assign(df, fills)
+    return _fill(df, _formulas(identities))
+
+
+def recovery_errors(df: DataFrame, identities: Iterable[MeanIdentity]) -> DataFrame:
+    """Try each formula where its mean is known: ``n_checked``, ``bias`` and absolute errors."""
+    errors = {
+        column: f"if({possible}, {value} - {quoted(column)}, NULL)"
+        for column, possible, value in _formulas(identities)
+    }
+    return per_column(
+        project(df, [], errors),
+        list(errors),
+        lambda column: {
+            "n_checked": f"count({quoted(column)})",
+            "bias": f"avg({quoted(column)})",
+            "mean_abs_error": f"avg(abs({quoted(column)}))",
+            "max_abs_error": f"max(abs({quoted(column)}))",
+        },
+    )

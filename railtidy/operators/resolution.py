@@ -15,9 +15,9 @@ from pyspark.sql.types import StringType
 
 from railtidy.functions.sql import literal, literals, quoted
 from railtidy.functions.text import KeyRules, match_key, normalized_label
-from railtidy.operators.frames import aggregate, assign, project, stack
+from railtidy.operators.frames import aggregate, assign, assign_here, project, stack
 from railtidy.operators.graph import connected_components
-from railtidy.operators.lookup import Lookup
+from railtidy.operators.lookup import Lookup, shuffled
 from railtidy.operators.similarity import similarity_join
 from railtidy.sources.scratch import checkpoint
 
@@ -66,12 +66,12 @@ def detect_label_columns(df: DataFrame, keywords: Sequence[str]) -> DataFrame:
 def build_match_keys(spellings: DataFrame, rules: KeyRules) -> DataFrame:
     """Each distinct ``spelling`` with its ``match_key``, which is null for a placeholder."""
     distinct = spellings.where("spelling IS NOT NULL").select("spelling").distinct()
-    return assign(distinct, {"match_key": match_key("spelling", rules)})
+    return assign_here(distinct, "match_key", match_key("spelling", rules))
 
 
 def pooled_vocabulary(spellings: DataFrame, rules: KeyRules) -> DataFrame:
     """Each ``match_key`` with its ``freq``, the number of its cells in all columns together."""
-    keyed = project(spellings, ["n_cells"], {"match_key": match_key("spelling", rules)})
+    keyed = assign_here(spellings, "match_key", match_key("spelling", rules))
     return aggregate(keyed.where("match_key IS NOT NULL"), ["match_key"], {"freq": "sum(n_cells)"})
 
 
@@ -94,12 +94,12 @@ def elect_canonical(members: DataFrame) -> DataFrame:
     heads = aggregate(members, ["component"], elected).selectExpr(
         "cluster AS component", "canonical", "n_keys"
     )
-    return members.join(heads.hint("merge"), "component")
+    return members.join(shuffled(heads), "component")
 
 
 def canonical_names(spellings: DataFrame, members: DataFrame, rules: KeyRules) -> DataFrame:
     """Each distinct ``spelling`` with its ``canonical`` name, which is null for a placeholder."""
-    names = elect_canonical(members).hint("merge")
+    names = shuffled(elect_canonical(members))
     joined = build_match_keys(spellings, rules).join(names, "match_key", "left")
     return joined.select("spelling", "canonical")
 

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from railtidy.functions.sql import literals
 from railtidy.functions.text import character_tokens, similarity_score
-from railtidy.operators.frames import aggregate, assign, project
-from railtidy.operators.lookup import Lookup
+from railtidy.operators.frames import aggregate, assign, assign_here, project
+from railtidy.operators.lookup import Lookup, shuffled
 
 # The keys of one signature are joined in tiles of at most about this many a side.
 TILE_KEYS = 10_000
@@ -132,18 +132,14 @@ def _candidates(longer: DataFrame, shorter: DataFrame, threshold: int, n_keys: i
         f"AND 100L * (a.size - b.size) <= {allowance} "
         "AND (a.size > b.size OR a.size = b.size AND a.match_key > b.match_key)"
     )
-    # The planner's estimate ignores how many signatures a key has, so it must not broadcast.
-    pairs = longer.alias("a").join(shorter.hint("merge").alias("b"), meet)
+    pairs = longer.alias("a").join(shuffled(shorter).alias("b"), meet)
     return pairs.selectExpr(
         "least(a.match_key, b.match_key) AS key_a", "greatest(a.match_key, b.match_key) AS key_b"
     ).distinct()
 
 
 def _scored(candidates: DataFrame, threshold: int) -> DataFrame:
-    # As a generator's output the score is computed once, not again in a pushed-down filter.
-    scored = candidates.selectExpr(
-        "*", f"explode(array({similarity_score('key_a', 'key_b')})) AS score"
-    )
+    scored = assign_here(candidates, "score", similarity_score("key_a", "key_b"))
     return scored.where(f"score >= {threshold}")
 
 
@@ -210,12 +206,10 @@ def approximate_similarity_join(
     width = round(math.log10(n_keys + 1) * 1.5) + 1
     while width > 1 and bands_for(width) > max_bands:
         width -= 1
-    banded = _tokenize(keys, n_keys, frequent).selectExpr(
-        "*", f"explode(sequence(1, {bands_for(width)})) AS band"
-    )
-    minima = ", ".join(
-        f"array_min(transform(tokens, token -> xxhash64(token, band * {width} + {row})))"
-        for row in range(width)
+    hashed = _tokenize(keys, n_keys, frequent).selectExpr(
+        "*", f"explode(sequence(1, {bands_for(width)})) AS band", "explode(tokens) AS token"
     )
-    signed = project(banded, _SIGNED[:-1], {"signature": f"xxhash64(band, {minima})"})
+    # The keys are already partitioned by themselves, so this aggregate needs no shuffle.
+    minima = ", ".join(f"min(xxhash64(token, band, {row}))" for row in range(width))
+    signed = aggregate(hashed, [*_SIGNED[:-1], "band"], {"signature": f"xxhash64({minima})"})
     return _scored(_candidates(signed, signed, threshold, n_keys), threshold)

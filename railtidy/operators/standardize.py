@@ -11,7 +11,7 @@ from railtidy.functions.dates import DATE_FORMATS, DateFormat, parse_date
 from railtidy.functions.numbers import finite, parse_number
 from railtidy.functions.sql import literal, quoted
 from railtidy.functions.text import normalized_label
-from railtidy.operators.frames import assign
+from railtidy.operators.frames import aggregate, assign, assign_here, stack
 from railtidy.operators.selection import find_columns
 
 
@@ -44,6 +44,13 @@ def coerce_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def unreadable_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``column_name``, ``cell_text`` and ``n_cells`` of what :func:`coerce_numeric` cannot read."""
+    cells = stack(df, columns).toDF("column_name", "cell_text").where("cell_text IS NOT NULL")
+    lost = assign_here(cells, "number", parse_number("cell_text")).where("number IS NULL")
+    return aggregate(lost, ["column_name", "cell_text"], {"n_cells": "count(*)"})
+
+
 def normalize_labels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Make labels stripped, upper-case text. Blank text becomes empty, not null."""
     return assign(df, {c: normalized_label(f"string({quoted(c)})") for c in columns})

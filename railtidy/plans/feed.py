@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from railtidy import schema
 from railtidy.functions.dates import month_start, parse_date
 from railtidy.functions.sql import first_match, literal
-from railtidy.operators.frames import assign
+from railtidy.operators.frames import assign, assign_here
 from railtidy.operators.ordering import latest_per_key
 from railtidy.plans.repairs import FILL_FLAGS, recover_delays
-from railtidy.plans.standardization import type_reports, without_comments
+from railtidy.plans.standardization import identified_reports, type_figures, without_comments
 
 DELIVERY = ("delivery_id", "received_at")
 ROUTE_MONTH = ("report_month", *schema.ROUTE)
@@ -34,8 +34,9 @@ def usable_deliveries(feed: DataFrame) -> DataFrame:
 
     Spellings are not merged and counts not repaired, since both depend on all other reports.
     """
-    usable = without_comments(feed.where(f"{_REJECTION} IS NULL"))
-    typed = type_reports(usable, on_bad_date="null", untouched=DELIVERY)
+    identified = identified_reports(without_comments(feed))
+    dated = assign_here(identified, "_date", parse_date("report_date")).where("_date IS NOT NULL")
+    typed = type_figures(assign(dated, {"report_date": "_date"}).drop("_date"), untouched=DELIVERY)
     return recover_delays(typed).drop(*FILL_FLAGS)
 
 

@@ -9,19 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from railtidy import schema
 from railtidy.functions.sql import literal
 from railtidy.operators.frames import assign, project
-from railtidy.operators.lookup import Lookup
+from railtidy.operators.lookup import Lookup, shuffled
 from railtidy.operators.repair import fix_count, undo_repairs
 from railtidy.plans import feed
 from railtidy.plans.repairs import COUNT_RULES, recover_delays, repair_counts
 from railtidy.plans.standardization import with_features
 from railtidy.sources.partitioned import PartitionedTable
-from railtidy.sources.scratch import new_folder, stage, store
+from railtidy.sources.scratch import checkpoint, new_folder, stage, store
 from railtidy.sources.tables import read_table, read_typed_reports
 
 NEWEST_MONTH = datetime.date(2025, 12, 1)
 
 _MERGED_COLUMNS = ("action", "source_id", *schema.REPORT_COLUMNS)
-_REPAIRED_SEGMENT = "repaired"
+_WAS_REPAIRED = f"{fix_count(COUNT_RULES)} > 0"
 
 
 def report_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -84,9 +84,26 @@ def repaired_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 def _repair_and_place(reports: DataFrame, load_name: str) -> DataFrame:
     """Repair reports and give a segment to those that have none yet."""
-    own = literal(f"load-{load_name}")
-    segment = f"coalesce(segment, if({fix_count(COUNT_RULES)} > 0, '{_REPAIRED_SEGMENT}', {own}))"
-    return assign(with_features(repair_counts(reports)), {"segment": segment})
+    segment = f"if({_WAS_REPAIRED}, 'repaired', {literal(f'load-{load_name}')})"
+    repaired = with_features(repair_counts(reports))
+    return assign(repaired, {"segment": f"coalesce(segment, {segment})"})
+
+
+def _with_route_history(load: DataFrame, stored: DataFrame) -> DataFrame:
+    """The load, marked ``is_loaded``, and the other stored reports of its routes, all unrepaired.
+
+    A restated report keeps its segment, and the route that it leaves counts as touched too.
+    """
+    ids = Lookup.of(load.select("report_id"))
+    restated = ids.join_to(stored, ["report_id"], "semi")
+    restated = checkpoint(project(restated, ["report_id", "segment", *schema.ROUTE]))
+    routes = project(load, schema.ROUTE).union(project(restated, schema.ROUTE)).distinct()
+    others = ids.join_to(stored, ["report_id"], "anti")
+    history = undo_repairs(Lookup.of(routes).join_to(others, schema.ROUTE, "semi"), COUNT_RULES)
+    placed = load.join(shuffled(restated.drop(*schema.ROUTE)), "report_id", "left")
+    return assign(placed, {"is_loaded": "true"}).unionByName(
+        project(history, placed.columns, {"is_loaded": "false"})
+    )
 
 
 def load_and_repair(table: PartitionedTable, reports: DataFrame, load_name: str) -> None:
@@ -95,29 +112,13 @@ def load_and_repair(table: PartitionedTable, reports: DataFrame, load_name: str)
     Medians always come from the counts as reported, so the table ends up as if all loads had been
     repaired at once, and repeating a load changes nothing.
     """
-    columns = ["report_id", *schema.REPORT_COLUMNS]
-    load = project(recover_delays(reports), columns)
+    load = project(recover_delays(reports), ["report_id", *schema.REPORT_COLUMNS])
     if not table.exists():
         table.replace_partitions(_repair_and_place(assign(load, {"segment": "NULL"}), load_name))
         return
-
-    stored = table.read()
-    ids = Lookup.of(load.select("report_id"))
-    # A restated report stays in its segment, and the route that it leaves is refreshed as well.
-    restated = stage(
-        project(ids.join_to(stored, ["report_id"], "semi"), ["report_id", *schema.ROUTE, "segment"]),
-        "restated",
-    )
-    routes = Lookup.of(project(load, schema.ROUTE).union(project(restated, schema.ROUTE)).distinct())
-    earlier = routes.join_to(ids.join_to(stored, ["report_id"], "anti"), schema.ROUTE, "semi")
-    together = project(
-        undo_repairs(earlier, COUNT_RULES), [*columns, "segment"], {"is_loaded": "false"}
-    ).unionByName(
-        assign(load.join(restated.drop(*schema.ROUTE), "report_id", "left"), {"is_loaded": "true"})
-    )
-    changed = _repair_and_place(together, load_name).where(f"is_loaded OR {fix_count(COUNT_RULES)} > 0")
-    changes = stage(changed.drop("is_loaded"), "changes")
-    kept = table.read_partitions_of(changes).join(changes, "report_id", "anti")
+    repaired = _repair_and_place(_with_route_history(load, table.read()), load_name)
+    changes = stage(repaired.where(f"is_loaded OR {_WAS_REPAIRED}").drop("is_loaded"), "changes")
+    kept = table.read_partitions_of(changes).join(shuffled(changes), "report_id", "anti")
     table.replace_partitions(kept.unionByName(changes))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from railtidy.plans.exploration import CHARTS, store_charts
 from railtidy.schema import EXPORT_HEADERS, STATION_THRESHOLD
 from railtidy.session import run_together
 from railtidy.sources.exports import land_archived_exports, read_exports
-from railtidy.sources.filesystem import require_apart
+from railtidy.sources.filesystem import Location, require_apart
 from railtidy.sources.scratch import new_folder, stage, store
 from railtidy.sources.sinks import is_finished, mark_finished, read_written, write_cleaned
 
@@ -24,13 +24,13 @@ OUTPUTS = (CLEANED_DATASET, CLEANING_REPORT, *CHARTS)
 _RUN_STATE = "run_state"
 
 
-def _clean_folder(
-    spark: SparkSession, input_dir: str, state_dir: str, threshold: int
+def _clean_records(
+    spark: SparkSession, input_dir: str, threshold: int, keep: Callable[[DataFrame], DataFrame]
 ) -> tuple[DataFrame, DataFrame]:
-    """Clean the pooled records of all files; return the stored cleaned rows and the run's figures."""
+    """The cleaned records of all files, as stored by ``keep``, and the figures of the run."""
     raw = stage(read_exports(spark.read, input_dir).drop("file_id"), "records")
     run = start_cleaning(raw, threshold)
-    traced = store(run.traced, f"{state_dir}/traced")
+    traced = keep(run.traced)
     return without_traces(traced), run_figures(raw, run, traced)
 
 
@@ -43,15 +43,33 @@ def clean_folder(
     replaced. An unreadable date stops the job before either is touched.
     """
     require_apart(spark, input_dir, output_dir)
-    clean, figures = _clean_folder(spark, input_dir, f"{output_dir}/{_RUN_STATE}", threshold)
-    written, _ = run_together(
-        spark,
-        [
-            partial(write_cleaned, clean, f"{output_dir}/{CLEANED_DATASET}", EXPORT_HEADERS),
-            partial(publish_report, figures, clean, f"{output_dir}/{CLEANING_REPORT}"),
-        ],
-    )
-    return written
+    clean, figures = _clean_records(spark, input_dir, threshold, partial(stage, label="traced"))
+    outputs = [
+        partial(write_cleaned, clean, f"{output_dir}/{CLEANED_DATASET}", EXPORT_HEADERS),
+        partial(publish_report, figures, clean, f"{output_dir}/{CLEANING_REPORT}"),
+    ]
+    run_together(spark, outputs)
+    return clean
+
+
+def _run_identity(spark: SparkSession, input_dir: str, threshold: int) -> str:
+    """A digest of the threshold and of the names and sizes of the input files."""
+    digest = "bit_xor(xxhash64(_metadata.file_name, length))"
+    ((files,),) = spark.read.format("binaryFile").load(input_dir).selectExpr(digest).collect()
+    return f"{threshold}_{files}"
+
+
+def _clean_once(spark: SparkSession, input_dir: str, state_dir: str, threshold: int) -> None:
+    """Leave the cleaned rows and their figures in ``state_dir``, unless they are there already."""
+    identity = Location(spark, f"{state_dir}/_RUN_{_run_identity(spark, input_dir, threshold)}")
+    if not is_finished(spark, state_dir):
+        keep = partial(store, path=f"{state_dir}/traced")
+        _, figures = _clean_records(spark, input_dir, threshold, keep)
+        store(figures, f"{state_dir}/figures")
+        identity.write_text("")
+        mark_finished(spark, state_dir)
+    elif not identity.exists():
+        raise ValueError(f"{state_dir} belongs to a run with other files or another threshold")
 
 
 def deliver_all(
@@ -69,10 +87,7 @@ def deliver_all(
     """
     require_apart(spark, input_dir, output_dir)
     state_dir = f"{output_dir}/{_RUN_STATE}"
-    if not is_finished(spark, state_dir):
-        _, figures = _clean_folder(spark, input_dir, state_dir, threshold)
-        store(figures, f"{state_dir}/figures")
-        mark_finished(spark, state_dir)
+    _clean_once(spark, input_dir, state_dir, threshold)
     clean = without_traces(spark.read.parquet(f"{state_dir}/traced"))
 
     missing = [name for name in outputs if not is_finished(spark, f"{output_dir}/{name}")]

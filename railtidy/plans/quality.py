@@ -12,7 +12,7 @@ from railtidy import schema
 from railtidy.functions.sql import literal
 from railtidy.functions.text import normalized_label
 from railtidy.operators import profiling, validation
-from railtidy.operators.frames import aggregate, assign, project, union_all
+from railtidy.operators.frames import assign, per_column, project, union_all
 from railtidy.operators.ledger import Entry, item_entries, table_entries
 from railtidy.operators.selection import find_columns
 from railtidy.plans.repairs import repair_counts
@@ -67,25 +67,29 @@ _STATISTICS = (
 
 
 def report_rules(
+    reports: DataFrame,
     first_date: datetime.date = FIRST_PLAUSIBLE_DATE,
     last_date: datetime.date = LAST_PLAUSIBLE_DATE,
 ) -> list[validation.Rule]:
-    """The nine rules that a report with its two rates should keep."""
+    """The nine rules for reports that have their two rates; eight if they name no causes."""
+    causes = find_columns(reports, prefix=schema.CAUSE_PREFIX)
+    cause_total = validation.check_row_sum("pct_delay_sum_le_105", causes, MAX_CAUSE_TOTAL)
+    content = find_columns(reports, schema.REPORT_COLUMNS)
     return [
         *(validation.check_range(f"{rate}_in_0_1", rate, 0, 1) for rate in schema.RATES),
         validation.check_range("no_negative_scheduled", "scheduled", lo=0),
         validation.check_hierarchy("hierarchy_15min_30min", "gt15", "gt30"),
         validation.check_hierarchy("hierarchy_30min_60min", "gt30", "gt60"),
-        validation.check_row_sum("pct_delay_sum_le_105", schema.CAUSES, MAX_CAUSE_TOTAL),
+        *([cause_total] if causes else []),
         validation.check_date_range("date_range_sane", "report_date", first_date, last_date),
         validation.check_domain("service_only_2_values", "service", SERVICES),
-        validation.check_no_empty_rows("no_fully_null_rows", schema.REPORT_COLUMNS),
+        validation.check_no_empty_rows("no_fully_null_rows", content),
     ]
 
 
 def check_reports(reports: DataFrame) -> DataFrame:
     """Evaluate the rules now, log how many passed, and return one row per rule."""
-    results = checkpoint(validation.validate(reports, report_rules()))
+    results = checkpoint(validation.validate(reports, report_rules(reports)))
     outcomes = results.collect()
     failed = {row.rule_name: row.violations for row in outcomes if not row.passed}
     logger.log(
@@ -143,7 +147,7 @@ def _validity_ledger(reports: DataFrame) -> DataFrame:
         Entry("validity_checks", "validity_checks_passed", "n_passed", "Rules that every row keeps"),
         Entry("validity_checks", "validity_checks_total", "n_rules", "Rules that were checked"),
     ]
-    names = [rule.name for rule in report_rules()]
+    names = [rule.name for rule in report_rules(reports)]
     return item_entries(results, "rule_name", names, [each]).union(
         table_entries(validation.tally(results), totals)
     )
@@ -179,6 +183,12 @@ def duplicate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.duplicate_summary(without_comments(read_raw_reports(spark, data_dir)))
 
 
+def column_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact number of different values in each column of the export."""
+    raw = read_raw_reports(spark, data_dir)
+    return profiling.distinct_counts(raw, raw.columns)
+
+
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first look at a large export: about how many different values each column has."""
     return profiling.approximate_distinct_counts(read_raw_reports(spark, data_dir))
@@ -196,7 +206,7 @@ def label_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         own = f"FILTER (WHERE column_name = {literal(column)})"
         return {"n_stored": f"coalesce(sum(n_copies) {own}, 0)", "n_normalized": f"count(*) {own}"}
 
-    return profiling.per_column(labels, schema.LABELS, measures)
+    return per_column(labels, schema.LABELS, measures)
 
 
 def calendar_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,8 +266,9 @@ def violations_after_repair(
     with the names of their rules, also in ``<output_dir>/reports_for_review``.
     """
     output_dir = output_dir or new_folder(spark, "violations")
-    offended = validation.offended_rules(report_rules())
-    before = assign(with_rates(read_typed_reports(spark, data_dir)), {"rules_before": offended})
+    reports = with_rates(read_typed_reports(spark, data_dir))
+    offended = validation.offended_rules(report_rules(reports))
+    before = assign(reports, {"rules_before": offended})
     after = project(
         with_features(repair_counts(before.drop(*schema.RATES))),
         ["report_id", *schema.CLEAN_COLUMNS, "rules_before"],

@@ -133,6 +133,10 @@ DUPLICATE_SHARE = f"""
         1 - (SELECT count(*) FROM ({DISTINCT_REPORTS})) / nullif(n_rows, 0) AS duplicate_share
     FROM route_months_raw"""
 
+DISTINCT_COUNTS = for_all(
+    "SELECT '#' AS column_name, count(DISTINCT #) AS n_distinct FROM route_months_raw", RAW_COLUMNS
+)
+
 LABEL_COUNTS = for_all(
     f"""
     SELECT '#' AS column_name, count(DISTINCT #) AS n_stored,

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railtidy import schema
 from railtidy.functions.dates import month_start
+from railtidy.functions.sql import literals
 from railtidy.operators import repair
 from railtidy.operators.frames import aggregate, assign, project
 from railtidy.operators.profiling import count_copies, describe_numeric
-from railtidy.operators.recovery import MeanIdentity, filled_flag, recover_means
+from railtidy.operators.recovery import MeanIdentity, filled_flag, recover_means, recovery_errors
 from railtidy.operators.selection import require_non_null
 from railtidy.plans.standardization import with_severity
 from railtidy.sources.scratch import stage
@@ -51,6 +52,11 @@ def recover_delay_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(recovered, ["report_id", *schema.DELAY_MEANS, *FILL_FLAGS])
 
 
+def recovery_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far recovery can be trusted: its error, in minutes, on the means that were reported."""
+    return recovery_errors(read_typed_reports(spark, data_dir), DELAY_IDENTITIES)
+
+
 def _single_repair(
     spark: SparkSession, data_dir: str, rules: Sequence[repair.RepairRule], counts: Sequence[str]
 ) -> DataFrame:
@@ -93,10 +99,11 @@ def repair_distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     after = {f"after {column}": column for column in columns}
     reports = assign(read_typed_reports(spark, data_dir, columns), before)
     both = stage(project(repair_counts(recover_delays(reports)), before, after), "shift")
-    return describe_numeric(both, both.columns).selectExpr(
+    names = spark.range(1).selectExpr(f"explode(array({literals(both.columns)})) AS column_name")
+    return names.join(describe_numeric(both, both.columns), "column_name", "left").selectExpr(
         "split_part(column_name, ' ', 1) AS stage",
         "split_part(column_name, ' ', 2) AS column_name",
-        "n AS n_values",
+        "coalesce(n, 0) AS n_values",
         *("mean", "std", "min_value", "median", "max_value"),
     )
 

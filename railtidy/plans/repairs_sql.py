@@ -64,6 +64,18 @@ RECOVERED_DELAY_MEANS = f"""
     SELECT report_id, {each("#", DELAY_MEANS)}, {each("#_filled", DELAY_MEANS)}
     FROM ({recovered(TYPED_REPORTS)})"""
 
+_ERRORS = """
+    CASE WHEN n_# > 0 THEN #_all * scheduled / n_# - #_late END AS #_late_error,
+    #_late * n_# / nullif(scheduled, 0) - #_all AS #_all_error"""
+
+RECOVERY_ERRORS = for_all(
+    f"""
+    SELECT '#' AS column_name, count(#_error) AS n_checked, avg(#_error) AS bias,
+        avg(abs(#_error)) AS mean_abs_error, max(abs(#_error)) AS max_abs_error
+    FROM (SELECT {each(_ERRORS, ("dep", "arr"))} FROM ({TYPED_REPORTS}))""",
+    DELAY_MEANS,
+)
+
 COUNTS_WITHOUT_NEGATIVES = f"""
     SELECT report_id, {each("#", COUNTS)}, {n_fixed("negative")} AS n_fixed
     FROM ({_no_negatives(TYPED_REPORTS)})"""

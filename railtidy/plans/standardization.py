@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from typing import Literal
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,15 +36,15 @@ def identified_reports(reports: DataFrame) -> DataFrame:
     return require_non_null(reports, schema.REQUIRED)
 
 
-def type_reports(
-    reports: DataFrame,
-    on_bad_date: Literal["raise", "null"] = "raise",
-    untouched: tuple[str, ...] = (),
-) -> DataFrame:
-    """Parse the date, normalise the labels and make every other column a number."""
+def type_figures(reports: DataFrame, untouched: Collection[str] = ()) -> DataFrame:
+    """Normalise the labels, and make a number of every column that is not an identifier."""
     measures = find_columns(reports, exclude=(*schema.IDENTIFIERS, *untouched))
-    dated = standardize.parse_mixed_dates(reports, "report_date", on_error=on_bad_date)
-    return standardize.normalize_labels(standardize.coerce_numeric(dated, measures), schema.LABELS)
+    return standardize.normalize_labels(standardize.coerce_numeric(reports, measures), schema.LABELS)
+
+
+def type_reports(reports: DataFrame) -> DataFrame:
+    """Type all columns. An unreadable number becomes null, but an unreadable date fails the job."""
+    return type_figures(standardize.parse_mixed_dates(reports, "report_date"))
 
 
 def with_rates(reports: DataFrame) -> DataFrame:
@@ -99,6 +99,12 @@ def coerce_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return standardize.coerce_numeric(reports, find_columns(reports, exclude=schema.IDENTIFIERS))
 
 
+def unreadable_measure_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The texts that typing would turn into null, by column, so that none is lost unnoticed."""
+    reports = without_comments(read_raw_reports(spark, data_dir))
+    return standardize.unreadable_numbers(reports, find_columns(reports, exclude=schema.IDENTIFIERS))
+
+
 def normalize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export with its service and stations stripped and in upper case."""
     reports = without_comments(read_raw_reports(spark, data_dir))

@@ -78,6 +78,13 @@ NUMERIC_MEASURES = f"SELECT * REPLACE ({_NUMBERS}) FROM (SELECT {COLUMNS} FROM r
 NORMALIZED_LABELS = f"SELECT * REPLACE ({_LABELS}) FROM (SELECT {COLUMNS} FROM route_months_raw)"
 REPORT_FEATURES = f"SELECT report_id, {', '.join(FEATURES)} FROM ({FEATURED_REPORTS})"
 
+UNREADABLE_NUMBERS = for_all(
+    f"""
+    SELECT '#' AS column_name, # AS cell_text, count(*) AS n_cells
+    FROM route_months_raw WHERE # IS NOT NULL AND {number("#")} IS NULL GROUP BY #""",
+    MEASURES,
+)
+
 DATE_READINGS = f"""
     SELECT report_date AS date_text, {date("report_date")} AS parsed_date, count(*) AS n_rows
     FROM (

@@ -12,7 +12,7 @@ from railtidy.functions.text import similarity_score
 from railtidy.operators import resolution, similarity
 from railtidy.operators.frames import aggregate, assign, project, union_all
 from railtidy.operators.graph import connected_components, hop_distances
-from railtidy.operators.lookup import Lookup
+from railtidy.operators.lookup import shuffled
 from railtidy.operators.resolution import Resolution
 from railtidy.schema import STATION_KEY_RULES, STATION_KEYWORDS, STATION_THRESHOLD
 from railtidy.sources.scratch import checkpoint, new_folder, store
@@ -105,6 +105,14 @@ def station_merge_listing(
     return resolution.merge_listing(stations.names.frame)
 
 
+def station_variant_counts(
+    spark: SparkSession, data_dir: str, *, threshold: int = STATION_THRESHOLD
+) -> DataFrame:
+    """How many spellings each merged station had: the table behind the chart of the merging."""
+    listing = station_merge_listing(spark, data_dir, threshold=threshold)
+    return aggregate(listing.where("canonical IS NOT NULL"), ["canonical"], {"n_variants": "count(*)"})
+
+
 def resolve_station_names(
     spark: SparkSession,
     data_dir: str,
@@ -184,9 +192,9 @@ def doubtful_merges(vocabulary: DataFrame, threshold: int) -> DataFrame:
             {"score": similarity_score("match_key", "canonical")},
         )
     )
-    origins = named.selectExpr("match_key AS key_a", "canonical AS origin").hint("merge")
+    origins = shuffled(named.selectExpr("match_key AS key_a", "canonical AS origin"))
     distances = hop_distances(pairs.drop("score").join(origins, "key_a"))
-    doubtful = named.where(f"score < {threshold}").hint("merge")
+    doubtful = shuffled(named.where(f"score < {threshold}"))
     return doubtful.join(distances.withColumnRenamed("node", "match_key"), "match_key")
 
 
@@ -213,12 +221,12 @@ def closest_known_keys(known: DataFrame, incoming: DataFrame, threshold: int) ->
     )
     known_keys = keys.where("NOT is_new").selectExpr("match_key AS best_key", "freq")
     best = aggregate(
-        matches.join(known_keys.hint("merge"), "best_key"),
+        matches.join(shuffled(known_keys), "best_key"),
         ["match_key"],
         {"best_key": "min(struct(-score, -freq, best_key)).best_key", "score": "max(score)"},
     )
     new_keys = keys.where("is_new").selectExpr("match_key", "freq AS n_cells")
-    return new_keys.join(best.hint("merge"), "match_key", "left")
+    return new_keys.join(shuffled(best), "match_key", "left")
 
 
 def match_new_spellings(

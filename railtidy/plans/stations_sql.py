@@ -128,6 +128,9 @@ MERGED_SPELLINGS = f"""
         LEFT JOIN clusters ON match_key = {key("variant")}
     WHERE variant IS NOT NULL QUALIFY n_variants > 1"""
 
+VARIANT_COUNTS = f"""
+    SELECT DISTINCT canonical, n_variants FROM ({MERGED_SPELLINGS}) WHERE canonical IS NOT NULL"""
+
 RESOLVED_TIMETABLE = f"""
     WITH {resolution("timetable_legs", _NAMED_LIKE_STATIONS, 80)}
     SELECT leg_id, {each("#", _STATIONS)} FROM resolved"""

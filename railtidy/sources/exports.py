@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from railtidy import schema
 from railtidy.functions.sql import all_of, literal, literals, quoted
-from railtidy.operators.frames import project
+from railtidy.operators.frames import assign, project
 from railtidy.sources.filesystem import Location
 from railtidy.sources.scratch import new_folder
 from railtidy.sources.tables import read_table
@@ -76,16 +76,12 @@ def read_delimited(
     # records are cut at LF, and the CR of a CRLF is taken off their last field here.
     empty_line = all_of([f"{fields[0]} <=> {_CR}", *(f"{field} IS NULL" for field in fields[1:])])
     ended = {
-        column: f"if(endswith({field}, {_CR}) AND {after} IS NULL, "
-        f"substring({field}, 1, length({field}) - 1), {field})"
-        for column, field, after in zip(columns, fields, [*fields[1:], "NULL"])
+        column: f"if({following} IS NULL, trim(TRAILING {_CR} FROM {field}), {field})"
+        for column, field, following in zip(columns, fields, [*fields[1:], "NULL"])
     }
-    present = {
-        column: f"if({field} IN ({literals(null_tokens)}), NULL, {field})"
-        for column, field in zip(columns, fields)
-    }
-    lead = dict(lead or {})
-    return project(project(records.where(f"NOT {empty_line}"), [], lead | ended), lead, present)
+    values = project(records.where(f"NOT {empty_line}"), [], {**(lead or {}), **ended})
+    tokens = literals(null_tokens)
+    return assign(values, {c: f"if({f} IN ({tokens}), NULL, {f})" for c, f in zip(columns, fields)})
 
 
 def read_exports(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:

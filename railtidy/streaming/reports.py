@@ -14,7 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from railtidy import schema
 from railtidy.functions.text import match_key
-from railtidy.operators.frames import aggregate, assign, project, stack
+from railtidy.operators.frames import aggregate, assign, assign_here, project, stack
+from railtidy.operators.lookup import shuffled
 from railtidy.operators.trends import add_baseline, monthly_means
 from railtidy.operators.validation import validate
 from railtidy.plans import feed
@@ -45,7 +46,7 @@ def _upsert_into(table: PartitionedTable, key: Sequence[str]) -> Callable[[DataF
 
     def write(batch: DataFrame, _: int) -> None:
         with runner.cached(batch) as totals:
-            kept = table.read_partitions_of(totals).join(totals, list(key), "anti")
+            kept = table.read_partitions_of(totals).join(shuffled(totals), list(key), "anti")
             table.replace_partitions(totals.unionByName(kept))
 
     return write
@@ -130,7 +131,7 @@ def start_quality_monitor(
     """Keep :func:`quality_table` current. A late delivery counts for the day that it carries."""
     deliveries = with_rates(feed.usable_deliveries(_once_each(stream)))
     dated = assign(deliveries, {"received_day": "date(received_at)"})
-    results = validate(dated, report_rules(), ["received_day"])
+    results = validate(dated, report_rules(dated), ["received_day"])
     write = _upsert_into(quality_table(stream.sparkSession, folder), ["received_day"])
     return runner.start_query(assign(results, {"year": "year(received_day)"}), folder, write, trigger)
 
@@ -143,11 +144,9 @@ def vocabulary_table(spark: SparkSession, folder: str) -> PartitionedTable:
 
 def start_vocabulary(stream: DataFrame, folder: str, trigger: Trigger = CATCH_UP) -> StreamingQuery:
     """Keep :func:`vocabulary_table` current. Unusable deliveries show spellings too, and count."""
-    keys = project(
-        stack(_once_each(stream), schema.ROUTE, keep=["received_at"]),
-        [],
-        {"match_key": match_key("value", schema.STATION_KEY_RULES), "day": "date(received_at)"},
-    )
+    dated = assign(_once_each(stream), {"day": "date(received_at)"})
+    cells = stack(dated, schema.ROUTE, keep=["day"])
+    keys = assign_here(cells, "match_key", match_key("value", schema.STATION_KEY_RULES))
     totals = aggregate(
         keys.where("match_key IS NOT NULL"),
         ["match_key"],

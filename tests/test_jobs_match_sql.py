@@ -46,6 +46,7 @@ JOBS_AND_SQL = [
     (standardization.require_identifiers, standardization_sql.IDENTIFIED_REPORTS),
     (standardization.parse_mixed_dates, standardization_sql.DATE_READINGS),
     (standardization.coerce_measures, standardization_sql.NUMERIC_MEASURES),
+    (standardization.unreadable_measure_texts, standardization_sql.UNREADABLE_NUMBERS),
     (standardization.normalize_labels, standardization_sql.NORMALIZED_LABELS),
     (standardization.derive_features, standardization_sql.REPORT_FEATURES),
     (stations.resolve_station_names, stations_sql.RESOLVED_TIMETABLE),
@@ -55,11 +56,13 @@ JOBS_AND_SQL = [
     (stations.similar_station_pairs, stations_sql.SIMILAR_PAIRS),
     (stations.station_clusters, stations_sql.STATION_CLUSTERS),
     (stations.station_merge_listing, stations_sql.MERGED_SPELLINGS),
+    (stations.station_variant_counts, stations_sql.VARIANT_COUNTS),
     (stations.station_cluster_stats, stations_sql.CLUSTER_STATISTICS),
     (stations.station_threshold_sweep, stations_sql.THRESHOLD_SWEEP),
     (stations.chained_merge_review, stations_sql.CHAINED_MERGES),
     (stations.match_new_spellings, stations_sql.CLOSEST_KNOWN_KEYS),
     (repairs.recover_delay_means, repairs_sql.RECOVERED_DELAY_MEANS),
+    (repairs.recovery_accuracy, repairs_sql.RECOVERY_ERRORS),
     (repairs.repair_negative_counts, repairs_sql.COUNTS_WITHOUT_NEGATIVES),
     (repairs.repair_counts_over_scheduled, repairs_sql.COUNTS_WITHIN_SCHEDULE),
     (repairs.repair_delay_hierarchy, repairs_sql.COUNTS_IN_HIERARCHY),
@@ -72,6 +75,7 @@ JOBS_AND_SQL = [
     (quality.violations_after_repair, quality_sql.REMAINING_VIOLATIONS),
     (quality.missingness_summary, quality_sql.MISSINGNESS),
     (quality.duplicate_summary, quality_sql.DUPLICATE_SHARE),
+    (quality.column_distinct_counts, quality_sql.DISTINCT_COUNTS),
     (quality.label_distinct_counts, quality_sql.LABEL_COUNTS),
     (quality.calendar_value_counts, quality_sql.CALENDAR_COUNTS),
     (quality.date_and_rate_ranges, quality_sql.DATE_AND_RATE_RANGES),
