@@ -68,6 +68,11 @@ def _tokenize(keys: DataFrame, n_keys: int, frequent: Sequence[int]) -> DataFram
     return assign(ranked, {"bitmap": parity})
 
 
+def signature_depth(n_keys: int) -> int:
+    """Tokens per signature. One more about doubles the signatures and quarters the candidates."""
+    return min(max(round(math.log10(n_keys + 1)) - 1, 2), 5)
+
+
 def _slack_against_shorter(size: str, threshold: int) -> str:
     return f"int({size} * {200 - 2 * threshold}L DIV {200 - threshold})"
 
@@ -147,7 +152,7 @@ def _exact_pairs(keys: DataFrame, threshold: int, own_side: str, sought_side: st
     """All similar pairs in which each key is on the side that the other seeks."""
     _require_threshold(threshold)
     n_keys, frequent = _count_tokens(keys)
-    max_depth = min(max(round(math.log10(n_keys + 1)) - 1, 2), 5)
+    max_depth = signature_depth(n_keys)
 
     def depth_for(longer_size: str) -> str:
         deep = f"{_slack_against_shorter(longer_size, threshold)} <= {_MAX_DEEP_SLACK}"

@@ -53,16 +53,38 @@ SERVICES = ("NATIONAL", "INTERNATIONAL")
 # The share of outliers above which a column needs attention.
 ATTENTION_RATE = 0.05
 
-# Each statistic's name in the ledger, its column in the description, and its meaning.
+
+def _statistic(name: str, column: str, meaning: str, decimals: int = 3) -> Entry:
+    return Entry("numeric_distribution", "dist__{}__" + name, column, meaning + " of {}", decimals)
+
+
 _STATISTICS = (
-    ("n", "n", "Number of values"),
-    ("mean", "mean", "Mean"),
-    ("std", "std", "Sample standard deviation"),
-    ("min", "min_value", "Least value"),
-    ("p25", "p25", "First quartile"),
-    ("median", "median", "Median"),
-    ("p75", "p75", "Third quartile"),
-    ("max", "max_value", "Greatest value"),
+    _statistic("n", "n", "Number of values", decimals=0),
+    _statistic("mean", "mean", "Mean"),
+    _statistic("std", "std", "Sample standard deviation"),
+    _statistic("min", "min_value", "Least value"),
+    _statistic("p25", "p25", "First quartile"),
+    _statistic("median", "median", "Median"),
+    _statistic("p75", "p75", "Third quartile"),
+    _statistic("max", "max_value", "Greatest value"),
+)
+_OVERALL_COMPLETENESS = Entry(
+    "quality_score", "overall_completeness", "overall_completeness", "Filled share of all cells", 4
+)
+_COLUMN_COMPLETENESS = Entry(
+    "completeness_per_column", "completeness__{}", "completeness", "Filled share of {}", 4
+)
+_OUTLIER_RATE = Entry(
+    "outlier_analysis",
+    "outlier_rate__{}",
+    "outlier_rate",
+    "Share of rows whose {} lies over three standard deviations from the mean",
+    4,
+)
+_RULE_OUTCOME = Entry("validity_checks", "validity__{}", "passed", "1 if no row offends, else 0")
+_RULE_TOTALS = (
+    Entry("validity_checks", "validity_checks_passed", "n_passed", "Rules that every row keeps"),
+    Entry("validity_checks", "validity_checks_total", "n_rules", "Rules that were checked"),
 )
 
 
@@ -107,49 +129,27 @@ def _measured_columns(reports: DataFrame) -> list[str]:
 
 
 def _completeness_ledger(reports: DataFrame) -> DataFrame:
-    overall = Entry(
-        "quality_score", "overall_completeness", "overall_completeness", "Filled share of all cells", 4
-    )
-    each = Entry(
-        "completeness_per_column", "completeness__{}", "completeness", "Filled share of {}", 4
-    )
     shares = checkpoint(profiling.completeness(reports))
-    return table_entries(shares.limit(1), [overall]).union(
-        item_entries(shares, "column_name", reports.columns, [each])
+    return table_entries(shares.limit(1), [_OVERALL_COMPLETENESS]).union(
+        item_entries(shares, "column_name", reports.columns, [_COLUMN_COMPLETENESS])
     )
 
 
 def _numeric_ledger(reports: DataFrame) -> DataFrame:
     measured = _measured_columns(reports)
     moments = checkpoint(profiling.column_moments(reports, measured))
-    statistics = [
-        Entry("numeric_distribution", f"dist__{{}}__{name}", column, f"{meaning} of {{}}", 3)
-        for name, column, meaning in _STATISTICS
-    ]
-    outliers = Entry(
-        "outlier_analysis",
-        "outlier_rate__{}",
-        "outlier_rate",
-        "Share of rows whose {} lies over three standard deviations from the mean",
-        4,
-    )
     described = profiling.describe_numeric(reports, KEY_MEASURES, moments)
     rates = profiling.zscore_outlier_rates(reports, measured, moments=moments)
-    return item_entries(described, "column_name", KEY_MEASURES, statistics).union(
-        item_entries(rates, "column_name", measured, [outliers])
+    return item_entries(described, "column_name", KEY_MEASURES, _STATISTICS).union(
+        item_entries(rates, "column_name", measured, [_OUTLIER_RATE])
     )
 
 
 def _validity_ledger(reports: DataFrame) -> DataFrame:
     results = check_reports(reports)
-    each = Entry("validity_checks", "validity__{}", "passed", "1 if every row keeps the rule, else 0")
-    totals = [
-        Entry("validity_checks", "validity_checks_passed", "n_passed", "Rules that every row keeps"),
-        Entry("validity_checks", "validity_checks_total", "n_rules", "Rules that were checked"),
-    ]
     names = [rule.name for rule in report_rules(reports)]
-    return item_entries(results, "rule_name", names, [each]).union(
-        table_entries(validation.tally(results), totals)
+    return item_entries(results, "rule_name", names, [_RULE_OUTCOME]).union(
+        table_entries(validation.tally(results), _RULE_TOTALS)
     )
 
 

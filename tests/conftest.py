@@ -7,16 +7,18 @@ import pytest
 
 from railtidy.operators import graph, lookup, quantiles, repair, similarity
 from railtidy.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
-
 from tests.awkward import write_awkward_tables
 from tests.support import TABLES, read_rows, write_rows
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "3g",
+        # The inputs are too small for the optimising compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -50,6 +52,21 @@ def any_tables(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def settings_of(spark):
+    """Change session settings for one test."""
+    usual = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            usual[name] = spark.conf.get(name)
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in usual.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture
 def no_broadcast(monkeypatch):
     """Treat every lookup table as too large to broadcast."""
