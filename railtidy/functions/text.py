@@ -68,5 +68,8 @@ def character_tokens(text: str) -> str:
 
 def similarity_score(left: str, right: str) -> str:
     """The Dice coefficient of two non-empty texts' character bags, from 0 to 100, rounded down."""
-    shared = f"size(array_intersect({character_tokens(left)}, {character_tokens(right)}))"
-    return f"int(200L * {shared} DIV (length({left}) + length({right})))"
+    # Removing a letter shortens a text by its number of occurrences times the letter's width.
+    removed = (f"octet_length({t}) - octet_length(replace({t}, letter))" for t in (left, right))
+    in_both = f"least({', '.join(removed)}) DIV octet_length(letter)"
+    shared = f"aggregate(array_distinct(split({left}, '')), 0L, (n, letter) -> n + {in_both})"
+    return f"int(200 * {shared} DIV (length({left}) + length({right})))"

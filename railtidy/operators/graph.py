@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 
 from railtidy.functions.sql import quoted
 from railtidy.operators import graph_tasks
-from railtidy.operators.frames import aggregate, as_rows
+from railtidy.operators.frames import aggregate, project
 from railtidy.operators.lookup import Lookup, shuffled
 from railtidy.sources.scratch import checkpoint
 
-EDGES_PER_TASK = 250_000
+EDGES_PER_TASK = 500_000
 
 
 def _tasks_for(edges: DataFrame) -> int:
@@ -43,31 +43,43 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node that has a parent has no other link."""
-    ends = as_rows(links, [{"id": "node", "is_child": "true"}, {"id": "parent", "is_child": "false"}])
+    ends = links.selectExpr("stack(2, node, true, parent, false) AS (id, is_child)")
     nodes = aggregate(ends, ["id"], {"unsettled": "bool_or(is_child) AND count(*) > 1"})
     return nodes.where("unsettled").isEmpty()
 
 
+def _contract(links: DataFrame, tasks: int) -> DataFrame:
+    shares = links.repartitionByRange(tasks, "parent", "node")
+    return shares.mapInArrow(graph_tasks.contract, "node STRING, parent STRING")
+
+
+def _link_to_roots(links: DataFrame) -> DataFrame:
+    """Rewire (node, parent) links until each node's only parent is the smallest in its component.
+
+    Contraction alone goes on for as long as it halves the links. Where it does not, the star steps
+    of Kiveris et al. (SoCC 2014) join what different tasks found, which bounds the passes.
+    """
+    links = checkpoint(links)
+    tasks = _tasks_for(links)
+    while tasks > 1:
+        links = checkpoint(_contract(links, tasks))
+        tasks, earlier = _tasks_for(links), tasks
+        if tasks > earlier / 2:
+            links = _small_star(_large_star(links))
+            if _only_stars(links):
+                return links
+    return _contract(links, tasks)
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, key: str) -> DataFrame:
     """``nodes`` plus ``component``: the smallest node that the column ``key`` is connected to.
 
-    ``edges`` has ``key_a`` and ``key_b``. Contraction within tasks alternates with the star steps
-    of Kiveris et al. (SoCC 2014), which join what different tasks found and bound the passes.
+    ``edges`` has ``key_a`` and ``key_b``. A node without an edge is its own component.
     """
-    links = checkpoint(
-        edges.selectExpr("greatest(key_a, key_b) AS node", "least(key_a, key_b) AS parent")
-    )
-    while True:
-        tasks = _tasks_for(links)
-        shares = links.repartitionByRange(tasks, "parent", "node")
-        links = shares.mapInArrow(graph_tasks.contract, "node STRING, parent STRING")
-        if tasks == 1:
-            break
-        links = _small_star(_large_star(checkpoint(links)))
-        if _only_stars(links):
-            break
-    labelled = nodes.join(shuffled(links.withColumnRenamed("node", key)), key, "left")
-    return labelled.selectExpr("* EXCEPT (parent)", f"coalesce(parent, {quoted(key)}) AS component")
+    links = edges.selectExpr("greatest(key_a, key_b) AS node", "least(key_a, key_b) AS parent")
+    roots = _link_to_roots(links).toDF(key, "_root")
+    labelled = nodes.join(shuffled(roots), key, "left")
+    return project(labelled, nodes.columns, {"component": f"coalesce(_root, {quoted(key)})"})
 
 
 def hop_distances(edges: DataFrame) -> DataFrame:

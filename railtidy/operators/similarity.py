@@ -23,8 +23,9 @@ from railtidy.functions.sql import literals
 from railtidy.functions.text import character_tokens, similarity_score
 from railtidy.operators.frames import aggregate, assign, assign_here, project
 from railtidy.operators.lookup import Lookup, shuffled
+from railtidy.sources.scratch import checkpoint
 
-# The keys of one signature are joined in tiles of at most about this many a side.
+# A signature that more keys share is joined in tiles, so that no task gets all of its pairs.
 TILE_KEYS = 10_000
 
 _KEYS_PER_TASK = 2_000
@@ -36,7 +37,8 @@ _RANKED_TOKENS = 512
 # A key with more slack would have too many deep signatures, and uses single tokens.
 _MAX_DEEP_SLACK = 16
 
-_SIGNED = ("match_key", "size", "bitmap", "signature")
+# What travels with every signature of a key.
+_KEY = ("match_key", "size", "bitmap")
 
 
 def _require_threshold(threshold: int) -> None:
@@ -63,14 +65,14 @@ def _tokenize(keys: DataFrame, n_keys: int, frequent: Sequence[int]) -> DataFram
         f"token -> if({rank} > 0, {rank}, token + {_RANKED_TOKENS + 1}))"
     )
     spread = keys.repartition(min(n_keys // _KEYS_PER_TASK + 1, _MAX_TASKS), "match_key")
-    ranked = assign(spread, {"size": "length(match_key)", "tokens": f"sort_array({ranks}, false)"})
+    ranked = assign_here(spread, "tokens", f"sort_array({ranks}, false)")
     parity = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, int(token % 64)))"
-    return assign(ranked, {"bitmap": parity})
+    return assign(ranked, {"size": "length(match_key)", "bitmap": parity})
 
 
 def signature_depth(n_keys: int) -> int:
     """Tokens per signature. One more about doubles the signatures and quarters the candidates."""
-    return min(max(round(math.log10(n_keys + 1)) - 1, 2), 5)
+    return min(max(round(math.log10(n_keys + 1)) - 2, 2), 5)
 
 
 def _slack_against_shorter(size: str, threshold: int) -> str:
@@ -87,40 +89,31 @@ def _prefix_signatures(keys: DataFrame, max_depth: int) -> DataFrame:
     A choice may run past the end of a short key. That pads all keys with the same blank tokens,
     so that even keys sharing fewer than ``depth`` real tokens meet.
     """
-    carried = "match_key, size, bitmap, tokens, slack, depth".split(", ")
+    carried = (*_KEY, "tokens", "slack", "depth")
     signature, previous = "signature", "-1"
     for level in range(max_depth):
         places = f"if(depth > {level}, sequence({previous} + 1, slack + {level}), array(size))"
         keys = keys.selectExpr(*carried, f"{signature} AS signature", f"explode({places}) AS place")
         signature, previous = "xxhash64(signature, get(tokens, place))", "place"
-    return project(keys, _SIGNED[:-1], {"signature": signature})
+    return project(keys, _KEY, {"signature": signature})
 
 
 def _tiled(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Spread each crowded signature over a grid of new ones, in which every pair meets once."""
-    sides = left.selectExpr("signature", "true AS is_left").union(
-        right.selectExpr("signature", "false")
-    )
-    grid = {
-        "n_left": f"greatest(int(ceil(count_if(is_left) / {TILE_KEYS})), 1)",
-        "n_right": f"greatest(int(ceil(count_if(NOT is_left) / {TILE_KEYS})), 1)",
-    }
-    crowded = Lookup.of(aggregate(sides, ["signature"], grid).where("n_left + n_right > 2"))
+    grids = aggregate(right, ["signature"], {"tiles": f"int(ceil(count(*) / {TILE_KEYS}))"})
+    crowded = Lookup.of(grids.where("tiles > 1"))
     if crowded.is_empty:
         return left, right
 
-    def spread(side: DataFrame, n_own: str, n_other: str, tile: str) -> DataFrame:
+    def spread(side: DataFrame, row_and_column: str) -> DataFrame:
         placed = crowded.join_to(side, ["signature"]).selectExpr(
-            *_SIGNED,
-            f"pmod(hash(match_key), coalesce({n_own}, 1)) AS own",
-            f"explode(sequence(0, coalesce({n_other}, 1) - 1)) AS other",
+            "*",
+            "pmod(hash(match_key), coalesce(tiles, 1)) AS own",
+            "explode(sequence(0, coalesce(tiles, 1) - 1)) AS every",
         )
-        return project(placed, _SIGNED[:-1], {"signature": f"xxhash64(signature, {tile})"})
+        return project(placed, _KEY, {"signature": f"xxhash64(signature, {row_and_column})"})
 
-    return (
-        spread(left, "n_left", "n_right", "own, other"),
-        spread(right, "n_right", "n_left", "other, own"),
-    )
+    return spread(left, "own, every"), spread(right, "every, own")
 
 
 def _candidates(longer: DataFrame, shorter: DataFrame, threshold: int, n_keys: int) -> DataFrame:
@@ -192,7 +185,7 @@ def similarity_join_across(keys: DataFrame, side: str, threshold: int) -> DataFr
 
 
 def approximate_similarity_join(
-    vocabulary: DataFrame, threshold: int, recall: float = 0.97, max_bands: int = 128
+    vocabulary: DataFrame, threshold: int, recall: float = 0.97, max_bands: int = 256
 ) -> DataFrame:
     """Most rows of :func:`similarity_join`, found by MinHash banding.
 
@@ -208,7 +201,7 @@ def approximate_similarity_join(
     def bands_for(width: int) -> int:
         return math.ceil(-math.log(1 - recall) / jaccard**width)
 
-    width = round(math.log10(n_keys + 1) * 1.5) + 1
+    width = max(round(math.log10(n_keys + 1) * 1.5) - 2, 4)
     while width > 1 and bands_for(width) > max_bands:
         width -= 1
     hashed = _tokenize(keys, n_keys, frequent).selectExpr(
@@ -216,5 +209,5 @@ def approximate_similarity_join(
     )
     # The keys are already partitioned by themselves, so this aggregate needs no shuffle.
     minima = ", ".join(f"min(xxhash64(token, band, {row}))" for row in range(width))
-    signed = aggregate(hashed, [*_SIGNED[:-1], "band"], {"signature": f"xxhash64({minima})"})
+    signed = checkpoint(aggregate(hashed, [*_KEY, "band"], {"signature": f"xxhash64({minima})"}))
     return _scored(_candidates(signed, signed, threshold, n_keys), threshold)

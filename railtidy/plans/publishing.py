@@ -28,7 +28,7 @@ def _clean_records(
     spark: SparkSession, input_dir: str, threshold: int, keep: Callable[[DataFrame], DataFrame]
 ) -> tuple[DataFrame, DataFrame]:
     """The cleaned records of all files, as stored by ``keep``, and the figures of the run."""
-    raw = stage(read_exports(spark.read, input_dir).drop("file_id"), "records")
+    raw = stage(read_exports(spark, input_dir).drop("file_id"), "records")
     run = start_cleaning(raw, threshold)
     traced = keep(run.traced)
     return without_traces(traced), run_figures(raw, run, traced)
@@ -120,7 +120,7 @@ def count_outputs(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def read_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the archived export files, as 26 text columns after their ``file_id``."""
-    return read_exports(spark.read, land_archived_exports(spark, data_dir))
+    return read_exports(spark, land_archived_exports(spark, data_dir))
 
 
 def clean_export_files(

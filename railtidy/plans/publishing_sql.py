@@ -6,7 +6,7 @@ from railtidy.plans.audit_sql import ledger
 from railtidy.plans.cleaning_sql import stages
 from railtidy.plans.exploration_sql import chart_sizes
 from railtidy.schema import RAW_COLUMNS
-from railtidy.sources.exports import NULL_TOKENS
+from railtidy.sources.delimited import NULL_TOKENS
 
 _RECORD = r'(?:"[^"]*"|[^"\r\n])+'
 _FIELD = r'((?:"[^"]*"|[^";])*);'

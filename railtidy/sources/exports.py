@@ -1,92 +1,40 @@
-"""Delimited export files: reading a folder of them, and landing archived ones in a folder."""
+"""Export files: reading a folder of them, and landing archived ones in a folder."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from railtidy import schema
-from railtidy.functions.sql import all_of, literal, literals, quoted
-from railtidy.operators.frames import assign, project
+from railtidy.functions.sql import literal
+from railtidy.schema import RAW_COLUMNS
+from railtidy.sources.delimited import Layout, read_delimited, stream_delimited
 from railtidy.sources.filesystem import Location
 from railtidy.sources.scratch import new_folder
 from railtidy.sources.tables import read_table
 
-# The texts that spreadsheets and data frame libraries write for a missing value.
-NULL_TOKENS = (
-    "",
-    "#N/A",
-    "#N/A N/A",
-    "#NA",
-    "-1.#IND",
-    "-1.#QNAN",
-    "-NaN",
-    "-nan",
-    "1.#IND",
-    "1.#QNAN",
-    "<NA>",
-    "N/A",
-    "NA",
-    "NULL",
-    "NaN",
-    "None",
-    "n/a",
-    "nan",
-    "null",
-)
-
-_CR = literal("\r")
-_FILE_NUMBER = literal(r"(-?[0-9]+)\.csv$")
-_FILE_ID = f"try_cast(regexp_extract(_metadata.file_name, {_FILE_NUMBER}, 1) AS BIGINT)"
-
-
-def read_delimited(
-    reader: DataFrameReader | DataStreamReader,
-    path: str,
-    columns: Sequence[str],
-    sep: str = ";",
-    null_tokens: Sequence[str] = NULL_TOKENS,
-    multiline: bool = True,
-    lead: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """The first fields of every record, by position, as unstripped text.
-
-    ``reader`` is ``spark.read`` or ``spark.readStream``. Each file has a header. Short records are
-    padded with nulls and surplus fields ignored. ``lead`` adds columns made from ``_metadata``.
-
-    Quoted line breaks need ``multiline``, under which a file is one task. Turn it off for very
-    large files that have none, so that they can be split.
-    """
-    fields = [quoted(column) for column in columns]
-    records = reader.csv(
-        path,
-        schema=", ".join(f"{field} STRING" for field in fields),
-        sep=sep,
-        header=True,
-        escape='"',
-        multiLine=multiline,
-        lineSep="\n",
-    )
-    # Spark's own detection settles on one line ending per file and rewrites it inside quotes. So
-    # records are cut at LF, and the CR of a CRLF is taken off their last field here.
-    empty_line = all_of([f"{fields[0]} <=> {_CR}", *(f"{field} IS NULL" for field in fields[1:])])
-    ended = {
-        column: f"if({following} IS NULL, trim(TRAILING {_CR} FROM {field}), {field})"
-        for column, field, following in zip(columns, fields, [*fields[1:], "NULL"])
-    }
-    values = project(records.where(f"NOT {empty_line}"), [], {**(lead or {}), **ended})
-    tokens = literals(null_tokens)
-    return assign(values, {c: f"if({f} IN ({tokens}), NULL, {f})" for c, f in zip(columns, fields)})
-
-
-def read_exports(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The 26 report columns of a folder of exports, after the ``file_id`` that ends a file's name."""
-    return read_delimited(reader, folder, schema.RAW_COLUMNS, lead={"file_id": _FILE_ID})
+EXPORT_LAYOUT = Layout(RAW_COLUMNS, sep=";")
+
+_FILE_NUMBER = literal(r"[_/](-?[0-9]+)\.csv$")
+
+
+def _with_file_id(records: DataFrame) -> DataFrame:
+    file_id = f"try_cast(regexp_extract(file_path, {_FILE_NUMBER}, 1) AS BIGINT)"
+    return records.selectExpr(f"{file_id} AS file_id", "* EXCEPT (file_path)")
+
+
+def read_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The 26 report columns of a folder of exports, after the ``file_id`` in each file's name."""
+    return _with_file_id(read_delimited(spark, folder, EXPORT_LAYOUT))
+
+
+def watch_exports(reader: DataStreamReader, folder: str) -> DataFrame:
+    """The rows of :func:`read_exports` as a stream."""
+    return _with_file_id(stream_delimited(reader, folder, EXPORT_LAYOUT))
 
 
 def land_files(files: DataFrame, folder: str) -> None:

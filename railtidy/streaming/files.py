@@ -9,7 +9,7 @@ from railtidy import schema
 from railtidy.functions.sql import all_present
 from railtidy.operators.frames import aggregate
 from railtidy.operators.profiling import null_total
-from railtidy.sources.exports import land_archived_exports, read_exports
+from railtidy.sources.exports import land_archived_exports, watch_exports
 from railtidy.sources.scratch import new_folder
 from railtidy.streaming import runner
 from railtidy.streaming.runner import CATCH_UP, Trigger
@@ -46,5 +46,5 @@ def stream_export_files(
     """Land the archived files in ``<output_dir>/inbox``, take them in and list each one's quality."""
     folder = output_dir or new_folder(spark, "intake")
     inbox = land_archived_exports(spark, data_dir, f"{folder}/inbox")
-    start_file_intake(read_exports(runner.file_reader(spark), inbox), folder).awaitTermination()
+    start_file_intake(watch_exports(runner.file_reader(spark), inbox), folder).awaitTermination()
     return read_file_quality(spark, folder)

@@ -78,7 +78,7 @@ def test_the_widest_projections_can_be_compiled(spark, tiny_tables, tmp_path, pl
     for df in (
         standardization.coerce_measures(spark, tiny_tables),
         feed.usable_deliveries(read_table(spark, tiny_tables, "route_month_feed")),
-        read_exports(spark.read, str(tmp_path)),
+        read_exports(spark, str(tmp_path)),
     ):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(df, "codegen"))
         assert sizes and max(map(int, sizes)) <= JIT_LIMIT

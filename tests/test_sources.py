@@ -8,13 +8,29 @@ from types import SimpleNamespace
 
 import pytest
 
-from railtidy.sources import exports, scratch, sinks
+from railtidy.plans import publishing, publishing_sql
+from railtidy.sources import delimited, exports, scratch, sinks
 from railtidy.sources.filesystem import require_apart
 from railtidy.sources.partitioned import PartitionedTable
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of
 
 
-def test_quoting_line_endings_and_null_tokens(spark, tmp_path):
+@pytest.fixture
+def split_files(monkeypatch, settings_of):
+    """Treat files of over 50 bytes as large, and cut them into blocks of a few bytes."""
+    monkeypatch.setattr(delimited, "WHOLE_FILE_BYTES", 50)
+    settings_of({"spark.sql.files.maxPartitionBytes": "7"})
+
+
+def read_records(spark, folder):
+    layout = delimited.Layout(["a", "b", "c"])
+    return delimited.read_delimited(spark, str(folder), layout).drop("file_path")
+
+
+@pytest.mark.parametrize("split", [False, True])
+def test_quoting_line_endings_and_null_tokens(spark, tmp_path, request, split):
+    if split:
+        request.getfixturevalue("split_files")
     # A made-up file that mixes every way of ending and quoting a record.
     records = {
         "1;2;3\r\n": ("1", "2", "3"),
@@ -23,20 +39,31 @@ def test_quoting_line_endings_and_null_tokens(spark, tmp_path):
         '\r\n\n#NONE; NA;"c:\\"\n': ("#NONE", " NA", "c:\\"),
         "short\r\n": ("short", None, None),
         " \n": (" ", None, None),
+        '"one\n\n;two";"three\n""four""\n"\n': ("one\n\n;two", 'three\n"four"\n', None),
         '"";5;6;surplus': (None, "5", "6"),
     }
     text = "\N{BYTE ORDER MARK}A;B;C\n" + "".join(records)
     (tmp_path / "export.csv").write_bytes(text.encode())
-    read = exports.read_delimited(spark.read, str(tmp_path), ["a", "b", "c"])
-    assert rows_of(read) == list(records.values())
-
-
-def test_a_file_without_quoted_line_breaks_can_be_split(spark, tmp_path, settings_of):
-    (tmp_path / "big.csv").write_bytes(b"A;B\r\n" + b'1;"x;y"\r\n\r\n2;NA\r\n' * 100)
-    settings_of({"spark.sql.files.maxPartitionBytes": "500"})
-    read = exports.read_delimited(spark.read, str(tmp_path), ["a", "b"], multiline=False)
-    assert read.rdd.getNumPartitions() > 1
-    assert_same_rows(read, [("1", "x;y"), ("2", None)] * 100)
+    (tmp_path / "again.csv").write_bytes(text.replace("B", '"B\nB"', 1).encode())
+    (tmp_path / "small.csv").write_bytes(b"A\n7")
+    assert_same_rows(read_records(spark, tmp_path), [*records.values()] * 2 + [("7", None, None)])
+
+
+@pytest.mark.usefixtures("split_files")
+def test_an_unclosed_quote_in_a_large_file_is_refused(spark, tmp_path):
+    # Deliberately corrupted for the test.
+    (tmp_path / "broken.csv").write_bytes(b'A;B\n1;"2\n' + b"3;4\n" * 20)
+    with pytest.raises(ValueError, match="broken.csv is never closed"):
+        read_records(spark, tmp_path)
+
+
+def test_exports_read_in_blocks_give_the_same_records(
+    spark, awkward_tables, monkeypatch, settings_of
+):
+    monkeypatch.setattr(delimited, "WHOLE_FILE_BYTES", 0)
+    settings_of({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"})
+    records = publishing.read_export_files(spark, awkward_tables)
+    assert_matches_sql(records, publishing_sql.EXPORT_RECORDS, awkward_tables)
 
 
 def test_landed_files_hold_exactly_their_text(spark, tmp_path):
