@@ -19,12 +19,13 @@ from railtidy.functions.sql import all_present, literal
 from railtidy.operators.frames import aggregate, as_rows, assign, project
 from railtidy.operators.lookup import Lookup
 
+# The columns behind each factor. Routes come last, as their effects may need a shuffle to join.
 FACTORS = {
-    "route": schema.ROUTE,
+    "month": ("_month",),
+    "service": ("service",),
     "dep_station": ("dep_station",),
     "arr_station": ("arr_station",),
-    "service": ("service",),
-    "month": ("_month",),
+    "route": schema.ROUTE,
 }
 QUANTITIES = ("journey_time", "scheduled")
 PREDICTORS = {name: f"{name}_input" for name in (*FACTORS, *QUANTITIES)}
@@ -54,6 +55,23 @@ def _placed(reports: DataFrame, training: bool) -> DataFrame:
     return assign(reports, {"_month": "month(report_date)", "_fold": fold})
 
 
+def _effects(training: DataFrame, overall: float) -> DataFrame:
+    """``factor``, ``key`` and ``effect`` of every level: from all reports, and without each fold."""
+    levels = ", ".join(f"'{factor}', {_level(factor)}" for factor in FACTORS)
+    observations = _placed(training, training=True).selectExpr(
+        "_fold",
+        f"{LOG_DELAY} - {literal(overall)} AS excess",
+        f"stack({len(FACTORS)}, {levels}) AS (factor, level)",
+    )
+    effects, rows = {}, []
+    for fold in (_NO_FOLD, *range(_FOLDS)):
+        name, others = f"effect_{fold + 1}", f"FILTER (WHERE _fold != {fold})"
+        effects[name] = f"sum(excess) {others} / (count(*) {others} + {_PRIOR_REPORTS})"
+        rows.append({"key": f"xxhash64(level, {fold})", "effect": name})
+    known = observations.where("level IS NOT NULL")
+    return as_rows(aggregate(known, ["factor", "level"], effects), rows, keep=["factor"])
+
+
 @dataclass(frozen=True)
 class Encoding:
     """What was learned from training reports: one row of ``scales`` and the table of effects."""
@@ -73,21 +91,7 @@ class Encoding:
             **{name: f"coalesce(avg({to_log_scale(name)}), 0)" for name in QUANTITIES},
         }
         (scales,) = aggregate(training, [], figures).collect()
-        if scales.n_train == 0:
-            return None
-
-        observations = _placed(training, True).selectExpr(
-            "_fold",
-            f"{LOG_DELAY} - {literal(scales.level)} AS excess",
-            f"explode(array({', '.join(map(_level, FACTORS))})) AS level",
-        )
-        effects, rows = {}, []
-        for fold in (_NO_FOLD, *range(_FOLDS)):
-            name, others = f"effect_{fold + 1}", f"FILTER (WHERE _fold != {fold})"
-            effects[name] = f"sum(excess) {others} / (count(*) {others} + {_PRIOR_REPORTS})"
-            rows.append({"key": f"xxhash64(level, {fold})", "effect": name})
-        levels = aggregate(observations.where("level IS NOT NULL"), ["level"], effects)
-        return cls(scales, Lookup.of(as_rows(levels, rows)))
+        return cls(scales, Lookup.of(_effects(training, scales.level))) if scales.n_train else None
 
     def encode(self, reports: DataFrame, training: bool = False) -> DataFrame:
         """Append the ``PREDICTORS``, all finite. Set ``training`` for the rows learned from."""
@@ -95,8 +99,8 @@ class Encoding:
         joined = assign(_placed(reports, training), keys)
         inputs = {}
         for factor, key in zip(FACTORS, keys):
-            effects = self.effects.renamed({"key": key, "effect": f"_{factor}_effect"})
-            joined = effects.join_to(joined, [key])
+            effects = self.effects.reduced_to(f"factor = '{factor}'", ["key", "effect"])
+            joined = effects.translate(joined, {key: f"_{factor}_effect"})
             inputs[PREDICTORS[factor]] = f"coalesce(_{factor}_effect, 0)"
         for name in QUANTITIES:
             centred = f"{to_log_scale(name)} - {literal(self.scales[name])}"
@@ -118,5 +122,5 @@ class Encoding:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Encoding:
         (scales,) = spark.read.parquet(f"{path}/scales").collect()
-        effects = spark.read.schema("key BIGINT, effect DOUBLE").parquet(f"{path}/effects")
-        return cls(scales, Lookup.of(effects))
+        reader = spark.read.schema("factor STRING, key BIGINT, effect DOUBLE")
+        return cls(scales, Lookup.of(reader.parquet(f"{path}/effects")))

@@ -30,7 +30,7 @@ def _smallest_parents(links: DataFrame) -> Lookup:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every node past its parent, at that parent's smallest neighbour."""
-    moved = _smallest_parents(links).renamed({"node": "parent"}).join_to(links, ["parent"])
+    moved = _smallest_parents(links).translate(links, {"parent": "smallest"})
     return checkpoint(moved.selectExpr("node", "coalesce(smallest, parent) AS parent").distinct())
 
 
@@ -102,7 +102,5 @@ def hop_distances(edges: DataFrame) -> DataFrame:
         known = Lookup.of(aggregate(reached, ["node"], {"hops": "min(hops)"}), {"sum": "sum(hops)"})
         if known.summary == progress:
             return known.frame
-        progress, seeded = known.summary, edges
-        for end in "ab":
-            at_end = known.renamed({"node": f"key_{end}", "hops": f"hops_{end}"})
-            seeded = at_end.join_to(seeded, [f"key_{end}"])
+        progress = known.summary
+        seeded = known.translate(edges, {"key_a": "hops_a", "key_b": "hops_b"})

@@ -3,20 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from railtidy.functions.sql import quoted, sum_of
-from railtidy.operators.frames import aggregate, assign
+from railtidy.operators.frames import aggregate, assign, project
 from railtidy.sources.scratch import checkpoint
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 
-# Beyond its most frequent keys, no key can hold more than 1 / HOT_KEYS of a table's rows.
-HOT_KEYS = 10_000
+# A key with more rows than this is spread over several tasks.
+ROWS_PER_SALT = 200_000
+
+# The list of such keys is broadcast, at 12 bytes each. A key that does not make the list is still
+# joined, and holds at most one part in this many of the rows.
+_MAX_HOT_KEYS = 1_000_000
+
+
+def shuffled(df: DataFrame) -> DataFrame:
+    """Mark a join side of unmeasured size, so that a low estimate cannot get it broadcast."""
+    return df.hint("merge")
 
 
 def _bytes_of(value: str, kind: DataType) -> str:
@@ -31,14 +40,35 @@ def _bytes_of(value: str, kind: DataType) -> str:
     return "8"
 
 
-def shuffled(df: DataFrame) -> DataFrame:
-    """Mark a join side of unmeasured size, so that a low estimate cannot get it broadcast."""
-    return df.hint("merge")
+def _fingerprint(on: Sequence[str]) -> dict[str, str]:
+    return {"_fingerprint": f"xxhash64({', '.join(map(quoted, on))})"}
+
+
+def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The fingerprints of the frequent keys, null included, and how many salts each needs."""
+    salts = {"_salts": f"int(ceil(count(*) / {ROWS_PER_SALT}))"}
+    hot = aggregate(project(facts, [], _fingerprint(on)), ["_fingerprint"], salts)
+    return checkpoint(hot.where("_salts > 1").orderBy(F.desc("_salts")).limit(_MAX_HOT_KEYS))
+
+
+def _salted_join(
+    facts: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot: DataFrame
+) -> DataFrame:
+    """Divide the facts of each hot key among its salts, and copy its table rows to all of them."""
+
+    def with_salts(df: DataFrame, salt: str) -> DataFrame:
+        marked = assign(df, _fingerprint(on)).join(F.broadcast(hot), "_fingerprint", "left")
+        return project(marked, df.columns, {"_salt": salt.format(n="coalesce(_salts, 1)")})
+
+    # Unlike a random number, the partition gives a row the same salt when its task is retried.
+    divided = with_salts(facts, "spark_partition_id() % {n}")
+    copied = with_salts(table, "explode(sequence(0, {n} - 1))")
+    return divided.join(shuffled(copied), [*on, "_salt"], how).drop("_salt")
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A checkpointed table together with its measured size.
+    """A checkpointed table that is broadcast if its measured size allows, and salted otherwise.
 
     ``summary`` holds ``n_rows``, ``n_bytes`` and any further aggregates asked of :meth:`of`.
     """
@@ -63,34 +93,24 @@ class Lookup:
     def fits_broadcast(self) -> bool:
         return self.summary.n_bytes <= BROADCAST_BYTES
 
-    def renamed(self, names: Mapping[str, str]) -> Lookup:
-        """The same table under other column names, without measuring it again."""
-        return replace(self, frame=self.frame.toDF(*(names.get(c, c) for c in self.frame.columns)))
+    def reduced_to(self, condition: str, columns: Sequence[str]) -> Lookup:
+        """Some rows and columns. They are measured anew only if the whole does not fit."""
+        part = project(self.frame.where(condition), columns)
+        return Lookup(part, self.summary) if self.fits_broadcast else Lookup.of(part)
 
     def join_to(self, facts: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-        """Join ``facts`` to this table (inner, left, semi or anti) without gathering a hot key.
-
-        A table that fits is broadcast. Otherwise the rows of the most frequent keys, null
-        included, are joined in place to their own slice of the table and only the rest is
-        shuffled.
-        """
-        on = list(on)
+        """Join ``facts`` to this table (inner, left, semi or anti) without gathering a hot key."""
         if self.fits_broadcast:
-            return facts.join(F.broadcast(self.frame), on, how)
-
-        # Fingerprints have a fixed width, so the list of hot keys is small whatever the keys are.
-        fingerprint = {"_key": f"xxhash64({', '.join(map(quoted, on))})"}
-        marked = assign(facts, fingerprint)
-        frequent = aggregate(marked, ["_key"], {"n": "count(*)"}).orderBy(F.desc("n"), "_key")
-        hot = F.broadcast(checkpoint(frequent.limit(HOT_KEYS).select("_key")))
-
-        def part(df: DataFrame, side: str) -> DataFrame:
-            return df.join(hot, "_key", side).drop("_key")
-
-        hot_slice = Lookup.of(part(assign(self.frame, fingerprint), "semi"))
-        in_place = F.broadcast(hot_slice.frame) if hot_slice.fits_broadcast else hot_slice.frame
-        return (
-            part(marked, "semi")
-            .join(in_place, on, how)
-            .unionByName(part(marked, "anti").join(shuffled(self.frame), on, how))
-        )
+            return facts.join(F.broadcast(self.frame), list(on), how)
+        return _salted_join(facts, self.frame, on, how, _hot_keys(facts, on))
+
+    def translate(self, facts: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+        """Look up several columns in this table of (key, value), appending each under a new name."""
+        joined = facts
+        for key, name in columns.items():
+            table = self.frame.toDF(key, name)
+            if self.fits_broadcast:
+                joined = joined.join(F.broadcast(table), key, "left")
+            else:
+                joined = _salted_join(joined, table, [key], "left", _hot_keys(facts, [key]))
+        return joined

@@ -106,12 +106,9 @@ def canonical_names(spellings: DataFrame, members: DataFrame, rules: KeyRules) -
 
 def canonicalize_labels(df: DataFrame, columns: Sequence[str], names: Lookup) -> DataFrame:
     """Rewrite the columns through one table of :func:`canonical_names`. No row is dropped."""
-    rewritten = {column: quoted(column) for column in df.columns}
-    for place, column in enumerate(columns):
-        rewritten[column] = f"_canonical_{place}"
-        renamed = names.renamed({"spelling": column, "canonical": rewritten[column]})
-        df = renamed.join_to(df, [column])
-    return project(df, [], rewritten)
+    canonical = {column: f"_canonical_{place}" for place, column in enumerate(columns)}
+    rewritten = {column: canonical.get(column, quoted(column)) for column in df.columns}
+    return project(names.translate(df, canonical), [], rewritten)
 
 
 def merge_listing(names: DataFrame) -> DataFrame:

@@ -67,7 +67,10 @@ class CleaningRun:
     @cached_property
     def recovered(self) -> DataFrame:
         """The reports with canonical stations, recovered delays and the flags of the recovery."""
-        return recover_delays(self.stations.rewrite(self.typed))
+        merged = self.stations.rewrite(self.typed)
+        # The repairs read these rows more than once, which is cheap only without a shuffle.
+        repeatable = self.stations.names.fits_broadcast
+        return recover_delays(merged if repeatable else stage(merged, "merged"))
 
     @cached_property
     def traced(self) -> DataFrame:

@@ -7,7 +7,7 @@ blocks, and its records are put together again by counting quotes.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -49,15 +49,19 @@ _CR = literal("\r")
 
 @dataclass(frozen=True)
 class Layout:
-    """Files with a header, LF or CRLF line ends, and quotes that are escaped by doubling."""
+    """Files with a header, LF or CRLF line ends, and quotes that are escaped by doubling.
 
-    columns: Sequence[str]
+    ``headers`` maps each column to its expected header. Fields are taken by position, and Spark
+    logs a warning for a file whose header differs.
+    """
+
+    headers: Mapping[str, str]
     sep: str = ";"
     null_tokens: Sequence[str] = NULL_TOKENS
 
     @property
     def fields(self) -> list[str]:
-        return [quoted(column) for column in self.columns]
+        return [quoted(header) for header in self.headers.values()]
 
     @property
     def schema(self) -> str:
@@ -76,7 +80,7 @@ def _whole_files(
     empty_line = all_of([f"{first} <=> {_CR}", *(f"{field} IS NULL" for field in others)])
     ended = {
         column: f"if({following} IS NULL, trim(TRAILING {_CR} FROM {field}), {field})"
-        for column, field, following in zip(layout.columns, layout.fields, [*others, "NULL"])
+        for column, field, following in zip(layout.headers, layout.fields, [*others, "NULL"])
     }
     kept = records.where(f"{which} AND NOT {empty_line}")
     return project(kept, [], {"file_path": "_metadata.file_path", **ended})
@@ -141,8 +145,8 @@ def _split_files(text: DataFrame, layout: Layout) -> DataFrame:
 
 def _with_nulls(records: DataFrame, layout: Layout) -> DataFrame:
     tokens = literals(layout.null_tokens)
-    cells = (f"if({field} IN ({tokens}), NULL, {field})" for field in layout.fields)
-    return assign(records, dict(zip(layout.columns, cells)))
+    cells = (f"if({cell} IN ({tokens}), NULL, {cell})" for cell in map(quoted, layout.headers))
+    return assign(records, dict(zip(layout.headers, cells)))
 
 
 def read_delimited(spark: SparkSession, path: str, layout: Layout) -> DataFrame:

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from railtidy.functions.sql import literal
-from railtidy.schema import RAW_COLUMNS
+from railtidy.schema import EXPORT_HEADERS
 from railtidy.sources.delimited import Layout, read_delimited, stream_delimited
 from railtidy.sources.filesystem import Location
 from railtidy.sources.scratch import new_folder
 from railtidy.sources.tables import read_table
 
-EXPORT_LAYOUT = Layout(RAW_COLUMNS, sep=";")
+EXPORT_LAYOUT = Layout(EXPORT_HEADERS, sep=";")
 
 _FILE_NUMBER = literal(r"[_/](-?[0-9]+)\.csv$")
 

@@ -26,8 +26,11 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 
 def file_reader(spark: SparkSession) -> DataStreamReader:
-    """A reader for a watched folder, with batches of bounded size."""
-    return spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)
+    """A reader for a watched folder, with batches of bounded size.
+
+    By default Spark would skip a file that is a week older than the newest.
+    """
+    return spark.readStream.options(maxBytesPerTrigger=BATCH_BYTES, maxFileAge="36500d")
 
 
 @contextmanager

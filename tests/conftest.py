@@ -69,9 +69,9 @@ def settings_of(spark):
 
 @pytest.fixture
 def no_broadcast(monkeypatch):
-    """Treat every lookup table as too large to broadcast."""
-    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 200)
-    monkeypatch.setattr(lookup, "HOT_KEYS", 2)
+    """Treat every lookup table as too large to broadcast, and a key with a few rows as hot."""
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 10)
 
 
 @pytest.fixture

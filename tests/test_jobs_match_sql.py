@@ -118,3 +118,9 @@ def test_audit_report_matches_sql(spark, any_tables):
     ledger = audit.cleaning_audit_report(spark, any_tables)
     assert_matches_sql(ledger.drop("reason"), audit_sql.LEDGER_VALUES, any_tables)
     assert ledger.where("coalesce(reason, '') = ''").isEmpty()
+
+
+@pytest.mark.usefixtures("small_tasks", "no_broadcast")
+def test_the_paths_for_huge_tables_clean_the_same(spark, tiny_tables):
+    cleaned = cleaning.clean_route_months(spark, tiny_tables)
+    assert_matches_sql(cleaned, cleaning_sql.CLEANED_REPORTS, tiny_tables)

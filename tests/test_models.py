@@ -10,7 +10,8 @@ import pytest
 from railtidy import schema
 from railtidy.models import comparison, forecasting
 from railtidy.models.delay_model import DelayModel
-from tests.support import read_rows, write_rows
+from railtidy.models.predictors import Encoding
+from tests.support import assert_same_rows, read_rows, rows_of, write_rows
 
 
 def observed(data_dir: str) -> pd.DataFrame:
@@ -49,6 +50,14 @@ def test_held_out_figures_never_move_a_prediction(spark, awkward_tables, tmp_pat
     assert after == pytest.approx(before, rel=1e-9)
 
 
+def test_effects_too_many_to_broadcast_give_the_same_predictors(spark, tiny_tables, request):
+    reports = forecasting.read_observed_delays(spark, tiny_tables)
+    encoding = Encoding.learn(reports)
+    usual = rows_of(encoding.encode(reports))
+    request.getfixturevalue("no_broadcast")
+    assert_same_rows(encoding.encode(reports), usual)
+
+
 def test_the_classifier_beats_the_most_frequent_label(spark, tables, tmp_path):
     result = forecasting.classify_delay_category(spark, tables, output_dir=str(tmp_path)).toPandas()
     reports = observed(tables)

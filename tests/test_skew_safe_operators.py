@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from railtidy.operators import ordering
 from railtidy.operators.lookup import Lookup
@@ -72,6 +73,15 @@ def test_a_lookup_too_large_to_broadcast_joins_like_any_table(spark, how):
     assert_same_rows(lookup.join_to(facts, ["key"], how), facts.join(table, "key", how))
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_hot_key_is_joined_by_many_tasks(spark, settings_of):
+    settings_of({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    facts = spark.range(3200, numPartitions=64).selectExpr("if(id % 10 = 0, id, -1) AS key")
+    joined = Lookup.of(spark.range(-1, 50).toDF("key")).join_to(facts, ["key"])
+    sizes = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3200 and max(sizes) < 3200 / 3
+
+
 def test_the_size_of_a_lookup_counts_its_text(spark):
     table = spark.range(3).selectExpr("struct(repeat('x', 1000) AS text) AS nested")
     assert 3000 < Lookup.of(table).summary.n_bytes < 3300

@@ -23,7 +23,7 @@ def split_files(monkeypatch, settings_of):
 
 
 def read_records(spark, folder):
-    layout = delimited.Layout(["a", "b", "c"])
+    layout = delimited.Layout({"a": "A", "b": "B", "c": "C"})
     return delimited.read_delimited(spark, str(folder), layout).drop("file_path")
 
 
