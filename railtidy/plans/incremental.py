@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from railtidy.operators.repair import fix_count, undo_repairs
 from railtidy.plans import feed
 from railtidy.plans.repairs import COUNT_RULES, recover_delays, repair_counts
 from railtidy.plans.standardization import with_features
+from railtidy.session import run_together
 from railtidy.sources.partitioned import PartitionedTable
 from railtidy.sources.scratch import checkpoint, new_folder, stage, store
 from railtidy.sources.tables import read_table, read_typed_reports
@@ -30,13 +32,18 @@ def report_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, columns, "report_month")
 
 
-def merge_deliveries(table: PartitionedTable, deliveries: DataFrame) -> None:
-    """Let the newest usable delivery of each route and month replace all stored reports of it.
+def changes_in(delivered: DataFrame) -> DataFrame:
+    """The newest usable delivery of each route and month, staged for :func:`merge_changes`."""
+    deliveries = feed.with_report_month(feed.usable_deliveries(delivered))
+    return stage(feed.newest_deliveries(deliveries), "changes")
 
-    Only the months that have a delivery are rewritten. Merging the same deliveries again changes
-    nothing, so a stopped merge is simply run again.
+
+def merge_changes(table: PartitionedTable, changes: DataFrame) -> None:
+    """Let each change replace all stored reports of its route and month.
+
+    Only the months that have a change are rewritten. Merging the same changes again alters nothing,
+    so a stopped merge is simply run again.
     """
-    changes = stage(feed.newest_deliveries(feed.with_report_month(deliveries)), "changes")
     stored = table.read_partitions_of(changes)
     changed = Lookup.of(project(changes, [*feed.ROUTE_MONTH, "delivery_id"]))
     displaced = changed.join_to(stored, feed.ROUTE_MONTH, "inner").where(
@@ -61,13 +68,19 @@ def merge_feed_corrections(
     """
     output_dir = output_dir or new_folder(spark, "merge")
     table = report_table(spark, f"{output_dir}/reports")
-    if not table.exists():
-        reports = feed.with_report_month(read_typed_reports(spark, data_dir))
-        kept = assign(reports, {"action": "'kept'"}).withColumnRenamed("report_id", "source_id")
-        table.replace_partitions(kept)
     delivered = read_table(spark, data_dir, "route_month_feed")
-    store(feed.unusable_deliveries(delivered).distinct(), f"{output_dir}/quarantine")
-    merge_deliveries(table, feed.usable_deliveries(delivered))
+
+    def create_table() -> None:
+        if not table.exists():
+            reports = feed.with_report_month(read_typed_reports(spark, data_dir))
+            origin = {"action": "'kept'", "source_id": "report_id"}
+            table.replace_partitions(assign(reports, origin).drop("report_id"))
+
+    def quarantine() -> None:
+        store(feed.unusable_deliveries(delivered).distinct(), f"{output_dir}/quarantine")
+
+    changes, *_ = run_together(spark, [partial(changes_in, delivered), create_table, quarantine])
+    merge_changes(table, changes)
     return project(table.read(), _MERGED_COLUMNS)
 
 

@@ -21,8 +21,14 @@ CATCH_UP: Trigger = {"availableNow": True}
 # A backlog is taken in steps of this size, which bounds what any one task or key has to handle.
 BATCH_BYTES = 8 * 1024**3
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State grows with the feed, so it is kept on disk and each batch stores only its changes.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_DEFAULTS = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def file_reader(spark: SparkSession) -> DataStreamReader:
@@ -34,16 +40,16 @@ def file_reader(spark: SparkSession) -> DataStreamReader:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep the state of queries started here in RocksDB, unless the session has chosen a store."""
-    if spark.conf.get(_PROVIDER, None):
-        yield
-        return
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open. A query copies them as it starts."""
+    open_settings = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    for name in open_settings:
+        spark.conf.set(name, _STATE_DEFAULTS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_PROVIDER)
+        for name in open_settings:
+            spark.conf.unset(name)
 
 
 def start_query(
@@ -51,7 +57,7 @@ def start_query(
 ) -> StreamingQuery:
     """Pass the new or changed rows of each batch to ``write``, with a checkpoint in ``folder``."""
     writer = stream.writeStream.outputMode("update").foreachBatch(write).trigger(**trigger)
-    with _state_on_disk(stream.sparkSession):
+    with _state_defaults(stream.sparkSession):
         return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
 
 
