@@ -85,8 +85,8 @@ def select_and_explain_delay_model(
     Candidates are trained on the months before ``validation_start`` and ranked on those up to
     ``holdout_start``. Later months decide nothing, so ``holdout_mae`` is an unbiased figure. In the
     section ``candidate`` place 1 is the kept model; in the section ``predictor`` the errors are
-    those of that model without the predictor. ``added_error`` is the validation error above the kept
-    model's. Without earlier or without later reports there are no rows.
+    those of that model without the predictor. ``added_error`` is the validation error above the
+    kept model's. Without earlier or without later reports there are no rows.
     """
     output_dir = output_dir or new_folder(spark, "selection")
     earlier, later = split_at(read_observed_delays(spark, data_dir), validation_start)

@@ -68,5 +68,8 @@ class DelayModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> DelayModel:
-        steps = [partial(Encoding.load, spark, path), partial(PipelineModel.load, f"{path}/estimator")]
+        steps = [
+            partial(Encoding.load, spark, path),
+            partial(PipelineModel.load, f"{path}/estimator"),
+        ]
         return cls(*run_together(spark, steps))

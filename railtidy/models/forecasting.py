@@ -34,10 +34,16 @@ BACKTEST_YEARS = (2023, 2024, 2025)
 FORECAST_YEAR = 2026
 
 _ERRORS = {
-    f"{name}_{measure}": formula.format(f"({column} - actual)")
-    for name, column in (("baseline", "baseline"), ("model", "predicted"))
-    for measure, formula in (("mae", "avg(abs({0}))"), ("rmse", "sqrt(avg({0} * {0}))"))
+    "baseline_mae": "avg(abs(baseline - actual))",
+    "baseline_rmse": "sqrt(avg(pow(baseline - actual, 2)))",
+    "model_mae": "avg(abs(predicted - actual))",
+    "model_rmse": "sqrt(avg(pow(predicted - actual, 2)))",
 }
+_ESTIMATES = "report_id BIGINT, actual DOUBLE, baseline DOUBLE, predicted DOUBLE"
+_LABELS = "report_id BIGINT, actual STRING, baseline STRING, predicted STRING"
+_BACKTEST = ", ".join(
+    ["test_year INT", "n_train BIGINT", "n_test BIGINT", *(f"{name} DOUBLE" for name in _ERRORS)]
+)
 _CATEGORIES = f"array({literals(schema.DELAY_CATEGORIES)})"
 
 
@@ -82,14 +88,14 @@ def predict_arrival_delay(
 ) -> DataFrame:
     """Train on the earlier months and estimate the arrival delay of every later report.
 
-    ``output_dir`` receives the ``model``, the ``predictions`` and their ``errors``, next to those of
-    always predicting the training mean.
+    ``output_dir`` receives the ``model``, the ``predictions`` and their ``errors``, next to those
+    of always predicting the training mean.
     """
     output_dir = output_dir or new_folder(spark, "regression")
     earlier, held_out = split_at(read_observed_delays(spark, data_dir), holdout_start)
     training = TrainingSet.of(earlier)
     if training is None:
-        return empty_table(spark, "report_id BIGINT, actual DOUBLE, baseline DOUBLE, predicted DOUBLE")
+        return empty_table(spark, _ESTIMATES)
     model = _train_and_reload(training, default_regressor(), f"{output_dir}/model")
     predictions = store(_against_baseline(model, held_out), f"{output_dir}/predictions")
     store(aggregate(predictions, [], {"n_test": "count(*)", **_ERRORS}), f"{output_dir}/errors")
@@ -109,10 +115,11 @@ def classify_delay_category(
     the ``model``, the ``predictions`` and their ``confusion`` counts by actual and predicted label.
     """
     output_dir = output_dir or new_folder(spark, "classifier")
-    earlier, held_out = split_at(with_severity(read_observed_delays(spark, data_dir)), holdout_start)
+    reports = with_severity(read_observed_delays(spark, data_dir))
+    earlier, held_out = split_at(reports, holdout_start)
     training = TrainingSet.of(earlier, f"double(array_position({_CATEGORIES}, delay_category) - 1)")
     if training is None:
-        return empty_table(spark, "report_id BIGINT, actual STRING, baseline STRING, predicted STRING")
+        return empty_table(spark, _LABELS)
     counts = value_counts(earlier, "delay_category", schema.DELAY_CATEGORIES).collect()
     usual = min(counts, key=lambda row: (-row.n_rows, row.position)).delay_category
 
@@ -140,19 +147,18 @@ def backtest_delay_model(
 ) -> DataFrame:
     """The errors in each year of a model that knows only the years before it.
 
-    The predictions are kept in ``<output_dir>/predictions``, by ``test_year``. A year without reports
-    in it or before it has no row.
+    The predictions are kept in ``<output_dir>/predictions``, by ``test_year``. A year without
+    reports in it or before it has no row.
     """
     output_dir = output_dir or new_folder(spark, "backtest")
     reports = read_observed_delays(spark, data_dir)
-    columns = "test_year INT, n_train BIGINT, n_test BIGINT" + "".join(f", {e} DOUBLE" for e in _ERRORS)
 
-    def test(year: int) -> DataFrame:
+    def evaluate(year: int) -> DataFrame:
         known, _ = split_at(reports, datetime.date(year + 1, 1, 1))
         earlier, tested = split_at(known, datetime.date(year, 1, 1))
         training = TrainingSet.of(earlier)
         if training is None:
-            return empty_table(spark, columns)
+            return empty_table(spark, _BACKTEST)
         predictions = store(
             _against_baseline(training.fit(default_regressor()), tested),
             f"{output_dir}/predictions/test_year={year}",
@@ -160,7 +166,8 @@ def backtest_delay_model(
         sizes = {"n_train": f"{training.encoding.scales.n_train}L", "n_test": "count(*)"}
         return aggregate(predictions, [], {"test_year": str(year), **sizes, **_ERRORS})
 
-    return union_all(run_together(spark, [partial(test, year) for year in years])).where("n_test > 0")
+    results = run_together(spark, [partial(evaluate, year) for year in years])
+    return union_all(results).where("n_test > 0")
 
 
 def _active_routes(history: DataFrame, last_year: int) -> DataFrame:
@@ -171,8 +178,8 @@ def _active_routes(history: DataFrame, last_year: int) -> DataFrame:
         **{name: f"avg({name}) FILTER (WHERE {name} > 0)" for name in QUANTITIES},
     }
     medians = exact_quantiles(history, ARRIVAL_DELAY, schema.ROUTE, {"history_median": 0.5})
-    routes = aggregate(recent, schema.ROUTE, timetable).join(shuffled(medians), list(schema.ROUTE))
-    return routes.withColumnRenamed("n_values", "n_history")
+    medians = medians.withColumnRenamed("n_values", "n_history")
+    return aggregate(recent, schema.ROUTE, timetable).join(shuffled(medians), list(schema.ROUTE))
 
 
 def forecast_route_delays(
@@ -180,7 +187,7 @@ def forecast_route_delays(
 ) -> DataFrame:
     """The delay and severity to expect in each month of ``year`` on every route of the year before.
 
-    Each route is assumed to keep its timetable. ``output_dir`` receives ``model`` and ``forecasts``.
+    Each route keeps its last timetable. ``output_dir`` receives ``model`` and ``forecasts``.
     """
     output_dir = output_dir or new_folder(spark, "forecast")
     history, _ = split_at(read_observed_delays(spark, data_dir), datetime.date(year, 1, 1))
@@ -196,4 +203,5 @@ def forecast_route_delays(
         model = _train_and_reload(training, default_regressor(), f"{output_dir}/model")
         estimates = model.predict_minutes(planned)
     forecasts = project(estimates.withColumnRenamed("report_date", "forecast_month"), columns)
-    return store(with_severity(forecasts, "predicted", "predicted_category"), f"{output_dir}/forecasts")
+    graded = with_severity(forecasts, "predicted", "predicted_category")
+    return store(graded, f"{output_dir}/forecasts")

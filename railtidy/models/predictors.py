@@ -56,7 +56,7 @@ def _placed(reports: DataFrame, training: bool) -> DataFrame:
 
 
 def _effects(training: DataFrame, overall: float) -> DataFrame:
-    """``factor``, ``key`` and ``effect`` of every level: from all reports, and without each fold."""
+    """``factor``, ``key`` and ``effect`` of every level, from all folds and without each."""
     levels = ", ".join(f"'{factor}', {_level(factor)}" for factor in FACTORS)
     observations = _placed(training, training=True).selectExpr(
         "_fold",

@@ -138,7 +138,7 @@ def kernel_density(
         return curve.evaluate(assign(values, {"weight": "1D"}), reach)
 
     # The peak is at least one value's kernel, so cutting all n tails at this reach costs a tenth of
-    # the tolerance. Pools of w bandwidths are off by at most (w * reach)^2 / 8, which is half of it.
+    # the tolerance. Pools of w bandwidths are off by at most (w * reach)^2 / 8, here half of it.
     reach = math.sqrt(2 * math.log(10 * n / tolerance))
     pool_width = 2 * math.sqrt(tolerance) / reach * curve.bandwidth
     pooled = assign(values, {"pool": f"floor((value - {literal(lo)}) / {literal(pool_width)})"})

@@ -61,7 +61,8 @@ def item_entries(
     def filled(template: str) -> str:
         return f"replace({literal(template)}, '{{}}', {item})"
 
-    first = f"(array_position(array({literals(order)}), {item}) - {len(order) + 1}) * {len(entries)}"
+    from_the_end = f"array_position(array({literals(order)}), {item}) - {len(order) + 1}"
+    first = f"({from_the_end}) * {len(entries)}"
     return as_rows(
         figures,
         (
@@ -72,7 +73,7 @@ def item_entries(
 
 
 def format_ledger(ledger: DataFrame, categories: Sequence[str]) -> DataFrame:
-    """``position``, ``metric``, ``value``, ``category`` and ``reason``, with values as rounded text."""
+    """``position``, ``metric``, ``value`` as rounded text, ``category`` and ``reason``."""
     number = "format_string(concat('%.', decimals, 'f'), value_num)"
     return ledger.selectExpr(
         f"struct(array_position(array({literals(categories)}), category), position) AS position",

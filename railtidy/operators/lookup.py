@@ -105,7 +105,7 @@ class Lookup:
         return _salted_join(facts, self.frame, on, how, _hot_keys(facts, on))
 
     def translate(self, facts: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-        """Look up several columns in this table of (key, value), appending each under a new name."""
+        """Look up several columns in this table of (key, value), appending the values as named."""
         joined = facts
         for key, name in columns.items():
             table = self.frame.toDF(key, name)

@@ -19,7 +19,8 @@ def _listed(columns: Sequence[str]) -> str:
 
 def top_rows(df: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows with their ``place`` from 1. Each task hands on only its own best."""
-    return df.orderBy(*order).limit(k).withColumn("place", F.row_number().over(Window.orderBy(*order)))
+    first = df.orderBy(*order).limit(k)
+    return first.withColumn("place", F.row_number().over(Window.orderBy(*order)))
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -162,7 +162,7 @@ def _numeric_cells(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def column_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``n``, ``mean``, sample ``std``, ``min_value`` and ``max_value`` of each column with a value."""
+    """``n``, ``mean``, sample ``std``, ``min_value`` and ``max_value`` of each non-empty column."""
     measures = {
         "n": "count(*)",
         "mean": "avg(value)",

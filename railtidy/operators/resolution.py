@@ -18,7 +18,7 @@ from railtidy.functions.text import KeyRules, match_key, normalized_label
 from railtidy.operators.frames import aggregate, assign, assign_here, project, stack
 from railtidy.operators.graph import connected_components
 from railtidy.operators.lookup import Lookup, shuffled
-from railtidy.operators.similarity import similarity_join
+from railtidy.operators.similarity import linking_pairs
 from railtidy.sources.scratch import checkpoint
 
 # What a column of names looks like: short, nearly free of digits, repetitive but not constant.
@@ -78,7 +78,7 @@ def pooled_vocabulary(spellings: DataFrame, rules: KeyRules) -> DataFrame:
 def cluster_keys(vocabulary: DataFrame, threshold: int) -> DataFrame:
     """The vocabulary plus ``component``, which keys linked by a chain of similar pairs share."""
     vocabulary = checkpoint(vocabulary)
-    pairs = similarity_join(vocabulary, threshold)
+    pairs = linking_pairs(vocabulary, threshold)
     return checkpoint(connected_components(vocabulary, pairs, "match_key"))
 
 
@@ -165,7 +165,8 @@ class Resolution:
         """Resolve the columns that :func:`detect_label_columns` selects."""
         candidates = _named_like_labels(df, keywords)
         spellings = checkpoint(count_spellings(df, candidates))
-        selected = {row.column_name for row in _profile_columns(spellings).collect() if row.selected}
+        profiles = _profile_columns(spellings).collect()
+        selected = {profile.column_name for profile in profiles if profile.selected}
         columns = [column for column in candidates if column in selected]
         pooled = spellings.where(f"column_name IN ({literals(columns)})" if columns else "false")
         return cls(columns, pooled, rules, threshold)

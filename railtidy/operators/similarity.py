@@ -1,213 +1,158 @@
-"""Finding the pairs of similar keys without comparing every key with every other.
+"""Finding similar keys without comparing every key with every other.
 
-Each key emits a few signatures, chosen so that similar keys share one. An equi-join on the
-signature gives candidates, a 64-bit summary of each key rejects nearly all false ones inside the
-join, and the survivors are scored exactly.
-
-The exact search extends prefix filtering (Chaudhuri et al., ICDE 2006; Wang et al., SIGMOD 2012).
-Order all character tokens rarest first. A key can lack only so many of its tokens in a similar key,
-its *slack*, so the first ``depth`` tokens that two similar keys share lie among the first
-``slack + depth`` of each. Every such choice of ``depth`` tokens is a signature. With an alphabet
-this small a single token would pair a quarter of all keys, so the depth grows with the vocabulary.
+An equi-join on the keys' signatures gives candidates, their bitmaps reject nearly all false ones
+inside the join, and the survivors are scored exactly. Pairs have ``key_a`` < ``key_b`` and a
+``score``. A vocabulary has one row per ``match_key``; it is read several times and should be
+checkpointed.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railtidy.functions.sql import literals
-from railtidy.functions.text import character_tokens, similarity_score
+from railtidy.functions.text import similarity_score
 from railtidy.operators.frames import aggregate, assign, assign_here, project
+from railtidy.operators.graph import connected_components
 from railtidy.operators.lookup import Lookup, shuffled
+from railtidy.operators.signatures import Signer
 from railtidy.sources.scratch import checkpoint
 
-# A signature that more keys share is joined in tiles, so that no task gets all of its pairs.
-TILE_KEYS = 10_000
-
-_KEYS_PER_TASK = 2_000
-_MAX_TASKS = 20_000
-
-# Only this many tokens are ordered by frequency; the rarer ones follow by their number.
-_RANKED_TOKENS = 512
-
-# A key with more slack would have too many deep signatures, and uses single tokens.
-_MAX_DEEP_SLACK = 16
-
-# What travels with every signature of a key.
-_KEY = ("match_key", "size", "bitmap")
-
-
-def _require_threshold(threshold: int) -> None:
-    if not (isinstance(threshold, int) and 0 < threshold <= 100):
-        raise ValueError(f"The threshold must be a whole number from 1 to 100, not {threshold!r}")
-
-
-def _count_tokens(keys: DataFrame) -> tuple[int, list[int]]:
-    """The number of keys, and their most frequent tokens in falling order."""
-    every_key = -1
-    tokens = keys.selectExpr(
-        f"explode(array_append({character_tokens('match_key')}, {every_key}L)) AS token"
-    )
-    counts = aggregate(tokens, ["token"], {"n": "count(*)"})
-    top = counts.orderBy(F.desc("n"), "token").limit(_RANKED_TOKENS + 1).collect()
-    return (top[0].n, [row.token for row in top[1:]]) if top else (0, [every_key])
-
-
-def _tokenize(keys: DataFrame, n_keys: int, frequent: Sequence[int]) -> DataFrame:
-    """Add each key's ``size``, its ``tokens`` as ranks from the rarest down, and its ``bitmap``."""
-    rank = f"array_position(array({literals(frequent)}), token)"
-    ranks = (
-        f"transform({character_tokens('match_key')}, "
-        f"token -> if({rank} > 0, {rank}, token + {_RANKED_TOKENS + 1}))"
-    )
-    spread = keys.repartition(min(n_keys // _KEYS_PER_TASK + 1, _MAX_TASKS), "match_key")
-    ranked = assign_here(spread, "tokens", f"sort_array({ranks}, false)")
-    parity = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, int(token % 64)))"
-    return assign(ranked, {"size": "length(match_key)", "bitmap": parity})
-
-
-def signature_depth(n_keys: int) -> int:
-    """Tokens per signature. One more about doubles the signatures and quarters the candidates."""
-    return min(max(round(math.log10(n_keys + 1)) - 2, 2), 5)
+# A signature that more keys share is crowded: no task is given all of its pairs.
+CROWD = 3_000
 
+_LONGER_FIRST = "(a.size > b.size OR a.size = b.size AND a.match_key > b.match_key)"
+_LOT = "xxhash64(match_key, signature)"
 
-def _slack_against_shorter(size: str, threshold: int) -> str:
-    return f"int({size} * {200 - 2 * threshold}L DIV {200 - threshold})"
 
+def _crowds(signed: DataFrame, signer: Signer) -> Lookup | None:
+    """The crowded signatures, if any. In each, the key with the lowest lot is the pivot."""
+    if signer.n_keys <= CROWD:
+        return None
+    traits = {"n_keys": "count(*)", "pivot_lot": f"min({_LOT})"}
+    crowds = Lookup.of(aggregate(signed, ["signature"], traits).where(f"n_keys > {CROWD}"))
+    return None if crowds.is_empty else crowds
 
-def _slack_against_longer(size: str, threshold: int) -> str:
-    return f"int({size} * {100 - threshold}L DIV 100)"
 
-
-def _prefix_signatures(keys: DataFrame, max_depth: int) -> DataFrame:
-    """Extend ``signature`` by every choice of ``depth`` tokens that skips at most ``slack``.
-
-    A choice may run past the end of a short key. That pads all keys with the same blank tokens,
-    so that even keys sharing fewer than ``depth`` real tokens meet.
-    """
-    carried = (*_KEY, "tokens", "slack", "depth")
-    signature, previous = "signature", "-1"
-    for level in range(max_depth):
-        places = f"if(depth > {level}, sequence({previous} + 1, slack + {level}), array(size))"
-        keys = keys.selectExpr(*carried, f"{signature} AS signature", f"explode({places}) AS place")
-        signature, previous = "xxhash64(signature, get(tokens, place))", "place"
-    return project(keys, _KEY, {"signature": signature})
+def _resigned(signed: DataFrame, like: DataFrame, suffix: str) -> DataFrame:
+    """The columns of ``like``, with ``suffix`` mixed into the signature."""
+    return project(assign(signed, {"signature": f"xxhash64(signature, {suffix})"}), like.columns)
 
 
 def _tiled(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Spread each crowded signature over a grid of new ones, in which every pair meets once."""
-    grids = aggregate(right, ["signature"], {"tiles": f"int(ceil(count(*) / {TILE_KEYS}))"})
-    crowded = Lookup.of(grids.where("tiles > 1"))
-    if crowded.is_empty:
-        return left, right
-
-    def spread(side: DataFrame, row_and_column: str) -> DataFrame:
-        placed = crowded.join_to(side, ["signature"]).selectExpr(
+    sides = left.selectExpr("signature", "true AS is_left").union(
+        right.selectExpr("signature", "false")
+    )
+    shape = {
+        "n_rows": f"greatest(int(ceil(count_if(is_left) / {CROWD})), 1)",
+        "n_columns": f"greatest(int(ceil(count_if(NOT is_left) / {CROWD})), 1)",
+    }
+    grids = Lookup.of(aggregate(sides, ["signature"], shape).where("n_rows + n_columns > 2"))
+
+    def spread(side: DataFrame, n_own: str, n_other: str, tile: str) -> DataFrame:
+        placed = grids.join_to(side, ["signature"]).selectExpr(
             "*",
-            "pmod(hash(match_key), coalesce(tiles, 1)) AS own",
-            "explode(sequence(0, coalesce(tiles, 1) - 1)) AS every",
+            f"pmod(hash(match_key), coalesce({n_own}, 1)) AS own",
+            f"explode(sequence(0, coalesce({n_other}, 1) - 1)) AS other",
         )
-        return project(placed, _KEY, {"signature": f"xxhash64(signature, {row_and_column})"})
+        return _resigned(placed, side, tile)
 
-    return spread(left, "own, every"), spread(right, "every, own")
+    return (
+        spread(left, "n_rows", "n_columns", "own, other"),
+        spread(right, "n_columns", "n_rows", "other, own"),
+    )
 
 
-def _candidates(longer: DataFrame, shorter: DataFrame, threshold: int, n_keys: int) -> DataFrame:
-    """The distinct ``key_a`` < ``key_b`` that share a signature and could reach the threshold.
+def _matches(left: DataFrame, right: DataFrame, threshold: int, wanted: str) -> DataFrame:
+    """The similar pairs of a left key ``a`` and a right key ``b`` that share a signature.
 
     Two bitmaps differ in no more bits than their keys differ in tokens (Sandes et al., 2017).
     """
-    if n_keys > TILE_KEYS:
-        longer, shorter = _tiled(longer, shorter)
-    allowance = f"{100 - threshold}L * (a.size + b.size)"
-    meet = F.expr(
-        "a.signature = b.signature "
-        f"AND 100 * bit_count(a.bitmap ^ b.bitmap) <= {allowance} "
-        f"AND 100L * (a.size - b.size) <= {allowance} "
-        "AND (a.size > b.size OR a.size = b.size AND a.match_key > b.match_key)"
+    least_difference = "greatest(bit_count(a.bitmap ^ b.bitmap), abs(a.size - b.size))"
+    possible = f"100L * {least_difference} <= {100 - threshold}L * (a.size + b.size)"
+    met = left.alias("a").join(
+        shuffled(right).alias("b"), F.expr(f"a.signature = b.signature AND {possible} AND {wanted}")
     )
-    pairs = longer.alias("a").join(shuffled(shorter).alias("b"), meet)
-    return pairs.selectExpr(
+    candidates = met.selectExpr(
         "least(a.match_key, b.match_key) AS key_a", "greatest(a.match_key, b.match_key) AS key_b"
-    ).distinct()
-
-
-def _scored(candidates: DataFrame, threshold: int) -> DataFrame:
-    scored = assign_here(candidates, "score", similarity_score("key_a", "key_b"))
+    )
+    scored = assign_here(candidates.distinct(), "score", similarity_score("key_a", "key_b"))
     return scored.where(f"score >= {threshold}")
 
 
-def _exact_pairs(keys: DataFrame, threshold: int, own_side: str, sought_side: str) -> DataFrame:
-    """All similar pairs in which each key is on the side that the other seeks."""
-    _require_threshold(threshold)
-    n_keys, frequent = _count_tokens(keys)
-    max_depth = signature_depth(n_keys)
-
-    def depth_for(longer_size: str) -> str:
-        deep = f"{_slack_against_shorter(longer_size, threshold)} <= {_MAX_DEEP_SLACK}"
-        return f"if({deep}, {max_depth}, 1)"
-
-    tokenized = _tokenize(keys, n_keys, frequent)
-    as_longer = tokenized.selectExpr(
-        "*",
-        f"bigint({sought_side}) AS signature",
-        f"{_slack_against_shorter('size', threshold)} AS slack",
-        f"{depth_for('size')} AS depth",
-    )
-    longest_partner = f"(size * {200 - threshold}L DIV {threshold})"
-    as_shorter = tokenized.selectExpr(
-        "*",
-        f"bigint({own_side}) AS signature",
-        f"{_slack_against_longer('size', threshold)} AS slack",
-        f"explode(array_distinct(array({depth_for('size')}, {depth_for(longest_partner)}))) depth",
-    )
-    longer, shorter = (_prefix_signatures(side, max_depth) for side in (as_longer, as_shorter))
-    return _scored(_candidates(longer, shorter, threshold, n_keys), threshold)
+def _all_matches(
+    longer: DataFrame, shorter: DataFrame, signer: Signer, wanted: str = "true"
+) -> DataFrame:
+    if _crowds(shorter, signer):
+        longer, shorter = _tiled(longer, shorter)
+    return _matches(longer, shorter, signer.threshold, f"{_LONGER_FIRST} AND {wanted}")
 
 
 def similarity_join(vocabulary: DataFrame, threshold: int) -> DataFrame:
-    """Every ``key_a`` < ``key_b`` of the distinct ``match_key`` values, with its ``score``.
-
-    A pair is returned exactly if its score is at least ``threshold``. The vocabulary is read
-    several times, so it should be checkpointed.
-    """
-    return _exact_pairs(vocabulary.select("match_key"), threshold, "0", "0")
+    """Exactly the pairs whose score is at least ``threshold``."""
+    keys = vocabulary.select("match_key")
+    signer = Signer.of(keys, threshold)
+    return _all_matches(signer.as_longer(keys), signer.as_shorter(keys), signer)
 
 
-def similarity_join_across(keys: DataFrame, side: str, threshold: int) -> DataFrame:
-    """Like :func:`similarity_join`, but only pairs whose boolean column ``side`` differs."""
-    sided = keys.select("match_key", side).toDF("match_key", "side")
-    return _exact_pairs(sided, threshold, "side", "NOT side")
+def similarity_join_across(vocabulary: DataFrame, side: str, threshold: int) -> DataFrame:
+    """The similar pairs whose boolean column ``side`` differs. No others are ever compared."""
+    keys = vocabulary.select("match_key", side).toDF("match_key", "side")
+    signer = Signer.of(keys, threshold)
+    return _all_matches(signer.as_longer(keys, "NOT side"), signer.as_shorter(keys, "side"), signer)
 
 
 def approximate_similarity_join(
-    vocabulary: DataFrame, threshold: int, recall: float = 0.97, max_bands: int = 256
+    vocabulary: DataFrame, threshold: int, recall: float = 0.97
 ) -> DataFrame:
-    """Most rows of :func:`similarity_join`, found by MinHash banding.
+    """Most similar pairs, found by MinHash banding with fixed hashes, so that runs repeat.
 
     A pair right at the threshold is found with probability ``recall``, closer pairs more surely and
-    anagrams always. Unlike in the exact search, a key's number of signatures is independent of its
-    length. Bands get wider as the vocabulary grows. The hashes are fixed, so runs repeat.
+    anagrams always.
     """
-    _require_threshold(threshold)
     keys = vocabulary.select("match_key")
-    n_keys, frequent = _count_tokens(keys)
-    jaccard = threshold / (200 - threshold)
+    signer = Signer.of(keys, threshold)
+    signed = checkpoint(signer.minhash_bands(keys, recall))
+    return _all_matches(signed, signed, signer)
+
 
-    def bands_for(width: int) -> int:
-        return math.ceil(-math.log(1 - recall) / jaccard**width)
+def _between_components(keys: DataFrame, signer: Signer) -> DataFrame:
+    """The similar pairs whose ``component`` differs.
 
-    width = max(round(math.log10(n_keys + 1) * 1.5) - 2, 4)
-    while width > 1 and bands_for(width) > max_bands:
-        width -= 1
-    hashed = _tokenize(keys, n_keys, frequent).selectExpr(
-        "*", f"explode(sequence(1, {bands_for(width)})) AS band", "explode(tokens) AS token"
+    Where one component crowds a signature, its keys are joined only to the outsiders there.
+    """
+    longer, shorter = signer.as_longer(keys), signer.as_shorter(keys)
+    shares = aggregate(shorter, ["signature", "component"], {"n": "count(*)"})
+    largest = {"owner": "max(struct(n, component)).component"}
+    owners = Lookup.of(aggregate(shares.where(f"n > {CROWD // 10}"), ["signature"], largest))
+    inside = "component <=> owner"
+    seeking = owners.join_to(longer, ["signature"]).selectExpr(
+        "*", f"explode(if({inside}, array(false), array(false, true))) AS seeks_insiders"
+    )
+    return _all_matches(
+        _resigned(seeking, longer, "seeks_insiders"),
+        _resigned(owners.join_to(shorter, ["signature"]), shorter, inside),
+        signer,
+        "a.component != b.component",
     )
-    # The keys are already partitioned by themselves, so this aggregate needs no shuffle.
-    minima = ", ".join(f"min(xxhash64(token, band, {row}))" for row in range(width))
-    signed = checkpoint(aggregate(hashed, [*_KEY, "band"], {"signature": f"xxhash64({minima})"}))
-    return _scored(_candidates(signed, signed, threshold, n_keys), threshold)
+
+
+def linking_pairs(vocabulary: DataFrame, threshold: int) -> DataFrame:
+    """Enough similar pairs to connect the same keys as all of them would.
+
+    A much misspelled name has a crowd of keys that nearly all match each other, and their pairs
+    grow with the square. So the keys of a crowd are first compared with its pivot alone, and the
+    full search then looks only between the components which that leaves.
+    """
+    keys = vocabulary.select("match_key")
+    signer = Signer.of(keys, threshold)
+    signed = signer.as_shorter(keys)
+    crowds = _crowds(signed, signer)
+    if not crowds:
+        return _matches(signer.as_longer(keys), signed, threshold, _LONGER_FIRST)
+    crowded = crowds.join_to(signed, ["signature"], "inner")
+    pivots = crowded.where(f"{_LOT} = pivot_lot")
+    stars = checkpoint(_matches(crowded, pivots, threshold, "a.match_key != b.match_key"))
+    partly_linked = checkpoint(connected_components(keys, stars, "match_key"))
+    return stars.union(_between_components(partly_linked, signer))

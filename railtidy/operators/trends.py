@@ -47,7 +47,7 @@ def monthly_means(df: DataFrame, date: str, column: str) -> DataFrame:
 
 
 def add_baseline(months: DataFrame) -> DataFrame:
-    """Add the long-run level: the mean of the monthly means, in which every month weighs the same."""
+    """Add the long-run level: the mean of the monthly means, so every month weighs the same."""
     return assign(months, {"baseline": "avg(mean) OVER ()"})
 
 

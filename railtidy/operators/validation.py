@@ -20,8 +20,8 @@ class Rule(NamedTuple):
 
 
 def _within(column: str, lo: Scalar, hi: Scalar) -> str:
-    bounds = {">=": lo, "<=": hi}
-    return all_of(f"{quoted(column)} {op} {literal(v)}" for op, v in bounds.items() if v is not None)
+    bounds = [(sign, limit) for sign, limit in ((">=", lo), ("<=", hi)) if limit is not None]
+    return all_of(f"{quoted(column)} {sign} {literal(limit)}" for sign, limit in bounds)
 
 
 def check_range(name: str, column: str, lo: float | None = None, hi: float | None = None) -> Rule:

@@ -82,7 +82,7 @@ _REPAIR_REASONS = {
 
 
 def run_figures(raw: DataFrame, run: CleaningRun, traced: DataFrame) -> DataFrame:
-    """One row with every figure that the entries need. ``traced`` holds the rows of ``run.traced``."""
+    """One row with every figure that the entries need. ``traced`` is ``run.traced`` or a copy."""
     loaded = profiling.missingness_measures(raw.columns) | {
         f"{_RAW_NULLS}{column}": profiling.null_count(column) for column in raw.columns
     }
@@ -197,14 +197,14 @@ def audit_report(figures: DataFrame, clean: DataFrame) -> DataFrame:
 
 
 def publish_report(figures: DataFrame, clean: DataFrame, path: str) -> DataFrame:
-    """Write the ledger to ``path``, rounded and in the order of the run, and return it unrounded."""
+    """Write the ledger to ``path``, rounded and in the order of the run; return it unrounded."""
     ledger = checkpoint(audit_report(figures, clean))
     write_audit(format_ledger(ledger, CATEGORIES), path)
     return ledger
 
 
 def audit_cleaning(raw: DataFrame, path: str, threshold: int = STATION_THRESHOLD) -> DataFrame:
-    """Clean an export for the sake of its report, publish that at ``path`` and return the ledger."""
+    """Clean an export only for its report, publish that at ``path`` and return the ledger."""
     run = start_cleaning(raw, threshold)
     traced = stage(run.traced, "traced")
     return publish_report(run_figures(raw, run, traced), without_traces(traced), path)
@@ -241,7 +241,7 @@ def cleaning_audit_report(
     output_dir: str | None = None,
     threshold: int = STATION_THRESHOLD,
 ) -> DataFrame:
-    """The complete ledger of cleaning the export, also written to ``<output_dir>/cleaning_report``."""
+    """The whole ledger of cleaning the export, also written to ``<output_dir>/cleaning_report``."""
     path = f"{output_dir or new_folder(spark, 'audit')}/{CLEANING_REPORT}"
     ledger = audit_cleaning(read_raw_reports(spark, data_dir), path, threshold)
     return project(ledger, ["category", "metric", "value_text", "value_num", "reason"])
@@ -325,4 +325,5 @@ def compare_dataset_versions(
     feed = project(read_table(spark, data_dir, "route_month_feed"), schema.RAW_COLUMNS)
     readable = feed.where(f"report_date IS NULL OR {parse_date('report_date')} IS NOT NULL")
     extended = export.unionByName(readable, allowMissingColumns=True)
-    return compare_versions(export, extended, output_dir or new_folder(spark, "versions"), threshold)
+    output_dir = output_dir or new_folder(spark, "versions")
+    return compare_versions(export, extended, output_dir, threshold)

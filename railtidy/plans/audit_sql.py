@@ -1,4 +1,4 @@
-"""DuckDB SQL for the audit trail. Here every stage of the run is a table and is counted directly."""
+"""DuckDB SQL for the audit trail. Here every stage of the run is a table, counted directly."""
 
 from __future__ import annotations
 

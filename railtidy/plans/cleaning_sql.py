@@ -3,7 +3,13 @@
 from __future__ import annotations
 
 from railtidy.plans.repairs_sql import recovered, repaired
-from railtidy.plans.standardization_sql import COLUMNS, HAS_IDENTIFIERS, RAW_REPORTS, featured, typed
+from railtidy.plans.standardization_sql import (
+    COLUMNS,
+    HAS_IDENTIFIERS,
+    RAW_REPORTS,
+    featured,
+    typed,
+)
 from railtidy.plans.stations_sql import resolution
 from railtidy.schema import CLEAN_COLUMNS, ROUTE
 

@@ -109,14 +109,11 @@ def store_charts(
 
 def _cells(name: str, table: DataFrame) -> DataFrame:
     key = CHARTS[name].key
-    item = f"concat_ws('|'{''.join(f', string({column})' for column in key)})"
+    parts = [literal("|"), *(f"string({column})" for column in key)]
+    row = {"chart": literal(name), "item": f"concat_ws({', '.join(parts)})"}
+    figures = [column for column in table.columns if column not in key]
     return as_rows(
-        table,
-        (
-            {"chart": literal(name), "item": item, "statistic": literal(c), "amount": f"double({c})"}
-            for c in table.columns
-            if c not in key
-        ),
+        table, (row | {"statistic": literal(c), "amount": f"double({c})"} for c in figures)
     )
 
 

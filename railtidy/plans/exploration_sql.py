@@ -9,7 +9,8 @@ from railtidy.schema import CAUSES, DELAY_CATEGORIES
 
 _HISTOGRAM = """
     WITH figures AS (
-            SELECT count(arr_all) AS n, min(arr_all) AS low, max(arr_all) AS high, high - low AS span,
+            SELECT count(arr_all) AS n, min(arr_all) AS low, max(arr_all) AS high,
+                high - low AS span,
                 quantile_cont(arr_all, 0.75) - quantile_cont(arr_all, 0.25) AS iqr
             FROM reports HAVING n > 0),
         sized AS (

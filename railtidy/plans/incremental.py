@@ -142,7 +142,7 @@ def append_month_and_repair(
     output_dir: str | None = None,
     newest_month: datetime.date = NEWEST_MONTH,
 ) -> DataFrame:
-    """Load the history into ``<output_dir>/repaired_reports``, then the newest month on top of it."""
+    """Load the history into ``<output_dir>/repaired_reports``, then add the newest month."""
     table = repaired_table(spark, f"{output_dir or new_folder(spark, 'loads')}/repaired_reports")
     reports = read_typed_reports(spark, data_dir)
     is_new = f"report_date >= {literal(newest_month)}"

@@ -22,7 +22,8 @@ EXPORT_RECORDS = f"""
             FROM export_files),
         split AS (
             SELECT file_id,
-                [{_UNQUOTED} FOR field IN regexp_extract_all(record || ';', '{_FIELD}', 1)] AS fields
+                [{_UNQUOTED} FOR field IN regexp_extract_all(record || ';', '{_FIELD}', 1)]
+                    AS fields
             FROM records)
     SELECT file_id, {_FIELDS} FROM split"""
 

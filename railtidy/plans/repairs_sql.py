@@ -118,7 +118,8 @@ CONFLICTING_REPORTS = f"""
     WHERE dep_station IS NOT NULL AND arr_station IS NOT NULL AND report_date IS NOT NULL
     GROUP BY ALL HAVING n_versions > 1"""
 
-_WEIGHTED_RATE = "sum(#) FILTER (scheduled > 0) / sum(scheduled) FILTER (scheduled > 0 AND # NOTNULL)"
+_WEIGHTED_RATE = """
+    sum(#) FILTER (scheduled > 0) / sum(scheduled) FILTER (scheduled > 0 AND # IS NOT NULL)"""
 
 ROUTE_SCORECARD = f"""
     SELECT dep_station, arr_station, year(report_date)::INT AS year, count(*) AS n_reports,

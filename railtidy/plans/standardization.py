@@ -39,7 +39,8 @@ def identified_reports(reports: DataFrame) -> DataFrame:
 def type_figures(reports: DataFrame, untouched: Collection[str] = ()) -> DataFrame:
     """Normalise the labels, and make a number of every column that is not an identifier."""
     measures = find_columns(reports, exclude=(*schema.IDENTIFIERS, *untouched))
-    return standardize.normalize_labels(standardize.coerce_numeric(reports, measures), schema.LABELS)
+    numeric = standardize.coerce_numeric(reports, measures)
+    return standardize.normalize_labels(numeric, schema.LABELS)
 
 
 def type_reports(reports: DataFrame) -> DataFrame:
@@ -102,7 +103,8 @@ def coerce_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def unreadable_measure_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts that typing would turn into null, by column, so that none is lost unnoticed."""
     reports = without_comments(read_raw_reports(spark, data_dir))
-    return standardize.unreadable_numbers(reports, find_columns(reports, exclude=schema.IDENTIFIERS))
+    measures = find_columns(reports, exclude=schema.IDENTIFIERS)
+    return standardize.unreadable_numbers(reports, measures)
 
 
 def normalize_labels(spark: SparkSession, data_dir: str) -> DataFrame:

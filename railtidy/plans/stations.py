@@ -1,4 +1,4 @@
-"""Merging station spellings, and the reports that help to choose a threshold and check the merges."""
+"""Merging station spellings, and the reports for choosing a threshold and checking merges."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from railtidy.operators import resolution, similarity
 from railtidy.operators.frames import aggregate, assign, project, union_all
 from railtidy.operators.graph import connected_components, hop_distances
 from railtidy.operators.lookup import shuffled
+from railtidy.operators.profiling import value_counts
 from railtidy.operators.resolution import Resolution
 from railtidy.schema import STATION_KEY_RULES, STATION_KEYWORDS, STATION_THRESHOLD
 from railtidy.sources.scratch import checkpoint, new_folder, store
@@ -72,7 +73,7 @@ def similar_station_pairs(
 def approx_similar_station_pairs(
     spark: SparkSession, data_dir: str, *, threshold: int = STATION_THRESHOLD
 ) -> DataFrame:
-    """Nearly all similar pairs, with exact scores, for vocabularies too large for the full search."""
+    """Nearly all similar pairs, with exact scores, for vocabularies too large to search fully."""
     vocabulary = checkpoint(station_vocabulary(spark, data_dir))
     return similarity.approximate_similarity_join(vocabulary, threshold)
 
@@ -80,7 +81,7 @@ def approx_similar_station_pairs(
 def station_clusters(
     spark: SparkSession, data_dir: str, *, threshold: int = STATION_THRESHOLD
 ) -> DataFrame:
-    """Every key with the cluster that chains of similar pairs put it in, and that cluster's name."""
+    """Every key with the cluster that chains of similar pairs put it in, and its name."""
     members = resolution.cluster_keys(station_vocabulary(spark, data_dir), threshold)
     return resolution.elect_canonical(members).selectExpr(
         "match_key", "freq", "component AS cluster_key", "canonical", "n_keys"
@@ -110,7 +111,7 @@ def station_variant_counts(
 ) -> DataFrame:
     """How many spellings each merged station had: the table behind the chart of the merging."""
     listing = station_merge_listing(spark, data_dir, threshold=threshold)
-    return aggregate(listing.where("canonical IS NOT NULL"), ["canonical"], {"n_variants": "count(*)"})
+    return value_counts(listing, "canonical").withColumnRenamed("n_rows", "n_variants")
 
 
 def resolve_station_names(

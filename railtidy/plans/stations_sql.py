@@ -69,7 +69,8 @@ def _clusters(threshold: int | str) -> str:
         WITH RECURSIVE reach AS (
             SELECT match_key, match_key AS other FROM vocabulary
             UNION
-            SELECT match_key, key_b FROM reach JOIN scores ON other = key_a AND score >= {threshold})
+            SELECT match_key, key_b
+            FROM reach JOIN scores ON other = key_a AND score >= {threshold})
         SELECT match_key, freq, cluster_key,
             first(match_key) OVER (PARTITION BY cluster_key ORDER BY freq DESC, match_key)
                 AS canonical,
@@ -114,7 +115,9 @@ STATION_VOCABULARY = _vocabulary(_TIMETABLE_CELLS)
 
 _TIMETABLE = f"{_scoring(STATION_VOCABULARY)}, clusters AS MATERIALIZED ({_clusters(80)})"
 
-SIMILAR_PAIRS = f"WITH {_scoring(STATION_VOCABULARY)} FROM scores WHERE key_a < key_b AND score >= 80"
+SIMILAR_PAIRS = f"""
+    WITH {_scoring(STATION_VOCABULARY)}
+    FROM scores WHERE key_a < key_b AND score >= 80"""
 
 STATION_CLUSTERS = f"WITH {_TIMETABLE} FROM clusters"
 

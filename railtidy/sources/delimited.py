@@ -87,7 +87,7 @@ def _whole_files(
 
 
 def _numbered_lines(lines: DataFrame) -> DataFrame:
-    """Add ``is_header``, and ``odd_before``: the file's earlier lines with an odd number of quotes."""
+    """Add ``is_header``, and ``odd_before``: the file's earlier lines with an odd quote count."""
     block = ["file_path", "block"]
     in_file = "PARTITION BY file_path"
     blocks = project(
@@ -127,13 +127,11 @@ def _split_files(text: DataFrame, layout: Layout) -> DataFrame:
     # Staging fixes the blocks and line numbers, which a second scan might choose differently.
     lines = _numbered_lines(stage(located, "lines"))
     alone = "odd = 0 AND odd_before % 2 = 0"
+    in_order = "sort_array(collect_list(struct(block, line, value))).value"
     joined_up = aggregate(
         assign(lines.where(f"NOT ({alone})"), {"pair": "odd_before DIV 2"}),
         ["file_path", "pair"],
-        {
-            "is_header": "bool_or(is_header)",
-            "value": r"array_join(sort_array(collect_list(struct(block, line, value))).value, '\n')",
-        },
+        {"is_header": "bool_or(is_header)", "value": rf"array_join({in_order}, '\n')"},
     ).drop("pair")
     records = project(lines.where(alone), joined_up.columns).union(joined_up)
 

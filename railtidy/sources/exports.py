@@ -66,7 +66,7 @@ def land_files(files: DataFrame, folder: str) -> None:
 def land_archived_exports(spark: SparkSession, data_dir: str, folder: str | None = None) -> str:
     """Land the table ``export_files`` and return the folder.
 
-    Without ``folder``, a new one is made in the shared folder and removed when the application ends.
+    Without ``folder``, a new one in the shared folder is used until the application ends.
     """
     target = folder or new_folder(spark, "exports")
     land_files(read_table(spark, data_dir, "export_files"), target)

@@ -43,7 +43,7 @@ def write_audit(report: DataFrame, path: str) -> None:
 
 
 def read_written(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read back a data set or report. Without a schema, the columns are text under their headers."""
+    """Read back a data set or report. Without a schema, columns are text under their headers."""
     return spark.read.csv(
         path, schema=schema, multiLine=True, lineSep="\n", nullValue=_UNUSED_TEXT, **_CSV
     )

@@ -21,7 +21,9 @@ _QUALITY = {
 }
 
 
-def start_file_intake(records: DataFrame, folder: str, trigger: Trigger = CATCH_UP) -> StreamingQuery:
+def start_file_intake(
+    records: DataFrame, folder: str, trigger: Trigger = CATCH_UP
+) -> StreamingQuery:
     """Append the records to ``<folder>/raw_reports`` and a line per file to ``file_quality``.
 
     A file is never divided between batches, so its line needs no state.
@@ -43,7 +45,7 @@ def read_file_quality(spark: SparkSession, folder: str) -> DataFrame:
 def stream_export_files(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Land the archived files in ``<output_dir>/inbox``, take them in and list each one's quality."""
+    """Land the archived files in ``<output_dir>/inbox``, take them in and list their quality."""
     folder = output_dir or new_folder(spark, "intake")
     inbox = land_archived_exports(spark, data_dir, f"{folder}/inbox")
     start_file_intake(watch_exports(runner.file_reader(spark), inbox), folder).awaitTermination()

@@ -52,8 +52,10 @@ def _upsert_into(table: PartitionedTable, key: Sequence[str]) -> Callable[[DataF
     return write
 
 
-def start_standardizing(stream: DataFrame, folder: str, trigger: Trigger = CATCH_UP) -> StreamingQuery:
-    """Append each delivery once: cleaned to ``<folder>/deliveries``, or as it is to ``quarantine``."""
+def start_standardizing(
+    stream: DataFrame, folder: str, trigger: Trigger = CATCH_UP
+) -> StreamingQuery:
+    """Append each delivery once: cleaned to ``<folder>/deliveries``, or raw to ``quarantine``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with runner.cached(batch) as fresh:
@@ -75,7 +77,9 @@ def _keep_newest(table: PartitionedTable, deliveries: DataFrame) -> None:
     table.replace_partitions(feed.newest_deliveries(rivals))
 
 
-def start_latest_reports(stream: DataFrame, folder: str, trigger: Trigger = CATCH_UP) -> StreamingQuery:
+def start_latest_reports(
+    stream: DataFrame, folder: str, trigger: Trigger = CATCH_UP
+) -> StreamingQuery:
     """Keep :func:`latest_table` current. The table is all the state that this needs."""
     table = latest_table(stream.sparkSession, folder)
 
@@ -93,7 +97,9 @@ def trend_table(spark: SparkSession, folder: str) -> PartitionedTable:
     return PartitionedTable(spark, f"{folder}/monthly_trend", columns, "year")
 
 
-def start_monthly_trend(stream: DataFrame, folder: str, trigger: Trigger = CATCH_UP) -> StreamingQuery:
+def start_monthly_trend(
+    stream: DataFrame, folder: str, trigger: Trigger = CATCH_UP
+) -> StreamingQuery:
     """Keep :func:`trend_table` current.
 
     A correction withdraws the value that it replaces, so the months in a batch are recomputed from
@@ -120,7 +126,8 @@ def start_monthly_trend(stream: DataFrame, folder: str, trigger: Trigger = CATCH
 def quality_table(spark: SparkSession, folder: str) -> PartitionedTable:
     """The result of each validity rule for each day of receipt."""
     columns = (
-        "received_day DATE, n_rows BIGINT, rule_name STRING, violations BIGINT, passed INT, year INT"
+        "received_day DATE, n_rows BIGINT, rule_name STRING, violations BIGINT, passed INT, "
+        "year INT"
     )
     return PartitionedTable(spark, f"{folder}/daily_quality", columns, "year")
 
@@ -132,8 +139,9 @@ def start_quality_monitor(
     deliveries = with_rates(feed.usable_deliveries(_once_each(stream)))
     dated = assign(deliveries, {"received_day": "date(received_at)"})
     results = validate(dated, report_rules(dated), ["received_day"])
+    by_year = assign(results, {"year": "year(received_day)"})
     write = _upsert_into(quality_table(stream.sparkSession, folder), ["received_day"])
-    return runner.start_query(assign(results, {"year": "year(received_day)"}), folder, write, trigger)
+    return runner.start_query(by_year, folder, write, trigger)
 
 
 def vocabulary_table(spark: SparkSession, folder: str) -> PartitionedTable:

@@ -17,7 +17,10 @@ _NUMBER_TEXTS = (
     *("1d", "0x1p3", "inf", "NaN", "\N{NO-BREAK SPACE}12\t", "1 2", "\N{ARABIC-INDIC DIGIT FIVE}"),
 )
 _NUMBERS = (None, math.nan, math.inf, -math.inf, 0.0, -0.0, -2.0, 0.5, 5.0, 15.0, 30.0, 4000.0)
-_DATE_TEXTS = (None, "2019-3", "3/2019", "2019/03", " 28/02/2020\t", "02/29/2020", "0001-01", "9999-12")
+_DATE_TEXTS = (
+    *(None, "2019-3", "3/2019", "2019/03", " 28/02/2020\t", "02/29/2020"),
+    *("0001-01", "9999-12"),
+)
 _UNREADABLE_DATES = ("", "2021-13", "02/30/2020", "0000-01", "19-03", "2019/03/01")
 _DATES = (None, datetime.date(1, 1, 1), datetime.date(2025, 12, 31), datetime.date(9999, 12, 31))
 _SERVICES = (None, "", "NATIONAL", " national ", "Night")
@@ -74,7 +77,8 @@ def _made_up_rows(pick: random.Random) -> dict[str, list[dict]]:
         }
         for number in range(200)
     ]
-    texts = [_file_text(pick), "\N{BYTE ORDER MARK}" + _file_text(pick).rstrip("\r\n"), "Date\n", ""]
+    ordinary = _file_text(pick)
+    texts = [ordinary, "\N{BYTE ORDER MARK}" + _file_text(pick).rstrip("\r\n"), "Date\n", ""]
     stops = ("gare_origine", "gare_destination", "via_station")
     entries = [
         {
@@ -93,8 +97,8 @@ def _made_up_rows(pick: random.Random) -> dict[str, list[dict]]:
         "route_month_feed": [*feed, *feed[:50]],
         "route_months": [*typed, {"report_id": -1}],
         "export_files": [
-            {"file_id": number, "file_name": "same.csv", "delivered_at": midnight, "file_text": text}
-            for number, text in enumerate([*texts, texts[0]], start=-1)
+            {"file_id": number, "file_name": "a.csv", "delivered_at": midnight, "file_text": text}
+            for number, text in enumerate([*texts, ordinary], start=-1)
         ],
         "timetable_legs": [
             {"leg_id": number, **{column: pick.choice(_STATIONS) for column in stops}}

@@ -80,4 +80,4 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr(graph, "EDGES_PER_TASK", 25)
     monkeypatch.setattr(quantiles, "SORTABLE_ROWS", 3)
     monkeypatch.setattr(repair, "WINDOW_ROWS", 40)
-    monkeypatch.setattr(similarity, "TILE_KEYS", 4)
+    monkeypatch.setattr(similarity, "CROWD", 4)

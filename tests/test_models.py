@@ -43,8 +43,8 @@ def test_held_out_figures_never_move_a_prediction(spark, awkward_tables, tmp_pat
             row.update({column: row[column] + 50 for column in outcomes if row[column] is not None})
     changed = write_rows(tmp_path, "route_months", pa.Table.from_pylist(rows, table.schema))
     before, after = (
-        {row.report_id: row.predicted for row in forecasting.predict_arrival_delay(spark, d).collect()}
-        for d in (awkward_tables, changed)
+        dict(rows_of(forecasting.predict_arrival_delay(spark, folder).drop("actual", "baseline")))
+        for folder in (awkward_tables, changed)
     )
     assert np.isfinite(list(before.values())).all()
     assert after == pytest.approx(before, rel=1e-9)

@@ -72,7 +72,8 @@ def test_histogram_agrees_with_numpy_even_on_the_edges(spark, bins):
     values = [number / 10 for number in range(1, 92)]
     counts, edges = np.histogram(values, bins or "auto")
     expected = [(n + 1, edges[n], edges[n + 1], int(counts[n])) for n in range(len(counts))]
-    assert sorted(rows_of(distributions.histogram(numbers(spark, values), COLUMN, bins))) == expected
+    found = distributions.histogram(numbers(spark, values), COLUMN, bins)
+    assert sorted(rows_of(found)) == expected
 
 
 def test_a_constant_column_has_one_bin_and_no_curve(spark):

@@ -1,4 +1,4 @@
-"""Keys, similar pairs and clusters, by hand and against brute force. All names are made up."""
+"""Keys, similar pairs and clusters, by hand and by brute force. The misspellings are made up."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from itertools import combinations, pairwise
 import pytest
 
 from railtidy.functions.text import similarity_score
-from railtidy.operators import graph, resolution, similarity
+from railtidy.operators import graph, resolution, signatures, similarity
 from railtidy.operators.resolution import Resolution
 from railtidy.plans import stations, stations_sql
 from railtidy.schema import STATION_KEY_RULES, STATION_KEYWORDS
@@ -41,8 +41,8 @@ def misspelled_keys():
 def test_match_keys(spark):
     cases = {"5t malo": "SAINT MALO", "ST-MALO": "STMALO", " P4R15 \t LY0N ": "PARIS LY0N"}
     cases |= {"EST PORT": "ESAINT PORT", "L'`@ - 8 ST ": "LA B ST", "-": None, "N4": None, "": None}
-    keys = resolution.build_match_keys(column_of(spark, "spelling STRING", cases), STATION_KEY_RULES)
-    assert dict(rows_of(keys)) == cases
+    spellings = column_of(spark, "spelling STRING", cases)
+    assert dict(rows_of(resolution.build_match_keys(spellings, STATION_KEY_RULES))) == cases
 
 
 def test_scores_ignore_order_and_round_down(spark):
@@ -62,7 +62,7 @@ def test_the_join_finds_exactly_the_similar_pairs(spark, threshold):
 @pytest.mark.usefixtures("small_tasks")
 @pytest.mark.parametrize("depth", [1, 3, 5])
 def test_no_pair_is_lost_by_deep_or_tiled_signatures(spark, monkeypatch, depth):
-    monkeypatch.setattr(similarity, "signature_depth", lambda n_keys: depth)
+    monkeypatch.setattr(signatures, "signature_depth", lambda n_keys: depth)
     keys = misspelled_keys()
     pairs = similarity.similarity_join(column_of(spark, "match_key STRING", keys), 80)
     assert_same_rows(pairs, all_pairs(keys, 80))
@@ -111,13 +111,25 @@ def distances_from(origin, edges):
     return hops
 
 
+def test_a_much_misspelled_name_is_linked_by_few_pairs(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "CROWD", 30)
+    hub = "VORMEZAC SAINT ULBIN"
+    typos = {hub[:place] + typo + hub[place + 1 :] for place in range(20) for typo in "DEFGHKPQWXY"}
+    drifting = [hub[cut:] + "0123456789"[:cut] for cut in range(10)]
+    keys = sorted({*typos, *drifting, *misspelled_keys()})
+    every_pair = all_pairs(keys, 80)
+    pairs = rows_of(similarity.linking_pairs(column_of(spark, "match_key STRING", keys), 80))
+    assert set(pairs) <= set(every_pair) and len(pairs) < len(every_pair) / 5
+    roots = {key: min(distances_from(key, [pair[:2] for pair in pairs])) for key in keys}
+    assert all(roots[a] == roots[b] for a, b, _ in every_pair)
+
+
 @pytest.mark.parametrize("edges_per_task", [10_000, 12])
 def test_components_are_named_after_their_smallest_node(spark, monkeypatch, edges_per_task):
     monkeypatch.setattr(graph, "EDGES_PER_TASK", edges_per_task)
     names, edges = tangled_graph()
-    components = graph.connected_components(
-        column_of(spark, "id STRING", names), frame(spark, "key_a STRING, key_b STRING", edges), "id"
-    )
+    links = frame(spark, "key_a STRING, key_b STRING", edges)
+    components = graph.connected_components(column_of(spark, "id STRING", names), links, "id")
     assert_same_rows(components, [(name, min(distances_from(name, edges))) for name in names])
 
 
@@ -127,7 +139,7 @@ def test_hops_are_those_of_the_shortest_path(spark, monkeypatch, edges_per_task)
     ring = [f"r{number:02}" for number in range(24)]
     graphs = {"r05": [*pairwise([*ring, ring[0]]), ("r02", "r15")], "y": [("x", "y"), ("x", "z")]}
     rows = [(*edge, origin) for origin, edges in graphs.items() for edge in edges]
-    expected = [item for origin in graphs for item in distances_from(origin, graphs[origin]).items()]
+    expected = [hops for each in graphs.items() for hops in distances_from(*each).items()]
     edges = frame(spark, "key_a STRING, key_b STRING, origin STRING", rows)
     assert_same_rows(graph.hop_distances(edges), expected)
 

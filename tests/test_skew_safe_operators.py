@@ -21,8 +21,8 @@ PROBABILITIES = {"least": 0, "p10": 0.1, "median": 0.5, "p99": 0.99, "greatest":
 def assert_quantiles_match_numpy(spark, groups):
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
     df = frame(spark, "name STRING, value DOUBLE", [*rows, (None, 1.0), ("all null", None)])
-    found = {row[0]: row[1:] for row in rows_of(exact_quantiles(df, "value", ["name"], PROBABILITIES))}
-    assert found == {
+    found = exact_quantiles(df, "value", ["name"], PROBABILITIES)
+    assert {row[0]: row[1:] for row in rows_of(found)} == {
         name: pytest.approx(
             (len(values), *np.quantile(values, list(PROBABILITIES.values()))), rel=1e-13, abs=1e-320
         )

@@ -61,7 +61,7 @@ def test_exports_read_in_blocks_give_the_same_records(
     spark, awkward_tables, monkeypatch, settings_of
 ):
     monkeypatch.setattr(delimited, "WHOLE_FILE_BYTES", 0)
-    settings_of({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"})
+    settings_of({"spark.sql.files.maxPartitionBytes": "2000"})
     records = publishing.read_export_files(spark, awkward_tables)
     assert_matches_sql(records, publishing_sql.EXPORT_RECORDS, awkward_tables)
 
@@ -95,8 +95,8 @@ def test_an_output_must_not_overlap_its_input(spark):
 
 def test_intermediate_tables_go_to_the_configured_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: "hdfs://shared/run")
-    configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs://shared"})
-    assert scratch.new_folder(configured, "x").startswith("hdfs://shared/railtidy-x-")
+    session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs://shared"})
+    assert scratch.new_folder(session, "x").startswith("hdfs://shared/railtidy-x-")
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():
