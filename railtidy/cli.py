@@ -8,11 +8,13 @@ import logging
 from collections.abc import Sequence
 
 from railtidy.jobs import JOBS
-from railtidy.plans.publishing import clean_folder, count_outputs, deliver_all
+from railtidy.plans.publishing import FolderRun
 from railtidy.schema import STATION_THRESHOLD
 from railtidy.session import build_session
+from railtidy.sources.exports import EXPORT_LAYOUT, layout_from_header
 
 _THRESHOLD_HELP = "similarity score from which two station names are merged"
+_BY_HEADER_HELP = "take the columns from the files' common header instead of the standard order"
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
@@ -33,14 +35,20 @@ def _run_job(args: argparse.Namespace) -> None:
         result.show(args.rows, truncate=False)
 
 
+def _folder_run(args: argparse.Namespace) -> FolderRun:
+    spark = build_session(args.master)
+    layout = layout_from_header(spark, args.input_dir) if args.by_header else EXPORT_LAYOUT
+    return FolderRun(spark, args.input_dir, args.output_dir, args.threshold, layout)
+
+
 def _clean(args: argparse.Namespace) -> None:
-    clean_folder(build_session(args.master), args.input_dir, args.output_dir, args.threshold)
+    _folder_run(args).clean()
 
 
 def _deliver(args: argparse.Namespace) -> None:
-    spark = build_session(args.master)
-    deliver_all(spark, args.input_dir, args.output_dir, args.threshold)
-    count_outputs(spark, args.output_dir).show(truncate=False)
+    run = _folder_run(args)
+    run.deliver()
+    run.count_outputs().show(truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -66,6 +74,7 @@ def _parser() -> argparse.ArgumentParser:
         folders.add_argument("input_dir")
         folders.add_argument("output_dir")
         folders.add_argument("--threshold", type=int, help=_THRESHOLD_HELP)
+        folders.add_argument("--by-header", action="store_true", help=_BY_HEADER_HELP)
         folders.set_defaults(command=command, threshold=STATION_THRESHOLD)
     return parser
 

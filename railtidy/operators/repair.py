@@ -22,7 +22,7 @@ EXCEEDING = "exceeding"
 HIERARCHY = "hierarchy"
 
 # The largest group whose medians are taken in a window, that is, by a single task.
-WINDOW_ROWS = 200_000
+WINDOW_ROWS = 150_000
 
 
 @dataclass(frozen=True)

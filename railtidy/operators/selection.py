@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
@@ -55,6 +57,21 @@ def drop_exact_duplicates(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def drop_repeated_ids(df: DataFrame, id_column: str) -> DataFrame:
+    """Keep one row for each value of a numeric, non-null id. On a stream, ids are kept forever.
+
+    Spark's streaming deduplication sends every copy of an id to the same task, so copies are first
+    thinned out where they are read.
+    """
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first = np.unique(batch[id_column].to_numpy(), return_index=True)
+            yield batch.take(first)
+
+    return df.mapInArrow(thin_out, df.schema).dropDuplicates([id_column])
+
+
 def require_non_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Drop the rows in which any of ``columns`` is null."""
     return df.where(all_present(columns))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +13,10 @@ from railtidy.operators.frames import union_all
 from railtidy.plans.audit import CLEANING_REPORT, publish_report, run_figures
 from railtidy.plans.cleaning import CLEANED_DATASET, start_cleaning, without_traces
 from railtidy.plans.exploration import CHARTS, store_charts
-from railtidy.schema import EXPORT_HEADERS, STATION_THRESHOLD
+from railtidy.schema import STATION_THRESHOLD
 from railtidy.session import run_together
-from railtidy.sources.exports import land_archived_exports, read_exports
+from railtidy.sources.delimited import Layout
+from railtidy.sources.exports import EXPORT_LAYOUT, land_archived_exports, read_exports
 from railtidy.sources.filesystem import Location, require_apart
 from railtidy.sources.scratch import new_folder, stage, store
 from railtidy.sources.sinks import is_finished, mark_finished, read_written, write_cleaned
@@ -24,98 +26,93 @@ OUTPUTS = (CLEANED_DATASET, CLEANING_REPORT, *CHARTS)
 _RUN_STATE = "run_state"
 
 
-def _clean_records(
-    spark: SparkSession, input_dir: str, threshold: int, keep: Callable[[DataFrame], DataFrame]
-) -> tuple[DataFrame, DataFrame]:
-    """The cleaned records of all files, as stored by ``keep``, and the figures of the run."""
-    raw = stage(read_exports(spark, input_dir).drop("file_id"), "records")
-    run = start_cleaning(raw, threshold)
-    traced = keep(run.traced)
-    return without_traces(traced), run_figures(raw, run, traced)
+@dataclass(frozen=True)
+class FolderRun:
+    """The cleaning of all export files in ``input_dir``, as one table, into ``output_dir``.
 
-
-def clean_folder(
-    spark: SparkSession, input_dir: str, output_dir: str, threshold: int = STATION_THRESHOLD
-) -> DataFrame:
-    """Clean a folder of exports as one table and return the rows that were written.
-
-    ``cleaned_dataset``, under the export's headers, and ``cleaning_report`` in ``output_dir`` are
-    replaced. An unreadable date stops the job before either is touched.
+    An unreadable date stops a run before any output is touched.
     """
-    require_apart(spark, input_dir, output_dir)
-    clean, figures = _clean_records(spark, input_dir, threshold, partial(stage, label="traced"))
-    outputs = [
-        partial(write_cleaned, clean, f"{output_dir}/{CLEANED_DATASET}", EXPORT_HEADERS),
-        partial(publish_report, figures, clean, f"{output_dir}/{CLEANING_REPORT}"),
-    ]
-    run_together(spark, outputs)
-    return clean
-
-
-def _run_identity(spark: SparkSession, input_dir: str, threshold: int) -> str:
-    """A digest of the threshold and of the names and sizes of the input files."""
-    digest = "bit_xor(xxhash64(_metadata.file_name, length))"
-    ((files,),) = spark.read.format("binaryFile").load(input_dir).selectExpr(digest).collect()
-    return f"{threshold}_{files}"
-
-
-def _clean_once(spark: SparkSession, input_dir: str, state_dir: str, threshold: int) -> None:
-    """Leave the cleaned rows and their figures in ``state_dir``, unless they are there already."""
-    identity = Location(spark, f"{state_dir}/_RUN_{_run_identity(spark, input_dir, threshold)}")
-    if not is_finished(spark, state_dir):
-        keep = partial(store, path=f"{state_dir}/traced")
-        _, figures = _clean_records(spark, input_dir, threshold, keep)
-        store(figures, f"{state_dir}/figures")
-        identity.write_text("")
-        mark_finished(spark, state_dir)
-    elif not identity.exists():
-        raise ValueError(f"{state_dir} belongs to a run with other files or another threshold")
-
-
-def deliver_all(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str,
-    threshold: int = STATION_THRESHOLD,
-    outputs: Collection[str] = OUTPUTS,
-) -> None:
-    """Write the cleaned data set, then its report, then the nine chart tables.
 
-    The job can be stopped anywhere and started again on the same ``output_dir``. The cleaning is
-    kept in ``run_state`` and done only once, so all outputs describe the same run. An output counts
-    as finished only when it is marked so; any other is written anew. New input needs a new folder.
-    """
-    require_apart(spark, input_dir, output_dir)
-    state_dir = f"{output_dir}/{_RUN_STATE}"
-    _clean_once(spark, input_dir, state_dir, threshold)
-    clean = without_traces(spark.read.parquet(f"{state_dir}/traced"))
-
-    missing = [name for name in outputs if not is_finished(spark, f"{output_dir}/{name}")]
-    if CLEANED_DATASET in missing:
-        write_cleaned(clean, f"{output_dir}/{CLEANED_DATASET}", EXPORT_HEADERS)
-        mark_finished(spark, f"{output_dir}/{CLEANED_DATASET}")
-    if CLEANING_REPORT in missing:
-        figures = spark.read.parquet(f"{state_dir}/figures")
-        publish_report(figures, clean, f"{output_dir}/{CLEANING_REPORT}")
-        mark_finished(spark, f"{output_dir}/{CLEANING_REPORT}")
-    store_charts(clean, output_dir, [name for name in missing if name in CHARTS])
-
-
-def read_output(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
-    """One finished output of :func:`deliver_all`."""
-    path = f"{output_dir}/{name}"
-    if not is_finished(spark, path):
-        raise FileNotFoundError(f"{path} is missing or unfinished")
-    return spark.read.parquet(path) if name in CHARTS else read_written(spark, path)
-
-
-def count_outputs(spark: SparkSession, output_dir: str) -> DataFrame:
-    """``output_name`` and the ``n_rows`` found on reading each output back."""
-    tables = run_together(spark, [partial(read_output, spark, output_dir, n) for n in OUTPUTS])
-    return union_all(
-        table.selectExpr(f"{literal(name)} AS output_name", "count(*) AS n_rows")
-        for name, table in zip(OUTPUTS, tables)
-    )
+    spark: SparkSession
+    input_dir: str
+    output_dir: str
+    threshold: int = STATION_THRESHOLD
+    layout: Layout = EXPORT_LAYOUT
+
+    def __post_init__(self) -> None:
+        require_apart(self.spark, self.input_dir, self.output_dir)
+
+    def _path(self, name: str) -> str:
+        return f"{self.output_dir}/{name}"
+
+    def _cleaned(self, keep: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+        """The cleaned records, as stored by ``keep``, and the figures of the run."""
+        records = read_exports(self.spark, self.input_dir, self.layout)
+        raw = stage(records.drop("file_id"), "records")
+        run = start_cleaning(raw, self.threshold)
+        traced = keep(run.traced)
+        return without_traces(traced), run_figures(raw, run, traced)
+
+    def clean(self) -> DataFrame:
+        """Replace ``cleaned_dataset`` and ``cleaning_report``, and return the cleaned rows."""
+        clean, figures = self._cleaned(partial(stage, label="traced"))
+        outputs = [
+            partial(write_cleaned, clean, self._path(CLEANED_DATASET), self.layout.headers),
+            partial(publish_report, figures, clean, self._path(CLEANING_REPORT)),
+        ]
+        run_together(self.spark, outputs)
+        return clean
+
+    def _identity(self) -> Location:
+        """A mark named after the threshold and a digest of the input files' names and sizes."""
+        files = self.spark.read.format("binaryFile").load(self.input_dir)
+        ((digest,),) = files.selectExpr("bit_xor(xxhash64(_metadata.file_name, length))").collect()
+        return Location(self.spark, self._path(f"{_RUN_STATE}/_RUN_{self.threshold}_{digest}"))
+
+    def _cleaned_once(self) -> tuple[DataFrame, DataFrame]:
+        """The cleaned records and figures in the run's state, which only the first start makes."""
+        state, identity = self._path(_RUN_STATE), self._identity()
+        if not is_finished(self.spark, state):
+            _, figures = self._cleaned(partial(store, path=f"{state}/traced"))
+            store(figures, f"{state}/figures")
+            identity.write_text("")
+            mark_finished(self.spark, state)
+        elif not identity.exists():
+            raise ValueError(f"{state} belongs to a run with other files or another threshold")
+        read = self.spark.read.parquet
+        return without_traces(read(f"{state}/traced")), read(f"{state}/figures")
+
+    def deliver(self, outputs: Collection[str] = OUTPUTS) -> None:
+        """Write the cleaned data set, then its report, then the nine chart tables.
+
+        This can be stopped anywhere and started again. The cleaning is kept in ``run_state`` and
+        done only once, so all outputs describe the same run. An output counts as finished only when
+        it is marked so; any other is written anew. New input needs a new output folder.
+        """
+        clean, figures = self._cleaned_once()
+        missing = [name for name in outputs if not is_finished(self.spark, self._path(name))]
+        if CLEANED_DATASET in missing:
+            write_cleaned(clean, self._path(CLEANED_DATASET), self.layout.headers)
+            mark_finished(self.spark, self._path(CLEANED_DATASET))
+        if CLEANING_REPORT in missing:
+            publish_report(figures, clean, self._path(CLEANING_REPORT))
+            mark_finished(self.spark, self._path(CLEANING_REPORT))
+        store_charts(clean, self.output_dir, [name for name in missing if name in CHARTS])
+
+    def read(self, name: str) -> DataFrame:
+        """One finished output of :meth:`deliver`."""
+        path = self._path(name)
+        if not is_finished(self.spark, path):
+            raise FileNotFoundError(f"{path} is missing or unfinished")
+        return self.spark.read.parquet(path) if name in CHARTS else read_written(self.spark, path)
+
+    def count_outputs(self) -> DataFrame:
+        """``output_name`` and the ``n_rows`` found on reading each output back."""
+        tables = run_together(self.spark, [partial(self.read, name) for name in OUTPUTS])
+        return union_all(
+            table.selectExpr(f"{literal(name)} AS output_name", "count(*) AS n_rows")
+            for name, table in zip(OUTPUTS, tables)
+        )
 
 
 def read_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +129,7 @@ def clean_export_files(
 ) -> DataFrame:
     """Clean the archived export files, and write the data set and its audit report."""
     output_dir = output_dir or new_folder(spark, "delivery")
-    return clean_folder(spark, land_archived_exports(spark, data_dir), output_dir, threshold)
+    return FolderRun(spark, land_archived_exports(spark, data_dir), output_dir, threshold).clean()
 
 
 def clean_audit_explore(
@@ -146,8 +143,8 @@ def clean_audit_explore(
 
     The run stops once the cleaned data set is complete, and a restart finishes the rest.
     """
-    input_dir = land_archived_exports(spark, data_dir)
     output_dir = output_dir or new_folder(spark, "delivery")
-    deliver_all(spark, input_dir, output_dir, threshold, outputs=[CLEANED_DATASET])
-    deliver_all(spark, input_dir, output_dir, threshold)
-    return count_outputs(spark, output_dir)
+    run = FolderRun(spark, land_archived_exports(spark, data_dir), output_dir, threshold)
+    run.deliver([CLEANED_DATASET])
+    run.deliver()
+    return run.count_outputs()

@@ -52,6 +52,7 @@ REQUIRED = (*IDENTIFIERS, "scheduled")
 MEASURES = tuple(c for c in RAW_COLUMNS if c not in IDENTIFIERS and not is_comment(c))
 REPORT_COLUMNS = (*IDENTIFIERS, *MEASURES)
 
+CAUSE_HEADER = "Pct delay due to "
 CAUSE_PREFIX = "pct_"
 CAUSES = tuple(column for column in MEASURES if column.startswith(CAUSE_PREFIX))
 COUNTS_WITHIN_SCHEDULED = ("cancelled", "n_dep", "n_arr")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from railtidy.functions.sql import literal
-from railtidy.schema import EXPORT_HEADERS
+from railtidy.schema import CAUSE_HEADER, CAUSE_PREFIX, EXPORT_HEADERS
 from railtidy.sources.delimited import Layout, read_delimited, stream_delimited
 from railtidy.sources.filesystem import Location
 from railtidy.sources.scratch import new_folder
@@ -27,9 +28,25 @@ def _with_file_id(records: DataFrame) -> DataFrame:
     return records.selectExpr(f"{file_id} AS file_id", "* EXCEPT (file_path)")
 
 
-def read_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The 26 report columns of a folder of exports, after the ``file_id`` in each file's name."""
-    return _with_file_id(read_delimited(spark, folder, EXPORT_LAYOUT))
+def _column_name(header: str) -> str:
+    """The usual name for a known header; for another, its words joined by underscores."""
+    known = {text: column for column, text in EXPORT_HEADERS.items()}
+    words = re.findall(r"\w+", header.replace(CAUSE_HEADER, CAUSE_PREFIX).lower())
+    return known.get(header, "_".join(words))
+
+
+def layout_from_header(spark: SparkSession, folder: str) -> Layout:
+    """The layout of exports that all share one header, whatever its order and further columns."""
+    headers = spark.read.csv(folder, sep=EXPORT_LAYOUT.sep, header=True, escape='"').columns
+    columns = {_column_name(header): header for header in headers}
+    if len(columns) < len(headers):
+        raise ValueError(f"Some of these headers would get the same column name: {headers}")
+    return replace(EXPORT_LAYOUT, headers=columns)
+
+
+def read_exports(spark: SparkSession, folder: str, layout: Layout = EXPORT_LAYOUT) -> DataFrame:
+    """The report columns of a folder of exports, after the ``file_id`` in each file's name."""
+    return _with_file_id(read_delimited(spark, folder, layout))
 
 
 def watch_exports(reader: DataStreamReader, folder: str) -> DataFrame:

@@ -16,11 +16,12 @@ from railtidy import schema
 from railtidy.functions.text import match_key
 from railtidy.operators.frames import aggregate, assign, assign_here, project, stack
 from railtidy.operators.lookup import shuffled
+from railtidy.operators.selection import drop_repeated_ids
 from railtidy.operators.trends import add_baseline, monthly_means
 from railtidy.operators.validation import validate
 from railtidy.plans import feed
 from railtidy.plans.quality import report_rules
-from railtidy.plans.standardization import with_rates
+from railtidy.plans.standardization import with_rates, without_comments
 from railtidy.sources.partitioned import PartitionedTable
 from railtidy.sources.scratch import new_folder
 from railtidy.sources.tables import table_path
@@ -38,7 +39,7 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _once_each(deliveries: DataFrame) -> DataFrame:
-    return deliveries.dropDuplicates(["delivery_id"])
+    return drop_repeated_ids(deliveries, "delivery_id")
 
 
 def _upsert_into(table: PartitionedTable, key: Sequence[str]) -> Callable[[DataFrame, int], None]:
@@ -136,7 +137,7 @@ def start_quality_monitor(
     stream: DataFrame, folder: str, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
     """Keep :func:`quality_table` current. A late delivery counts for the day that it carries."""
-    deliveries = with_rates(feed.usable_deliveries(_once_each(stream)))
+    deliveries = with_rates(feed.usable_deliveries(_once_each(without_comments(stream))))
     dated = assign(deliveries, {"received_day": "date(received_at)"})
     results = validate(dated, report_rules(dated), ["received_day"])
     by_year = assign(results, {"year": "year(received_day)"})
@@ -152,8 +153,8 @@ def vocabulary_table(spark: SparkSession, folder: str) -> PartitionedTable:
 
 def start_vocabulary(stream: DataFrame, folder: str, trigger: Trigger = CATCH_UP) -> StreamingQuery:
     """Keep :func:`vocabulary_table` current. Unusable deliveries show spellings too, and count."""
-    dated = assign(_once_each(stream), {"day": "date(received_at)"})
-    cells = stack(dated, schema.ROUTE, keep=["day"])
+    dated = project(stream, ["delivery_id", *schema.ROUTE], {"day": "date(received_at)"})
+    cells = stack(_once_each(dated), schema.ROUTE, keep=["day"])
     keys = assign_here(cells, "match_key", match_key("value", schema.STATION_KEY_RULES))
     totals = aggregate(
         keys.where("match_key IS NOT NULL"),

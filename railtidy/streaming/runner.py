@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
@@ -29,6 +30,7 @@ _STATE_DEFAULTS = {
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 def file_reader(spark: SparkSession) -> DataStreamReader:
@@ -57,7 +59,7 @@ def start_query(
 ) -> StreamingQuery:
     """Pass the new or changed rows of each batch to ``write``, with a checkpoint in ``folder``."""
     writer = stream.writeStream.outputMode("update").foreachBatch(write).trigger(**trigger)
-    with _state_defaults(stream.sparkSession):
+    with _STARTING, _state_defaults(stream.sparkSession):
         return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
 
 

@@ -13,7 +13,7 @@ from railtidy import schema
 from tests.support import read_rows, write_rows
 
 _NUMBER_TEXTS = (
-    *(None, "", " ", "0", "-0", "-3", "+4", "7.", ".5", "6,5", "1,234.5", "1e3", "1e999", "900"),
+    *(None, "", " ", "0", "-0", "-3", "+4", "7.", ".5", "6,5", "1,234.5", "4e1", "1e999", "90"),
     *("1d", "0x1p3", "inf", "NaN", "\N{NO-BREAK SPACE}12\t", "1 2", "\N{ARABIC-INDIC DIGIT FIVE}"),
 )
 _NUMBERS = (None, math.nan, math.inf, -math.inf, 0.0, -0.0, -2.0, 0.5, 5.0, 15.0, 30.0, 4000.0)

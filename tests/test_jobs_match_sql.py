@@ -1,7 +1,9 @@
-"""Every job with an exact result against its DuckDB statement, on ordinary and awkward tables."""
+"""Every exact job against its DuckDB statement, on ordinary, awkward and empty tables."""
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from railtidy.plans import (
@@ -27,6 +29,7 @@ from railtidy.plans import (
     stations,
     stations_sql,
 )
+from railtidy.session import run_together
 from railtidy.streaming import files, files_sql, reports, reports_sql
 from tests.support import assert_matches_sql
 
@@ -110,8 +113,11 @@ JOBS_AND_SQL = [
 
 
 @pytest.mark.parametrize(("job", "sql"), JOBS_AND_SQL, ids=[j.__name__ for j, _ in JOBS_AND_SQL])
-def test_job_matches_sql(spark, any_tables, job, sql):
-    assert_matches_sql(job(spark, any_tables), sql, any_tables)
+def test_job_matches_sql(spark, tables, awkward_tables, empty_tables, job, sql):
+    def check(data_dir):
+        assert_matches_sql(job(spark, data_dir), sql, data_dir)
+
+    run_together(spark, [partial(check, each) for each in (tables, awkward_tables, empty_tables)])
 
 
 def test_audit_report_matches_sql(spark, any_tables):

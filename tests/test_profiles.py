@@ -76,6 +76,14 @@ def test_histogram_agrees_with_numpy_even_on_the_edges(spark, bins):
     assert sorted(rows_of(found)) == expected
 
 
+def test_a_far_outlier_gives_a_million_bins_and_loses_no_value(spark):
+    values = [*range(1, 100), 2e7]
+    bins = distributions.histogram(numbers(spark, values), COLUMN)
+    expected = len(np.histogram_bin_edges(values, "fd")) - 1
+    totals = bins.selectExpr("count(*)", "max(bin_no)", "sum(n_values)", "max(hi)")
+    assert rows_of(totals) == [(expected, expected, 100, 2e7)]
+
+
 def test_a_constant_column_has_one_bin_and_no_curve(spark):
     df = numbers(spark, [3, 3, None])
     assert rows_of(distributions.histogram(df, COLUMN)) == [(1, 2.5, 3.5, 2)]

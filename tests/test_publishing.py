@@ -12,9 +12,9 @@ import pytest
 
 from railtidy import cli, schema
 from railtidy.jobs import JOBS
-from railtidy.plans import audit, cleaning, publishing, publishing_sql
+from railtidy.plans import audit, cleaning, cleaning_sql, publishing, publishing_sql
 from railtidy.sources.exports import land_archived_exports
-from tests.support import assert_matches_sql, read_rows, run_sql, write_rows
+from tests.support import assert_matches_sql, assert_same_rows, read_rows, run_sql, write_rows
 
 
 def csv_records(folder: Path) -> list[dict]:
@@ -84,18 +84,36 @@ def test_an_unreadable_date_in_a_dropped_row_does_no_harm(spark, tiny_tables):
 
 def test_a_restart_keeps_finished_outputs_and_redoes_the_rest(spark, inbox, tiny_tables, tmp_path):
     folder = str(tmp_path)
-    publishing.deliver_all(spark, inbox, folder, outputs=["cleaned_dataset"])
+    run = publishing.FolderRun(spark, inbox, folder)
+    run.deliver(["cleaned_dataset"])
     finished = set((tmp_path / "cleaned_dataset").iterdir())
     spark.range(3).write.parquet(f"{folder}/delay_histogram")
     with pytest.raises(FileNotFoundError):
-        publishing.read_output(spark, folder, "delay_histogram")
+        run.read("delay_histogram")
     with pytest.raises(ValueError, match="another threshold"):
-        publishing.deliver_all(spark, inbox, folder, threshold=90)
+        publishing.FolderRun(spark, inbox, folder, threshold=90).deliver()
 
     cli.main(["deliver", inbox, folder])
     assert set((tmp_path / "cleaned_dataset").iterdir()) == finished
-    sizes = publishing.count_outputs(spark, folder)
-    assert_matches_sql(sizes, publishing_sql.OUTPUT_SIZES, tiny_tables)
+    assert_matches_sql(run.count_outputs(), publishing_sql.OUTPUT_SIZES, tiny_tables)
+
+
+def test_an_export_in_another_order_is_cleaned_by_its_header(spark, tiny_tables, tmp_path):
+    headers = schema.EXPORT_HEADERS | {
+        "pct_station": "Pct delay due to stations, depots",
+        "extra_measure": "Trains > 15min (air route).",
+        "dep_comments": "Works comments",
+    }
+    export = read_rows(tiny_tables, "route_months_raw").to_pandas().rename(columns=headers)
+    path = tmp_path / "dataset.csv"
+    export[sorted(export)].to_csv(path, sep=";", index=False, encoding="utf-8-sig")
+    cli.main(["clean", str(path), str(tmp_path / "out"), "--by-header"])
+
+    records = csv_records(tmp_path / "out/cleaned_dataset")
+    assert {*records[0]} == {*(headers[c] for c in schema.REPORT_COLUMNS), *schema.FEATURES}
+    sql = f"SELECT dep_station, delay_category FROM ({cleaning_sql.CLEANED_REPORTS})"
+    found = [(r["Departure station"] or None, r["delay_category"] or None) for r in records]
+    assert_same_rows(found, run_sql(sql, tiny_tables)[1])
 
 
 def test_the_command_line_lists_and_runs_jobs(spark, tiny_tables, tmp_path, capsys):
