@@ -19,7 +19,7 @@ from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of
 def split_files(monkeypatch, settings_of):
     """Treat files of over 50 bytes as large, and cut them into blocks of a few bytes."""
     monkeypatch.setattr(delimited, "WHOLE_FILE_BYTES", 50)
-    settings_of({"spark.sql.files.maxPartitionBytes": "7"})
+    settings_of({"spark.sql.files.maxPartitionBytes": "16"})
 
 
 def read_records(spark, folder):

@@ -21,6 +21,11 @@ FEED_JOBS = [
 ]
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(settings_of):
+    settings_of({"spark.sql.shuffle.partitions": "2"})
+
+
 def run_and_fail_before_commit(job, spark, data_dir, output_dir):
     """Let a batch write everything and then fail, so that the next start replays it."""
     start_query = runner.start_query
