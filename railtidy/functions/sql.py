@@ -18,7 +18,7 @@ def literal(value: Scalar) -> str:
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        # The parser would read "${name}" as a reference to a setting.
+        # The parser would replace "${name}" with the value of a setting.
         escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
         return f"'{escaped}'"
     if isinstance(value, float):
