@@ -1,4 +1,4 @@
-"""Connected components and hop distances of an undirected graph with text nodes.
+"""Connected components and hop distances of an undirected graph.
 
 Both cut the edge list into ranges of equal size, so that neither a hub nor a giant component
 overloads a task, and let each task follow paths as far as its own edges go. A long chain therefore
@@ -50,7 +50,8 @@ def _only_stars(links: DataFrame) -> bool:
 
 def _contract(links: DataFrame, tasks: int) -> DataFrame:
     shares = links.repartitionByRange(tasks, "parent", "node")
-    return shares.mapInArrow(graph_tasks.contract, "node STRING, parent STRING")
+    kind = links.schema["node"].dataType.simpleString()
+    return shares.mapInArrow(graph_tasks.contract, f"node {kind}, parent {kind}")
 
 
 def _link_to_roots(links: DataFrame) -> DataFrame:

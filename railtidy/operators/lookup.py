@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -75,15 +75,18 @@ class Lookup:
 
     frame: DataFrame
     summary: Row
+    max_bytes: int
 
     @classmethod
-    def of(cls, df: DataFrame, also: Mapping[str, str] | None = None) -> Lookup:
-        """Compute ``df`` once and measure it."""
+    def of(
+        cls, df: DataFrame, also: Mapping[str, str] | None = None, max_bytes: int | None = None
+    ) -> Lookup:
+        """Compute ``df`` once and measure it. ``max_bytes`` lowers the limit for a broadcast."""
         frame = checkpoint(df)
         row_bytes = sum_of(["8L", *(_bytes_of(quoted(f.name), f.dataType) for f in frame.schema)])
         sizes = {"n_rows": "count(*)", "n_bytes": f"coalesce(sum({row_bytes}), 0)"}
         (summary,) = aggregate(frame, [], {**sizes, **(also or {})}).collect()
-        return cls(frame, summary)
+        return cls(frame, summary, min(max_bytes or BROADCAST_BYTES, BROADCAST_BYTES))
 
     @property
     def is_empty(self) -> bool:
@@ -91,12 +94,14 @@ class Lookup:
 
     @property
     def fits_broadcast(self) -> bool:
-        return self.summary.n_bytes <= BROADCAST_BYTES
+        return self.summary.n_bytes <= self.max_bytes
 
     def reduced_to(self, condition: str, columns: Sequence[str]) -> Lookup:
         """Some rows and columns. They are measured anew only if the whole does not fit."""
         part = project(self.frame.where(condition), columns)
-        return Lookup(part, self.summary) if self.fits_broadcast else Lookup.of(part)
+        if self.fits_broadcast:
+            return replace(self, frame=part)
+        return Lookup.of(part, max_bytes=self.max_bytes)
 
     def join_to(self, facts: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
         """Join ``facts`` to this table (inner, left, semi or anti) without gathering a hot key."""

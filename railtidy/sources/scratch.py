@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,18 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from railtidy.sources.filesystem import Location
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``.
+def _default_folder(spark: SparkSession) -> str:
+    """Hadoop's scratch folder on the session's default file system, if all executors share that."""
+    scratch = spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir")
+    folder = Location(spark, f"{scratch}/railtidy").qualified
+    if folder.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    return folder
 
-    Only a local session may leave the setting unset; it then gets a temporary folder.
-    """
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``, or one on the default file system."""
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="railtidy-")
+    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use or _default_folder(spark)
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
