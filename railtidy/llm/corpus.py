@@ -76,7 +76,7 @@ def regroup(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Record
     held, room = [], limit
     for batch in batches:
         strings = (column for column in batch.columns if "string" in str(column.type))
-        sizes = sum(pc.binary_length(column).to_numpy().astype(np.int64) for column in strings)
+        sizes = sum(pc.binary_length(column).fill_null(0).to_numpy() for column in strings)
         bounds, start = bounds_of(sizes + _ROW_BYTES), 0
         while start < len(batch):
             stop = min(int(np.searchsorted(bounds, bounds[start] + room)), len(batch))

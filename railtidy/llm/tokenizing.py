@@ -32,6 +32,8 @@ def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     letter = (here >= ord("a")) & (here <= ord("z"))
     cuts = np.zeros(len(data) + 1, bool)
     cuts[:-2] = ((here == ord(" ")) | (here == ord("\n"))) & visible
+    # What follows the last byte of a text belongs to the next one.
+    cuts[bounds - 1] = False
     cuts[1:-1] |= letter & ((following == ord(".")) | (following == ord(",")))
     cuts[bounds] = True
     return np.flatnonzero(cuts)
