@@ -44,6 +44,13 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, ascending, and which of them each value is. Quick if many repeat."""
+    encoded = pa.array(values).dictionary_encode()
+    distinct, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return distinct, ranks[encoded.indices.to_numpy()]
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and bounds of a string or binary array without nulls. The bytes are not copied."""
     values = values.cast(pa.large_binary())

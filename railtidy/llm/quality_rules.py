@@ -32,7 +32,10 @@ RULES = {
 
 BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-_WORD = r"r'[^\x20\x09-\x0D]+'"
+_NOT_BLANK = r"r'[^ \x09-\x0D]'"
+
+# The words of the text, with exactly one space before each.
+_SPACED = r"rtrim(regexp_replace(' ' || text, r'[ \x09-\x0D]{2,}|[\x09-\x0D]', ' '))"
 
 # Measures and slack lie on a grid with this many steps from a value to its double.
 _STEPS_PER_DOUBLING = 8
@@ -45,10 +48,9 @@ def _let(name: str, value: str, body: str) -> str:
 
 
 def _repeated_words() -> str:
-    """How many of ``words`` lie in a window that occurs twice. Sorting brings those together."""
-    window = ", ".join(f"words[i + {step}]" for step in range(WINDOW_WORDS))
-    firsts = f"slice(words, 1, greatest(size(words) - {WINDOW_WORDS - 1}, 0))"
-    windows = f"transform({firsts}, (word, i) -> concat_ws(' ', {window}))"
+    """How many words of ``spaced`` lie in a window that occurs twice. Sorting pairs those up."""
+    window = f"(?:[^ ]++ ){{{WINDOW_WORDS - 1}}}[^ ]++"
+    windows = f"regexp_extract_all(spaced, ' (?=({window}))', 1)"
     ordered = "sort_array(transform(windows, (w, i) -> named_struct('w', w, 'i', i)))"
     twice = "filter(ordered, (o, k) -> o.w = get(ordered, k - 1).w OR o.w = get(ordered, k + 1).w)"
     gaps = f"transform(places, (place, k) -> least(get(places, k + 1) - place, {WINDOW_WORDS}))"
@@ -60,8 +62,8 @@ def _repeated_words() -> str:
 def measure_texts(docs: DataFrame, stratum: str) -> DataFrame:
     """``doc_id``, ``stratum``, the counts behind the rules, and ``base_failed``."""
     counts = {
-        "n_words": "size(words)",
-        "word_chars": "length(array_join(words, ''))",
+        "n_words": "octet_length(spaced) - octet_length(letters)",
+        "word_chars": "length(letters)",
         "n_symbols": "regexp_count(text, '[#*$%&|<>]')",
         "n_capitals": r"regexp_count(text, r'\p{Lu}')",
         "n_punctuation": r"regexp_count(text, r'\p{Punct}')",
@@ -70,8 +72,8 @@ def measure_texts(docs: DataFrame, stratum: str) -> DataFrame:
         "n_repeat_words": _repeated_words(),
     }
     row = f"struct({', '.join(f'bigint({sql}) AS {name}' for name, sql in counts.items())})"
-    row = _let("lines", rf"filter(split(text, '\n'), line -> line RLIKE {_WORD})", row)
-    row = _let("words", f"regexp_extract_all(text, {_WORD}, 0)", row)
+    row = _let("lines", rf"filter(split(text, '\n'), line -> line RLIKE {_NOT_BLANK})", row)
+    row = _let("spaced", _SPACED, _let("letters", "replace(spaced, ' ')", row))
     # Wrapped in a struct, a null stratum joins like any other.
     texts = texts_of(docs, stratum=f"struct(string({quoted(stratum)}) AS name)")
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words"

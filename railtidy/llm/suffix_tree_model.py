@@ -12,7 +12,7 @@ for just the counts that its own texts need.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from railtidy.functions.sql import literal
-from railtidy.llm.arrays import bounds_of, list_rows, ranges, row_sums
+from railtidy.llm.arrays import bounds_of, list_rows, numbered, ranges, row_sums
 from railtidy.llm.corpus import texts_of
 from railtidy.llm.hashing import KeyTable, extend, mix
 from railtidy.llm.shards import COUNTED, SHARD_BYTES, Shards, records
@@ -145,18 +145,15 @@ class _Tree:
         """How often the shard's training texts have each token after each of its contexts."""
         tokens = _Tokens(batch)
         _, levels, events = self._walk(tokens)
-        keys, counts = np.unique(events, return_counts=True)
-        held_out = ~np.concatenate([tokens.trains[places] for places in levels])
-        unlearned, surplus = np.unique(events[held_out], return_counts=True)
-        counts[np.searchsorted(keys, unlearned)] -= surplus
-        return records(COUNTED, key=keys, count=counts)
+        keys, key = numbered(events)
+        trains = np.concatenate([tokens.trains[places] for places in levels])
+        return records(COUNTED, key=keys, count=np.bincount(key, trains))
 
     def annotate(self, batch: pa.RecordBatch, totals: np.ndarray) -> pa.RecordBatch:
         """Replace each text by its tokens' ``states`` and, per depth, their counts in the corpus."""
         tokens = _Tokens(batch)
         states, levels, events = self._walk(tokens)
-        counts = totals.astype(np.min_scalar_type(totals.max()))
-        counts = counts[np.unique(events, return_inverse=True)[1]]
+        counts = totals.astype(np.min_scalar_type(totals.max()))[numbered(events)[1]]
         columns = {"states": list_rows(states.astype(np.min_scalar_type(len(self))), tokens.bounds)}
         for depth, places in enumerate(levels):
             own, counts = counts[: len(places)], counts[len(places) :]
@@ -258,7 +255,9 @@ def _candidate_tree(shards: Shards, options: TreeOptions) -> _Tree:
     return _Tree(listed.sort_by([("depth", "ascending"), ("context", "ascending")]))
 
 
-def _per_node(shards: Shards, tree: _Tree, figures, n_figures: int) -> np.ndarray:
+def _per_node(
+    shards: Shards, tree: _Tree, figures: Callable[[pa.RecordBatch], np.ndarray], n_figures: int
+) -> np.ndarray:
     """Add up over all shards the ``figures``: rows with one number for each node."""
     names = [f"figure_{n}" for n in range(n_figures)]
 

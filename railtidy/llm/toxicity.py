@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtidy.functions.sql import literal
-from railtidy.llm.arrays import bounds_of, run_starts, struct_rows
+from railtidy.llm.arrays import bounds_of, numbered, run_starts, struct_rows
 from railtidy.llm.corpus import bounded_sample, labels_of, map_batches, texts_of
 from railtidy.llm.hashing import KeyTable, eight_bytes_at, mix
 from railtidy.llm.logistic import fit_logistic
@@ -168,7 +168,7 @@ def _count_terms(batch: pa.RecordBatch) -> pa.RecordBatch:
     """In how many of the batch's documents, and of its toxic ones, each term occurs."""
     words = bare_words(batch["text"])
     places, hashes = map(np.concatenate, zip(*_terms(words)))
-    terms, term = np.unique(hashes, return_inverse=True)
+    terms, term = numbered(hashes)
     rows = np.repeat(np.arange(len(batch)), np.diff(words.bounds))[places]
     pairs = np.sort(term * len(batch) + rows)
     term, row = np.divmod(pairs[run_starts(pairs)], len(batch))
