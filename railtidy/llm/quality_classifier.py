@@ -98,16 +98,32 @@ def _sigmoid(log_odds: str) -> str:
     return f"1 / (1 + exp(-({log_odds})))"
 
 
+def _centre_and_spread(inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return inputs.mean(axis=0), np.maximum(inputs.std(axis=0), 0.01)
+
+
 def _fit_classifier(examples: pa.Table) -> str:
-    """The log-odds that a text is good, as an expression over its features."""
+    """The log-odds that a text is good, as an expression over its features.
+
+    One more input is the distance from the typical good text, which also exposes the kinds of junk
+    that the examples happen to lack.
+    """
     labels = examples["label"].to_numpy()
     if len(set(labels)) < 2:
         return literal(math.log((labels.sum() + 1) / ((1 - labels).sum() + 1)))
     inputs = np.column_stack([examples[name].to_numpy() for name in FEATURES]).astype(float)
-    centre, spread = inputs.mean(axis=0), np.maximum(inputs.std(axis=0), 0.01)
+    usual, leeway = _centre_and_spread(inputs[labels == 1])
+    inputs = np.column_stack([inputs, np.log1p((((inputs - usual) / leeway) ** 2).sum(axis=1))])
+    deviations = (
+        f"pow(({name} - {literal(mean)}) / {literal(std)}, 2)"
+        for name, mean, std in zip(FEATURES, usual.tolist(), leeway.tolist())
+    )
+    names = [*FEATURES, f"log1p({sum_of(deviations)})"]
+
+    centre, spread = _centre_and_spread(inputs)
     weights, intercept = fit_logistic((inputs - centre) / spread, labels, ridge=1.0)
     slopes = weights / spread
-    terms = (f"{literal(slope)} * {name}" for slope, name in zip(slopes.tolist(), FEATURES))
+    terms = (f"{literal(slope)} * {name}" for slope, name in zip(slopes.tolist(), names))
     return sum_of([literal(intercept - float(slopes @ centre)), *terms])
 
 

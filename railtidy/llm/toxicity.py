@@ -1,10 +1,11 @@
 """Finding toxic passages as maximum-scoring segments.
 
 Each word scores the log-odds of toxic against clean documents, under a Dirichlet prior that pulls
-rare words to zero (Monroe et al., 2008), less a constant that makes ordinary text lose points. All
-maximal segments are found in linear time (Ruzzo and Tompa, ISMB 1999). The best score of a clean
-text follows a Gumbel law that shifts with its length (Karlin and Altschul, 1990), which tells the
-passages from chance, and their combined surprise is calibrated into a probability.
+a rare word towards its stem and a rare stem towards zero (Monroe et al., 2008), less a constant that
+makes ordinary text lose points. All maximal segments are found in linear time (Ruzzo and Tompa,
+ISMB 1999). The best score of a clean text follows a Gumbel law that shifts with its length (Karlin
+and Altschul, 1990), which tells the passages from chance, and their combined surprise is calibrated
+into a probability.
 """
 
 from __future__ import annotations
@@ -19,14 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtidy.functions.sql import literal
-from railtidy.llm.arrays import bounds_of, numbered, run_starts, struct_rows
+from railtidy.llm.arrays import bounds_of, numbered, row_of, run_starts, struct_rows
 from railtidy.llm.corpus import bounded_sample, labels_of, map_batches, texts_of
 from railtidy.llm.hashing import KeyTable, eight_bytes_at, mix
 from railtidy.llm.logistic import fit_logistic
 from railtidy.llm.words import Words, bare_words, shingles
 from railtidy.operators.frames import aggregate, assign
 from railtidy.operators.ordering import latest_per_key
-from railtidy.sources.scratch import stage
+from railtidy.sources.scratch import checkpoint, stage
 
 MAX_EXAMPLES = 50_000
 MAX_TERMS = 100_000
@@ -37,6 +38,9 @@ PRIOR_DOCUMENTS = 10.0
 # What every word costs a segment.
 DRIFT = 1.0
 
+# No single word weighs more than this.
+MAX_LOG_ODDS = 8.0
+
 # A word also counts by its beginning, so that unseen inflections of an insult are recognised.
 _STEM_BYTES = (4, 5, 7)
 
@@ -65,42 +69,46 @@ def maximal_segments(gains: Iterable[tuple[int, float, float]]) -> list[tuple[in
 
 
 def _terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The places and hashes of the whole words, and then of each length of stem."""
-    yield np.arange(len(words.starts)), words.hashes()
+    """The places and hashes of the stems of each length, and then of the whole words."""
     beginnings = eight_bytes_at(words.data)[words.starts]
     for length in _STEM_BYTES:
         places = np.flatnonzero(words.lengths >= length)
         yield places, mix(beginnings[places] << (64 - 8 * length))
+    yield np.arange(len(words.starts)), words.hashes()
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """In how many toxic and clean documents the terms occur that speak for toxicity.
+    """The ``counts`` of some terms: in how many toxic documents they occur, and in how many clean.
 
-    ``toxic_share`` is the part of all occurrences that lies in toxic documents. The prior is split
-    in that proportion, so a term that is not listed has log-odds of zero.
+    ``toxic_share`` is the part of all occurrences that lies in toxic documents. The first prior is
+    split in that proportion, so a word without a listed term has log-odds of zero.
     """
 
     terms: KeyTable
-    in_toxic: np.ndarray
-    in_clean: np.ndarray
+    counts: np.ndarray
     toxic_share: float
 
-    def _log_odds(self, in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
-        toxic = in_toxic / self.toxic_share + PRIOR_DOCUMENTS
-        return np.log(toxic / (in_clean / (1 - self.toxic_share) + PRIOR_DOCUMENTS))
-
     def word_scores(self, words: Words, own_labels: np.ndarray | None) -> np.ndarray:
-        """The score of each word by its strongest term. Labelled texts do not count themselves."""
-        log_odds = np.zeros(len(words.starts))
-        for places, hashes in _terms(words):
-            found, term = self.terms.find(hashes)
-            places, in_toxic, in_clean = places[found], self.in_toxic[term], self.in_clean[term]
+        """Each word's score by its longest listed term. Labelled texts do not count themselves.
+
+        The prior of a term is the posterior of the other words with the same stem.
+        """
+        levels = [(places, *self.terms.find(hashes)) for places, hashes in _terms(words)]
+        listed = np.sort(np.concatenate([places[found] for places, found, _ in levels]))
+        listed = listed[run_starts(listed)]
+        shares = np.array([self.toxic_share, 1 - self.toxic_share])
+        priors, evidence = np.tile(PRIOR_DOCUMENTS * shares, (len(listed), 1)), np.zeros((len(listed), 2))
+        for places, found, term in levels:
+            at, counts = np.searchsorted(listed, places[found]), self.counts[term]
             if own_labels is not None:
-                own = np.repeat(own_labels, np.diff(words.bounds))[places]
-                in_toxic, in_clean = in_toxic - own, in_clean - (1 - own)
-            log_odds[places] = np.maximum(log_odds[places], self._log_odds(in_toxic, in_clean))
-        return log_odds - DRIFT
+                counts[np.arange(len(term)), 1 - own_labels[row_of(places[found], words.bounds)]] -= 1
+            others = priors[at] + np.maximum(evidence[at] - counts, 0)
+            priors[at], evidence[at] = PRIOR_DOCUMENTS * others / others.sum(axis=1)[:, None], counts
+        toxic, clean = ((priors + evidence) / shares).T
+        scores = np.full(len(words.starts), -DRIFT)
+        scores[listed] += np.clip(np.log(toxic / clean), -MAX_LOG_ODDS, MAX_LOG_ODDS)
+        return scores
 
     def segment(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """Replace ``text`` with ``n_words`` and the ``segments``, placed in code points."""
@@ -165,16 +173,23 @@ def _add_sketch(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _count_terms(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """In how many of the batch's documents, and of its toxic ones, each term occurs."""
+    """Each term, its next shorter ``stem``, and in how many toxic and clean documents it occurs."""
     words = bare_words(batch["text"])
-    places, hashes = map(np.concatenate, zip(*_terms(words)))
+    shorter, levels = np.zeros(len(words.starts), np.uint64), []
+    for places, hashes in _terms(words):
+        levels.append((places, hashes, shorter[places]))
+        shorter[places] = hashes
+    places, hashes, stems_met = map(np.concatenate, zip(*levels))
     terms, term = numbered(hashes)
+    stems = np.empty_like(terms)
+    stems[term] = stems_met
     rows = np.repeat(np.arange(len(batch)), np.diff(words.bounds))[places]
     pairs = np.sort(term * len(batch) + rows)
     term, row = np.divmod(pairs[run_starts(pairs)], len(batch))
     in_toxic = np.bincount(term[batch["label"].to_numpy()[row] == 1], minlength=len(terms))
     in_clean = np.bincount(term, minlength=len(terms)) - in_toxic
-    return pa.record_batch({"term": terms.view(np.int64), "toxic": in_toxic, "clean": in_clean})
+    columns = [terms.view(np.int64), stems.view(np.int64), in_toxic, in_clean]
+    return pa.record_batch(columns, ["term", "stem", "toxic", "clean"])
 
 
 def _training_texts(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -190,19 +205,23 @@ def _training_texts(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
 
 
 def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
-    schema = "term BIGINT, toxic BIGINT, clean BIGINT"
+    """List the terms that speak for toxicity, and the common ones that refine such a stem."""
+    schema = "term BIGINT, stem BIGINT, toxic BIGINT, clean BIGINT"
     partial = map_batches(examples, lambda batches: map(_count_terms, batches), schema, 4 << 20)
     sums = {"toxic": "sum(toxic)", "clean": "sum(clean)"}
-    counts = stage(aggregate(partial, ["term"], sums), "toxicity-terms")
+    counts = stage(aggregate(partial, ["term", "stem"], sums), "toxicity-terms")
     (share,) = counts.selectExpr("coalesce((sum(toxic) + 1) / (sum(toxic + clean) + 2), 0.5)").first()
     prior = literal(PRIOR_DOCUMENTS)
     log_odds = F.expr(
         f"ln((toxic / {literal(share)} + {prior}) / (clean / {literal(1 - share)} + {prior}))"
     )
     telling = counts.where((F.col("toxic") > 1) & (log_odds > DRIFT / 2))
-    listed = telling.orderBy(log_odds.desc(), "term").limit(max_terms).toArrow()
-    terms, in_toxic, in_clean = (column.to_numpy() for column in listed.columns)
-    return Lexicon(KeyTable(terms.view(np.uint64)), in_toxic, in_clean, share)
+    telling = checkpoint(telling.orderBy(log_odds.desc(), "term").limit(max_terms // 2))
+    longer = counts.join(F.broadcast(telling.selectExpr("term AS stem")), "stem", "semi")
+    common = longer.where("clean > 1").orderBy(F.desc("clean"), "term").limit(max_terms // 2)
+    listed = telling.unionByName(common).select("term", "toxic", "clean").distinct().toArrow()
+    terms, *in_class = (column.to_numpy() for column in listed.columns)
+    return Lexicon(KeyTable(terms.view(np.uint64)), np.stack(in_class, axis=1), share)
 
 
 def fit_toxicity(
