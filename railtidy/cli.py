@@ -6,14 +6,17 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
+from pathlib import Path
 
 from railtidy.jobs import JOBS
 from railtidy.plans.publishing import FolderRun
-from railtidy.schema import STATION_THRESHOLD
 from railtidy.session import build_session
+from railtidy.settings import DEFAULTS, Settings
 from railtidy.sources.exports import EXPORT_LAYOUT, layout_from_header
 
 _THRESHOLD_HELP = "similarity score from which two station names are merged"
+_SETTINGS_HELP = "TOML file with the threshold, the station key rules and the validity limits"
 _BY_HEADER_HELP = "take the columns from the files' common header instead of the standard order"
 
 
@@ -22,12 +25,22 @@ def _list_jobs(_: argparse.Namespace) -> None:
         print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _settings(args: argparse.Namespace, default: Settings = DEFAULTS) -> Settings:
+    settings = Settings.from_toml(args.settings.read_text("utf-8")) if args.settings else default
+    return settings if args.threshold is None else replace(settings, threshold=args.threshold)
+
+
 def _run_job(args: argparse.Namespace) -> None:
-    job = JOBS[args.job]
-    given = {"output_dir": args.output_dir, "threshold": args.threshold}
-    options = {name: value for name, value in given.items() if value is not None}
-    if unknown := options.keys() - inspect.signature(job).parameters.keys():
-        raise SystemExit(f"{args.job} takes no {' or '.join(sorted(unknown))}")
+    job, options = JOBS[args.job], {}
+    accepted = inspect.signature(job).parameters
+    if "settings" in accepted:
+        options["settings"] = _settings(args, accepted["settings"].default)
+    elif args.settings or args.threshold is not None:
+        raise SystemExit(f"{args.job} takes no threshold or other settings")
+    if "output_dir" in accepted:
+        options["output_dir"] = args.output_dir
+    elif args.output_dir:
+        raise SystemExit(f"{args.job} takes no output folder")
     result = job(build_session(args.master), args.data_dir, **options)
     if args.save:
         result.write.parquet(args.save)
@@ -38,7 +51,7 @@ def _run_job(args: argparse.Namespace) -> None:
 def _folder_run(args: argparse.Namespace) -> FolderRun:
     spark = build_session(args.master)
     layout = layout_from_header(spark, args.input_dir) if args.by_header else EXPORT_LAYOUT
-    return FolderRun(spark, args.input_dir, args.output_dir, args.threshold, layout)
+    return FolderRun(spark, args.input_dir, args.output_dir, _settings(args), layout)
 
 
 def _clean(args: argparse.Namespace) -> None:
@@ -62,6 +75,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir")
     run.add_argument("--output-dir", help="where the job stores its tables, models or reports")
     run.add_argument("--threshold", type=int, help=_THRESHOLD_HELP)
+    run.add_argument("--settings", type=Path, help=_SETTINGS_HELP)
     run.add_argument("--save", help="write the result to this new Parquet folder")
     run.add_argument("--rows", type=int, default=20, help="rows to show if the result is not saved")
     run.set_defaults(command=_run_job)
@@ -74,8 +88,9 @@ def _parser() -> argparse.ArgumentParser:
         folders.add_argument("input_dir")
         folders.add_argument("output_dir")
         folders.add_argument("--threshold", type=int, help=_THRESHOLD_HELP)
+        folders.add_argument("--settings", type=Path, help=_SETTINGS_HELP)
         folders.add_argument("--by-header", action="store_true", help=_BY_HEADER_HELP)
-        folders.set_defaults(command=command, threshold=STATION_THRESHOLD)
+        folders.set_defaults(command=command)
     return parser
 
 

@@ -7,8 +7,10 @@ from railtidy.plans import (
     archive,
     audit,
     cleaning,
+    dashboard,
     exploration,
     incremental,
+    provenance,
     publishing,
     quality,
     repairs,
@@ -21,10 +23,12 @@ _JOBS = (
     publishing.clean_export_files,
     publishing.clean_audit_explore,
     publishing.read_export_files,
+    provenance.trace_export_records,
     cleaning.clean_route_months,
     cleaning.rerun_stricter_threshold,
     cleaning.worst_stations_from_raw,
     audit.cleaning_audit_report,
+    audit.clean_with_settings,
     audit.null_counts_by_stage,
     audit.change_log,
     audit.retention_funnel,
@@ -90,9 +94,11 @@ _JOBS = (
     exploration.delay_category_shares,
     exploration.measure_correlations,
     exploration.cancellation_by_service,
+    exploration.grouped_box_outliers,
     exploration.crisis_periods,
     exploration.delay_cause_drivers,
     exploration.approx_delay_density,
+    dashboard.dashboard_summary,
     files.stream_export_files,
     reports.stream_standardize_feed,
     reports.stream_latest_reports,

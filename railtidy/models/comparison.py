@@ -11,6 +11,7 @@ from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, Rando
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railtidy.functions.dates import month_start
 from railtidy.functions.sql import literal, literals
 from railtidy.models.delay_model import DelayModel, TrainingSet
 from railtidy.models.forecasting import (
@@ -24,10 +25,10 @@ from railtidy.operators.frames import aggregate, assign, project, union_all
 from railtidy.operators.ordering import top_rows
 from railtidy.schema import ARRIVAL_DELAY
 from railtidy.session import run_together
-from railtidy.sources.scratch import checkpoint, new_folder, store
+from railtidy.sources.scratch import checkpoint, output_folder, store
 from railtidy.sources.tables import empty_table
 
-VALIDATION_START = datetime.date(2024, 1, 1)
+VALIDATION_MONTHS = 12
 
 _RESULT = (
     "section STRING, name STRING, place INT, validation_mae DOUBLE, holdout_mae DOUBLE, "
@@ -72,27 +73,37 @@ def _rank_predictors(model: DelayModel, encoded: DataFrame) -> DataFrame:
     return top_rows(_errors(model, blinded), [F.desc("validation_mae"), "name"], len(PREDICTORS))
 
 
+def _validation_start(reports: DataFrame, n_months: int) -> datetime.date | None:
+    """The start of the last months that have reports: ``n_months``, but at most half of them."""
+    months = project(reports, [], {"month": month_start("report_date")}).distinct()
+    latest = months.orderBy(F.desc("month")).take(2 * n_months)
+    return latest[len(latest) // 2 - 1].month if len(latest) > 1 else None
+
+
 def select_and_explain_delay_model(
     spark: SparkSession,
     data_dir: str,
     *,
     output_dir: str | None = None,
-    validation_start: datetime.date = VALIDATION_START,
+    validation_months: int = VALIDATION_MONTHS,
     holdout_start: datetime.date = HOLDOUT_START,
 ) -> DataFrame:
     """Rank the candidates, save the best as ``<output_dir>/model`` and rank its predictors.
 
-    Candidates are trained on the months before ``validation_start`` and ranked on those up to
-    ``holdout_start``. Later months decide nothing, so ``holdout_mae`` is an unbiased figure. In the
-    section ``candidate`` place 1 is the kept model; in the section ``predictor`` the errors are
-    those of that model without the predictor. ``added_error`` is the validation error above the
-    kept model's. Without earlier or without later reports there are no rows.
+    Candidates are ranked on the last ``validation_months`` with reports before ``holdout_start``,
+    and trained on the earlier ones. Later months decide nothing, so ``holdout_mae`` is an unbiased
+    figure. In the section ``candidate`` place 1 is the kept model; in the section ``predictor`` the
+    errors are those of that model without the predictor. ``added_error`` is the validation error
+    above the kept model's. With fewer than two months to train and rank on, no model is chosen
+    and there are no rows.
     """
-    output_dir = output_dir or new_folder(spark, "selection")
-    earlier, later = split_at(read_observed_delays(spark, data_dir), validation_start)
-    training = TrainingSet.of(earlier)
-    if training is None or later.isEmpty():
+    output_dir = output_folder(spark, output_dir, "selection")
+    reports = read_observed_delays(spark, data_dir)
+    validation_start = _validation_start(split_at(reports, holdout_start)[0], validation_months)
+    if validation_start is None:
         return empty_table(spark, _RESULT)
+    earlier, later = split_at(reports, validation_start)
+    training = TrainingSet.of(earlier)
 
     estimators = candidate_models()
     fitted = run_together(spark, [partial(training.fit, each) for each in estimators.values()])

@@ -26,7 +26,7 @@ from railtidy.operators.selection import require_non_null
 from railtidy.plans.standardization import with_severity
 from railtidy.schema import ARRIVAL_DELAY
 from railtidy.session import run_together
-from railtidy.sources.scratch import new_folder, store
+from railtidy.sources.scratch import output_folder, store
 from railtidy.sources.tables import empty_table, read_typed_reports
 
 HOLDOUT_START = datetime.date(2025, 1, 1)
@@ -91,7 +91,7 @@ def predict_arrival_delay(
     ``output_dir`` receives the ``model``, the ``predictions`` and their ``errors``, next to those
     of always predicting the training mean.
     """
-    output_dir = output_dir or new_folder(spark, "regression")
+    output_dir = output_folder(spark, output_dir, "regression")
     earlier, held_out = split_at(read_observed_delays(spark, data_dir), holdout_start)
     training = TrainingSet.of(earlier)
     if training is None:
@@ -114,7 +114,7 @@ def classify_delay_category(
     The baseline is the most frequent training label, on a tie the milder. ``output_dir`` receives
     the ``model``, the ``predictions`` and their ``confusion`` counts by actual and predicted label.
     """
-    output_dir = output_dir or new_folder(spark, "classifier")
+    output_dir = output_folder(spark, output_dir, "classifier")
     reports = with_severity(read_observed_delays(spark, data_dir))
     earlier, held_out = split_at(reports, holdout_start)
     training = TrainingSet.of(earlier, f"double(array_position({_CATEGORIES}, delay_category) - 1)")
@@ -150,7 +150,7 @@ def backtest_delay_model(
     The predictions are kept in ``<output_dir>/predictions``, by ``test_year``. A year without
     reports in it or before it has no row.
     """
-    output_dir = output_dir or new_folder(spark, "backtest")
+    output_dir = output_folder(spark, output_dir, "backtest")
     reports = read_observed_delays(spark, data_dir)
 
     def evaluate(year: int) -> DataFrame:
@@ -189,7 +189,7 @@ def forecast_route_delays(
 
     Each route keeps its last timetable. ``output_dir`` receives ``model`` and ``forecasts``.
     """
-    output_dir = output_dir or new_folder(spark, "forecast")
+    output_dir = output_folder(spark, output_dir, "forecast")
     history, _ = split_at(read_observed_delays(spark, data_dir), datetime.date(year, 1, 1))
     columns = [*schema.ROUTE, "forecast_month", "n_history", "history_median", "predicted"]
     training, routes = run_together(

@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from railtidy.functions.sql import literal, quoted
 
@@ -72,6 +75,13 @@ def per_column(
     return as_rows(aggregate(df, [], aggregates), rows)
 
 
+def constant_rows(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A few rows as part of the plan itself, so that the optimizer works on them without a job."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    return spark.createDataFrame(table)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name."""
     return reduce(lambda left, right: left.unionByName(right), frames)

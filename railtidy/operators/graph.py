@@ -1,8 +1,8 @@
 """Connected components and hop distances of an undirected graph.
 
-Both cut the edge list into ranges of equal size, so that neither a hub nor a giant component
-overloads a task, and let each task follow paths as far as its own edges go. A long chain therefore
-costs a few passes rather than one for each link. Every pass is checkpointed.
+Neither a hub nor a giant component overloads a task. Within a bounded share of the edges, a task
+follows paths as far as they go, so a long chain costs a few passes rather than one for each link.
+Every pass is checkpointed.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from railtidy.functions.sql import quoted
 from railtidy.operators import graph_tasks
-from railtidy.operators.frames import aggregate, project
+from railtidy.operators.frames import aggregate, project, union_all
 from railtidy.operators.lookup import Lookup, shuffled
 from railtidy.sources.scratch import checkpoint
 
@@ -72,36 +72,45 @@ def _link_to_roots(links: DataFrame) -> DataFrame:
     return _contract(links, tasks)
 
 
+def spanning_links(edges: DataFrame) -> DataFrame:
+    """One edge from each node (``key_a``) to the smallest node of its component (``key_b``)."""
+    links = edges.selectExpr("greatest(key_a, key_b) AS node", "least(key_a, key_b) AS parent")
+    return _link_to_roots(links).toDF("key_a", "key_b")
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, key: str) -> DataFrame:
     """``nodes`` plus ``component``: the smallest node that the column ``key`` is connected to.
 
     ``edges`` has ``key_a`` and ``key_b``. A node without an edge is its own component.
     """
-    links = edges.selectExpr("greatest(key_a, key_b) AS node", "least(key_a, key_b) AS parent")
-    roots = _link_to_roots(links).toDF(key, "_root")
-    labelled = nodes.join(shuffled(roots), key, "left")
+    labelled = nodes.join(shuffled(spanning_links(edges).toDF(key, "_root")), key, "left")
     return project(labelled, nodes.columns, {"component": f"coalesce(_root, {quoted(key)})"})
 
 
+def _expand_frontiers(edges: DataFrame) -> DataFrame:
+    """Breadth-first search by joins. A round shuffles only the neighbours of its frontier."""
+    both_ways = "stack(2, key_a, key_b, key_b, key_a) AS (node, neighbour)"
+    adjacent = checkpoint(edges.selectExpr(both_ways))
+    levels = [Lookup.of(edges.selectExpr("origin AS node").distinct())]
+    while not levels[-1].is_empty:
+        reached = levels[-1].join_to(adjacent, ["node"], "semi").selectExpr("neighbour AS node")
+        # A neighbour of the frontier is new unless it lies in it or in the level before.
+        known = shuffled(union_all(level.frame for level in levels[-2:]))
+        levels.append(Lookup.of(reached.distinct().join(known, "node", "anti")))
+    return union_all(level.frame.selectExpr("node", f"{n} AS hops") for n, level in enumerate(levels))
+
+
 def hop_distances(edges: DataFrame) -> DataFrame:
     """``node`` and ``hops``, the fewest edges between the node and the origin of its component.
 
     ``edges`` has ``key_a``, ``key_b`` and ``origin``, the node of their component to measure from.
+    A component of bounded size is searched whole in one task, and a larger one by joins.
     """
-    edges = checkpoint(edges)
-    tasks = _tasks_for(edges)
-    seeded = edges.selectExpr("*", *(f"if(key_{e} = origin, 0, NULL) AS hops_{e}" for e in "ab"))
-    progress = None
-    while True:
-        shares = seeded.repartitionByRange(tasks, "origin", "key_a", "key_b")
-        reached = shares.select("key_a", "hops_a", "key_b", "hops_b").mapInArrow(
-            graph_tasks.relax, "node STRING, hops INT"
-        )
-        if tasks == 1:
-            return reached
-        # Nodes are only added and distances only fall, so equal totals mean that nothing changed.
-        known = Lookup.of(aggregate(reached, ["node"], {"hops": "min(hops)"}), {"sum": "sum(hops)"})
-        if known.summary == progress:
-            return known.frame
-        progress = known.summary
-        seeded = known.translate(edges, {"key_a": "hops_a", "key_b": "hops_b"})
+    edges = checkpoint(edges.select("origin", "key_a", "key_b"))
+    sizes = aggregate(edges, ["origin"], {"n": "count(*)"})
+    giants = Lookup.of(sizes.where(f"n > {EDGES_PER_TASK}").drop("n"))
+    shares = giants.join_to(edges, ["origin"], "anti").repartition(_tasks_for(edges), "origin")
+    distances = shares.mapInArrow(graph_tasks.search, "node STRING, hops INT")
+    if giants.is_empty:
+        return distances
+    return distances.union(_expand_frontiers(giants.join_to(edges, ["origin"], "semi")))

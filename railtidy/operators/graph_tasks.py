@@ -5,10 +5,7 @@ The module is pickled by value, so executors need NumPy and PyArrow but not this
 
 from __future__ import annotations
 
-import heapq
-import math
 import sys
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -37,22 +34,21 @@ def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"node": names.take(linked), "parent": names.take(root[linked])})
 
 
-def relax(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spread the known distances along (key_a, hops_a, key_b, hops_b) edges, nearest first."""
-    neighbours = defaultdict(list)
-    best: dict[str, int] = {}
-    for batch in batches:
-        for a, hops_a, b, hops_b in zip(*(column.to_pylist() for column in batch.columns)):
-            neighbours[a].append(b)
-            neighbours[b].append(a)
-            best.update((key, hops) for key, hops in ((a, hops_a), (b, hops_b)) if hops is not None)
-    queue = sorted((hops, node) for node, hops in best.items())
-    while queue:
-        hops, node = heapq.heappop(queue)
-        for neighbour in neighbours.pop(node, ()):
-            if hops + 1 < best.get(neighbour, math.inf):
-                best[neighbour] = hops + 1
-                heapq.heappush(queue, (hops + 1, neighbour))
-    yield pa.record_batch(
-        {"node": pa.array(best, pa.string()), "hops": pa.array(best.values(), pa.int32())}
-    )
+def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hops from the origins of whole components, given as (origin, key_a, key_b) edges."""
+    batches = list(batches)
+    if not batches:
+        return
+    edges = pa.Table.from_batches(batches)
+    names = pa.chunked_array(edges["key_a"].chunks + edges["key_b"].chunks).unique()
+    origins, a, b = (pc.index_in(column, names).to_numpy() for column in edges.columns)
+    sources = np.concatenate([a, b])
+    neighbours, degrees = np.concatenate([b, a])[np.argsort(sources)], np.bincount(sources)
+    stops = degrees.cumsum()
+    hops, frontier, level = np.full(len(names), -1, np.int32), np.unique(origins), 0
+    while len(frontier):
+        hops[frontier], counts = level, degrees[frontier]
+        places = np.repeat(stops[frontier] - counts.cumsum(), counts) + np.arange(counts.sum())
+        reached = neighbours[places]
+        frontier, level = np.unique(reached[hops[reached] < 0]), level + 1
+    yield pa.record_batch({"node": names, "hops": hops})

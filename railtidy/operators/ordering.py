@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from railtidy.functions.sql import quoted
 from railtidy.operators.frames import aggregate, assign, project
-from railtidy.operators.lookup import shuffled
+from railtidy.operators.lookup import Lookup, shuffled
 from railtidy.sources.scratch import checkpoint
 
+ROWS_PER_STRETCH = 200_000
+
 
 def _listed(columns: Sequence[str]) -> str:
     return ", ".join(map(quoted, columns))
@@ -49,3 +51,18 @@ def with_previous(
     within = f"lag({quoted(column)}) OVER (PARTITION BY {_listed(piece)} ORDER BY {_listed(order)})"
     joined = ranges.join(shuffled(project(ends, piece, {"_handed_on": handed_on})), piece)
     return project(joined, df.columns, {name: f"coalesce({within}, _handed_on)"})
+
+
+def with_row_number(df: DataFrame, by: Sequence[str], position: str, name: str) -> DataFrame:
+    """Add ``name``, the row's place in its group from 1, in the order of the unique ``position``.
+
+    This is ``row_number`` for groups of any size: positions are whole numbers, and each stretch of
+    them is numbered by itself, on from the count of the stretches before it.
+    """
+    stretches = assign(df, {"_stretch": f"{quoted(position)} DIV {ROWS_PER_STRETCH}"})
+    piece = [*by, "_stretch"]
+    earlier = f"sum(n) OVER (PARTITION BY {_listed(by)} ORDER BY _stretch) - n"
+    counts = project(aggregate(stretches, piece, {"n": "count(*)"}), piece, {"_earlier": earlier})
+    within = f"row_number() OVER (PARTITION BY {_listed(piece)} ORDER BY {quoted(position)})"
+    joined = Lookup.of(counts).join_to(stretches, piece, "inner")
+    return project(joined, df.columns, {name: f"_earlier + {within}"})

@@ -161,16 +161,21 @@ def _numeric_cells(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return stack(doubles, columns).where("value IS NOT NULL")
 
 
+def moment_measures(column: str) -> dict[str, str]:
+    """The aggregates of :func:`column_moments` for one column, for sharing a scan with others."""
+    value = f"double({quoted(column)})"
+    return {
+        "n": f"count({quoted(column)})",
+        "mean": f"avg({value})",
+        "std": f"stddev_samp({value})",
+        "min_value": f"min({value})",
+        "max_value": f"max({value})",
+    }
+
+
 def column_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n``, ``mean``, sample ``std``, ``min_value`` and ``max_value`` of each non-empty column."""
-    measures = {
-        "n": "count(*)",
-        "mean": "avg(value)",
-        "std": "stddev_samp(value)",
-        "min_value": "min(value)",
-        "max_value": "max(value)",
-    }
-    return aggregate(_numeric_cells(df, columns), ["column_name"], measures)
+    return aggregate(_numeric_cells(df, columns), ["column_name"], moment_measures("value"))
 
 
 def describe_numeric(

@@ -2,6 +2,9 @@
 
 Every rule leaves a trace column that holds the value it replaced, or null. The traces give the
 number of fixes and the log of cells, and they let a repair be undone when the medians move.
+
+The table itself is never sorted, and its sound rows are never shuffled. The medians come from a
+narrow copy of the columns that the rules read, and only for the groups that have an offender.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from railtidy.functions.sql import all_present, how_many, literal, quoted
 from railtidy.operators.frames import aggregate, as_rows, assign, project, stack
 from railtidy.operators.lookup import Lookup
 from railtidy.operators.quantiles import exact_quantiles
+from railtidy.sources.scratch import stage
 
 NEGATIVE = "negative"
 EXCEEDING = "exceeding"
@@ -85,9 +89,7 @@ def _repair_in_windows(df: DataFrame, rules: Sequence[RepairRule], by: Sequence[
     """Repair groups of bounded size. All runs of rules share one shuffle and one sort."""
     window = f"OVER (PARTITION BY {', '.join(map(quoted, by))})"
     for run in _independent_runs(rules):
-        df = _replace_offenders(
-            df, {r: f"median(if({all_present(by)}, {r.donor}, NULL)) {window}" for r in run}
-        )
+        df = _replace_offenders(df, {rule: f"median({rule.donor}) {window}" for rule in run})
     return df
 
 
@@ -107,22 +109,52 @@ def _repair_in_place(df: DataFrame, rules: Sequence[RepairRule], by: Sequence[st
     return df
 
 
+def _has_offender(rules: Iterable[RepairRule]) -> str:
+    """Whether a row breaks a rule as it stands. If it does not, no repair will change it."""
+    return f"{how_many(f'NOT {rule.valid}' for rule in rules)} > 0"
+
+
+def _replacements(df: DataFrame, names: Mapping[RepairRule, str], by: Sequence[str]) -> DataFrame:
+    """One row per group with an offender, and under each of ``names`` what that rule puts in."""
+    rules = list(names)
+    read = dict.fromkeys([*by, *(c for rule in rules for c in (rule.column, rule.bound) if c)])
+    narrow = stage(project(df.where(all_present(by)), read), "repair-inputs")
+    traits = {"_large": f"count(*) > {WINDOW_ROWS}", "_faulty": f"bool_or({_has_offender(rules)})"}
+    groups = Lookup.of(
+        aggregate(narrow, by, traits).where("_faulty").drop("_faulty"), {"large": "bool_or(_large)"}
+    )
+    needed = groups.join_to(narrow, by, "inner")
+    repaired = _repair_in_windows(needed.where("NOT _large"), rules, by)
+    if groups.summary.large:
+        hot = stage(needed.where("_large"), "hot-groups")
+        repaired = repaired.unionByName(_repair_in_place(hot, rules, by))
+    put_in = {
+        name: f"max(if({quoted(rule.trace)} IS NULL, NULL, {value_before(rule.column, rules[n:])}))"
+        for n, (rule, name) in enumerate(names.items(), start=1)
+    }
+    return aggregate(repaired.where(f"{fix_count(rules)} > 0"), by, put_in)
+
+
 def repair(df: DataFrame, rules: Sequence[RepairRule], by: Sequence[str]) -> DataFrame:
     """Apply the rules in order, each to the result of those before, and append their traces.
 
     Medians are exact. An offender becomes null if its group has no donor or has a null key. A
-    replacement may itself break the rule, and stays.
+    replacement may itself break the rule, and stays. The table is read twice, or three times if
+    the replacements are too many to broadcast.
     """
-    # Structs compare null as equal, so a flood of rows without a key is set apart as well.
-    grouped = assign(df, {"_group": f"struct({', '.join(map(quoted, by))})"})
-    sizes = aggregate(grouped, ["_group"], {"n": "count(*)"})
-    large = Lookup.of(sizes.where(f"n > {WINDOW_ROWS}").drop("n"))
-    if large.is_empty:
-        return _repair_in_windows(df, rules, by)
-    ordinary, hot = (
-        large.join_to(grouped, ["_group"], side).drop("_group") for side in ("anti", "semi")
-    )
-    return _repair_in_windows(ordinary, rules, by).unionByName(_repair_in_place(hot, rules, by))
+    names = {rule: f"_replacement_{place}" for place, rule in enumerate(rules)}
+    replacements = Lookup.of(_replacements(df, names, by))
+
+    def mended(rows: DataFrame) -> DataFrame:
+        rows = replacements.join_to(rows, by)
+        for run in _independent_runs(rules):
+            rows = _replace_offenders(rows, {rule: names[rule] for rule in run})
+        return project(rows, [*df.columns, *(rule.trace for rule in rules)])
+
+    if replacements.fits_broadcast:
+        return mended(df)
+    offenders = mended(stage(df.where(_has_offender(rules)), "offenders"))
+    return offenders.unionByName(df.where(f"NOT ({_has_offender(rules)})"), allowMissingColumns=True)
 
 
 def repair_negative(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Collection, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
 from railtidy.functions.sql import all_present
-from railtidy.operators.frames import project
+from railtidy.operators.frames import assign, project
+
+_SALTS_PER_ID = 64
 
 
 def columns_matching(df: DataFrame, pattern: str) -> list[str]:
@@ -60,16 +60,11 @@ def drop_exact_duplicates(df: DataFrame) -> DataFrame:
 def drop_repeated_ids(df: DataFrame, id_column: str) -> DataFrame:
     """Keep one row for each value of a numeric, non-null id. On a stream, ids are kept forever.
 
-    Spark's streaming deduplication sends every copy of an id to the same task, so copies are first
-    thinned out where they are read.
+    Spark's streaming deduplication sends every copy of an id to the same task. So the copies are
+    first divided among several tasks, by where they were read, and each of these passes on one.
     """
-
-    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first = np.unique(batch[id_column].to_numpy(), return_index=True)
-            yield batch.take(first)
-
-    return df.mapInArrow(thin_out, df.schema).dropDuplicates([id_column])
+    salted = assign(df, {"_salt": f"spark_partition_id() % {_SALTS_PER_ID}"})
+    return salted.dropDuplicates([id_column, "_salt"]).drop("_salt").dropDuplicates([id_column])
 
 
 def require_non_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -5,6 +5,10 @@ Order all character tokens rarest first. A key can lack only so many of its toke
 its *slack*, so the first ``depth`` tokens that two similar keys share lie among the first
 ``slack + depth`` of each. Every such choice of ``depth`` tokens is a signature. With an alphabet
 this small a single token would pair a quarter of all keys, so the depth grows with the vocabulary.
+
+Long keys hold most of the alphabet, and would meet under many signatures at once. Their signature is
+the shorter key's length instead, so that two of them meet once at most, and only if their lengths
+allow the threshold.
 """
 
 from __future__ import annotations
@@ -26,8 +30,8 @@ _MAX_TASKS = 20_000
 # Only this many tokens are ordered by frequency; the rarer ones follow by their number.
 _RANKED_TOKENS = 512
 
-# A key with more slack would have too many deep signatures, and uses single tokens.
-_MAX_DEEP_SLACK = 16
+# A key with more slack counts as long.
+_MAX_DEEP_SLACK = 11
 
 _MAX_BANDS = 256
 
@@ -79,17 +83,22 @@ class Signer:
 
     def _depth(self, longer_size: str) -> str:
         deep = f"{self._slack_against_shorter(longer_size)} <= {_MAX_DEEP_SLACK}"
-        return f"if({deep}, {signature_depth(self.n_keys)}, 1)"
+        return f"if({deep}, {signature_depth(self.n_keys)}, 0)"
 
-    def _prefixes(self, keys: DataFrame, seed: str, slack: str, depth: str) -> DataFrame:
+    def _prefixes(
+        self, keys: DataFrame, seed: str, slack: str, depth: str, shortest: str
+    ) -> DataFrame:
         """Hash ``seed`` with every choice of ``depth`` tokens that skips at most ``slack``.
 
         A choice may run past the end of a short key. That pads all keys with the same blank tokens,
-        so that even keys sharing fewer than ``depth`` real tokens meet.
+        so that even keys sharing fewer than ``depth`` real tokens meet. At depth 0, ``seed`` is
+        hashed with each length from ``shortest`` to the key's own.
         """
         kept = [*keys.columns, "size", "bitmap"]
         choices = assign(self._tokenized(keys), {"slack": slack, "depth": depth})
-        signature, previous = f"bigint({seed})", "-1"
+        lengths = f"if(depth = 0, sequence(int({shortest}), size), array(0))"
+        choices = assign(choices, {"met_at": f"explode({lengths})"})
+        signature, previous = f"xxhash64({seed}, met_at)", "-1"
         for level in range(signature_depth(self.n_keys)):
             places = f"if(depth > {level}, sequence({previous} + 1, slack + {level}), array(size))"
             extended = {"signature": signature, "place": f"explode({places})"}
@@ -102,30 +111,34 @@ class Signer:
 
         Only keys for which the expression ``seed`` is equal can meet.
         """
-        return self._prefixes(keys, seed, self._slack_against_shorter("size"), self._depth("size"))
+        slack = self._slack_against_shorter("size")
+        return self._prefixes(keys, seed, slack, self._depth("size"), "size - slack")
 
     def as_shorter(self, keys: DataFrame, seed: str = "0") -> DataFrame:
         """The fewer signatures by which a key is found, at each depth that a partner might use."""
         slack = f"int(size * {100 - self.threshold}L DIV 100)"
         longest_partner = f"(size * {200 - self.threshold}L DIV {self.threshold})"
         depths = f"array_distinct(array({self._depth('size')}, {self._depth(longest_partner)}))"
-        return self._prefixes(keys, seed, slack, f"explode({depths})")
+        return self._prefixes(keys, seed, slack, f"explode({depths})", "size")
 
-    def minhash_bands(self, keys: DataFrame, recall: float) -> DataFrame:
+    def minhash_bands(self, keys: DataFrame, recall: float, width: int) -> DataFrame:
         """Signatures that two keys right at the threshold share with probability ``recall``.
 
-        Their number does not depend on a key's length. Bands get wider as the vocabulary grows.
+        Their number does not depend on a key's length. A band has ``width`` hashes, or fewer where
+        a low threshold would otherwise need too many bands.
         """
         jaccard = self.threshold / (200 - self.threshold)
 
         def bands_for(width: int) -> int:
             return math.ceil(-math.log(1 - recall) / jaccard**width)
 
-        width = max(round(math.log10(self.n_keys + 1) * 1.5) - 2, 4)
         while width > 1 and bands_for(width) > _MAX_BANDS:
             width -= 1
+        # Ranks depend on the other keys, so the tokens themselves are hashed.
         hashed = self._tokenized(keys).selectExpr(
-            "*", f"explode(sequence(1, {bands_for(width)})) AS band", "explode(tokens) AS token"
+            "*",
+            f"explode({character_tokens('match_key')}) AS token",
+            f"explode(sequence(1, {bands_for(width)})) AS band",
         )
         # The keys are already partitioned by themselves, so this aggregate needs no shuffle.
         minima = ", ".join(f"min(xxhash64(token, band, {row}))" for row in range(width))

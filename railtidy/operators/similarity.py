@@ -104,16 +104,17 @@ def similarity_join_across(vocabulary: DataFrame, side: str, threshold: int) ->
 
 
 def approximate_similarity_join(
-    vocabulary: DataFrame, threshold: int, recall: float = 0.97
+    vocabulary: DataFrame, threshold: int, recall: float = 0.97, band_width: int = 4
 ) -> DataFrame:
     """Most similar pairs, found by MinHash banding with fixed hashes, so that runs repeat.
 
     A pair right at the threshold is found with probability ``recall``, closer pairs more surely and
-    anagrams always.
+    anagrams always. Wider bands cost more signatures and give fewer false candidates: about 6 suits
+    a few hundred thousand keys, and 8 a few million.
     """
     keys = vocabulary.select("match_key")
     signer = Signer.of(keys, threshold)
-    signed = checkpoint(signer.minhash_bands(keys, recall))
+    signed = checkpoint(signer.minhash_bands(keys, recall, band_width))
     return _all_matches(signed, signed, signer)
 
 

@@ -6,6 +6,7 @@ shape of the export are added up into one row of *figures*, and every entry is a
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 from functools import partial
 
@@ -14,13 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from railtidy import schema
 from railtidy.functions.dates import parse_date
 from railtidy.functions.sql import all_present, literal, quoted, sum_of
-from railtidy.operators import profiling
+from railtidy.functions.text import KeyRules
+from railtidy.operators import profiling, validation
 from railtidy.operators.frames import aggregate, as_rows, assign, project, side_by_side, union_all
 from railtidy.operators.ledger import Entry, format_ledger, table_entries
 from railtidy.operators.recovery import filled_flag
 from railtidy.operators.repair import value_before
-from railtidy.plans.cleaning import CleaningRun, start_cleaning, without_traces
-from railtidy.plans.quality import quality_ledger
+from railtidy.plans.cleaning import (
+    CLEANED_DATASET,
+    CleaningRun,
+    cleaning_folder,
+    start_cleaning,
+    without_traces,
+)
+from railtidy.plans.quality import profile_measures, quality_ledger, report_rules
 from railtidy.plans.repairs import COUNT_RULES, FILL_FLAGS, recover_delays
 from railtidy.plans.standardization import (
     distinct_reports,
@@ -29,14 +37,31 @@ from railtidy.plans.standardization import (
     without_comments,
 )
 from railtidy.plans.stations import clustering_figures, resolve_stations
-from railtidy.schema import STATION_THRESHOLD
 from railtidy.session import run_together
-from railtidy.sources.scratch import checkpoint, new_folder, stage
-from railtidy.sources.sinks import write_audit
+from railtidy.settings import DEFAULTS, Settings, ValidityLimits
+from railtidy.sources.scratch import checkpoint, output_folder, stage
+from railtidy.sources.sinks import write_audit, write_cleaned
 from railtidy.sources.tables import read_raw_reports, read_table
 
 CLEANING_REPORT = "cleaning_report"
 
+# A stricter house style that also folds accents and hyphens, and knows regional services.
+REGIONAL_SETTINGS = Settings(
+    threshold=85,
+    key_rules=KeyRules(
+        look_alikes={**DEFAULTS.key_rules.look_alikes, **dict(zip("0ÉÈÂÔÜÎ-", "OEEAOUI "))},
+        ignored_characters="'`",
+        abbreviations={"SAINT ": "ST "},
+        placeholders=(*DEFAULTS.key_rules.placeholders, "O", "?"),
+    ),
+    limits=ValidityLimits(
+        first_date=datetime.date(2018, 1, 1),
+        last_date=datetime.date(2027, 12, 31),
+        max_cause_total=101,
+        services=(*DEFAULTS.limits.services, "RÉGIONAL"),
+    ),
+)
+
 # The categories of a report, in the order of the run.
 CATEGORIES = (
     "initial_state",
@@ -82,12 +107,17 @@ _REPAIR_REASONS = {
 
 
 def run_figures(raw: DataFrame, run: CleaningRun, traced: DataFrame) -> DataFrame:
-    """One row with every figure that the entries need. ``traced`` is ``run.traced`` or a copy."""
+    """One row with every figure that the entries need, from one scan of each of the two tables.
+
+    ``traced`` is ``run.traced`` or a copy.
+    """
     loaded = profiling.missingness_measures(raw.columns) | {
         f"{_RAW_NULLS}{column}": profiling.null_count(column) for column in raw.columns
     }
     # The kept rows are already distinct, so only the rejected ones have to be deduplicated here.
-    rejected = distinct_reports(raw.where(f"NOT {all_present(schema.REQUIRED)}"))
+    report = f"struct({', '.join(map(quoted, without_comments(raw).columns))})"
+    rejected = f"if({all_present(schema.REQUIRED)}, NULL, {report})"
+    loaded["rows_dropped_critical_nan"] = f"count(DISTINCT {rejected})"
 
     final_columns = [*run.typed.columns, *schema.FEATURES]
     cleaned = {
@@ -106,9 +136,8 @@ def run_figures(raw: DataFrame, run: CleaningRun, traced: DataFrame) -> DataFram
 
     return side_by_side(
         aggregate(raw, [], loaded),
-        aggregate(rejected, [], {"rows_dropped_critical_nan": "count(*)"}),
-        clustering_figures(run.stations.members, run.threshold, len(run.stations.columns)),
-        aggregate(traced, [], cleaned),
+        clustering_figures(run.stations.members, run.settings.threshold, len(run.stations.columns)),
+        aggregate(traced, [], cleaned | profile_measures(without_traces(traced), run.settings)),
     )
 
 
@@ -192,7 +221,12 @@ def audit_report(figures: DataFrame, clean: DataFrame) -> DataFrame:
     """The whole ledger, from the figures of a run and its stored cleaned rows."""
     columns = _raw_columns(figures)
     entries = [*_state_entries(columns), *_change_entries(columns), *_summary_entries()]
-    parts = [lambda: checkpoint(table_entries(figures, entries)), lambda: quality_ledger(clean)]
+    figures = checkpoint(figures)
+    (profile,) = figures.collect()
+    parts = [
+        lambda: checkpoint(table_entries(figures, entries)),
+        lambda: quality_ledger(clean, profile),
+    ]
     return union_all(run_together(clean.sparkSession, parts))
 
 
@@ -203,34 +237,34 @@ def publish_report(figures: DataFrame, clean: DataFrame, path: str) -> DataFrame
     return ledger
 
 
-def audit_cleaning(raw: DataFrame, path: str, threshold: int = STATION_THRESHOLD) -> DataFrame:
+def audit_cleaning(raw: DataFrame, path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Clean an export only for its report, publish that at ``path`` and return the ledger."""
-    run = start_cleaning(raw, threshold)
+    run = start_cleaning(raw, settings)
     traced = stage(run.traced, "traced")
     return publish_report(run_figures(raw, run, traced), without_traces(traced), path)
 
 
-def _export_figures(spark: SparkSession, data_dir: str, threshold: int) -> DataFrame:
+def _export_figures(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     raw = read_raw_reports(spark, data_dir)
-    run = start_cleaning(raw, threshold)
+    run = start_cleaning(raw, settings)
     return run_figures(raw, run, run.traced)
 
 
 def change_log(
-    spark: SparkSession, data_dir: str, *, threshold: int = STATION_THRESHOLD
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """What each cleaning step changes. A cell counts even if its new value is null."""
-    figures = _export_figures(spark, data_dir, threshold)
+    figures = _export_figures(spark, data_dir, settings)
     return table_entries(figures, _change_entries(_raw_columns(figures))).selectExpr(
         "category", "metric", "value_text", "bigint(value_num) AS value_num"
     )
 
 
 def cleaning_run_summary(
-    spark: SparkSession, data_dir: str, *, threshold: int = STATION_THRESHOLD
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """A cleaning in fifteen numbers: nulls recovered, rows kept, cells corrected, final shape."""
-    ledger = table_entries(_export_figures(spark, data_dir, threshold), _summary_entries())
+    ledger = table_entries(_export_figures(spark, data_dir, settings), _summary_entries())
     return project(ledger, ["category", "metric", "value_num"])
 
 
@@ -239,14 +273,39 @@ def cleaning_audit_report(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    threshold: int = STATION_THRESHOLD,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The whole ledger of cleaning the export, also written to ``<output_dir>/cleaning_report``."""
-    path = f"{output_dir or new_folder(spark, 'audit')}/{CLEANING_REPORT}"
-    ledger = audit_cleaning(read_raw_reports(spark, data_dir), path, threshold)
+    path = f"{output_folder(spark, output_dir, 'audit')}/{CLEANING_REPORT}"
+    ledger = audit_cleaning(read_raw_reports(spark, data_dir), path, settings)
     return project(ledger, ["category", "metric", "value_text", "value_num", "reason"])
 
 
+def clean_with_settings(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    settings: Settings = REGIONAL_SETTINGS,
+) -> DataFrame:
+    """Clean and audit the export under a user's settings, and name the rules each report breaks.
+
+    The data set and its report go to ``output_dir``. A broken rule stops nothing.
+    """
+    output_dir = cleaning_folder(spark, data_dir, output_dir)
+    raw = read_raw_reports(spark, data_dir)
+    run = start_cleaning(raw, settings)
+    traced = stage(run.traced, "traced")
+    clean, figures = without_traces(traced), run_figures(raw, run, traced)
+    outputs = [
+        partial(write_cleaned, clean, f"{output_dir}/{CLEANED_DATASET}"),
+        partial(publish_report, figures, clean, f"{output_dir}/{CLEANING_REPORT}"),
+    ]
+    run_together(spark, outputs)
+    offended = validation.offended_rules(sorted(report_rules(clean, settings)))
+    return assign(clean, {"offended_rules": f"array_join({offended}, ',')"})
+
+
 def retention_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the export's rows survive each step that removes some."""
     stages = {
@@ -292,7 +351,7 @@ def null_counts_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_versions(
-    old: DataFrame, new: DataFrame, output_dir: str, threshold: int = STATION_THRESHOLD
+    old: DataFrame, new: DataFrame, output_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Clean two exports separately and set their metrics side by side.
 
@@ -300,7 +359,7 @@ def compare_versions(
     """
 
     def audited(version: str, raw: DataFrame) -> DataFrame:
-        ledger = audit_cleaning(raw, f"{output_dir}/{version}/{CLEANING_REPORT}", threshold)
+        ledger = audit_cleaning(raw, f"{output_dir}/{version}/{CLEANING_REPORT}", settings)
         return assign(ledger, {"version": literal(version)})
 
     versions = {"old": old, "new": new}
@@ -315,7 +374,7 @@ def compare_dataset_versions(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    threshold: int = STATION_THRESHOLD,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """How the audit changes once the feed is added to the export.
 
@@ -325,5 +384,5 @@ def compare_dataset_versions(
     feed = project(read_table(spark, data_dir, "route_month_feed"), schema.RAW_COLUMNS)
     readable = feed.where(f"report_date IS NULL OR {parse_date('report_date')} IS NOT NULL")
     extended = export.unionByName(readable, allowMissingColumns=True)
-    output_dir = output_dir or new_folder(spark, "versions")
-    return compare_versions(export, extended, output_dir, threshold)
+    output_dir = output_folder(spark, output_dir, "versions")
+    return compare_versions(export, extended, output_dir, settings)

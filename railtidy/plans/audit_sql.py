@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from railtidy.plans.cleaning_sql import stages
-from railtidy.plans.quality_sql import missingness, quality_metrics
+from railtidy.plans.quality_sql import OFFENCES, missingness, quality_metrics
 from railtidy.plans.repairs_sql import REPAIRED_COLUMNS, n_fixed
 from railtidy.plans.standardization_sql import (
     DISTINCT_REPORTS,
     HAS_IDENTIFIERS,
     RAW_REPORTS,
+    SPACE,
     date,
     each,
     for_all,
@@ -137,3 +138,22 @@ LEDGERS_SIDE_BY_SIDE = f"""
     FROM ({LEDGER_VALUES}) earlier
         FULL JOIN ({ledger(_EXPORT_AND_FEED)}) later USING (metric, category)
     WHERE metric != 'column_dropped'"""
+
+
+def _regional_key(text: str) -> str:
+    letters = f"translate(upper({text}), '13458@0ÉÈÂÔÜÎ-''`', 'IEASBAOEEAOUI ')"
+    short = f"replace(trim(regexp_replace({letters}, '{SPACE}+', ' ', 'g')), 'SAINT ', 'ST ')"
+    placeholders = "'', '0', 'NAN', 'NONE', 'NULL', 'N/A', 'NA', 'O', '?'"
+    return f"CASE WHEN {short} NOT IN ({placeholders}) THEN {short} END"
+
+
+_REGIONAL_OFFENCES = OFFENCES | {
+    "pct_delay_sum_le_105": OFFENCES["pct_delay_sum_le_105"].replace("105", "101"),
+    "date_range_sane": "report_date IS NULL OR year(report_date) NOT BETWEEN 2018 AND 2027",
+    "service_only_2_values": "service NOT IN ('NATIONAL', 'INTERNATIONAL', 'RÉGIONAL')",
+}
+_OFFENDED = ", ".join(f"if({sql}, '{rule}', NULL)" for rule, sql in sorted(_REGIONAL_OFFENCES.items()))
+
+REGIONALLY_CLEANED_REPORTS = f"""
+    WITH {stages(RAW_REPORTS, 85, _regional_key)}
+    SELECT *, concat_ws(',', {_OFFENDED}) AS offended_rules FROM clean"""

@@ -12,7 +12,7 @@ The order of the steps is part of the result:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,9 +29,9 @@ from railtidy.plans.standardization import (
     with_features,
 )
 from railtidy.plans.stations import resolve_stations
-from railtidy.schema import STATION_THRESHOLD
+from railtidy.settings import DEFAULTS, Settings
 from railtidy.sources.filesystem import require_apart
-from railtidy.sources.scratch import new_folder, stage, store
+from railtidy.sources.scratch import output_folder, stage, store
 from railtidy.sources.sinks import write_cleaned
 from railtidy.sources.tables import read_raw_reports, table_path
 
@@ -58,11 +58,11 @@ class CleaningRun:
     """
 
     typed: DataFrame
-    threshold: int = STATION_THRESHOLD
+    settings: Settings = DEFAULTS
 
     @cached_property
     def stations(self) -> Resolution:
-        return resolve_stations(self.typed, self.threshold)
+        return resolve_stations(self.typed, self.settings)
 
     @cached_property
     def recovered(self) -> DataFrame:
@@ -82,13 +82,14 @@ class CleaningRun:
         return without_traces(self.traced)
 
 
-def start_cleaning(raw: DataFrame, threshold: int = STATION_THRESHOLD) -> CleaningRun:
+def start_cleaning(raw: DataFrame, settings: Settings = DEFAULTS) -> CleaningRun:
     """Deduplicate and type an export once, and return the run that continues from there."""
-    return CleaningRun(stage(usable_reports(raw), "typed"), threshold)
+    return CleaningRun(stage(usable_reports(raw), "typed"), settings)
 
 
-def _output_folder(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
-    output_dir = output_dir or new_folder(spark, "cleaning")
+def cleaning_folder(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
+    """Where the outputs of cleaning the export go. They must not overlap it."""
+    output_dir = output_folder(spark, output_dir, "cleaning")
     require_apart(spark, table_path(data_dir, "route_months_raw"), output_dir)
     return output_dir
 
@@ -98,18 +99,20 @@ def clean_route_months(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    threshold: int = STATION_THRESHOLD,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Clean the loaded export and replace ``<output_dir>/cleaned_dataset`` with the result."""
-    output_dir = _output_folder(spark, data_dir, output_dir)
-    run = start_cleaning(read_raw_reports(spark, data_dir), threshold)
-    return write_cleaned(run.clean, f"{output_dir}/{CLEANED_DATASET}")
+    output_dir = cleaning_folder(spark, data_dir, output_dir)
+    run = start_cleaning(read_raw_reports(spark, data_dir), settings)
+    write_cleaned(run.clean, f"{output_dir}/{CLEANED_DATASET}")
+    return run.clean
 
 
-def clean_from_station_step(spark: SparkSession, output_dir: str, threshold: int) -> DataFrame:
+def clean_from_station_step(spark: SparkSession, output_dir: str, settings: Settings) -> DataFrame:
     """Replace the cleaned data set of ``output_dir``, starting from its stored typed reports."""
-    run = CleaningRun(spark.read.parquet(f"{output_dir}/{TYPED_REPORTS}"), threshold)
-    return write_cleaned(run.clean, f"{output_dir}/{CLEANED_DATASET}")
+    run = CleaningRun(spark.read.parquet(f"{output_dir}/{TYPED_REPORTS}"), settings)
+    write_cleaned(run.clean, f"{output_dir}/{CLEANED_DATASET}")
+    return run.clean
 
 
 def rerun_stricter_threshold(
@@ -117,21 +120,22 @@ def rerun_stricter_threshold(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    threshold: int = STRICTER_THRESHOLD,
+    settings: Settings = DEFAULTS,
+    stricter: int = STRICTER_THRESHOLD,
 ) -> DataFrame:
-    """Clean at the usual threshold, then redo the run from the station step at a stricter one.
+    """Clean under the settings, then redo the run from the station step at a stricter threshold.
 
     This is the remedy for a wrong merge. The second run reads only ``<output_dir>/typed_reports``,
     so it sees the original spellings and counts and does not pay for deduplication again.
     """
-    output_dir = _output_folder(spark, data_dir, output_dir)
+    output_dir = cleaning_folder(spark, data_dir, output_dir)
     store(usable_reports(read_raw_reports(spark, data_dir)), f"{output_dir}/{TYPED_REPORTS}")
-    clean_from_station_step(spark, output_dir, STATION_THRESHOLD)
-    return clean_from_station_step(spark, output_dir, threshold)
+    clean_from_station_step(spark, output_dir, settings)
+    return clean_from_station_step(spark, output_dir, replace(settings, threshold=stricter))
 
 
 def worst_stations_from_raw(
-    spark: SparkSession, data_dir: str, *, threshold: int = STATION_THRESHOLD
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The ten departure stations with the worst arrival delay, once their spellings are merged.
 
@@ -142,7 +146,7 @@ def worst_stations_from_raw(
     reports = stage(
         project(recovered, ["report_date", *schema.ROUTE, schema.ARRIVAL_DELAY]), "delays"
     )
-    merged = resolve_stations(reports, threshold).rewrite(
+    merged = resolve_stations(reports, settings).rewrite(
         assign(reports, {"written_as": "dep_station"})
     )
     worst = top_groups_by_mean(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from railtidy.plans.repairs_sql import recovered, repaired
 from railtidy.plans.standardization_sql import (
     COLUMNS,
@@ -10,11 +12,11 @@ from railtidy.plans.standardization_sql import (
     featured,
     typed,
 )
-from railtidy.plans.stations_sql import resolution
+from railtidy.plans.stations_sql import key, resolution
 from railtidy.schema import CLEAN_COLUMNS, ROUTE
 
 
-def stages(raw: str, threshold: int = 80) -> str:
+def stages(raw: str, threshold: int = 80, key: Callable[[str], str] = key) -> str:
     """The common table expressions of a run, from ``raw`` to ``clean``."""
     return f"""
         raw AS MATERIALIZED ({raw}),
@@ -22,7 +24,7 @@ def stages(raw: str, threshold: int = 80) -> str:
         typed AS MATERIALIZED (
             SELECT *, dep_station AS written_as
             FROM ({typed(f"FROM deduplicated WHERE {HAS_IDENTIFIERS}")})),
-        {resolution("typed", ROUTE, threshold)},
+        {resolution("typed", ROUTE, threshold, key)},
         recovered AS MATERIALIZED ({recovered("FROM resolved")}),
         traced AS MATERIALIZED ({featured(repaired("FROM recovered"))}),
         clean AS MATERIALIZED (SELECT {", ".join(CLEAN_COLUMNS)} FROM traced)"""

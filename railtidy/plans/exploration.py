@@ -17,9 +17,11 @@ from railtidy.operators.frames import as_rows, project, union_all
 from railtidy.operators.ordering import top_rows
 from railtidy.plans.cleaning import start_cleaning
 from railtidy.plans.quality import read_featured_reports
-from railtidy.schema import ARRIVAL_DELAY, STATION_THRESHOLD
+from railtidy.plans.standardization import with_features
+from railtidy.schema import ARRIVAL_DELAY
 from railtidy.session import run_together
-from railtidy.sources.scratch import new_folder, stage, store
+from railtidy.settings import DEFAULTS, Settings
+from railtidy.sources.scratch import output_folder, stage, store
 from railtidy.sources.sinks import mark_finished
 from railtidy.sources.tables import read_raw_reports, read_typed_reports
 
@@ -122,12 +124,12 @@ def exploratory_report(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    threshold: int = STATION_THRESHOLD,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Clean the export, store all nine chart tables in ``output_dir`` and list their numbers."""
-    run = start_cleaning(read_raw_reports(spark, data_dir), threshold)
+    run = start_cleaning(read_raw_reports(spark, data_dir), settings)
     reports = stage(project(run.traced, _CHARTED_COLUMNS), "charted")
-    tables = store_charts(reports, output_dir or new_folder(spark, "charts"))
+    tables = store_charts(reports, output_folder(spark, output_dir, "charts"))
     return union_all(_cells(name, table) for name, table in tables.items())
 
 
@@ -191,6 +193,20 @@ def cancellation_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
     return CHARTS["cancellation_by_service"].compute(read_featured_reports(spark, data_dir))
 
 
+def grouped_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports beyond their own group's whiskers, in the box plots by season and by service."""
+    reports = with_features(read_typed_reports(spark, data_dir))
+
+    def outliers(chart: str, amount: str) -> DataFrame:
+        (group,) = CHARTS[chart].key
+        plotted = project(reports, ["report_id"], {"group_name": group, "amount": amount})
+        outside = distributions.box_outliers(plotted, "amount", ["group_name"])
+        return outside.selectExpr(f"{literal(chart)} AS chart", "*")
+
+    charts = {"delay_by_season": ARRIVAL_DELAY, "cancellation_by_service": "cancellation_rate"}
+    return union_all(run_together(spark, [partial(outliers, *chart) for chart in charts.items()]))
+
+
 def crisis_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of three months or more in which delays stayed above their long-run level."""
     trend = trends.monthly_trend(_delays(spark, data_dir), "report_date", ARRIVAL_DELAY)

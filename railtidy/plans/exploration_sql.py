@@ -130,6 +130,19 @@ OUTLYING_REPORTS = _on_typed_reports(f"""
         if(too_low, 'low', 'high') AS side
     FROM ({_fenced("arr_all", "true")}) WHERE too_low OR too_high""")
 
+GROUPED_OUTLIERS = _on_typed_reports(
+    " UNION ALL ".join(
+        f"""
+        SELECT '{chart}' AS chart, report_id, {group} AS group_name, {amount} AS amount,
+            if(too_low, 'low', 'high') AS side
+        FROM ({_fenced(amount, group)}) WHERE too_low OR too_high"""
+        for chart, amount, group in (
+            ("delay_by_season", "arr_all", "season"),
+            ("cancellation_by_service", "cancellation_rate", "service"),
+        )
+    )
+)
+
 CRISIS_PERIODS = _on_typed_reports(f"""
     WITH above AS (
             SELECT *, report_month - INTERVAL 1 MONTH

@@ -13,6 +13,7 @@ from railtidy.plans.repairs import FILL_FLAGS, recover_delays
 from railtidy.plans.standardization import identified_reports, type_figures, without_comments
 
 DELIVERY = ("delivery_id", "received_at")
+RECENCY = ("received_at", "delivery_id")
 ROUTE_MONTH = ("report_month", *schema.ROUTE)
 DELIVERY_SCHEMA = f"delivery_id BIGINT, received_at TIMESTAMP_NTZ, {schema.REPORT_SCHEMA}"
 
@@ -46,4 +47,4 @@ def with_report_month(reports: DataFrame) -> DataFrame:
 
 def newest_deliveries(deliveries: DataFrame) -> DataFrame:
     """The last received of each route and ``report_month``; on a tie, that with the greatest id."""
-    return latest_per_key(deliveries, ROUTE_MONTH, ["received_at", "delivery_id"])
+    return latest_per_key(deliveries, ROUTE_MONTH, RECENCY)

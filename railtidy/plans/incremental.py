@@ -10,26 +10,27 @@ from pyspark.sql import DataFrame, SparkSession
 from railtidy import schema
 from railtidy.functions.sql import literal
 from railtidy.operators.frames import assign, project
-from railtidy.operators.lookup import Lookup, shuffled
-from railtidy.operators.repair import fix_count, undo_repairs
+from railtidy.operators.lookup import Lookup
+from railtidy.operators.repair import undo_repairs
 from railtidy.plans import feed
 from railtidy.plans.repairs import COUNT_RULES, recover_delays, repair_counts
 from railtidy.plans.standardization import with_features
 from railtidy.session import run_together
-from railtidy.sources.partitioned import PartitionedTable
-from railtidy.sources.scratch import checkpoint, new_folder, stage, store
+from railtidy.sources.keyed import KeyedTable
+from railtidy.sources.scratch import output_folder, stage, store
 from railtidy.sources.tables import read_table, read_typed_reports
 
 NEWEST_MONTH = datetime.date(2025, 12, 1)
 
 _MERGED_COLUMNS = ("action", "source_id", *schema.REPORT_COLUMNS)
-_WAS_REPAIRED = f"{fix_count(COUNT_RULES)} > 0"
+# All that a repair can change in a stored report.
+_OUTCOME = f"struct({', '.join([*schema.COUNTS, *(rule.trace for rule in COUNT_RULES)])})"
 
 
-def report_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """The reports by month, each with the ``action`` and ``source_id`` that put it there."""
+def report_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The reports by route and month, with the ``action`` and ``source_id`` that put them there."""
     columns = f"action STRING, source_id BIGINT, {schema.REPORT_SCHEMA}, report_month DATE"
-    return PartitionedTable(spark, path, columns, "report_month")
+    return KeyedTable(spark, path, columns, feed.ROUTE_MONTH)
 
 
 def changes_in(delivered: DataFrame) -> DataFrame:
@@ -38,15 +39,14 @@ def changes_in(delivered: DataFrame) -> DataFrame:
     return stage(feed.newest_deliveries(deliveries), "changes")
 
 
-def merge_changes(table: PartitionedTable, changes: DataFrame) -> None:
+def merge_changes(table: KeyedTable, changes: DataFrame) -> None:
     """Let each change replace all stored reports of its route and month.
 
-    Only the months that have a change are rewritten. Merging the same changes again alters nothing,
-    so a stopped merge is simply run again.
+    Only the changes are written. Merging them again alters nothing, so a stopped merge is simply
+    run again.
     """
-    stored = table.read_partitions_of(changes)
     changed = Lookup.of(project(changes, [*feed.ROUTE_MONTH, "delivery_id"]))
-    displaced = changed.join_to(stored, feed.ROUTE_MONTH, "inner").where(
+    displaced = changed.join_to(table.read(), feed.ROUTE_MONTH, "inner").where(
         "NOT (action = 'inserted' AND source_id = delivery_id)"
     )
     replacing = project(displaced, feed.ROUTE_MONTH, {"action": "'replaced'"}).distinct()
@@ -55,8 +55,7 @@ def merge_changes(table: PartitionedTable, changes: DataFrame) -> None:
         [*schema.REPORT_COLUMNS, "report_month"],
         {"action": "coalesce(action, 'inserted')", "source_id": "delivery_id"},
     )
-    kept = changed.join_to(stored, feed.ROUTE_MONTH, "anti")
-    table.replace_partitions(kept.unionByName(incoming))
+    table.upsert(incoming)
 
 
 def merge_feed_corrections(
@@ -66,7 +65,7 @@ def merge_feed_corrections(
 
     Unusable deliveries are set aside, with their reason, in ``<output_dir>/quarantine``.
     """
-    output_dir = output_dir or new_folder(spark, "merge")
+    output_dir = output_folder(spark, output_dir, "merge")
     table = report_table(spark, f"{output_dir}/reports")
     delivered = read_table(spark, data_dir, "route_month_feed")
 
@@ -74,7 +73,7 @@ def merge_feed_corrections(
         if not table.exists():
             reports = feed.with_report_month(read_typed_reports(spark, data_dir))
             origin = {"action": "'kept'", "source_id": "report_id"}
-            table.replace_partitions(assign(reports, origin).drop("report_id"))
+            table.upsert(assign(reports, origin).drop("report_id"))
 
     def quarantine() -> None:
         store(feed.unusable_deliveries(delivered).distinct(), f"{output_dir}/quarantine")
@@ -84,55 +83,42 @@ def merge_feed_corrections(
     return project(table.read(), _MERGED_COLUMNS)
 
 
-def repaired_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """Repaired reports with the traces of their repairs, from which the originals can be restored.
-
-    Only a report with a repaired cell can change when medians move. Such reports share one
-    ``segment``, and the others lie in that of their load, which later loads need not rewrite.
-    """
+def repaired_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Repaired reports with the traces of their repairs, from which the originals are restored."""
     traces = ", ".join(f"{rule.trace} DOUBLE" for rule in COUNT_RULES)
-    columns = f"report_id BIGINT, {schema.CLEAN_SCHEMA}, {traces}, segment STRING"
-    return PartitionedTable(spark, path, columns, "segment")
-
+    columns = f"report_id BIGINT, {schema.CLEAN_SCHEMA}, {traces}"
+    return KeyedTable(spark, path, columns, ["report_id"])
 
-def _repair_and_place(reports: DataFrame, load_name: str) -> DataFrame:
-    """Repair reports and give a segment to those that have none yet."""
-    segment = f"if({_WAS_REPAIRED}, 'repaired', {literal(f'load-{load_name}')})"
-    repaired = with_features(repair_counts(reports))
-    return assign(repaired, {"segment": f"coalesce(segment, {segment})"})
 
+def _route_history(load: DataFrame, stored: DataFrame) -> DataFrame:
+    """The other stored reports of the load's routes, unrepaired and with their ``stored_outcome``.
 
-def _with_route_history(load: DataFrame, stored: DataFrame) -> DataFrame:
-    """The load, marked ``is_loaded``, and the other stored reports of its routes, all unrepaired.
-
-    A restated report keeps its segment, and the route that it leaves counts as touched too.
+    The route that a restated report leaves counts as touched too.
     """
     ids = Lookup.of(load.select("report_id"))
     restated = ids.join_to(stored, ["report_id"], "semi")
-    restated = checkpoint(project(restated, ["report_id", "segment", *schema.ROUTE]))
     routes = project(load, schema.ROUTE).union(project(restated, schema.ROUTE)).distinct()
     others = ids.join_to(stored, ["report_id"], "anti")
-    history = undo_repairs(Lookup.of(routes).join_to(others, schema.ROUTE, "semi"), COUNT_RULES)
-    placed = load.join(shuffled(restated.drop(*schema.ROUTE)), "report_id", "left")
-    return assign(placed, {"is_loaded": "true"}).unionByName(
-        project(history, placed.columns, {"is_loaded": "false"})
-    )
+    history = Lookup.of(routes).join_to(others, schema.ROUTE, "semi")
+    unrepaired = undo_repairs(assign(history, {"stored_outcome": _OUTCOME}), COUNT_RULES)
+    return project(unrepaired, [*load.columns, "stored_outcome"])
 
 
-def load_and_repair(table: PartitionedTable, reports: DataFrame, load_name: str) -> None:
+def load_and_repair(table: KeyedTable, reports: DataFrame) -> None:
     """Upsert typed reports by ``report_id`` and redo the earlier repairs on their routes.
 
     Medians always come from the counts as reported, so the table ends up as if all loads had been
-    repaired at once, and repeating a load changes nothing.
+    repaired at once, and repeating a load changes nothing. Of the earlier reports, only those that
+    come out differently are written.
     """
     load = project(recover_delays(reports), ["report_id", *schema.REPORT_COLUMNS])
     if not table.exists():
-        table.replace_partitions(_repair_and_place(assign(load, {"segment": "NULL"}), load_name))
+        table.upsert(with_features(repair_counts(load)))
         return
-    repaired = _repair_and_place(_with_route_history(load, table.read()), load_name)
-    changes = stage(repaired.where(f"is_loaded OR {_WAS_REPAIRED}").drop("is_loaded"), "changes")
-    kept = table.read_partitions_of(changes).join(shuffled(changes), "report_id", "anti")
-    table.replace_partitions(kept.unionByName(changes))
+    load = stage(load, "load")
+    touched = _route_history(load, table.read()).unionByName(load, allowMissingColumns=True)
+    repaired = with_features(repair_counts(stage(touched, "touched")))
+    table.upsert(repaired.where(f"NOT stored_outcome <=> {_OUTCOME}"))
 
 
 def append_month_and_repair(
@@ -143,9 +129,9 @@ def append_month_and_repair(
     newest_month: datetime.date = NEWEST_MONTH,
 ) -> DataFrame:
     """Load the history into ``<output_dir>/repaired_reports``, then add the newest month."""
-    table = repaired_table(spark, f"{output_dir or new_folder(spark, 'loads')}/repaired_reports")
+    table = repaired_table(spark, f"{output_folder(spark, output_dir, 'loads')}/repaired_reports")
     reports = read_typed_reports(spark, data_dir)
     is_new = f"report_date >= {literal(newest_month)}"
-    load_and_repair(table, reports.where(f"report_date IS NULL OR NOT {is_new}"), "history")
-    load_and_repair(table, reports.where(is_new), f"{newest_month:%Y-%m}")
+    load_and_repair(table, reports.where(f"report_date IS NULL OR NOT {is_new}"))
+    load_and_repair(table, reports.where(is_new))
     return project(table.read(), ["report_id", *schema.CLEAN_COLUMNS])

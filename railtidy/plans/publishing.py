@@ -13,12 +13,12 @@ from railtidy.operators.frames import union_all
 from railtidy.plans.audit import CLEANING_REPORT, publish_report, run_figures
 from railtidy.plans.cleaning import CLEANED_DATASET, start_cleaning, without_traces
 from railtidy.plans.exploration import CHARTS, store_charts
-from railtidy.schema import STATION_THRESHOLD
 from railtidy.session import run_together
+from railtidy.settings import DEFAULTS, Settings
 from railtidy.sources.delimited import Layout
 from railtidy.sources.exports import EXPORT_LAYOUT, land_archived_exports, read_exports
 from railtidy.sources.filesystem import Location, require_apart
-from railtidy.sources.scratch import new_folder, stage, store
+from railtidy.sources.scratch import output_folder, stage, store
 from railtidy.sources.sinks import is_finished, mark_finished, read_written, write_cleaned
 
 OUTPUTS = (CLEANED_DATASET, CLEANING_REPORT, *CHARTS)
@@ -36,7 +36,7 @@ class FolderRun:
     spark: SparkSession
     input_dir: str
     output_dir: str
-    threshold: int = STATION_THRESHOLD
+    settings: Settings = DEFAULTS
     layout: Layout = EXPORT_LAYOUT
 
     def __post_init__(self) -> None:
@@ -49,7 +49,7 @@ class FolderRun:
         """The cleaned records, as stored by ``keep``, and the figures of the run."""
         records = read_exports(self.spark, self.input_dir, self.layout)
         raw = stage(records.drop("file_id"), "records")
-        run = start_cleaning(raw, self.threshold)
+        run = start_cleaning(raw, self.settings)
         traced = keep(run.traced)
         return without_traces(traced), run_figures(raw, run, traced)
 
@@ -64,10 +64,10 @@ class FolderRun:
         return clean
 
     def _identity(self) -> Location:
-        """A mark named after the threshold and a digest of the input files' names and sizes."""
-        files = self.spark.read.format("binaryFile").load(self.input_dir)
-        ((digest,),) = files.selectExpr("bit_xor(xxhash64(_metadata.file_name, length))").collect()
-        return Location(self.spark, self._path(f"{_RUN_STATE}/_RUN_{self.threshold}_{digest}"))
+        """A mark named after the settings and a digest of every input record."""
+        records = read_exports(self.spark, self.input_dir, self.layout).drop("file_id")
+        ((digest,),) = records.selectExpr("sum(xxhash64(to_json(struct(*)))::DECIMAL(28))").collect()
+        return Location(self.spark, self._path(f"{_RUN_STATE}/_RUN_{self.settings.digest}_{digest}"))
 
     def _cleaned_once(self) -> tuple[DataFrame, DataFrame]:
         """The cleaned records and figures in the run's state, which only the first start makes."""
@@ -78,7 +78,7 @@ class FolderRun:
             identity.write_text("")
             mark_finished(self.spark, state)
         elif not identity.exists():
-            raise ValueError(f"{state} belongs to a run with other files or another threshold")
+            raise ValueError(f"{state} belongs to a run with other records or other settings")
         read = self.spark.read.parquet
         return without_traces(read(f"{state}/traced")), read(f"{state}/figures")
 
@@ -125,11 +125,11 @@ def clean_export_files(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    threshold: int = STATION_THRESHOLD,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Clean the archived export files, and write the data set and its audit report."""
-    output_dir = output_dir or new_folder(spark, "delivery")
-    return FolderRun(spark, land_archived_exports(spark, data_dir), output_dir, threshold).clean()
+    output_dir = output_folder(spark, output_dir, "delivery")
+    return FolderRun(spark, land_archived_exports(spark, data_dir), output_dir, settings).clean()
 
 
 def clean_audit_explore(
@@ -137,14 +137,14 @@ def clean_audit_explore(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    threshold: int = STATION_THRESHOLD,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Deliver all eleven outputs for the archived export files, and count their rows.
 
     The run stops once the cleaned data set is complete, and a restart finishes the rest.
     """
-    output_dir = output_dir or new_folder(spark, "delivery")
-    run = FolderRun(spark, land_archived_exports(spark, data_dir), output_dir, threshold)
+    output_dir = output_folder(spark, output_dir, "delivery")
+    run = FolderRun(spark, land_archived_exports(spark, data_dir), output_dir, settings)
     run.deliver([CLEANED_DATASET])
     run.deliver()
     return run.count_outputs()

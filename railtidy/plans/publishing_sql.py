@@ -16,16 +16,19 @@ _FIELDS = ", ".join(
     for place, column in enumerate(RAW_COLUMNS, start=1)
 )
 
-EXPORT_RECORDS = f"""
+NUMBERED_RECORDS = f"""
     WITH records AS (
-            SELECT file_id, unnest(regexp_extract_all(file_text, '{_RECORD}')[2:]) AS record
-            FROM export_files),
+            SELECT file_id, generate_subscripts(found, 1) AS record_no, unnest(found) AS record
+            FROM (SELECT file_id, regexp_extract_all(file_text, '{_RECORD}')[2:] AS found
+                FROM export_files)),
         split AS (
-            SELECT file_id,
+            SELECT file_id, record_no,
                 [{_UNQUOTED} FOR field IN regexp_extract_all(record || ';', '{_FIELD}', 1)]
                     AS fields
             FROM records)
-    SELECT file_id, {_FIELDS} FROM split"""
+    SELECT file_id, record_no, {_FIELDS} FROM split"""
+
+EXPORT_RECORDS = f"SELECT * EXCLUDE (record_no) FROM ({NUMBERED_RECORDS})"
 
 _POOLED = f"SELECT * EXCLUDE (file_id) FROM ({EXPORT_RECORDS})"
 

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
-import datetime
 import logging
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from railtidy import schema
-from railtidy.functions.sql import literal
+from railtidy.functions.sql import literal, quoted
 from railtidy.functions.text import normalized_label
 from railtidy.operators import profiling, validation
-from railtidy.operators.frames import assign, per_column, project, union_all
+from railtidy.operators.frames import (
+    aggregate,
+    assign,
+    constant_rows,
+    per_column,
+    project,
+    union_all,
+)
 from railtidy.operators.ledger import Entry, item_entries, table_entries
 from railtidy.operators.selection import find_columns
 from railtidy.plans.repairs import repair_counts
@@ -23,7 +30,9 @@ from railtidy.plans.standardization import (
     without_comments,
 )
 from railtidy.session import run_together
-from railtidy.sources.scratch import checkpoint, new_folder, store
+from railtidy.settings import DEFAULTS, Settings
+from railtidy.sources.filesystem import Location
+from railtidy.sources.scratch import checkpoint, output_folder, store
 from railtidy.sources.tables import read_raw_reports, read_typed_reports
 
 logger = logging.getLogger(__name__)
@@ -44,12 +53,6 @@ KEY_MEASURES = (
     "pct_rolling_stock",
 )
 
-# Limits of the validity rules. The causes may exceed 100% a little, because each is rounded.
-FIRST_PLAUSIBLE_DATE = datetime.date(2015, 1, 1)
-LAST_PLAUSIBLE_DATE = datetime.date(2026, 12, 31)
-MAX_CAUSE_TOTAL = 105
-SERVICES = ("NATIONAL", "INTERNATIONAL")
-
 # The share of outliers above which a column needs attention.
 ATTENTION_RATE = 0.05
 
@@ -88,14 +91,10 @@ _RULE_TOTALS = (
 )
 
 
-def report_rules(
-    reports: DataFrame,
-    first_date: datetime.date = FIRST_PLAUSIBLE_DATE,
-    last_date: datetime.date = LAST_PLAUSIBLE_DATE,
-) -> list[validation.Rule]:
+def report_rules(reports: DataFrame, settings: Settings = DEFAULTS) -> list[validation.Rule]:
     """The nine rules for reports that have their two rates; eight if they name no causes."""
-    causes = find_columns(reports, prefix=schema.CAUSE_PREFIX)
-    cause_total = validation.check_row_sum("pct_delay_sum_le_105", causes, MAX_CAUSE_TOTAL)
+    limits, causes = settings.limits, find_columns(reports, prefix=schema.CAUSE_PREFIX)
+    cause_total = validation.check_row_sum("pct_delay_sum_le_105", causes, limits.max_cause_total)
     content = find_columns(reports, schema.REPORT_COLUMNS)
     return [
         *(validation.check_range(f"{rate}_in_0_1", rate, 0, 1) for rate in schema.RATES),
@@ -103,63 +102,92 @@ def report_rules(
         validation.check_hierarchy("hierarchy_15min_30min", "gt15", "gt30"),
         validation.check_hierarchy("hierarchy_30min_60min", "gt30", "gt60"),
         *([cause_total] if causes else []),
-        validation.check_date_range("date_range_sane", "report_date", first_date, last_date),
-        validation.check_domain("service_only_2_values", "service", SERVICES),
+        validation.check_date_range(
+            "date_range_sane", "report_date", limits.first_date, limits.last_date
+        ),
+        validation.check_domain("service_only_2_values", "service", limits.services),
         validation.check_no_empty_rows("no_fully_null_rows", content),
     ]
 
 
-def check_reports(reports: DataFrame) -> DataFrame:
-    """Evaluate the rules now, log how many passed, and return one row per rule."""
-    results = checkpoint(validation.validate(reports, report_rules(reports)))
-    outcomes = results.collect()
-    failed = {row.rule_name: row.violations for row in outcomes if not row.passed}
-    logger.log(
-        logging.WARNING if failed else logging.INFO,
-        "%d of %d validity rules passed; offending rows: %s",
-        len(outcomes) - len(failed),
-        len(outcomes),
-        failed or "none",
+def _report_outcome(violations: Mapping[str, int]) -> str:
+    """Log how many rules passed, given the offending rows of each, and return that sentence."""
+    failed = {rule: count for rule, count in violations.items() if count}
+    outcome = (
+        f"{len(violations) - len(failed)} of {len(violations)} validity rules passed; "
+        f"offending rows: {failed or 'none'}"
     )
-    return results
+    logger.log(logging.WARNING if failed else logging.INFO, outcome)
+    return outcome
 
 
 def _measured_columns(reports: DataFrame) -> list[str]:
     return find_columns(reports, numeric=True, exclude=("year", "month"))
 
 
-def _completeness_ledger(reports: DataFrame) -> DataFrame:
-    shares = checkpoint(profiling.completeness(reports))
-    return table_entries(shares.limit(1), [_OVERALL_COMPLETENESS]).union(
+def profile_measures(reports: DataFrame, settings: Settings) -> dict[str, str]:
+    """The aggregates behind completeness, moments and validity, which share one scan."""
+    filled = (f"{literal(c)}, count({quoted(c)})" for c in reports.columns)
+    moments = (
+        f"struct({literal(c)}, {', '.join(profiling.moment_measures(c).values())})"
+        for c in _measured_columns(reports)
+    )
+    offenders = (f"'{r.name}', count_if({r.offends})" for r in report_rules(reports, settings))
+    return {
+        "n_rows": "count(*)",
+        "filled": f"map_entries(map({', '.join(filled)}))",
+        "moments": f"array({', '.join(moments)})",
+        "violations": f"map_entries(map({', '.join(offenders)}))",
+    }
+
+
+def _completeness_ledger(reports: DataFrame, profile: Row) -> DataFrame:
+    spark, n_cells = reports.sparkSession, profile.n_rows * len(profile.filled)
+    overall = constant_rows(spark, "n BIGINT", [(sum(n for _, n in profile.filled),)])
+    overall = assign(overall, {"overall_completeness": f"try_divide(n, {n_cells})"})
+    shares = constant_rows(spark, "column_name STRING, n BIGINT", profile.filled)
+    shares = assign(shares, {"completeness": f"try_divide(n, {profile.n_rows})"})
+    return table_entries(overall, [_OVERALL_COMPLETENESS]).union(
         item_entries(shares, "column_name", reports.columns, [_COLUMN_COMPLETENESS])
     )
 
 
-def _numeric_ledger(reports: DataFrame) -> DataFrame:
+def _moments(reports: DataFrame, profile: Row) -> DataFrame:
+    figures = ", ".join(f"{name} DOUBLE" for name in ("mean", "std", "min_value", "max_value"))
+    columns = f"column_name STRING, n BIGINT, {figures}"
+    return constant_rows(reports.sparkSession, columns, profile.moments).where("n > 0")
+
+
+def _distribution_ledger(reports: DataFrame, profile: Row) -> DataFrame:
+    described = profiling.describe_numeric(reports, KEY_MEASURES, _moments(reports, profile))
+    return item_entries(described, "column_name", KEY_MEASURES, _STATISTICS)
+
+
+def _outlier_ledger(reports: DataFrame, profile: Row) -> DataFrame:
     measured = _measured_columns(reports)
-    moments = checkpoint(profiling.column_moments(reports, measured))
-    described = profiling.describe_numeric(reports, KEY_MEASURES, moments)
-    rates = profiling.zscore_outlier_rates(reports, measured, moments=moments)
-    return item_entries(described, "column_name", KEY_MEASURES, _STATISTICS).union(
-        item_entries(rates, "column_name", measured, [_OUTLIER_RATE])
-    )
+    rates = profiling.zscore_outlier_rates(reports, measured, moments=_moments(reports, profile))
+    return checkpoint(item_entries(rates, "column_name", measured, [_OUTLIER_RATE]))
 
 
-def _validity_ledger(reports: DataFrame) -> DataFrame:
-    results = check_reports(reports)
-    names = [rule.name for rule in report_rules(reports)]
-    return item_entries(results, "rule_name", names, [_RULE_OUTCOME]).union(
+def _validity_ledger(reports: DataFrame, profile: Row) -> DataFrame:
+    spark, violations = reports.sparkSession, dict(profile.violations)
+    _report_outcome(violations)
+    passed = {rule: int(count == 0) for rule, count in violations.items()}
+    results = constant_rows(spark, "rule_name STRING, passed INT", passed.items())
+    return item_entries(results, "rule_name", list(passed), [_RULE_OUTCOME]).union(
         table_entries(validation.tally(results), _RULE_TOTALS)
     )
 
 
-def quality_ledger(reports: DataFrame) -> DataFrame:
+def quality_ledger(reports: DataFrame, profile: Row) -> DataFrame:
     """Completeness, distributions, outliers and validity of reports that have their features.
 
-    The reports are scanned several times, so they should be a stored table.
+    ``profile`` holds their :func:`profile_measures`. Quartiles take two more scans and outliers
+    one, so the reports should be a stored table.
     """
-    parts = (_completeness_ledger, _numeric_ledger, _validity_ledger)
-    return union_all(run_together(reports.sparkSession, [partial(part, reports) for part in parts]))
+    parts = (_completeness_ledger, _distribution_ledger, _outlier_ledger, _validity_ledger)
+    steps = [partial(part, reports, profile) for part in parts]
+    return union_all(run_together(reports.sparkSession, steps))
 
 
 def read_featured_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,10 +195,13 @@ def read_featured_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_features(read_typed_reports(spark, data_dir).drop("report_id"))
 
 
-def quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_audit(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The quality ledger of the typed reports."""
-    ledger = quality_ledger(read_featured_reports(spark, data_dir))
-    return project(ledger, ["category", "metric", "value_num"])
+    reports = read_featured_reports(spark, data_dir)
+    (profile,) = aggregate(reports, [], profile_measures(reports, settings)).collect()
+    return project(quality_ledger(reports, profile), ["category", "metric", "value_num"])
 
 
 def missingness_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,23 +282,40 @@ def zscore_outlier_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign(rates, {"needs_attention": f"outlier_rate > {literal(ATTENTION_RATE)}"})
 
 
-def validity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nine rules on the typed reports, each with its number of offending rows."""
-    results = check_reports(with_rates(read_typed_reports(spark, data_dir)))
+def validity_checks(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """The nine rules on the typed reports, each with its number of offending rows.
+
+    How many passed is logged, and written to ``<output_dir>/validity.txt``.
+    """
+    reports = with_rates(read_typed_reports(spark, data_dir))
+    results = checkpoint(validation.validate(reports, report_rules(reports, settings)))
+    outcome = _report_outcome({row.rule_name: row.violations for row in results.collect()})
+    output_dir = output_folder(spark, output_dir, "validity")
+    Location(spark, f"{output_dir}/validity.txt").write_text(f"{outcome}\n")
     return project(results, ["rule_name", "passed", "violations"])
 
 
 def violations_after_repair(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The rules that reports still break after all repairs, and whether they broke them before.
 
     All repaired reports are stored in ``<output_dir>/repaired_reports``, and the offending ones,
     with the names of their rules, also in ``<output_dir>/reports_for_review``.
     """
-    output_dir = output_dir or new_folder(spark, "violations")
+    output_dir = output_folder(spark, output_dir, "violations")
     reports = with_rates(read_typed_reports(spark, data_dir))
-    offended = validation.offended_rules(report_rules(reports))
+    offended = validation.offended_rules(report_rules(reports, settings))
     before = assign(reports, {"rules_before": offended})
     after = project(
         with_features(repair_counts(before.drop(*schema.RATES))),

@@ -11,21 +11,22 @@ from railtidy.functions.sql import literals
 from railtidy.functions.text import similarity_score
 from railtidy.operators import resolution, similarity
 from railtidy.operators.frames import aggregate, assign, project, union_all
-from railtidy.operators.graph import connected_components, hop_distances
-from railtidy.operators.lookup import shuffled
+from railtidy.operators.graph import connected_components, hop_distances, spanning_links
+from railtidy.operators.lookup import Lookup, shuffled
 from railtidy.operators.profiling import value_counts
 from railtidy.operators.resolution import Resolution
-from railtidy.schema import STATION_KEY_RULES, STATION_KEYWORDS, STATION_THRESHOLD
-from railtidy.sources.scratch import checkpoint, new_folder, store
+from railtidy.schema import STATION_KEYWORDS
+from railtidy.settings import DEFAULTS, Settings
+from railtidy.sources.scratch import checkpoint, output_folder, store
 from railtidy.sources.tables import read_raw_reports, read_table
 
 TIMETABLE_STATIONS = ("gare_origine", "gare_destination", "via_station")
 SWEPT_THRESHOLDS = (75, 80, 85, 90, 95)
 
 
-def resolve_stations(df: DataFrame, threshold: int = STATION_THRESHOLD) -> Resolution:
+def resolve_stations(df: DataFrame, settings: Settings = DEFAULTS) -> Resolution:
     """Find the station columns of any table and merge their spellings."""
-    return Resolution.of_detected(df, STATION_KEYWORDS, STATION_KEY_RULES, threshold)
+    return Resolution.of_detected(df, STATION_KEYWORDS, settings.key_rules, settings.threshold)
 
 
 def clustering_figures(members: DataFrame, threshold: int, n_columns: int) -> DataFrame:
@@ -43,8 +44,8 @@ def _timetable(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "timetable_legs")
 
 
-def _vocabulary_of(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return resolution.pooled_vocabulary(resolution.count_spellings(df, columns), STATION_KEY_RULES)
+def _vocabulary_of(df: DataFrame, columns: Sequence[str], settings: Settings) -> DataFrame:
+    return resolution.pooled_vocabulary(resolution.count_spellings(df, columns), settings.key_rules)
 
 
 def detect_station_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,65 +53,72 @@ def detect_station_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolution.detect_label_columns(_timetable(spark, data_dir), STATION_KEYWORDS)
 
 
-def station_match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_match_keys(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every station spelling of the timetable with the key by which it is compared."""
     spellings = resolution.count_spellings(_timetable(spark, data_dir), TIMETABLE_STATIONS)
-    return resolution.build_match_keys(spellings, STATION_KEY_RULES)
+    return resolution.build_match_keys(spellings, settings.key_rules)
 
 
-def station_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_vocabulary(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How often each key occurs in the timetable's three station columns together."""
-    return _vocabulary_of(_timetable(spark, data_dir), TIMETABLE_STATIONS)
+    return _vocabulary_of(_timetable(spark, data_dir), TIMETABLE_STATIONS, settings)
 
 
 def similar_station_pairs(
-    spark: SparkSession, data_dir: str, *, threshold: int = STATION_THRESHOLD
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """All pairs of keys that are similar enough to be taken for one station."""
-    return similarity.similarity_join(checkpoint(station_vocabulary(spark, data_dir)), threshold)
+    vocabulary = checkpoint(station_vocabulary(spark, data_dir, settings=settings))
+    return similarity.similarity_join(vocabulary, settings.threshold)
 
 
 def approx_similar_station_pairs(
-    spark: SparkSession, data_dir: str, *, threshold: int = STATION_THRESHOLD
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Nearly all similar pairs, with exact scores, for vocabularies too large to search fully."""
-    vocabulary = checkpoint(station_vocabulary(spark, data_dir))
-    return similarity.approximate_similarity_join(vocabulary, threshold)
+    vocabulary = checkpoint(station_vocabulary(spark, data_dir, settings=settings))
+    return similarity.approximate_similarity_join(vocabulary, settings.threshold)
 
 
 def station_clusters(
-    spark: SparkSession, data_dir: str, *, threshold: int = STATION_THRESHOLD
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every key with the cluster that chains of similar pairs put it in, and its name."""
-    members = resolution.cluster_keys(station_vocabulary(spark, data_dir), threshold)
+    vocabulary = station_vocabulary(spark, data_dir, settings=settings)
+    members = resolution.cluster_keys(vocabulary, settings.threshold)
     return resolution.elect_canonical(members).selectExpr(
         "match_key", "freq", "component AS cluster_key", "canonical", "n_keys"
     )
 
 
 def station_cluster_stats(
-    spark: SparkSession, data_dir: str, *, threshold: int = STATION_THRESHOLD
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How many clusters the timetable's keys form, and how many keys were merged away."""
-    members = resolution.cluster_keys(station_vocabulary(spark, data_dir), threshold)
-    return clustering_figures(members, threshold, len(TIMETABLE_STATIONS))
+    vocabulary = station_vocabulary(spark, data_dir, settings=settings)
+    members = resolution.cluster_keys(vocabulary, settings.threshold)
+    return clustering_figures(members, settings.threshold, len(TIMETABLE_STATIONS))
 
 
 def station_merge_listing(
-    spark: SparkSession, data_dir: str, *, threshold: int = STATION_THRESHOLD
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every merge decision: each canonical name with all the spellings that it absorbed."""
     stations = Resolution.of_columns(
-        _timetable(spark, data_dir), TIMETABLE_STATIONS, STATION_KEY_RULES, threshold
+        _timetable(spark, data_dir), TIMETABLE_STATIONS, settings.key_rules, settings.threshold
     )
     return resolution.merge_listing(stations.names.frame)
 
 
 def station_variant_counts(
-    spark: SparkSession, data_dir: str, *, threshold: int = STATION_THRESHOLD
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How many spellings each merged station had: the table behind the chart of the merging."""
-    listing = station_merge_listing(spark, data_dir, threshold=threshold)
+    listing = station_merge_listing(spark, data_dir, settings=settings)
     return value_counts(listing, "canonical").withColumnRenamed("n_rows", "n_variants")
 
 
@@ -119,7 +127,7 @@ def resolve_station_names(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    threshold: int = STATION_THRESHOLD,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The timetable's stations under their canonical names.
 
@@ -127,8 +135,8 @@ def resolve_station_names(
     ``<output_dir>/station_merges``.
     """
     timetable = _timetable(spark, data_dir)
-    stations = resolve_stations(timetable, threshold)
-    output_dir = output_dir or new_folder(spark, "stations")
+    stations = resolve_stations(timetable, settings)
+    output_dir = output_folder(spark, output_dir, "stations")
     store(resolution.merge_listing(stations.names.frame), f"{output_dir}/station_merges")
     return project(stations.rewrite(timetable), ["leg_id", *TIMETABLE_STATIONS])
 
@@ -136,39 +144,40 @@ def resolve_station_names(
 def sweep_thresholds(vocabulary: DataFrame, thresholds: Sequence[int]) -> DataFrame:
     """Pairs, clusters, the largest cluster and the renamed cells at each threshold.
 
-    Pairs are searched once, at the loosest threshold. Each threshold then gets its own copy of the
-    keys in one graph, so that a single search for components serves them all.
+    Pairs are searched once, at the loosest threshold, and stored once, under the strictest that they
+    meet. Each such band is reduced to spanning links. Only those are copied to the looser
+    thresholds, which all have their own copy of the keys in one graph.
     """
     vocabulary = checkpoint(vocabulary)
-    each_threshold = f"explode(array({literals(sorted(set(thresholds)))})) AS threshold"
-
-    def copy_of(key: str) -> str:
-        return f"concat(threshold, ' ', {key})"
-
-    pairs = similarity.similarity_join(vocabulary, min(thresholds)).selectExpr("*", each_threshold)
-    edges = checkpoint(
-        project(
-            pairs.where("score >= threshold"),
-            ["threshold"],
-            {end: copy_of(end) for end in ("key_a", "key_b")},
-        )
-    )
+    listed = f"array({literals(sorted(set(thresholds)))})"
+    each_threshold = f"explode({listed}) AS threshold"
+    ends = ("key_a", "key_b")
+
+    def copy_of(key: str, threshold: str = "threshold") -> str:
+        return f"concat(lpad({threshold}, 3), {key})"
+
+    band = {"band": f"array_max(filter({listed}, threshold -> threshold <= score))"}
+    pairs = checkpoint(project(similarity.similarity_join(vocabulary, min(thresholds)), ends, band))
+    spanning = spanning_links(project(pairs, [], {end: copy_of(end, "band") for end in ends}))
+    shared = spanning.selectExpr("*", each_threshold).where("threshold <= int(left(key_a, 3))")
+    edges = project(shared, [], {end: copy_of(f"substring({end}, 4)") for end in ends})
     nodes = assign(vocabulary.selectExpr("*", each_threshold), {"node": copy_of("match_key")})
     clusters = aggregate(
         connected_components(nodes, edges, "node"),
         ["threshold", "component"],
         {"n_keys": "count(*)", "renamed": "sum(freq) - max(freq)"},
     )
+    bands = aggregate(pairs, ["band"], {"n_pairs": "count(*)"}).selectExpr("*", each_threshold)
     nothing = ("0L AS n_keys", "0L AS renamed")
     tallies = union_all(
         [
-            clusters.selectExpr("threshold", "false AS is_pair", "n_keys", "renamed"),
-            edges.selectExpr("threshold", "true AS is_pair", *nothing),
-            edges.sparkSession.range(1).selectExpr(each_threshold, "false AS is_pair", *nothing),
+            clusters.selectExpr("threshold", "0L AS n_pairs", "n_keys", "renamed"),
+            bands.where("threshold <= band").selectExpr("threshold", "n_pairs", *nothing),
+            pairs.sparkSession.range(1).selectExpr(each_threshold, "0L AS n_pairs", *nothing),
         ]
     )
     figures = {
-        "n_pairs": "count_if(is_pair)",
+        "n_pairs": "sum(n_pairs)",
         "n_clusters": "count_if(n_keys > 0)",
         "largest_cluster": "max(n_keys)",
         "cells_renamed": "sum(renamed)",
@@ -176,9 +185,12 @@ def sweep_thresholds(vocabulary: DataFrame, thresholds: Sequence[int]) -> DataFr
     return aggregate(tallies, ["threshold"], figures)
 
 
-def station_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_threshold_sweep(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """What looser and stricter thresholds would do to the timetable's stations."""
-    return sweep_thresholds(station_vocabulary(spark, data_dir), SWEPT_THRESHOLDS)
+    vocabulary = station_vocabulary(spark, data_dir, settings=settings)
+    return sweep_thresholds(vocabulary, SWEPT_THRESHOLDS)
 
 
 def doubtful_merges(vocabulary: DataFrame, threshold: int) -> DataFrame:
@@ -193,17 +205,19 @@ def doubtful_merges(vocabulary: DataFrame, threshold: int) -> DataFrame:
             {"score": similarity_score("match_key", "canonical")},
         )
     )
-    origins = shuffled(named.selectExpr("match_key AS key_a", "canonical AS origin"))
+    doubtful = named.where(f"score < {threshold}")
+    affected = Lookup.of(doubtful.select("canonical").distinct()).join_to(named, ["canonical"], "semi")
+    origins = shuffled(affected.selectExpr("match_key AS key_a", "canonical AS origin"))
     distances = hop_distances(pairs.drop("score").join(origins, "key_a"))
-    doubtful = shuffled(named.where(f"score < {threshold}"))
-    return doubtful.join(distances.withColumnRenamed("node", "match_key"), "match_key")
+    return shuffled(doubtful).join(distances.withColumnRenamed("node", "match_key"), "match_key")
 
 
 def chained_merge_review(
-    spark: SparkSession, data_dir: str, *, threshold: int = STATION_THRESHOLD
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The timetable's merges that rest only on a chain of other keys, and so deserve a look."""
-    return doubtful_merges(station_vocabulary(spark, data_dir), threshold)
+    vocabulary = station_vocabulary(spark, data_dir, settings=settings)
+    return doubtful_merges(vocabulary, settings.threshold)
 
 
 def closest_known_keys(known: DataFrame, incoming: DataFrame, threshold: int) -> DataFrame:
@@ -231,12 +245,12 @@ def closest_known_keys(known: DataFrame, incoming: DataFrame, threshold: int) ->
 
 
 def match_new_spellings(
-    spark: SparkSession, data_dir: str, *, threshold: int = STATION_THRESHOLD
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Match the feed's new station keys to those of the export, without clustering again."""
     feed = project(read_table(spark, data_dir, "route_month_feed"), ["delivery_id", *schema.ROUTE])
     return closest_known_keys(
-        _vocabulary_of(read_raw_reports(spark, data_dir), schema.ROUTE),
-        _vocabulary_of(feed.distinct(), schema.ROUTE),
-        threshold,
+        _vocabulary_of(read_raw_reports(spark, data_dir), schema.ROUTE, settings),
+        _vocabulary_of(feed.distinct(), schema.ROUTE, settings),
+        settings.threshold,
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from railtidy.plans.standardization_sql import SPACE, each, for_all, strip
 from railtidy.schema import ROUTE
@@ -42,7 +42,7 @@ def _profile(cells: str) -> str:
         FROM ({cells}) GROUP BY column_name HAVING n_distinct > 0"""
 
 
-def _vocabulary(cells: str) -> str:
+def _vocabulary(cells: str, key: Callable[[str], str] = key) -> str:
     return f"""
         SELECT match_key, sum(n)::BIGINT AS freq
         FROM (SELECT {key("spelling")} AS match_key, count(*) AS n FROM ({cells}) GROUP BY spelling)
@@ -79,7 +79,9 @@ def _clusters(threshold: int | str) -> str:
             USING (match_key)"""
 
 
-def resolution(table: str, candidates: Sequence[str], threshold: int) -> str:
+def resolution(
+    table: str, candidates: Sequence[str], threshold: int, key: Callable[[str], str] = key
+) -> str:
     """The common table expressions ``chosen``, ``clusters`` and ``resolved`` for a table."""
     names = each(
         "if('#' IN (FROM chosen), #_names.canonical, #) AS #",
@@ -89,7 +91,7 @@ def resolution(table: str, candidates: Sequence[str], threshold: int) -> str:
     return f"""
         cells AS ({_cells(table, candidates)}),
         chosen AS MATERIALIZED (SELECT column_name FROM ({_profile("FROM cells")}) WHERE selected),
-        {_scoring(_vocabulary("FROM cells SEMI JOIN chosen USING (column_name)"))},
+        {_scoring(_vocabulary("FROM cells SEMI JOIN chosen USING (column_name)", key))},
         clusters AS MATERIALIZED ({_clusters(threshold)}),
         resolved AS (SELECT {table}.* REPLACE ({names}) FROM {table} {joins})"""
 

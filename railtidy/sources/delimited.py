@@ -1,22 +1,21 @@
 """Reading delimited text whose quoted fields may hold line breaks, from files of any size.
 
-Spark reads such a file in a single task, because a line break says nothing until all quotes before
-it are known. That suits a folder of modest files. A large file is instead read as plain lines, in
-blocks, and its records are put together again by counting quotes.
+Spark's CSV reader gives such a file to a single task, because a line break says nothing until all
+quotes before it are known. Here only small files are read whole, and large ones in blocks. Size
+decides the plan and nothing else: both follow the grammar of :mod:`railtidy.sources.records`.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import DataFrame, SparkSession
 
-from railtidy.functions.sql import all_of, literal, literals, quoted
-from railtidy.operators.frames import aggregate, assign, project
-from railtidy.operators.lookup import Lookup
-from railtidy.sources.scratch import stage
+from railtidy.functions.sql import literals
+from railtidy.operators.frames import assign_here, project
+from railtidy.sources.records import records_of_lines, records_of_whole_files, split_fields
 
 # The texts that spreadsheets and data frame libraries write for a missing value.
 NULL_TOKENS = (
@@ -42,124 +41,39 @@ NULL_TOKENS = (
 )
 
 # The largest file that is left to a single task.
-WHOLE_FILE_BYTES = 128 * 1024 * 1024
-
-_CR = literal("\r")
+WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
 
 @dataclass(frozen=True)
 class Layout:
     """Files with a header, LF or CRLF line ends, and quotes that are escaped by doubling.
 
-    ``headers`` maps each column to its expected header. Fields are taken by position, and Spark
-    logs a warning for a file whose header differs.
+    ``headers`` maps each column to its header. Fields are taken by position.
     """
 
     headers: Mapping[str, str]
     sep: str = ";"
     null_tokens: Sequence[str] = NULL_TOKENS
 
-    @property
-    def fields(self) -> list[str]:
-        return [quoted(header) for header in self.headers.values()]
-
-    @property
-    def schema(self) -> str:
-        return ", ".join(f"{field} STRING" for field in self.fields)
-
-
-def _whole_files(
-    reader: DataFrameReader | DataStreamReader, path: str, layout: Layout, which: str = "true"
-) -> DataFrame:
-    # Spark's own detection settles on one line ending per file and rewrites it inside quotes. So
-    # records are cut at LF, and the CR of a CRLF is taken off their last field here.
-    records = reader.csv(
-        path, layout.schema, sep=layout.sep, header=True, escape='"', multiLine=True, lineSep="\n"
-    )
-    first, *others = layout.fields
-    empty_line = all_of([f"{first} <=> {_CR}", *(f"{field} IS NULL" for field in others)])
-    ended = {
-        column: f"if({following} IS NULL, trim(TRAILING {_CR} FROM {field}), {field})"
-        for column, field, following in zip(layout.headers, layout.fields, [*others, "NULL"])
-    }
-    kept = records.where(f"{which} AND NOT {empty_line}")
-    return project(kept, [], {"file_path": "_metadata.file_path", **ended})
-
-
-def _numbered_lines(lines: DataFrame) -> DataFrame:
-    """Add ``is_header``, and ``odd_before``: the file's earlier lines with an odd quote count."""
-    block = ["file_path", "block"]
-    in_file = "PARTITION BY file_path"
-    blocks = project(
-        aggregate(lines, block, {"n": "sum(odd)"}),
-        block,
-        {
-            "odd_before": f"sum(n) OVER ({in_file} ORDER BY block) - n",
-            "unclosed": f"sum(n) OVER ({in_file}) % 2 = 1",
-        },
-    )
-    offsets = Lookup.of(blocks, {"broken_file": "min(file_path) FILTER (WHERE unclosed)"})
-    if offsets.summary.broken_file:
-        raise ValueError(f"A quote in {offsets.summary.broken_file} is never closed")
-    so_far = "OVER (PARTITION BY file_path, block ORDER BY line ROWS UNBOUNDED PRECEDING)"
-    return assign(
-        offsets.join_to(lines, block, "inner"),
-        {
-            "odd_before": f"odd_before + sum(odd) {so_far} - odd",
-            "is_header": f"block = 0 AND count(*) {so_far} = 1",
-        },
-    )
-
-
-def _split_files(text: DataFrame, layout: Layout) -> DataFrame:
-    """The records of files that were read as lines.
-
-    Lines with an odd number of quotes come in pairs: one opens a record that runs over several
-    lines and the next closes it. Every line outside such a pair is a record by itself.
-    """
-    located = text.selectExpr(
-        "_metadata.file_path",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS line",
-        "value",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd""",
-    )
-    # Staging fixes the blocks and line numbers, which a second scan might choose differently.
-    lines = _numbered_lines(stage(located, "lines"))
-    alone = "odd = 0 AND odd_before % 2 = 0"
-    in_order = "sort_array(collect_list(struct(block, line, value))).value"
-    joined_up = aggregate(
-        assign(lines.where(f"NOT ({alone})"), {"pair": "odd_before DIV 2"}),
-        ["file_path", "pair"],
-        {"is_header": "bool_or(is_header)", "value": rf"array_join({in_order}, '\n')"},
-    ).drop("pair")
-    records = project(lines.where(alone), joined_up.columns).union(joined_up)
-
-    options = f"""map('sep', {literal(layout.sep)}, 'escape', '"')"""
-    parsed = f"from_csv(trim(TRAILING {_CR} FROM value), {literal(layout.schema)}, {options})"
-    kept = records.where(f"NOT is_header AND value NOT IN ('', {_CR})")
-    return kept.selectExpr("file_path", f"inline(array({parsed}))")
-
-
-def _with_nulls(records: DataFrame, layout: Layout) -> DataFrame:
-    tokens = literals(layout.null_tokens)
-    cells = (f"if({cell} IN ({tokens}), NULL, {cell})" for cell in map(quoted, layout.headers))
-    return assign(records, dict(zip(layout.headers, cells)))
-
-
-def read_delimited(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """Each record's ``file_path`` and its first fields, by position, as unstripped text.
+
+def verbatim(path: str) -> str:
+    """A file's path in a form that Spark does not take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def read_delimited(spark: SparkSession, paths: str | list[str], layout: Layout) -> DataFrame:
+    """Each record's ``file_path``, its ``position`` there, and its first fields as unstripped text.
 
     Headers and empty lines are skipped, short records padded with nulls and surplus fields ignored.
+    Positions ascend within a file but may have gaps.
     """
     is_large = f"_metadata.file_size > {WHOLE_FILE_BYTES}"
-    records = _whole_files(spark.read, path, layout, f"NOT {is_large}")
-    large_files = spark.read.text(path, lineSep="\n").where(is_large)
+    small_files = spark.read.text(paths, wholetext=True).where(f"NOT {is_large}")
+    records = records_of_whole_files(small_files, layout.sep)
+    large_files = spark.read.text(paths, lineSep="\n").where(is_large)
     if not large_files.isEmpty():
-        records = records.union(_split_files(large_files, layout))
-    return _with_nulls(records, layout)
-
-
-def stream_delimited(reader: DataStreamReader, path: str, layout: Layout) -> DataFrame:
-    """Like :func:`read_delimited`, for files as they arrive. Here each file is one task."""
-    return _with_nulls(_whole_files(reader, path, layout), layout)
+        records = records.union(records_of_lines(large_files, layout.sep))
+    missing = f"cell -> if(cell IN ({literals(layout.null_tokens)}), NULL, cell)"
+    cells = f"transform({split_fields('record', layout.sep)}, {missing})"
+    columns = {column: f"get(_cells, {place})" for place, column in enumerate(layout.headers)}
+    return project(assign_here(records, "_cells", cells), ["file_path", "position"], columns)

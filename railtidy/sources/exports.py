@@ -9,11 +9,10 @@ from dataclasses import replace
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 
 from railtidy.functions.sql import literal
 from railtidy.schema import CAUSE_HEADER, CAUSE_PREFIX, EXPORT_HEADERS
-from railtidy.sources.delimited import Layout, read_delimited, stream_delimited
+from railtidy.sources.delimited import Layout, read_delimited
 from railtidy.sources.filesystem import Location
 from railtidy.sources.scratch import new_folder
 from railtidy.sources.tables import read_table
@@ -23,11 +22,6 @@ EXPORT_LAYOUT = Layout(EXPORT_HEADERS, sep=";")
 _FILE_NUMBER = literal(r"[_/](-?[0-9]+)\.csv$")
 
 
-def _with_file_id(records: DataFrame) -> DataFrame:
-    file_id = f"try_cast(regexp_extract(file_path, {_FILE_NUMBER}, 1) AS BIGINT)"
-    return records.selectExpr(f"{file_id} AS file_id", "* EXCEPT (file_path)")
-
-
 def _column_name(header: str) -> str:
     """The usual name for a known header; for another, its words joined by underscores."""
     known = {text: column for column, text in EXPORT_HEADERS.items()}
@@ -44,14 +38,20 @@ def layout_from_header(spark: SparkSession, folder: str) -> Layout:
     return replace(EXPORT_LAYOUT, headers=columns)
 
 
-def read_exports(spark: SparkSession, folder: str, layout: Layout = EXPORT_LAYOUT) -> DataFrame:
-    """The report columns of a folder of exports, after the ``file_id`` in each file's name."""
-    return _with_file_id(read_delimited(spark, folder, layout))
+def read_placed_exports(
+    spark: SparkSession, paths: str | list[str], layout: Layout = EXPORT_LAYOUT
+) -> DataFrame:
+    """Each record's ``file_id``, from its file's name, its ``position`` there and its columns."""
+    file_id = f"try_cast(regexp_extract(file_path, {_FILE_NUMBER}, 1) AS BIGINT)"
+    records = read_delimited(spark, paths, layout)
+    return records.selectExpr(f"{file_id} AS file_id", "* EXCEPT (file_path)")
 
 
-def watch_exports(reader: DataStreamReader, folder: str) -> DataFrame:
-    """The rows of :func:`read_exports` as a stream."""
-    return _with_file_id(stream_delimited(reader, folder, EXPORT_LAYOUT))
+def read_exports(
+    spark: SparkSession, paths: str | list[str], layout: Layout = EXPORT_LAYOUT
+) -> DataFrame:
+    """The ``file_id`` and report columns of a folder of exports, or of a list of them."""
+    return read_placed_exports(spark, paths, layout).drop("position")
 
 
 def land_files(files: DataFrame, folder: str) -> None:

@@ -25,8 +25,9 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def size(self) -> int:
-        return self._system.getFileStatus(self._path).getLen()
+    def count_entries(self) -> int:
+        """How many files and folders this folder has; 0 if it does not exist."""
+        return len(self._system.listStatus(self._path)) if self.exists() else 0
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)

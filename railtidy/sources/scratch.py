@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from railtidy.sources.filesystem import Location
 
+logger = logging.getLogger(__name__)
+
 
 def _default_folder(spark: SparkSession) -> str:
     """Hadoop's scratch folder on the session's default file system, if all executors share that."""
@@ -33,6 +36,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/railtidy-{label}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, given: str | None, label: str) -> str:
+    """The folder that the caller gave, or else a new one in the shared folder, which is logged."""
+    if given:
+        return given
+    folder = new_folder(spark, label)
+    logger.warning("No output folder was given; the outputs will stay in %s", folder)
+    return folder
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute a narrow frame once and cut its lineage."""
     shared_folder(df.sparkSession)

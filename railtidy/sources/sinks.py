@@ -22,15 +22,10 @@ _CSV = {
 _UNUSED_TEXT = "\0no value\0"
 
 
-def write_cleaned(df: DataFrame, path: str, headers: Mapping[str, str] | None = None) -> DataFrame:
-    """Replace ``path`` with the table as CSV part files, and return the written rows.
-
-    ``headers`` gives columns other names in the files.
-    """
+def write_cleaned(df: DataFrame, path: str, headers: Mapping[str, str] | None = None) -> None:
+    """Replace ``path`` with the table as CSV part files. ``headers`` renames columns there."""
     named = df.toDF(*(headers.get(c, c) for c in df.columns)) if headers else df
     named.write.csv(path, mode="overwrite", **_CSV)
-    written = read_written(df.sparkSession, path, named.schema)
-    return written.toDF(*df.columns) if headers else written
 
 
 def write_audit(report: DataFrame, path: str) -> None:

@@ -15,7 +15,7 @@ from railtidy.operators.frames import project
 _DECLARED = {
     "route_months": f"report_id BIGINT, {schema.REPORT_SCHEMA}",
     "route_month_feed": schema.FEED_SCHEMA,
-    "export_files": "file_id BIGINT, file_text STRING",
+    "export_files": "file_id BIGINT, delivered_at TIMESTAMP_NTZ, file_text STRING",
     "audit_runs": "run_id BIGINT, dataset_name STRING, finished_at TIMESTAMP_NTZ",
     "audit_entries": (
         "run_id BIGINT, entry_no INT, metric STRING, metric_value STRING, category STRING"

@@ -9,8 +9,9 @@ from railtidy import schema
 from railtidy.functions.sql import all_present
 from railtidy.operators.frames import aggregate
 from railtidy.operators.profiling import null_total
-from railtidy.sources.exports import land_archived_exports, watch_exports
-from railtidy.sources.scratch import new_folder
+from railtidy.sources.delimited import verbatim
+from railtidy.sources.exports import land_archived_exports, read_exports
+from railtidy.sources.scratch import output_folder
 from railtidy.streaming import runner
 from railtidy.streaming.runner import CATCH_UP, Trigger
 
@@ -22,19 +23,23 @@ _QUALITY = {
 
 
 def start_file_intake(
-    records: DataFrame, folder: str, trigger: Trigger = CATCH_UP
+    spark: SparkSession, inbox: str, folder: str, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
     """Append the records to ``<folder>/raw_reports`` and a line per file to ``file_quality``.
 
-    A file is never divided between batches, so its line needs no state.
+    The stream only names the new files of ``inbox``, and the batch reader takes them in, so a large
+    file is shared among many tasks. No file is divided between batches, so its line needs no state.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        stored = runner.append_batch(batch, f"{folder}/raw_reports", batch_id)
+        # Spark lists a batch's files several times if a name among them looks like a pattern.
+        paths = [verbatim(row.path) for row in batch.distinct().collect()]
+        records = read_exports(batch.sparkSession, paths)
+        stored = runner.append_batch(records, f"{folder}/raw_reports", batch_id)
         quality = aggregate(stored, ["file_id"], _QUALITY)
         runner.append_batch(quality, f"{folder}/file_quality", batch_id)
 
-    return runner.start_query(records, folder, write, trigger)
+    return runner.start_query(runner.arriving_files(spark, inbox), folder, write, trigger)
 
 
 def read_file_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +51,7 @@ def stream_export_files(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Land the archived files in ``<output_dir>/inbox``, take them in and list their quality."""
-    folder = output_dir or new_folder(spark, "intake")
+    folder = output_folder(spark, output_dir, "intake")
     inbox = land_archived_exports(spark, data_dir, f"{folder}/inbox")
-    start_file_intake(watch_exports(runner.file_reader(spark), inbox), folder).awaitTermination()
+    start_file_intake(spark, inbox, folder).awaitTermination()
     return read_file_quality(spark, folder)

@@ -7,29 +7,29 @@ spread over the state store by its hash.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from railtidy import schema
+from railtidy.functions.sql import literals
 from railtidy.functions.text import match_key
 from railtidy.operators.frames import aggregate, assign, assign_here, project, stack
-from railtidy.operators.lookup import shuffled
 from railtidy.operators.selection import drop_repeated_ids
 from railtidy.operators.trends import add_baseline, monthly_means
 from railtidy.operators.validation import validate
 from railtidy.plans import feed
 from railtidy.plans.quality import report_rules
 from railtidy.plans.standardization import with_rates, without_comments
-from railtidy.sources.partitioned import PartitionedTable
-from railtidy.sources.scratch import new_folder
+from railtidy.settings import DEFAULTS, Settings
+from railtidy.sources.keyed import KeyedTable
+from railtidy.sources.scratch import output_folder
 from railtidy.sources.tables import table_path
 from railtidy.streaming import runner
 from railtidy.streaming.runner import CATCH_UP, Trigger
 
-VOCABULARY_BUCKETS = 16
-
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``route_month_feed`` as a stream."""
@@ -42,15 +42,9 @@ def _once_each(deliveries: DataFrame) -> DataFrame:
     return drop_repeated_ids(deliveries, "delivery_id")
 
 
-def _upsert_into(table: PartitionedTable, key: Sequence[str]) -> Callable[[DataFrame, int], None]:
+def _upsert_into(table: KeyedTable) -> Callable[[DataFrame, int], None]:
     """A writer for running totals. They are absolute, so writing them twice does no harm."""
-
-    def write(batch: DataFrame, _: int) -> None:
-        with runner.cached(batch) as totals:
-            kept = table.read_partitions_of(totals).join(shuffled(totals), list(key), "anti")
-            table.replace_partitions(totals.unionByName(kept))
-
-    return write
+    return lambda totals, _: table.upsert(totals)
 
 
 def start_standardizing(
@@ -66,36 +60,31 @@ def start_standardizing(
     return runner.start_query(_once_each(stream), folder, write, trigger)
 
 
-def latest_table(spark: SparkSession, folder: str) -> PartitionedTable:
-    """The newest delivery of each route and month."""
-    columns = f"{feed.DELIVERY_SCHEMA}, report_month DATE"
-    return PartitionedTable(spark, f"{folder}/latest_reports", columns, "report_month")
+def _newest_table(spark: SparkSession, path: str, columns: str) -> KeyedTable:
+    return KeyedTable(spark, path, columns, feed.ROUTE_MONTH, feed.RECENCY)
 
 
-def _keep_newest(table: PartitionedTable, deliveries: DataFrame) -> None:
-    """Let deliveries compete with the stored winners of their months. Repeats and replays tie."""
-    rivals = deliveries.unionByName(table.read_partitions_of(deliveries))
-    table.replace_partitions(feed.newest_deliveries(rivals))
+def latest_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The newest delivery of each route and month."""
+    columns = f"{feed.DELIVERY_SCHEMA}, report_month DATE"
+    return _newest_table(spark, f"{folder}/latest_reports", columns)
 
 
 def start_latest_reports(
     stream: DataFrame, folder: str, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
-    """Keep :func:`latest_table` current. The table is all the state that this needs."""
+    """Keep :func:`latest_table` current. This needs no state, since repeats and replays tie."""
     table = latest_table(stream.sparkSession, folder)
-
-    def write(batch: DataFrame, _: int) -> None:
-        with runner.cached(batch) as deliveries:
-            _keep_newest(table, deliveries)
-
     cleaned = feed.with_report_month(feed.usable_deliveries(stream))
-    return runner.start_query(cleaned, folder, write, trigger)
+    return runner.start_query(
+        cleaned, folder, lambda batch, _: table.upsert(feed.newest_deliveries(batch)), trigger
+    )
 
 
-def trend_table(spark: SparkSession, folder: str) -> PartitionedTable:
+def trend_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The number and mean arrival delay of each month's newest deliveries."""
-    columns = "month DATE, n_rows BIGINT, n_values BIGINT, mean DOUBLE, year INT"
-    return PartitionedTable(spark, f"{folder}/monthly_trend", columns, "year")
+    columns = "month DATE, n_rows BIGINT, n_values BIGINT, mean DOUBLE"
+    return KeyedTable(spark, f"{folder}/monthly_trend", columns, ["month"])
 
 
 def start_monthly_trend(
@@ -111,59 +100,57 @@ def start_monthly_trend(
         feed.with_report_month(feed.usable_deliveries(stream)),
         [*feed.DELIVERY, *feed.ROUTE_MONTH, schema.ARRIVAL_DELAY],
     )
-    winners = PartitionedTable(spark, f"{folder}/winners", delays.schema.toDDL(), "report_month")
-    update_trend = _upsert_into(trend_table(spark, folder), ["month"])
+    winners = _newest_table(spark, f"{folder}/winners", delays.schema.toDDL())
+    trend = trend_table(spark, folder)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, _: int) -> None:
         with runner.cached(batch) as deliveries:
-            _keep_newest(winners, deliveries)
-            revised = winners.read_partitions_of(deliveries)
-        months = monthly_means(revised, "report_month", schema.ARRIVAL_DELAY)
-        update_trend(assign(months, {"year": "year(month)"}), batch_id)
+            winners.upsert(feed.newest_deliveries(deliveries))
+            months = [month for (month,) in deliveries.select("report_month").distinct().collect()]
+        if months:
+            revised = winners.read().where(f"report_month IN ({literals(months)})")
+            trend.upsert(monthly_means(revised, "report_month", schema.ARRIVAL_DELAY))
 
     return runner.start_query(delays, folder, write, trigger)
 
 
-def quality_table(spark: SparkSession, folder: str) -> PartitionedTable:
+def quality_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The result of each validity rule for each day of receipt."""
-    columns = (
-        "received_day DATE, n_rows BIGINT, rule_name STRING, violations BIGINT, passed INT, "
-        "year INT"
-    )
-    return PartitionedTable(spark, f"{folder}/daily_quality", columns, "year")
+    columns = "received_day DATE, n_rows BIGINT, rule_name STRING, violations BIGINT, passed INT"
+    return KeyedTable(spark, f"{folder}/daily_quality", columns, ["received_day", "rule_name"])
 
 
 def start_quality_monitor(
-    stream: DataFrame, folder: str, trigger: Trigger = CATCH_UP
+    stream: DataFrame, folder: str, trigger: Trigger = CATCH_UP, settings: Settings = DEFAULTS
 ) -> StreamingQuery:
     """Keep :func:`quality_table` current. A late delivery counts for the day that it carries."""
     deliveries = with_rates(feed.usable_deliveries(_once_each(without_comments(stream))))
     dated = assign(deliveries, {"received_day": "date(received_at)"})
-    results = validate(dated, report_rules(dated), ["received_day"])
-    by_year = assign(results, {"year": "year(received_day)"})
-    write = _upsert_into(quality_table(stream.sparkSession, folder), ["received_day"])
-    return runner.start_query(by_year, folder, write, trigger)
+    results = validate(dated, report_rules(dated, settings), ["received_day"])
+    write = _upsert_into(quality_table(stream.sparkSession, folder))
+    return runner.start_query(results, folder, write, trigger)
 
 
-def vocabulary_table(spark: SparkSession, folder: str) -> PartitionedTable:
+def vocabulary_table(spark: SparkSession, folder: str) -> KeyedTable:
     """Each station key with its frequency and the days of its first and last delivery."""
-    columns = "match_key STRING, freq BIGINT, first_day DATE, last_day DATE, bucket INT"
-    return PartitionedTable(spark, f"{folder}/vocabulary", columns, "bucket")
+    columns = "match_key STRING, freq BIGINT, first_day DATE, last_day DATE"
+    return KeyedTable(spark, f"{folder}/vocabulary", columns, ["match_key"])
 
 
-def start_vocabulary(stream: DataFrame, folder: str, trigger: Trigger = CATCH_UP) -> StreamingQuery:
+def start_vocabulary(
+    stream: DataFrame, folder: str, trigger: Trigger = CATCH_UP, settings: Settings = DEFAULTS
+) -> StreamingQuery:
     """Keep :func:`vocabulary_table` current. Unusable deliveries show spellings too, and count."""
     dated = project(stream, ["delivery_id", *schema.ROUTE], {"day": "date(received_at)"})
     cells = stack(_once_each(dated), schema.ROUTE, keep=["day"])
-    keys = assign_here(cells, "match_key", match_key("value", schema.STATION_KEY_RULES))
+    keys = assign_here(cells, "match_key", match_key("value", settings.key_rules))
     totals = aggregate(
         keys.where("match_key IS NOT NULL"),
         ["match_key"],
         {"freq": "count(*)", "first_day": "min(day)", "last_day": "max(day)"},
     )
-    bucketed = assign(totals, {"bucket": f"pmod(hash(match_key), {VOCABULARY_BUCKETS})"})
-    write = _upsert_into(vocabulary_table(stream.sparkSession, folder), ["match_key"])
-    return runner.start_query(bucketed, folder, write, trigger)
+    write = _upsert_into(vocabulary_table(stream.sparkSession, folder))
+    return runner.start_query(totals, folder, write, trigger)
 
 
 def _catch_up(
@@ -173,7 +160,7 @@ def _catch_up(
     output_dir: str | None,
 ) -> str:
     """Run a query over all of the feed that it has not seen yet, and return its folder."""
-    folder = output_dir or new_folder(spark, "stream")
+    folder = output_folder(spark, output_dir, "stream")
     start(read_feed(spark, data_dir), folder).awaitTermination()
     return folder
 
@@ -207,10 +194,14 @@ def stream_monthly_trend(
 
 
 def stream_quality_monitor(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The nine validity rules on the incoming reports, day by day of receipt."""
-    folder = _catch_up(start_quality_monitor, spark, data_dir, output_dir)
+    folder = _catch_up(partial(start_quality_monitor, settings=settings), spark, data_dir, output_dir)
     results = quality_table(spark, folder).read()
     return results.selectExpr(
         "received_day", "rule_name", "n_rows AS n_reports", "violations", "passed"
@@ -218,8 +209,12 @@ def stream_quality_monitor(
 
 
 def stream_station_vocabulary(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The feed's station keys, which shows when each new spelling first appeared."""
-    folder = _catch_up(start_vocabulary, spark, data_dir, output_dir)
-    return vocabulary_table(spark, folder).read().drop("bucket")
+    folder = _catch_up(partial(start_vocabulary, settings=settings), spark, data_dir, output_dir)
+    return vocabulary_table(spark, folder).read()

@@ -21,6 +21,10 @@ CATCH_UP: Trigger = {"availableNow": True}
 
 # A backlog is taken in steps of this size, which bounds what any one task or key has to handle.
 BATCH_BYTES = 8 * 1024**3
+BATCH_FILES = 10_000
+
+# By default Spark would skip a file that is a week older than the newest.
+_ANY_AGE = "36500d"
 
 # State grows with the feed, so it is kept on disk and each batch stores only its changes.
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -34,11 +38,15 @@ _STARTING = threading.Lock()
 
 
 def file_reader(spark: SparkSession) -> DataStreamReader:
-    """A reader for a watched folder, with batches of bounded size.
+    """A reader for a watched folder, with batches of bounded size."""
+    return spark.readStream.options(maxBytesPerTrigger=BATCH_BYTES, maxFileAge=_ANY_AGE)
+
 
-    By default Spark would skip a file that is a week older than the newest.
-    """
-    return spark.readStream.options(maxBytesPerTrigger=BATCH_BYTES, maxFileAge="36500d")
+def arriving_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the ``path`` of each new file, at most ``BATCH_FILES`` at a time. None is read."""
+    reader = spark.readStream.options(maxFilesPerTrigger=BATCH_FILES, maxFileAge=_ANY_AGE)
+    columns = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+    return reader.load(folder, "binaryFile", columns).select("path")
 
 
 @contextmanager
