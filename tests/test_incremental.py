@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
+
 from railtidy import schema
 from railtidy.plans import incremental, incremental_sql
 from railtidy.sources.tables import read_typed_reports
@@ -11,8 +13,8 @@ from tests.support import assert_matches_sql, frame
 def test_any_split_and_a_repeated_load_give_the_same_table(spark, tiny_tables, tmp_path):
     table = incremental.repaired_table(spark, str(tmp_path))
     reports = read_typed_reports(spark, tiny_tables)
-    for name, remainder in (("a", 0), ("b", 1), ("c", 2), ("again", 1)):
-        incremental.load_and_repair(table, reports.where(f"report_id % 3 = {remainder}"), name)
+    for remainder in (0, 1, 2, 1):
+        incremental.load_and_repair(table, reports.where(f"report_id % 3 = {remainder}"))
     stored = table.read().select("report_id", *schema.CLEAN_COLUMNS)
     assert_matches_sql(stored, incremental_sql.REPORTS_REPAIRED_AT_ONCE, tiny_tables)
 
@@ -20,18 +22,19 @@ def test_any_split_and_a_repeated_load_give_the_same_table(spark, tiny_tables, t
 def test_repairs_follow_new_and_restated_reports(spark, tmp_path):
     table = incremental.repaired_table(spark, str(tmp_path))
 
-    def load(name, *reports):
+    def load(*reports):
         columns = ("report_id", "dep_station", "arr_station", "cancelled")
         rows = [dict(zip(columns, report)) for report in reports]
         typed = frame(spark, f"report_id BIGINT, {schema.REPORT_SCHEMA}", rows)
-        incremental.load_and_repair(table, typed, name)
+        incremental.load_and_repair(table, typed)
         return sorted((row.report_id, row.cancelled) for row in table.read().collect())
 
-    assert load("first", (1, "A", "B", -1), (2, "A", "B", 10)) == [(1, 10), (2, 10)]
-    sound_files = set((tmp_path / "data/segment=load-first").iterdir())
-    assert load("second", (3, "A", "B", 20)) == [(1, 15), (2, 10), (3, 20)]
-    assert set((tmp_path / "data/segment=load-first").iterdir()) == sound_files
-    assert load("moved", (2, "A", "C", 10)) == [(1, 20), (2, 10), (3, 20)]
+    assert load((1, "A", "B", -1), (2, "A", "B", 10)) == [(1, 10), (2, 10)]
+    assert load((3, "A", "B", 20)) == [(1, 15), (2, 10), (3, 20)]
+    assert load((2, "A", "C", 10)) == [(1, 20), (2, 10), (3, 20)]
+    assert load((4, "A", "B", 20)) == [(1, 20), (2, 10), (3, 20), (4, 20)]
+    written = [pq.read_table(tmp_path / f"v{n}")["report_id"].to_pylist() for n in range(4)]
+    assert list(map(sorted, written)) == [[1, 2], [1, 3], [1, 2], [4]]
 
 
 def test_merging_twice_changes_nothing(spark, tiny_tables, tmp_path):

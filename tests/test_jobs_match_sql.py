@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -13,11 +13,15 @@ from railtidy.plans import (
     audit_sql,
     cleaning,
     cleaning_sql,
+    dashboard,
+    dashboard_sql,
     exploration,
     exploration_sql,
     feed_sql,
     incremental,
     incremental_sql,
+    provenance,
+    provenance_sql,
     publishing,
     publishing_sql,
     quality,
@@ -29,7 +33,6 @@ from railtidy.plans import (
     stations,
     stations_sql,
 )
-from railtidy.session import run_together
 from railtidy.streaming import files, files_sql, reports, reports_sql
 from tests.support import assert_matches_sql
 
@@ -37,6 +40,7 @@ JOBS_AND_SQL = [
     (publishing.clean_export_files, publishing_sql.CLEANED_EXPORTS),
     (publishing.clean_audit_explore, publishing_sql.OUTPUT_SIZES),
     (publishing.read_export_files, publishing_sql.EXPORT_RECORDS),
+    (provenance.trace_export_records, provenance_sql.RECORD_FATES),
     (cleaning.clean_route_months, cleaning_sql.CLEANED_REPORTS),
     (cleaning.rerun_stricter_threshold, cleaning_sql.STRICTLY_CLEANED_REPORTS),
     (cleaning.worst_stations_from_raw, cleaning_sql.WORST_STATIONS),
@@ -45,6 +49,7 @@ JOBS_AND_SQL = [
     (audit.retention_funnel, audit_sql.RETENTION_FUNNEL),
     (audit.cleaning_run_summary, audit_sql.RUN_SUMMARY),
     (audit.compare_dataset_versions, audit_sql.LEDGERS_SIDE_BY_SIDE),
+    (audit.clean_with_settings, audit_sql.REGIONALLY_CLEANED_REPORTS),
     (standardization.deduplicate_reports, standardization_sql.DISTINCT_REPORTS),
     (standardization.require_identifiers, standardization_sql.IDENTIFIED_REPORTS),
     (standardization.parse_mixed_dates, standardization_sql.DATE_READINGS),
@@ -101,8 +106,10 @@ JOBS_AND_SQL = [
     (exploration.delay_category_shares, exploration_sql.SEVERITY_SHARES),
     (exploration.measure_correlations, exploration_sql.CORRELATION_MATRIX),
     (exploration.cancellation_by_service, exploration_sql.CANCELLATION_BOXES),
+    (exploration.grouped_box_outliers, exploration_sql.GROUPED_OUTLIERS),
     (exploration.crisis_periods, exploration_sql.CRISIS_PERIODS),
     (exploration.delay_cause_drivers, exploration_sql.RANKED_CAUSES),
+    (dashboard.dashboard_summary, dashboard_sql.DASHBOARD_CUBE),
     (files.stream_export_files, files_sql.FILE_QUALITY),
     (reports.stream_standardize_feed, reports_sql.STANDARDIZED_DELIVERIES),
     (reports.stream_latest_reports, feed_sql.NEWEST_DELIVERIES),
@@ -112,12 +119,29 @@ JOBS_AND_SQL = [
 ]
 
 
-@pytest.mark.parametrize(("job", "sql"), JOBS_AND_SQL, ids=[j.__name__ for j, _ in JOBS_AND_SQL])
-def test_job_matches_sql(spark, tables, awkward_tables, empty_tables, job, sql):
-    def check(data_dir):
+@pytest.fixture(scope="module")
+def comparisons(request, spark, tables, awkward_tables, empty_tables):
+    """The comparisons of all selected jobs, run side by side because one leaves most cores idle."""
+
+    def compare(job, sql, data_dir):
         assert_matches_sql(job(spark, data_dir), sql, data_dir)
 
-    run_together(spark, [partial(check, each) for each in (tables, awkward_tables, empty_tables)])
+    selected = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    pool = ThreadPoolExecutor(8)
+    yield {
+        case["job"]: [
+            pool.submit(compare, case["job"], case["sql"], data_dir)
+            for data_dir in (tables, awkward_tables, empty_tables)
+        ]
+        for case in (item.callspec.params for item in selected)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("job", "sql"), JOBS_AND_SQL, ids=[j.__name__ for j, _ in JOBS_AND_SQL])
+def test_job_matches_sql(comparisons, job, sql):
+    for comparison in comparisons[job]:
+        comparison.result()
 
 
 def test_audit_report_matches_sql(spark, any_tables):

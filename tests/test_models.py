@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from railtidy import schema
@@ -125,11 +126,21 @@ def test_without_training_rows_there_is_no_result(spark, empty_tables, job):
 
 
 @pytest.mark.parametrize("job", MODEL_JOBS)
-def test_one_bare_training_row_is_enough(spark, empty_tables, tmp_path, job):
+def test_one_bare_row_is_enough_to_train(spark, empty_tables, tmp_path, job):
     rows = [
         {"report_id": 1, "report_date": pd.Timestamp("2020-01-01").date(), "arr_all": 0.0},
         {"report_id": 2, "report_date": pd.Timestamp("2025-01-01").date(), "arr_all": 9.0},
     ]
     rows[1] |= {"dep_station": "A", "arr_station": "B", "journey_time": 1e300}
     table = pa.Table.from_pylist(rows, read_rows(empty_tables, "route_months").schema)
-    assert job(spark, write_rows(tmp_path, "route_months", table)).collect()
+    result = job(spark, write_rows(tmp_path, "route_months", table)).collect()
+    # With nothing left to validate on, no model may be called the best.
+    assert bool(result) == (job is not comparison.select_and_explain_delay_model)
+
+
+def test_candidates_are_ranked_on_the_months_that_exist(spark, tiny_tables, tmp_path):
+    reports = read_rows(tiny_tables, "route_months")
+    gapped = reports.filter(pc.not_equal(pc.year(reports["report_date"]), 2024))
+    data_dir = write_rows(tmp_path, "route_months", gapped)
+    ranking = comparison.select_and_explain_delay_model(spark, data_dir).collect()
+    assert ranking and all(row.validation_mae > 0 for row in ranking)

@@ -6,9 +6,10 @@ import re
 
 import pytest
 
+from railtidy.operators import repair
 from railtidy.plans import exploration, feed, quality, repairs, standardization, stations
 from railtidy.sources.exports import read_exports
-from railtidy.sources.tables import read_table
+from railtidy.sources.tables import read_table, read_typed_reports
 
 # The JVM never compiles a longer method, and interprets it several times more slowly.
 JIT_LIMIT = 8000
@@ -58,9 +59,35 @@ def test_a_ranking_reads_two_columns_and_sorts_no_table(spark, tiny_tables, plan
     assert "TakeOrderedAndProject" in plan
 
 
-def test_all_twelve_repairs_share_one_shuffle_and_one_sort(spark, tiny_tables, plan_of):
-    plan = plan_of(repairs.repair_cell_log(spark, tiny_tables))
-    assert (plan.count("Exchange"), plan.count("Sort ["), plan.count("Window [")) == (1, 1, 3)
+def test_repairs_neither_shuffle_nor_sort_the_table(spark, tiny_tables, plan_of):
+    plan = plan_of(repairs.repair_counts(read_typed_reports(spark, tiny_tables)))
+    assert plan.count("BroadcastHashJoin") == 1 and not re.search(r" Exchange |Sort \[", plan)
+
+
+def counting_passes(df):
+    """The same rows, and an accumulator of how often they are read."""
+    passes = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        passes.add(1)
+        yield from batches
+
+    return df.coalesce(1).mapInArrow(count, df.schema), passes
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_hot_routes_cost_three_passes_even_without_a_broadcast(spark, tiny_tables, monkeypatch):
+    monkeypatch.setattr(repair, "WINDOW_ROWS", 40)
+    reports, passes = counting_passes(read_typed_reports(spark, tiny_tables, ["gt15", "gt30"]))
+    repairs.repair_counts(reports).collect()
+    assert passes.value == 3
+
+
+def test_a_quality_audit_takes_four_passes(spark, tiny_tables, monkeypatch):
+    reports, passes = counting_passes(quality.read_featured_reports(spark, tiny_tables))
+    monkeypatch.setattr(quality, "read_featured_reports", lambda *_: reports)
+    quality.quality_audit(spark, tiny_tables).collect()
+    assert passes.value == 4
 
 
 def test_keys_are_built_for_spellings_and_not_for_rows(spark, tiny_tables, plan_of):

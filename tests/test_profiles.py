@@ -63,7 +63,7 @@ def test_only_the_date_rule_fails_on_null(spark):
 
 def test_failed_rules_are_logged_and_the_cause_rule_needs_causes(spark, tables, caplog):
     reports = quality.read_featured_reports(spark, tables).drop(*schema.CAUSES)
-    assert quality.check_reports(reports).count() == 8
+    assert validation.validate(reports, quality.report_rules(reports)).count() == 8
     assert "of 8 validity rules passed" in caplog.text
 
 

@@ -13,6 +13,7 @@ import pytest
 from railtidy import cli, schema
 from railtidy.jobs import JOBS
 from railtidy.plans import audit, cleaning, cleaning_sql, publishing, publishing_sql
+from railtidy.settings import Settings
 from railtidy.sources.exports import land_archived_exports
 from tests.support import assert_matches_sql, assert_same_rows, read_rows, run_sql, write_rows
 
@@ -82,7 +83,9 @@ def test_an_unreadable_date_in_a_dropped_row_does_no_harm(spark, tiny_tables):
     assert len(cleaning.usable_reports(spoiled).collect()) == cleaning.usable_reports(raw).count()
 
 
-def test_a_restart_keeps_finished_outputs_and_redoes_the_rest(spark, inbox, tiny_tables, tmp_path):
+def test_a_restart_keeps_finished_outputs_and_redoes_the_rest(
+    spark, inbox, tiny_tables, tmp_path, tmp_path_factory
+):
     folder = str(tmp_path)
     run = publishing.FolderRun(spark, inbox, folder)
     run.deliver(["cleaned_dataset"])
@@ -90,8 +93,13 @@ def test_a_restart_keeps_finished_outputs_and_redoes_the_rest(spark, inbox, tiny
     spark.range(3).write.parquet(f"{folder}/delay_histogram")
     with pytest.raises(FileNotFoundError):
         run.read("delay_histogram")
-    with pytest.raises(ValueError, match="another threshold"):
-        publishing.FolderRun(spark, inbox, folder, threshold=90).deliver()
+    with pytest.raises(ValueError, match="other settings"):
+        publishing.FolderRun(spark, inbox, folder, Settings(threshold=90)).deliver()
+    same_sizes = tmp_path_factory.mktemp("edited")
+    for path in Path(inbox).glob("*.csv"):
+        (same_sizes / path.name).write_bytes(path.read_bytes().replace(b"2019-", b"2016-"))
+    with pytest.raises(ValueError, match="other records"):
+        publishing.FolderRun(spark, str(same_sizes), folder).deliver()
 
     cli.main(["deliver", inbox, folder])
     assert set((tmp_path / "cleaned_dataset").iterdir()) == finished

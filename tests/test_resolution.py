@@ -68,6 +68,18 @@ def test_no_pair_is_lost_by_deep_or_tiled_signatures(spark, monkeypatch, depth):
     assert_same_rows(pairs, all_pairs(keys, 80))
 
 
+def test_long_keys_meet_once_at_most_and_only_at_compatible_lengths(spark):
+    pick, lengths = random.Random(5), [45] * 40 + [60] * 40 + [100] * 40
+    keys = ["".join(pick.choices("AEIOU NRSTLBKXZ", k=length)) for length in lengths]
+    vocabulary = column_of(spark, "match_key STRING", keys)
+    signer = signatures.Signer.of(vocabulary, 80)
+    longer, shorter = signer.as_longer(vocabulary), signer.as_shorter(vocabulary)
+    met = longer.alias("a").join(shorter.alias("b"), "signature")
+    meetings = Counter(rows_of(met.select("a.match_key", "b.match_key")))
+    assert set(meetings.values()) == {1}
+    assert {(len(a), len(b)) for a, b in meetings} == {(45, 45), (60, 45), (60, 60), (100, 100)}
+
+
 def test_the_join_across_leaves_out_pairs_of_one_side(spark):
     sides = {key: place % 3 == 0 for place, key in enumerate(misspelled_keys())}
     keys = frame(spark, "match_key STRING, is_new BOOLEAN", sides.items())

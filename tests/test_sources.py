@@ -3,36 +3,39 @@
 from __future__ import annotations
 
 import csv
+import io
+import random
 from datetime import date
 from types import SimpleNamespace
 
 import pytest
 
 from railtidy.plans import publishing, publishing_sql
-from railtidy.sources import delimited, exports, scratch, sinks
+from railtidy.sources import delimited, exports, keyed, records, scratch, sinks
 from railtidy.sources.filesystem import require_apart
-from railtidy.sources.partitioned import PartitionedTable
+from railtidy.sources.keyed import KeyedTable
+from railtidy.streaming import files
 from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of
 
 
-@pytest.fixture
-def split_files(monkeypatch, settings_of):
-    """Treat files of over 50 bytes as large, and cut them into blocks of a few bytes."""
-    monkeypatch.setattr(delimited, "WHOLE_FILE_BYTES", 50)
-    settings_of({"spark.sql.files.maxPartitionBytes": "16"})
+@pytest.fixture(params=["whole", "in blocks", "by size"])
+def any_plan(request, monkeypatch, settings_of):
+    """Read files whole, or in blocks of a few bytes, or only those of over 50 bytes so."""
+    if request.param != "whole":
+        monkeypatch.setattr(delimited, "WHOLE_FILE_BYTES", 50 * (request.param == "by size"))
+        block_bytes = "90" if request.param == "by size" else "16"
+        settings_of({"spark.sql.files.maxPartitionBytes": block_bytes})
 
 
 def read_records(spark, folder):
     layout = delimited.Layout({"a": "A", "b": "B", "c": "C"})
-    return delimited.read_delimited(spark, str(folder), layout).drop("file_path")
+    return delimited.read_delimited(spark, str(folder), layout).drop("file_path", "position")
 
 
-@pytest.mark.parametrize("split", [False, True])
-def test_quoting_line_endings_and_null_tokens(spark, tmp_path, request, split):
-    if split:
-        request.getfixturevalue("split_files")
+@pytest.mark.usefixtures("any_plan")
+def test_quoting_line_endings_and_null_tokens(spark, tmp_path):
     # A made-up file that mixes every way of ending and quoting a record.
-    records = {
+    lines = {
         "1;2;3\r\n": ("1", "2", "3"),
         '"a;b";"say ""hi""";"x\r\ny\nz"\r\n': ("a;b", 'say "hi"', "x\r\ny\nz"),
         'N/A;"null";\r\n': (None, None, None),
@@ -42,19 +45,54 @@ def test_quoting_line_endings_and_null_tokens(spark, tmp_path, request, split):
         '"one\n\n;two";"three\n""four""\n"\n': ("one\n\n;two", 'three\n"four"\n', None),
         '"";5;6;surplus': (None, "5", "6"),
     }
-    text = "\N{BYTE ORDER MARK}A;B;C\n" + "".join(records)
+    text = "\N{BYTE ORDER MARK}A;B;C\n" + "".join(lines)
     (tmp_path / "export.csv").write_bytes(text.encode())
     (tmp_path / "again.csv").write_bytes(text.replace("B", '"B\nB"', 1).encode())
     (tmp_path / "small.csv").write_bytes(b"A\n7")
-    assert_same_rows(read_records(spark, tmp_path), [*records.values()] * 2 + [("7", None, None)])
-
-
-@pytest.mark.usefixtures("split_files")
-def test_an_unclosed_quote_in_a_large_file_is_refused(spark, tmp_path):
-    # Deliberately corrupted for the test.
-    (tmp_path / "broken.csv").write_bytes(b'A;B\n1;"2\n' + b"3;4\n" * 20)
-    with pytest.raises(ValueError, match="broken.csv is never closed"):
-        read_records(spark, tmp_path)
+    assert_same_rows(read_records(spark, tmp_path), [*lines.values()] * 2 + [("7", None, None)])
+
+
+# Deliberately corrupted files, made up for the tests, and the records that they hold.
+DAMAGED_FILES = {
+    'A\n1;5" pipe\n2;b\n': [("1", '5" pipe', None), ("2", "b", None)],
+    'A\n1;5" pipe\n2;b\n3;6" pipe': [("1", '5" pipe', None), ("2", "b", None), ("3", '6" pipe', None)],
+    'A\n1;"x\r";\n3;"NA\r"\r\n': [("1", "x\r", None), ("3", "NA\r", None)],
+    "\n\nA;B\n1;2\n": [("1", "2", None)],
+    "\r\nA;B\r\n1;2\r\n": [("1", "2", None)],
+    'A\n1;"never closed\n3;4\n': [("1", '"never closed', None), ("3", "4", None)],
+    'A\n"late\n1\n2\nx"\n"just\nin\ntime"': [
+        (first, None, None) for first in ('"late', "1", "2", 'x"', "just\nin\ntime")
+    ],
+    "": [],
+    "\n\r\n": [],
+}
+
+
+@pytest.mark.parametrize("any_plan", ["whole", "in blocks"], indirect=True)
+def test_damage_costs_no_sound_record_in_batch_or_stream(spark, tmp_path, monkeypatch, any_plan):
+    monkeypatch.setattr(records, "MAX_RECORD_LINES", 3)
+    inbox, out = tmp_path / "in box", tmp_path / "out"
+    inbox.mkdir()
+    for number, text in enumerate(DAMAGED_FILES):
+        (inbox / f"[export] {number}%.csv").write_bytes(text.encode())
+    expected = sum(DAMAGED_FILES.values(), [])
+    assert_same_rows(read_records(spark, inbox), expected)
+    files.start_file_intake(spark, str(inbox), str(out)).awaitTermination()
+    stored = spark.read.parquet(str(out / "raw_reports"))
+    assert_same_rows(stored.select("report_date", "service", "dep_station"), expected)
+
+
+@pytest.mark.usefixtures("any_plan")
+def test_random_text_is_read_as_by_the_csv_module(spark, tmp_path, request):
+    chance, expected = random.Random(request.node.name), []
+    for number, length in enumerate([10, 20, 700, 700]):
+        jumble = "".join(chance.choices([*'"";;aé \n', "\r\n"], k=length))
+        # This ending closes a quote if one is open, and opens none.
+        text = f'{jumble}x"'
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+        _, *rows = filter(None, csv.reader(io.StringIO(text, newline=""), delimiter=";"))
+        expected += [tuple(cell or None for cell in [*row, "", ""][:3]) for row in rows]
+    assert_same_rows(read_records(spark, tmp_path), expected)
 
 
 def test_exports_read_in_blocks_give_the_same_records(
@@ -78,7 +116,8 @@ def test_the_cleaned_csv_is_standard_and_reads_back_exactly(spark, tmp_path):
     texts = ["", None, " padded ", 'a,"b"', "two\nlines", "cr\r\nlf", "back\\slash", "#hash", "NA"]
     rows = [(text, 0.1 + 0.2, date(1, 1, 1)) for text in texts] + [("", 1e-300, None), (None,) * 3]
     df = frame(spark, "text STRING, x DOUBLE, day DATE", rows).coalesce(1)
-    assert rows_of(sinks.write_cleaned(df, str(tmp_path), {"x": "Delay, mean"})) == rows
+    sinks.write_cleaned(df, str(tmp_path), {"x": "Delay, mean"})
+    assert rows_of(sinks.read_written(spark, str(tmp_path), df.schema)) == rows
     (path,) = tmp_path.glob("*.csv")
     with path.open(newline="") as file:
         header, *records = csv.reader(file)
@@ -99,35 +138,49 @@ def test_intermediate_tables_go_to_the_configured_folder():
     assert scratch.new_folder(session, "x").startswith("hdfs://shared/railtidy-x-")
 
 
-def test_a_cluster_never_falls_back_on_a_local_folder():
+def test_a_cluster_never_falls_back_on_a_local_folder(spark):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={}, _jsc=spark._jsc, _jvm=spark._jvm)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        scratch.shared_folder(session)
+
+
+def test_a_default_output_folder_is_reported(spark, caplog):
+    assert scratch.output_folder(spark, "/given", "x") == "/given" and not caplog.text
+    assert scratch.output_folder(spark, None, "x") in caplog.text
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    table = PartitionedTable(spark, str(tmp_path), "text STRING, part INT", "part")
-    table.replace_partitions(frame(spark, table.schema, [("a", 1), ("b", 2), ("c", None)]))
+    table = KeyedTable(spark, str(tmp_path), "text STRING, id INT", ["id"])
+    table.upsert(frame(spark, table.schema, [("a", 1), ("b", 2), ("also b", 2), ("c", None)]))
     return table
 
 
-def test_only_touched_partitions_are_read_and_replaced(spark, table, tmp_path):
-    untouched = set((tmp_path / "data/part=1").iterdir())
-    changes = frame(spark, table.schema, [("new", 2), ("new", None)])
-    assert_same_rows(table.read_partitions_of(changes), [("b", 2), ("c", None)])
-    table.replace_partitions(changes)
-    assert_same_rows(table.read(), [("a", 1), ("new", 2), ("new", None)])
-    assert set((tmp_path / "data/part=1").iterdir()) == untouched
+def test_an_upsert_writes_only_its_own_rows(spark, table, tmp_path):
+    before = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
+    table.upsert(frame(spark, table.schema, [("new", 2)]))
+    assert_same_rows(table.read(), [("a", 1), ("new", 2), ("c", None)])
+    assert all(path.stat().st_mtime_ns == written for path, written in before.items())
+    added = set(tmp_path.rglob("*.parquet")) - before.keys()
+    assert rows_of(spark.read.parquet(*map(str, added))) == [("new", 2)]
 
 
-def test_an_interrupted_swap_is_finished_by_the_next_reader(spark, table, monkeypatch):
-    def swap_only_one(self, rows, mode):
-        writer = rows.where("part = 1").write.option("partitionOverwriteMode", mode)
-        writer.parquet(f"{self.path}/data", mode="overwrite", partitionBy="part")
+def test_a_stopped_upsert_has_changed_nothing(spark, table, monkeypatch):
+    def stop(*_):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(PartitionedTable, "_write", swap_only_one)
-        table.replace_partitions(frame(spark, table.schema, [("new", 1), ("new", 2)]))
-    assert_same_rows(table.read(), [("new", 1), ("new", 2), ("c", None)])
+        patch.setattr(keyed.Location, "write_text", stop)
+        table.upsert(frame(spark, table.schema, [("lost", 1)]))
+    table.upsert(frame(spark, table.schema, [("new", 2)]))
+    assert_same_rows(table.read(), [("a", 1), ("new", 2), ("c", None)])
+
+
+def test_many_upserts_are_read_from_few_folders(spark, table, monkeypatch):
+    monkeypatch.setattr(keyed, "MERGE_EVERY", 2)
+    for version, key in enumerate([2, 3, 4, 3, 4], start=1):
+        table.upsert(frame(spark, table.schema, [(f"v{version}", key)]))
+    current = table.read()
+    assert_same_rows(current, [("a", 1), ("v1", 2), ("v4", 3), ("v5", 4), ("c", None)])
+    assert {path.split("/")[-2] for path in current.inputFiles()} == {"v0", "v4", "v5"}
