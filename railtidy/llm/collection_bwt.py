@@ -3,8 +3,8 @@
 Round ``j`` inserts the suffix of length ``j`` of every string into the Burrows-Wheeler transform of
 the collection and into its array of longest common prefixes (Bauer, Cox, Rosone and Sciortino,
 WABI 2012). Both arrays live in one file of two bytes per suffix, which a round reads from front to
-back while it writes the next. No suffixes are ever compared: where a suffix goes, and what it shares
-with its neighbours, follows from the place of the suffix that is one symbol shorter.
+back while it writes the next. No suffixes are ever compared: where a suffix goes, and what it
+shares with its neighbours, follows from the place of the suffix that is one symbol shorter.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ CHUNK_ENTRIES = 1 << 17
 
 
 class Suffixes(NamedTuple):
-    """Suffixes in order: the string, the offset in it, and the prefix shared with the one before."""
+    """Suffixes in order: their string, offset there, and prefix shared with the one before."""
 
     string: np.ndarray
     offset: np.ndarray
@@ -61,7 +61,9 @@ class _Extension:
         self._least_since = np.full(256, -1)
         self._parts: list[_Insertion] = []
 
-    def see(self, bwt: np.ndarray, common: np.ndarray, new: np.ndarray, strings: np.ndarray) -> None:
+    def see(
+        self, bwt: np.ndarray, common: np.ndarray, new: np.ndarray, strings: np.ndarray
+    ) -> None:
         """Take in a chunk, in which ``new`` marks the suffixes of ``strings`` just inserted."""
         order = np.argsort(bwt, kind="stable")
         opens = np.flatnonzero(run_starts(bwt[order]))

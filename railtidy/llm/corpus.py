@@ -103,6 +103,6 @@ def map_batches(
     schema: str,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """``mapInArrow`` on non-empty batches of about ``batch_bytes``, which bounds a task's memory."""
+    """``mapInArrow`` on non-empty batches of about ``batch_bytes``, to bound a task's memory."""
     limit_transfers(texts.sparkSession)
     return texts.mapInArrow(lambda batches: task(regroup(batches, batch_bytes)), schema)

@@ -140,10 +140,10 @@ def find_benchmark_items(
 ) -> DataFrame:
     """One row for each document and each item of ``benchmark`` (``item_id``, ``text``) in it.
 
-    An item of ``n`` words occurs if a stretch of the document is within ``n * error_percent // 100``
-    insertions, deletions and replacements of words. The columns are ``doc_id``, the ``fingerprint``
-    of the text, ``item_id``, the fewest ``edits``, and ``end_word``, the number of words up to the
-    end of the first such occurrence.
+    An item occurs if a stretch of the document differs from it by insertions, deletions and
+    replacements of at most ``error_percent`` of its words. The columns are ``doc_id``, the
+    ``fingerprint`` of the text, ``item_id``, the fewest ``edits``, and ``end_word``, the number of
+    words up to the end of the first such occurrence.
 
     Items of fewer than ``min_words`` words, null ones included, prove nothing and are ignored.
     A repeated item counts once, a repeated document repeats its rows, and null ids are passed on.

@@ -159,7 +159,7 @@ class JaccardJoin:
         ``component_id`` is the id of the first document that links lead to. ``fingerprint`` is a
         hash of the text.
         """
-        members = self._sliced(self._members(), [])
+        members = self._sliced(self._members(), n_slices="true")
         # Two independent slicings join a group's slices up through the sets that they share.
         slices = "array(pmod(xxhash64(set_id), n_slices), pmod(hash(set_id), n_slices))"
         tiles = assign(members, {"tile": f"explode(array_distinct({slices}))"})
@@ -173,7 +173,7 @@ class JaccardJoin:
         return self._per_document(named, "component_id")
 
     def pairs(self) -> DataFrame:
-        """Every link between different sets, as the ids ``doc_a`` and ``doc_b`` of their first rows.
+        """Every link between different sets, as ``doc_a`` and ``doc_b``, their first ids.
 
         :meth:`membership` tells which documents have the same set.
         """
@@ -185,7 +185,7 @@ class JaccardJoin:
         return named.selectExpr(f"{ends}[0] AS doc_a", f"{ends}[1] AS doc_b")
 
     def membership(self) -> DataFrame:
-        """Like :meth:`classes`, with the ``representative_id`` of the first row with the same set."""
+        """Like :meth:`classes`, with ``representative_id``: the first id with the same set."""
         return self._per_document(self.sets, "representative_id")
 
     def _per_document(self, firsts: DataFrame, name: str) -> DataFrame:
@@ -214,11 +214,11 @@ class JaccardJoin:
         group = f"pmod(xxhash64(leader), {math.ceil(4 * total / self.slice_shingles)})"
         return checkpoint(members.selectExpr(f"{group} AS group", "set_id", "weight").distinct())
 
-    def _sliced(self, members: DataFrame, parts: list[tuple[str, str]]) -> DataFrame:
-        """Add how many slices each group needs: in all, and for the members that meet a condition."""
+    def _sliced(self, members: DataFrame, **parts: str) -> DataFrame:
+        """Add how many slices each group needs for its members that meet each condition."""
         counts = {
             name: f"int(ceil(sum(if({condition}, weight, 0)) / {self.slice_shingles}))"
-            for name, condition in [("n_slices", "true"), *parts]
+            for name, condition in parts.items()
         }
         return lookup(aggregate(members, ["group"], counts)).join_to(members, ["group"], "inner")
 
@@ -233,7 +233,7 @@ class JaccardJoin:
 
     def _tiles(self, members: DataFrame) -> DataFrame:
         """Let each slice meet every other, except that slices of the core need not meet."""
-        sliced = self._sliced(members, [("n_core", "in_core"), ("n_rest", "NOT in_core")])
+        sliced = self._sliced(members, n_core="in_core", n_rest="NOT in_core")
         own = "if(in_core, n_rest + pmod(hash(set_id), n_core), pmod(hash(set_id), n_rest))"
         placed = assign(sliced.where("n_rest > 0"), {"own": own})
         other = "explode(sequence(0, if(in_core, n_rest, n_rest + n_core) - 1))"
@@ -244,7 +244,8 @@ class JaccardJoin:
     def _join(self, tiles: DataFrame, task: Callable[[pa.Table, int], pa.Table]) -> DataFrame:
         percent = self.percent
         stored = self.rows.selectExpr("row AS set_id", "n_shingles", "shared")
-        placed = lookup(tiles.select("set_id", "group", "tile")).join_to(stored, ["set_id"], "inner")
+        places = lookup(tiles.select("set_id", "group", "tile"))
+        placed = places.join_to(stored, ["set_id"], "inner")
 
         def join(tile: pa.Table) -> pa.Table:
             return task(tile, percent)

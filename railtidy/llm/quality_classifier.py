@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from railtidy.functions.sql import literal, quoted, sum_of
 from railtidy.llm.corpus import (
@@ -30,7 +31,6 @@ from railtidy.llm.corpus import (
 )
 from railtidy.llm.logistic import fit_logistic
 from railtidy.operators.frames import aggregate, assign
-from railtidy.operators.lookup import shuffled
 from railtidy.sources.scratch import checkpoint, stage
 
 MAX_EXAMPLES = 100_000
@@ -144,7 +144,7 @@ def _prior_strength(groups: DataFrame) -> float:
 
 
 def add_site_priors(judged: DataFrame) -> DataFrame:
-    """Add ``prior`` and ``score`` to rows with ``host``, ``path`` and the classifier's ``log_odds``.
+    """Add ``prior`` and ``score`` to rows with ``host``, ``path`` and the text's ``log_odds``.
 
     A document counts as good by its probability. No evidence is used twice: a host's posterior
     rests on its other paths, and a path's posterior on its other documents.
@@ -185,10 +185,9 @@ def _classify(
     columns = ["doc_id BIGINT, fingerprint BIGINT, host STRING, path STRING"]
     schema = ", ".join([*columns, *(f"{name} FLOAT" for name in FEATURES)])
     described = stage(map_batches(texts, _describe, schema), "quality-features")
-    labelled = described.select("doc_id", *FEATURES).join(
-        shuffled(labels_of(labels, "quality")), "doc_id"
-    )
-    log_odds = _fit_classifier(bounded_sample(labelled, max_examples).toArrow())
+    chosen = F.broadcast(bounded_sample(labels_of(labels, "quality"), max_examples))
+    examples = described.select("doc_id", *FEATURES).join(chosen, "doc_id")
+    log_odds = _fit_classifier(examples.orderBy(*examples.columns).limit(max_examples).toArrow())
     scored = add_site_priors(assign(described, {"log_odds": log_odds}).drop(*FEATURES))
     return assign(scored, {"kept": f"round(score, 9) >= {literal(threshold)}"})
 

@@ -41,12 +41,13 @@ def _held_out(folds: int) -> str:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the patterned ones."""
+    """Each document's secrets as ``kind:start:end``; counts and a digest of the patterned ones."""
 
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
 
-    found = find_secrets(read_table(spark, data_dir, "documents"), vocabulary_path(SECRET_VOCABULARY))
+    docs = read_table(spark, data_dir, "documents")
+    found = find_secrets(docs, vocabulary_path(SECRET_VOCABULARY))
     counts = [
         f"bigint(size(filter(spans, s -> s.kind = '{kind}'))) AS n_{kind}"
         for kind in ("assign", "access", "hex")
@@ -58,7 +59,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_aware_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's chance of being good, from its text and its source, and whether it is kept."""
+    """Each document's chance of being good, from its text and source, and its verdict."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     return classify_quality(docs, labels, **SITE_COLUMNS)
 

@@ -261,7 +261,8 @@ def _judge(asked: np.ndarray, windows: _Windows, block_pieces: int, work_uri: st
     in_company = ~(opens & np.roll(opens, -1))
     order, groups = order[in_company], np.flatnonzero(opens[in_company])
     verdicts = np.zeros(len(copies.examples), np.int64)
-    for start, stop in itertools.pairwise([*groups[run_starts(groups // block_pieces)], len(order)]):
+    blocks = groups[run_starts(groups // block_pieces)]
+    for start, stop in itertools.pairwise([*blocks, len(order)]):
         kinds = order[start:stop]
         suffixes = sort_suffixes(asked["text"][copies.examples[kinds]], windows.length, work_uri)
         kind, differs = kinds[suffixes.string], suffixes.common < windows.length
@@ -280,8 +281,8 @@ def remove_repeated_passages(
     """Remove every string of ``min_bytes`` bytes that a document with a smaller id also has.
 
     Strings are judged on the input and never cross documents. Returns ``doc_id``, ``n_bytes``, the
-    maximal ``removed`` spans (``start`` and ``end`` in bytes) and the ``kept`` bytes, in which a cut
-    may have split a character.
+    maximal ``removed`` spans (``start`` and ``end`` in bytes) and the ``kept`` bytes, in which a
+    cut may have split a character.
 
     There is one row per input row, and none for an empty table. A null text is empty, and texts
     may be of any length. Rows with the same id take nothing from each other, as a document does

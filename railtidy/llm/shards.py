@@ -150,7 +150,8 @@ class Shards:
 
     def _group(self, parcels: DataFrame, key: str) -> GroupedData:
         cores = parcels.sparkSession.sparkContext.defaultParallelism
-        return parcels.repartition(max(min(self.count, 8 * cores), self.count // 4), key).groupBy(key)
+        n_tasks = max(min(self.count, 8 * cores), self.count // 4)
+        return parcels.repartition(n_tasks, key).groupBy(key)
 
     def _apply(self, function: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
         n_replies = len(self.replies)

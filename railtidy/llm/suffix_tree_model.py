@@ -72,7 +72,7 @@ class _Tokens:
     def lengthen(
         self, places: np.ndarray, contexts: np.ndarray, depth: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the contexts at ``places`` can reach back ``depth`` tokens, and those that do."""
+        """Which contexts at ``places`` can reach back ``depth`` tokens, and what they become."""
         possible = np.flatnonzero(self._n_before[places] >= depth - 1)
         places = places[possible]
         earlier = self.hashes.take(places - depth, mode="clip")
@@ -150,7 +150,7 @@ class _Tree:
         return records(COUNTED, key=keys, count=np.bincount(key, trains))
 
     def annotate(self, batch: pa.RecordBatch, totals: np.ndarray) -> pa.RecordBatch:
-        """Replace each text by its tokens' ``states`` and, per depth, their counts in the corpus."""
+        """Replace each text by its tokens' ``states`` and their corpus counts per depth."""
         tokens = _Tokens(batch)
         states, levels, events = self._walk(tokens)
         counts = totals.astype(np.min_scalar_type(totals.max()))[numbered(events)[1]]
@@ -158,7 +158,7 @@ class _Tree:
         for depth, places in enumerate(levels):
             own, counts = counts[: len(places)], counts[len(places) :]
             columns[f"counts_{depth}"] = list_rows(own, np.searchsorted(places, tokens.bounds))
-        return pa.record_batch({"doc_id": batch["doc_id"], "held_out": batch["held_out"], **columns})
+        return pa.record_batch({name: batch[name] for name in ("doc_id", "held_out")} | columns)
 
     def levels(self, annotated: pa.RecordBatch) -> Iterator[_Level]:
         """What :meth:`annotate` stored, from the root down."""
@@ -175,7 +175,7 @@ def _training(annotated: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _tally(annotated: pa.RecordBatch, tree: _Tree) -> np.ndarray:
-    """Per node, the ``_TALLIES``: tokens, different ones, and tokens that it led to once or twice."""
+    """Per node, the ``_TALLIES``: tokens, different ones, and those it led to once or twice."""
     tallies = np.zeros((len(_TALLIES), len(tree)))
     for _, nodes, counts in tree.levels(_training(annotated)):
         weights = (None, 1 / counts, counts == 1, counts == 2)
@@ -282,9 +282,9 @@ def score_with_suffix_tree(
     """Learn from the documents for which the SQL condition ``held_out`` is not true, and score all.
 
     Tokens are what stands between ASCII white space, with A-Z in lower case, and then one end mark.
-    Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``,
-    the text's log10 probability at the root (``base_score``) and under the tree (``score``), and
-    ``mean_context``, the mean length of the contexts used. Words are compared by 64-bit hashes.
+    They are compared by 64-bit hashes. Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``
+    (seen in training), ``train_tokens``, the text's log10 probability at the root (``base_score``)
+    and under the tree (``score``), and ``mean_context``, the mean length of the contexts used.
 
     There is one row per input row, also for repeated rows, which are all learned from, and for
     null ids; an empty table gives none. A null or empty text is just the end mark. Without any

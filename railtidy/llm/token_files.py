@@ -129,13 +129,14 @@ def write_token_files(
     target.make_folder()
     folder_uri = target.uri
     batch_bytes = min(_BATCH_BYTES, file_text_bytes)
+    most_batches = 2 * file_text_bytes // batch_bytes
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, task = Encoder(definition), TaskContext.get().partitionId()
         for place, first in enumerate(batches):
-            further = itertools.islice(batches, 2 * file_text_bytes // batch_bytes)
+            own = itertools.chain([first], itertools.islice(batches, most_batches))
             name = f"tokens-{task:06d}-{place:03d}-{uuid.uuid4().hex}"
-            sizes = _write_pair(itertools.chain([first], further), encoder, end_id, folder_uri, name)
+            sizes = _write_pair(own, encoder, end_id, folder_uri, name)
             yield pa.RecordBatch.from_pylist(
                 [{"task": np.int32(task), "place": np.int32(place), "name": name, **sizes}]
             )

@@ -1,11 +1,11 @@
 """Finding toxic passages as maximum-scoring segments.
 
 Each word scores the log-odds of toxic against clean documents, under a Dirichlet prior that pulls
-a rare word towards its stem and a rare stem towards zero (Monroe et al., 2008), less a constant that
-makes ordinary text lose points. All maximal segments are found in linear time (Ruzzo and Tompa,
-ISMB 1999). The best score of a clean text follows a Gumbel law that shifts with its length (Karlin
-and Altschul, 1990), which tells the passages from chance, and their combined surprise is calibrated
-into a probability.
+a rare word towards its stem and a rare stem towards zero (Monroe et al., 2008), less a constant
+that makes ordinary text lose points. All maximal segments are found in linear time (Ruzzo and
+Tompa, ISMB 1999). The best score of a clean text follows a Gumbel law that shifts with its length
+(Karlin and Altschul, 1990), which tells the passages from chance, and their combined surprise is
+calibrated into a probability.
 """
 
 from __future__ import annotations
@@ -98,13 +98,16 @@ class Lexicon:
         listed = np.sort(np.concatenate([places[found] for places, found, _ in levels]))
         listed = listed[run_starts(listed)]
         shares = np.array([self.toxic_share, 1 - self.toxic_share])
-        priors, evidence = np.tile(PRIOR_DOCUMENTS * shares, (len(listed), 1)), np.zeros((len(listed), 2))
+        evidence = np.zeros((len(listed), 2))
+        priors = evidence + PRIOR_DOCUMENTS * shares
         for places, found, term in levels:
             at, counts = np.searchsorted(listed, places[found]), self.counts[term]
             if own_labels is not None:
-                counts[np.arange(len(term)), 1 - own_labels[row_of(places[found], words.bounds)]] -= 1
+                own = own_labels[row_of(places[found], words.bounds)]
+                counts -= np.stack([own, 1 - own], axis=1)
             others = priors[at] + np.maximum(evidence[at] - counts, 0)
-            priors[at], evidence[at] = PRIOR_DOCUMENTS * others / others.sum(axis=1)[:, None], counts
+            priors[at] = PRIOR_DOCUMENTS * others / others.sum(axis=1, keepdims=True)
+            evidence[at] = counts
         toxic, clean = ((priors + evidence) / shares).T
         scores = np.full(len(words.starts), -DRIFT)
         scores[listed] += np.clip(np.log(toxic / clean), -MAX_LOG_ODDS, MAX_LOG_ODDS)
@@ -143,7 +146,7 @@ class Gumbel:
     decay: float
 
     def surprise(self, score: str) -> str:
-        """Minus the log of how many such segments a clean text of ``n_words`` is expected to have."""
+        """Minus the log of the expected number of such segments in ``n_words`` clean words."""
         return f"({literal(self.decay)} * {score} - ln({literal(self.rate)} * n_words))"
 
     @property
@@ -210,7 +213,7 @@ def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
     partial = map_batches(examples, lambda batches: map(_count_terms, batches), schema, 4 << 20)
     sums = {"toxic": "sum(toxic)", "clean": "sum(clean)"}
     counts = stage(aggregate(partial, ["term", "stem"], sums), "toxicity-terms")
-    (share,) = counts.selectExpr("coalesce((sum(toxic) + 1) / (sum(toxic + clean) + 2), 0.5)").first()
+    share = counts.selectExpr("(sum(toxic) + 1) / (sum(toxic + clean) + 2)").first()[0] or 0.5
     prior = literal(PRIOR_DOCUMENTS)
     log_odds = F.expr(
         f"ln((toxic / {literal(share)} + {prior}) / (clean / {literal(1 - share)} + {prior}))"
@@ -270,7 +273,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float =
     )
     log_odds = f"{literal(model.slope)} * {chance.evidence} + {literal(model.intercept)}"
     p_value = f"-expm1(-exp(-{chance.surprise('s.score')}))"
-    passage = f"named_struct('start', s.start, 'end', s.end, 'score', s.score, 'p_value', {p_value})"
+    passage = f"struct(s.start AS start, s.end AS end, s.score AS score, {p_value} AS p_value)"
     significant = f"p -> p.p_value <= {literal(significance)}"
     judged = {
         "score": f"1 / (1 + exp(-({log_odds})))",

@@ -39,7 +39,7 @@ ODD_ROWS = [
     (900, None),
     (901, ""),
     (902, " \t\r\n\v\f"),
-    (903, "Été à Zürich — 中文 文本 😀 \x00 İstanbul ẞ <|endoftext|> it's"),
+    (903, "Été à\u00a0Zürich\u2003— 中文 文本 😀 \x00 İstanbul ẞ <|endoftext|> it's"),
     (904, prose(904, 30_000)),
     (905, "z" * 5_000),
     (906, prose(906, 40)),

@@ -21,7 +21,8 @@ def by_table(pattern, text):
     for end, symbol in enumerate(text, 1):
         before, column = column, [0]
         for row, wanted in enumerate(pattern):
-            column.append(min(before[row] + (wanted != symbol), before[row + 1] + 1, column[-1] + 1))
+            replaced = before[row] + (wanted != symbol)
+            column.append(min(replaced, before[row + 1] + 1, column[-1] + 1))
         best = min(best, (column[-1], end))
     return best
 
@@ -58,10 +59,11 @@ def test_report_on_odd_rows(spark):
     shouted = f"{prose(2, 20_000)} {item.upper().replace(' ', '!  ')}"
     leaks = [(906, shouted), (None, edited(item, 1, 1)), (None, edited(item, 1, 1))]
     docs = documents(spark, [*leaks, (3, item[: len(item) // 2]), *ODD_ROWS])
-    tests = benchmark(spark, [(8, item), (5, item), (5, item), (None, prose(3, 9)), (1, None), (2, "last")])
+    items = [(8, item), (5, item), (5, item), (None, prose(3, 9)), (1, None), (2, "last")]
     clean = [(doc_id, False, 0, None, None) for doc_id, _ in [(3, ""), *ODD_ROWS]]
     assert_same_rows(
-        contamination_report(docs, tests), [(906, True, 2, 5, 0), *[(None, True, 2, 5, 1)] * 2, *clean]
+        contamination_report(docs, benchmark(spark, items)),
+        [(906, True, 2, 5, 0), *[(None, True, 2, 5, 1)] * 2, *clean],
     )
     assert contamination_report(docs, benchmark(spark, [])).where("contaminated").isEmpty()
 

@@ -26,7 +26,8 @@ def set_join(sets, percent):
     """Negative elements stand for those that no other set has, and count only in the size."""
     shared = [[element for element in own if element >= 0] for own in sets]
     elements = np.array(sum(shared, []), np.uint64)
-    return SetJoin(elements, bounds_of(list(map(len, shared))), np.array(list(map(len, sets))), percent)
+    sizes = np.array(list(map(len, sets)))
+    return SetJoin(elements, bounds_of(list(map(len, shared))), sizes, percent)
 
 
 @pytest.mark.parametrize("percent", [1, 30, 50, 67, 80, 85, 100])
@@ -42,7 +43,8 @@ def test_skipping_loses_no_pair(percent):
             for one, others, overlaps in set_join(sets, percent).answers()
             for other, overlap in zip(others, overlaps)
         ]
-        assert sorted(found) == [(a, b, len(sets[a] & sets[b])) for a, b in similar_pairs(sets, percent)]
+        pairs = similar_pairs(sets, percent)
+        assert sorted(found) == [(a, b, len(sets[a] & sets[b])) for a, b in pairs]
 
 
 def test_close_copies_do_not_probe_the_index(monkeypatch):
@@ -55,7 +57,8 @@ def test_close_copies_do_not_probe_the_index(monkeypatch):
 
 def shingle_set(text, width):
     words = folded_words(text)
-    return frozenset(tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words))))
+    n_shingles = max(len(words) - width + 1, bool(words))
+    return frozenset(tuple(words[i : i + width]) for i in range(n_shingles))
 
 
 def classes_by_brute_force(rows, width, percent):
@@ -66,7 +69,7 @@ def classes_by_brute_force(rows, width, percent):
         for n in merged:
             classes[n] = merged
     return [
-        (doc_id, len(own), min((rows[n][0] for n in members if rows[n][0] is not None), default=None))
+        (doc_id, len(own), min({rows[n][0] for n in members} - {None}, default=None))
         for (doc_id, _), own, members in zip(rows, sets, classes)
     ]
 

@@ -8,7 +8,8 @@ from tests.support import read_rows, write_rows
 
 def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, tiny_tables):
     stored = read_rows(tiny_tables, "documents").drop_columns("n_chars").to_pylist()
-    quality = {row["doc_id"]: row["quality"] for row in read_rows(tiny_tables, "labels").to_pylist()}
+    labels = read_rows(tiny_tables, "labels").to_pylist()
+    quality = {row["doc_id"]: row["quality"] for row in labels}
     item = read_rows(tiny_tables, "benchmark")["text"][0].as_py()
     good = [d["text"] for d in stored if quality.get(d["doc_id"]) and len(d["text"]) > 2000]
     copied, leaked, careless = (" ".join(reversed(text.split(" "))) for text in good[:3])
@@ -29,7 +30,8 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, tiny_tables):
         assert docs.dtypes == columns
         survivors.append(docs.select("doc_id", "text", "n_chars").collect())
 
-    assert [sorted(r.doc_id for r in rows if 1000 < (r.doc_id or 0) < 2000) for rows in survivors] == [
+    watched = range(1001, 1006)
+    assert [sorted(row.doc_id for row in rows if row.doc_id in watched) for rows in survivors] == [
         [1001, 1001, 1002, 1003, 1004],
         [1001, 1003, 1004],
         [1001, 1004],

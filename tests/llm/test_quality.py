@@ -42,7 +42,8 @@ def test_sparse_sites_are_shrunk_and_large_ones_tip_a_doubtful_text(spark):
         for site, (good, bad) in sites.items()
         for log_odds in [9.0] * good + [-9.0] * bad + [0.0]
     ]
-    scored = add_site_priors(frame(spark, "host STRING, path STRING, log_odds DOUBLE", rows)).collect()
+    judged = frame(spark, "host STRING, path STRING, log_odds DOUBLE", rows)
+    scored = add_site_priors(judged).collect()
     doubtful = {(row.host, row.path): row.score for row in scored if row.log_odds == 0}
     assert doubtful["unseen", "a"] == doubtful[None, "a"] == pytest.approx(0.5)
     assert doubtful["bad", "a"] < doubtful["bad", "new"] < doubtful["tiny", "a"] < 0.5
@@ -54,8 +55,10 @@ def test_classifier_on_odd_rows_and_without_labels(spark):
     good = [(n, prose(n, 20 + 9 * n), "en", f"site{n % 3}") for n in range(30)]
     bad = [(n, "", None, "site0") for n in range(30, 40)]
     docs = documents(spark, [*good, *bad, *ODD_ROWS])
-    known = labels(spark, "quality", [(n, int(n < 30)) for n in range(40)] + [(None, 1), (904, None)])
-    verdicts = Counter(rows_of(classify_quality(docs, known, "source", "lang").select("doc_id", "kept")))
+    unusable = [(None, 1), (904, None)]
+    known = labels(spark, "quality", [(n, int(n < 30)) for n in range(40)] + unusable)
+    judged = classify_quality(docs, known, "source", "lang")
+    verdicts = Counter(rows_of(judged.select("doc_id", "kept")))
     assert verdicts.total() == docs.count()
     assert verdicts[906, True] == 3 and verdicts[None, True] == 2
     assert verdicts[900, False] == verdicts[901, False] == verdicts[None, False] == 1
@@ -91,12 +94,14 @@ def test_only_strata_with_enough_labels_get_cutoffs(spark):
 
     ordinary = [(1000 + n, (prose(n, 30), junk(n))[n % 6 == 0], None) for n in range(240)]
     rare = [(2000, prose(1, 30), "xx"), (2001, junk(2), "xx"), (2002, prose(3, 30), "xx")]
-    repeats = [(1, "a " * 12), (2, "a b c d e f\n\n \na b c d e f\n \nx"), (3, "a b c d e " * 2 + prose(3, 40))]
+    repeats = [(1, "a " * 12), (2, "a b c d e f\n\n \na b c d e f\n \nx")]
+    repeats.append((3, "a b c d e " * 2 + prose(3, 40)))
     rows = [*ordinary, *rare, *repeats, *((*row, "xx") for row in ODD_ROWS)]
     known = labels(spark, "quality", [(n, int("$" not in text)) for n, text, _ in ordinary + rare])
     judged = apply_quality_rules(documents(spark, rows), known, "lang")
+    rejected = {doc_id for doc_id, text, _ in ordinary if "$" in text}
     expected = [
-        (doc_id, *base_counts(text), not base_counts(text)[-1] and ("$" not in text or doc_id == 2001))
+        (doc_id, *base_counts(text), not base_counts(text)[-1] and doc_id not in rejected)
         for doc_id, text, *_ in rows
     ]
     assert_same_rows(judged, expected)
@@ -115,7 +120,8 @@ def test_binomial_tails_are_exact(spark):
 
 def test_slack_is_the_least_that_survives_the_correction(spark):
     needs = {"loose": [0] * 190 + [3] * 7 + [9] * 3, "clean": [0] * 80, "too few": [0] * 79}
-    holdout = frame(spark, "stratum STRING, needs BIGINT", [(s, n) for s in needs for n in needs[s]])
+    rows = [(stratum, slack) for stratum in needs for slack in needs[stratum]]
+    holdout = frame(spark, "stratum STRING, needs BIGINT", rows)
     assert exact_tail(0, 80) < 0.05 / 3 < exact_tail(0, 79) < 0.05
     assert_same_rows(
         certify_slack(holdout, 0.05, 0.95),

@@ -24,7 +24,8 @@ def test_suffixes_and_common_prefixes_equal_plain_sorting(tmp_path, monkeypatch,
     for seed in range(12):
         chance = random.Random(seed)
         alphabet = b"\0ab\xc3"[: seed % 4 + 1]
-        strings = [bytes(chance.choices(alphabet, k=chance.randint(0, 10))) for _ in range(seed + 1)]
+        lengths = chance.choices(range(11), k=seed + 1)
+        strings = [bytes(chance.choices(alphabet, k=length)) for length in lengths]
         matrix = np.array([list(s.ljust(10, bytes([END]))) for s in strings], np.uint8)
         ordered = sorted((s[at:], n, at) for n, s in enumerate(strings) for at in range(len(s) + 1))
         expected = [
@@ -56,7 +57,8 @@ def test_odd_rows_in_many_shards_with_crowded_minimizers(spark, length, block_pi
     rows = [(n, f"{prose(n + 10, 12)} {passage} {prose(n + 500, 12)}") for n in range(50)]
     rows += [(100 + n, edited(original, n, 3)) for n in range(6)]
     rows += [(200, original[:length]), (201, original[: length - 1]), (202, original[length - 1 :])]
-    rows += [(203, "ab" * 200), (204, "ba" * 70), (205, "z" * length), (206, "é" * 99), (207, "é" * 60)]
+    rows += [(203, "ab" * 200), (204, "ba" * 70), (205, "z" * length)]
+    rows += [(206, "é" * 99), (207, "é" * 60)]
     rows += [row for row in ODD_ROWS if length > 9 or row[0] != 904]
     rows += [(1000, f"x{prose(904, 30_000)[-700:]}")]
     random.Random(3).shuffle(rows)

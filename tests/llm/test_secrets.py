@@ -42,7 +42,7 @@ def patterned_spans(text):
 
 
 def test_patterns_on_jumbled_fragments(scanner):
-    fragments = ["token", "Api_Key", "toKen", "toKen", "=", ":", " ", '"', "é", "abc", "AKIA"]
+    fragments = ["token", "Api_Key", "toKen", "to\u212aen", "=", ":", " ", '"', "é", "abc", "AKIA"]
     fragments += ["0123456789ab", "ABCDEFGH12", "\n"]
     chance = random.Random(1)
     for _ in range(3000):
@@ -80,8 +80,7 @@ def test_odd_rows_and_redaction(spark):
     long = prose(1, 20_000)
     secrets = [(1, f"é passwd='{'ab12' * 8}' {ACCESS_KEY}"), (None, f"{long} {RANDOM_KEY}")]
     docs = documents(spark, [*secrets, *ODD_ROWS])
-    found = [(row.doc_id, [tuple(s) for s in row.spans]) for row in find_secrets(docs, VOCABULARY).collect()]
-    assert found == [
+    assert find_secrets(docs, VOCABULARY).collect() == [
         (1, [("assign", 10, 42), ("hex", 10, 42), ("access", 44, 64)]),
         (None, [("random", len(long) + 1, len(long) + 25)]),
         *((doc_id, []) for doc_id, _ in ODD_ROWS),

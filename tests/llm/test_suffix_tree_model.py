@@ -80,8 +80,9 @@ def test_odd_rows_in_many_shards(spark):
     assert ("over", "the") in tree.retained and ("x", "over", "the") not in tree.retained
     vocabulary = [*tree.following[()], "unknown"]
     assert math.isclose(sum(tree.chance(("over", "the"), token) for token in vocabulary), 1)
+    docs = documents(spark, rows)
     assert_same_rows(
-        score_with_suffix_tree(documents(spark, rows), "doc_id % 5 = 0", options, shard_bytes=6_000),
+        score_with_suffix_tree(docs, "doc_id % 5 = 0", options, shard_bytes=6_000),
         [(doc_id, held, *tree.score(text)) for (doc_id, text), held in zip(rows, held_out)],
     )
 
@@ -89,7 +90,8 @@ def test_odd_rows_in_many_shards(spark):
 def test_nothing_to_learn_from(spark):
     assert score_with_suffix_tree(documents(spark, [])).collect() == []
     unlearned = score_with_suffix_tree(documents(spark, [(1, "a b"), (2, None)]), "true")
-    assert_same_rows(unlearned, [(1, True, 3, 0, 0, 0.0, 0.0, 0.0), (2, True, 1, 0, 0, 0.0, 0.0, 0.0)])
+    nothing = (0, 0, 0.0, 0.0, 0.0)
+    assert_same_rows(unlearned, [(1, True, 3, *nothing), (2, True, 1, *nothing)])
 
 
 def test_query_beats_word_frequencies_on_held_out_texts(spark, tiny_tables):

@@ -46,11 +46,13 @@ def as_bytes(ids):
 
 @pytest.mark.parametrize("path", [BYTES, WORDS])
 def test_encoding_by_word_changes_no_id(path):
-    fragments = [*" \n\n  \t\r.,'sStΣé1", "the", "'ll", "́", " ", " ", "\x85", "\x1c", "中"]
+    fragments = [*" \n\n  \t\r.,'sStΣé1", "the", "'ll"]
+    fragments += ["\u0301", "\u00a0", "\u2003", "\x85", "\x1c", "中"]
     chance = random.Random(1)
     texts = ["".join(chance.choices(fragments, k=chance.randint(0, 16))) for _ in range(5000)]
     ids, bounds = Encoder(read_definition(path)).encode(pa.array(texts))
-    assert [row.tolist() for row in np.split(ids, bounds[1:-1])] == [plain_ids(path, t) for t in texts]
+    for text, own in zip(texts, np.split(ids, bounds[1:-1]), strict=True):
+        assert own.tolist() == plain_ids(path, text)
 
 
 def test_a_tokenizer_that_cannot_be_cut_gets_whole_texts():
@@ -84,7 +86,8 @@ def test_token_files_round_trip(spark, tmp_path, end_id):
     (tmp_path / "tokens-of-a-failed-task.ids").write_bytes(b"\1")
     stored = sorted(read_token_files(spark, str(tmp_path)).collect(), key=lambda row: row.start)
     assert len(list(tmp_path.glob("*.index"))) > 2
-    assert [row.doc_id for row in stored] == [None] * 3 + sorted(i for i, _ in rows if i is not None)
+    named = sorted(doc_id for doc_id, _ in rows if doc_id is not None)
+    assert [row.doc_id for row in stored] == [None] * 3 + named
     assert [row.start for row in stored] == [0, *accumulate(row.n_tokens for row in stored[:-1])]
     assert_same_rows(
         [(row.doc_id, bytes(row.ids)) for row in stored],
@@ -124,33 +127,36 @@ def test_every_id_is_placed_once_within_all_limits(sizes, limits, max_padding):
 
     def ids_of(pieces):
         return sorted(
-            (p.example, p.start + n, n >= p.length - p.n_loss) for p in pieces for n in range(p.length)
+            (p.example, p.start + n, n >= p.length - p.n_loss)
+            for p in pieces
+            for n in range(p.length)
         )
 
     placed = sum(sequences, [])
     assert ids_of(placed) == ids_of(examples)
     if max_padding is None:
-        fitting = (e for e in examples if e.length <= limits.tokens and e.n_loss <= limits.loss_tokens)
-        assert set(fitting) <= set(placed)
+        cut = set(examples) - set(placed)
+        assert all(e.length > limits.tokens or e.n_loss > limits.loss_tokens for e in cut)
 
 
 def test_dot_products_pair_complementary_examples():
-    wordy, lossy = [Piece(n, 0, 70, 5) for n in range(4)], [Piece(n, 0, 30, 30) for n in range(4, 8)]
+    wordy = [Piece(n, 0, 70, 5) for n in range(4)]
+    lossy = [Piece(n, 0, 30, 30) for n in range(4, 8)]
     sequences = list(arrange(wordy + lossy, Limits(tokens=100, segments=4, loss_tokens=35)))
     assert [sorted(piece.length for piece in sequence) for sequence in sequences] == [[30, 70]] * 4
 
 
 def test_packing_instructions_with_odd_rows(spark):
     # The prompts are made up, like the answers.
-    docs = documents(spark, ODD_ROWS).selectExpr("*", "if(doc_id > 902, 'Please go on:', NULL) AS q")
+    docs = documents(spark, ODD_ROWS).selectExpr("*", "if(doc_id > 902, 'Do go on:', NULL) AS q")
     limits = Limits(tokens=512, segments=3, loss_tokens=400)
     sequences = pack_examples(docs, BYTES, 0, limits, prompt="q").collect()
     assert len({sequence.sequence_id for sequence in sequences}) == len(sequences)
     placed = [
-        (p.doc_id, p.doc_tokens, p.start + n, token, n >= p.length - p.n_loss)
+        (p.doc_id, p.doc_tokens, p.start + n, int(token), n >= p.length - p.n_loss)
         for sequence in sequences
         for p in sequence.pieces
-        for n, token in enumerate(np.frombuffer(sequence.ids, "<u4", p.length, 4 * p.offset).tolist())
+        for n, token in enumerate(np.frombuffer(sequence.ids, "<u4", p.length, 4 * p.offset))
     ]
     expected = []
     for doc_id, text, question in docs.select("doc_id", "text", "q").collect():

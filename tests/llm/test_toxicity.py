@@ -20,7 +20,7 @@ def segments_by_definition(scores, start, stop):
     total, _, a, b = max(((sum(scores[a:b]), a - b, a, b) for a, b in spans), default=(0,) * 4)
     if total <= 0:
         return []
-    before, after = segments_by_definition(scores, start, a), segments_by_definition(scores, b, stop)
+    before, after = (segments_by_definition(scores, *side) for side in ((start, a), (b, stop)))
     return [*before, (a, b - 1, total), *after]
 
 

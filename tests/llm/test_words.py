@@ -16,14 +16,14 @@ from railtidy.llm.words import bare_words, spaced_words
 from tests.llm.samples import documents, folded_words, labels, prose
 from tests.support import assert_same_rows, rows_of
 
-TEXTS = st.lists(st.text("aAbé É— \n\t.\0", max_size=30), max_size=6)
+TEXTS = st.lists(st.text("aAbé É—\u00a0\n\t.\0", max_size=30), max_size=6)
 
 
 @settings(deadline=None)
 @given(TEXTS)
 def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
-    splitters = [(spaced_words, folded_words), (bare_words, lambda t: re.findall(r"\w+", t.lower()))]
-    for split, plain in splitters:
+    splitters = {spaced_words: folded_words, bare_words: lambda t: re.findall(r"\w+", t.lower())}
+    for split, plain in splitters.items():
         words = split(pa.array(["skipped", *texts])[1:])
         expected = [word for text in texts for word in plain(text)]
         assert np.diff(words.bounds).tolist() == [len(plain(text)) for text in texts]
@@ -62,7 +62,7 @@ def test_every_shard_learns_the_counts_of_the_whole_corpus(spark):
 
 def test_invalid_bytes_are_replaced(spark):
     broken = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
-    assert rows_of(texts_of(broken)) == [(1, "a�b")]
+    assert rows_of(texts_of(broken)) == [(1, "a\ufffdb")]
 
 
 def test_unusable_labels_are_ignored_and_samples_are_bounded(spark):
