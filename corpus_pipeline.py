@@ -25,7 +25,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group linked by 80% of five-word shingles."""
+    """Keep the row with the smallest id of each group linked by 80% of five-word shingles."""
     return drop_near_duplicates(docs, width=5, percent=80)
 
 
