@@ -97,7 +97,9 @@ def _expand_frontiers(edges: DataFrame) -> DataFrame:
         # A neighbour of the frontier is new unless it lies in it or in the level before.
         known = shuffled(union_all(level.frame for level in levels[-2:]))
         levels.append(Lookup.of(reached.distinct().join(known, "node", "anti")))
-    return union_all(level.frame.selectExpr("node", f"{n} AS hops") for n, level in enumerate(levels))
+    return union_all(
+        level.frame.selectExpr("node", f"{hops} AS hops") for hops, level in enumerate(levels)
+    )
 
 
 def hop_distances(edges: DataFrame) -> DataFrame:

@@ -154,7 +154,8 @@ def repair(df: DataFrame, rules: Sequence[RepairRule], by: Sequence[str]) -> Dat
     if replacements.fits_broadcast:
         return mended(df)
     offenders = mended(stage(df.where(_has_offender(rules)), "offenders"))
-    return offenders.unionByName(df.where(f"NOT ({_has_offender(rules)})"), allowMissingColumns=True)
+    sound = df.where(f"NOT ({_has_offender(rules)})")
+    return offenders.unionByName(sound, allowMissingColumns=True)
 
 
 def repair_negative(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:

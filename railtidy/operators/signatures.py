@@ -6,9 +6,9 @@ its *slack*, so the first ``depth`` tokens that two similar keys share lie among
 ``slack + depth`` of each. Every such choice of ``depth`` tokens is a signature. With an alphabet
 this small a single token would pair a quarter of all keys, so the depth grows with the vocabulary.
 
-Long keys hold most of the alphabet, and would meet under many signatures at once. Their signature is
-the shorter key's length instead, so that two of them meet once at most, and only if their lengths
-allow the threshold.
+Long keys hold most of the alphabet, and would meet under many signatures at once. Their signature
+is the shorter key's length instead, so that two of them meet once at most, and only if their
+lengths allow the threshold.
 """
 
 from __future__ import annotations

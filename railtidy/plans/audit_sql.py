@@ -152,7 +152,9 @@ _REGIONAL_OFFENCES = OFFENCES | {
     "date_range_sane": "report_date IS NULL OR year(report_date) NOT BETWEEN 2018 AND 2027",
     "service_only_2_values": "service NOT IN ('NATIONAL', 'INTERNATIONAL', 'RÉGIONAL')",
 }
-_OFFENDED = ", ".join(f"if({sql}, '{rule}', NULL)" for rule, sql in sorted(_REGIONAL_OFFENCES.items()))
+_OFFENDED = ", ".join(
+    f"if({sql}, '{rule}', NULL)" for rule, sql in sorted(_REGIONAL_OFFENCES.items())
+)
 
 REGIONALLY_CLEANED_REPORTS = f"""
     WITH {stages(RAW_REPORTS, 85, _regional_key)}

@@ -27,15 +27,16 @@ _FATE = first_match(
 def trace_records(records: DataFrame) -> DataFrame:
     """Add ``fate``, and the ``first_file_id`` and ``first_record_no`` of the earliest copy.
 
-    ``records`` has the export's columns, ``delivered_at``, ``file_id`` and ``record_no``. Copies are
-    equal but for their comments. They meet by a digest, so that only that is aggregated.
+    ``records`` has the export's columns, ``delivered_at``, ``file_id`` and ``record_no``. Copies
+    are equal but for their comments. They meet by a digest, so that only that is aggregated.
     """
     digest = f"unhex(sha2(to_json(struct({', '.join(schema.REPORT_COLUMNS)})), 256))"
     records = stage(assign(records, {"content": digest}), "numbered")
     earliest = {"first": "min(struct(delivered_at, file_id, record_no))", "n_copies": "count(*)"}
     repeated = Lookup.of(aggregate(records, ["content"], earliest).where("n_copies > 1"))
     firsts = {f"first_{c}": f"coalesce(first.{c}, {c})" for c in ("file_id", "record_no")}
-    placed = project(repeated.join_to(records, ["content"]), records.drop("content").columns, firsts)
+    joined = repeated.join_to(records, ["content"])
+    placed = project(joined, records.drop("content").columns, firsts)
     return assign(placed, {"fate": _FATE})
 
 

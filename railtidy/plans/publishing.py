@@ -66,8 +66,9 @@ class FolderRun:
     def _identity(self) -> Location:
         """A mark named after the settings and a digest of every input record."""
         records = read_exports(self.spark, self.input_dir, self.layout).drop("file_id")
-        ((digest,),) = records.selectExpr("sum(xxhash64(to_json(struct(*)))::DECIMAL(28))").collect()
-        return Location(self.spark, self._path(f"{_RUN_STATE}/_RUN_{self.settings.digest}_{digest}"))
+        (digest,) = records.selectExpr("sum(xxhash64(to_json(struct(*)))::DECIMAL(28))").first()
+        mark = f"_RUN_{self.settings.digest}_{digest}"
+        return Location(self.spark, self._path(f"{_RUN_STATE}/{mark}"))
 
     def _cleaned_once(self) -> tuple[DataFrame, DataFrame]:
         """The cleaned records and figures in the run's state, which only the first start makes."""

@@ -144,8 +144,8 @@ def resolve_station_names(
 def sweep_thresholds(vocabulary: DataFrame, thresholds: Sequence[int]) -> DataFrame:
     """Pairs, clusters, the largest cluster and the renamed cells at each threshold.
 
-    Pairs are searched once, at the loosest threshold, and stored once, under the strictest that they
-    meet. Each such band is reduced to spanning links. Only those are copied to the looser
+    Pairs are searched once, at the loosest threshold, and stored once, under the strictest that
+    they meet. Each such band is reduced to spanning links. Only those are copied to the looser
     thresholds, which all have their own copy of the keys in one graph.
     """
     vocabulary = checkpoint(vocabulary)
@@ -206,7 +206,8 @@ def doubtful_merges(vocabulary: DataFrame, threshold: int) -> DataFrame:
         )
     )
     doubtful = named.where(f"score < {threshold}")
-    affected = Lookup.of(doubtful.select("canonical").distinct()).join_to(named, ["canonical"], "semi")
+    clusters = Lookup.of(doubtful.select("canonical").distinct())
+    affected = clusters.join_to(named, ["canonical"], "semi")
     origins = shuffled(affected.selectExpr("match_key AS key_a", "canonical AS origin"))
     distances = hop_distances(pairs.drop("score").join(origins, "key_a"))
     return shuffled(doubtful).join(distances.withColumnRenamed("node", "match_key"), "match_key")

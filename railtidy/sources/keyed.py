@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from railtidy.functions.sql import quoted
 from railtidy.operators.frames import assign, project, union_all
@@ -77,7 +78,8 @@ class KeyedTable:
         Unless they are the first, they must have one row per key and no null in a key.
         """
         version = self._n_versions()
-        rows = project(rows, empty_table(self.spark, self.schema).columns, {"_version": str(version)})
+        columns = StructType.fromDDL(self.schema).fieldNames()
+        rows = project(rows, columns, {"_version": str(version)})
         if version and _span(version) > 1:
             merged = _covering(version - _span(version) + 1, version - 1)
             rows = self._newest([*map(self._load, merged), rows])

@@ -61,8 +61,8 @@ def records_of_whole_files(files: DataFrame, sep: str) -> DataFrame:
     stray = f"size({lines}) > {MAX_RECORD_LINES} OR {_ends_in_quotes('run', sep)}"
     each = rf"run -> if(contains(run, '\n') AND ({stray}), {lines}, array(run))"
     records = f"filter(flatten(transform({runs}, {each})), record -> record NOT IN {_EMPTY})"
-    numbered = files.selectExpr("_metadata.file_path", f"posexplode({records}) AS (position, record)")
-    return numbered.where("position > 0")
+    numbered = f"posexplode({records}) AS (position, record)"
+    return files.selectExpr("_metadata.file_path", numbered).where("position > 0")
 
 
 def _composed(steps: DataFrame, within: str, order: str) -> DataFrame:

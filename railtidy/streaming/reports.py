@@ -201,7 +201,8 @@ def stream_quality_monitor(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The nine validity rules on the incoming reports, day by day of receipt."""
-    folder = _catch_up(partial(start_quality_monitor, settings=settings), spark, data_dir, output_dir)
+    start = partial(start_quality_monitor, settings=settings)
+    folder = _catch_up(start, spark, data_dir, output_dir)
     results = quality_table(spark, folder).read()
     return results.selectExpr(
         "received_day", "rule_name", "n_rows AS n_reports", "violations", "passed"
@@ -216,5 +217,6 @@ def stream_station_vocabulary(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The feed's station keys, which shows when each new spelling first appeared."""
-    folder = _catch_up(partial(start_vocabulary, settings=settings), spark, data_dir, output_dir)
+    start = partial(start_vocabulary, settings=settings)
+    folder = _catch_up(start, spark, data_dir, output_dir)
     return vocabulary_table(spark, folder).read()

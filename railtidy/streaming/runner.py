@@ -43,7 +43,7 @@ def file_reader(spark: SparkSession) -> DataStreamReader:
 
 
 def arriving_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of the ``path`` of each new file, at most ``BATCH_FILES`` at a time. None is read."""
+    """A stream of each new file's ``path``, at most ``BATCH_FILES`` at a time. None is opened."""
     reader = spark.readStream.options(maxFilesPerTrigger=BATCH_FILES, maxFileAge=_ANY_AGE)
     columns = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
     return reader.load(folder, "binaryFile", columns).select("path")

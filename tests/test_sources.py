@@ -55,7 +55,11 @@ def test_quoting_line_endings_and_null_tokens(spark, tmp_path):
 # Deliberately corrupted files, made up for the tests, and the records that they hold.
 DAMAGED_FILES = {
     'A\n1;5" pipe\n2;b\n': [("1", '5" pipe', None), ("2", "b", None)],
-    'A\n1;5" pipe\n2;b\n3;6" pipe': [("1", '5" pipe', None), ("2", "b", None), ("3", '6" pipe', None)],
+    'A\n1;5" pipe\n2;b\n3;6" pipe': [
+        ("1", '5" pipe', None),
+        ("2", "b", None),
+        ("3", '6" pipe', None),
+    ],
     'A\n1;"x\r";\n3;"NA\r"\r\n': [("1", "x\r", None), ("3", "NA\r", None)],
     "\n\nA;B\n1;2\n": [("1", "2", None)],
     "\r\nA;B\r\n1;2\r\n": [("1", "2", None)],

@@ -107,7 +107,12 @@ EXPECTED = {
         (3, "gone", "d", 7, 1.0, None, None, "removed"),
         (3, "new", "d", 7, None, 2.0, None, "added"),
     ],
-    archive.ledger_category_counts: [(7, "a", 2, 3), (7, "b", 1, 3), (3, "a", 2, 5), (3, "b", 3, 5)],
+    archive.ledger_category_counts: [
+        (7, "a", 2, 3),
+        (7, "b", 1, 3),
+        (3, "a", 2, 5),
+        (3, "b", 3, 5),
+    ],
     repairs.route_scorecard: [
         ("A", "B", 2020, 3, 90 / 210, 1 - 45 / 210, 12.0, 1),
         ("A", "B", 2027, 1, None, 0.8, 1.0, 0),
@@ -218,8 +223,9 @@ def test_merges_are_stored_for_review(spark, network, tmp_path):
     assert_same_rows(merges, [("NANTES", "NANTES", True, 2), ("VANNES", "NANTES", False, 2)])
 
 
-def test_a_stricter_rerun_undoes_a_merge_without_the_raw_table(spark, network, tmp_path, monkeypatch):
-    data_dir = write_rows(tmp_path / "in", "route_months_raw", read_rows(network, "route_months_raw"))
+def test_a_rerun_undoes_a_merge_without_the_raw_table(spark, network, tmp_path, monkeypatch):
+    raw = read_rows(network, "route_months_raw")
+    data_dir = write_rows(tmp_path / "in", "route_months_raw", raw)
     clean, vannes_reports = cleaning.clean_from_station_step, []
 
     def clean_and_spoil_the_raw_table(*arguments):
@@ -237,7 +243,8 @@ def test_settings_from_a_file_reach_the_jobs(spark, examples, tmp_path):
     path = tmp_path / "settings.toml"
     path.write_text('[key_rules]\nplaceholders = ["LYON"]\n[limits]\nlast_date = 2030-12-31\n')
     assert Settings.from_toml("") == DEFAULTS
-    keys = stations.station_vocabulary(spark, examples, settings=Settings.from_toml(path.read_text()))
+    settings = Settings.from_toml(path.read_text())
+    keys = stations.station_vocabulary(spark, examples, settings=settings)
     assert dict(rows_of(keys)) == {"NANTES": 3, "NANTESS": 1, "VANNES": 2, "NONE": 1, "0": 1}
     for options, n_passed in (([], 7), (["--settings", str(path)], 8)):
         cli.main(["run", "validity_checks", examples, "--output-dir", str(tmp_path), *options])
