@@ -148,7 +148,8 @@ EXPECTED = {
         ("most", 4, "month", 1.0),
         ("most", 5, "n_arr", 1.0),
     ],
-    # The -1 becomes 21, the median of 2 and 40, and is then too large like the 40.
+    # The -1 becomes 21, the median of 2 and 40, and is then too large like the 40. The gt30 of 5
+    # becomes 0.5, so that two reports then have their gt60 of 1 above their gt30.
     audit.change_log: [
         *(("cleaning", "column_dropped", f"{c}_comments", None) for c in ("cancel", "dep", "arr")),
         ("cleaning", "columns_dropped_total", "", 3),
@@ -160,7 +161,7 @@ EXPECTED = {
         ("data_recovery", "values_filled_arr_all", "", 1),
         ("data_correction", "values_fixed_negative", "", 1),
         ("data_correction", "values_fixed_count_vs_scheduled", "", 2),
-        ("data_correction", "values_fixed_delay_hierarchy", "", 1),
+        ("data_correction", "values_fixed_delay_hierarchy", "", 3),
     ],
     # The export lacks 14 comments, a date and a delay; typing empties two extra measures.
     audit.cleaning_run_summary: [
@@ -171,9 +172,9 @@ EXPECTED = {
         ("pipeline_summary", "pct_rows_lost_dedup", 0.2),
         ("pipeline_summary", "pct_rows_lost_critical_nan", 0.2),
         ("pipeline_summary", "cols_added_feature_eng", 6.0),
-        ("pipeline_effectiveness", "total_corrections", 4.0),
+        ("pipeline_effectiveness", "total_corrections", 6.0),
         ("pipeline_effectiveness", "total_recovered_cells", 1.0),
-        ("pipeline_effectiveness", "correction_rate_per_cell", 4 / 87),
+        ("pipeline_effectiveness", "correction_rate_per_cell", 6 / 87),
         ("pipeline_effectiveness", "recovery_vs_initial_null", 1 / 16),
         ("final_state", "final_rows", 3.0),
         ("final_state", "final_columns", 29.0),
@@ -211,7 +212,9 @@ def test_both_versions_keep_their_report(spark, examples, tmp_path):
     compared = audit.compare_dataset_versions(spark, examples, output_dir=str(tmp_path))
     values = {row.metric: (row.old_value, row.new_value) for row in compared.collect()}
     assert values["initial_rows"] == (5, 7) and values["final_rows"] == (3, 4)
-    assert values["values_fixed_count_vs_scheduled"] == (2, 1)
+    assert values["rows_dropped_duplicates"] == (1, 2)
+    # The delivered report lies on another route, and moves no median.
+    assert values["values_fixed_count_vs_scheduled"] == (2, 2)
     for version, n_rows in (("old", 5), ("new", 7)):
         (report,) = (tmp_path / version / "cleaning_report").glob("*.csv")
         assert f"\ninitial_rows,{n_rows},initial_state," in report.read_text()
