@@ -61,9 +61,10 @@ def test_only_the_date_rule_fails_on_null(spark):
     assert rows_of(validation.tally(results)) == [(2, 6)]
 
 
-def test_failed_rules_are_logged_and_the_cause_rule_needs_causes(spark, tables, caplog):
-    reports = quality.read_featured_reports(spark, tables).drop(*schema.CAUSES)
-    assert validation.validate(reports, quality.report_rules(reports)).count() == 8
+def test_failed_rules_are_logged_and_the_cause_rule_needs_causes(spark, tables, caplog, monkeypatch):
+    reports = quality.read_typed_reports(spark, tables).drop(*schema.CAUSES)
+    monkeypatch.setattr(quality, "read_typed_reports", lambda *_: reports)
+    assert quality.validity_checks(spark, tables).count() == 8
     assert "of 8 validity rules passed" in caplog.text
 
 
