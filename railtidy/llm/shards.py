@@ -5,10 +5,14 @@ corpus, and gather all occurrences of a common key in one task. Here the documen
 shards of bounded size instead. A shard sends each of its distinct keys once, packed and compressed,
 to the bucket that owns the key, and gets one number per key back. A key therefore costs its bucket
 one record per shard, however often it occurs.
+
+There are as many buckets as shards. Among very many, a parcel would hold only a few keys, so the
+keys then travel through relays, and nobody sends to more than the square root of that number.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
@@ -22,9 +26,12 @@ from railtidy.llm.corpus import map_batches
 from railtidy.operators.frames import union_all
 from railtidy.sources.scratch import checkpoint
 
-# A task needs about 25 times this much memory. Larger shards pack more keys into each shuffled row.
+# A task needs about 25 times this much memory. Larger shards have fewer distinct keys per byte.
 SHARD_BYTES = 8 << 20
 
+# Up to so many shards send straight to the buckets.
+MAX_FAN_OUT = 8192
+
 COUNTED = np.dtype([("key", "<u8"), ("count", "<u4")])
 
 _REPLY = np.dtype("<i8")
@@ -76,6 +83,16 @@ def _unpack(blocks: pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndarray, np.nd
     return joined.T.flatten().view(dtype), bounds_of([part.shape[1] for part in planes])
 
 
+def _parcels(sender: int, asked: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    """Records that ascend by key, divided among equal ranges of keys."""
+    buckets = ((asked["key"] >> 32) * n_buckets >> 32).astype(np.int64)
+    firsts = np.flatnonzero(run_starts(buckets))
+    blocks = _pack(asked, np.append(firsts, len(asked)))
+    return pa.record_batch(
+        {"shard": np.full(len(firsts), sender), "bucket": buckets[firsts], "block": blocks}
+    )
+
+
 @dataclass(frozen=True)
 class Shards:
     """Checkpointed batches of documents, and the replies to what they have asked so far.
@@ -130,24 +147,53 @@ class Shards:
         The records ascend by their ``key``, a hash. ``answer`` gets the records of all shards for
         a range of keys. There are as many ranges as shards, so each is about one shard's worth.
         """
-        n_buckets = self.count
+        is_direct = self.count <= MAX_FAN_OUT
+        fan_out = self.count if is_direct else math.ceil(math.sqrt(self.count))
 
         def send(shard: int, *contents) -> pa.RecordBatch:
-            asked = question(*contents)
-            buckets = ((asked["key"] >> 32) * n_buckets >> 32).astype(np.int64)
-            firsts = np.flatnonzero(run_starts(buckets))
-            blocks = _pack(asked, np.append(firsts, len(asked)))
-            return pa.record_batch(
-                {"shard": np.full(len(firsts), shard), "bucket": buckets[firsts], "block": blocks}
-            )
+            return _parcels(shard, question(*contents), fan_out)
 
         def reply(parcels: pa.Table) -> pa.Table:
             asked, bounds = _unpack(parcels["block"], dtype)
             return parcels.set_column(2, "block", _pack(answer(asked).astype(_REPLY), bounds))
 
-        answered = self._group(self._apply(send, _PARCELS), "bucket").applyInArrow(reply, _PARCELS)
+        def deliver(parcels: DataFrame) -> DataFrame:
+            return self._group(parcels, "bucket").applyInArrow(reply, _PARCELS)
+
+        sent = self._apply(send, _PARCELS)
+        answered = deliver(sent) if is_direct else self._relay(sent, deliver, fan_out, dtype)
         return replace(self, replies=(*self.replies, checkpoint(answered)))
 
+    def _relay(
+        self,
+        sent: DataFrame,
+        deliver: Callable[[DataFrame], DataFrame],
+        fan_out: int,
+        dtype: np.dtype,
+    ) -> DataFrame:
+        """The replies to parcels for coarse ranges, which relays pool and divide again."""
+
+        def forward(parcels: pa.Table) -> pa.Table:
+            asked, _ = _unpack(parcels.sort_by("shard")["block"], dtype)
+            pooled = asked[np.argsort(asked["key"], kind="stable")]
+            return pa.table(_parcels(parcels["relay"][0].as_py(), pooled, fan_out**2))
+
+        def hand_back(parcels: pa.Table) -> pa.Table:
+            is_reply = parcels["is_reply"].to_numpy()
+            questions = parcels.filter(~is_reply).sort_by("shard")
+            asked, bounds = _unpack(questions["block"], dtype)
+            pooled, _ = _unpack(parcels.filter(is_reply).sort_by("bucket")["block"], _REPLY)
+            replies = np.empty_like(pooled)
+            replies[np.argsort(asked["key"], kind="stable")] = pooled
+            senders = questions.select(["shard", "bucket"])
+            return senders.append_column("block", _pack(replies, bounds))
+
+        relay = f"bucket * {fan_out} + pmod(xxhash64(shard), {fan_out}) AS relay"
+        sent = checkpoint(sent.selectExpr("*", relay, "false AS is_reply"))
+        returned = deliver(self._group(sent, "relay").applyInArrow(forward, _PARCELS))
+        both = sent.union(returned.selectExpr("*", "shard AS relay", "true AS is_reply"))
+        return self._group(both, "relay").applyInArrow(hand_back, _PARCELS)
+
     def _group(self, parcels: DataFrame, key: str) -> GroupedData:
         cores = parcels.sparkSession.sparkContext.defaultParallelism
         n_tasks = max(min(self.count, 8 * cores), self.count // 4)

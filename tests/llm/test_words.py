@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -40,7 +41,10 @@ def test_regrouping_keeps_the_rows_and_bounds_the_batches(batches, limit):
     assert all(texts and len("".join(texts[:-1]).encode()) < limit for texts in regrouped)
 
 
-def test_every_shard_learns_the_counts_of_the_whole_corpus(spark):
+@pytest.mark.parametrize("max_fan_out", [100, 2], ids=["direct", "through relays"])
+def test_every_shard_learns_the_counts_of_the_whole_corpus(spark, monkeypatch, max_fan_out):
+    monkeypatch.setattr("railtidy.llm.shards.MAX_FAN_OUT", max_fan_out)
+
     def count(batch):
         keys, counts = np.unique(spaced_words(batch["text"]).hashes(), return_counts=True)
         return records(COUNTED, key=keys, count=counts)
@@ -51,9 +55,9 @@ def test_every_shard_learns_the_counts_of_the_whole_corpus(spark):
         return pa.record_batch({"doc_id": batch["doc_id"], "n": totals[key[words.bounds[:-1]]]})
 
     rows = [(n, prose(n, 30)) for n in range(40)]
-    shards = Shards.of(texts_of(documents(spark, rows)), shard_bytes=3000)
+    shards = Shards.of(texts_of(documents(spark, rows)), shard_bytes=1000)
     counts = Counter(word for _, text in rows for word in text.split())
-    assert shards.count > 3
+    assert shards.count > 9
     assert_same_rows(
         shards.ask(count).map(first_word_counts, "doc_id BIGINT, n BIGINT"),
         [(n, counts[text.split()[0]]) for n, text in rows],
