@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 
 from railtidy.functions.sql import literal, quoted
-from railtidy.operators.frames import aggregate, assign, project, side_by_side
+from railtidy.operators.frames import aggregate, assign, project
 from railtidy.operators.lookup import Lookup
 from railtidy.operators.quantiles import exact_quantiles
 
@@ -52,11 +52,11 @@ def histogram(df: DataFrame, column: str, bins: int | None = None) -> DataFrame:
     data. A constant column gets one bin of width 1.
     """
     values = _values(df, column)
-    figures = aggregate(values, [], {"lo": "min(value)", "hi": "max(value)"})
     if bins is None:
-        figures = side_by_side(figures, exact_quantiles(values, "value", [], _BOX))
-    (summary,) = figures.collect()
-    if summary.lo is None:
+        summary = exact_quantiles(values, "value", [], {"lo": 0, **_BOX, "hi": 1}).first()
+    else:
+        summary = aggregate(values, [], {"lo": "min(value)", "hi": "max(value)"}).dropna().first()
+    if summary is None:
         return _no_rows(values, bin_no="int", lo="double", hi="double", n_values="bigint")
     if summary.lo == summary.hi:
         lo, hi, bins = summary.lo - 0.5, summary.hi + 0.5, 1
