@@ -21,7 +21,7 @@ BATCH_BYTES = 1 << 20
 # Counted for each row besides its strings, so that a batch of empty texts is bounded too.
 _ROW_BYTES = 64
 
-_TRANSFER_BYTES = 8 << 20
+_TRANSFER_BYTES = 2 << 20
 _BROADCAST_BYTES = 8 << 20
 
 
@@ -97,6 +97,15 @@ def limit_transfers(spark: SparkSession) -> None:
         spark.conf.set(setting, str(_TRANSFER_BYTES))
 
 
+def _release_memory() -> None:
+    """Let Arrow share NumPy's allocator, and return what both have freed to the system.
+
+    Python workers outlive their tasks, and two allocators would each hold on to their peak.
+    """
+    pa.set_memory_pool(pa.system_memory_pool())
+    pa.default_memory_pool().release_unused()
+
+
 def map_batches(
     texts: DataFrame,
     task: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],
@@ -104,5 +113,11 @@ def map_batches(
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """``mapInArrow`` on non-empty batches of about ``batch_bytes``, to bound a task's memory."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_memory()
+        yield from task(regroup(batches, batch_bytes))
+        _release_memory()
+
     limit_transfers(texts.sparkSession)
-    return texts.mapInArrow(lambda batches: task(regroup(batches, batch_bytes)), schema)
+    return texts.mapInArrow(run, schema)

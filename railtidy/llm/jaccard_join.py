@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from railtidy.llm.arrays import binary_rows, bounds_of, flat_bytes, list_rows, ranges, run_starts
-from railtidy.llm.corpus import fingerprint, join_rows, lookup, texts_of
+from railtidy.llm.corpus import BATCH_BYTES, fingerprint, join_rows, lookup, regroup, texts_of
 from railtidy.llm.hashing import KeyTable
 from railtidy.llm.set_join import SetJoin, least_overlap
 from railtidy.llm.shards import COUNTED, SHARD_BYTES, Shards, records
@@ -46,14 +46,22 @@ _DESCRIBED = (
 _LINKS = "key_a BIGINT, key_b BIGINT"
 
 
-def _shingle_sets(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
-    hashes, bounds = shingles(spaced_words(batch["text"]), width)
+def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's different shingles, ascending, and their number."""
+    hashes, bounds = shingles(spaced_words(texts), width)
     for start, stop in zip(bounds.tolist(), bounds[1:].tolist()):
         hashes[start:stop].sort()
     distinct = np.append(run_starts(hashes), True)
     distinct[bounds] = True
     kept = np.flatnonzero(distinct)
-    return hashes[kept[:-1]], np.searchsorted(kept, bounds)
+    return hashes[kept[:-1]], np.diff(np.searchsorted(kept, bounds))
+
+
+def _shingle_sets(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes and bounds of a shard's sets. Small parts keep the temporary arrays small."""
+    parts = (_distinct_shingles(part["text"], width) for part in regroup([batch], BATCH_BYTES))
+    hashes, sizes = map(np.concatenate, zip(*parts))
+    return hashes, bounds_of(sizes)
 
 
 def _count_shingles(batch: pa.RecordBatch, width: int, key_mask: np.uint64) -> np.ndarray:

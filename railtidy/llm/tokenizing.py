@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 from array import array
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +12,9 @@ from tokenizers import Tokenizer
 
 from railtidy.llm.arrays import binary_rows, flat_bytes
 
+# So many of the words that came first, and hence the common ones, are remembered.
 _CACHED_WORDS = 500_000
+_TEXTS_AT_ONCE = 512
 
 # Cutting a text into words must not change the ids of this one, or texts are encoded whole.
 _PROBE = "It's one of the  3,5 \t tests.\n\nÉté... in the (end),\r\n   a.b,\n中 文 12 34.\n"
@@ -52,7 +53,7 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache: dict[str, bytes] = {}
+        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
         probe = pa.array([_PROBE])
         self._cuts_words = np.array_equal(self._by_word(probe)[0], self._whole(probe)[0])
 
@@ -68,25 +69,28 @@ class Encoder:
             return ids, bounds
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _ids_of(self, texts: list[str]) -> list[bytes]:
-        return [
-            array("I", encoding.ids).tobytes()
-            for some in batched(texts, 256)
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        ]
+    def _ids_of(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text as one binary value."""
+        parts = [pa.array([], pa.large_binary())]
+        for start in range(0, len(texts), _TEXTS_AT_ONCE):
+            some = texts[start : start + _TEXTS_AT_ONCE].to_pylist()
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            ids = [array("I", encoding.ids).tobytes() for encoding in encodings]
+            parts.append(pa.array(ids, pa.large_binary()))
+        return pa.concat_arrays(parts)
 
     def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return flat_bytes(pa.array(self._ids_of(texts.to_pylist()), pa.large_binary()))
+        return flat_bytes(self._ids_of(texts))
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = flat_bytes(texts)
-        starts = _word_starts(data, bounds)
-        words = binary_rows(data, starts).view(pa.string()).dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        if len(self._cache) > _CACHED_WORDS:
-            self._cache.clear()
-        unknown = [word for word in distinct if word not in self._cache]
-        self._cache.update(zip(unknown, self._ids_of(unknown)))
-        encoded = pa.array([self._cache[word] for word in distinct], pa.large_binary())
-        ids, word_bounds = flat_bytes(encoded.take(words.indices))
+        if not len(data):
+            return data, bounds
+        starts, n_known = _word_starts(data, bounds), len(self._words)
+        words = binary_rows(data, starts).view(pa.string())
+        # Words are numbered as they first appear, so the known ones keep their numbers.
+        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        word_ids = pa.concat_arrays([self._word_ids, self._ids_of(numbered.dictionary[n_known:])])
+        self._words, self._word_ids = numbered.dictionary[:_CACHED_WORDS], word_ids[:_CACHED_WORDS]
+        ids, word_bounds = flat_bytes(word_ids.take(numbered.indices[n_known:]))
         return ids, word_bounds[np.searchsorted(starts, bounds)]
