@@ -6,16 +6,20 @@ its *slack*, so the first ``depth`` tokens that two similar keys share lie among
 ``slack + depth`` of each. Every such choice of ``depth`` tokens is a signature. With an alphabet
 this small a single token would pair a quarter of all keys, so the depth grows with the vocabulary.
 
-Long keys hold most of the alphabet, and would meet under many signatures at once. Their signature
-is the shorter key's length instead, so that two of them meet once at most, and only if their
-lengths allow the threshold.
+Long keys hold most of the alphabet, and would meet under many such signatures at once. For them
+the tokens are dealt into so many groups that two similar keys differ by two tokens at most in one
+of them (Arasu et al., VLDB 2006). A signature is a group with up to two of its tokens left out.
+
+Where long keys are few, or a trial shows that groups seldom tell them apart, the signature is the
+shorter key's length. Two keys then meet once at most, and only if their lengths allow the
+threshold. Every scheme finds the same pairs.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +27,8 @@ from pyspark.sql import functions as F
 from railtidy.functions.sql import literals
 from railtidy.functions.text import character_tokens
 from railtidy.operators.frames import aggregate, assign, assign_here, project
+from railtidy.operators.lookup import shuffled
+from railtidy.sources.scratch import checkpoint
 
 _KEYS_PER_TASK = 2_000
 _MAX_TASKS = 20_000
@@ -33,41 +39,85 @@ _RANKED_TOKENS = 512
 # A key with more slack counts as long.
 _MAX_DEEP_SLACK = 11
 
+# With more slack than this, some group of almost any two keys would agree by chance.
+_MAX_GROUPED_SLACK = 21
+_GROUP_DIFFERENCES = 2
+
+# Groups cost hundreds of signatures a key. They are used for more than a few long keys, and only
+# if they divide the meetings among some trial keys by the least saving.
+_FEW_LONG_KEYS = 50_000
+_TRIAL_KEYS = 300
+_LEAST_SAVING = 2
+
 _MAX_BANDS = 256
 
+BITMAPS = ("bitmap_even", "bitmap_odd")
+
 
 def signature_depth(n_keys: int) -> int:
     """Tokens per signature. One more about doubles the signatures and quarters the candidates."""
     return min(max(round(math.log10(n_keys + 1)) - 2, 2), 5)
 
 
+def _groupable_sizes(threshold: int) -> range:
+    """The lengths of the long keys that groups might tell apart."""
+    if threshold == 100:
+        return range(0)
+    slacks = (_MAX_DEEP_SLACK + 1, _MAX_GROUPED_SLACK + 1)
+    return range(*(math.ceil(n * (200 - threshold) / (200 - 2 * threshold)) for n in slacks))
+
+
+def _within(size: str, sizes: range) -> str:
+    return f"({size} >= {sizes.start} AND {size} < {sizes.stop})"
+
+
 @dataclass(frozen=True)
 class Signer:
     """Signs the ``match_key`` column of one vocabulary for one threshold.
 
-    A signed row has the key's own columns, its ``size``, a ``signature``, and a ``bitmap`` in which
-    each of its tokens has flipped one of 64 bits.
+    A signed row has the key's own columns, its ``size``, a ``signature``, and the ``BITMAPS``, in
+    which each of its tokens has flipped one of 128 bits.
     """
 
     threshold: int
     n_keys: int
     frequent_tokens: Sequence[int]
+    grouped_sizes: range
 
     @classmethod
     def of(cls, keys: DataFrame, threshold: int) -> Signer:
-        """Count the keys and rank their most frequent tokens."""
+        """Count the keys, rank their most frequent tokens and choose how to sign the long ones."""
         if not (isinstance(threshold, int) and 0 < threshold <= 100):
             raise ValueError(f"The threshold must be a whole number from 1 to 100: {threshold!r}")
-        every_key = -1
+        # Each key adds one negative token to be counted by: minus its length, or else -1.
+        groupable = _groupable_sizes(threshold)
+        marker = f"-bigint(if({_within('length(match_key)', groupable)}, length(match_key), 1))"
         tokens = keys.selectExpr(
-            f"explode(array_append({character_tokens('match_key')}, {every_key}L)) AS token"
+            f"explode(array_append({character_tokens('match_key')}, {marker})) AS token"
         )
         counts = aggregate(tokens, ["token"], {"n": "count(*)"})
-        top = counts.orderBy(F.desc("n"), "token").limit(_RANKED_TOKENS + 1).collect()
-        return cls(threshold, top[0].n if top else 0, [row.token for row in top[1:]] or [every_key])
+        ordered = counts.orderBy(F.expr("token >= 0"), F.desc("n"), "token")
+        top = ordered.limit(len(groupable) + 1 + _RANKED_TOKENS).collect()
+        frequent = [token for token, _ in top if token >= 0][:_RANKED_TOKENS] or [-1]
+        by_length = cls(threshold, sum(n for token, n in top if token < 0), frequent, range(0))
+        long = {-token: n for token, n in top if -token in groupable}
+        if sum(long.values()) <= _FEW_LONG_KEYS:
+            return by_length
+
+        by_groups = replace(by_length, grouped_sizes=range(min(long), max(long) + 1))
+        trial = keys.where(_within("length(match_key)", groupable))
+        trial = checkpoint(trial.orderBy(F.xxhash64("match_key")).limit(_TRIAL_KEYS))
+        pays = _LEAST_SAVING * by_groups.n_meetings(trial) < by_length.n_meetings(trial)
+        return by_groups if pays else by_length
+
+    def n_meetings(self, keys: DataFrame) -> int:
+        """How often a join on the signatures brings one of these keys to another."""
+        shorter = shuffled(self.as_shorter(keys)).alias("b")
+        met = self.as_longer(keys).alias("a").join(shorter, "signature")
+        return met.where("a.match_key != b.match_key").count()
 
     def _tokenized(self, keys: DataFrame) -> DataFrame:
-        """Add ``size``, ``bitmap`` and ``tokens``, the last as ranks from the rarest down."""
+        """Add ``size``, the ``BITMAPS`` and ``tokens``, the last as ranks from the rarest down."""
         rank = f"array_position(array({literals(self.frequent_tokens)}), token)"
         ranks = (
             f"transform({character_tokens('match_key')}, "
@@ -75,15 +125,28 @@ class Signer:
         )
         spread = keys.repartition(min(self.n_keys // _KEYS_PER_TASK + 1, _MAX_TASKS), "match_key")
         ranked = assign_here(spread, "tokens", f"sort_array({ranks}, false)")
-        parity = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, int(token % 64)))"
-        return assign(ranked, {"size": "length(match_key)", "bitmap": parity})
+        flip = "shiftleft(bigint(token % 2 = {}), int(token DIV 2 % 64))"
+        bitmaps = {
+            name: f"aggregate(tokens, 0L, (bits, token) -> bits ^ {flip.format(remainder)})"
+            for remainder, name in enumerate(BITMAPS)
+        }
+        return assign(ranked, {"size": "length(match_key)", **bitmaps})
 
     def _slack_against_shorter(self, size: str) -> str:
         return f"int({size} * {200 - 2 * self.threshold}L DIV {200 - self.threshold})"
 
     def _depth(self, longer_size: str) -> str:
+        """0 where keys meet by their lengths, and null where they meet by groups."""
         deep = f"{self._slack_against_shorter(longer_size)} <= {_MAX_DEEP_SLACK}"
-        return f"if({deep}, {signature_depth(self.n_keys)}, 0)"
+        grouped = _within(longer_size, self.grouped_sizes)
+        return f"if({deep}, {signature_depth(self.n_keys)}, if({grouped}, NULL, 0))"
+
+    def _differences(self, longer_size: str) -> str:
+        """The most tokens that only one of two similar keys has."""
+        return f"int({longer_size} * {200 - 2 * self.threshold}L DIV 100)"
+
+    def _n_groups(self, longer_size: str) -> str:
+        return f"int({self._differences(longer_size)} DIV {_GROUP_DIFFERENCES + 1} + 1)"
 
     def _prefixes(
         self, keys: DataFrame, seed: str, slack: str, depth: str, shortest: str
@@ -94,10 +157,10 @@ class Signer:
         so that even keys sharing fewer than ``depth`` real tokens meet. At depth 0, ``seed`` is
         hashed with each length from ``shortest`` to the key's own.
         """
-        kept = [*keys.columns, "size", "bitmap"]
+        kept = [*keys.columns, "size", *BITMAPS]
         choices = assign(self._tokenized(keys), {"slack": slack, "depth": depth})
         lengths = f"if(depth = 0, sequence(int({shortest}), size), array(0))"
-        choices = assign(choices, {"met_at": f"explode({lengths})"})
+        choices = assign(choices.where("depth IS NOT NULL"), {"met_at": f"explode({lengths})"})
         signature, previous = f"xxhash64({seed}, met_at)", "-1"
         for level in range(signature_depth(self.n_keys)):
             places = f"if(depth > {level}, sequence({previous} + 1, slack + {level}), array(size))"
@@ -106,20 +169,64 @@ class Signer:
             signature, previous = "xxhash64(signature, get(tokens, place))", "place"
         return project(choices, kept, {"signature": signature})
 
+    def _groups(self, keys: DataFrame, seed: str, n_groups: str, shorter_omits: str) -> DataFrame:
+        """Hash ``seed`` with the rest of each ``group`` once ``omitted`` of its tokens are gone.
+
+        ``shorter_omits`` lists how many tokens the shorter key of a pair may have left out. Hashing
+        that too keeps the omissions of both keys together within the group's allowance.
+        """
+        kept = [*keys.columns, "size", *BITMAPS]
+        choices = assign(self._tokenized(keys), {"n_groups": n_groups})
+        choices = assign(choices, {"group": "explode(sequence(0, n_groups - 1))"})
+        hashes = "transform(filter(tokens, t -> t % n_groups = group), t -> xxhash64(t))"
+        choices = assign_here(choices, "hashes", hashes)
+        rest, omitted, previous = "aggregate(hashes, 0L, (a, b) -> a ^ b)", "0", "-1"
+        for _ in range(_GROUP_DIFFERENCES):
+            # The place after the last token stands for leaving out no further one.
+            places = f"sequence(least({previous} + 1, size(hashes)), size(hashes))"
+            choices = project(
+                choices,
+                [*kept, "n_groups", "group", "hashes"],
+                {"rest": rest, "omitted": omitted, "places": places},
+            )
+            choices = assign(choices, {"place": "explode(places)"})
+            rest, previous = "rest ^ coalesce(get(hashes, place), 0L)", "place"
+            omitted = "omitted + int(place < size(hashes))"
+        choices = assign(choices, {"rest": rest, "omitted": omitted})
+        choices = assign(choices, {"shorter_omits": f"explode({shorter_omits})"})
+        signature = f"xxhash64({seed}, n_groups, group, rest, shorter_omits)"
+        return project(choices, kept, {"signature": signature})
+
     def as_longer(self, keys: DataFrame, seed: str = "0") -> DataFrame:
         """The signatures with which a key finds the similar keys that are no longer than itself.
 
         Only keys for which the expression ``seed`` is equal can meet.
         """
         slack = self._slack_against_shorter("size")
-        return self._prefixes(keys, seed, slack, self._depth("size"), "size - slack")
+        signed = self._prefixes(keys, seed, slack, self._depth("size"), "size - slack")
+        if not self.grouped_sizes:
+            return signed
+        # To exceed every group's allowance takes one difference more than similar keys can have.
+        allowance = f"({self._differences('size')} + 1 + group) DIV n_groups - 1"
+        omits = f"filter(sequence(0, {_GROUP_DIFFERENCES}), n -> n + omitted <= {allowance})"
+        long = keys.where(_within("length(match_key)", self.grouped_sizes))
+        return signed.union(self._groups(long, seed, self._n_groups("size"), omits))
 
     def as_shorter(self, keys: DataFrame, seed: str = "0") -> DataFrame:
         """The fewer signatures by which a key is found, at each depth that a partner might use."""
         slack = f"int(size * {100 - self.threshold}L DIV 100)"
         longest_partner = f"(size * {200 - self.threshold}L DIV {self.threshold})"
         depths = f"array_distinct(array({self._depth('size')}, {self._depth(longest_partner)}))"
-        return self._prefixes(keys, seed, slack, f"explode({depths})", "size")
+        signed = self._prefixes(keys, seed, slack, f"explode({depths})", "size")
+        if not self.grouped_sizes:
+            return signed
+        first, last = self.grouped_sizes[0], self.grouped_sizes[-1]
+        fewest = self._n_groups(f"greatest(size, {first})")
+        most = self._n_groups(f"least({longest_partner}, {last})")
+        shortest = math.ceil(first * self.threshold / (200 - self.threshold))
+        in_reach = keys.where(_within("length(match_key)", range(shortest, last + 1)))
+        n_groups = f"explode(sequence({fewest}, {most}))"
+        return signed.union(self._groups(in_reach, seed, n_groups, "array(omitted)"))
 
     def minhash_bands(self, keys: DataFrame, recall: float, width: int) -> DataFrame:
         """Signatures that two keys right at the threshold share with probability ``recall``.
@@ -142,5 +249,5 @@ class Signer:
         )
         # The keys are already partitioned by themselves, so this aggregate needs no shuffle.
         minima = ", ".join(f"min(xxhash64(token, band, {row}))" for row in range(width))
-        each_band = [*keys.columns, "size", "bitmap", "band"]
+        each_band = [*keys.columns, "size", *BITMAPS, "band"]
         return aggregate(hashed, each_band, {"signature": f"xxhash64({minima})"}).drop("band")

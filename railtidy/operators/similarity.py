@@ -15,7 +15,7 @@ from railtidy.functions.text import similarity_score
 from railtidy.operators.frames import aggregate, assign, assign_here, project
 from railtidy.operators.graph import connected_components
 from railtidy.operators.lookup import Lookup, shuffled
-from railtidy.operators.signatures import Signer
+from railtidy.operators.signatures import BITMAPS, Signer
 from railtidy.sources.scratch import checkpoint
 
 # A signature that more keys share is crowded: no task is given all of its pairs.
@@ -64,20 +64,26 @@ def _tiled(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _matches(left: DataFrame, right: DataFrame, threshold: int, wanted: str) -> DataFrame:
-    """The similar pairs of a left key ``a`` and a right key ``b`` that share a signature.
+def _candidates(left: DataFrame, right: DataFrame, threshold: int, wanted: str) -> DataFrame:
+    """The left keys ``a`` and right keys ``b`` that share a signature and may be similar.
 
     Two bitmaps differ in no more bits than their keys differ in tokens (Sandes et al., 2017).
     """
-    least_difference = "greatest(bit_count(a.bitmap ^ b.bitmap), abs(a.size - b.size))"
+    flipped = " + ".join(f"bit_count(a.{name} ^ b.{name})" for name in BITMAPS)
+    least_difference = f"greatest({flipped}, abs(a.size - b.size))"
     possible = f"100L * {least_difference} <= {100 - threshold}L * (a.size + b.size)"
     met = left.alias("a").join(
         shuffled(right).alias("b"), F.expr(f"a.signature = b.signature AND {possible} AND {wanted}")
     )
-    candidates = met.selectExpr(
+    return met.selectExpr(
         "least(a.match_key, b.match_key) AS key_a", "greatest(a.match_key, b.match_key) AS key_b"
-    )
-    scored = assign_here(candidates.distinct(), "score", similarity_score("key_a", "key_b"))
+    ).distinct()
+
+
+def _matches(left: DataFrame, right: DataFrame, threshold: int, wanted: str) -> DataFrame:
+    """The candidates whose exact score reaches the threshold."""
+    candidates = _candidates(left, right, threshold, wanted)
+    scored = assign_here(candidates, "score", similarity_score("key_a", "key_b"))
     return scored.where(f"score >= {threshold}")
 
 

@@ -14,7 +14,15 @@ from railtidy.operators import graph, resolution, signatures, similarity
 from railtidy.operators.resolution import Resolution
 from railtidy.plans import stations, stations_sql
 from railtidy.schema import STATION_KEY_RULES, STATION_KEYWORDS
-from tests.support import assert_matches_sql, assert_same_rows, column_of, frame, rows_of, run_sql
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    column_of,
+    frame,
+    read_rows,
+    rows_of,
+    run_sql,
+)
 
 
 def all_pairs(keys, threshold):
@@ -80,6 +88,55 @@ def test_long_keys_meet_once_at_most_and_only_at_compatible_lengths(spark):
     assert {(len(a), len(b)) for a, b in meetings} == {(45, 45), (60, 45), (60, 60), (100, 100)}
 
 
+def long_names(count, length, words=None):
+    """Strings of ``words``, or else of made-up names from a few syllables, cut to one length."""
+    pick = random.Random(length)
+    syllables = "BOUR CHA DIG FON GUE JOU LES MAR NEU PLO QUIM RIX SAINT TRE VIL WY ZAC".split()
+    words = words or ["".join(pick.choices(syllables, k=pick.randint(1, 3))) for _ in range(300)]
+    return sorted({" ".join(pick.choices(words, k=length))[:length] for _ in range(count)})
+
+
+@pytest.mark.parametrize("length", [45, 60])
+def test_varied_long_keys_meet_far_less_often_than_all_pairs(spark, monkeypatch, tables, length):
+    monkeypatch.setattr(signatures, "_FEW_LONG_KEYS", 100)
+    names = read_rows(tables, "route_months")["dep_station"].drop_null().unique().to_pylist()
+    keys = long_names(400, length, sorted(names))
+    vocabulary = column_of(spark, "match_key STRING", keys)
+    signer = signatures.Signer.of(vocabulary, 80)
+    signed = signer.as_longer(vocabulary), signer.as_shorter(vocabulary)
+    scored = similarity._candidates(*signed, 80, "a.match_key > b.match_key")
+    assert signer.n_meetings(vocabulary) < math.perm(len(keys), 2) / 2
+    assert scored.count() < math.comb(len(keys), 2) / 50
+
+
+def test_groups_are_not_used_on_long_keys_that_they_cannot_tell_apart(spark, monkeypatch):
+    monkeypatch.setattr(signatures, "_FEW_LONG_KEYS", 100)
+    vocabulary = column_of(spark, "match_key STRING", long_names(200, 60))
+    assert not signatures.Signer.of(vocabulary, 80).grouped_sizes
+
+
+@pytest.mark.parametrize("threshold", [80, 90])
+def test_no_pair_is_lost_by_grouped_signatures(spark, monkeypatch, threshold):
+    monkeypatch.setattr(signatures, "_FEW_LONG_KEYS", 0)
+    monkeypatch.setattr(signatures, "_LEAST_SAVING", 0)
+    pick, keys = random.Random(threshold), set(misspelled_keys())
+    for length in range(30, 130, 2):
+        (key,) = long_names(1, length)
+        # Right at the threshold: by replacements alone, and by deletions alone.
+        replaced = length * (100 - threshold) // 100
+        deleted = length * (200 - 2 * threshold) // (200 - threshold)
+        keys |= {key, key[deleted:], key[replaced:] + "".join(pick.choices("K012345", k=replaced))}
+    sides = {key: place % 2 == 0 for place, key in enumerate(sorted(keys))}
+    vocabulary = frame(spark, "match_key STRING, is_new BOOLEAN", sides.items())
+    expected = all_pairs(keys, threshold)
+    assert signatures.Signer.of(vocabulary, threshold).grouped_sizes
+    assert_same_rows(similarity.similarity_join(vocabulary, threshold), expected)
+    assert_same_rows(
+        similarity.similarity_join_across(vocabulary, "is_new", threshold),
+        [pair for pair in expected if sides[pair[0]] != sides[pair[1]]],
+    )
+
+
 def test_the_join_across_leaves_out_pairs_of_one_side(spark):
     sides = {key: place % 3 == 0 for place, key in enumerate(misspelled_keys())}
     keys = frame(spark, "match_key STRING, is_new BOOLEAN", sides.items())
