@@ -105,16 +105,31 @@ def propose_cutoffs(tuning: DataFrame, rejection_cost: float) -> dict[str, float
     return {rule: 2 ** (best.middle / _STEPS_PER_DOUBLING) for rule, best in best.collect()}
 
 
+def _log_factorial(n: str) -> str:
+    """Beyond 20, three terms of Stirling's series are within 1e-12."""
+    series = f"1 / (12D * {n}) - 1 / (360 * pow({n}, 3)) + 1 / (1260 * pow({n}, 5))"
+    stirling = f"({n} + 0.5D) * ln({n}) - {n} + ln(2 * pi()) / 2 + {series}"
+    return f"if({n} <= 20, ln(factorial(int({n}))), {stirling})"
+
+
 def binomial_tail(k: str, n: str, rate: float) -> str:
-    """The exact chance of at most ``k`` successes in ``n`` trials, summed in logarithms."""
-    none = f"{n} * log1p(-{literal(rate)})"
+    """The exact chance of at most ``k`` successes in ``n`` trials, summed in logarithms.
+
+    Terms more than twelve standard deviations below both ``k`` and the mean cannot change a double,
+    so a lower tail takes memory only in the square root of ``n``.
+    """
+    mean = f"{n} * {literal(rate)}"
+    lowest = f"greatest(floor(least({k}, {mean}) - 12 * sqrt({mean})), 0)"
+    ways = " - ".join(map(_log_factorial, (n, "lowest", f"({n} - lowest)")))
+    first = f"{ways} + lowest * ln({literal(rate)}) + ({n} - lowest) * log1p(-{literal(rate)})"
     term = f"(s.term + ln(({n} - i + 1) / i) + ln({literal(rate / (1 - rate))}))"
     total = f"greatest(s.total, {term}) + log1p(exp(-abs(s.total - {term})))"
-    return (
-        f"aggregate(slice(sequence(0L, {k}), 2, int({k})), "
-        f"named_struct('term', {none}, 'total', {none}), "
+    tail = (
+        f"aggregate(slice(sequence(lowest, {k}), 2, int({k} - lowest)), "
+        f"named_struct('term', {first}, 'total', {first}), "
         f"(s, i) -> named_struct('term', {term}, 'total', {total}), s -> exp(s.total))"
     )
+    return _let("lowest", lowest, tail)
 
 
 def certify_slack(holdout: DataFrame, max_false_rejection: float, confidence: float) -> DataFrame:

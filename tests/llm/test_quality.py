@@ -118,6 +118,16 @@ def test_binomial_tails_are_exact(spark):
     assert [tail for (tail,) in tails.collect()] == pytest.approx([exact_tail(*c) for c in cases])
 
 
+def test_binomial_tails_of_large_holdouts(spark):
+    # With a fair coin and an odd number of trials, either half is as likely as the other.
+    halves = [(n // 2, n) for n in (301, 1001, 1_000_000_001)]
+    tails = frame(spark, "k BIGINT, n BIGINT", [*halves, (1900, 4000)])
+    far_out = sum(math.comb(4000, k) for k in range(1901)) / 2**4000
+    found = [tail for (tail,) in tails.selectExpr(binomial_tail("k", "n", 0.5)).collect()]
+    assert found[:2] + found[3:] == pytest.approx([0.5, 0.5, far_out], rel=1e-9)
+    assert found[2] == pytest.approx(0.5, rel=1e-5)
+
+
 def test_slack_is_the_least_that_survives_the_correction(spark):
     needs = {"loose": [0] * 190 + [3] * 7 + [9] * 3, "clean": [0] * 80, "too few": [0] * 79}
     rows = [(stratum, slack) for stratum in needs for slack in needs[stratum]]
