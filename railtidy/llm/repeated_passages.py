@@ -38,7 +38,7 @@ from railtidy.llm.arrays import (
 from railtidy.llm.collection_bwt import END, sort_suffixes
 from railtidy.llm.corpus import texts_of
 from railtidy.llm.hashing import GOLDEN, eight_bytes_at, hash_spans, mix
-from railtidy.llm.shards import SHARD_BYTES, Shards, records
+from railtidy.llm.shards import SHARD_BYTES, Merged, Shards, records
 from railtidy.sources.filesystem import Location
 from railtidy.sources.scratch import shared_folder
 
@@ -252,6 +252,15 @@ def _standing(census: np.ndarray, block_pieces: int) -> np.ndarray:
     return np.select([variants > block_pieces, pieces > 1], [_CROWDED, _SHARED], _ALONE)[key]
 
 
+def _merge_copies(asked: np.ndarray) -> Merged:
+    """Let the smallest owner of each piece ask for all that have it."""
+    copies = _Copies.among(asked["text"], asked["owner"])
+    kinds = asked[copies.examples]
+    kinds["owner"] = copies.first_owners
+    order = np.argsort(kinds["key"], kind="stable")
+    return kinds[order], lambda verdicts: copies.spread(verdicts[np.argsort(order)])
+
+
 def _judge(asked: np.ndarray, windows: _Windows, block_pieces: int, work_uri: str) -> np.ndarray:
     """For each piece, one bit per window: whether a document with a smaller id has it too."""
     copies = _Copies.among(asked["text"], asked["owner"])
@@ -301,5 +310,6 @@ def remove_repeated_passages(
         lambda batch, standing: cut(batch).question(standing),
         partial(_judge, windows=windows, block_pieces=block_pieces, work_uri=work_uri),
         windows.record,
+        _merge_copies,
     )
     return judged.map(lambda batch, *replies: cut(batch).result(*replies), _RESULT)

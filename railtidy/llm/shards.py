@@ -8,6 +8,7 @@ one record per shard, however often it occurs.
 
 There are as many buckets as shards. Among very many, a parcel would hold only a few keys, so the
 keys then travel through relays, and nobody sends to more than the square root of that number.
+Relays merge what they pool, so that is also about the most records one key costs any task.
 """
 
 from __future__ import annotations
@@ -34,6 +35,9 @@ MAX_FAN_OUT = 8192
 
 COUNTED = np.dtype([("key", "<u8"), ("count", "<u4")])
 
+# Fewer records, ascending by key, and what turns their replies into those of the original ones.
+Merged = tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]
+
 _REPLY = np.dtype("<i8")
 _PARCELS = "shard BIGINT, bucket BIGINT, block BINARY"
 
@@ -52,6 +56,18 @@ def total_counts(asked: np.ndarray) -> np.ndarray:
     return np.bincount(key, asked["count"])[key]
 
 
+def add_up(asked: np.ndarray) -> Merged:
+    """Merge the records of each key by summing their other fields. They all get the same reply."""
+    keys, key = np.unique(asked["key"], return_inverse=True)
+    sums = {name: np.bincount(key, asked[name]) for name in asked.dtype.names if name != "key"}
+    return records(asked.dtype, key=keys, **sums), lambda replies: replies[key]
+
+
+def _widened(dtype: np.dtype) -> np.dtype:
+    """The same fields, with room for the counts of many shards."""
+    return np.dtype([(n, "<u8" if dtype[n] == "<u4" else dtype[n]) for n in dtype.names])
+
+
 def _freeze(batch: pa.RecordBatch) -> pa.Array:
     sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
@@ -141,27 +157,30 @@ class Shards:
         question: Callable[..., np.ndarray],
         answer: Callable[[np.ndarray], np.ndarray] = total_counts,
         dtype: np.dtype = COUNTED,
+        merge: Callable[[np.ndarray], Merged] = add_up,
     ) -> Shards:
         """Add a reply of one integer for each record that ``question`` makes of a shard.
 
         The records ascend by their ``key``, a hash. ``answer`` gets the records of all shards for
         a range of keys. There are as many ranges as shards, so each is about one shard's worth.
+        Relays apply ``merge`` on the way, which must not change any reply.
         """
         is_direct = self.count <= MAX_FAN_OUT
         fan_out = self.count if is_direct else math.ceil(math.sqrt(self.count))
+        arriving = dtype if is_direct else _widened(dtype)
 
         def send(shard: int, *contents) -> pa.RecordBatch:
             return _parcels(shard, question(*contents), fan_out)
 
         def reply(parcels: pa.Table) -> pa.Table:
-            asked, bounds = _unpack(parcels["block"], dtype)
+            asked, bounds = _unpack(parcels["block"], arriving)
             return parcels.set_column(2, "block", _pack(answer(asked).astype(_REPLY), bounds))
 
         def deliver(parcels: DataFrame) -> DataFrame:
             return self._group(parcels, "bucket").applyInArrow(reply, _PARCELS)
 
         sent = self._apply(send, _PARCELS)
-        answered = deliver(sent) if is_direct else self._relay(sent, deliver, fan_out, dtype)
+        answered = deliver(sent) if is_direct else self._relay(sent, deliver, fan_out, dtype, merge)
         return replace(self, replies=(*self.replies, checkpoint(answered)))
 
     def _relay(
@@ -170,12 +189,13 @@ class Shards:
         deliver: Callable[[DataFrame], DataFrame],
         fan_out: int,
         dtype: np.dtype,
+        merge: Callable[[np.ndarray], Merged],
     ) -> DataFrame:
-        """The replies to parcels for coarse ranges, which relays pool and divide again."""
+        """The replies to parcels for coarse ranges, which relays merge and divide again."""
 
         def forward(parcels: pa.Table) -> pa.Table:
             asked, _ = _unpack(parcels.sort_by("shard")["block"], dtype)
-            pooled = asked[np.argsort(asked["key"], kind="stable")]
+            pooled, _ = merge(asked.astype(_widened(dtype)))
             return pa.table(_parcels(parcels["relay"][0].as_py(), pooled, fan_out**2))
 
         def hand_back(parcels: pa.Table) -> pa.Table:
@@ -183,10 +203,9 @@ class Shards:
             questions = parcels.filter(~is_reply).sort_by("shard")
             asked, bounds = _unpack(questions["block"], dtype)
             pooled, _ = _unpack(parcels.filter(is_reply).sort_by("bucket")["block"], _REPLY)
-            replies = np.empty_like(pooled)
-            replies[np.argsort(asked["key"], kind="stable")] = pooled
+            _, share_out = merge(asked.astype(_widened(dtype)))
             senders = questions.select(["shard", "bucket"])
-            return senders.append_column("block", _pack(replies, bounds))
+            return senders.append_column("block", _pack(share_out(pooled), bounds))
 
         relay = f"bucket * {fan_out} + pmod(xxhash64(shard), {fan_out}) AS relay"
         sent = checkpoint(sent.selectExpr("*", relay, "false AS is_reply"))

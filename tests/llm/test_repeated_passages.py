@@ -69,6 +69,18 @@ def test_odd_rows_in_many_shards_with_crowded_minimizers(spark, length, block_pi
     )
 
 
+def test_relays_keep_the_first_owner_of_a_widespread_passage(spark, monkeypatch):
+    monkeypatch.setattr("railtidy.llm.shards.MAX_FAN_OUT", 2)
+    rows = [(n // 2, f"{prose(n + 10, 9)} {prose(1, 25)} {prose(n % 7, 12)}") for n in range(50)]
+    rows += [(None, prose(1, 25)), (None, prose(99, 25)), (None, prose(99, 25))]
+    random.Random(4).shuffle(rows)
+    cut = remove_repeated_passages(documents(spark, rows), 50, 1_200, 12).collect()
+    assert_same_rows(
+        [(r.doc_id, r.n_bytes, [tuple(span) for span in r.removed], bytes(r.kept)) for r in cut],
+        by_brute_force(rows, 50),
+    )
+
+
 def test_no_documents_and_no_windows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
     short = remove_repeated_passages(documents(spark, [(1, None), (2, "ab")]))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 
@@ -64,6 +65,23 @@ def test_every_shard_learns_the_counts_of_the_whole_corpus(spark, monkeypatch, m
     )
 
 
+def test_relays_merge_a_key_that_every_shard_has(spark, monkeypatch):
+    monkeypatch.setattr("railtidy.llm.shards.MAX_FAN_OUT", 2)
+    most = 2**32 - 1
+
+    def everywhere(batch, *replies):
+        return records(COUNTED, key=np.array([7]), count=np.array([most]))
+
+    def listed(batch, totals, n_records):
+        return pa.record_batch({"total": totals, "n_records": n_records})
+
+    shards = Shards.of(texts_of(documents(spark, [(n, "a") for n in range(25)])), shard_bytes=1)
+    asked = shards.ask(everywhere).ask(everywhere, lambda got: np.full(len(got), len(got)))
+    ((total, n_records),) = set(rows_of(asked.map(listed, "total BIGINT, n_records BIGINT")))
+    assert shards.count == 25 and total == 25 * most
+    assert n_records <= math.sqrt(shards.count)
+
+
 def test_invalid_bytes_are_replaced(spark):
     broken = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
     assert rows_of(texts_of(broken)) == [(1, "a\ufffdb")]
