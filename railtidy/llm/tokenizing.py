@@ -8,7 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from railtidy.llm.arrays import binary_rows, flat_bytes
 
@@ -16,6 +16,11 @@ from railtidy.llm.arrays import binary_rows, flat_bytes
 _CACHED_WORDS = 500_000
 _TEXTS_AT_ONCE = 512
 
+# So many words are encoded as one text, each after this added token. No word can contain it, since
+# texts are cut at its blank.
+_WORDS_AT_ONCE = 64
+_SEPARATOR = "\x01 ~"
+
 # Cutting a text into words must not change the ids of this one, or texts are encoded whole.
 _PROBE = "It's one of the  3,5 \t tests.\n\nÉté... in the (end),\r\n   a.b,\n中 文 12 34.\n"
 
@@ -25,6 +30,14 @@ def read_definition(path: str) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
+def _load(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Where texts may be cut: at the blank before a word, and at a comma or full stop after it."""
     here, following = data[:-1], data[1:]
@@ -49,17 +62,16 @@ class Encoder:
     def __init__(self, definition: str) -> None:
         # Spark already runs one task on each core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._tokenizer = _load(definition)
+        self.n_ids = max(self._tokenizer.get_vocab().values()) + 1
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
         probe = pa.array([_PROBE])
-        self._cuts_words = np.array_equal(self._by_word(probe)[0], self._whole(probe)[0])
-
-    @property
-    def n_ids(self) -> int:
-        return max(self._tokenizer.get_vocab().values()) + 1
+        expected, _ = self._whole(probe)
+        self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
+        self._cuts_words = np.array_equal(self._by_word(probe)[0], expected)
+        if not self._cuts_words:
+            # A whole text might contain the separator.
+            self._tokenizer = _load(definition)
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids and bounds of the texts, each followed by ``end_id`` if that is given."""
@@ -79,6 +91,21 @@ class Encoder:
             parts.append(pa.array(ids, pa.large_binary()))
         return pa.concat_arrays(parts)
 
+    def _ids_of_words(self, words: pa.Array) -> pa.Array:
+        """The same for words, which are too short to be worth a text of their own."""
+        joined_ids = array("I")
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            joined = _SEPARATOR.join(["", *words[start : start + _WORDS_AT_ONCE].to_pylist()])
+            (encoding,) = self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)
+            joined_ids.fromlist(encoding.ids)
+        ids = np.array(joined_ids, np.uint32)
+        separates = ids == self._tokenizer.token_to_id(_SEPARATOR)
+        starts = np.flatnonzero(np.append(separates, True))
+        if len(starts) != len(words) + 1:
+            # One of the tokenizer's own added tokens has run into a separator.
+            return self._ids_of(words)
+        return binary_rows(ids[~separates], starts - np.arange(len(starts))).cast(pa.large_binary())
+
     def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return flat_bytes(self._ids_of(texts))
 
@@ -90,7 +117,8 @@ class Encoder:
         words = binary_rows(data, starts).view(pa.string())
         # Words are numbered as they first appear, so the known ones keep their numbers.
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        word_ids = pa.concat_arrays([self._word_ids, self._ids_of(numbered.dictionary[n_known:])])
+        new_ids = self._ids_of_words(numbered.dictionary[n_known:])
+        word_ids = pa.concat_arrays([self._word_ids, new_ids])
         self._words, self._word_ids = numbered.dictionary[:_CACHED_WORDS], word_ids[:_CACHED_WORDS]
         ids, word_bounds = flat_bytes(word_ids.take(numbered.indices[n_known:]))
         return ids, word_bounds[np.searchsorted(starts, bounds)]

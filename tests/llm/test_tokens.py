@@ -55,10 +55,26 @@ def test_encoding_by_word_changes_no_id(path):
         assert own.tolist() == plain_ids(path, text)
 
 
+@pytest.mark.parametrize("path", [BYTES, WORDS])
+@pytest.mark.parametrize("added", [[], ["x\x01"]], ids=["plain", "overlapping token"])
+def test_no_text_is_confused_with_the_separator_of_words(path, added):
+    plain = Tokenizer.from_file(path)
+    plain.encode_special_tokens = True
+    plain.add_tokens(added)
+    chance, fragments = random.Random(2), ["\x01 ~", *"\x01 ~x.", "<|endoftext|>"]
+    texts = ["".join(chance.choices(fragments, k=chance.randint(0, 8))) for _ in range(2000)]
+    encoder = Encoder(plain.to_str())
+    assert encoder._cuts_words
+    for _ in ("new words", "known words"):
+        ids, bounds = encoder.encode(pa.array(texts))
+        for text, own in zip(texts, np.split(ids, bounds[1:-1]), strict=True):
+            assert own.tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_a_tokenizer_that_cannot_be_cut_gets_whole_texts():
     definition = json.loads(read_definition(BYTES))
     definition["pre_tokenizer"]["add_prefix_space"] = True
-    text, changed = "One line.\nAnd another, too.", json.dumps(definition)
+    text, changed = "One line.\nAnd another,\x01 ~ too.", json.dumps(definition)
     ids, _ = Encoder(changed).encode(pa.array([text]))
     assert ids.tolist() == Tokenizer.from_str(changed).encode(text).ids
 
