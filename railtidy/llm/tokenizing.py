@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import string
 from array import array
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
 from railtidy.llm.arrays import binary_rows, flat_bytes
@@ -21,6 +23,10 @@ _TEXTS_AT_ONCE = 512
 _WORDS_AT_ONCE = 64
 _SEPARATOR = "\x01 ~"
 
+# A plain word has only small letters of Latin-1, after a blank and a capital at most.
+_SMALL_LETTERS = string.ascii_lowercase + "".join(filter(str.islower, map(chr, range(0xDF, 0x100))))
+_PLAIN_WORD = f"^ ?[A-Z]?[{_SMALL_LETTERS}]+$"
+
 # Cutting a text into words must not change the ids of this one, or texts are encoded whole.
 _PROBE = "It's one of the  3,5 \t tests.\n\nÉté... in the (end),\r\n   a.b,\n中 文 12 34.\n"
 
@@ -38,6 +44,24 @@ def _load(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """What each character of a plain word has become when it reaches the tokenizer's model.
+
+    None if the tokenizer does more to such words than replace their characters one by one.
+    """
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+
+    def pieces(word: str) -> list[str]:
+        word = word if normalizer is None else normalizer.normalize_str(word)
+        return [word] if splitter is None else [p for p, _ in splitter.pre_tokenize_str(word)]
+
+    spelling = {ord(c): "".join(pieces(c)) for c in string.ascii_uppercase + _SMALL_LETTERS}
+    spelling[ord(" ")] = "".join(pieces(" a")).removesuffix(spelling[ord("a")])
+    capitals = ("", *string.ascii_uppercase)
+    trials = (blank + capital + _SMALL_LETTERS for blank in ("", " ") for capital in capitals)
+    return spelling if all(pieces(word) == [word.translate(spelling)] for word in trials) else None
+
+
 def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Where texts may be cut: at the blank before a word, and at a comma or full stop after it."""
     here, following = data[:-1], data[1:]
@@ -65,10 +89,13 @@ class Encoder:
         self._tokenizer = _load(definition)
         self.n_ids = max(self._tokenizer.get_vocab().values()) + 1
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
+        self._spelling = _plain_spelling(self._tokenizer)
         probe = pa.array([_PROBE])
         expected, _ = self._whole(probe)
+        # An ordinary added token also changes how the white space before it is split.
+        only_special = all(t.special for t in self._tokenizer.get_added_tokens_decoder().values())
         self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
-        self._cuts_words = np.array_equal(self._by_word(probe)[0], expected)
+        self._cuts_words = only_special and np.array_equal(self._by_word(probe)[0], expected)
         if not self._cuts_words:
             # A whole text might contain the separator.
             self._tokenizer = _load(definition)
@@ -102,10 +129,27 @@ class Encoder:
         separates = ids == self._tokenizer.token_to_id(_SEPARATOR)
         starts = np.flatnonzero(np.append(separates, True))
         if len(starts) != len(words) + 1:
-            # One of the tokenizer's own added tokens has run into a separator.
+            # The spelling of a special token has run into a separator.
             return self._ids_of(words)
         return binary_rows(ids[~separates], starts - np.arange(len(starts))).cast(pa.large_binary())
 
+    def _ids_of_plain_words(self, words: pa.Array) -> pa.Array:
+        """The same for plain words, which go straight to the model."""
+        tokenize, ids, bounds = self._tokenizer.model.tokenize, array("I"), array("q", [0])
+        for start in range(0, len(words), _TEXTS_AT_ONCE):
+            for word in words[start : start + _TEXTS_AT_ONCE].to_pylist():
+                ids.fromlist([token.id for token in tokenize(word.translate(self._spelling))])
+                bounds.append(len(ids))
+        return binary_rows(np.array(ids, np.uint32), np.array(bounds)).cast(pa.large_binary())
+
+    def _ids_of_new_words(self, words: pa.Array) -> pa.Array:
+        if self._spelling is None:
+            return self._ids_of_words(words)
+        plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        of_others = self._ids_of_words(words.filter(~plain))
+        both = pa.concat_arrays([of_others, self._ids_of_plain_words(words.filter(plain))])
+        return both.take(np.argsort(np.argsort(plain, kind="stable")))
+
     def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return flat_bytes(self._ids_of(texts))
 
@@ -117,7 +161,7 @@ class Encoder:
         words = binary_rows(data, starts).view(pa.string())
         # Words are numbered as they first appear, so the known ones keep their numbers.
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new_ids = self._ids_of_words(numbered.dictionary[n_known:])
+        new_ids = self._ids_of_new_words(numbered.dictionary[n_known:])
         word_ids = pa.concat_arrays([self._word_ids, new_ids])
         self._words, self._word_ids = numbered.dictionary[:_CACHED_WORDS], word_ids[:_CACHED_WORDS]
         ids, word_bounds = flat_bytes(word_ids.take(numbered.indices[n_known:]))

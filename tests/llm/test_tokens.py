@@ -60,7 +60,7 @@ def test_encoding_by_word_changes_no_id(path):
 def test_no_text_is_confused_with_the_separator_of_words(path, added):
     plain = Tokenizer.from_file(path)
     plain.encode_special_tokens = True
-    plain.add_tokens(added)
+    plain.add_special_tokens(added)
     chance, fragments = random.Random(2), ["\x01 ~", *"\x01 ~x.", "<|endoftext|>"]
     texts = ["".join(chance.choices(fragments, k=chance.randint(0, 8))) for _ in range(2000)]
     encoder = Encoder(plain.to_str())
@@ -71,6 +71,20 @@ def test_no_text_is_confused_with_the_separator_of_words(path, added):
             assert own.tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("path", [BYTES, WORDS])
+@pytest.mark.parametrize("added", [[], ["ab"]], ids=["plain", "token within words"])
+def test_the_short_way_for_plain_words_changes_no_id(path, added):
+    plain = Tokenizer.from_file(path)
+    plain.add_tokens(added)
+    chance, letters = random.Random(3), [*map(chr, range(0x20, 0x100)), *"  abest'\n" * 20]
+    texts = ["".join(chance.choices(letters, k=chance.randint(0, 9))) for _ in range(20_000)]
+    encoder = Encoder(plain.to_str())
+    assert encoder._spelling and encoder._cuts_words == (not added)
+    ids, bounds = encoder.encode(pa.array(texts))
+    for text, own in zip(texts, np.split(ids, bounds[1:-1]), strict=True):
+        assert own.tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_a_tokenizer_that_cannot_be_cut_gets_whole_texts():
     definition = json.loads(read_definition(BYTES))
     definition["pre_tokenizer"]["add_prefix_space"] = True
