@@ -5,236 +5,200 @@ diverges from that of the context one token shorter. A token is scored in the lo
 context, whose distribution is smoothed by absolute discounting towards the shorter one, down to
 add-one frequencies at the root.
 
-There can be only so many frequent contexts, so the shape of the tree is small and goes to every
-task. The distributions grow with the corpus. They stay spread over the cluster, and each shard asks
-for just the counts that its own texts need.
+The tree grows with the corpus, so nobody holds all of it. Each shard asks for just the figures that
+its own texts need. An event, a context with its next token, is the context one token longer of the
+token after it. The event counts of one depth thus tell exactly the frequent contexts of the next.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from railtidy.functions.sql import literal
-from railtidy.llm.arrays import bounds_of, list_rows, numbered, ranges, row_sums
+from railtidy.llm.arrays import numbered, row_sums
 from railtidy.llm.corpus import texts_of
-from railtidy.llm.hashing import KeyTable, extend, mix
-from railtidy.llm.shards import COUNTED, SHARD_BYTES, Shards, records
+from railtidy.llm.hashing import extend, mix
+from railtidy.llm.shards import COUNTED, SHARD_BYTES, Shards, records, total_counts
 from railtidy.llm.words import spaced_words
-from railtidy.operators.frames import aggregate
-from railtidy.sources.scratch import checkpoint
+from railtidy.sources.scratch import releasing_shuffles
 
-# Stand-ins for hashes: the empty context, and the marks before and after a text.
-_ROOT, _START, _END = np.uint64(1), np.uint64(2), np.uint64(3)
+# Stand-ins for hashes: the empty context, and the mark that ends a text and precedes the next.
+_ROOT, _END = np.uint64(1), np.uint64(4)
 
-_TALLIES = ("tokens", "types", "once", "twice")
+_WEIGHED = np.dtype([("key", "<u8"), ("count", "<f8")])
 
 
 @dataclass(frozen=True)
 class TreeOptions:
     """Which contexts are retained.
 
-    A context has up to ``max_depth`` tokens. It must precede ``min_share`` of the training tokens
-    and ``min_count`` of them, which leaves at most ``max_depth / min_share`` contexts. It must also
-    diverge from its parent by ``min_divergence`` nats.
+    A context has up to ``max_depth`` tokens. It must precede ``min_count`` training tokens, however
+    large the corpus, and diverge from its parent by ``min_divergence`` nats.
     """
 
     max_depth: int = 3
-    min_share: float = 5e-5
     min_count: int = 20
     min_divergence: float = 0.02
 
     def __post_init__(self) -> None:
-        if self.max_depth < 0 or self.min_count < 2 or not 0 < self.min_share <= 1:
-            raise ValueError("Expected max_depth >= 0, min_count >= 2 and min_share in (0, 1]")
+        if self.max_depth < 0 or self.min_count < 2:
+            raise ValueError("Expected max_depth >= 0 and min_count >= 2")
 
-    def least_count(self, n_tokens: float) -> float:
-        return max(self.min_share * n_tokens, self.min_count)
 
+class _Level(NamedTuple):
+    """The tokens that have a frequent context of one length.
 
-class _Tokens:
-    """The tokens of a shard: each text's words, and then its end."""
-
-    def __init__(self, batch: pa.RecordBatch) -> None:
-        words = spaced_words(batch["text"])
-        self.hashes = np.insert(words.hashes(), words.bounds[1:], _END)
-        self.bounds = words.bounds + np.arange(len(words.bounds))
-        lengths = np.diff(self.bounds)
-        self.trains = np.repeat(~batch["held_out"].to_numpy(zero_copy_only=False), lengths)
-        self._n_before = ranges(0, lengths).astype(np.int32)
-
-    def lengthen(
-        self, places: np.ndarray, contexts: np.ndarray, depth: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Which contexts at ``places`` can reach back ``depth`` tokens, and what they become."""
-        possible = np.flatnonzero(self._n_before[places] >= depth - 1)
-        places = places[possible]
-        earlier = self.hashes.take(places - depth, mode="clip")
-        earlier[self._n_before[places] < depth] = _START
-        return possible, mix(extend(contexts[possible], earlier))
-
-
-def _frequent_contexts(batch: pa.RecordBatch, options: TreeOptions) -> pa.RecordBatch:
-    """The root, and the contexts with half the needed share in this shard.
-
-    What all shards leave out adds up to less than that half, so a frequent context keeps the rest.
+    ``contexts`` and ``keys`` are the distinct hashes of the contexts and of the events, ascending.
+    ``nodes`` and ``events`` tell which of them the token at each of the ``places`` has.
     """
-    tokens = _Tokens(batch)
-    places = np.flatnonzero(tokens.trains)
-    contexts, least = np.full(len(places), _ROOT), options.min_share * len(places) / 2
-    levels = [(np.array([_ROOT]), np.array([_ROOT]), [0], [len(places)])]
-    for depth in range(1, options.max_depth + 1):
-        possible, longer = tokens.lengthen(places, contexts, depth)
-        keys, counts = np.unique(longer, return_counts=True)
-        keys, counts = keys[counts >= least], counts[counts >= least]
-        found, key = KeyTable(keys).find(longer)
-        parents = np.empty_like(keys)
-        parents[key] = contexts[possible[found]]
-        levels.append((keys, parents, np.full(len(keys), depth), counts))
-        places, contexts = places[possible[found]], longer[found]
-    columns = [np.concatenate(column).view(np.int64) for column in zip(*levels)]
-    return pa.record_batch(columns, ["context", "parent", "depth", "n"])
-
-
-class _Level(NamedTuple):
-    """The tokens that have a context of one length, that context, and how often it led to them."""
 
     places: np.ndarray
+    contexts: np.ndarray
     nodes: np.ndarray
-    counts: np.ndarray
-
-
-class _Tree:
-    """The candidate contexts, numbered by depth from the root at 0."""
-
-    def __init__(self, listed: pa.Table) -> None:
-        self._keys = np.append(_ROOT, listed["context"].to_numpy().view(np.uint64))
-        self._depths = np.append(0, listed["depth"].to_numpy())
-        self._table = KeyTable(self._keys)
-        _, parents = self._table.find(listed["parent"].to_numpy().view(np.uint64))
-        # Row d has each node's suffix of d tokens.
-        parents, self._suffixes = np.append(0, parents), [np.arange(len(self))]
-        for depth in range(self._depths.max(), 0, -1):
-            deeper = self._suffixes[0]
-            self._suffixes.insert(0, np.where(self._depths >= depth, parents[deeper], deeper))
-
-    def __len__(self) -> int:
-        return len(self._keys)
-
-    def _walk(self, tokens: _Tokens) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-        """Each token's deepest node, the places at each depth, and the hashes of these events."""
-        places = np.arange(len(tokens.hashes))
-        states, contexts = np.zeros(len(places), np.int32), np.full(len(places), _ROOT)
-        levels, events = [places], [tokens.hashes]
-        for depth in range(1, len(self._suffixes)):
-            possible, longer = tokens.lengthen(places, contexts, depth)
-            found, nodes = self._table.find(longer)
-            places, contexts = places[possible[found]], longer[found]
-            states[places] = nodes
-            levels.append(places)
-            events.append(extend(contexts, tokens.hashes[places]))
-        return states, levels, np.concatenate(events)
-
-    def count_events(self, batch: pa.RecordBatch) -> np.ndarray:
-        """How often the shard's training texts have each token after each of its contexts."""
-        tokens = _Tokens(batch)
-        _, levels, events = self._walk(tokens)
-        keys, key = numbered(events)
-        trains = np.concatenate([tokens.trains[places] for places in levels])
-        return records(COUNTED, key=keys, count=np.bincount(key, trains))
-
-    def annotate(self, batch: pa.RecordBatch, totals: np.ndarray) -> pa.RecordBatch:
-        """Replace each text by its tokens' ``states`` and their corpus counts per depth."""
-        tokens = _Tokens(batch)
-        states, levels, events = self._walk(tokens)
-        counts = totals.astype(np.min_scalar_type(totals.max()))[numbered(events)[1]]
-        columns = {"states": list_rows(states.astype(np.min_scalar_type(len(self))), tokens.bounds)}
-        for depth, places in enumerate(levels):
-            own, counts = counts[: len(places)], counts[len(places) :]
-            columns[f"counts_{depth}"] = list_rows(own, np.searchsorted(places, tokens.bounds))
-        return pa.record_batch({name: batch[name] for name in ("doc_id", "held_out")} | columns)
-
-    def levels(self, annotated: pa.RecordBatch) -> Iterator[_Level]:
-        """What :meth:`annotate` stored, from the root down."""
-        states = annotated["states"].flatten().to_numpy()
-        depths = self._depths[states]
-        for depth, suffixes in enumerate(self._suffixes):
-            places = np.flatnonzero(depths >= depth)
-            counts = annotated[f"counts_{depth}"].flatten().to_numpy()
-            yield _Level(places, suffixes[states[places]], counts.astype(float))
-
-
-def _training(annotated: pa.RecordBatch) -> pa.RecordBatch:
-    return annotated.filter(~annotated["held_out"].to_numpy(zero_copy_only=False))
-
-
-def _tally(annotated: pa.RecordBatch, tree: _Tree) -> np.ndarray:
-    """Per node, the ``_TALLIES``: tokens, different ones, and those it led to once or twice."""
-    tallies = np.zeros((len(_TALLIES), len(tree)))
-    for _, nodes, counts in tree.levels(_training(annotated)):
-        weights = (None, 1 / counts, counts == 1, counts == 2)
-        tallies += [np.bincount(nodes, weight, len(tree)) for weight in weights]
-    return tallies
-
-
-class _Smoothing:
-    """The next-token distributions of all nodes, given the counts of the tokens in question."""
-
-    def __init__(self, tree: _Tree, tallies: np.ndarray) -> None:
-        self._tree = tree
-        self.tokens, self._types, once, twice = np.round(tallies)
-        # The estimate of Ney, Essen and Kneser (1994), kept away from 0 and 1.
-        self._discounts = (once + 1) / (once + twice + 2)
+    keys: np.ndarray
+    events: np.ndarray
+
+    def per_node(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.nodes, weights, len(self.contexts))
+
+    def among(self, chosen: np.ndarray) -> _Level:
+        """The same nodes and events, for only the chosen tokens of the shard."""
+        kept = chosen[self.places]
+        return self._replace(
+            places=self.places[kept], nodes=self.nodes[kept], events=self.events[kept]
+        )
+
+
+class _Subtree:
+    """The part of the tree that one shard's tokens reach: each text's words, and then its end.
+
+    The replies are those so far to :meth:`count_events` for each depth, to :meth:`tally` and to
+    :meth:`divergences`.
+    """
+
+    def __init__(self, batch: pa.RecordBatch, *replies: np.ndarray, options: TreeOptions) -> None:
+        words = spaced_words(batch["text"])
+        self._batch, self._options = batch, options
+        self._hashes = np.insert(words.hashes(), words.bounds[1:], _END)
+        self._bounds = words.bounds + np.arange(len(words.bounds))
+        held_out = batch["held_out"].to_numpy(zero_copy_only=False)
+        self._trains = np.repeat(~held_out, np.diff(self._bounds))
+        self._counts = replies[: options.max_depth + 1]
+        self._node_replies = replies[options.max_depth + 1 :]
+
+        places = np.arange(len(self._hashes), dtype=np.int32)
+        root = _Level(places, np.array([_ROOT]), np.zeros_like(places), *numbered(self._hashes))
+        self._levels = [root]
+        for counts in replies[: options.max_depth]:
+            self._deepen(counts >= options.min_count)
+
+    def _deepen(self, frequent: np.ndarray) -> None:
+        """Add the level whose contexts are the ``frequent`` events of the deepest one."""
+        last = self._levels[-1]
+        leads_on = frequent[last.events]
+        # A context may begin with the mark between two texts, but not reach across it.
+        if len(self._levels) > 1:
+            leads_on &= self._hashes[last.places] != _END
+        places = (last.places[leads_on] + 1) % len(self._hashes)
+        contexts = last.keys[frequent]
+        nodes = (np.cumsum(frequent, dtype=np.int32) - 1)[last.events[leads_on]]
+        hashes = mix(extend(contexts[nodes], self._hashes[places]))
+        keys, events = np.unique(hashes, return_inverse=True)
+        self._levels.append(_Level(places, contexts, nodes, keys, events.astype(np.int32)))
+
+    def _contexts(self) -> np.ndarray:
+        return np.concatenate([level.contexts for level in self._levels])
+
+    def _node_question(self, figures: list[np.ndarray]) -> np.ndarray:
+        """Records for each level's rows of up to four figures, told apart by a key's last bits."""
+        contexts, rows = self._contexts(), np.concatenate(figures)
+        order = np.argsort(contexts, kind="stable")
+        keys = (contexts[order, None] >> 2 << 2) + np.arange(rows.shape[1], dtype=np.uint64)
+        return records(_WEIGHED, key=keys.ravel(), count=rows[order].ravel())
+
+    def _by_level(self, reply: np.ndarray) -> list[np.ndarray]:
+        """The reply to a :meth:`_node_question`, arranged as its figures were."""
+        order = np.argsort(self._contexts(), kind="stable")
+        rows = np.empty_like(reply).reshape(len(order), -1)
+        rows[order] = reply.reshape(rows.shape)
+        return np.split(rows, np.cumsum([len(level.contexts) for level in self._levels])[:-1])
+
+    def count_events(self) -> np.ndarray:
+        """How often the shard's training texts have each event of the deepest level."""
+        level = self._levels[-1]
+        counts = np.bincount(level.events, self._trains[level.places], len(level.keys))
+        return records(COUNTED, key=level.keys, count=counts)
+
+    def tally(self) -> np.ndarray:
+        """Per node, the shard's share of its different tokens, and of those seen once or twice."""
+        tallies = []
+        for level, totals in zip(self._levels, self._counts):
+            level = level.among(self._trains)
+            counts = totals[level.events]
+            weights = (1 / counts, counts == 1, counts == 2)
+            tallies.append(np.column_stack([level.per_node(weight) for weight in weights]))
+        # The root needs no discount, and no event counts its tokens, so it tallies those instead.
+        tallies[0][0, 1] = self._trains.sum()
+        return self._node_question(tallies)
 
     def _chances(
-        self, annotated: pa.RecordBatch, own: int
+        self, levels: list[_Level], tallies: list[np.ndarray], own: int
     ) -> Iterator[tuple[_Level, np.ndarray, np.ndarray]]:
         """Each level with its tokens' probabilities there and in the context one token shorter.
 
         With ``own=1`` every token is left out of the counts that predict it.
         """
-        root, *deeper = self._tree.levels(annotated)
-        chances = (root.counts - own + 1) / (self.tokens[0] - own + self._types[0] + 1)
-        yield root, chances.copy(), chances.copy()
-        for level in deeper:
-            counts, discount = level.counts - own, self._discounts[level.nodes]
-            types = self._types[level.nodes] - own * (counts == 0)
-            shorter = chances[level.places]
-            mass = np.maximum(counts - discount, 0) + discount * types * shorter
-            chances[level.places] = here = mass / (self.tokens[level.nodes] - own)
+        root, (n_types, n_tokens, _) = levels[0], tallies[0][0]
+        chances = np.empty(len(self._hashes))
+        here = (self._counts[0][root.events] - own + 1) / (n_tokens - own + n_types + 1)
+        chances[root.places] = here
+        yield root, here, here
+        for depth, level in enumerate(levels[1:], 1):
+            types, once, twice = tallies[depth].T
+            before = self._counts[depth - 1]
+            tokens = before[before >= self._options.min_count]
+            # The estimate of Ney, Essen and Kneser (1994), kept away from 0 and 1.
+            discount = ((once + 1) / (once + twice + 2))[level.nodes]
+            counts, shorter = self._counts[depth][level.events] - own, chances[level.places]
+            mass = discount * (types[level.nodes] - own * (counts == 0)) * shorter
+            mass += np.maximum(counts - discount, 0)
+            chances[level.places] = here = mass / (tokens[level.nodes] - own)
             yield level, here, shorter
 
-    def divergences(self, annotated: pa.RecordBatch) -> np.ndarray:
-        """Per node, its tokens' summed log-ratio against the parent: a Kullback-Leibler divergence.
+    def divergences(self) -> np.ndarray:
+        """Per node, by how much its tokens' log-ratios against the parent exceed the least needed.
 
-        Leaving each token out keeps a context from diverging merely by having memorised rare words.
+        Their mean is a Kullback-Leibler divergence. Leaving each token out keeps a context from
+        diverging merely by having memorised rare words.
         """
-        sums = np.zeros((1, len(self._tree)))
-        for level, here, shorter in self._chances(_training(annotated), own=1):
-            sums += np.bincount(level.nodes, np.log(here / shorter), len(self._tree))
-        return sums
-
-    def score(self, annotated: pa.RecordBatch, retained: np.ndarray) -> pa.RecordBatch:
-        bounds = bounds_of(annotated["states"].value_lengths().to_numpy())
-        levels = self._chances(annotated, own=0)
-        root, base, chances = next(levels)
-        depths = np.zeros(len(base), np.int64)
+        (tallies,) = map(self._by_level, self._node_replies)
+        training = [level.among(self._trains) for level in self._levels]
+        surpluses = [
+            level.per_node(np.log(here / shorter) - self._options.min_divergence)[:, None]
+            for level, here, shorter in self._chances(training, tallies, own=1)
+        ]
+        return self._node_question(surpluses)
+
+    def score(self) -> pa.RecordBatch:
+        tallies, retained = map(self._by_level, self._node_replies)
+        levels, bounds = self._chances(self._levels, tallies, own=0), self._bounds
+        root, base, _ = next(levels)
+        chances, depths = base.copy(), np.zeros(len(base), np.int64)
         for depth, (level, here, _) in enumerate(levels, 1):
-            used = retained[level.nodes]
+            used = retained[depth][level.nodes, 0] > 0
             chances[level.places[used]], depths[level.places[used]] = here[used], depth
         return pa.record_batch(
             {
-                "doc_id": annotated["doc_id"],
-                "held_out": annotated["held_out"],
+                "doc_id": self._batch["doc_id"],
+                "held_out": self._batch["held_out"],
                 "n_tokens": np.diff(bounds),
-                "n_known": row_sums(root.counts > 0, bounds),
-                "train_tokens": np.full(len(annotated), int(self.tokens[0])),
+                "n_known": row_sums((self._counts[0] > 0)[root.events], bounds),
+                "train_tokens": np.full(len(self._batch), tallies[0][0, 1]),
                 "base_score": row_sums(np.log10(base), bounds),
                 "score": row_sums(np.log10(chances), bounds),
                 "mean_context": row_sums(depths, bounds) / np.diff(bounds),
@@ -242,35 +206,12 @@ class _Smoothing:
         )
 
 
-def _candidate_tree(shards: Shards, options: TreeOptions) -> _Tree:
-    """A tree of at most ``2 * max_depth / min_share`` nodes that has every frequent context."""
-    local = shards.map(
-        partial(_frequent_contexts, options=options),
-        "context BIGINT, parent BIGINT, depth BIGINT, n BIGINT",
-    )
-    counted = checkpoint(aggregate(local, ["context", "parent", "depth"], {"n": "sum(n)"}))
-    (n_tokens,) = counted.where("depth = 0").selectExpr("coalesce(sum(n), 0)").first()
-    least = max(options.least_count(n_tokens) - options.min_share * n_tokens / 2, 2.0)
-    listed = counted.where(f"depth > 0 AND n >= {literal(least)}").toArrow()
-    return _Tree(listed.sort_by([("depth", "ascending"), ("context", "ascending")]))
-
-
-def _per_node(
-    shards: Shards, tree: _Tree, figures: Callable[[pa.RecordBatch], np.ndarray], n_figures: int
-) -> np.ndarray:
-    """Add up over all shards the ``figures``: rows with one number for each node."""
-    names = [f"figure_{n}" for n in range(n_figures)]
+def _whole_totals(asked: np.ndarray) -> np.ndarray:
+    return np.round(total_counts(asked))
 
-    def listed(annotated: pa.RecordBatch) -> pa.RecordBatch:
-        values = figures(annotated)
-        nodes = np.flatnonzero(values.any(axis=0))
-        return pa.record_batch([nodes, *values[:, nodes]], ["node", *names])
 
-    partial_sums = shards.map(listed, ", ".join(["node BIGINT", *(f"{n} DOUBLE" for n in names)]))
-    sums = aggregate(partial_sums, ["node"], {name: f"sum({name})" for name in names}).toArrow()
-    totals = np.zeros((n_figures, len(tree)))
-    totals[:, sums["node"].to_numpy()] = [sums[name].to_numpy() for name in names]
-    return totals
+def _has_surplus(asked: np.ndarray) -> np.ndarray:
+    return total_counts(asked) >= 0
 
 
 def score_with_suffix_tree(
@@ -290,17 +231,19 @@ def score_with_suffix_tree(
     null ids; an empty table gives none. A null or empty text is just the end mark. Without any
     training text every token is the unknown one, and has probability 1.
     """
+
+    def on_subtree(method: Callable) -> Callable:
+        return lambda *contents: method(_Subtree(*contents, options=options))
+
     texts = texts_of(docs, held_out=f"coalesce({held_out}, false)")
     shards = Shards.of(texts, shard_bytes)
-    tree = _candidate_tree(shards, options)
-    shards = shards.ask(tree.count_events).rewrite(tree.annotate)
-
-    model = _Smoothing(tree, _per_node(shards, tree, partial(_tally, tree=tree), len(_TALLIES)))
-    (divergences,) = _per_node(shards, tree, model.divergences, 1)
-    frequent = model.tokens >= options.least_count(model.tokens[0])
-    retained = frequent & (divergences >= options.min_divergence * model.tokens)
+    with releasing_shuffles(docs.sparkSession):
+        for _ in range(options.max_depth + 1):
+            shards = shards.ask(on_subtree(_Subtree.count_events))
+        shards = shards.ask(on_subtree(_Subtree.tally), _whole_totals, _WEIGHED)
+        shards = shards.ask(on_subtree(_Subtree.divergences), _has_surplus, _WEIGHED)
     return shards.map(
-        partial(model.score, retained=retained),
+        on_subtree(_Subtree.score),
         "doc_id BIGINT, held_out BOOLEAN, n_tokens BIGINT, n_known BIGINT, train_tokens BIGINT, "
         "base_score DOUBLE, score DOUBLE, mean_context DOUBLE",
     )

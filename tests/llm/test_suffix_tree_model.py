@@ -6,6 +6,8 @@ import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
+import pytest
+
 from railtidy.llm import queries
 from railtidy.llm.suffix_tree_model import TreeOptions, score_with_suffix_tree
 from tests.llm.samples import ODD_ROWS, documents, folded_words
@@ -46,7 +48,7 @@ class PlainTree:
 
     def is_retained(self, context):
         following = self.following[context]
-        if not context or following.total() < self.options.least_count(self.n_tokens):
+        if not context or following.total() < self.options.min_count:
             return not context
         divergence = sum(
             n * math.log(self.chance(context, token, 1) / self.chance(context[1:], token, 1))
@@ -74,7 +76,7 @@ def phrases(seed):
 
 def test_odd_rows_in_many_shards(spark):
     rows = [(n, phrases(n)) for n in range(80)] + ODD_ROWS
-    options = TreeOptions(min_share=0.002, min_count=5, min_divergence=0.1)
+    options = TreeOptions(min_count=5, min_divergence=0.1)
     held_out = [doc_id is not None and doc_id % 5 == 0 for doc_id, _ in rows]
     tree = PlainTree([text for (_, text), held in zip(rows, held_out) if not held], options)
     assert ("over", "the") in tree.retained and ("x", "over", "the") not in tree.retained
@@ -87,6 +89,25 @@ def test_odd_rows_in_many_shards(spark):
     )
 
 
+def test_a_context_is_retained_however_small_its_share(spark):
+    rows = [(n, "once in blue moon") for n in range(20)] + [(20, "x " * 500_000)]
+    tree = PlainTree([text for _, text in rows], TreeOptions())
+    assert ("blue",) in tree.retained
+    scored = score_with_suffix_tree(documents(spark, rows)).where("doc_id < 20")
+    assert_same_rows(scored, [(doc_id, False, *tree.score(text)) for doc_id, text in rows[:20]])
+
+
+@pytest.mark.parametrize("max_depth, max_fan_out", [(0, 100), (2, 2)])
+def test_other_depths_and_many_shards(spark, monkeypatch, max_depth, max_fan_out):
+    monkeypatch.setattr("railtidy.llm.shards.MAX_FAN_OUT", max_fan_out)
+    rows, options = [(n, phrases(n)) for n in range(20)], TreeOptions(max_depth, min_count=2)
+    tree = PlainTree([text for _, text in rows], options)
+    assert_same_rows(
+        score_with_suffix_tree(documents(spark, rows), options=options, shard_bytes=1_000),
+        [(doc_id, False, *tree.score(text)) for doc_id, text in rows],
+    )
+
+
 def test_nothing_to_learn_from(spark):
     assert score_with_suffix_tree(documents(spark, [])).collect() == []
     unlearned = score_with_suffix_tree(documents(spark, [(1, "a b"), (2, None)]), "true")
