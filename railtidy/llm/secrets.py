@@ -2,8 +2,8 @@
 
 Three patterns catch secrets by their form. Any other secret gives itself away by being random: a
 BPE vocabulary has long tokens for language and only short ones for noise, so a random string has
-few characters per token. Digests and identifiers are just as costly to encode but harmless, and
-are excluded before that test.
+few characters per token. Digests, UUIDs, and names or paths made of words and numbers can be just
+as costly to encode but are harmless, and are excluded before that test.
 """
 
 from __future__ import annotations
@@ -53,8 +53,11 @@ _UUID_OR_HEX_DIGEST = re.compile(
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 _SEPARATED = re.compile(r"[A-Za-z0-9]+")
 
-# Random letters and digits change between cases and digits every two characters or so.
-_NAME_CHARS_PER_CHANGE = 4
+# Digits, also with an exponent or with the letters of a timestamp.
+_NUMBER = re.compile(r"[0-9]+(?:[eET][0-9]*)?Z?")
+
+# Words, each with the space before it, have more. Random letters have about 1.7.
+_WORD_CHARS_PER_TOKEN = 2.5
 
 _SPANS = "ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT>>"
 
@@ -82,13 +85,6 @@ def _is_digest(candidate: re.Match) -> bool:
     return bool(labelled or _NAMED_DIGEST.match(candidate[0]))
 
 
-def _is_identifier(candidate: str) -> bool:
-    """Whether the string is made of words, numbers, UUIDs and digests, as names and paths are."""
-    rest = _UUID_OR_HEX_DIGEST.sub("", candidate)
-    changes = len(_NAME_PART.findall(rest)) - len(_SEPARATED.findall(rest))
-    return changes * _NAME_CHARS_PER_CHANGE <= len(rest)
-
-
 class Scanner:
     """Finds the secrets of a text, given the contents of a tiktoken rank file."""
 
@@ -123,12 +119,30 @@ class Scanner:
 
     def _is_random(self, candidate: re.Match) -> bool:
         string = candidate[0]
-        if _is_identifier(string) or _is_digest(candidate):
+        if _is_digest(candidate) or self._is_identifier(string):
             return False
+        return len(string) < self._test.max_chars_per_token * self._count_tokens(string)
+
+    def _is_identifier(self, string: str) -> bool:
+        """Whether the string is made of words, numbers, UUIDs and digests, as names and paths are.
+
+        A segment that is long enough to be a key cannot hide behind the words around it.
+        """
+        rest = _UUID_OR_HEX_DIGEST.sub("", string)
+        segments = [found for found in _SEPARATED.findall(rest) if not _NUMBER.fullmatch(found)]
+        long = ([segment] for segment in segments if len(segment) >= self._test.min_length)
+        return all(map(self._are_words, [segments, *long]))
+
+    def _are_words(self, segments: list[str]) -> bool:
+        """Whether the segments take as few tokens as language does, once written out as prose."""
+        parts = (part for segment in segments for part in _NAME_PART.findall(segment))
+        n_tokens = sum(self._count_tokens(f" {part.lower()}") for part in parts)
+        return sum(len(segment) + 1 for segment in segments) >= _WORD_CHARS_PER_TOKEN * n_tokens
+
+    def _count_tokens(self, string: str) -> int:
         # Merging takes quadratic time in the length of a run of letters, so go piece by piece.
         pieces = (string[start : start + 1024] for start in range(0, len(string), 1024))
-        n_tokens = sum(len(self._bpe.encode_ordinary(piece)) for piece in pieces)
-        return len(string) < self._test.max_chars_per_token * n_tokens
+        return sum(len(self._bpe.encode_ordinary(piece)) for piece in pieces)
 
 
 def _masked(text: str, spans: list[Span], mask: str) -> str | None:

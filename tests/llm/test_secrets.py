@@ -4,6 +4,7 @@ import base64
 import hashlib
 import random
 import re
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import pytest
 
@@ -58,6 +59,19 @@ def test_random_strings_are_exposed_by_their_token_count(scanner):
     assert not any(map(lenient.scan, keys))
 
 
+@pytest.mark.parametrize("prefix", ["", "sk_live_"])
+@pytest.mark.parametrize(
+    "alphabet",
+    [ascii_lowercase, ascii_uppercase, ascii_uppercase + "234567", ascii_lowercase + digits],
+    ids=["lower case", "upper case", "base32", "lower case and digits"],
+)
+def test_keys_of_one_case_are_exposed_too(scanner, alphabet, prefix):
+    # Made up for the test; these open nothing.
+    chance = random.Random(3)
+    keys = [prefix + "".join(chance.choices(alphabet, k=32)) for _ in range(300)]
+    assert sum(scanner.scan(f"use {key}.") == [("random", 4, 4 + len(key))] for key in keys) > 270
+
+
 @pytest.mark.parametrize(
     "harmless",
     [
@@ -70,6 +84,14 @@ def test_random_strings_are_exposed_by_their_token_count(scanner):
         "/usr/lib/x86_64-linux-gnu/libssl3",
         "Donaudampfschifffahrtsgesellschaft",
         "TheyAreAllInTheTopTenNow",
+        "antidisestablishmentarianism",
+        "pneumonoultramicroscopicsilicovolcanoconiosis",
+        "anticonstitutionnellement",
+        "DONAUDAMPFSCHIFFFAHRTSGESELLSCHAFT",
+        "MAX_RETRY_COUNT_PER_HTTP_HOST",
+        "logs/2024/01/15T12-30-45Z",
+        "31415926535897932384e-19",
+        "jobs/123e4567-e89b-12d3-a456-426614174000/log",
     ],
 )
 def test_digests_and_identifiers_are_left_alone(scanner, harmless):
