@@ -1,9 +1,10 @@
 """Cutting delimited text into records and fields, by one grammar for files of every size.
 
 A quote opens a field only at the field's start, and anywhere else is an ordinary character. Inside
-a quoted field, two quotes stand for one and a line break belongs to the field. A quote that is not
-closed within ``MAX_RECORD_LINES`` lines is taken for a stray one, and each line that it would have
-swallowed is a record by itself.
+a quoted field, two quotes stand for one and a line break belongs to the field. A record whose quotes
+all close at the end of a field may have any number of lines. A quote is taken for a stray one if it
+is never closed, or if its run has over ``MAX_RECORD_LINES`` lines and a quote that closes in the
+middle of a field. Each line that it would have swallowed is then a record by itself.
 
 Both readers return ``file_path``, ``position`` (ascending within a file) and ``record``, and skip
 empty lines and the first record, the header.
@@ -19,6 +20,7 @@ from railtidy.operators.lookup import Lookup
 from railtidy.operators.ordering import with_previous
 from railtidy.sources.scratch import checkpoint
 
+# This bounds only records with broken quoting.
 MAX_RECORD_LINES = 1000
 
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
@@ -39,6 +41,13 @@ def _ends_in_quotes(text: str, sep: str) -> str:
     return f"({text} NOT RLIKE {literal(f'^{_record_pattern(sep)}\\z')})"
 
 
+def _closes_at_field_ends(text: str, sep: str) -> str:
+    """Whether no field goes on after its closing quote. The last one may still be open."""
+    field = f'(?:"{_QUOTED_TEXT}"?+|(?!")[^{_escaped(sep)}\\n]*+)'
+    pattern = f"^{field}(?:{_escaped(sep)}{field})*+\\r?\\z"
+    return f"({text} RLIKE {literal(pattern)})"
+
+
 def split_fields(record: str, sep: str) -> str:
     """An array of a record's fields without their quotes. A CR that ends the record is dropped."""
     bare = rf"if(endswith({record}, '\r'), left({record}, length({record}) - 1), {record})"
@@ -58,7 +67,8 @@ def records_of_whole_files(files: DataFrame, sep: str) -> DataFrame:
     text = f"if(startswith(value, {_BYTE_ORDER_MARK}), substring(value, 2), value)"
     runs = f"regexp_extract_all({text}, {literal(_record_pattern(sep, '"?+'))}, 0)"
     lines = r"split(run, '\n')"
-    stray = f"size({lines}) > {MAX_RECORD_LINES} OR {_ends_in_quotes('run', sep)}"
+    runaway = f"size({lines}) > {MAX_RECORD_LINES} AND NOT {_closes_at_field_ends('run', sep)}"
+    stray = f"({runaway}) OR {_ends_in_quotes('run', sep)}"
     each = rf"run -> if(contains(run, '\n') AND ({stray}), {lines}, array(run))"
     records = f"filter(flatten(transform({runs}, {each})), record -> record NOT IN {_EMPTY})"
     numbered = f"posexplode({records}) AS (position, record)"
@@ -112,6 +122,8 @@ def _continued_lines(lines: DataFrame, sep: str) -> DataFrame:
         {
             "from_outside": _ends_in_quotes("value", sep),
             "from_inside": _ends_in_quotes("""'"' || value""", sep),
+            "sound_outside": _closes_at_field_ends("value", sep),
+            "sound_inside": _closes_at_field_ends("""'"' || value""", sep),
         },
     )
     steps = checkpoint(_composed(steps, "file_path, block", "position"))
@@ -124,12 +136,18 @@ def _continued_lines(lines: DataFrame, sep: str) -> DataFrame:
     before = f"lag({inside}) OVER (PARTITION BY file_path, block ORDER BY position)"
     states = project(
         entries.join_to(steps, ["file_path", "block"], "inner"),
-        ["file_path", "position"],
+        ["file_path", "position", "sound_outside", "sound_inside"],
         {"inside": inside, "was_inside": f"coalesce({before}, entered_inside)"},
     )
-    changes = checkpoint(states.where("inside != was_inside"))
+    sound = {"sound": "if(was_inside, sound_inside, sound_outside)"}
+    states = project(states, ["file_path", "position", "inside", "was_inside"], sound)
+    # The mark before a run's last line is its first line, unless a line between them is unsound.
+    marks = checkpoint(states.where("inside != was_inside OR (inside AND NOT sound)"))
+    marks = with_previous(marks, ["file_path"], ["position"], "sound", "was_sound")
+    changes = checkpoint(marks.where("inside != was_inside"))
     runs = with_previous(changes, ["file_path"], ["position"], "position", "first")
-    closed = runs.where(f"was_inside AND position - first < {MAX_RECORD_LINES}")
+    is_record = f"(sound AND was_sound) OR position - first < {MAX_RECORD_LINES}"
+    closed = runs.where(f"was_inside AND ({is_record})")
     return closed.selectExpr("file_path", "explode(sequence(first, position)) AS position", "first")
 
 

@@ -65,8 +65,13 @@ DAMAGED_FILES = {
     "\r\nA;B\r\n1;2\r\n": [("1", "2", None)],
     'A\n1;"never closed\n3;4\n': [("1", '"never closed', None), ("3", "4", None)],
     'A\n"late\n1\n2\nx"\n"just\nin\ntime"': [
-        (first, None, None) for first in ('"late', "1", "2", 'x"', "just\nin\ntime")
+        (first, None, None) for first in ("late\n1\n2\nx", "just\nin\ntime")
     ],
+    'A\n"late\n1\n2\nx"y\n"just\nin\nti"me': [
+        (first, None, None) for first in ('"late', "1", "2", 'x"y', "just\nin\ntime")
+    ],
+    'A\n"a"b;"c\n1\n2\nx"': [("ab", '"c', None), *((f, None, None) for f in ("1", "2", 'x"'))],
+    'A\n"a\nb"c;"d\n2\nx"': [('b"c', '"d', None), *((f, None, None) for f in ('"a', "2", 'x"'))],
     "": [],
     "\n\r\n": [],
 }
@@ -86,6 +91,13 @@ def test_damage_costs_no_sound_record_in_batch_or_stream(spark, tmp_path, monkey
     assert_same_rows(stored.select("report_date", "service", "dep_station"), expected)
 
 
+@pytest.mark.parametrize("any_plan", ["whole", "by size"], indirect=True)
+def test_a_properly_quoted_field_may_have_any_number_of_lines(spark, tmp_path, any_plan):
+    long = "x\n" * 1200
+    (tmp_path / "export.csv").write_bytes(f'A\n1;"{long}";"""{long}"""\r\n2;b\n'.encode())
+    assert_same_rows(read_records(spark, tmp_path), [("1", long, f'"{long}"'), ("2", "b", None)])
+
+
 @pytest.mark.usefixtures("any_plan")
 def test_random_text_is_read_as_by_the_csv_module(spark, tmp_path, request):
     chance, expected = random.Random(request.node.name), []
