@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from railtidy.functions.sql import quoted
 from railtidy.operators.frames import aggregate, assign, project
 from railtidy.operators.lookup import Lookup, shuffled
-from railtidy.sources.scratch import checkpoint
+from railtidy.sources.scratch import checkpoint, stage
 
 ROWS_PER_STRETCH = 200_000
 
@@ -66,3 +66,27 @@ def with_row_number(df: DataFrame, by: Sequence[str], position: str, name: str)
     within = f"row_number() OVER (PARTITION BY {_listed(piece)} ORDER BY {quoted(position)})"
     joined = Lookup.of(counts).join_to(stretches, piece, "inner")
     return project(joined, df.columns, {name: f"_earlier + {within}"})
+
+
+def with_position(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``position``, the row's place in its group from 0, and the group's ``size``.
+
+    This is ``row_number`` for groups of any size and any ``order``, nulls first. The sorted rows
+    are cut into equal ranges, even amid equal rows, and numbered on from the counts of the ranges
+    before. ``df`` is read twice, and ``by`` may not hold nulls.
+    """
+    keys = [*map(quoted, [*by, *order]), "_tie"]
+    ranges = assign(df, {"_tie": "spark_partition_id()"}).repartitionByRange(*keys)
+    places = {"_range": "spark_partition_id()", "_id": "monotonically_increasing_id()"}
+    ranges = stage(project(ranges.sortWithinPartitions(*keys), df.columns, places), "ranges")
+    piece, group = [*by, "_range"], f"PARTITION BY {_listed(by)}" if by else ""
+    shifts = project(
+        aggregate(ranges, piece, {"_n": "count(*)", "_first": "min(_id)"}),
+        piece,
+        {
+            "_shift": f"sum(_n) OVER ({group} ORDER BY _range) - _n - _first",
+            "size": f"sum(_n) OVER ({group})",
+        },
+    )
+    joined = Lookup.of(shifts).join_to(ranges, piece, "inner")
+    return project(joined, df.columns, {"position": "_id + _shift", "size": "size"})

@@ -66,18 +66,18 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, usual)
 
 
-def store(df: DataFrame, path: str) -> DataFrame:
+def store(df: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write a frame as the Parquet table at ``path`` and return the stored rows."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path, mode="overwrite", compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def stage(df: DataFrame, label: str) -> DataFrame:
+def stage(df: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute a wide frame once, as Parquet, so that later passes read only their own columns.
 
     The folder is made here and removed when the application ends.
     """
     path = new_folder(df.sparkSession, label)
-    staged = store(df, path)
+    staged = store(df, path, compression)
     Location(df.sparkSession, path).remove_at_exit()
     return staged
