@@ -1,8 +1,9 @@
 """The corpus operators with their production settings, on a folder of Parquet tables.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
-toxic) and ``benchmark`` (item_id, text). Vocabularies come from the folder that the environment
-variable ``TOKENIZER_DIR`` names. Each job returns figures and digests rather than whole texts.
+toxic), ``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``conversations``
+(conv_id, turn, role, text). Vocabularies come from the folder that the environment variable
+``TOKENIZER_DIR`` names. Most jobs return figures and digests rather than whole texts.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from railtidy.llm.decontamination import contamination_report
 from railtidy.llm.jaccard_join import JaccardJoin
 from railtidy.llm.packing import Limits, pack_examples
+from railtidy.llm.page_differencing import extract_main_text
 from railtidy.llm.quality_classifier import classify_quality
 from railtidy.llm.quality_rules import apply_quality_rules
 from railtidy.llm.repeated_passages import remove_repeated_passages
@@ -144,3 +146,9 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability. A seventh of the documents is held out of the training."""
     return score_with_suffix_tree(read_table(spark, data_dir, "documents"), _held_out(7))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article, without what its site repeats or marks as furniture, and its length."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.selectExpr("*", "bigint(length(text)) AS n_chars")
