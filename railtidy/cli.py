@@ -11,6 +11,7 @@ from pathlib import Path
 
 from railtidy.jobs import JOBS
 from railtidy.plans.publishing import FolderRun
+from railtidy.plans.salvage import FILE_COUNTS, salvage_folder
 from railtidy.session import build_session
 from railtidy.settings import DEFAULTS, Settings
 from railtidy.sources.exports import EXPORT_LAYOUT, layout_from_header
@@ -64,6 +65,14 @@ def _deliver(args: argparse.Namespace) -> None:
     run.count_outputs().show(truncate=False)
 
 
+def _salvage(args: argparse.Namespace) -> None:
+    spark = build_session(args.master)
+    layout = layout_from_header(spark, args.input_dir) if args.by_header else EXPORT_LAYOUT
+    salvage_folder(spark, args.input_dir, args.output_dir, layout)
+    counts = spark.read.parquet(f"{args.output_dir}/{FILE_COUNTS}")
+    counts.orderBy("n_rejected", ascending=False).show(truncate=False)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="railtidy", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
@@ -91,6 +100,12 @@ def _parser() -> argparse.ArgumentParser:
         folders.add_argument("--settings", type=Path, help=_SETTINGS_HELP)
         folders.add_argument("--by-header", action="store_true", help=_BY_HEADER_HELP)
         folders.set_defaults(command=command)
+
+    salvage = commands.add_parser("salvage", help="part the sound records from the broken lines")
+    salvage.add_argument("input_dir")
+    salvage.add_argument("output_dir")
+    salvage.add_argument("--by-header", action="store_true", help=_BY_HEADER_HELP)
+    salvage.set_defaults(command=_salvage)
     return parser
 
 

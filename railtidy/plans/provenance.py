@@ -10,7 +10,9 @@ from railtidy.functions.sql import all_present, first_match
 from railtidy.operators.frames import aggregate, assign, project
 from railtidy.operators.lookup import Lookup
 from railtidy.operators.ordering import with_row_number
-from railtidy.sources.exports import land_archived_exports, read_placed_exports
+from railtidy.plans.salvage import quarantine
+from railtidy.sources.delimited import sound_records
+from railtidy.sources.exports import land_archived_exports, scan_exports
 from railtidy.sources.scratch import output_folder, stage, store
 from railtidy.sources.tables import read_table
 
@@ -45,13 +47,16 @@ def trace_export_records(
 ) -> DataFrame:
     """Whether the cleaning keeps each archived record, why not, and which record it repeats.
 
-    The records that go are stored with all their fields in ``<output_dir>/records_for_review``.
+    The records that go are stored with all their fields in ``<output_dir>/records_for_review``,
+    and the lines that are no records in ``rejected_lines``.
     """
-    placed = stage(read_placed_exports(spark, land_archived_exports(spark, data_dir)), "records")
-    numbered = with_row_number(placed, ["file_id"], "position", "record_no")
+    output_dir = output_folder(spark, output_dir, "trace")
+    scanned = stage(scan_exports(spark, land_archived_exports(spark, data_dir)), "records")
+    quarantine(scanned, output_dir)
+    numbered = with_row_number(sound_records(scanned), ["file_id"], "line_no", "record_no")
     deliveries = read_table(spark, data_dir, "export_files").select("file_id", "delivered_at")
     traced = trace_records(Lookup.of(deliveries).join_to(numbered, ["file_id"]))
     place = ["file_id", "record_no", "fate", "first_file_id", "first_record_no"]
     review = project(traced.where("fate != 'kept'"), [*place, *schema.RAW_COLUMNS])
-    store(review, f"{output_folder(spark, output_dir, 'trace')}/records_for_review")
+    store(review, f"{output_dir}/records_for_review")
     return project(traced, place)

@@ -9,14 +9,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from railtidy.functions.sql import literal
-from railtidy.operators.frames import union_all
+from railtidy.operators.frames import project, union_all
 from railtidy.plans.audit import CLEANING_REPORT, publish_report, run_figures
 from railtidy.plans.cleaning import CLEANED_DATASET, start_cleaning, without_traces
 from railtidy.plans.exploration import CHARTS, store_charts
+from railtidy.plans.salvage import quarantine
 from railtidy.session import run_together
 from railtidy.settings import DEFAULTS, Settings
-from railtidy.sources.delimited import Layout
-from railtidy.sources.exports import EXPORT_LAYOUT, land_archived_exports, read_exports
+from railtidy.sources.delimited import Layout, sound_records
+from railtidy.sources.exports import (
+    EXPORT_LAYOUT,
+    land_archived_exports,
+    read_exports,
+    scan_exports,
+)
 from railtidy.sources.filesystem import Location, require_apart
 from railtidy.sources.scratch import output_folder, stage, store
 from railtidy.sources.sinks import is_finished, mark_finished, read_written, write_cleaned
@@ -30,7 +36,8 @@ _RUN_STATE = "run_state"
 class FolderRun:
     """The cleaning of all export files in ``input_dir``, as one table, into ``output_dir``.
 
-    An unreadable date stops a run before any output is touched.
+    An unreadable date stops a run before any output is touched. A line with broken quoting stops
+    nothing, and is set aside in ``rejected_lines``.
     """
 
     spark: SparkSession
@@ -47,9 +54,10 @@ class FolderRun:
 
     def _cleaned(self, keep: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
         """The cleaned records, as stored by ``keep``, and the figures of the run."""
-        records = read_exports(self.spark, self.input_dir, self.layout)
-        raw = stage(records.drop("file_id"), "records")
+        scanned = stage(scan_exports(self.spark, self.input_dir, self.layout), "records")
+        raw = project(sound_records(scanned), self.layout.headers)
         run = start_cleaning(raw, self.settings)
+        quarantine(scanned, self.output_dir)
         traced = keep(run.traced)
         return without_traces(traced), run_figures(raw, run, traced)
 

@@ -10,8 +10,8 @@ from railtidy.sources.delimited import NULL_TOKENS
 
 _RECORD = r'(?:"[^"]*"|[^"\r\n])+'
 _FIELD = r'((?:"[^"]*"|[^";])*);'
-_UNQUOTED = """if(field[1] = '"', replace(field[2:-2], '""', '"'), field)"""
-_FIELDS = ", ".join(
+UNQUOTED_FIELD = """if(field[1] = '"', replace(field[2:-2], '""', '"'), field)"""
+NAMED_FIELDS = ", ".join(
     f"if(fields[{place}] IN {NULL_TOKENS}, NULL, fields[{place}]) AS {column}"
     for place, column in enumerate(RAW_COLUMNS, start=1)
 )
@@ -23,10 +23,10 @@ NUMBERED_RECORDS = f"""
                 FROM export_files)),
         split AS (
             SELECT file_id, record_no,
-                [{_UNQUOTED} FOR field IN regexp_extract_all(record || ';', '{_FIELD}', 1)]
+                [{UNQUOTED_FIELD} FOR field IN regexp_extract_all(record || ';', '{_FIELD}', 1)]
                     AS fields
             FROM records)
-    SELECT file_id, record_no, {_FIELDS} FROM split"""
+    SELECT file_id, record_no, {NAMED_FIELDS} FROM split"""
 
 EXPORT_RECORDS = f"SELECT * EXCLUDE (record_no) FROM ({NUMBERED_RECORDS})"
 

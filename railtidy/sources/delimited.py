@@ -14,8 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from railtidy.functions.sql import literals
-from railtidy.operators.frames import assign_here, project
-from railtidy.sources.records import records_of_lines, records_of_whole_files, split_fields
+from railtidy.operators.frames import aggregate, assign_here, project
+from railtidy.sources.records import (
+    Grammar,
+    records_of_lines,
+    records_of_whole_files,
+    without_ending,
+)
 
 # The texts that spreadsheets and data frame libraries write for a missing value.
 NULL_TOKENS = (
@@ -43,6 +48,8 @@ NULL_TOKENS = (
 # The largest file that is left to a single task.
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
+PLACE_AND_FAULT = ("file_path", "line_no", "rejected_text", "reason")
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -62,18 +69,47 @@ def verbatim(path: str) -> str:
 
 
 def read_delimited(spark: SparkSession, paths: str | list[str], layout: Layout) -> DataFrame:
-    """Each record's ``file_path``, its ``position`` there, and its first fields as unstripped text.
+    """Each record or broken line: ``file_path``, ``line_no`` and its first fields, unstripped.
 
-    Headers and empty lines are skipped, short records padded with nulls and surplus fields ignored.
-    Positions ascend within a file but may have gaps.
+    Sound headers and empty lines are skipped, short records padded with nulls and surplus fields
+    ignored. Only a broken line has a ``rejected_text`` and a ``reason``. Its fields are what that
+    line says by itself, and :func:`sound_records` and :func:`rejected_lines` part the two kinds.
     """
-    is_large = f"_metadata.file_size > {WHOLE_FILE_BYTES}"
+    grammar, is_large = Grammar(layout.sep), f"_metadata.file_size > {WHOLE_FILE_BYTES}"
     small_files = spark.read.text(paths, wholetext=True).where(f"NOT {is_large}")
-    records = records_of_whole_files(small_files, layout.sep)
+    records = records_of_whole_files(small_files, grammar)
     large_files = spark.read.text(paths, lineSep="\n").where(is_large)
     if not large_files.isEmpty():
-        records = records.union(records_of_lines(large_files, layout.sep))
+        records = records.union(records_of_lines(large_files, grammar))
+    judged = assign_here(records, "reason", grammar.fault("text"))
     missing = f"cell -> if(cell IN ({literals(layout.null_tokens)}), NULL, cell)"
-    cells = f"transform({split_fields('record', layout.sep)}, {missing})"
-    columns = {column: f"get(_cells, {place})" for place, column in enumerate(layout.headers)}
-    return project(assign_here(records, "_cells", cells), ["file_path", "position"], columns)
+    cells = f"transform({grammar.fields('text')}, {missing})"
+    return project(
+        assign_here(judged.where("NOT is_header OR reason IS NOT NULL"), "_cells", cells),
+        ["file_path", "line_no"],
+        {
+            "rejected_text": f"if(reason IS NULL, NULL, {without_ending('text')})",
+            "reason": "reason",
+            **{column: f"get(_cells, {place})" for place, column in enumerate(layout.headers)},
+        },
+    )
+
+
+def sound_records(scanned: DataFrame) -> DataFrame:
+    """The rows of :func:`read_delimited` without the broken lines."""
+    return scanned.where("reason IS NULL").drop("rejected_text", "reason")
+
+
+def rejected_lines(scanned: DataFrame) -> DataFrame:
+    """Where each broken line is, what it says and what is wrong with it."""
+    return project(scanned.where("reason IS NOT NULL"), PLACE_AND_FAULT)
+
+
+def count_lines(scanned: DataFrame, paths: str | list[str]) -> DataFrame:
+    """The ``n_records`` and ``n_rejected`` lines of every non-empty file, even a bare header."""
+    listed = scanned.sparkSession.read.format("binaryFile").load(paths)
+    kinds = scanned.selectExpr("file_path", "reason IS NULL AS is_sound").union(
+        listed.selectExpr("_metadata.file_path", "NULL")
+    )
+    counts = {"n_records": "count_if(is_sound)", "n_rejected": "count_if(NOT is_sound)"}
+    return aggregate(kinds, ["file_path"], counts)

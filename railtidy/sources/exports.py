@@ -11,8 +11,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from railtidy.functions.sql import literal
+from railtidy.operators.frames import project
 from railtidy.schema import CAUSE_HEADER, CAUSE_PREFIX, EXPORT_HEADERS
-from railtidy.sources.delimited import Layout, read_delimited
+from railtidy.sources.delimited import PLACE_AND_FAULT, Layout, read_delimited
 from railtidy.sources.filesystem import Location
 from railtidy.sources.scratch import new_folder
 from railtidy.sources.tables import read_table
@@ -26,7 +27,8 @@ def _column_name(header: str) -> str:
     """The usual name for a known header; for another, its words joined by underscores."""
     known = {text: column for column, text in EXPORT_HEADERS.items()}
     words = re.findall(r"\w+", header.replace(CAUSE_HEADER, CAUSE_PREFIX).lower())
-    return known.get(header, "_".join(words))
+    name = known.get(header, "_".join(words))
+    return f"{name}_" if name in ("file_id", *PLACE_AND_FAULT) else name
 
 
 def layout_from_header(spark: SparkSession, folder: str) -> Layout:
@@ -38,20 +40,27 @@ def layout_from_header(spark: SparkSession, folder: str) -> Layout:
     return replace(EXPORT_LAYOUT, headers=columns)
 
 
-def read_placed_exports(
+def with_file_id(rows: DataFrame) -> DataFrame:
+    """Put ``file_id`` first: the number that ends the name in ``file_path``, if there is one."""
+    file_id = f"try_cast(regexp_extract(file_path, {_FILE_NUMBER}, 1) AS BIGINT)"
+    return rows.selectExpr(f"{file_id} AS file_id", "*")
+
+
+def scan_exports(
     spark: SparkSession, paths: str | list[str], layout: Layout = EXPORT_LAYOUT
 ) -> DataFrame:
-    """Each record's ``file_id``, from its file's name, its ``position`` there and its columns."""
-    file_id = f"try_cast(regexp_extract(file_path, {_FILE_NUMBER}, 1) AS BIGINT)"
-    records = read_delimited(spark, paths, layout)
-    return records.selectExpr(f"{file_id} AS file_id", "* EXCEPT (file_path)")
+    """The records and broken lines of :func:`read_delimited`, each with its ``file_id``."""
+    return with_file_id(read_delimited(spark, paths, layout))
 
 
 def read_exports(
     spark: SparkSession, paths: str | list[str], layout: Layout = EXPORT_LAYOUT
 ) -> DataFrame:
-    """The ``file_id`` and report columns of a folder of exports, or of a list of them."""
-    return read_placed_exports(spark, paths, layout).drop("position")
+    """The ``file_id`` and report columns of a folder of exports, or of a list of them.
+
+    Nothing is set aside here, so a line with broken quoting is read as a record by itself.
+    """
+    return project(scan_exports(spark, paths, layout), ["file_id", *layout.headers])
 
 
 def land_files(files: DataFrame, folder: str) -> None:
@@ -62,7 +71,7 @@ def land_files(files: DataFrame, folder: str) -> None:
     """
     location = Location(files.sparkSession, folder)
     location.make_folder()
-    uri = re.sub("^s3a:", "s3:", location.uri)
+    uri = location.uri
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow.fs import FileSystem
@@ -80,13 +89,18 @@ def land_files(files: DataFrame, folder: str) -> None:
     landed.write.format("noop").mode("append").save()
 
 
-def land_archived_exports(spark: SparkSession, data_dir: str, folder: str | None = None) -> str:
-    """Land the table ``export_files`` and return the folder.
+def land_exports(files: DataFrame, folder: str | None = None) -> str:
+    """Land the files and return the folder.
 
     Without ``folder``, a new one in the shared folder is used until the application ends.
     """
-    target = folder or new_folder(spark, "exports")
-    land_files(read_table(spark, data_dir, "export_files"), target)
+    target = folder or new_folder(files.sparkSession, "exports")
+    land_files(files, target)
     if not folder:
-        Location(spark, target).remove_at_exit()
+        Location(files.sparkSession, target).remove_at_exit()
     return target
+
+
+def land_archived_exports(spark: SparkSession, data_dir: str, folder: str | None = None) -> str:
+    """:func:`land_exports` for the table ``export_files``."""
+    return land_exports(read_table(spark, data_dir, "export_files"), folder)

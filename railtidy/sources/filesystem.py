@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def arrow_uri(hadoop_uri: str) -> str:
+    """The same place for PyArrow, which knows Hadoop's ``s3a`` and ``s3n`` as ``s3``."""
+    return re.sub("^s3[an]:", "s3:", hadoop_uri)
+
+
 class Location:
     """A path, resolved with the session's Hadoop configuration."""
 
@@ -19,8 +26,8 @@ class Location:
 
     @property
     def uri(self) -> str:
-        """The absolute path as a percent-encoded URI."""
-        return self._system.makeQualified(self._path).toUri().toASCIIString()
+        """The absolute path as a percent-encoded URI, under the scheme that PyArrow knows."""
+        return arrow_uri(self._system.makeQualified(self._path).toUri().toASCIIString())
 
     def exists(self) -> bool:
         return self._system.exists(self._path)

@@ -1,78 +1,135 @@
 """Cutting delimited text into records and fields, by one grammar for files of every size.
 
 A quote opens a field only at the field's start, and anywhere else is an ordinary character. Inside
-a quoted field, two quotes stand for one and a line break belongs to the field. A record whose quotes
-all close at the end of a field may have any number of lines. A quote is taken for a stray one if it
-is never closed, or if its run has over ``MAX_RECORD_LINES`` lines and a quote that closes in the
-middle of a field. Each line that it would have swallowed is then a record by itself.
+a quoted field, two quotes stand for one and a line break belongs to the field. The field closes at
+its next single quote, however distant. It is *broken* if there is none, or if anything but a
+separator or a line end follows it. A record with a broken field gives up only its first line, and
+reading starts afresh on the next.
 
-Both readers return ``file_path``, ``position`` (ascending within a file) and ``record``, and skip
-empty lines and the first record, the header.
+Starting afresh needs no second reading. Any quote that is opened within the lines of a failed
+attempt fails at the same place, so each of these lines stands alone.
+
+Both readers return ``file_path``, the ``line_no`` from 1 at which a record or broken line begins,
+its ``text``, and ``is_header``, which marks the first of a file. Empty lines are skipped.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
-from railtidy.functions.sql import literal
+from railtidy.functions.sql import first_match, literal
 from railtidy.operators.frames import aggregate, assign, project
 from railtidy.operators.lookup import Lookup
 from railtidy.operators.ordering import with_previous
 from railtidy.sources.scratch import checkpoint
 
-# This bounds only records with broken quoting.
-MAX_RECORD_LINES = 1000
+UNCLOSED_QUOTE = "quote is not closed at the end of a field"
+TEXT_AFTER_QUOTE = "text follows a closing quote"
 
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
+_QUOTED_IN_LINE = r'(?:[^"\n]++|"")*+'
+_LINE_END = r"(?![^\n])"
 _EMPTY = r"('', '\r')"
 _BYTE_ORDER_MARK = literal("\N{BYTE ORDER MARK}")
 
 
-def _escaped(sep: str) -> str:
-    return f"\\x{{{ord(sep):x}}}"
+def _matches(text: str, pattern: str) -> str:
+    return f"({text} RLIKE {literal(f'^{pattern}')})"
 
 
-def _record_pattern(sep: str, closing: str = '"') -> str:
-    field = f'(?:"{_QUOTED_TEXT}{closing}|(?!"))[^{_escaped(sep)}\\n]*+'
-    return f"{field}(?:{_escaped(sep)}{field})*+"
+def without_ending(text: str) -> str:
+    """A line or record without the CR of its line end."""
+    return rf"if(endswith({text}, '\r'), left({text}, length({text}) - 1), {text})"
 
 
-def _ends_in_quotes(text: str, sep: str) -> str:
-    return f"({text} NOT RLIKE {literal(f'^{_record_pattern(sep)}\\z')})"
+@dataclass(frozen=True)
+class Grammar:
+    """The patterns of single lines, and the expressions on records, for one separator."""
 
+    sep: str
 
-def _closes_at_field_ends(text: str, sep: str) -> str:
-    """Whether no field goes on after its closing quote. The last one may still be open."""
-    field = f'(?:"{_QUOTED_TEXT}"?+|(?!")[^{_escaped(sep)}\\n]*+)'
-    pattern = f"^{field}(?:{_escaped(sep)}{field})*+\\r?\\z"
-    return f"({text} RLIKE {literal(pattern)})"
+    @property
+    def _sep(self) -> str:
+        return f"\\x{{{ord(self.sep):x}}}"
 
+    @property
+    def _field(self) -> str:
+        return rf'(?:"{_QUOTED_IN_LINE}"|(?!")[^{self._sep}\n]*+)'
+
+    @property
+    def _last_fields(self) -> str:
+        return rf"(?:{self._sep}{self._field})*+\r?+{_LINE_END}"
+
+    @property
+    def opening(self) -> str:
+        """A line that begins a record and ends inside a quoted field."""
+        return f'(?:{self._field}{self._sep})*+"{_QUOTED_IN_LINE}{_LINE_END}'
+
+    @property
+    def continuing(self) -> str:
+        """A line that begins inside a quoted field and ends inside that or a later one."""
+        return f'{_QUOTED_IN_LINE}(?:{_LINE_END}|"{self._sep}{self.opening})'
+
+    @property
+    def closing(self) -> str:
+        """A line that begins inside a quoted field and ends the record soundly."""
+        return f'{_QUOTED_IN_LINE}"{self._last_fields}'
+
+    def fault(self, text: str) -> str:
+        """Why a reader's ``text`` is a broken line; null if it is a record."""
+        plainly_sound = rf"""NOT contains({text}, '"') OR contains({text}, '\n')"""
+        return first_match(
+            [
+                (f"{plainly_sound} OR {_matches(text, self._field + self._last_fields)}", "NULL"),
+                (_matches(text, self.opening), literal(UNCLOSED_QUOTE)),
+                ("true", literal(TEXT_AFTER_QUOTE)),
+            ]
+        )
+
+    def fields(self, text: str) -> str:
+        """An array of a record's fields without their quotes. An unclosed quote stays as text."""
+        bare = without_ending(text)
+        field = literal(f'{self._sep}((?:"{_QUOTED_TEXT}")?[^{self._sep}]*)')
+        parts = literal(f'(?s)^(?:"({_QUOTED_TEXT})")?(.*)')
+        unquoted = (
+            f"""if(startswith(f, '"'), replace(regexp_extract(f, {parts}, 1), '""', '"') """
+            f"|| regexp_extract(f, {parts}, 2), f)"
+        )
+        found = f"regexp_extract_all({literal(self.sep)} || {bare}, {field})"
+        plain = f"split({bare}, {literal(self.sep if self.sep.isalnum() else f'\\{self.sep}')})"
+        return f"""if(contains({text}, '"'), transform({found}, f -> {unquoted}), {plain})"""
 
-def split_fields(record: str, sep: str) -> str:
-    """An array of a record's fields without their quotes. A CR that ends the record is dropped."""
-    bare = rf"if(endswith({record}, '\r'), left({record}, length({record}) - 1), {record})"
-    field = literal(f'{_escaped(sep)}((?:"{_QUOTED_TEXT}")?[^{_escaped(sep)}]*)')
-    parts = literal(f'(?s)^(?:"({_QUOTED_TEXT})")?(.*)')
-    unquoted = (
-        f"""if(startswith(f, '"'), replace(regexp_extract(f, {parts}, 1), '""', '"') """
-        f"|| regexp_extract(f, {parts}, 2), f)"
-    )
-    fields = f"transform(regexp_extract_all({literal(sep)} || {bare}, {field}), f -> {unquoted})"
-    plain_sep = literal(sep if sep.isalnum() else f"\\{sep}")
-    return f"""if(contains({record}, '"'), {fields}, split({bare}, {plain_sep}))"""
 
+def _listed(records: DataFrame) -> DataFrame:
+    filled = records.where(f"text NOT IN {_EMPTY}")
+    return project(filled, ["file_path", "line_no", "text"], {"is_header": "line_no = header_no"})
 
-def records_of_whole_files(files: DataFrame, sep: str) -> DataFrame:
+
+def records_of_whole_files(files: DataFrame, grammar: Grammar) -> DataFrame:
     """The records of files that were read as one ``value`` each. This needs no shuffle."""
     text = f"if(startswith(value, {_BYTE_ORDER_MARK}), substring(value, 2), value)"
-    runs = f"regexp_extract_all({text}, {literal(_record_pattern(sep, '"?+'))}, 0)"
-    lines = r"split(run, '\n')"
-    runaway = f"size({lines}) > {MAX_RECORD_LINES} AND NOT {_closes_at_field_ends('run', sep)}"
-    stray = f"({runaway}) OR {_ends_in_quotes('run', sep)}"
-    each = rf"run -> if(contains(run, '\n') AND ({stray}), {lines}, array(run))"
-    records = f"filter(flatten(transform({runs}, {each})), record -> record NOT IN {_EMPTY})"
-    numbered = f"posexplode({records}) AS (position, record)"
-    return files.selectExpr("_metadata.file_path", numbered).where("position > 0")
+    attempt = rf"{grammar.opening}(?:\n{grammar.continuing})*+(?:\n{grammar.closing})?+"
+    runs = literal(rf'([^"\n]*+{_LINE_END}|{attempt}|[^\n]*+)\n?+')
+    # A record is followed by an empty text for each further line, so that places are line numbers.
+    record = r"array_prepend(array_repeat('', size(split(run, '\n')) - 1), run)"
+    is_closed = _matches(r"substring_index(run, '\n', -1)", grammar.closing)
+    lines = first_match(
+        [
+            (r"NOT contains(run, '\n')", "array(run)"),
+            (is_closed, record),
+            ("true", r"split(run, '\n')"),
+        ]
+    )
+    leading = rf"regexp_extract({text}, {literal(r'^(?:\r?\n)*+')}, 0)"
+    cut = files.selectExpr(
+        "_metadata.file_path",
+        rf"length(replace({leading}, '\r')) + 1 AS header_no",
+        f"flatten(transform(regexp_extract_all({text}, {runs}), run -> {lines})) AS texts",
+    )
+    numbered = cut.selectExpr("file_path", "header_no", "posexplode(texts) AS (place, text)")
+    return _listed(assign(numbered, {"line_no": "place + 1L"}))
 
 
 def _composed(steps: DataFrame, within: str, order: str) -> DataFrame:
@@ -94,75 +151,67 @@ def _composed(steps: DataFrame, within: str, order: str) -> DataFrame:
 
 
 def _numbered_lines(text: DataFrame) -> DataFrame:
-    """``file_path``, ``block``, ``value`` and ``position``, which is 0 where the header begins."""
+    """``file_path``, ``block``, ``text``, ``line_no``, and the ``header_no`` of the file."""
     located = text.selectExpr(
         "_metadata.file_path",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS id",
-        "value",
+        "value AS text",
     )
     # The checkpoint fixes the blocks and ids, which a second scan might choose differently.
     lines = checkpoint(located)
-    ends = {"n": "count(*)", "first": "min(id)", "filled": f"min(if(value IN {_EMPTY}, NULL, id))"}
+    ends = {"n": "count(*)", "first": "min(id)", "filled": f"min(if(text IN {_EMPTY}, NULL, id))"}
     blocks = assign(
         aggregate(lines, ["file_path", "block"], ends),
-        {"shift": "sum(n) OVER (PARTITION BY file_path ORDER BY block) - n - first"},
+        {"shift": "sum(n) OVER (PARTITION BY file_path ORDER BY block) - n - first + 1"},
     )
-    from_header = {"shift": "shift - min(filled + shift) OVER (PARTITION BY file_path)"}
-    shifts = Lookup.of(project(blocks, ["file_path", "block"], from_header))
+    header = {"header_no": "min(filled + shift) OVER (PARTITION BY file_path)"}
+    shifts = Lookup.of(project(blocks, ["file_path", "block", "shift"], header))
     joined = shifts.join_to(lines, ["file_path", "block"], "inner")
-    return project(joined, ["file_path", "block", "value"], {"position": "id + shift"})
+    return project(joined, ["file_path", "block", "text", "header_no"], {"line_no": "id + shift"})
 
 
-def _continued_lines(lines: DataFrame, sep: str) -> DataFrame:
-    """The ``position`` of each line in a record of several lines, and that of its ``first``."""
-    steps = project(
-        lines.where("""contains(value, '"')"""),
-        ["file_path", "block", "position"],
-        {
-            "from_outside": _ends_in_quotes("value", sep),
-            "from_inside": _ends_in_quotes("""'"' || value""", sep),
-            "sound_outside": _closes_at_field_ends("value", sep),
-            "sound_inside": _closes_at_field_ends("""'"' || value""", sep),
-        },
+def _continued_lines(lines: DataFrame, grammar: Grammar) -> DataFrame:
+    """The ``line_no`` of each line in a record of several lines, and that of its ``first``."""
+    patterns = {"opens": grammar.opening, "goes_on": grammar.continuing, "closes": grammar.closing}
+    kinds = project(
+        lines.where("""contains(text, '"')"""),
+        ["file_path", "block", "line_no"],
+        {kind: _matches("text", pattern) for kind, pattern in patterns.items()},
     )
-    steps = checkpoint(_composed(steps, "file_path, block", "position"))
-    exits = {f"from_{side}": f"max_by(after_{side}, position)" for side in ("outside", "inside")}
+    # A line that breaks the field in which it begins is read again, as if it began outside.
+    moves = {"from_outside": "opens", "from_inside": "goes_on OR (opens AND NOT closes)"}
+    steps = checkpoint(_composed(assign(kinds, moves), "file_path, block", "line_no"))
+    exits = {f"from_{side}": f"max_by(after_{side}, line_no)" for side in ("outside", "inside")}
     blocks = _composed(aggregate(steps, ["file_path", "block"], exits), "file_path", "block")
     entry = "lag(after_outside, 1, false) OVER (PARTITION BY file_path ORDER BY block)"
     entries = Lookup.of(project(blocks, ["file_path", "block"], {"entered_inside": entry}))
 
     inside = "if(entered_inside, after_inside, after_outside)"
-    before = f"lag({inside}) OVER (PARTITION BY file_path, block ORDER BY position)"
-    states = project(
+    before = f"lag({inside}) OVER (PARTITION BY file_path, block ORDER BY line_no)"
+    states = assign(
         entries.join_to(steps, ["file_path", "block"], "inner"),
-        ["file_path", "position", "sound_outside", "sound_inside"],
-        {"inside": inside, "was_inside": f"coalesce({before}, entered_inside)"},
+        {"was_inside": f"coalesce({before}, entered_inside)"},
     )
-    sound = {"sound": "if(was_inside, sound_inside, sound_outside)"}
-    states = project(states, ["file_path", "position", "inside", "was_inside"], sound)
-    # The mark before a run's last line is its first line, unless a line between them is unsound.
-    marks = checkpoint(states.where("inside != was_inside OR (inside AND NOT sound)"))
-    marks = with_previous(marks, ["file_path"], ["position"], "sound", "was_sound")
-    changes = checkpoint(marks.where("inside != was_inside"))
-    runs = with_previous(changes, ["file_path"], ["position"], "position", "first")
-    is_record = f"(sound AND was_sound) OR position - first < {MAX_RECORD_LINES}"
-    closed = runs.where(f"was_inside AND ({is_record})")
-    return closed.selectExpr("file_path", "explode(sequence(first, position)) AS position", "first")
-
-
-def records_of_lines(text: DataFrame, sep: str) -> DataFrame:
+    # Of the lines that begin an attempt or close one, the one before a closing line is its first.
+    marks = states.where("if(was_inside, closes OR (opens AND NOT goes_on), opens)")
+    marks = project(marks, ["file_path", "line_no"], {"is_last": "was_inside AND closes"})
+    runs = with_previous(checkpoint(marks), ["file_path"], ["line_no"], "line_no", "first")
+    each_line = "explode(sequence(first, line_no)) AS line_no"
+    return runs.where("is_last").selectExpr("file_path", each_line, "first")
+
+
+def records_of_lines(text: DataFrame, grammar: Grammar) -> DataFrame:
     """The records of files that many tasks read as lines, a block each.
 
     Each line with a quote says where it would end for either state that it might begin in. These
     transitions are composed within the blocks and then across them, without moving any text.
     """
     lines = _numbered_lines(text)
-    continued = Lookup.of(_continued_lines(lines, sep))
+    continued = Lookup.of(_continued_lines(lines, grammar))
     alone, parts = (
-        continued.join_to(lines, ["file_path", "position"], how) for how in ("anti", "inner")
+        continued.join_to(lines, ["file_path", "line_no"], how) for how in ("anti", "inner")
     )
-    in_order = r"array_join(sort_array(collect_list(struct(position, value))).value, '\n')"
-    joined_up = aggregate(parts, ["file_path", "first"], {"record": in_order})
-    records = alone.selectExpr("file_path", "position", "value AS record").union(joined_up)
-    return records.where(f"position > 0 AND record NOT IN {_EMPTY}")
+    in_order = r"array_join(sort_array(collect_list(struct(line_no, text))).text, '\n')"
+    joined_up = aggregate(parts, ["file_path", "header_no", "first"], {"text": in_order})
+    return _listed(alone).union(_listed(joined_up.withColumnRenamed("first", "line_no")))

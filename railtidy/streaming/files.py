@@ -7,10 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from railtidy import schema
 from railtidy.functions.sql import all_present
-from railtidy.operators.frames import aggregate
+from railtidy.operators.frames import aggregate, project
 from railtidy.operators.profiling import null_total
-from railtidy.sources.delimited import verbatim
-from railtidy.sources.exports import land_archived_exports, read_exports
+from railtidy.sources.delimited import rejected_lines, sound_records, verbatim
+from railtidy.sources.exports import land_archived_exports, scan_exports, with_file_id
 from railtidy.sources.scratch import output_folder
 from railtidy.streaming import runner
 from railtidy.streaming.runner import CATCH_UP, Trigger
@@ -29,13 +29,17 @@ def start_file_intake(
 
     The stream only names the new files of ``inbox``, and the batch reader takes them in, so a large
     file is shared among many tasks. No file is divided between batches, so its line needs no state.
+    Lines with broken quoting go to ``rejected_lines``.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # Spark lists a batch's files several times if a name among them looks like a pattern.
         paths = [verbatim(row.path) for row in batch.distinct().collect()]
-        records = read_exports(batch.sparkSession, paths)
-        stored = runner.append_batch(records, f"{folder}/raw_reports", batch_id)
+        with runner.cached(scan_exports(batch.sparkSession, paths)) as scanned:
+            records = project(sound_records(scanned), ["file_id", *schema.RAW_COLUMNS])
+            stored = runner.append_batch(records, f"{folder}/raw_reports", batch_id)
+            rejected = with_file_id(rejected_lines(scanned))
+            runner.append_batch(rejected, f"{folder}/rejected_lines", batch_id)
         quality = aggregate(stored, ["file_id"], _QUALITY)
         runner.append_batch(quality, f"{folder}/file_quality", batch_id)
 

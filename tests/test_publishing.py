@@ -28,7 +28,10 @@ def csv_records(folder: Path) -> list[dict]:
 
 @pytest.fixture(scope="module")
 def inbox(spark, tiny_tables, tmp_path_factory) -> str:
-    return land_archived_exports(spark, tiny_tables, str(tmp_path_factory.mktemp("inbox")))
+    folder = tmp_path_factory.mktemp("inbox")
+    # Deliberately corrupted for the test. As a record, its date would stop the run.
+    (folder / "export_-7.csv").write_text('Date\n"?2019-01;National;A;B;1;1\n')
+    return land_archived_exports(spark, tiny_tables, str(folder))
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +53,11 @@ def test_the_data_set_replaces_the_old_one_under_the_export_headers(cleaned, tin
     assert len(records) == len(run_sql(publishing_sql.CLEANED_EXPORTS, tiny_tables)[1])
 
 
+def test_a_broken_line_is_set_aside_and_stops_nothing(spark, cleaned):
+    (rejected,) = spark.read.parquet(str(cleaned / "rejected_lines")).collect()
+    assert (rejected.file_id, rejected.line_no) == (-7, 2)
+
+
 def test_the_report_is_one_rounded_file_in_the_order_of_the_run(cleaned):
     assert len(list((cleaned / "cleaning_report").glob("*.csv"))) == 1
     entries = csv_records(cleaned / "cleaning_report")

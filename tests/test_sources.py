@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import csv
-import io
 import random
+import re
 from datetime import date
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
-from railtidy.plans import publishing, publishing_sql
-from railtidy.sources import delimited, exports, keyed, records, scratch, sinks
-from railtidy.sources.filesystem import require_apart
+from railtidy import cli
+from railtidy.plans import publishing, publishing_sql, salvage, salvage_sql
+from railtidy.sources import delimited, exports, keyed, scratch, sinks
+from railtidy.sources.filesystem import arrow_uri, require_apart
 from railtidy.sources.keyed import KeyedTable
+from railtidy.sources.records import TEXT_AFTER_QUOTE, UNCLOSED_QUOTE
 from railtidy.streaming import files
-from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, write_rows
 
 
 @pytest.fixture(params=["whole", "in blocks", "by size"])
@@ -27,9 +30,12 @@ def any_plan(request, monkeypatch, settings_of):
         settings_of({"spark.sql.files.maxPartitionBytes": block_bytes})
 
 
+LAYOUT = delimited.Layout({"a": "A", "b": "B", "c": "C"})
+
+
 def read_records(spark, folder):
-    layout = delimited.Layout({"a": "A", "b": "B", "c": "C"})
-    return delimited.read_delimited(spark, str(folder), layout).drop("file_path", "position")
+    scanned = delimited.read_delimited(spark, str(folder), LAYOUT)
+    return delimited.sound_records(scanned).select(*LAYOUT.headers)
 
 
 @pytest.mark.usefixtures("any_plan")
@@ -52,43 +58,89 @@ def test_quoting_line_endings_and_null_tokens(spark, tmp_path):
     assert_same_rows(read_records(spark, tmp_path), [*lines.values()] * 2 + [("7", None, None)])
 
 
-# Deliberately corrupted files, made up for the tests, and the records that they hold.
+# Deliberately corrupted files, made up for the tests: their records, and their broken lines.
 DAMAGED_FILES = {
-    'A\n1;5" pipe\n2;b\n': [("1", '5" pipe', None), ("2", "b", None)],
-    'A\n1;5" pipe\n2;b\n3;6" pipe': [
-        ("1", '5" pipe', None),
-        ("2", "b", None),
-        ("3", '6" pipe', None),
-    ],
-    'A\n1;"x\r";\n3;"NA\r"\r\n': [("1", "x\r", None), ("3", "NA\r", None)],
-    "\n\nA;B\n1;2\n": [("1", "2", None)],
-    "\r\nA;B\r\n1;2\r\n": [("1", "2", None)],
-    'A\n1;"never closed\n3;4\n': [("1", '"never closed', None), ("3", "4", None)],
-    'A\n"late\n1\n2\nx"\n"just\nin\ntime"': [
-        (first, None, None) for first in ("late\n1\n2\nx", "just\nin\ntime")
-    ],
-    'A\n"late\n1\n2\nx"y\n"just\nin\nti"me': [
-        (first, None, None) for first in ('"late', "1", "2", 'x"y', "just\nin\ntime")
-    ],
-    'A\n"a"b;"c\n1\n2\nx"': [("ab", '"c', None), *((f, None, None) for f in ("1", "2", 'x"'))],
-    'A\n"a\nb"c;"d\n2\nx"': [('b"c', '"d', None), *((f, None, None) for f in ('"a', "2", 'x"'))],
-    "": [],
-    "\n\r\n": [],
+    'A\n1;5" pipe\n2;b\n': ([("1", '5" pipe'), ("2", "b")], []),
+    'A\n1;5" pipe\n2;b\n3;6" pipe': ([("1", '5" pipe'), ("2", "b"), ("3", '6" pipe')], []),
+    'A\n1;"x\r";\n3;"NA\r"\r\n': ([("1", "x\r"), ("3", "NA\r")], []),
+    "\n\nA;B\n1;2\n": ([("1", "2")], []),
+    "\r\nA;B\r\n1;2\r\n": ([("1", "2")], []),
+    'A\n1;"never closed\r\n3;4\n': ([("3", "4")], [(2, '1;"never closed')]),
+    'A\n"late\n1\n2\nx"\n"just\nin\ntime"': ([("late\n1\n2\nx",), ("just\nin\ntime",)], []),
+    'A\n"late\n1\nx"y\n"in\nti"me': ([("1",), ('x"y',), ('ti"me',)], [(2, '"late'), (5, '"in')]),
+    'A\n"a"b;"c\n1\n2\nx"': ([("1",), ("2",), ('x"',)], [(2, '"a"b;"c')]),
+    'A\n"a\nb"c;"d\n2\nx"': ([('b"c', "d\n2\nx")], [(2, '"a')]),
+    'A\n"a\nb";"c\n\n1': ([("1",)], [(2, '"a'), (3, 'b";"c')]),
+    '\n"A\n1': ([("1",)], [(2, '"A')]),
+    "": ([], []),
+    "\n\r\n": ([], []),
 }
 
 
+def padded(fields):
+    return tuple(field or None for field in [*fields, "", ""][:3])
+
+
+def stored_rows(path, *columns):
+    return [tuple(row.values()) for row in pq.read_table(path, columns=list(columns)).to_pylist()]
+
+
+def assert_batch_and_stream_read(spark, inbox, out, records, rejected):
+    scanned = delimited.read_delimited(spark, str(inbox), LAYOUT)
+    assert_same_rows(delimited.sound_records(scanned).select("a", "b", "c"), map(padded, records))
+    assert_same_rows(delimited.rejected_lines(scanned).select("line_no", "rejected_text"), rejected)
+    files.start_file_intake(spark, str(inbox), str(out)).awaitTermination()
+    stored = stored_rows(out / "raw_reports", "report_date", "service", "dep_station")
+    assert_same_rows(stored, map(padded, records))
+    assert_same_rows(stored_rows(out / "rejected_lines", "line_no", "rejected_text"), rejected)
+
+
 @pytest.mark.parametrize("any_plan", ["whole", "in blocks"], indirect=True)
-def test_damage_costs_no_sound_record_in_batch_or_stream(spark, tmp_path, monkeypatch, any_plan):
-    monkeypatch.setattr(records, "MAX_RECORD_LINES", 3)
-    inbox, out = tmp_path / "in box", tmp_path / "out"
+def test_damage_costs_no_sound_record_in_batch_or_stream(spark, tmp_path, any_plan):
+    inbox = tmp_path / "in box"
     inbox.mkdir()
     for number, text in enumerate(DAMAGED_FILES):
         (inbox / f"[export] {number}%.csv").write_bytes(text.encode())
-    expected = sum(DAMAGED_FILES.values(), [])
-    assert_same_rows(read_records(spark, inbox), expected)
-    files.start_file_intake(spark, str(inbox), str(out)).awaitTermination()
-    stored = spark.read.parquet(str(out / "raw_reports"))
-    assert_same_rows(stored.select("report_date", "service", "dep_station"), expected)
+    records, rejected = (sum(found, []) for found in zip(*DAMAGED_FILES.values()))
+    assert_batch_and_stream_read(spark, inbox, tmp_path / "out", records, rejected)
+
+
+@pytest.mark.parametrize("whole_file_bytes", [1 << 20, 0], ids=["whole", "in blocks"])
+def test_stray_quotes_at_any_distance(spark, tmp_path, monkeypatch, settings_of, whole_file_bytes):
+    monkeypatch.setattr(delimited, "WHOLE_FILE_BYTES", whole_file_bytes)
+    settings_of({"spark.sql.files.maxPartitionBytes": "20000"})
+    inbox, records, rejected = tmp_path / "inbox", [], []
+    inbox.mkdir()
+    for distance in (2, 999, 5000):
+        sound = [*((str(n), "pipe") for n in range(distance - 1)), ("last", '7" pipe')]
+        lines = ["A;B", '0;"5 pipe', *map(";".join, sound)]
+        (inbox / f"{distance}.csv").write_text("\n".join(lines))
+        records += sound
+        rejected.append((2, lines[1]))
+    assert_batch_and_stream_read(spark, inbox, tmp_path / "out", records, rejected)
+
+
+def test_countless_failing_attempts_take_linear_time(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("A\n" + 'a";"b\n' * 200_000 + "1")
+    assert rows_of(read_records(spark, tmp_path)) == [("1", None, None)]
+
+
+def test_broken_lines_are_stored_counted_and_reported(spark, tmp_path, caplog):
+    # Deliberately corrupted files, made up for the test.
+    texts = {1: 'Date\n"a"b\n2019-01;x\n"c\n', 2: "Date\n", 3: "Date\n2019-02"}
+    inbox, out = str(tmp_path / "inbox"), tmp_path / "out"
+    exports.land_files(frame(spark, "file_id BIGINT, file_text STRING", texts.items()), inbox)
+    for _ in range(2):
+        cli.main(["salvage", inbox, str(out)])
+    stored = {path.name: spark.read.parquet(str(path)).drop("file_path") for path in out.iterdir()}
+    assert_same_rows(
+        stored["rejected_lines"], [(1, 2, '"a"b', TEXT_AFTER_QUOTE), (1, 4, '"c', UNCLOSED_QUOTE)]
+    )
+    assert_same_rows(stored["file_counts"], [(1, 1, 2), (2, 0, 0), (3, 1, 0)])
+    assert_same_rows(stored["records"].select("file_id", "line_no"), [(1, 3), (3, 2)])
+    assert "2 lines have broken quoting" in caplog.text
+    plain = exports.read_exports(spark, inbox).select("report_date")
+    assert_same_rows(plain, [("ab",), ("2019-01",), ('"c',), ("2019-02",)])
 
 
 @pytest.mark.parametrize("any_plan", ["whole", "by size"], indirect=True)
@@ -98,17 +150,42 @@ def test_a_properly_quoted_field_may_have_any_number_of_lines(spark, tmp_path, a
     assert_same_rows(read_records(spark, tmp_path), [("1", long, f'"{long}"'), ("2", "b", None)])
 
 
+def by_the_csv_module(text):
+    """Read a record strictly from each line after the header. If that fails, skip the line."""
+    lines, at = re.findall(r"[^\n]*\n|[^\n]+", text), 1
+    while at < len(lines):
+        reader = csv.reader(lines[at:], delimiter=";", strict=True)
+        try:
+            if fields := next(reader):
+                yield at + 1, None, *padded(fields)
+            at += reader.line_num
+        except csv.Error:
+            yield at + 1, lines[at].rstrip("\r\n"), None, None, None
+            at += 1
+
+
+def jumbled_files(seed):
+    chance, pieces = random.Random(seed), [*'"";;aé \n\n', "\r\n", '";', ';"', '"\n']
+    return ["A\n" + "".join(chance.choices(pieces, k=length)) for length in (10, 20, 550, 550)]
+
+
 @pytest.mark.usefixtures("any_plan")
 def test_random_text_is_read_as_by_the_csv_module(spark, tmp_path, request):
-    chance, expected = random.Random(request.node.name), []
-    for number, length in enumerate([10, 20, 700, 700]):
-        jumble = "".join(chance.choices([*'"";;aé \n', "\r\n"], k=length))
-        # This ending closes a quote if one is open, and opens none.
-        text = f'{jumble}x"'
-        (tmp_path / f"{number}.csv").write_bytes(text.encode())
-        _, *rows = filter(None, csv.reader(io.StringIO(text, newline=""), delimiter=";"))
-        expected += [tuple(cell or None for cell in [*row, "", ""][:3]) for row in rows]
-    assert_same_rows(read_records(spark, tmp_path), expected)
+    inbox, expected = tmp_path / "inbox", []
+    inbox.mkdir()
+    for number, text in enumerate(jumbled_files(request.node.name)):
+        (inbox / f"{number}.csv").write_bytes(text.encode())
+        expected += [(number, *row) for row in by_the_csv_module(text)]
+    fields = (f"if(reason IS NULL, {column}, NULL)" for column in LAYOUT.headers)
+    scanned = exports.scan_exports(spark, str(inbox), LAYOUT)
+    assert_same_rows(scanned.selectExpr("file_id", "line_no", "rejected_text", *fields), expected)
+
+
+def test_the_sql_salvages_random_text_alike(spark, tmp_path):
+    texts = frame(spark, "file_id BIGINT, file_text STRING", enumerate(jumbled_files(1)))
+    data_dir = write_rows(tmp_path, "export_files", texts.toArrow())
+    salvaged = salvage.salvage_export_files(spark, data_dir)
+    assert_matches_sql(salvaged, salvage_sql.RECORDS_AND_REJECTED_LINES, data_dir)
 
 
 def test_exports_read_in_blocks_give_the_same_records(
@@ -148,6 +225,11 @@ def test_an_output_must_not_overlap_its_input(spark):
             require_apart(spark, "/data/exports", output)
 
 
+def test_executors_get_the_scheme_that_their_library_knows():
+    assert arrow_uri("s3a://bucket/s3a:x") == "s3://bucket/s3a:x"
+    assert arrow_uri("hdfs://cluster/a") == "hdfs://cluster/a"
+
+
 def test_intermediate_tables_go_to_the_configured_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: "hdfs://shared/run")
     session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs://shared"})

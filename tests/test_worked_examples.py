@@ -8,8 +8,19 @@ import pyarrow as pa
 import pytest
 
 from railtidy import cli, schema
-from railtidy.plans import archive, audit, cleaning, quality, repairs, standardization, stations
-from railtidy.settings import DEFAULTS, Settings
+from railtidy.plans import (
+    archive,
+    audit,
+    cleaning,
+    dashboard,
+    exploration,
+    provenance,
+    quality,
+    repairs,
+    standardization,
+    stations,
+)
+from railtidy.settings import DEFAULTS, Settings, ValidityLimits
 from tests.support import TABLES, assert_same_rows, read_rows, rows_of, write_rows
 
 
@@ -58,6 +69,12 @@ EXAMPLES = {
         (2, "N4NTES", "NANTESS", "0"),
         (3, "VANNES", "VANNES", "LYON"),
     ),
+    # File 9 came first. File 4 repeats its report with a comment, after an empty and a broken line.
+    "export_files": records(
+        "file_id delivered_at file_text",
+        (9, datetime(2020, 1, 1), "Date\n2020-01;N;A;B;1;10\n2020-01;N;A;;1;10\n"),
+        (4, datetime(2020, 1, 2), f'Date\n\n"a"b\nsoon;N;A;B;1;10\n2020-01;N;A;B;1;10{";" * 18}x'),
+    ),
     "audit_runs": records(
         "run_id finished_at", (7, datetime(2020, 1, 1)), (3, datetime(2020, 1, 2)), dataset_name="d"
     ),
@@ -252,3 +269,55 @@ def test_settings_from_a_file_reach_the_jobs(spark, examples, tmp_path):
     for options, n_passed in (([], 7), (["--settings", str(path)], 8)):
         cli.main(["run", "validity_checks", examples, "--output-dir", str(tmp_path), *options])
         assert (tmp_path / "validity.txt").read_text().startswith(f"{n_passed} of 9 ")
+
+
+def test_every_record_has_a_fate_and_those_that_go_are_kept_for_review(spark, examples, tmp_path):
+    gone = [(9, 2, "incomplete", 9, 2), (4, 1, "unreadable_date", 4, 1), (4, 2, "duplicate", 9, 1)]
+    traced = provenance.trace_export_records(spark, examples, output_dir=str(tmp_path))
+    assert_same_rows(traced, [(9, 1, "kept", 9, 1), *gone])
+    review = spark.read.parquet(str(tmp_path / "records_for_review"))
+    assert_same_rows(
+        review.select(*traced.columns, "cancel_comments"),
+        [(*row, comment) for row, comment in zip(gone, (None, None, "x"))],
+    )
+    rejected = spark.read.parquet(str(tmp_path / "rejected_lines"))
+    assert rows_of(rejected.select("file_id", "line_no")) == [(4, 3)]
+
+
+def test_the_dashboard_summary_replaces_the_old_one(spark, examples, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "dashboard_summary"))
+    dashboard.dashboard_summary(spark, examples, output_dir=str(tmp_path))
+    stored = spark.read.parquet(str(tmp_path / "dashboard_summary"))
+    # Eight subsets have the season, and so two cells. February's delay is recovered as 1 * 1 / 10.
+    assert stored.count() == 24
+    assert_same_rows(
+        stored.where("grouped_by IN ('', 'season')").drop("year", "service", "dep_station"),
+        [
+            ("", None, 3, 1, 2.7, 4.0, 0.2, 0.9, 0),
+            ("season", "winter", 2, 1, 2.05, 2.05, 0.2, 0.9, 0),
+            ("season", "spring", 1, 1, 4.0, 4.0, 0.2, 0.9, 0),
+        ],
+    )
+
+
+def test_own_limits_mark_the_reports_and_reach_the_written_report(spark, examples, tmp_path):
+    settings = Settings(limits=ValidityLimits(last_date=date(2020, 2, 1), services=["REGIONAL"]))
+    clean = audit.clean_with_settings(spark, examples, output_dir=str(tmp_path), settings=settings)
+    assert dict(rows_of(clean.select("month", "offended_rules"))) == {
+        1: "service_only_2_values",
+        # The only donor of gt60 is January's 1, which is still above the gt30 of 0.5 and of 0.
+        2: "hierarchy_30min_60min,service_only_2_values",
+        3: "date_range_sane,hierarchy_30min_60min,service_only_2_values",
+    }
+    (report,) = (tmp_path / "cleaning_report").glob("*.csv")
+    assert "\nvalidity__date_range_sane,0," in report.read_text()
+
+
+def test_an_outlier_is_judged_within_its_own_season(spark, empty_tables, tmp_path):
+    delays = {1: [1, 2, 3, 4, 30], 7: [10, 20, 30, 40, 50]}
+    reports = [(100 * m + delay, date(2020, m, 1), delay) for m in delays for delay in delays[m]]
+    tables = {"route_months": records("report_id report_date arr_all", *reports)}
+    outliers = exploration.grouped_box_outliers(spark, write_tables(tmp_path, empty_tables, tables))
+    # Winter's quartiles are 2 and 4, so that its whiskers may reach 7.
+    found = rows_of(outliers.select("chart", "report_id", "group_name", "amount"))
+    assert found == [("delay_by_season", 130, "winter", 30.0)]
