@@ -1,34 +1,30 @@
 """Signatures: a few numbers for each key, chosen so that similar keys have one in common.
 
-The exact scheme extends prefix filtering (Chaudhuri et al., ICDE 2006; Wang et al., SIGMOD 2012).
-Order all character tokens rarest first. A key can lack only so many of its tokens in a similar key,
-its *slack*, so the first ``depth`` tokens that two similar keys share lie among the first
-``slack + depth`` of each. Every such choice of ``depth`` tokens is a signature. With an alphabet
-this small a single token would pair a quarter of all keys, so the depth grows with the vocabulary.
-
-Long keys hold most of the alphabet, and would meet under many such signatures at once. For them
-the tokens are dealt into so many groups that two similar keys differ by two tokens at most in one
-of them (Arasu et al., VLDB 2006). A signature is a group with up to two of its tokens left out.
-
-Where long keys are few, or a trial shows that groups seldom tell them apart, the signature is the
-shorter key's length. Two keys then meet once at most, and only if their lengths allow the
-threshold. Every scheme finds the same pairs.
+Each character of a key, told apart by its occurrence, flips one of 128 bits. The bitmaps of similar
+keys differ in only so many bits, and therefore agree under one mask of a covering (see
+:mod:`railtidy.operators.covering`). A signature is a bitmap under a mask.
+
+Lengths are divided into bands, and a pair meets in the band of its longer key. Each band has the
+covering that is cheapest for its keys. The more they are, the more masks pay, and the smaller is
+the share of pairs that meet. Few keys, or keys that no masks tell apart, simply meet once each.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtidy.functions.sql import literals
 from railtidy.functions.text import character_tokens
+from railtidy.operators.covering import EVERY_PAIR, Covering, cheapest_covering, might_pay
 from railtidy.operators.frames import aggregate, assign, assign_here, project
-from railtidy.operators.lookup import shuffled
-from railtidy.sources.scratch import checkpoint
 
 _KEYS_PER_TASK = 2_000
 _MAX_TASKS = 20_000
@@ -36,197 +32,175 @@ _MAX_TASKS = 20_000
 # Only this many tokens are ordered by frequency; the rarer ones follow by their number.
 _RANKED_TOKENS = 512
 
-# A key with more slack counts as long.
-_MAX_DEEP_SLACK = 11
-
-# With more slack than this, some group of almost any two keys would agree by chance.
-_MAX_GROUPED_SLACK = 21
-_GROUP_DIFFERENCES = 2
+# The longest key of a band is at most so many times as long as the shortest.
+_BAND_RATIO = 1.25
+_MAX_LENGTH_BANDS = math.ceil(math.log(2**31, _BAND_RATIO))
 
-# Groups cost hundreds of signatures a key. They are used for more than a few long keys, and only
-# if they divide the meetings among some trial keys by the least saving.
-_FEW_LONG_KEYS = 50_000
+# So many keys of a band are tried with each covering, unless all pairs meet faster than that.
 _TRIAL_KEYS = 300
-_LEAST_SAVING = 2
+_FEW_PAIRS = 1_000_000
 
-_MAX_BANDS = 256
+_MAX_MINHASH_BANDS = 256
 
 BITMAPS = ("bitmap_even", "bitmap_odd")
 
 
-def signature_depth(n_keys: int) -> int:
-    """Tokens per signature. One more about doubles the signatures and quarters the candidates."""
-    return min(max(round(math.log10(n_keys + 1)) - 2, 2), 5)
+class Band(NamedTuple):
+    """The keys whose lengths lie between two limits, both of which occur."""
 
+    shortest: int
+    longest: int
+    n_keys: int
 
-def _groupable_sizes(threshold: int) -> range:
-    """The lengths of the long keys that groups might tell apart."""
-    if threshold == 100:
-        return range(0)
-    slacks = (_MAX_DEEP_SLACK + 1, _MAX_GROUPED_SLACK + 1)
-    return range(*(math.ceil(n * (200 - threshold) / (200 - 2 * threshold)) for n in slacks))
 
+def _element(values: Sequence[int], index: str) -> str:
+    """One of many numbers. As a single text they are parsed quickly, and converted only once."""
+    return f"CAST(split('{' '.join(map(str, values)) or 0}', ' ') AS ARRAY<BIGINT>)[{index}]"
 
-def _within(size: str, sizes: range) -> str:
-    return f"({size} >= {sizes.start} AND {size} < {sizes.stop})"
+
+def masked(signed: DataFrame, coverings: Sequence[Covering], chosen: str = "true") -> DataFrame:
+    """Replace each ``chosen`` row by one for each ``mask`` that its band and distance call for.
+
+    Two similar keys that shared a signature then share one of the new ones.
+    """
+    masks = [covering.masks for covering in (EVERY_PAIR, *coverings)]
+    n_groups = _element([covering.n_groups for covering in coverings], "band")
+    n_masks = "shiftleft(n_groups + (distance + 1) % n_groups, int((distance + 1) DIV n_groups))"
+    first = _element(np.cumsum([len(some) for some in masks]), "band")
+    rows = assign(signed.drop("mask"), {"n_groups": f"if({chosen}, {n_groups}, 0)"})
+    each = {
+        "first_mask": f"int(if(n_groups = 0, 0, {first}))",
+        "mask": f"explode(sequence(0, int(if(n_groups = 0, 0, {n_masks} - n_groups - 1))))",
+    }
+    visible = (
+        f"{bitmap} & {_element(words, 'first_mask + mask')}"
+        for bitmap, words in zip(BITMAPS, np.concatenate(masks).T)
+    )
+    signature = {"signature": f"xxhash64(signature, mask, {', '.join(visible)})"}
+    return assign(assign(rows, each), signature).drop("n_groups", "first_mask")
 
 
 @dataclass(frozen=True)
 class Signer:
     """Signs the ``match_key`` column of one vocabulary for one threshold.
 
-    A signed row has the key's own columns, its ``size``, a ``signature``, and the ``BITMAPS``, in
-    which each of its tokens has flipped one of 128 bits.
+    A signed row has the key's own columns, its ``size`` and ``BITMAPS``, a ``signature``, and the
+    ``band`` and ``distance`` within which it seeks partners.
     """
 
+    vocabulary: DataFrame
     threshold: int
-    n_keys: int
     frequent_tokens: Sequence[int]
-    grouped_sizes: range
+    bands: Sequence[Band]
 
     @classmethod
     def of(cls, keys: DataFrame, threshold: int) -> Signer:
-        """Count the keys, rank their most frequent tokens and choose how to sign the long ones."""
+        """Count the keys of each band, and rank their most frequent tokens."""
         if not (isinstance(threshold, int) and 0 < threshold <= 100):
             raise ValueError(f"The threshold must be a whole number from 1 to 100: {threshold!r}")
-        # Each key adds one negative token to be counted by: minus its length, or else -1.
-        groupable = _groupable_sizes(threshold)
-        marker = f"-bigint(if({_within('length(match_key)', groupable)}, length(match_key), 1))"
+        # Each key adds one negative token, by which its band is counted.
+        marker = f"-1 - floor(log({_BAND_RATIO}D, length(match_key)))"
         tokens = keys.selectExpr(
-            f"explode(array_append({character_tokens('match_key')}, {marker})) AS token"
+            "length(match_key) AS size",
+            f"explode(array_append({character_tokens('match_key')}, {marker})) AS token",
         )
-        counts = aggregate(tokens, ["token"], {"n": "count(*)"})
+        traits = {"shortest": "min(size)", "longest": "max(size)", "n": "count(*)"}
+        counts = aggregate(tokens, ["token"], traits)
         ordered = counts.orderBy(F.expr("token >= 0"), F.desc("n"), "token")
-        top = ordered.limit(len(groupable) + 1 + _RANKED_TOKENS).collect()
-        frequent = [token for token, _ in top if token >= 0][:_RANKED_TOKENS] or [-1]
-        by_length = cls(threshold, sum(n for token, n in top if token < 0), frequent, range(0))
-        long = {-token: n for token, n in top if -token in groupable}
-        if sum(long.values()) <= _FEW_LONG_KEYS:
-            return by_length
-
-        by_groups = replace(by_length, grouped_sizes=range(min(long), max(long) + 1))
-        trial = keys.where(_within("length(match_key)", groupable))
-        trial = checkpoint(trial.orderBy(F.xxhash64("match_key")).limit(_TRIAL_KEYS))
-        pays = _LEAST_SAVING * by_groups.n_meetings(trial) < by_length.n_meetings(trial)
-        return by_groups if pays else by_length
-
-    def n_meetings(self, keys: DataFrame) -> int:
-        """How often a join on the signatures brings one of these keys to another."""
-        shorter = shuffled(self.as_shorter(keys)).alias("b")
-        met = self.as_longer(keys).alias("a").join(shorter, "signature")
-        return met.where("a.match_key != b.match_key").count()
-
-    def _tokenized(self, keys: DataFrame) -> DataFrame:
-        """Add ``size``, the ``BITMAPS`` and ``tokens``, the last as ranks from the rarest down."""
+        top = ordered.limit(_MAX_LENGTH_BANDS + _RANKED_TOKENS).collect()
+        frequent = [row.token for row in top if row.token >= 0][:_RANKED_TOKENS] or [-1]
+        bands = sorted(Band(*row[1:]) for row in top if row.token < 0)
+        return cls(keys, threshold, frequent, bands)
+
+    @property
+    def n_keys(self) -> int:
+        return sum(band.n_keys for band in self.bands)
+
+    def _distance(self, band: Band) -> int:
+        """The most tokens that only one of two similar keys has, if neither is longer."""
+        return 2 * band.longest * (100 - self.threshold) // 100
+
+    def _pairs_per_key(self, band: Band) -> float:
+        """The pairs whose longer key may lie in the band, for each key that takes part in them."""
+        shortest = band.shortest * self.threshold / (200 - self.threshold)
+        in_reach = sum(b.n_keys for b in self.bands if shortest <= b.longest <= band.longest)
+        n_pairs = band.n_keys * in_reach
+        return n_pairs / (band.n_keys + in_reach) if n_pairs > _FEW_PAIRS else 0
+
+    def _own_band(self, keys: DataFrame) -> DataFrame:
+        longest = f"array({literals([*(band.longest for band in self.bands), 2**31])})"
+        return assign(keys, {"band": f"size(filter({longest}, n -> n < length(match_key)))"})
+
+    @cached_property
+    def _samples(self) -> list[np.ndarray]:
+        """The bitmaps of some keys of each band in which a covering might pay."""
+        shares = [
+            _TRIAL_KEYS / band.n_keys * might_pay(self._distance(band), self._pairs_per_key(band))
+            for band in self.bands
+        ]
+        rows = []
+        if any(shares):
+            lot = f"pmod(xxhash64(match_key), {2**52}) / {2**52}"
+            is_drawn = f"{lot} < array({literals(shares)})[band]"
+            drawn = self._own_band(self.vocabulary).where(is_drawn)
+            bitmaps = project(self._with_bitmaps(drawn), ["band", *BITMAPS])
+            most = 2 * _TRIAL_KEYS * len(self.bands)
+            rows = bitmaps.orderBy(F.xxhash64(*bitmaps.columns)).limit(most).collect()
+        table = np.array(rows, np.int64).reshape(-1, 1 + len(BITMAPS))
+        return [table[table[:, 0] == band, 1:].copy() for band in range(len(self.bands))]
+
+    def coverings_for(self, pairs_per_key: Sequence[float], variant: int = 0) -> list[Covering]:
+        """The cheapest covering of each band, where so many pairs would meet without one."""
+        return [
+            cheapest_covering(sample, self._distance(band), pairs, variant)
+            for band, sample, pairs in zip(self.bands, self._samples, pairs_per_key)
+        ]
+
+    @cached_property
+    def coverings(self) -> list[Covering]:
+        return self.coverings_for([self._pairs_per_key(band) for band in self.bands])
+
+    def _with_bitmaps(self, keys: DataFrame) -> DataFrame:
+        """Add ``size`` and the ``BITMAPS``, in which the most frequent tokens share no bit."""
         rank = f"array_position(array({literals(self.frequent_tokens)}), token)"
         ranks = (
             f"transform({character_tokens('match_key')}, "
             f"token -> if({rank} > 0, {rank}, token + {_RANKED_TOKENS + 1}))"
         )
-        spread = keys.repartition(min(self.n_keys // _KEYS_PER_TASK + 1, _MAX_TASKS), "match_key")
-        ranked = assign_here(spread, "tokens", f"sort_array({ranks}, false)")
         flip = "shiftleft(bigint(token % 2 = {}), int(token DIV 2 % 64))"
         bitmaps = {
             name: f"aggregate(tokens, 0L, (bits, token) -> bits ^ {flip.format(remainder)})"
             for remainder, name in enumerate(BITMAPS)
         }
-        return assign(ranked, {"size": "length(match_key)", **bitmaps})
+        ranked = assign_here(keys, "tokens", ranks)
+        return project(ranked, keys.columns, {"size": "length(match_key)", **bitmaps})
 
-    def _slack_against_shorter(self, size: str) -> str:
-        return f"int({size} * {200 - 2 * self.threshold}L DIV {200 - self.threshold})"
+    def _spread(self, keys: DataFrame) -> DataFrame:
+        n_tasks = min(self.n_keys // _KEYS_PER_TASK + 1, _MAX_TASKS)
+        return self._with_bitmaps(keys.repartition(n_tasks, "match_key"))
 
-    def _depth(self, longer_size: str) -> str:
-        """0 where keys meet by their lengths, and null where they meet by groups."""
-        deep = f"{self._slack_against_shorter(longer_size)} <= {_MAX_DEEP_SLACK}"
-        grouped = _within(longer_size, self.grouped_sizes)
-        return f"if({deep}, {signature_depth(self.n_keys)}, if({grouped}, NULL, 0))"
-
-    def _differences(self, longer_size: str) -> str:
-        """The most tokens that only one of two similar keys has."""
-        return f"int({longer_size} * {200 - 2 * self.threshold}L DIV 100)"
-
-    def _n_groups(self, longer_size: str) -> str:
-        return f"int({self._differences(longer_size)} DIV {_GROUP_DIFFERENCES + 1} + 1)"
-
-    def _prefixes(
-        self, keys: DataFrame, seed: str, slack: str, depth: str, shortest: str
-    ) -> DataFrame:
-        """Hash ``seed`` with every choice of ``depth`` tokens that skips at most ``slack``.
-
-        A choice may run past the end of a short key. That pads all keys with the same blank tokens,
-        so that even keys sharing fewer than ``depth`` real tokens meet. At depth 0, ``seed`` is
-        hashed with each length from ``shortest`` to the key's own.
-        """
-        kept = [*keys.columns, "size", *BITMAPS]
-        choices = assign(self._tokenized(keys), {"slack": slack, "depth": depth})
-        lengths = f"if(depth = 0, sequence(int({shortest}), size), array(0))"
-        choices = assign(choices.where("depth IS NOT NULL"), {"met_at": f"explode({lengths})"})
-        signature, previous = f"xxhash64({seed}, met_at)", "-1"
-        for level in range(signature_depth(self.n_keys)):
-            places = f"if(depth > {level}, sequence({previous} + 1, slack + {level}), array(size))"
-            extended = {"signature": signature, "place": f"explode({places})"}
-            choices = project(choices, [*kept, "tokens", "slack", "depth"], extended)
-            signature, previous = "xxhash64(signature, get(tokens, place))", "place"
-        return project(choices, kept, {"signature": signature})
-
-    def _groups(self, keys: DataFrame, seed: str, n_groups: str, shorter_omits: str) -> DataFrame:
-        """Hash ``seed`` with the rest of each ``group`` once ``omitted`` of its tokens are gone.
-
-        ``shorter_omits`` lists how many tokens the shorter key of a pair may have left out. Hashing
-        that too keeps the omissions of both keys together within the group's allowance.
-        """
-        kept = [*keys.columns, "size", *BITMAPS]
-        choices = assign(self._tokenized(keys), {"n_groups": n_groups})
-        choices = assign(choices, {"group": "explode(sequence(0, n_groups - 1))"})
-        hashes = "transform(filter(tokens, t -> t % n_groups = group), t -> xxhash64(t))"
-        choices = assign_here(choices, "hashes", hashes)
-        rest, omitted, previous = "aggregate(hashes, 0L, (a, b) -> a ^ b)", "0", "-1"
-        for _ in range(_GROUP_DIFFERENCES):
-            # The place after the last token stands for leaving out no further one.
-            places = f"sequence(least({previous} + 1, size(hashes)), size(hashes))"
-            choices = project(
-                choices,
-                [*kept, "n_groups", "group", "hashes"],
-                {"rest": rest, "omitted": omitted, "places": places},
-            )
-            choices = assign(choices, {"place": "explode(places)"})
-            rest, previous = "rest ^ coalesce(get(hashes, place), 0L)", "place"
-            omitted = "omitted + int(place < size(hashes))"
-        choices = assign(choices, {"rest": rest, "omitted": omitted})
-        choices = assign(choices, {"shorter_omits": f"explode({shorter_omits})"})
-        signature = f"xxhash64({seed}, n_groups, group, rest, shorter_omits)"
-        return project(choices, kept, {"signature": signature})
+    def _signed(self, banded: DataFrame, seed: str, partner_size: str) -> DataFrame:
+        sought = {
+            "distance": f"(size + {partner_size}) * {100 - self.threshold}L DIV 100",
+            "signature": f"xxhash64({seed}, band)",
+        }
+        return masked(assign(banded, sought), self.coverings)
 
     def as_longer(self, keys: DataFrame, seed: str = "0") -> DataFrame:
         """The signatures with which a key finds the similar keys that are no longer than itself.
 
         Only keys for which the expression ``seed`` is equal can meet.
         """
-        slack = self._slack_against_shorter("size")
-        signed = self._prefixes(keys, seed, slack, self._depth("size"), "size - slack")
-        if not self.grouped_sizes:
-            return signed
-        # To exceed every group's allowance takes one difference more than similar keys can have.
-        allowance = f"({self._differences('size')} + 1 + group) DIV n_groups - 1"
-        omits = f"filter(sequence(0, {_GROUP_DIFFERENCES}), n -> n + omitted <= {allowance})"
-        long = keys.where(_within("length(match_key)", self.grouped_sizes))
-        return signed.union(self._groups(long, seed, self._n_groups("size"), omits))
+        return self._signed(self._own_band(self._spread(keys)), seed, "size")
 
     def as_shorter(self, keys: DataFrame, seed: str = "0") -> DataFrame:
-        """The fewer signatures by which a key is found, at each depth that a partner might use."""
-        slack = f"int(size * {100 - self.threshold}L DIV 100)"
-        longest_partner = f"(size * {200 - self.threshold}L DIV {self.threshold})"
-        depths = f"array_distinct(array({self._depth('size')}, {self._depth(longest_partner)}))"
-        signed = self._prefixes(keys, seed, slack, f"explode({depths})", "size")
-        if not self.grouped_sizes:
-            return signed
-        first, last = self.grouped_sizes[0], self.grouped_sizes[-1]
-        fewest = self._n_groups(f"greatest(size, {first})")
-        most = self._n_groups(f"least({longest_partner}, {last})")
-        shortest = math.ceil(first * self.threshold / (200 - self.threshold))
-        in_reach = keys.where(_within("length(match_key)", range(shortest, last + 1)))
-        n_groups = f"explode(sequence({fewest}, {most}))"
-        return signed.union(self._groups(in_reach, seed, n_groups, "array(omitted)"))
+        """The signatures by which a key is found, in each band where it might have a partner."""
+        shortest, longest = (_element([band[end] for band in self.bands], "band") for end in (0, 1))
+        partner_size = f"least(size * {200 - self.threshold}L DIV {self.threshold}, {longest})"
+        each_band = {"band": f"explode(sequence(0, {max(len(self.bands) - 1, 0)}))"}
+        banded = assign(self._spread(keys), each_band)
+        in_reach = banded.where(f"{partner_size} >= greatest(size, {shortest})")
+        return self._signed(in_reach, seed, partner_size)
 
     def minhash_bands(self, keys: DataFrame, recall: float, width: int) -> DataFrame:
         """Signatures that two keys right at the threshold share with probability ``recall``.
@@ -239,10 +213,10 @@ class Signer:
         def bands_for(width: int) -> int:
             return math.ceil(-math.log(1 - recall) / jaccard**width)
 
-        while width > 1 and bands_for(width) > _MAX_BANDS:
+        while width > 1 and bands_for(width) > _MAX_MINHASH_BANDS:
             width -= 1
         # Ranks depend on the other keys, so the tokens themselves are hashed.
-        hashed = self._tokenized(keys).selectExpr(
+        hashed = self._spread(keys).selectExpr(
             "*",
             f"explode({character_tokens('match_key')}) AS token",
             f"explode(sequence(1, {bands_for(width)})) AS band",

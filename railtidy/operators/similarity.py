@@ -12,28 +12,76 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtidy.functions.text import similarity_score
+from railtidy.operators import covering
+from railtidy.operators.covering import Covering
 from railtidy.operators.frames import aggregate, assign, assign_here, project
 from railtidy.operators.graph import connected_components
 from railtidy.operators.lookup import Lookup, shuffled
-from railtidy.operators.signatures import BITMAPS, Signer
+from railtidy.operators.signatures import BITMAPS, Signer, masked
 from railtidy.sources.scratch import checkpoint
 
 # A signature that more keys share is crowded: no task is given all of its pairs.
 CROWD = 3_000
 
+# A crowd is split if so many of its keys show that this saves a good part of its cost.
+_TRIAL_KEYS = 100
+_LEAST_SAVING = 0.25
+_MOST_SPLITS = 3
+
 _LONGER_FIRST = "(a.size > b.size OR a.size = b.size AND a.match_key > b.match_key)"
 _LOT = "xxhash64(match_key, signature)"
 
 
-def _crowds(signed: DataFrame, signer: Signer) -> Lookup | None:
-    """The crowded signatures, if any. In each, the key with the lowest lot is the pivot."""
+def _crowds(signed: DataFrame, signer: Signer, **traits: str) -> Lookup | None:
+    """The crowded signatures, if any, with their ``n_keys`` and the further aggregates."""
     if signer.n_keys <= CROWD:
         return None
-    traits = {"n_keys": "count(*)", "pivot_lot": f"min({_LOT})"}
-    crowds = Lookup.of(aggregate(signed, ["signature"], traits).where(f"n_keys > {CROWD}"))
+    counts = aggregate(signed, ["signature"], {"n_keys": "count(*)", **traits})
+    crowds = Lookup.of(counts.where(f"n_keys > {CROWD}"))
     return None if crowds.is_empty else crowds
 
 
+def _worth_splitting(signed: DataFrame, crowds: Lookup, coverings: list[Covering]) -> Lookup:
+    """The crowded signatures whose cost the coverings would lower, to judge by some of the keys."""
+    members = crowds.join_to(signed, ["signature", "band"], "inner")
+    trial = members.where(f"pmod({_LOT}, n_keys) < {_TRIAL_KEYS}")
+    parts = aggregate(
+        masked(assign(trial, {"crowd": "signature"}), coverings),
+        ["crowd", "n_keys", "signature"],
+        {"n": "count(*)", "n_tried": "count_if(mask = 0)"},
+    )
+    share = "try_divide(sum(n * (n - 1)), sum(n_tried) * (sum(n_tried) - 1))"
+    signing = f"{2 * covering.SIGNATURE_COST} * sum(n) / sum(n_tried) / n_keys"
+    costs = aggregate(parts, ["crowd", "n_keys"], {"cost": f"{share} + {signing}"})
+    cheaper = costs.where(f"cost < {1 - _LEAST_SAVING}")
+    return Lookup.of(cheaper.selectExpr("crowd AS signature", "true AS is_split"))
+
+
+def _uncrowded(
+    longer: DataFrame, shorter: DataFrame, signer: Signer
+) -> tuple[DataFrame, DataFrame]:
+    """Split crowded signatures by further tokens for as long as that pays, and tile the rest.
+
+    What remains to be tiled are keys that really are alike, such as the typos of one name.
+    """
+    variant = 0
+    while crowds := _crowds(shorter, signer, band="min(band)"):
+        variant += 1
+        sizes = dict(aggregate(crowds.frame, ["band"], {"n_keys": "avg(n_keys)"}).collect())
+        pairs_per_key = [sizes.get(band, 0) / 2 for band in range(len(signer.bands))]
+        coverings = signer.coverings_for(pairs_per_key, variant)
+        splits = _worth_splitting(shorter, crowds, coverings)
+        if splits.is_empty:
+            return _tiled(longer, shorter)
+        longer, shorter = (
+            masked(splits.join_to(side, ["signature"]), coverings, "is_split").drop("is_split")
+            for side in (longer, shorter)
+        )
+        if variant == _MOST_SPLITS:
+            return _tiled(longer, shorter)
+    return longer, shorter
+
+
 def _resigned(signed: DataFrame, like: DataFrame, suffix: str) -> DataFrame:
     """The columns of ``like``, with ``suffix`` mixed into the signature."""
     return project(assign(signed, {"signature": f"xxhash64(signature, {suffix})"}), like.columns)
@@ -90,9 +138,8 @@ def _matches(left: DataFrame, right: DataFrame, threshold: int, wanted: str) ->
 def _all_matches(
     longer: DataFrame, shorter: DataFrame, signer: Signer, wanted: str = "true"
 ) -> DataFrame:
-    if _crowds(shorter, signer):
-        longer, shorter = _tiled(longer, shorter)
-    return _matches(longer, shorter, signer.threshold, f"{_LONGER_FIRST} AND {wanted}")
+    sides = _uncrowded(longer, shorter, signer)
+    return _matches(*sides, signer.threshold, f"{_LONGER_FIRST} AND {wanted}")
 
 
 def similarity_join(vocabulary: DataFrame, threshold: int) -> DataFrame:
@@ -121,7 +168,8 @@ def approximate_similarity_join(
     keys = vocabulary.select("match_key")
     signer = Signer.of(keys, threshold)
     signed = checkpoint(signer.minhash_bands(keys, recall, band_width))
-    return _all_matches(signed, signed, signer)
+    sides = _tiled(signed, signed) if _crowds(signed, signer) else (signed, signed)
+    return _matches(*sides, threshold, _LONGER_FIRST)
 
 
 def _between_components(keys: DataFrame, signer: Signer) -> DataFrame:
@@ -155,7 +203,7 @@ def linking_pairs(vocabulary: DataFrame, threshold: int) -> DataFrame:
     keys = vocabulary.select("match_key")
     signer = Signer.of(keys, threshold)
     signed = signer.as_shorter(keys)
-    crowds = _crowds(signed, signer)
+    crowds = _crowds(signed, signer, pivot_lot=f"min({_LOT})")
     if not crowds:
         return _matches(signer.as_longer(keys), signed, threshold, _LONGER_FIRST)
     crowded = crowds.join_to(signed, ["signature"], "inner")

@@ -7,13 +7,15 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 
 from railtidy.functions.text import similarity_score
-from railtidy.operators import graph, resolution, signatures, similarity
+from railtidy.operators import covering, graph, resolution, signatures, similarity
 from railtidy.operators.resolution import Resolution
 from railtidy.plans import stations, stations_sql
 from railtidy.schema import STATION_KEY_RULES, STATION_KEYWORDS
+from railtidy.sources.scratch import checkpoint
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -67,10 +69,27 @@ def test_the_join_finds_exactly_the_similar_pairs(spark, threshold):
     assert_same_rows(pairs, all_pairs(keys, threshold))
 
 
+@pytest.fixture
+def signature_cost(monkeypatch):
+    """Make signatures so cheap that a few keys get the coverings meant for very many."""
+    monkeypatch.setattr(signatures, "_FEW_PAIRS", 0)
+    return lambda cost: monkeypatch.setattr(covering, "SIGNATURE_COST", cost)
+
+
+@pytest.mark.parametrize(("distance", "n_groups"), [(0, 1), (3, 1), (4, 2), (4, 3), (4, 5)])
+def test_some_mask_misses_any_few_bits(distance, n_groups):
+    design = covering.Covering.design(distance, n_groups, np.linspace(0.5, 0.01, 128))
+    bits = np.unpackbits(design.masks.view(np.uint8), axis=1)[:, ::8]
+    for n_differing in range(distance + 1):
+        usable = bits[: covering.n_masks(n_differing, n_groups)]
+        for differing in combinations(range(16), n_differing):
+            assert not usable[:, differing].any(axis=1).all()
+
+
 @pytest.mark.usefixtures("small_tasks")
-@pytest.mark.parametrize("depth", [1, 3, 5])
-def test_no_pair_is_lost_by_deep_or_tiled_signatures(spark, monkeypatch, depth):
-    monkeypatch.setattr(signatures, "signature_depth", lambda n_keys: depth)
+@pytest.mark.parametrize("cost", [20, 0.1, 0.01])
+def test_no_pair_is_lost_by_split_or_tiled_signatures(spark, signature_cost, cost):
+    signature_cost(cost)
     keys = misspelled_keys()
     pairs = similarity.similarity_join(column_of(spark, "match_key STRING", keys), 80)
     assert_same_rows(pairs, all_pairs(keys, 80))
@@ -96,29 +115,65 @@ def long_names(count, length, words=None):
     return sorted({" ".join(pick.choices(words, k=length))[:length] for _ in range(count)})
 
 
+def n_meetings(longer, shorter):
+    """How often a join on the signatures brings one key to another."""
+    met = longer.alias("a").join(shorter.alias("b").hint("merge"), "signature")
+    return met.where("a.match_key != b.match_key").count()
+
+
+def random_keys(spark, count, length):
+    letters = ", ".join(f"char(65 + pmod(xxhash64(id, {place}), 26))" for place in range(length))
+    return spark.range(count, numPartitions=4).selectExpr(f"concat({letters}) AS match_key")
+
+
+@pytest.mark.parametrize(
+    ("length", "sizes"),
+    [(20, [2_000, 20_000]), (35, [5_000, 40_000]), (45, [10_000, 80_000]), (60, [60_000, 200_000])],
+)
+def test_ever_fewer_pairs_meet_as_the_vocabulary_grows(spark, length, sizes):
+    some, shares = random_keys(spark, 500, length), []
+    for size in (500, *sizes):
+        signer = signatures.Signer.of(checkpoint(random_keys(spark, size, length)), 80)
+        meetings = n_meetings(signer.as_longer(some), signer.as_shorter(some))
+        shares.append(meetings / math.perm(500, 2))
+    assert 1 == shares[0] > shares[1] > shares[2]
+
+
 @pytest.mark.parametrize("length", [45, 60])
-def test_varied_long_keys_meet_far_less_often_than_all_pairs(spark, monkeypatch, tables, length):
-    monkeypatch.setattr(signatures, "_FEW_LONG_KEYS", 100)
+def test_varied_long_keys_meet_far_less_often_than_all_pairs(spark, signature_cost, tables, length):
+    signature_cost(0.1)
     names = read_rows(tables, "route_months")["dep_station"].drop_null().unique().to_pylist()
     keys = long_names(400, length, sorted(names))
     vocabulary = column_of(spark, "match_key STRING", keys)
     signer = signatures.Signer.of(vocabulary, 80)
     signed = signer.as_longer(vocabulary), signer.as_shorter(vocabulary)
     scored = similarity._candidates(*signed, 80, "a.match_key > b.match_key")
-    assert signer.n_meetings(vocabulary) < math.perm(len(keys), 2) / 2
+    assert n_meetings(*signed) < math.perm(len(keys), 2) / 2
     assert scored.count() < math.comb(len(keys), 2) / 50
 
 
-def test_groups_are_not_used_on_long_keys_that_they_cannot_tell_apart(spark, monkeypatch):
-    monkeypatch.setattr(signatures, "_FEW_LONG_KEYS", 100)
-    vocabulary = column_of(spark, "match_key STRING", long_names(200, 60))
-    assert not signatures.Signer.of(vocabulary, 80).grouped_sizes
+def test_masks_are_not_used_on_keys_that_they_cannot_tell_apart(spark, signature_cost):
+    signature_cost(0.1)
+    vocabulary = column_of(spark, "match_key STRING", long_names(200, 100))
+    assert signatures.Signer.of(vocabulary, 80).coverings == [covering.EVERY_PAIR]
+
+
+def test_a_crowd_of_different_keys_is_split_by_further_tokens(spark, monkeypatch, signature_cost):
+    vocabulary = checkpoint(random_keys(spark, 700, 12))
+    signature_cost(20)
+    signer = signatures.Signer.of(vocabulary, 80)
+    signed = signer.as_longer(vocabulary), signer.as_shorter(vocabulary)
+    signature_cost(0.2)
+    monkeypatch.setattr(similarity, "CROWD", 20)
+    split = [checkpoint(side) for side in similarity._uncrowded(*signed, signer)]
+    assert n_meetings(*split) < 0.7 * n_meetings(*signed)
+    pairs = similarity._matches(*split, 80, "a.match_key > b.match_key")
+    assert_same_rows(pairs, all_pairs([key for (key,) in vocabulary.collect()], 80))
 
 
-@pytest.mark.parametrize("threshold", [80, 90])
-def test_no_pair_is_lost_by_grouped_signatures(spark, monkeypatch, threshold):
-    monkeypatch.setattr(signatures, "_FEW_LONG_KEYS", 0)
-    monkeypatch.setattr(signatures, "_LEAST_SAVING", 0)
+@pytest.mark.parametrize("threshold", [80, 90, 100])
+def test_no_pair_at_the_threshold_is_lost_by_masks(spark, signature_cost, threshold):
+    signature_cost(0.01)
     pick, keys = random.Random(threshold), set(misspelled_keys())
     for length in range(30, 130, 2):
         (key,) = long_names(1, length)
@@ -129,7 +184,7 @@ def test_no_pair_is_lost_by_grouped_signatures(spark, monkeypatch, threshold):
     sides = {key: place % 2 == 0 for place, key in enumerate(sorted(keys))}
     vocabulary = frame(spark, "match_key STRING, is_new BOOLEAN", sides.items())
     expected = all_pairs(keys, threshold)
-    assert signatures.Signer.of(vocabulary, threshold).grouped_sizes
+    assert sum(c.n_groups > 0 for c in signatures.Signer.of(vocabulary, threshold).coverings) > 8
     assert_same_rows(similarity.similarity_join(vocabulary, threshold), expected)
     assert_same_rows(
         similarity.similarity_join_across(vocabulary, "is_new", threshold),
