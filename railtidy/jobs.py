@@ -10,23 +10,28 @@ from railtidy.plans import (
     dashboard,
     exploration,
     incremental,
+    preparation,
     provenance,
     publishing,
     quality,
     repairs,
+    salvage,
     standardization,
     stations,
 )
-from railtidy.streaming import files, reports
+from railtidy.streaming import files, reports, scoring
 
 _JOBS = (
     publishing.clean_export_files,
     publishing.clean_audit_explore,
     publishing.read_export_files,
+    salvage.salvage_export_files,
     provenance.trace_export_records,
     cleaning.clean_route_months,
     cleaning.rerun_stricter_threshold,
     cleaning.worst_stations_from_raw,
+    preparation.consolidate_route_months,
+    preparation.winsorize_for_modelling,
     audit.cleaning_audit_report,
     audit.clean_with_settings,
     audit.null_counts_by_stage,
@@ -105,6 +110,7 @@ _JOBS = (
     reports.stream_monthly_trend,
     reports.stream_quality_monitor,
     reports.stream_station_vocabulary,
+    scoring.clean_train_score,
     forecasting.predict_arrival_delay,
     forecasting.classify_delay_category,
     forecasting.backtest_delay_model,

@@ -15,7 +15,6 @@ from railtidy.functions.dates import month_start
 from railtidy.functions.sql import literal, literals
 from railtidy.models.delay_model import DelayModel, TrainingSet
 from railtidy.models.forecasting import (
-    HOLDOUT_START,
     default_regressor,
     read_observed_delays,
     split_at,
@@ -24,6 +23,7 @@ from railtidy.models.predictors import PREDICTORS
 from railtidy.operators.frames import aggregate, assign, project, union_all
 from railtidy.operators.ordering import top_rows
 from railtidy.schema import ARRIVAL_DELAY
+from railtidy.schema import HOLDOUT_START
 from railtidy.session import run_together
 from railtidy.sources.scratch import checkpoint, output_folder, store
 from railtidy.sources.tables import empty_table

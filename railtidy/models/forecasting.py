@@ -24,16 +24,15 @@ from railtidy.operators.profiling import value_counts
 from railtidy.operators.quantiles import exact_quantiles
 from railtidy.operators.selection import require_non_null
 from railtidy.plans.standardization import with_severity
-from railtidy.schema import ARRIVAL_DELAY
+from railtidy.schema import ARRIVAL_DELAY, HOLDOUT_START
 from railtidy.session import run_together
 from railtidy.sources.scratch import output_folder, store
 from railtidy.sources.tables import empty_table, read_typed_reports
 
-HOLDOUT_START = datetime.date(2025, 1, 1)
 BACKTEST_YEARS = (2023, 2024, 2025)
 FORECAST_YEAR = 2026
 
-_ERRORS = {
+ERRORS = {
     "baseline_mae": "avg(abs(baseline - actual))",
     "baseline_rmse": "sqrt(avg(pow(baseline - actual, 2)))",
     "model_mae": "avg(abs(predicted - actual))",
@@ -42,7 +41,7 @@ _ERRORS = {
 _ESTIMATES = "report_id BIGINT, actual DOUBLE, baseline DOUBLE, predicted DOUBLE"
 _LABELS = "report_id BIGINT, actual STRING, baseline STRING, predicted STRING"
 _BACKTEST = ", ".join(
-    ["test_year INT", "n_train BIGINT", "n_test BIGINT", *(f"{name} DOUBLE" for name in _ERRORS)]
+    ["test_year INT", "n_train BIGINT", "n_test BIGINT", *(f"{name} DOUBLE" for name in ERRORS)]
 )
 _CATEGORIES = f"array({literals(schema.DELAY_CATEGORIES)})"
 
@@ -98,7 +97,7 @@ def predict_arrival_delay(
         return empty_table(spark, _ESTIMATES)
     model = _train_and_reload(training, default_regressor(), f"{output_dir}/model")
     predictions = store(_against_baseline(model, held_out), f"{output_dir}/predictions")
-    store(aggregate(predictions, [], {"n_test": "count(*)", **_ERRORS}), f"{output_dir}/errors")
+    store(aggregate(predictions, [], {"n_test": "count(*)", **ERRORS}), f"{output_dir}/errors")
     return predictions
 
 
@@ -164,7 +163,7 @@ def backtest_delay_model(
             f"{output_dir}/predictions/test_year={year}",
         )
         sizes = {"n_train": f"{training.encoding.scales.n_train}L", "n_test": "count(*)"}
-        return aggregate(predictions, [], {"test_year": str(year), **sizes, **_ERRORS})
+        return aggregate(predictions, [], {"test_year": str(year), **sizes, **ERRORS})
 
     results = run_together(spark, [partial(evaluate, year) for year in years])
     return union_all(results).where("n_test > 0")

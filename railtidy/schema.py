@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import re
 
 from railtidy.functions.text import KeyRules
@@ -84,6 +85,9 @@ STATION_KEY_RULES = KeyRules(
 # The similarity score from which two keys are taken for the same station.
 STATION_THRESHOLD = 80
 
+# Models learn from the months before this day, and are tested on the others.
+HOLDOUT_START = datetime.date(2025, 1, 1)
+
 RAW_SCHEMA = ", ".join(f"{column} STRING" for column in RAW_COLUMNS)
 REPORT_SCHEMA = ", ".join(
     ["report_date DATE", *(f"{c} STRING" for c in LABELS), *(f"{c} DOUBLE" for c in MEASURES)]

@@ -23,6 +23,8 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One cleaning run generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Python tasks get a few megabytes at a time, however long the texts in their rows are.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from railtidy.operators import graph, lookup, quantiles, repair, similarity
+from railtidy.operators import graph, lookup, quantiles, reconciling, repair, similarity
 from railtidy.session import build_session
 from tests.awkward import write_awkward_tables
 from tests.support import TABLES, read_rows, write_rows
@@ -79,5 +79,6 @@ def small_tasks(monkeypatch):
     """Shrink what one task may hold, so that small inputs take the paths meant for huge ones."""
     monkeypatch.setattr(graph, "EDGES_PER_TASK", 25)
     monkeypatch.setattr(quantiles, "SORTABLE_ROWS", 3)
+    monkeypatch.setattr(reconciling, "GATHERED_ROWS", 2)
     monkeypatch.setattr(repair, "WINDOW_ROWS", 40)
     monkeypatch.setattr(similarity, "CROWD", 4)

@@ -20,6 +20,8 @@ from railtidy.plans import (
     feed_sql,
     incremental,
     incremental_sql,
+    preparation,
+    preparation_sql,
     provenance,
     provenance_sql,
     publishing,
@@ -28,6 +30,8 @@ from railtidy.plans import (
     quality_sql,
     repairs,
     repairs_sql,
+    salvage,
+    salvage_sql,
     standardization,
     standardization_sql,
     stations,
@@ -40,10 +44,13 @@ JOBS_AND_SQL = [
     (publishing.clean_export_files, publishing_sql.CLEANED_EXPORTS),
     (publishing.clean_audit_explore, publishing_sql.OUTPUT_SIZES),
     (publishing.read_export_files, publishing_sql.EXPORT_RECORDS),
+    (salvage.salvage_export_files, salvage_sql.RECORDS_AND_REJECTED_LINES),
     (provenance.trace_export_records, provenance_sql.RECORD_FATES),
     (cleaning.clean_route_months, cleaning_sql.CLEANED_REPORTS),
     (cleaning.rerun_stricter_threshold, cleaning_sql.STRICTLY_CLEANED_REPORTS),
     (cleaning.worst_stations_from_raw, cleaning_sql.WORST_STATIONS),
+    (preparation.consolidate_route_months, preparation_sql.CONSOLIDATED_REPORTS),
+    (preparation.winsorize_for_modelling, preparation_sql.WINSORIZED_REPORTS),
     (audit.null_counts_by_stage, audit_sql.NULLS_BY_STAGE),
     (audit.change_log, audit_sql.CHANGE_LOG),
     (audit.retention_funnel, audit_sql.RETENTION_FUNNEL),

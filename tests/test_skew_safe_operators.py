@@ -100,3 +100,16 @@ def test_the_latest_row_wins_whole(spark):
     rows = [("a", 1, 9, "old"), ("a", 2, 1, "tied"), ("a", 2, 2, None), ("a", 2, 2, None)]
     df = frame(spark, "key STRING, time INT, id INT, text STRING", rows)
     assert rows_of(ordering.latest_per_key(df, ["key"], ["time", "id"])) == [("a", 2, 2, None)]
+
+
+@pytest.mark.parametrize("by", [["name"], []])
+def test_positions_run_on_across_ranges_and_equal_rows(spark, settings_of, by):
+    settings_of({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [("hot", n % 7 or None) for n in range(200)] + [(f"cold{n % 9}", n) for n in range(30)]
+    df = frame(spark, "name STRING, value INT", rows).repartition(4)
+    group = "PARTITION BY name" * len(by)
+    position = f"row_number() OVER ({group} ORDER BY value, name) - 1"
+    assert_same_rows(
+        ordering.with_position(df, by, ["value", "name"]),
+        df.selectExpr("*", position, f"count(*) OVER ({group})"),
+    )
