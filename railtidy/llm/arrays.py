@@ -5,6 +5,9 @@ A ragged array is a flat array plus ``bounds``: row ``i`` is ``flat[bounds[i]:bo
 
 from __future__ import annotations
 
+import math
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -37,6 +40,12 @@ def row_sums(flat: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums
 
 
+def portions(weights: np.ndarray, limit: int) -> list[slice]:
+    """Consecutive rows that weigh ``limit`` together, plus one row at most."""
+    firsts = np.flatnonzero(run_starts(bounds_of(weights)[:-1] // limit))
+    return [slice(*edges) for edges in pairwise([*firsts.tolist(), len(weights)])]
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it."""
     starts = np.ones(len(values), bool)
@@ -51,6 +60,36 @@ def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct, ranks[encoded.indices.to_numpy()]
 
 
+def numbered_codes(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same for whole numbers from 0. Quick if each fits into 63 bits beside its place."""
+    place_bits = len(codes).bit_length()
+    if int(codes.max(initial=0)).bit_length() + place_bits > 63:
+        return np.unique(codes, return_inverse=True)
+    packed = codes << place_bits
+    packed |= np.arange(len(codes))
+    packed.sort()
+    ordered, numbers = packed >> place_bits, np.empty(len(codes), np.int32)
+    opens = run_starts(ordered)
+    packed &= (1 << place_bits) - 1
+    numbers[packed] = np.cumsum(opens, dtype=np.int32) - 1
+    return ordered.compress(opens), numbers
+
+
+def kinds_of(values: np.ndarray | pa.Array) -> np.ndarray:
+    """Numbers from 0 that are equal where the values are, in the order of first appearance."""
+    return pa.array(values).dictionary_encode().indices.to_numpy()
+
+
+def to_planes(values: np.ndarray) -> np.ndarray:
+    """A row for each byte of the values, in which form their regular bytes compress well."""
+    row_bytes = values.itemsize * math.prod(values.shape[1:])
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, row_bytes).T
+
+
+def from_planes(planes: np.ndarray, dtype: np.dtype) -> np.ndarray:
+    return np.stack(planes.reshape(dtype.itemsize, -1), axis=1).ravel().view(dtype)
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and bounds of a string or binary array without nulls. The bytes are not copied."""
     values = values.cast(pa.large_binary())

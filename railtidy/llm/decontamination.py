@@ -1,125 +1,90 @@
 """Finding benchmark items in documents, also where some of their words were changed.
 
-An item that occurs with at most ``k`` edits, and is split into ``k + 1`` pieces, has one piece that
-no edit touched. Looking for the pieces exactly therefore misses no occurrence, and the edit
-distance is needed only around the hits. It is computed with Myers' bit vectors (JACM 1999). Texts
-are compared as sequences of words, so case, punctuation and spacing cost no edits.
+An item that occurs with at most ``k`` edits has, among any ``k + 1`` disjoint pieces, one that no
+edit touched. Looking for the pieces exactly therefore misses no occurrence, and the edit distance
+is needed only around the hits. The rarest pieces are chosen, and all hits in a batch of documents
+are verified together. Texts are compared as sequences of words, so case, punctuation and spacing
+cost no edits.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Hashable, Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from railtidy.llm.arrays import bounds_of, ranges, row_of
+from railtidy.llm.arrays import bounds_of, portions, ranges, row_of, run_starts
 from railtidy.llm.corpus import fingerprint, join_rows, lookup, map_batches, texts_of, valid_text
-from railtidy.llm.hashing import KeyTable, extend
-from railtidy.llm.words import bare_words
+from railtidy.llm.edit_distance import closest_occurrences
+from railtidy.llm.hashing import KeyTable
+from railtidy.llm.rare_pieces import grams_of, rarest_pieces
+from railtidy.llm.words import words_of_any_script
 from railtidy.operators.frames import aggregate, project, union_all
 from railtidy.sources.scratch import checkpoint
 
 # So much of the benchmark is broadcast at a time. Each further block costs a pass over the corpus.
 BLOCK_BYTES = 32 << 20
 
-# A longer piece is looked up by its beginning, which can only add hits.
-_LOOKUP_WORDS = 8
+_WINDOWS_AT_ONCE = 1 << 19
 
 _MATCHES = "doc_id BIGINT, fingerprint BIGINT, item_id BIGINT, edits BIGINT, end_word BIGINT"
 
 
-def closest_occurrence(pattern: Sequence[Hashable], text: Sequence[Hashable]) -> tuple[int, int]:
-    """The fewest edits that turn some stretch of ``text`` into ``pattern``, and where it ends.
-
-    A column of the distance table is kept as two bit vectors: where it rises and where it falls.
-    """
-    places = defaultdict(int)
-    for place, symbol in enumerate(pattern):
-        places[symbol] |= 1 << place
-    all_rows, last_row = (1 << len(pattern)) - 1, len(pattern) - 1
-    rises, falls, distance = all_rows, 0, len(pattern)
-    best = (distance, 0)
-    for end, symbol in enumerate(text, 1):
-        equal = places.get(symbol, 0)
-        same_diagonal = (((equal & rises) + rises) ^ rises) | equal | falls
-        grown = falls | ~(same_diagonal | rises)
-        shrunk = rises & same_diagonal
-        distance += (grown >> last_row & 1) - (shrunk >> last_row & 1)
-        rises = (shrunk << 1 | ~(same_diagonal | grown << 1)) & all_rows
-        falls = grown << 1 & same_diagonal & all_rows
-        best = min(best, (distance, end))
-    return best
-
-
-def _merged(windows: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
-    (start, stop), *others = sorted(windows)
-    for next_start, next_stop in others:
-        if next_start > stop:
-            yield start, stop
-            start = next_start
-        stop = max(stop, next_stop)
-    yield start, stop
-
-
-class _PieceIndex:
+class PieceIndex:
     """The pieces of a block of items, by the hash of their words."""
 
-    def __init__(self, items: pa.Table, error_percent: int, min_words: int) -> None:
-        words = bare_words(items["text"].combine_chunks())
+    def __init__(self, items: pa.Table, error_percent: int) -> None:
+        words = words_of_any_script(items["text"].combine_chunks())
         self._ids = items["item_id"].combine_chunks()
         self._words, self._bounds = words.hashes(), words.bounds
-        sizes = np.diff(words.bounds)
-        self._budgets = sizes * error_percent // 100
-
-        n_pieces = np.where(sizes >= min_words, self._budgets + 1, 0)
-        item, number = np.repeat(np.arange(len(sizes)), n_pieces), ranges(0, n_pieces)
-        offset, stop = (n * sizes[item] // n_pieces[item] for n in (number, number + 1))
-        lengths = np.minimum(stop - offset, _LOOKUP_WORDS)
-        hashes = np.zeros(len(item), np.uint64)
-        for step in range(_LOOKUP_WORDS):
-            longer = lengths > step
-            places = (words.bounds[item] + offset)[longer] + step
-            hashes[longer] = extend(hashes[longer], self._words[places])
-
-        order = np.argsort(hashes)
+        self._sizes = np.diff(words.bounds)
+        self._budgets = self._sizes * error_percent // 100
+
+        quotas = np.minimum(self._budgets + 1, self._sizes)
+        places, lengths = rarest_pieces(self._words, words.bounds, quotas)
+        hashes = np.zeros(len(places), np.uint64)
+        for length, grams in enumerate(grams_of(self._words), 1):
+            hashes[lengths == length] = grams[places[lengths == length]]
         keys, counts = np.unique(hashes, return_counts=True)
         self._keys, self._key_bounds = KeyTable(keys), bounds_of(counts)
-        self._lengths = set(lengths.tolist())
-        # The item of each piece, and how far an occurrence can reach before and after a hit.
-        before, after = offset + self._budgets[item], (sizes + self._budgets)[item] - offset
-        self._pieces = np.stack([item, before, after], axis=1)[order]
-
-    def _windows(self, words: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], list]:
-        """The stretches around the exact hits, by text and item."""
-        windows, grams = defaultdict(list), np.zeros(len(words) + 1, np.uint64)
-        for length in range(1, max(self._lengths, default=0) + 1):
-            grams = extend(grams[:-1], words[length - 1 :])
-            if length not in self._lengths:
-                continue
-            hits, keys = self._keys.find(grams)
-            for hit, key, row in zip(hits.tolist(), keys.tolist(), row_of(hits, bounds).tolist()):
-                first, stop = bounds[row : row + 2].tolist()
-                pieces = self._pieces[self._key_bounds[key] : self._key_bounds[key + 1]]
-                for item, before, after in pieces.tolist():
-                    windows[row, item].append((max(hit - before, first), min(hit + after, stop)))
-        return windows
+        self._lengths, places = set(lengths.tolist()), places[np.argsort(hashes)]
+        self._piece_items = row_of(places, words.bounds)
+        self._piece_offsets = places - words.bounds[self._piece_items]
+
+    def windows(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The text, item, start and stop of the stretches to verify, a bounded number at a time.
+
+        Hits that place an item at about the same spot share a window.
+        """
+        grams = enumerate(grams_of(words, max(self._lengths, default=0)), 1)
+        found = [self._keys.find(hashes) for length, hashes in grams if length in self._lengths]
+        hits, keys = np.hstack([np.empty((2, 0), np.int64), *found])
+        firsts, counts = self._key_bounds[keys], self._key_bounds[keys + 1] - self._key_bounds[keys]
+        for some in portions(counts, _WINDOWS_AT_ONCE):
+            hit, piece = np.repeat(hits[some], counts[some]), ranges(firsts[some], counts[some])
+            row, item = row_of(hit, bounds), self._piece_items[piece]
+            origin = hit - self._piece_offsets[piece]
+            row, item, origin = np.stack([row, item, origin])[:, np.lexsort((origin, item, row))]
+            opens = run_starts(row) | run_starts(item) | run_starts(origin // self._sizes[item])
+            row, item, slack = row[opens], item[opens], self._budgets[item[opens]]
+            start = np.maximum(origin[opens] - slack, bounds[row])
+            stop = origin[np.roll(opens, -1)] + self._sizes[item] + slack
+            yield row, item, start, np.minimum(stop, bounds[row + 1])
 
     def search(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        split = bare_words(batch["text"])
-        words, found = split.hashes(), []
-        for (row, item), windows in self._windows(words, split.bounds).items():
-            pattern = self._words[self._bounds[item] : self._bounds[item + 1]].tolist()
-            closest = []
-            for start, stop in _merged(windows):
-                edits, end = closest_occurrence(pattern, words[start:stop].tolist())
-                closest.append((edits, start + end - split.bounds[row]))
-            if min(closest)[0] <= self._budgets[item]:
-                found.append((row, item, *min(closest)))
-        rows, items, edits, ends = np.array(found, np.int64).reshape(-1, 4).T
+        """The closest and then earliest occurrence of each item in each text."""
+        split = words_of_any_script(batch["text"])
+        words, found = split.hashes(), np.empty((4, 0), np.int64)
+        for row, item, start, stop in self.windows(words, split.bounds):
+            edits, end = closest_occurrences(self._words, self._bounds, item, words, start, stop)
+            close = np.stack([row, item, edits, start + end - split.bounds[row]])
+            found = np.hstack([found, close[:, edits <= self._budgets[item]]])
+            found = found[:, np.lexsort(found[::-1])]
+            found = found[:, run_starts(found[0]) | run_starts(found[1])]
+        rows, items, edits, ends = found
         return pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(rows),
@@ -135,7 +100,6 @@ def find_benchmark_items(
     docs: DataFrame,
     benchmark: DataFrame,
     error_percent: int = 20,
-    min_words: int = 5,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """One row for each document and each item of ``benchmark`` (``item_id``, ``text``) in it.
@@ -145,11 +109,13 @@ def find_benchmark_items(
     ``fingerprint`` of the text, ``item_id``, the fewest ``edits``, and ``end_word``, the number of
     words up to the end of the first such occurrence.
 
-    Items of fewer than ``min_words`` words, null ones included, prove nothing and are ignored.
+    Every item with a word is searched, however short; a null or wordless one occurs nowhere. In
+    scripts without spaces, each character is a word. Items and texts of any length count whole.
     A repeated item counts once, a repeated document repeats its rows, and null ids are passed on.
+    Further columns are ignored, whatever their names.
     """
-    if not 0 <= error_percent < 100 or min_words < 1:
-        raise ValueError("error_percent must be from 0 to 99, and min_words at least 1")
+    if not 0 <= error_percent < 100:
+        raise ValueError("error_percent must be from 0 to 99")
     texts = texts_of(docs, fingerprint=fingerprint("text"))
     items = project(benchmark, [], {"item_id": "bigint(item_id)", "text": valid_text("text")})
     (n_bytes,) = items.selectExpr("coalesce(sum(octet_length(text) + 16), 1)").first()
@@ -157,7 +123,7 @@ def find_benchmark_items(
 
     def search(number: int) -> DataFrame:
         block = items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {number}").distinct()
-        index = _PieceIndex(block.toArrow(), error_percent, min_words)
+        index = PieceIndex(block.toArrow(), error_percent)
         return checkpoint(map_batches(texts, lambda batches: map(index.search, batches), _MATCHES))
 
     return union_all(map(search, range(n_blocks)))

@@ -13,6 +13,9 @@ from railtidy.llm.hashing import extend, hash_spans, mix
 
 _SPACE = ord(" ")
 
+# The scripts that are written without spaces between words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Khmer}\p{Lao}\p{Myanmar}\p{Thai}]"
+
 
 def _folding(separators: bytes) -> bytes:
     """A byte table that lower-cases A-Z and turns the separators into spaces."""
@@ -61,6 +64,14 @@ def bare_words(texts: pa.Array) -> Words:
     return _split(pc.utf8_lower(spaced), _AT_PUNCTUATION)
 
 
+def words_of_any_script(texts: pa.Array) -> Words:
+    """:func:`bare_words`, where each character of a script without spaces is a word by itself."""
+    # These characters all take three or four bytes.
+    if flat_bytes(texts)[0].max(initial=0) >= 0xE0:
+        texts = pc.replace_substring_regex(texts, _UNSPACED, r" \0 ")
+    return bare_words(texts)
+
+
 def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes and bounds of each text's windows of ``width`` words, repeats included.
 

@@ -3,15 +3,17 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from railtidy.llm import queries
-from railtidy.llm.decontamination import (
-    closest_occurrence,
-    contamination_report,
-    find_benchmark_items,
-)
+from railtidy.llm.arrays import bounds_of, ranges, row_of
+from railtidy.llm.decontamination import PieceIndex, contamination_report, find_benchmark_items
+from railtidy.llm.edit_distance import closest_occurrences
+from railtidy.llm.rare_pieces import rarest_pieces
+from railtidy.llm.words import bare_words
 from tests.llm.samples import ODD_ROWS, documents, edited, prose
 from tests.support import assert_same_rows, frame, read_rows
 
@@ -31,10 +33,32 @@ def benchmark(spark, items):
     return frame(spark, "item_id BIGINT, text STRING", items).selectExpr("*", "7 AS doc_id")
 
 
-@settings(deadline=None, max_examples=300)
-@given(st.text("abc", min_size=1, max_size=90), st.text("abcd", max_size=120))
-def test_bit_vectors_give_the_edit_distance(pattern, text):
-    assert closest_occurrence(pattern, text) == by_table(pattern, text)
+def as_symbols(texts):
+    return np.array([*map(ord, "".join(texts))], np.uint64), bounds_of([*map(len, texts)])
+
+
+@settings(deadline=None, max_examples=150)
+@given(
+    st.lists(st.text("abc", min_size=1) | st.text("abc", min_size=62, max_size=90), min_size=1),
+    st.lists(st.text("abcd", max_size=120), min_size=1, max_size=4),
+)
+def test_bit_vectors_give_the_edit_distance(patterns, texts):
+    wanted, window = np.divmod(np.arange(len(patterns) * len(texts)), len(texts))
+    text, bounds = as_symbols(texts)
+    windows = bounds[window], bounds[window + 1]
+    found = closest_occurrences(*as_symbols(patterns), wanted, text, *windows)
+    assert list(zip(*found)) == [by_table(pattern, text) for pattern in patterns for text in texts]
+
+
+@settings(deadline=None, max_examples=60)
+@given(st.lists(st.tuples(st.text("abc", max_size=30), st.integers(1, 20))), st.integers(0, 99))
+def test_every_item_gets_its_number_of_disjoint_pieces(repeated, percent):
+    words, bounds = as_symbols([text * times for text, times in repeated])
+    quotas = np.minimum(np.diff(bounds) * percent // 100 + 1, np.diff(bounds))
+    places, lengths = rarest_pieces(words, bounds, quotas)
+    assert len(set(ranges(places, lengths))) == lengths.sum() and (lengths > 0).all()
+    assert (row_of(places, bounds) == row_of(places + lengths - 1, bounds)).all()
+    assert (np.bincount(row_of(places, bounds), minlength=len(quotas)) == quotas).all()
 
 
 def test_pieces_miss_no_occurrence(spark):
@@ -45,7 +69,7 @@ def test_pieces_miss_no_occurrence(spark):
         (doc_id, item_id, *by_table(item, text))
         for doc_id, text in enumerate(texts)
         for item_id, item in enumerate(items)
-        if len(item) >= 5 and by_table(item, text)[0] <= len(item) * 25 // 100
+        if item and by_table(item, text)[0] <= len(item) * 25 // 100
     ]
     docs = documents(spark, enumerate(map(" ".join, texts)))
     tests = benchmark(spark, enumerate(map(" ".join, items)))
@@ -59,13 +83,37 @@ def test_report_on_odd_rows(spark):
     shouted = f"{prose(2, 20_000)} {item.upper().replace(' ', '!  ')}"
     leaks = [(906, shouted), (None, edited(item, 1, 1)), (None, edited(item, 1, 1))]
     docs = documents(spark, [*leaks, (3, item[: len(item) // 2]), *ODD_ROWS])
-    items = [(8, item), (5, item), (5, item), (None, prose(3, 9)), (1, None), (2, "last")]
-    clean = [(doc_id, False, 0, None, None) for doc_id, _ in [(3, ""), *ODD_ROWS]]
+    items = [(8, item), (5, item), (5, item), (None, prose(3, 9)), (1, None), (1, "?"), (2, "last")]
+    *others, (last_id, _) = ODD_ROWS
+    clean = [(doc_id, False, 0, None, None) for doc_id, _ in [(3, ""), *others]]
     assert_same_rows(
         contamination_report(docs, benchmark(spark, items)),
-        [(906, True, 2, 5, 0), *[(None, True, 2, 5, 1)] * 2, *clean],
+        [(906, True, 2, 5, 0), *[(None, True, 2, 5, 1)] * 2, (last_id, True, 1, 2, 0), *clean],
     )
     assert contamination_report(docs, benchmark(spark, [])).where("contaminated").isEmpty()
+    assert contamination_report(documents(spark, []), benchmark(spark, items)).collect() == []
+
+
+def test_short_long_and_unspaced_items(spark):
+    question, essay = "世界上最高的山峰是哪一座？", prose(5, 700)
+    texts = ["So, who wrote Moby-Dick?", "Who wrote it?", f"请问{question[:-1]}呢"]
+    texts += [edited(essay, 1, 1), question.replace("山峰", "山")]
+    items = benchmark(spark, enumerate(["Who wrote Moby Dick?", question, essay]))
+    found = find_benchmark_items(documents(spark, enumerate(texts)), items)
+    expected = [(0, 0, 0), (2, 1, 0), (3, 2, 1), (4, 1, 1)]
+    assert_same_rows(found.select("doc_id", "item_id", "edits"), expected)
+
+
+def test_a_shared_template_adds_no_verifications():
+    def n_windows(n_items):
+        own = (random.Random(n).sample(range(9000), 12) for n in range(n_items))
+        items = [f"Which of the following is {numbers}? Choose one answer." for numbers in own]
+        texts = [f"{prose(n, 50)} which of the following is {prose(n, 9)}" for n in range(100)]
+        words = bare_words(pa.array([*texts, items[0]]))
+        index = PieceIndex(pa.table({"item_id": range(n_items), "text": items}), 20)
+        return sum(len(rows) for rows, *_ in index.windows(words.hashes(), words.bounds))
+
+    assert n_windows(20) == n_windows(500) == n_windows(2000) == 1
 
 
 def test_query_finds_the_quoted_items_and_little_else(spark, tables):
