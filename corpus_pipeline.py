@@ -13,9 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from railtidy.llm.decontamination import drop_contaminated
 from railtidy.llm.jaccard_join import drop_near_duplicates
 from railtidy.llm.quality_classifier import drop_low_quality
-from railtidy.llm.queries import SECRET_VOCABULARY, SITE_COLUMNS, packed_pieces, vocabulary_path
+from railtidy.llm.queries import (
+    SECRET_VOCABULARY,
+    SITE_COLUMNS,
+    listed_pieces,
+    pack_documents,
+    vocabulary_path,
+)
 from railtidy.llm.secrets import redact_secrets
-from railtidy.sources.scratch import stage
+from railtidy.llm.sequence_files import write_sequences
+from railtidy.sources.scratch import output_folder, stage
 from railtidy.sources.tables import read_table
 
 
@@ -39,9 +46,15 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return redact_secrets(docs, vocabulary_path(SECRET_VOCABULARY))
 
 
-def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token in a sequence of 1,024. Returns one row per piece of a document."""
-    return packed_pieces(docs)
+def pack(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Place every token in a sequence of 1,024, and store these in ``<output_dir>/sequences``.
+
+    Returns one row per piece of a document, as read back from there.
+    """
+    path = f"{output_folder(spark, output_dir, 'corpus')}/sequences"
+    return listed_pieces(write_sequences(pack_documents(docs), path))
 
 
 STAGES = [
@@ -53,9 +66,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read by the next."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and read by the next.
+
+    The sequences stay in ``output_dir``, or else in a new folder that is logged.
+    """
+    *filters, (last_name, deliver) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    for name, step in STAGES:
+    for name, step in filters:
         docs = stage(step(spark, docs, sf_dir), name)
-    return docs
+    return stage(deliver(spark, docs, sf_dir, output_dir), last_name)

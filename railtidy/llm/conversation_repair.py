@@ -25,24 +25,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from railtidy.functions.sql import literal
-from railtidy.llm.arrays import bounds_of, list_rows, ranges
-from railtidy.llm.corpus import limit_transfers, lookup, valid_text
+from railtidy.llm.arrays import bounds_of, kinds_of, list_rows, ranges
+from railtidy.llm.conversations import PART_BYTES, PART_TURNS, gathered, split_by_size
+from railtidy.llm.corpus import limit_transfers, lookup
 from railtidy.llm.trellis import Arcs, Trellis
 from railtidy.operators.frames import aggregate, assign, project, union_all
 from railtidy.operators.lookup import shuffled
-from railtidy.operators.ordering import with_position
 from railtidy.sources.scratch import stage
 
-PART_TURNS = 4096
-PART_BYTES = 4 << 20
-
 _EDITS = "DIKR"
 _FAULTS = ("blank", "duplicate", "truncated")
 _BLANK, _DUPLICATE, _TRUNCATED, _SOUND = range(4)
 _FIGURES = ("gaps", *_FAULTS, "illegal", "cost")
 
 _WHITE_SPACE = " \t\n\v\f\r"
-_ORDER = ("turn", "role", "opening", "digest")
+_ENDING = f"right(trim(TRAILING {literal(_WHITE_SPACE)} FROM text), 1) AS ending"
 _REPORTS_AT_ONCE = 1000
 
 _SCRIPT = (
@@ -126,7 +123,7 @@ class _Parts:
         self.trellis = Trellis(self._bounds, goals, self._arcs)
 
     def _first_faults(self) -> np.ndarray:
-        content = _as_numpy(self._turns.field("digest").dictionary_encode().indices)
+        content = kinds_of(self._turns.field("digest"))
         part = np.repeat(np.arange(len(self._sizes)), self._sizes)
         _, firsts = np.unique(part * len(content) + content, return_index=True)
         repeats = np.ones(len(content), bool)
@@ -212,20 +209,12 @@ def _route(summaries: pa.Table, rules: Rules) -> pa.Table:
     return placed.append_column("entry", [enters[path]]).append_column("exit", [leaves[path]])
 
 
-def _gathered(turns: DataFrame) -> DataFrame:
-    """One row per ``conv_id`` and ``part``, with its ``turns`` in order."""
-    turn = f"struct({', '.join(_ORDER)}, seen, ending, text)"
-    return aggregate(turns, ["conv_id", "part"], {"turns": f"sort_array(collect_list({turn}))"})
-
-
-def _routed_parts(turns: DataFrame, rules: Rules) -> DataFrame:
-    """Cut conversations into ``n_parts`` each, and give these their ``entry`` and ``exit``."""
-    placed = with_position(turns, ["key"], _ORDER)
-    placed = assign(placed, {"part": "position DIV ceil(size / n_parts)"})
+def _routed_parts(placed: DataFrame, rules: Rules) -> DataFrame:
+    """Gather the parts of long conversations, and give them their ``entry`` and ``exit``."""
     spans = {"first_part": "min(part)", "last_part": "max(part)"}
     recurring = lookup(aggregate(placed, ["key", "digest"], spans).where("first_part < last_part"))
-    seen = {"seen": "coalesce(part > first_part, false)"}
-    parts = stage(_gathered(assign(recurring.join_to(placed, ["key", "digest"]), seen)), "parts")
+    seen = "coalesce(part > first_part, false) AS seen"
+    parts = stage(gathered(recurring.join_to(placed, ["key", "digest"]), seen, _ENDING), "parts")
 
     def route(summaries: pa.Table) -> pa.Table:
         return _route(summaries, rules)
@@ -300,29 +289,16 @@ class ConversationRepair:
         Conversations beyond ``part_turns`` or ``part_bytes`` are shared among tasks. That changes
         no cost and no audit.
         """
-        texts = {name: f"if({name} IS NULL, ' ', {valid_text(name)})" for name in ("role", "text")}
-        numbers = {name: f"bigint({name})" for name in ("conv_id", "turn")}
-        traits = {
-            "key": "struct(conv_id)",
-            "opening": "left(text, 64)",
-            "digest": "unhex(sha2(concat_ws(':', length(role), role, text), 256))",
-            "ending": f"right(trim(TRAILING {literal(_WHITE_SPACE)} FROM text), 1)",
-        }
-        turns = assign(project(conversations, [], numbers | texts), traits)
-        shares = f"count(*) / {part_turns}, sum(octet_length(text)) / {part_bytes}"
-        sizes = aggregate(turns, ["key"], {"n_parts": f"ceil(greatest({shares}))"})
-        long = lookup(sizes.where("n_parts > 1"))
 
         def repaired(parts: DataFrame) -> DataFrame:
             return parts.mapInArrow(partial(_repair, rules=rules), _SCRIPT)
 
         limit_transfers(conversations.sparkSession)
-        short = assign(long.join_to(turns, ["key"], "anti"), {"part": "0L", "seen": "false"})
-        whole = repaired(assign(_gathered(short), {"entry": "0L", "exit": "bigint(NULL)"}))
-        if long.is_empty:
-            return cls(whole, (), rules)
-        parts = _routed_parts(long.join_to(turns, ["key"], "inner"), rules)
-        return cls(whole, (repaired(parts),), rules)
+        short, long = split_by_size(conversations, part_turns, part_bytes)
+        ends = {"entry": "0L", "exit": "bigint(NULL)"}
+        whole = repaired(assign(gathered(short, "false AS seen", _ENDING), ends))
+        in_parts = () if long is None else (repaired(_routed_parts(long, rules)),)
+        return cls(whole, in_parts, rules)
 
     def edits(self) -> DataFrame:
         """One row per edit: ``conv_id``, an ascending ``place``, its initial and its ``cost``.
@@ -333,8 +309,9 @@ class ConversationRepair:
         return union_all([self.whole, *self.in_parts])
 
     def turns(self) -> DataFrame:
-        """The repaired conversations: ``conv_id``, an ascending ``place``, ``role``, ``text``."""
-        return self.edits().where("edit != 'D'").select("conv_id", "place", "role", "text")
+        """The repaired conversations: ``conv_id``, a new ascending ``turn``, ``role``, ``text``."""
+        kept = self.edits().where("edit != 'D'")
+        return kept.selectExpr("conv_id", "place AS turn", "role", "text")
 
     def report(self, expected: DataFrame | None = None) -> DataFrame:
         """One row per conversation, or per distinct ``conv_id`` of ``expected`` if that is given.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Iterable, Iterator
 
@@ -12,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtidy.functions.sql import quoted
-from railtidy.llm.arrays import bounds_of
+from railtidy.llm.arrays import bounds_of, row_sums
 from railtidy.operators.frames import aggregate, project
-from railtidy.operators.lookup import Lookup
+from railtidy.operators.lookup import Lookup, shuffled
+from railtidy.sources.scratch import checkpoint
+
+logger = logging.getLogger(__name__)
 
 BATCH_BYTES = 1 << 20
 
@@ -55,6 +59,23 @@ def bounded_sample(labelled: DataFrame, size: int) -> DataFrame:
     return thinned.orderBy(F.xxhash64("doc_id"), *labelled.columns).limit(size)
 
 
+def sampled_labels(docs: DataFrame, labels: DataFrame, column: str, size: int) -> DataFrame:
+    """At most ``size`` of the :func:`labels_of` these documents, marked for a broadcast.
+
+    Labels of other documents take up no room in the sample.
+    """
+    present = shuffled(project(docs, [], {"doc_id": "bigint(doc_id)"}).distinct())
+    usable = checkpoint(labels_of(labels, column).join(present, "doc_id", "semi"))
+    return F.broadcast(bounded_sample(usable, size))
+
+
+def has_both_classes(labels: np.ndarray, column: str) -> bool:
+    """Whether a classifier can be fitted. If not, that is logged."""
+    if len(set(labels)) < 2:
+        logger.warning("The documents lack %s labels of 0 or of 1; all texts score alike", column)
+    return len(set(labels)) == 2
+
+
 def lookup(df: DataFrame) -> Lookup:
     """A measured join side. It is broadcast only if small, since texts fill the executors."""
     return Lookup.of(df, max_bytes=_BROADCAST_BYTES)
@@ -71,13 +92,20 @@ def join_rows(docs: DataFrame, listed: DataFrame, how: str, *columns: str) -> Da
     return keys.join_to(wrapped, ["key"], how).select("whole.*")
 
 
+def _string_bytes(column: pa.Array) -> np.ndarray:
+    if pa.types.is_list(column.type):
+        bounds = bounds_of(column.value_lengths().fill_null(0).to_numpy())
+        return row_sums(_string_bytes(column.flatten()), bounds)
+    if column.type in (pa.string(), pa.large_string()):
+        return pc.binary_length(column).fill_null(0).to_numpy()
+    return np.zeros(len(column), np.int64)
+
+
 def regroup(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose strings take ``limit`` bytes, plus one row at most."""
     held, room = [], limit
     for batch in batches:
-        strings = (column for column in batch.columns if "string" in str(column.type))
-        sizes = sum(pc.binary_length(column).fill_null(0).to_numpy() for column in strings)
-        bounds, start = bounds_of(sizes + _ROW_BYTES), 0
+        bounds, start = bounds_of(sum(map(_string_bytes, batch.columns)) + _ROW_BYTES), 0
         while start < len(batch):
             stop = min(int(np.searchsorted(bounds, bounds[start] + room)), len(batch))
             held.append(batch.slice(start, stop - start))

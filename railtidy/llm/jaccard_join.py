@@ -130,7 +130,8 @@ class JaccardJoin:
     shingle is one shingle. A null or blank text has none and is linked with nothing, not even with
     its own copies. Repeated rows and rows without an id are linked by their text like any other.
     Of the rows in a class, the first is the one with the smallest id, nulls last. Texts of any
-    length count whole, and an empty table gives empty results.
+    length count whole, further columns are ignored whatever their names, and an empty table gives
+    empty results.
     """
 
     rows: DataFrame

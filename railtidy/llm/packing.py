@@ -8,28 +8,24 @@ one whose demands point most in the direction of the room that is left.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, starmap
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from railtidy.functions.sql import literals
 from railtidy.llm.arrays import binary_rows, bounds_of, struct_rows
-from railtidy.llm.corpus import map_batches, texts_of, valid_text
+from railtidy.llm.conversations import PART_TURNS, gathered, split_by_size
+from railtidy.llm.corpus import map_batches, valid_text
 from railtidy.llm.tokenizing import Encoder, read_definition
+from railtidy.operators.frames import project
 
-# So many pieces compete for a place at a time, which bounds the cost of choosing one.
-_POOL = 2048
-
-_BATCH_BYTES = 4 << 20
-
-_SEQUENCES = (
-    "n_tokens BIGINT, ids BINARY, pieces ARRAY<STRUCT<doc_id: BIGINT, start: BIGINT, "
-    "length: BIGINT, n_loss: BIGINT, doc_tokens: BIGINT, offset: BIGINT>>"
-)
+_TURN_COLUMNS = ("prompts", "texts", "is_learned")
+_PLACEMENT = "start BIGINT, length BIGINT, n_loss BIGINT, doc_tokens BIGINT, offset BIGINT"
 
 
 @dataclass(frozen=True)
@@ -45,29 +41,45 @@ class Limits:
             raise ValueError("Every limit must be at least 1")
 
 
+@dataclass(frozen=True)
+class Effort:
+    """How widely pieces are compared. That decides which share a sequence, and drops none.
+
+    The examples of about ``batch_bytes`` of text are packed together, and ``pool_size`` of their
+    pieces compete for a place at a time, which bounds the cost of choosing one.
+    """
+
+    pool_size: int = 2048
+    batch_bytes: int = 4 << 20
+
+
 class Piece(NamedTuple):
-    """Consecutive ids of an example, of which the last ``n_loss`` bear loss."""
+    """Consecutive ids of an example, ``n_loss`` of which are marked in ``bears_loss``."""
 
     example: int
     start: int
     length: int
     n_loss: int
+    bears_loss: np.ndarray
+
+    @classmethod
+    def of(cls, example: int, bears_loss: np.ndarray, start: int = 0) -> Piece:
+        return cls(example, start, len(bears_loss), int(np.count_nonzero(bears_loss)), bears_loss)
 
-    def cut(self, length: int) -> tuple[Piece, Piece]:
-        """The first ``length`` ids and the rest."""
-        rest = self.length - length
-        return (
-            Piece(self.example, self.start, length, max(self.n_loss - rest, 0)),
-            Piece(self.example, self.start + length, rest, min(self.n_loss, rest)),
-        )
+    def cut(self, tokens: int, loss_tokens: int) -> tuple[Piece, Piece]:
+        """The longest beginning within both limits, and the rest."""
+        head = Piece.of(self.example, self.bears_loss[:tokens], self.start)
+        if head.n_loss > loss_tokens:
+            return self.cut(np.flatnonzero(head.bears_loss)[loss_tokens], loss_tokens)
+        sizes = (self.start + head.length, self.length - head.length, self.n_loss - head.n_loss)
+        return head, Piece(self.example, *sizes, self.bears_loss[tokens:])
 
 
 def _within(examples: Iterable[Piece], limits: Limits) -> Iterator[Piece]:
     """Cut the examples that no sequence could hold."""
     for piece in examples:
         while piece.length > limits.tokens or piece.n_loss > limits.loss_tokens:
-            longest = min(limits.tokens, piece.length - piece.n_loss + limits.loss_tokens)
-            head, piece = piece.cut(longest)
+            head, piece = piece.cut(limits.tokens, limits.loss_tokens)
             yield head
         yield piece
 
@@ -106,46 +118,55 @@ class _Pool:
         return self._pieces[best]
 
     def _take_head(self, room: np.ndarray) -> Piece | None:
-        """The longest beginning of a piece that fits. The rest keeps waiting."""
+        """The beginning of the piece that promises to fill most room. The rest keeps waiting."""
         tokens, _, loss = self._demands
-        lengths = np.minimum(room[0], tokens - loss + room[2]) * self._waiting
-        best = lengths.argmax()
-        if not lengths[best]:
+        best = (np.minimum(room[0], tokens - loss + room[2]) * self._waiting).argmax()
+        head, rest = self._pieces[best].cut(int(room[0]), int(room[2]))
+        if not (self._waiting[best] and head.length):
             return None
-        head, rest = self._pieces[best].cut(int(lengths[best]))
         self._pieces[best], self._demands[:, best] = rest, (rest.length, 1, rest.n_loss)
         return head
 
 
 def arrange(
-    examples: Iterable[Piece], limits: Limits, max_padding: int | None = None
+    examples: Iterable[Piece],
+    limits: Limits,
+    max_padding: int | None = None,
+    pool_size: int = Effort.pool_size,
 ) -> Iterator[list[Piece]]:
     """The pieces of each sequence. Of equally good pieces, the earliest is taken."""
     pieces = list(_within(examples, limits))
     yield from ([piece] for piece in pieces if piece.length == limits.tokens)
-    for some in batched((piece for piece in pieces if piece.length < limits.tokens), _POOL):
+    for some in batched((piece for piece in pieces if piece.length < limits.tokens), pool_size):
         yield from _Pool(some, limits).sequences(max_padding)
 
 
-def _pack_batch(
-    batch: pa.RecordBatch, encoder: Encoder, end_id: int, limits: Limits, max_padding: int | None
+def _encode(
+    batch: pa.RecordBatch, encoder: Encoder, end_id: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids of the examples' turns, whether each bears loss, and the examples' bounds."""
+    prompts, prompt_bounds = encoder.encode(batch["prompts"].flatten())
+    texts, text_bounds = encoder.encode(batch["texts"].flatten(), end_id)
+    ids = np.insert(texts, np.repeat(text_bounds[:-1], np.diff(prompt_bounds)), prompts)
+    is_learned = batch["is_learned"].flatten().to_numpy(zero_copy_only=False)
+    lengths = np.column_stack([np.diff(prompt_bounds), np.diff(text_bounds)])
+    bears_loss = np.repeat(np.outer(is_learned, [False, True]), lengths.ravel())
+    turn_bounds = bounds_of(batch["texts"].value_lengths().to_numpy())
+    return ids, bears_loss, (prompt_bounds + text_bounds)[turn_bounds]
+
+
+def _laid_out(
+    sequences: list[list[Piece]], ids: np.ndarray, bounds: np.ndarray, names: pa.RecordBatch
 ) -> pa.RecordBatch:
-    prompts, prompt_bounds = encoder.encode(batch["prompt"])
-    answers, answer_bounds = encoder.encode(batch["text"], end_id)
-    ids = np.insert(answers, np.repeat(answer_bounds[:-1], np.diff(prompt_bounds)), prompts)
-    bounds = prompt_bounds + answer_bounds
-    sizes = zip(np.diff(bounds).tolist(), np.diff(answer_bounds).tolist())
-    examples = (Piece(row, 0, length, n_loss) for row, (length, n_loss) in enumerate(sizes))
-
-    sequences = list(arrange(examples, limits, max_padding))
-    example, start, length, n_loss = np.array([piece for s in sequences for piece in s]).T
+    *numbers, masks = zip(*(piece for sequence in sequences for piece in sequence))
+    example, start, length, n_loss = np.array(numbers)
     n_pieces = np.array([len(sequence) for sequence in sequences])
     piece_bounds = bounds_of(length)
     sequence_bounds = piece_bounds[bounds_of(n_pieces)]
     packed = np.concatenate([ids[at : at + n] for at, n in zip(bounds[example] + start, length)])
     pieces = struct_rows(
         bounds_of(n_pieces),
-        doc_id=batch["doc_id"].take(example),
+        **{name: names[name].take(example) for name in names.column_names},
         start=start,
         length=length,
         n_loss=n_loss,
@@ -156,11 +177,37 @@ def _pack_batch(
         {
             "n_tokens": np.diff(sequence_bounds),
             "ids": binary_rows(packed.astype("<u4", copy=False), sequence_bounds),
+            "loss_mask": binary_rows(np.concatenate(masks), sequence_bounds),
             "pieces": pieces,
         }
     )
 
 
+def _pack(
+    examples: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    limits: Limits,
+    max_padding: int | None,
+    effort: Effort,
+) -> DataFrame:
+    """Pack rows whose ``_TURN_COLUMNS`` list their turns. The other columns name the pieces."""
+    definition = read_definition(tokenizer_path)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(definition)
+        for batch in batches:
+            ids, bears_loss, bounds = _encode(batch, encoder, end_id)
+            whole = starmap(Piece.of, enumerate(np.split(bears_loss, bounds[1:-1])))
+            sequences = list(arrange(whole, limits, max_padding, effort.pool_size))
+            yield _laid_out(sequences, ids, bounds, batch.drop_columns(_TURN_COLUMNS))
+
+    piece = f"STRUCT<{examples.drop(*_TURN_COLUMNS).schema.toNullable().toDDL()}, {_PLACEMENT}>"
+    schema = f"n_tokens BIGINT, ids BINARY, loss_mask BINARY, pieces ARRAY<{piece}>"
+    sequences = map_batches(examples, pack, schema, effort.batch_bytes)
+    return sequences.selectExpr("monotonically_increasing_id() AS sequence_id", "*")
+
+
 def pack_examples(
     docs: DataFrame,
     tokenizer_path: str,
@@ -168,6 +215,7 @@ def pack_examples(
     limits: Limits = Limits(),
     prompt: str | None = None,
     max_padding: int | None = None,
+    effort: Effort = Effort(),
 ) -> DataFrame:
     """Encode the examples and pack them where they lie, without a shuffle.
 
@@ -176,18 +224,48 @@ def pack_examples(
     to fill a longer gap than that into which no whole piece fits.
 
     Returns one row per sequence: a unique ``sequence_id``, ``n_tokens``, the unpadded ``ids`` as
-    little-endian unsigned 32-bit integers, and its ``pieces`` with ``doc_id``, ``start`` in the
-    example, ``length``, ``n_loss`` (its last ids), ``doc_tokens`` and ``offset`` in the sequence.
+    little-endian unsigned 32-bit integers, a ``loss_mask`` of one byte each, and its ``pieces``
+    with ``doc_id``, ``start`` in the example, ``length``, ``n_loss``, ``doc_tokens`` and ``offset``
+    in the sequence.
 
     Every row is an example, also a repeated one and one without an id. A null or empty text is
-    just ``end_id``, and a null prompt is empty. An empty table gives no sequences.
+    just ``end_id``, a null prompt is empty, and a very long text fills many sequences. An empty
+    table gives none. Further columns are ignored, whatever their names.
     """
-    definition = read_definition(tokenizer_path)
+    turn = {
+        "doc_id": "bigint(doc_id)",
+        "prompts": f"array({valid_text(prompt)})" if prompt else "array('')",
+        "texts": f"array({valid_text('text')})",
+        "is_learned": "array(true)",
+    }
+    return _pack(project(docs, [], turn), tokenizer_path, end_id, limits, max_padding, effort)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition)
-        return (_pack_batch(batch, encoder, end_id, limits, max_padding) for batch in batches)
 
-    examples = texts_of(docs, prompt=valid_text(prompt) if prompt else "''")
-    sequences = map_batches(examples, pack, _SEQUENCES, _BATCH_BYTES)
-    return sequences.selectExpr("monotonically_increasing_id() AS sequence_id", "*")
+def pack_conversations(
+    conversations: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    limits: Limits = Limits(),
+    learned_roles: Collection[str] = ("assistant",),
+    part_turns: int = PART_TURNS,
+    effort: Effort = Effort(),
+) -> DataFrame:
+    """Like :func:`pack_examples`, for rows of ``conv_id``, ``turn``, ``role`` and ``text``.
+
+    An example is a whole conversation. Each turn is a line ``role:``, its text and ``end_id``, and
+    the last two bear loss in the ``learned_roles``. Pieces name their ``conv_id`` and ``part``: a
+    conversation of over ``part_turns`` turns, or of several megabytes, is several examples.
+
+    Turns go by ``turn``, nulls first, and on ties by role and text. Repeated rows all count, a null
+    role or text is one space, and rows without a ``conv_id`` are one conversation. An empty table
+    gives no sequences. Further columns are ignored, whatever their names.
+    """
+    short, long = split_by_size(conversations, part_turns)
+    turns = {
+        "prompts": r"transform(turns.role, role -> role || ':\n')",
+        "texts": "turns.text",
+        "is_learned": f"transform(turns.role, role -> role IN ({literals(learned_roles)}))",
+    }
+    parts = gathered(short if long is None else short.union(long))
+    examples = project(parts, ["conv_id", "part"], turns)
+    return _pack(examples, tokenizer_path, end_id, limits, None, effort)

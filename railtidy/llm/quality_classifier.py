@@ -12,21 +12,21 @@ from __future__ import annotations
 import math
 import string
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from railtidy.functions.sql import literal, quoted, sum_of
 from railtidy.llm.corpus import (
-    bounded_sample,
     fingerprint,
+    has_both_classes,
     join_rows,
-    labels_of,
     lookup,
     map_batches,
+    sampled_labels,
     texts_of,
 )
 from railtidy.llm.logistic import fit_logistic
@@ -63,6 +63,8 @@ _LEAST_SHARE = 0.01
 # The strength of a prior, in documents, where sites do not differ at all.
 _MAX_STRENGTH = 1e6
 
+_VERDICT = ("kept", "score", "text_score", "prior")
+
 
 def _features(text: bytes, compressor: zstandard.ZstdCompressor) -> list[float]:
     """The values of ``FEATURES``. Roots and logarithms spread out the small shares."""
@@ -102,14 +104,22 @@ def _centre_and_spread(inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return inputs.mean(axis=0), np.maximum(inputs.std(axis=0), 0.01)
 
 
-def _fit_classifier(examples: pa.Table) -> str:
+def _described(texts: DataFrame) -> DataFrame:
+    """The same rows with the ``FEATURES`` in place of the text."""
+    schema = [texts.drop("text").schema.toDDL(), *(f"{name} FLOAT" for name in FEATURES)]
+    return map_batches(texts, _describe, ", ".join(schema))
+
+
+def _fit_classifier(labelled: DataFrame, max_examples: int) -> str:
     """The log-odds that a text is good, as an expression over its features.
 
     One more input is the distance from the typical good text, which also exposes the kinds of junk
     that the examples happen to lack.
     """
+    narrow = labelled.select("doc_id", *FEATURES, "label")
+    examples = narrow.orderBy(*narrow.columns).limit(max_examples).toArrow()
     labels = examples["label"].to_numpy()
-    if len(set(labels)) < 2:
+    if not has_both_classes(labels, "quality"):
         return literal(math.log((labels.sum() + 1) / ((1 - labels).sum() + 1)))
     inputs = np.column_stack([examples[name].to_numpy() for name in FEATURES]).astype(float)
     usual, leeway = _centre_and_spread(inputs[labels == 1])
@@ -173,25 +183,48 @@ def add_site_priors(judged: DataFrame) -> DataFrame:
     return assign(placed, {"score": score}).drop("good", "n")
 
 
-def _classify(
-    docs: DataFrame, labels: DataFrame, host: str, path: str, threshold: float, max_examples: int
-) -> DataFrame:
+def _placed_features(docs: DataFrame, host: str, path: str) -> DataFrame:
     texts = texts_of(
         docs,
         fingerprint=fingerprint("text", host, path),
         host=f"string({quoted(host)})",
         path=f"coalesce(string({quoted(path)}), '')",
     )
-    columns = ["doc_id BIGINT, fingerprint BIGINT, host STRING, path STRING"]
-    schema = ", ".join([*columns, *(f"{name} FLOAT" for name in FEATURES)])
-    described = stage(map_batches(texts, _describe, schema), "quality-features")
-    chosen = F.broadcast(bounded_sample(labels_of(labels, "quality"), max_examples))
-    examples = described.select("doc_id", *FEATURES).join(chosen, "doc_id")
-    log_odds = _fit_classifier(examples.orderBy(*examples.columns).limit(max_examples).toArrow())
+    return stage(_described(texts), "quality-features")
+
+
+def _judge(described: DataFrame, log_odds: str, threshold: float) -> DataFrame:
     scored = add_site_priors(assign(described, {"log_odds": log_odds}).drop(*FEATURES))
     return assign(scored, {"kept": f"round(score, 9) >= {literal(threshold)}"})
 
 
+def _classify(
+    docs: DataFrame, labels: DataFrame, host: str, path: str, threshold: float, max_examples: int
+) -> DataFrame:
+    described = _placed_features(docs, host, path)
+    labelled = described.join(sampled_labels(described, labels, "quality", max_examples), "doc_id")
+    return _judge(described, _fit_classifier(labelled, max_examples), threshold)
+
+
+class QualityModel(NamedTuple):
+    """A text classifier from one corpus, for judging another that has no labels."""
+
+    log_odds: str
+
+    @classmethod
+    def fit(
+        cls, docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
+    ) -> QualityModel:
+        """Learn what :func:`classify_quality` would learn."""
+        chosen = sampled_labels(docs, labels, "quality", max_examples)
+        return cls(_fit_classifier(_described(texts_of(docs).join(chosen, "doc_id")), max_examples))
+
+    def classify(self, docs: DataFrame, host: str, path: str, threshold: float = 0.5) -> DataFrame:
+        """:func:`classify_quality` with ``host`` and ``path``. Priors come from these documents."""
+        judged = _judge(_placed_features(docs, host, path), self.log_odds, threshold)
+        return judged.select("doc_id", "host", "path", *_VERDICT)
+
+
 def classify_quality(
     docs: DataFrame,
     labels: DataFrame,
@@ -203,16 +236,17 @@ def classify_quality(
     """``doc_id``, ``kept``, ``score``, and the ``text_score`` and site ``prior`` that it combines.
 
     ``host`` and ``path`` name the columns that place a document. The classifier learns from at most
-    ``max_examples`` rows of ``labels`` (``doc_id``, ``quality`` 0 or 1); the site statistics cover
-    all documents. A document is kept if its score, the chance of being good, reaches ``threshold``.
+    ``max_examples`` of the documents in ``labels`` (``doc_id``, ``quality`` 0 or 1), and the site
+    statistics cover all. A document is kept if its chance of being good reaches ``threshold``.
 
     There is one row per input row, also for repeated rows and null ids, and none for an empty
     table. A null text is judged as an empty one. Without a host a document gets the prior of the
-    corpus, and a null path is the host's root. If the labels lack a class, all texts get the
-    smoothed share of good labels, which is 0.5 without any label.
+    corpus, and a null path is the host's root. If the labels lack a class, that is logged, and all
+    texts get the smoothed share of good labels, which is 0.5 without any label. Texts of any length
+    are judged whole, and further columns are ignored whatever their names.
     """
     judged = _classify(docs, labels, host, path, threshold, max_examples)
-    return judged.select("doc_id", "kept", "score", "text_score", "prior")
+    return judged.select("doc_id", *_VERDICT)
 
 
 def drop_low_quality(

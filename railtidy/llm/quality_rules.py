@@ -170,7 +170,8 @@ def apply_quality_rules(
 
     There is one row per input row, also for repeated rows and null ids, and none for an empty
     table. A null or empty text has no words and fails the base. Null is a stratum of its own, and
-    a measure that equals its cutoff passes.
+    a measure that equals its cutoff passes. Texts of any length are measured whole, and further
+    columns are ignored whatever their names.
     """
     if not (0 < max_false_rejection < 1 and 0.5 <= confidence < 1):
         raise ValueError("max_false_rejection must lie in (0, 1) and confidence in [0.5, 1)")

@@ -14,20 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railtidy.llm.decontamination import contamination_report
 from railtidy.llm.jaccard_join import JaccardJoin
-from railtidy.llm.packing import Limits, pack_examples
+from railtidy.llm.packing import Limits, pack_conversations, pack_examples
 from railtidy.llm.page_differencing import extract_main_text
-from railtidy.llm.quality_classifier import classify_quality
+from railtidy.llm.quality_classifier import QualityModel, classify_quality
 from railtidy.llm.quality_rules import apply_quality_rules
 from railtidy.llm.repeated_passages import remove_repeated_passages
 from railtidy.llm.secrets import find_secrets
+from railtidy.llm.sequence_files import write_sequences
 from railtidy.llm.suffix_tree_model import score_with_suffix_tree
 from railtidy.llm.token_files import read_token_files, write_token_files
 from railtidy.llm.toxicity import fit_toxicity, score_toxicity
+from railtidy.llm.urls import host_of, section_of
 from railtidy.sources.filesystem import Location
-from railtidy.sources.scratch import new_folder
+from railtidy.sources.scratch import new_folder, output_folder
 from railtidy.sources.tables import read_table
 
 SECRET_VOCABULARY = "byte_bpe_50k.tiktoken"
+PACKING_VOCABULARY = "byte_bpe_50k.json"
+CHAT_LIMITS = Limits(tokens=4096, segments=6, loss_tokens=3200)
 
 # Documents have no address. Their source stands for the host and its languages for the paths.
 SITE_COLUMNS = {"host": "source", "path": "lang"}
@@ -66,6 +70,19 @@ def site_aware_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_quality(docs, labels, **SITE_COLUMNS)
 
 
+def page_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's chance of being good, from its main text and the host and folder of its address.
+
+    Pages have no labels, so the classifier learns from the documents.
+    """
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    articles = extract_main_text(read_table(spark, data_dir, "pages")).selectExpr(
+        "page_id AS doc_id", "text", f"{host_of('url')} AS host", f"{section_of('url')} AS path"
+    )
+    judged = QualityModel.fit(docs, labels).classify(articles, "host", "path")
+    return judged.withColumnRenamed("doc_id", "page_id")
+
+
 def toxic_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being toxic. A quarter of the labels is held out for evaluation."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
@@ -116,11 +133,14 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return contamination_report(docs, benchmark)
 
 
-def packed_pieces(docs: DataFrame) -> DataFrame:
-    """Pack documents into sequences of 1,024 tokens, and list each piece's place and checksum."""
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """Sequences of 1,024 tokens for pretraining, in which documents are cut to leave no gaps."""
     limits = Limits(tokens=1024, segments=128, loss_tokens=1024)
-    vocabulary = vocabulary_path("byte_bpe_50k.json")
-    sequences = pack_examples(docs, vocabulary, end_id=0, limits=limits, max_padding=8)
+    return pack_examples(docs, vocabulary_path(PACKING_VOCABULARY), 0, limits, max_padding=8)
+
+
+def listed_pieces(sequences: DataFrame) -> DataFrame:
+    """The place and checksum of each piece of a document."""
     return sequences.selectExpr("sequence_id", "ids", "inline(pieces)").selectExpr(
         "doc_id",
         "start",
@@ -133,8 +153,28 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`packed_pieces` of all documents."""
-    return packed_pieces(read_table(spark, data_dir, "documents"))
+    """Pack all documents, and list each piece's place and checksum."""
+    return listed_pieces(pack_documents(read_table(spark, data_dir, "documents")))
+
+
+def conversation_packing(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Pack the conversations for instruction tuning into ``<output_dir>/sequences``.
+
+    Only the assistant's turns bear loss. Returns what each stored sequence uses of each limit.
+    """
+    conversations = read_table(spark, data_dir, "conversations")
+    packed = pack_conversations(conversations, vocabulary_path(PACKING_VOCABULARY), 0, CHAT_LIMITS)
+    stored = write_sequences(packed, f"{output_folder(spark, output_dir, 'chat')}/sequences")
+    return stored.selectExpr(
+        "sequence_id",
+        "n_tokens",
+        "bigint(size(pieces)) AS n_segments",
+        "aggregate(pieces.n_loss, 0L, (total, n) -> total + n) AS n_loss",
+        "crc32(ids) AS ids_crc32",
+        "array_join(pieces.conv_id, ',') AS conv_ids",
+    )
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -187,7 +187,8 @@ def find_secrets(
     different kinds may overlap. ``vocabulary_path`` names a tiktoken rank file.
 
     There is one row per input row, also for repeated rows and null ids, and none for an empty
-    table. Texts of any length are scanned whole; a null or empty one has no spans.
+    table. Texts of any length are scanned whole; a null or empty one has no spans. Further columns
+    are ignored, whatever their names.
     """
     spans = _scanned(docs, vocabulary_path, test, lambda _, found: found, _SPANS)
     return docs.select(

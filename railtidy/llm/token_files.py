@@ -122,7 +122,8 @@ def write_token_files(
 
     Every row is stored, repeated ones too. A null or empty text is just ``end_id``. Rows without
     an id come first, and rows with the same id are ordered by a hash of their text. An empty table
-    gives an empty manifest.
+    gives an empty manifest. A text of any length is encoded whole, into one file, and further
+    columns are ignored whatever their names.
     """
     definition = read_definition(tokenizer_path)
     target = Location(docs.sparkSession, folder)

@@ -132,7 +132,7 @@ def test_a_repair_by_hand(spark):
         ("D", 3, "blank", 5),
         ("R", 3, "truncated", 6),
     ]
-    assert rows_of(repair.turns().orderBy("place").select("role", "text"))[2:] == [
+    assert rows_of(repair.turns().orderBy("turn").select("role", "text"))[2:] == [
         ("assistant", ""),
         ("user", "Good day."),
         ("assistant", "And the"),

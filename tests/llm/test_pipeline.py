@@ -1,12 +1,16 @@
 from __future__ import annotations
 
+from collections import Counter
+
 import corpus_pipeline
+from railtidy.llm.sequence_files import training_batches
 from railtidy.sources.scratch import stage
 from tests.llm.samples import ODD_ROWS, documents, edited
+from tests.llm.test_tokens import BYTES, plain_ids
 from tests.support import read_rows, write_rows
 
 
-def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, tiny_tables):
+def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, tiny_tables, tmp_path):
     stored = read_rows(tiny_tables, "documents").drop_columns("n_chars").to_pylist()
     labels = read_rows(tiny_tables, "labels").to_pylist()
     quality = {row["doc_id"]: row["quality"] for row in labels}
@@ -42,8 +46,12 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, tiny_tables):
     assert [row.doc_id for row in survivors[-1] if row.text == copied] == [1001]
     (redacted,) = (row for row in survivors[-1] if row.doc_id == 1004)
     assert redacted.text.endswith(" password=[REDACTED]") and redacted.n_chars == len(redacted.text)
-    beginnings = corpus_pipeline.pack(spark, docs, tiny_tables).where("start = 0")
+    beginnings = corpus_pipeline.pack(spark, docs, tiny_tables, str(tmp_path)).where("start = 0")
     assert beginnings.count() == len(survivors[-1])
+    batches = training_batches(str(tmp_path / "sequences"), 1024, pad_id=0)
+    delivered = Counter(n for batch in batches for n in batch["input_ids"][batch["loss_mask"]])
+    expected = (n for row in survivors[-1] for n in [*plain_ids(BYTES, row.text), 0])
+    assert delivered == Counter(expected)
 
 
 def test_later_stages_keep_odd_rows(spark, tiny_tables, no_broadcast):

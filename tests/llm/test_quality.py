@@ -1,15 +1,25 @@
 from __future__ import annotations
 
 import math
+import random
 import re
-from collections import Counter
+import string
+from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import product
+from urllib.parse import urlsplit
 
 import pytest
 
 from railtidy.llm import queries
 from railtidy.llm.quality_classifier import add_site_priors, classify_quality
-from railtidy.llm.quality_rules import apply_quality_rules, binomial_tail, certify_slack
+from railtidy.llm.quality_rules import (
+    apply_quality_rules,
+    binomial_tail,
+    certify_slack,
+    measure_texts,
+    propose_cutoffs,
+)
 from railtidy.sources.tables import read_table
 from tests.llm.samples import ODD_ROWS, documents, labels, prose, spaced_words
 from tests.support import assert_same_rows, frame, read_rows, rows_of
@@ -51,7 +61,7 @@ def test_sparse_sites_are_shrunk_and_large_ones_tip_a_doubtful_text(spark):
     assert all((row.score > 0.5) == (row.log_odds > 0) for row in scored if row.log_odds)
 
 
-def test_classifier_on_odd_rows_and_without_labels(spark):
+def test_classifier_on_odd_rows_and_without_labels(spark, caplog):
     good = [(n, prose(n, 20 + 9 * n), "en", f"site{n % 3}") for n in range(30)]
     bad = [(n, "", None, "site0") for n in range(30, 40)]
     docs = documents(spark, [*good, *bad, *ODD_ROWS])
@@ -64,6 +74,78 @@ def test_classifier_on_odd_rows_and_without_labels(spark):
     assert verdicts[900, False] == verdicts[901, False] == verdicts[None, False] == 1
     unlabelled = classify_quality(docs, known.limit(0), "source", "lang")
     assert set(rows_of(unlabelled.select("kept", "text_score"))) == {(True, 0.5)}
+    assert "lack quality labels" in caplog.text
+    assert classify_quality(documents(spark, []), known, "source", "lang").collect() == []
+    absent = labels(spark, "quality", [(-n, n % 2) for n in range(1, 3000)])
+    among_many = classify_quality(docs, known.union(absent), "source", "lang", max_examples=40)
+    assert_same_rows(among_many, judged)
+
+
+def plain_strength(families):
+    """The method of moments, on the (documents, good ones) of each parent's groups."""
+    excess = possible = 0
+    for groups in families:
+        total, good_total = map(sum, zip(*groups))
+        for n, good in groups:
+            noise = good_total / total * (1 - good_total / total) * (1 - n / total)
+            excess += n * (good / n - good_total / total) ** 2 - noise
+            possible += (n - 1) * noise
+    return min(max(possible / excess - 1, 1), 1e6) if possible and excess > 0 else 1e6
+
+
+def plain_posteriors(rows):
+    """The prior and score of each (host, path, text score), from the other rows one by one."""
+
+    def odds(chance):
+        return min(max(chance, 0.01), 0.99) / (1 - min(max(chance, 0.01), 0.99))
+
+    def shrunk(scores, parent, strength):
+        return (sum(scores) + strength * parent) / (len(scores) + strength)
+
+    sites, overall = defaultdict(lambda: defaultdict(list)), sum(r[2] for r in rows) / len(rows)
+    for host, path, score in filter(lambda row: row[0], rows):
+        sites[host][path].append(score)
+    by_host = [[(len(own), sum(own)) for own in paths.values()] for paths in sites.values()]
+    host_strength = plain_strength([[tuple(map(sum, zip(*paths))) for paths in by_host]])
+    path_strength = plain_strength(by_host)
+    for at, (host, path, score) in enumerate(rows):
+        others = [row for row in rows[:at] + rows[at + 1 :] if row[0] == host]
+        prior = shrunk([s for _, p, s in others if p != path], overall, host_strength)
+        prior = shrunk([s for _, p, s in others if p == path], prior, path_strength)
+        yield prior, score * odds(prior) / (score * odds(prior) + (1 - score) * odds(overall))
+
+
+def assert_plain_posteriors(scored):
+    expected = plain_posteriors([(row.host, row.path, row.text_score) for row in scored])
+    assert [(row.prior, row.score) for row in scored] == list(map(pytest.approx, expected))
+
+
+def test_posteriors_equal_those_of_a_plain_hierarchy(spark):
+    pick = random.Random(2)
+    places = [(pick.randrange(7), pick.randrange(4)) for _ in range(400)] + [(9, 0)]
+    rows = [(f"h{host}", f"/{path}", pick.gauss(2 * host - 4 * path, 6)) for host, path in places]
+    judged = frame(spark, "host STRING, path STRING, log_odds DOUBLE", rows)
+    scored = add_site_priors(judged).collect()
+    assert_plain_posteriors(scored)
+    assert sum((row.score > 0.5) != (row.log_odds > 0) for row in scored) > 10
+
+
+def test_pages_are_judged_within_the_host_and_folder_of_their_address(spark, tables):
+    urls = {row["page_id"]: urlsplit(row["url"]) for row in read_rows(tables, "pages").to_pylist()}
+    scored = queries.page_quality(spark, tables).collect()
+    assert_same_rows(
+        [row[:3] for row in scored],
+        [(page_id, url.hostname, f"/{url.path.split('/')[1]}") for page_id, url in urls.items()],
+    )
+    assert_plain_posteriors(scored)
+    assert 0.7 * len(scored) < sum(row.kept for row in scored) < len(scored)
+
+
+def test_the_document_query_agrees_with_the_labels(spark, tiny_tables):
+    kept = dict(rows_of(queries.site_aware_quality(spark, tiny_tables).select("doc_id", "kept")))
+    known = read_rows(tiny_tables, "labels").to_pylist()
+    assert len(kept) == len(read_rows(tiny_tables, "documents"))
+    assert sum(kept[row["doc_id"]] != row["quality"] for row in known) <= 2
 
 
 def base_counts(text):
@@ -112,6 +194,68 @@ def exact_tail(k, n, rate=Fraction(1, 20)):
     return float(sum(math.comb(n, i) * rate**i * (1 - rate) ** (n - i) for i in range(k + 1)))
 
 
+def plain_measures(text):
+    n_words, chars, n_symbols, n_dup_lines, *_ = base_counts(text)
+    return {
+        "symbols": n_symbols / chars,
+        "capitals": sum(map(str.isupper, text)) / chars,
+        "punctuation": sum(char in string.punctuation for char in text) / chars,
+        "word_length": chars / n_words,
+        "duplicate_lines": n_dup_lines / sum(bool(spaced_words(line)) for line in text.split("\n")),
+    }
+
+
+def plain_cutoffs(examples):
+    """Try a cutoff in every gap between the grid steps that the (measures, label) occupy."""
+    for rule in examples[0][0]:
+        steps = [(math.ceil(8 * math.log2(m[rule])), label) for m, label in examples if m[rule]]
+        gain, middle = 0, 0
+        for least in {step for step, _ in steps}:
+            below = max((step for step, _ in steps if step < least), default=least - 1)
+            gained = sum(-20 if label else 1 for step, label in steps if step >= least)
+            gain, middle = max((gain, middle), (gained, (least - 1 + below) / 2))
+        if gain > 0:
+            yield rule, 2 ** (middle / 8)
+
+
+def test_cutoffs_and_verdicts_equal_a_plain_version(spark, tables):
+    known = read_table(spark, tables, "labels")
+    known = known.selectExpr("doc_id", "quality AS label", "pmod(xxhash64(doc_id), 3) = 0 AS tunes")
+    docs = {d["doc_id"]: d for d in read_rows(tables, "documents").to_pylist()}
+    texts = {doc_id: doc["text"] for doc_id, doc in docs.items()}
+    passing = {n: plain_measures(text) for n, text in texts.items() if not base_counts(text)[-1]}
+    labelled = [row for row in rows_of(known) if row[0] in passing]
+    cutoffs = dict(plain_cutoffs([(passing[n], label) for n, label, tunes in labelled if tunes]))
+    measured = measure_texts(read_table(spark, tables, "documents"), "lang").join(known, "doc_id")
+    assert propose_cutoffs(measured.where("tunes AND NOT base_failed"), 20) == cutoffs
+
+    def passes(doc_id, slack):
+        return all(passing[doc_id][rule] <= cutoffs[rule] * 2 ** (slack / 8) for rule in cutoffs)
+
+    holdouts, slacks = defaultdict(list), defaultdict(lambda: math.inf)
+    for doc_id in (doc_id for doc_id, label, tunes in labelled if label and not tunes):
+        holdouts[docs[doc_id]["lang"]].append(doc_id)
+    for (lang, good), slack in product(holdouts.items(), range(48, -1, -1)):
+        if exact_tail(sum(not passes(n, slack) for n in good), len(good)) <= 0.05 / len(holdouts):
+            slacks[lang] = slack
+    kept = {doc_id for doc_id in passing if passes(doc_id, slacks[docs[doc_id]["lang"]])}
+    judged = queries.risk_controlled_rules(spark, tables)
+    assert {row.doc_id for row in judged.collect() if row.kept} == kept < passing.keys()
+
+
+def test_a_measure_that_equals_its_cutoff_passes(spark):
+    def with_capitals(count):
+        letters = "".join(random.Random(1).choices(string.ascii_lowercase, k=64))
+        return " ".join(re.findall("....", letters[:count].upper() + letters[count:]))
+
+    # The grid steps of 8 and 33 in 64 are -24 and -7, which puts the cutoff at -16, a quarter.
+    rows = [(n, with_capitals(8 if n % 6 else 33)) for n in range(240)]
+    known = labels(spark, "quality", [(n, int(n % 6 > 0)) for n in range(240)])
+    docs = documents(spark, [*rows, (-16, with_capitals(16)), (-17, with_capitals(17))])
+    judged = apply_quality_rules(docs, known, "lang").where("doc_id < 0")
+    assert_same_rows(judged.select("doc_id", "kept"), [(-16, True), (-17, False)])
+
+
 def test_binomial_tails_are_exact(spark):
     cases = [(0, 1), (0, 59), (1, 100), (7, 200), (140, 3000), (20, 20)]
     tails = frame(spark, "k BIGINT, n BIGINT", cases).selectExpr(binomial_tail("k", "n", 0.05))

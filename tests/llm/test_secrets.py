@@ -7,6 +7,7 @@ import re
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import pytest
+from tokenizers import Tokenizer
 
 from railtidy.llm import queries
 from railtidy.llm.secrets import RandomnessTest, Scanner, find_secrets, redact_secrets
@@ -59,6 +60,27 @@ def test_random_strings_are_exposed_by_their_token_count(scanner):
     assert not any(map(lenient.scan, keys))
 
 
+def test_random_spans_equal_those_counted_with_another_tokenizer(scanner):
+    tokenizer = Tokenizer.from_file(queries.vocabulary_path("byte_bpe_50k.json"))
+
+    def n_tokens(text):
+        return len(tokenizer.encode(text, add_special_tokens=False))
+
+    def is_random(run):
+        parts = re.findall("[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+", run)
+        reads_as_words = len(run) + 1 >= 2.5 * n_tokens(f" {' '.join(parts).lower()}")
+        return len(run) >= 20 and not reads_as_words and len(run) < 2 * n_tokens(run)
+
+    chance, verdicts = random.Random(4), set()
+    for n_words in range(400):
+        fragments = [*"qXz7Rk2J", " ", *["train", "Station", "number"] * (n_words % 4)]
+        text = "".join(chance.choices(fragments, k=80))
+        runs = {run.span(): is_random(run[0]) for run in re.finditer(r"\S+", text)}
+        assert scanner.scan(text) == [("random", *span) for span in runs if runs[span]]
+        verdicts |= {runs[start, end] for start, end in runs if end - start >= 20}
+    assert verdicts == {True, False}
+
+
 @pytest.mark.parametrize("prefix", ["", "sk_live_"])
 @pytest.mark.parametrize(
     "alphabet",
@@ -114,11 +136,13 @@ def test_odd_rows_and_redaction(spark):
     assert find_secrets(documents(spark, []), VOCABULARY).collect() == []
 
 
-def test_query(spark, tables):
+def test_query(spark, tables, scanner):
     expected = []
     for doc in read_rows(tables, "documents").to_pylist():
         spans = patterned_spans(doc["text"])
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
-        expected.append((doc["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest()))
-    assert_same_rows(queries.secret_scan(spark, tables).drop("spans"), expected)
+        digest = hashlib.sha256(listed.encode()).hexdigest()
+        every_span = ",".join("{}:{}:{}".format(*span) for span in scanner.scan(doc["text"]))
+        expected.append((doc["doc_id"], *counts, digest, every_span))
+    assert_same_rows(queries.secret_scan(spark, tables), expected)

@@ -7,6 +7,7 @@ import json
 import random
 import zlib
 from collections import defaultdict
+from dataclasses import astuple
 from functools import cache
 from itertools import accumulate
 
@@ -20,11 +21,12 @@ from tokenizers import Tokenizer
 
 from railtidy.llm import queries
 from railtidy.llm.elias_fano import EliasFano
-from railtidy.llm.packing import Limits, Piece, arrange, pack_examples
+from railtidy.llm.packing import Limits, Piece, arrange, pack_conversations, pack_examples
+from railtidy.llm.sequence_files import training_batches
 from railtidy.llm.token_files import read_token_files, write_token_files
 from railtidy.llm.tokenizing import Encoder, read_definition
 from tests.llm.samples import ODD_ROWS, documents, prose
-from tests.support import assert_same_rows, read_rows
+from tests.support import assert_same_rows, frame, read_rows
 
 BYTES, WORDS = map(queries.vocabulary_path, ("byte_bpe_50k.json", "word_bpe_49k.json"))
 
@@ -125,6 +127,14 @@ def test_token_files_round_trip(spark, tmp_path, end_id):
     )
 
 
+def test_rows_with_one_id_are_stored_in_one_order_however_they_arrive(spark, tmp_path):
+    rows, orders = [(7, prose(n, 3)) for n in range(6)], []
+    for step in (1, -1):
+        write_token_files(documents(spark, rows[::step]), WORDS, f"{tmp_path}/{step}", 1)
+        orders.append(read_token_files(spark, f"{tmp_path}/{step}").orderBy("start").collect())
+    assert orders[0] == orders[1] and len(orders[0]) == len(rows)
+
+
 def test_no_documents_give_no_files_and_a_corpus_is_not_overwritten(spark, tmp_path):
     write_token_files(documents(spark, []), WORDS, str(tmp_path), 1)
     assert read_token_files(spark, str(tmp_path)).collect() == []
@@ -141,41 +151,114 @@ def test_token_query(spark, tiny_tables):
     assert_same_rows(queries.token_files(spark, tiny_tables), expected)
 
 
+def examples_of(masks):
+    return [Piece.of(n, np.array(mask, bool)) for n, mask in enumerate(masks)]
+
+
+MASKS = st.lists(st.lists(st.booleans(), min_size=1, max_size=60), max_size=30)
+
+
 @settings(deadline=None)
 @given(
-    st.lists(st.tuples(st.integers(0, 30), st.integers(1, 30)), max_size=30),
+    MASKS,
     st.builds(Limits, st.integers(1, 40), st.integers(1, 5), st.integers(1, 40)),
     st.none() | st.integers(0, 3),
 )
-def test_every_id_is_placed_once_within_all_limits(sizes, limits, max_padding):
-    examples = [Piece(n, 0, prompt + loss, loss) for n, (prompt, loss) in enumerate(sizes)]
-    sequences = list(arrange(examples, limits, max_padding))
+def test_every_id_is_placed_once_within_all_limits(masks, limits, max_padding):
+    examples = examples_of(masks)
+    sequences = list(arrange(examples, limits, max_padding, pool_size=20))
     for sequence in sequences:
         assert 0 < len(sequence) <= limits.segments
         assert sum(piece.length for piece in sequence) <= limits.tokens
         assert sum(piece.n_loss for piece in sequence) <= limits.loss_tokens
 
     def ids_of(pieces):
-        return sorted(
-            (p.example, p.start + n, n >= p.length - p.n_loss)
-            for p in pieces
-            for n in range(p.length)
-        )
+        assert all((p.length, p.n_loss) == (len(p.bears_loss), sum(p.bears_loss)) for p in pieces)
+        return sorted((p.example, *id_) for p in pieces for id_ in enumerate(p.bears_loss, p.start))
 
     placed = sum(sequences, [])
     assert ids_of(placed) == ids_of(examples)
     if max_padding is None:
-        cut = set(examples) - set(placed)
+        cut = (examples[piece.example] for piece in placed if piece.start)
         assert all(e.length > limits.tokens or e.n_loss > limits.loss_tokens for e in cut)
 
 
+@settings(deadline=None)
+@given(MASKS, st.builds(Limits, st.integers(61, 90), st.integers(1, 9), st.integers(60, 90)))
+def test_each_piece_has_the_greatest_dot_product_of_those_that_fit(masks, limits):
+    waiting = {n: np.array([len(mask), 1, sum(mask)]) for n, mask in enumerate(masks)}
+    capacity = np.array([limits.tokens, limits.segments, limits.loss_tokens])
+    scarcity = sum(waiting.values()) / capacity
+    for sequence in arrange(examples_of(masks), limits):
+        room = capacity.copy()
+        for piece in sequence:
+            fitting = {n: demand / capacity for n, demand in waiting.items() if all(demand <= room)}
+            products = {n: sum(scarcity * share * room / capacity) for n, share in fitting.items()}
+            assert products[piece.example] == pytest.approx(max(products.values()))
+            equals = (n for n in fitting if all(fitting[n] == fitting[piece.example]))
+            assert piece.example == min(equals)
+            room -= waiting.pop(piece.example)
+        assert not any(all(demand <= room) for demand in waiting.values())
+
+
 def test_dot_products_pair_complementary_examples():
-    wordy = [Piece(n, 0, 70, 5) for n in range(4)]
-    lossy = [Piece(n, 0, 30, 30) for n in range(4, 8)]
-    sequences = list(arrange(wordy + lossy, Limits(tokens=100, segments=4, loss_tokens=35)))
+    wordy, lossy = [[False] * 65 + [True] * 5] * 4, [[True] * 30] * 4
+    sequences = arrange(examples_of(wordy + lossy), Limits(tokens=100, segments=4, loss_tokens=35))
     assert [sorted(piece.length for piece in sequence) for sequence in sequences] == [[30, 70]] * 4
 
 
+def chat_ids(turns):
+    """Each id of a conversation, with whether it bears loss."""
+    for role, text in turns:
+        yield from ((token, False) for token in plain_ids(BYTES, f"{role}:\n"))
+        yield from ((token, role == "assistant") for token in [*plain_ids(BYTES, text), 0])
+
+
+def test_only_the_assistant_bears_loss_in_odd_conversations(spark):
+    # The chat turns are made up for the test.
+    rows = [(1, n, ("user", "assistant")[n % 2], prose(n, 4 + 200 * (n == 3))) for n in range(6)]
+    rows += [(None, 1, "assistant", "Yes.")] * 2 + [(None, None, None, None), (2, 0, "system", "")]
+    turns = frame(spark, "conv_id BIGINT, turn BIGINT, role STRING, text STRING", rows[::-1])
+    turns = turns.selectExpr("*", "1 AS part", "2 AS texts", "3 AS ids")
+    parts = {(1, 0): rows[:3], (1, 1): rows[3:6], (2, 0): rows[9:]}
+    parts[None, 0] = [(" ", " "), *rows[6:8]]
+    found = defaultdict(dict)
+    for sequence in pack_conversations(turns, BYTES, 0, Limits(99, 2, 60), part_turns=3).collect():
+        ids = list(zip(np.frombuffer(sequence.ids, "<u4"), sequence.loss_mask))
+        for p in sequence.pieces:
+            found[p.conv_id, p.part].update(enumerate(ids[p.offset :][: p.length], p.start))
+    assert found == {
+        name: dict(enumerate(chat_ids(row[-2:] for row in own))) for name, own in parts.items()
+    }
+    assert pack_conversations(turns.limit(0), BYTES, 0).collect() == []
+
+
+def test_a_trainer_reads_the_conversations_and_every_limit_binds(spark, tables, tmp_path):
+    turns, limits = defaultdict(list), queries.CHAT_LIMITS
+    for row in read_rows(tables, "conversations").sort_by("turn").to_pylist():
+        turns[row["conv_id"]].append((row["role"], row["text"]))
+    examples = {conv_id: list(chat_ids(own)) for conv_id, own in turns.items()}
+    listed = queries.conversation_packing(spark, tables, str(tmp_path))
+
+    segments = []
+    for batch in training_batches(str(tmp_path / "sequences"), limits.tokens, 7, batch_size=5):
+        for ids, mask, segment, position in zip(*batch.values()):
+            assert set(ids[segment == 0]) <= {7} and not mask[segment == 0].any()
+            for own in (segment == n + 1 for n in range(segment.max())):
+                assert position[own].tolist() == list(range(own.sum()))
+                segments.append(list(zip(ids[own].tolist(), mask[own].tolist())))
+    assert sorted(segments) == sorted(examples.values())
+
+    # A limit binds where it alone keeps a waiting conversation out of a sequence.
+    binding = set()
+    for row in listed.orderBy("sequence_id").collect():
+        examples = {n: ids for n, ids in examples.items() if str(n) not in row.conv_ids.split(",")}
+        for ids in examples.values():
+            needed = np.add(row[1:4], (len(ids), 1, sum(loss for _, loss in ids)))
+            binding.add(tuple(np.flatnonzero(needed > astuple(limits))))
+    assert {(0,), (1,), (2,)} <= binding
+
+
 def test_packing_instructions_with_odd_rows(spark):
     # The prompts are made up, like the answers.
     docs = documents(spark, ODD_ROWS).selectExpr("*", "if(doc_id > 902, 'Do go on:', NULL) AS q")
