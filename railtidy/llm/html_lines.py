@@ -72,7 +72,7 @@ class _Reader(HTMLParser):
 
     def __init__(self, html: str) -> None:
         super().__init__()
-        self.texts, self.traits, self.spans = [], [], defaultdict(list)
+        self.title, self.texts, self.traits, self.spans = "", [], [], defaultdict(list)
         self._open, self._n_open = [_Element("", 0, "plain", 0, False)], Counter()
         self._slots, self._pieces, self._linked = {}, [], 0
         # Python refuses to read a number of thousands of digits.
@@ -148,6 +148,8 @@ class _Reader(HTMLParser):
             self._pieces.append(data)
             if self._n_open["a"]:
                 self._linked += sum(map(str.isalnum, data))
+        elif self._open[-1].tag == "title" and not self.title:
+            self.title = " ".join(data.split())
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Like a browser, take ``<![...>`` for a comment. Python may raise an error on it."""
@@ -163,9 +165,9 @@ def _depth(spans: list[range], n_lines: int) -> np.ndarray:
     return changes[:-1].cumsum()
 
 
-def _place(lines: np.ndarray, spans: dict[str, list[range]]) -> None:
+def _place(lines: np.ndarray, reader: _Reader) -> None:
     """Fill in the zones and rings."""
-    n_lines, weights = len(lines), lines["weight"]
+    n_lines, weights, spans = len(lines), lines["weight"], reader.spans
     is_marked = _depth(spans["furniture"], n_lines) > 0
 
     def unmarked(kind: str) -> list[range]:
@@ -186,14 +188,19 @@ def _place(lines: np.ndarray, spans: dict[str, list[range]]) -> None:
         return holds(span, mains if headline >= 0 else mains + articles[:1])
 
     is_marked |= _depth([span for span in spans["suspect"] if not is_wrapper(span)], n_lines) > 0
-    articles = unmarked("article")
-    articles = [span for span in articles if headline in span] or articles
+    articles, is_open = unmarked("article"), ~is_marked
+    # Without the headline or much of the text, an <article> is only a teaser for another.
+    is_main = 4 * weights[is_open & (_depth(articles, n_lines) > 0)].sum() >= weights[is_open].sum()
+    articles = [span for span in articles if headline in span] or (articles if is_main else [])
+    # A heading with which the title begins is the article's, even in a box named like a header.
+    for heading in spans["h1"] if headline < 0 or is_marked[headline] else ():
+        is_open[heading.start] |= reader.title.startswith(reader.texts[heading.start])
     in_scope = _depth(articles or mains or [range(n_lines)], n_lines) > 0
     if headline >= 0:
         in_scope[headline] |= nesting[headline] > 0
         around = _depth([s for some in spans.values() for s in some if headline in s], n_lines)
         lines["ring"] = np.minimum(around[headline] - around, np.iinfo(np.uint16).max)
-    lines["zone"][in_scope & ~is_marked] = ARTICLE if articles else UNDECLARED
+    lines["zone"][in_scope & is_open] = ARTICLE if articles else UNDECLARED
 
 
 def read_lines(html: str, use_markup: bool = True) -> tuple[list[str], np.ndarray]:
@@ -207,7 +214,7 @@ def read_lines(html: str, use_markup: bool = True) -> tuple[list[str], np.ndarra
     lines["hash"] = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, reader.texts)), "u8")
     if use_markup and reader.texts:
         lines["slot"], lines["weight"] = zip(*reader.traits)
-        _place(lines, reader.spans)
+        _place(lines, reader)
     else:
         lines["weight"], lines["zone"] = 1, UNDECLARED
     return reader.texts, lines

@@ -60,10 +60,12 @@ def test_the_alignment_is_a_longest_common_subsequence(ours, theirs):
         ("<form><div class=sidebar-layout><article>a</article></div></form>", ["a"]),
         ("<main><h1>a</h1><article>b</article><div id=comments><article>x</main>", ["a", "b"]),
         ("<div class='tag-social'><section id=related-work>a</section><p role=alert>x", ["a"]),
+        ("<title>a | Site</title><header><h1>a</h1>x</header><p>b", ["a", "b"]),
+        ("<h1>a</h1><p>The story</p><article>b</article>", ["a", "The story", "b"]),
         ("<pre><span class=comment># a</span></pre><![odd]>b", ["# a", "b"]),
         (f"&#{'9' * 5000};{'<div>' * 5000}a", ["\N{REPLACEMENT CHARACTER}", "a"]),
     ],
-    ids=range(11),
+    ids=range(13),
 )
 def test_what_markup_alone_leaves(page, lines):
     texts, traits = read_lines(page)
