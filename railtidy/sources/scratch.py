@@ -66,6 +66,19 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, usual)
 
 
+def checkpoint_and_release(df: DataFrame) -> DataFrame:
+    """Checkpoint a frame that is not used again, and have Spark drop the shuffles that made it.
+
+    Spark would otherwise keep them until the driver happens to collect its garbage.
+    """
+    kept = checkpoint(df)
+    rows = df._jdf.queryExecution().toRdd()
+    # Spark follows only the dependencies that it has already worked out.
+    rows.getNumPartitions()
+    rows.cleanShuffleDependencies(True)
+    return kept
+
+
 def store(df: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write a frame as the Parquet table at ``path`` and return the stored rows."""
     df.write.parquet(path, mode="overwrite", compression=compression)
