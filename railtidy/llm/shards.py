@@ -3,7 +3,7 @@
 Exploding the texts into one row per key, aggregating and joining back would shuffle many times the
 corpus, and gather all occurrences of a common key in one task. Here the documents are cut into
 shards of bounded size instead. A shard sends each of its distinct keys once, packed and compressed,
-to the bucket that owns the key, and gets one number per key back. A key therefore costs its bucket
+to the bucket that owns the key, and gets one value per key back. A key therefore costs its bucket
 one record per shard, however often it occurs.
 
 There are as many buckets as shards. Among very many, a parcel would hold only a few keys, so the
@@ -14,18 +14,18 @@ Relays merge what they pool, so that is also about the most records one key cost
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, GroupedData
 
-from railtidy.llm.arrays import bounds_of, run_starts
+from railtidy.llm.arrays import run_starts
 from railtidy.llm.corpus import map_batches
-from railtidy.operators.frames import union_all
-from railtidy.sources.scratch import checkpoint
+from railtidy.llm.parcels import pack, unpack
+from railtidy.operators.frames import assign, union_all
+from railtidy.sources.scratch import checkpoint, checkpoint_and_release
 
 # A task needs about 25 times this much memory. Larger shards have fewer distinct keys per byte.
 SHARD_BYTES = 8 << 20
@@ -38,8 +38,7 @@ COUNTED = np.dtype([("key", "<u8"), ("count", "<u4")])
 # Fewer records, ascending by key, and what turns their replies into those of the original ones.
 Merged = tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]
 
-_REPLY = np.dtype("<i8")
-_PARCELS = "shard BIGINT, bucket BIGINT, block BINARY"
+_PARCELS = "shard BIGINT, bucket BIGINT, block ARRAY<BINARY>"
 
 
 def records(dtype: np.dtype, **fields: np.ndarray) -> np.ndarray:
@@ -81,29 +80,21 @@ def _thaw(block: pa.Scalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(block.as_py(), options=options).read_next_batch()
 
 
-def _pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """One block per row of records. Storing them byte by byte lets the regular bytes compress."""
-    planes = values.view(np.uint8).reshape(-1, values.itemsize).T
-    compress = zstandard.ZstdCompressor(1).compress
-    blocks = [compress(planes[:, start:stop].tobytes()) for start, stop in zip(bounds, bounds[1:])]
-    return pa.array(blocks, pa.binary())
+def bucket_of(keys: np.ndarray, n_buckets: int) -> np.ndarray:
+    """Which of so many equal ranges each hash lies in."""
+    return ((keys >> 32) * n_buckets >> 32).astype(np.int64)
 
 
-def _unpack(blocks: pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    decompress = zstandard.ZstdDecompressor().decompress
-    planes = [
-        np.frombuffer(decompress(block), np.uint8).reshape(dtype.itemsize, -1)
-        for block in blocks.to_pylist()
-    ]
-    joined = np.concatenate([np.empty((dtype.itemsize, 0), np.uint8), *planes], axis=1)
-    return joined.T.flatten().view(dtype), bounds_of([part.shape[1] for part in planes])
+def first_key(buckets: np.ndarray, n_buckets: int) -> np.ndarray:
+    """The least key of each bucket. All keys that differ only in the last 32 bits lie there too."""
+    return ((buckets.astype(np.uint64) << 32) + (n_buckets - 1)) // n_buckets << 32
 
 
 def _parcels(sender: int, asked: np.ndarray, n_buckets: int) -> pa.RecordBatch:
     """Records that ascend by key, divided among equal ranges of keys."""
-    buckets = ((asked["key"] >> 32) * n_buckets >> 32).astype(np.int64)
+    buckets = bucket_of(asked["key"], n_buckets)
     firsts = np.flatnonzero(run_starts(buckets))
-    blocks = _pack(asked, np.append(firsts, len(asked)))
+    blocks = pack(asked, np.append(firsts, len(asked)))
     return pa.record_batch(
         {"shard": np.full(len(firsts), sender), "bucket": buckets[firsts], "block": blocks}
     )
@@ -118,7 +109,7 @@ class Shards:
 
     blocks: DataFrame
     count: int
-    replies: tuple[DataFrame, ...] = ()
+    replies: tuple[tuple[DataFrame, np.dtype], ...] = ()
 
     @classmethod
     def of(cls, texts: DataFrame, shard_bytes: int = SHARD_BYTES) -> Shards:
@@ -140,17 +131,30 @@ class Shards:
         bits = min(self.count.bit_length() + 30, 64)
         return np.uint64(((1 << bits) - 1) << (64 - bits))
 
+    @property
+    def _is_direct(self) -> bool:
+        return self.count <= MAX_FAN_OUT
+
+    @property
+    def _fan_out(self) -> int:
+        return self.count if self._is_direct else math.ceil(math.sqrt(self.count))
+
+    @property
+    def n_buckets(self) -> int:
+        return self.count if self._is_direct else self._fan_out**2
+
     def map(self, function: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
         """The rows that ``function`` makes of each shard."""
         return self._apply(lambda _, *contents: function(*contents), schema)
 
     def rewrite(self, function: Callable[..., pa.RecordBatch]) -> Shards:
-        """Shards of what ``function`` makes, which later passes read without a shuffle."""
+        """Shards of what ``function`` makes, without the batches and replies that it was given."""
 
         def rewritten(shard: int, *contents) -> pa.RecordBatch:
             return pa.record_batch({"shard": [shard], "block": _freeze(function(*contents))})
 
-        return Shards(checkpoint(self._apply(rewritten, "shard BIGINT, block BINARY")), self.count)
+        blocks = self._apply(rewritten, "shard BIGINT, block BINARY")
+        return Shards(checkpoint_and_release(blocks), self.count)
 
     def ask(
         self,
@@ -158,54 +162,104 @@ class Shards:
         answer: Callable[[np.ndarray], np.ndarray] = total_counts,
         dtype: np.dtype = COUNTED,
         merge: Callable[[np.ndarray], Merged] = add_up,
+        reply_dtype: np.dtype = np.dtype("<i8"),
+        reading: Sequence[str] = (),
     ) -> Shards:
-        """Add a reply of one integer for each record that ``question`` makes of a shard.
+        """Add a reply of one value for each record that ``question`` makes of a shard.
 
         The records ascend by their ``key``, a hash. ``answer`` gets the records of all shards for
         a range of keys. There are as many ranges as shards, so each is about one shard's worth.
-        Relays apply ``merge`` on the way, which must not change any reply.
+        Relays apply ``merge`` on the way, which must not change any reply. If the question needs
+        only some fields of the earlier replies, ``reading`` names them, and no others are shuffled.
         """
-        is_direct = self.count <= MAX_FAN_OUT
-        fan_out = self.count if is_direct else math.ceil(math.sqrt(self.count))
-        arriving = dtype if is_direct else _widened(dtype)
+        sent = (self._with_fields(reading) if reading else self)._sent(question)
+        return self._answered(sent, answer, dtype, merge, reply_dtype)
+
+    def look_up(self, keys_of: Callable[..., np.ndarray], table: DataFrame) -> Shards:
+        """Add a reply with the row of ``table``, or else zeros, for each of a shard's keys.
+
+        The keys ascend. The table may be of any size, and has ``key`` and integer columns.
+        """
+        values = np.dtype([(name, "<i8") for name in table.columns if name != "key"])
+        dtype = np.dtype([("key", "<u8"), *values.descr])
+
+        def question(*contents) -> np.ndarray:
+            return records(dtype, key=keys_of(*contents), **dict.fromkeys(values.names, 0))
+
+        def offer(rows: pa.RecordBatch) -> np.ndarray:
+            offered = records(dtype, **{name: rows[name].to_numpy() for name in dtype.names})
+            return offered[np.argsort(offered["key"])]
 
-        def send(shard: int, *contents) -> pa.RecordBatch:
-            return _parcels(shard, question(*contents), fan_out)
+        def answer(asked: np.ndarray) -> np.ndarray:
+            sums, share_out = add_up(asked)
+            return share_out(sums[list(values.names)])
+
+        known = Shards.of(table)
+        asking, known = (replace(side, count=self.count + known.count) for side in (self, known))
+        offers = assign(known._sent(offer), {"shard": "-1 - shard"})
+        return asking._answered(asking._sent(question).union(offers), answer, dtype, add_up, values)
+
+    def _with_fields(self, names: Sequence[str]) -> Shards:
+        def narrowed(parcels: DataFrame, dtype: np.dtype) -> tuple[DataFrame, np.dtype]:
+            blocks = ", ".join(f"block[{dtype.names.index(name)}]" for name in names)
+            fields = [(name, dtype[name]) for name in names]
+            return assign(parcels, {"block": f"array({blocks})"}), np.dtype(fields)
+
+        return replace(self, replies=tuple(narrowed(*reply) for reply in self.replies))
+
+    def _sent(self, question: Callable[..., np.ndarray]) -> DataFrame:
+        fan_out = self._fan_out
+        return self._apply(lambda shard, *own: _parcels(shard, question(*own), fan_out), _PARCELS)
+
+    def _answered(
+        self,
+        sent: DataFrame,
+        answer: Callable[[np.ndarray], np.ndarray],
+        dtype: np.dtype,
+        merge: Callable[[np.ndarray], Merged],
+        reply_dtype: np.dtype,
+    ) -> Shards:
+        """Add the replies to the parcels. Senders with negative numbers want none."""
+        arriving = dtype if self._is_direct else _widened(dtype)
 
         def reply(parcels: pa.Table) -> pa.Table:
-            asked, bounds = _unpack(parcels["block"], arriving)
-            return parcels.set_column(2, "block", _pack(answer(asked).astype(_REPLY), bounds))
+            asked, bounds = unpack(parcels["block"], arriving)
+            return parcels.set_column(2, "block", pack(answer(asked).astype(reply_dtype), bounds))
 
         def deliver(parcels: DataFrame) -> DataFrame:
             return self._group(parcels, "bucket").applyInArrow(reply, _PARCELS)
 
-        sent = self._apply(send, _PARCELS)
-        answered = deliver(sent) if is_direct else self._relay(sent, deliver, fan_out, dtype, merge)
-        return replace(self, replies=(*self.replies, checkpoint(answered)))
+        if self._is_direct:
+            answered = deliver(sent)
+        else:
+            answered = self._relay(sent, deliver, dtype, merge, reply_dtype)
+        kept = checkpoint_and_release(answered.where("shard >= 0"))
+        return replace(self, replies=(*self.replies, (kept, reply_dtype)))
 
     def _relay(
         self,
         sent: DataFrame,
         deliver: Callable[[DataFrame], DataFrame],
-        fan_out: int,
         dtype: np.dtype,
         merge: Callable[[np.ndarray], Merged],
+        reply_dtype: np.dtype,
     ) -> DataFrame:
         """The replies to parcels for coarse ranges, which relays merge and divide again."""
+        fan_out = self._fan_out
 
         def forward(parcels: pa.Table) -> pa.Table:
-            asked, _ = _unpack(parcels.sort_by("shard")["block"], dtype)
+            asked, _ = unpack(parcels.sort_by("shard")["block"], dtype)
             pooled, _ = merge(asked.astype(_widened(dtype)))
             return pa.table(_parcels(parcels["relay"][0].as_py(), pooled, fan_out**2))
 
         def hand_back(parcels: pa.Table) -> pa.Table:
             is_reply = parcels["is_reply"].to_numpy()
             questions = parcels.filter(~is_reply).sort_by("shard")
-            asked, bounds = _unpack(questions["block"], dtype)
-            pooled, _ = _unpack(parcels.filter(is_reply).sort_by("bucket")["block"], _REPLY)
+            asked, bounds = unpack(questions["block"], dtype)
+            pooled, _ = unpack(parcels.filter(is_reply).sort_by("bucket")["block"], reply_dtype)
             _, share_out = merge(asked.astype(_widened(dtype)))
             senders = questions.select(["shard", "bucket"])
-            return senders.append_column("block", _pack(share_out(pooled), bounds))
+            return senders.append_column("block", pack(share_out(pooled), bounds))
 
         relay = f"bucket * {fan_out} + pmod(xxhash64(shard), {fan_out}) AS relay"
         sent = checkpoint(sent.selectExpr("*", relay, "false AS is_reply"))
@@ -219,7 +273,7 @@ class Shards:
         return parcels.repartition(n_tasks, key).groupBy(key)
 
     def _apply(self, function: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
-        n_replies = len(self.replies)
+        dtypes = [dtype for _, dtype in self.replies]
 
         def in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -229,12 +283,13 @@ class Shards:
         def with_replies(parcels: pa.Table) -> pa.Table:
             parcels = parcels.sort_by([("step", "ascending"), ("bucket", "ascending")])
             blocks = parcels["block"]
-            steps = np.searchsorted(parcels["step"].to_numpy(), np.arange(1, n_replies + 2))
-            replies = [_unpack(blocks[a:b], _REPLY)[0] for a, b in zip(steps, steps[1:])]
-            return pa.table(function(parcels["shard"][0].as_py(), _thaw(blocks[0]), *replies))
+            steps = np.searchsorted(parcels["step"].to_numpy(), np.arange(1, len(dtypes) + 2))
+            replies = [unpack(blocks[a:b], kind)[0] for a, b, kind in zip(steps, steps[1:], dtypes)]
+            return pa.table(function(parcels["shard"][0].as_py(), _thaw(blocks[0][0]), *replies))
 
         if not self.replies:
             return self.blocks.mapInArrow(in_place, schema)
-        frames = [self.blocks.selectExpr("shard", "0L AS bucket", "block"), *self.replies]
+        own = self.blocks.selectExpr("shard", "0L AS bucket", "array(block) AS block")
+        frames = [own, *(parcels for parcels, _ in self.replies)]
         parcels = union_all(df.selectExpr("*", f"{step} AS step") for step, df in enumerate(frames))
         return self._group(parcels, "shard").applyInArrow(with_replies, schema)

@@ -6,31 +6,75 @@ context, whose distribution is smoothed by absolute discounting towards the shor
 add-one frequencies at the root.
 
 The tree grows with the corpus, so nobody holds all of it. Each shard asks for just the figures that
-its own texts need. An event, a context with its next token, is the context one token longer of the
-token after it. The event counts of one depth thus tell exactly the frequent contexts of the next.
+its own texts need:
+
+1. Words are counted and numbered, and the numbers replace the texts.
+2. For each depth, the events, contexts with their next token, are routed by their context. Where
+   their counts are merged, the context is tallied too. A very frequent context is divided into
+   *cells* by the next token. The frequent events are exactly the contexts of the next depth, and
+   get consecutive keys there and then, which cost about a byte to send.
+3. The contexts' divergences are added up, and the texts scored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from railtidy.llm.arrays import numbered, row_sums
+from railtidy.llm.arrays import (
+    bounds_of,
+    from_planes,
+    kinds_of,
+    list_rows,
+    numbered,
+    numbered_codes,
+    ranges,
+    row_sums,
+    run_starts,
+    to_planes,
+)
 from railtidy.llm.corpus import texts_of
 from railtidy.llm.hashing import extend, mix
-from railtidy.llm.shards import COUNTED, SHARD_BYTES, Shards, records, total_counts
+from railtidy.llm.shards import (
+    COUNTED,
+    SHARD_BYTES,
+    Merged,
+    Shards,
+    bucket_of,
+    first_key,
+    records,
+    total_counts,
+)
 from railtidy.llm.words import spaced_words
-from railtidy.sources.scratch import releasing_shuffles
 
-# Stand-ins for hashes: the empty context, and the mark that ends a text and precedes the next.
-_ROOT, _END = np.uint64(1), np.uint64(4)
+# A context has a cell for every so many of its tokens.
+CELL_TOKENS = 250_000
 
-_WEIGHED = np.dtype([("key", "<u8"), ("count", "<f8")])
+# Stands in for the hash of the mark that ends a text and precedes the next.
+_END = np.uint64(4)
+
+# No word has this number. An event with it merely asks for the tallies of its cell.
+_NO_WORD = 0
+
+_WORD = np.dtype([("word", "<u8"), ("count", "<i8")])
+_TOKEN = np.dtype("<i4")
+_EVENT = np.dtype([("key", "<u8"), ("word", "<u8"), ("count", "<u4")])
+_WEIGHED = np.dtype([("key", "<u8"), ("count", "<i8")])
+
+# An event's count; its key and further cells as a context, if it is one; and how many events of its
+# own cell occur once, twice and more often.
+_TALLIED = np.dtype(
+    [("count", "<i8"), ("key", "<u8"), ("more_cells", "<u4"), ("tallies", "<u4", (3,))]
+)
+
+# Log-ratios are rounded to whole steps, so that their sums are the same however texts are sharded.
+_STEPS_PER_NAT = 4096
 
 
 @dataclass(frozen=True)
@@ -46,172 +90,262 @@ class TreeOptions:
     min_divergence: float = 0.02
 
     def __post_init__(self) -> None:
-        if self.max_depth < 0 or self.min_count < 2:
-            raise ValueError("Expected max_depth >= 0 and min_count >= 2")
+        if not 0 <= self.max_depth < 64 or self.min_count < 2:
+            raise ValueError("Expected max_depth from 0 to 63 and min_count >= 2")
+
+
+class _Text:
+    """The tokens of a shard: each text's words, and then its end."""
+
+    def __init__(self, batch: pa.RecordBatch) -> None:
+        words = spaced_words(batch["text"])
+        self._batch, self._lengths = batch, np.diff(words.bounds) + 1
+        self._hashes, self._tokens = numbered(np.insert(words.hashes(), words.bounds[1:], _END))
+        trains = np.repeat(~batch["held_out"].to_numpy(zero_copy_only=False), self._lengths)
+        self._counts = np.bincount(self._tokens, trains)
+
+    def count_words(self) -> np.ndarray:
+        return records(COUNTED, key=self._hashes, count=self._counts)
+
+    def encoded(self, words: np.ndarray) -> pa.RecordBatch:
+        """One row with all that later passes need, and the shard's share of the corpus totals."""
+        order = np.argsort(words["word"])
+        lists = {
+            "doc_id": self._batch["doc_id"],
+            "held_out": self._batch["held_out"],
+            "lengths": self._lengths,
+            "words": to_planes(np.concatenate([np.zeros(1, _WORD), words[order]])).ravel(),
+            "tokens": to_planes((np.argsort(order) + 1).astype(_TOKEN)[self._tokens]).ravel(),
+        }
+        shares = {
+            "n_tokens": [int(self._counts.sum())],
+            "n_types": [(self._counts / np.maximum(words["count"], 1)).sum()],
+        }
+        return pa.record_batch({n: list_rows(v, [0, len(v)]) for n, v in lists.items()} | shares)
+
+
+def _number_words(asked: np.ndarray, n_buckets: int) -> np.ndarray:
+    """Each word's count, and a number that is unique in the corpus and small if it is frequent."""
+    keys, key = np.unique(asked["key"], return_inverse=True)
+    words = np.empty(len(keys), _WORD)
+    words["count"] = np.bincount(key, asked["count"])
+    ranks = np.argsort(np.argsort(-words["count"], kind="stable"))
+    words["word"] = 1 + ranks * n_buckets + bucket_of(keys, n_buckets)
+    return words[key]
+
+
+def _hashes_of(events: np.ndarray) -> np.ndarray:
+    return mix(events["key"]) + events["word"]
+
+
+def _merge_events(asked: np.ndarray) -> Merged:
+    event = kinds_of(_hashes_of(asked))
+    merged = np.empty(event.max() + 1, asked.dtype)
+    merged[event], merged["count"] = asked, np.bincount(event, asked["count"])
+    order = np.argsort(merged["key"], kind="stable")
+    return merged[order], lambda replies: replies[np.argsort(order)][event]
+
+
+class _Corpus(NamedTuple):
+    """The training tokens, how many of them differ, and how their events are spread out."""
+
+    n_tokens: int
+    n_types: int
+    n_buckets: int
+    cell_tokens: int
+
+    def context_keys(self, depth: int, buckets: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """Keys that stay in the bucket that numbered them, whose load can then only fall."""
+        return first_key(buckets, self.n_buckets) + (depth << 26) + numbers.astype(np.uint64)
+
+
+def _tally(asked: np.ndarray, depth: int, corpus: _Corpus, options: TreeOptions) -> np.ndarray:
+    """Merge a bucket's events, tally their cells, and number the frequent ones as contexts."""
+    event = kinds_of(_hashes_of(asked))
+    counts = np.bincount(event, asked["count"]).astype(np.int64)
+    merged, example = np.zeros(len(counts), _TALLIED), np.empty(len(counts), np.int64)
+    merged["count"], example[event] = counts, np.arange(len(asked))
+    keys = asked["key"][example]
+    cell = kinds_of(keys).astype(np.int64)
+    tallies = np.bincount(4 * cell + np.minimum(counts, 3), minlength=4 * cell.max() + 4)
+    merged["tallies"] = tallies.reshape(-1, 4)[:, 1:].astype(np.uint32).take(cell, axis=0)
+    if depth < options.max_depth:
+        frequent = np.flatnonzero(counts >= options.min_count)
+        frequent = frequent[np.lexsort((asked["word"][example[frequent]], keys[frequent]))]
+        bucket = bucket_of(keys[:1], corpus.n_buckets)
+        merged["key"][frequent] = corpus.context_keys(depth + 1, bucket, np.arange(len(frequent)))
+        merged["more_cells"][frequent] = counts[frequent] // corpus.cell_tokens
+    return merged.take(event)
+
+
+def _has_surplus(asked: np.ndarray) -> np.ndarray:
+    return total_counts(asked) >= 0
 
 
 class _Level(NamedTuple):
-    """The tokens that have a frequent context of one length.
+    """The tokens of a shard that have a frequent context of one length.
 
-    ``contexts`` and ``keys`` are the distinct hashes of the contexts and of the events, ascending.
-    ``nodes`` and ``events`` tell which of them the token at each of the ``places`` has.
+    ``events`` tells which of the distinct events the token at each of the ``places`` has. An event
+    has a cell and one of the shard's words, a cell has a key and a node, and a node has a key too.
     """
 
     places: np.ndarray
-    contexts: np.ndarray
-    nodes: np.ndarray
-    keys: np.ndarray
     events: np.ndarray
+    cells: np.ndarray
+    words: np.ndarray
+    keys: np.ndarray
+    nodes: np.ndarray
+    contexts: np.ndarray
 
-    def per_node(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.nodes, weights, len(self.contexts))
-
-    def among(self, chosen: np.ndarray) -> _Level:
-        """The same nodes and events, for only the chosen tokens of the shard."""
-        kept = chosen[self.places]
-        return self._replace(
-            places=self.places[kept], nodes=self.nodes[kept], events=self.events[kept]
-        )
+    def tallies(self, reply: np.ndarray) -> Iterator[np.ndarray]:
+        """How many different tokens follow each node once, twice and more often."""
+        of_cells = reply["tallies"][np.flatnonzero(run_starts(self.cells))]
+        return (np.bincount(self.nodes, counts) for counts in of_cells.T)
 
 
 class _Subtree:
-    """The part of the tree that one shard's tokens reach: each text's words, and then its end.
+    """The part of the tree that one shard's tokens reach.
 
-    The replies are those so far to :meth:`count_events` for each depth, to :meth:`tally` and to
-    :meth:`divergences`.
+    The replies are those so far to :meth:`count_events` for each depth and to :meth:`divergences`.
     """
 
-    def __init__(self, batch: pa.RecordBatch, *replies: np.ndarray, options: TreeOptions) -> None:
-        words = spaced_words(batch["text"])
-        self._batch, self._options = batch, options
-        self._hashes = np.insert(words.hashes(), words.bounds[1:], _END)
-        self._bounds = words.bounds + np.arange(len(words.bounds))
-        held_out = batch["held_out"].to_numpy(zero_copy_only=False)
-        self._trains = np.repeat(~held_out, np.diff(self._bounds))
-        self._counts = replies[: options.max_depth + 1]
-        self._node_replies = replies[options.max_depth + 1 :]
-
-        places = np.arange(len(self._hashes), dtype=np.int32)
-        root = _Level(places, np.array([_ROOT]), np.zeros_like(places), *numbered(self._hashes))
-        self._levels = [root]
-        for counts in replies[: options.max_depth]:
-            self._deepen(counts >= options.min_count)
-
-    def _deepen(self, frequent: np.ndarray) -> None:
-        """Add the level whose contexts are the ``frequent`` events of the deepest one."""
-        last = self._levels[-1]
-        leads_on = frequent[last.events]
-        # A context may begin with the mark between two texts, but not reach across it.
-        if len(self._levels) > 1:
-            leads_on &= self._hashes[last.places] != _END
-        places = (last.places[leads_on] + 1) % len(self._hashes)
-        contexts = last.keys[frequent]
-        nodes = (np.cumsum(frequent, dtype=np.int32) - 1)[last.events[leads_on]]
-        hashes = mix(extend(contexts[nodes], self._hashes[places]))
-        keys, events = np.unique(hashes, return_inverse=True)
-        self._levels.append(_Level(places, contexts, nodes, keys, events.astype(np.int32)))
-
-    def _contexts(self) -> np.ndarray:
-        return np.concatenate([level.contexts for level in self._levels])
-
-    def _node_question(self, figures: list[np.ndarray]) -> np.ndarray:
-        """Records for each level's rows of up to four figures, told apart by a key's last bits."""
-        contexts, rows = self._contexts(), np.concatenate(figures)
-        order = np.argsort(contexts, kind="stable")
-        keys = (contexts[order, None] >> 2 << 2) + np.arange(rows.shape[1], dtype=np.uint64)
-        return records(_WEIGHED, key=keys.ravel(), count=rows[order].ravel())
-
-    def _by_level(self, reply: np.ndarray) -> list[np.ndarray]:
-        """The reply to a :meth:`_node_question`, arranged as its figures were."""
-        order = np.argsort(self._contexts(), kind="stable")
-        rows = np.empty_like(reply).reshape(len(order), -1)
-        rows[order] = reply.reshape(rows.shape)
-        return np.split(rows, np.cumsum([len(level.contexts) for level in self._levels])[:-1])
+    def __init__(
+        self, encoded: pa.RecordBatch, *replies: np.ndarray, corpus: _Corpus, options: TreeOptions
+    ) -> None:
+        self._corpus, self._options, self._replies = corpus, options, replies
+        self._doc_ids, self._held_out, lengths, words, tokens = (
+            column.flatten() for column in encoded.columns[:5]
+        )
+        self._words = from_planes(words.to_numpy(), _WORD)
+        self._tokens = from_planes(tokens.to_numpy(), _TOKEN)
+        self._bounds = bounds_of(lengths.to_numpy())
+        self._trains = np.repeat(~self._held_out.to_numpy(zero_copy_only=False), lengths.to_numpy())
+        self._levels: list[_Level] = []
+        if options.max_depth:
+            counts = self._words["count"]
+            ranks, buckets = np.divmod(self._words["word"] - 1, corpus.n_buckets)
+            keys = corpus.context_keys(1, buckets, ranks) * (counts >= options.min_count)
+            self._deepen(keys, counts // corpus.cell_tokens)
+            for reply in replies[: options.max_depth - 1]:
+                self._deepen(reply["key"], reply["more_cells"])
+
+    def _following(self, is_frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places after a frequent event of the deepest level, and which of them that is."""
+        if not self._levels:
+            places = np.flatnonzero(is_frequent[self._tokens])
+            events = self._tokens[places]
+        else:
+            last = self._levels[-1]
+            # A context may begin with the mark between two texts, but not reach across it.
+            leads_on = np.flatnonzero((is_frequent & (last.words != self._tokens[-1]))[last.events])
+            places, events = last.places[leads_on], last.events[leads_on]
+        following = (places + 1).astype(np.int32)
+        following[following == len(self._tokens)] = 0
+        return following, (np.cumsum(is_frequent) - 1)[events]
+
+    def _deepen(self, context_keys: np.ndarray, more_cells: np.ndarray) -> None:
+        """Add a level, given what each event of the deepest one is as a context."""
+        frequent, word_bits = np.flatnonzero(context_keys), len(self._words).bit_length()
+        contexts, n_cells = context_keys[frequent], 1 + more_cells[frequent].astype(np.int64)
+        nodes = np.repeat(np.arange(len(contexts)), n_cells)
+        keys, salts = contexts[nodes], ranges(0, n_cells).view(np.uint64)
+        keys[salts > 0] = mix(extend(keys[salts > 0], salts[salts > 0]))
+        order, ranks = np.argsort(keys, kind="stable"), np.empty(len(keys), np.int64)
+        ranks[order] = np.arange(len(keys))
+
+        places, node = self._following(context_keys > 0)
+        tokens, lots = self._tokens[places], (mix(self._words["word"]) >> 33).view(np.int64)
+        cell = ranks[bounds_of(n_cells)[node] + (lots[tokens] * n_cells[node] >> 31)]
+        unused = np.flatnonzero(np.bincount(cell, minlength=len(keys)) == 0)
+        codes = np.concatenate([cell << word_bits | tokens, unused << word_bits | _NO_WORD])
+        distinct, events = numbered_codes(codes)
+        cells, words = distinct >> word_bits, distinct & ((1 << word_bits) - 1)
+        listed = (column.astype(np.int32) for column in (events[: len(places)], cells, words))
+        self._levels.append(_Level(places, *listed, keys[order], nodes[order], contexts))
+
+    def _training_counts(self, level: _Level) -> np.ndarray:
+        return np.bincount(level.events, self._trains[level.places], len(level.words))
 
     def count_events(self) -> np.ndarray:
         """How often the shard's training texts have each event of the deepest level."""
         level = self._levels[-1]
-        counts = np.bincount(level.events, self._trains[level.places], len(level.keys))
-        return records(COUNTED, key=level.keys, count=counts)
-
-    def tally(self) -> np.ndarray:
-        """Per node, the shard's share of its different tokens, and of those seen once or twice."""
-        tallies = []
-        for level, totals in zip(self._levels, self._counts):
-            level = level.among(self._trains)
-            counts = totals[level.events]
-            weights = (1 / counts, counts == 1, counts == 2)
-            tallies.append(np.column_stack([level.per_node(weight) for weight in weights]))
-        # The root needs no discount, and no event counts its tokens, so it tallies those instead.
-        tallies[0][0, 1] = self._trains.sum()
-        return self._node_question(tallies)
-
-    def _chances(
-        self, levels: list[_Level], tallies: list[np.ndarray], own: int
-    ) -> Iterator[tuple[_Level, np.ndarray, np.ndarray]]:
-        """Each level with its tokens' probabilities there and in the context one token shorter.
-
-        With ``own=1`` every token is left out of the counts that predict it.
-        """
-        root, (n_types, n_tokens, _) = levels[0], tallies[0][0]
-        chances = np.empty(len(self._hashes))
-        here = (self._counts[0][root.events] - own + 1) / (n_tokens - own + n_types + 1)
-        chances[root.places] = here
-        yield root, here, here
-        for depth, level in enumerate(levels[1:], 1):
-            types, once, twice = tallies[depth].T
-            before = self._counts[depth - 1]
-            tokens = before[before >= self._options.min_count]
+        keys, words = level.keys[level.cells], self._words["word"][level.words]
+        return records(_EVENT, key=keys, word=words, count=self._training_counts(level))
+
+    def _root_chances(self, own: int) -> np.ndarray:
+        """With ``own=1``, here and below, a token is left out of the counts that predict it."""
+        total = max(self._corpus.n_tokens + self._corpus.n_types + 1 - own, 1)
+        return ((np.maximum(self._words["count"] - own, 0) + 1) / total)[self._tokens]
+
+    def _chances(self, own: int) -> Iterator[tuple[_Level, np.ndarray, np.ndarray]]:
+        """Each level with its events' probabilities there and in the context one token shorter."""
+        chances, above = self._root_chances(own), self._words["count"]
+        for level, reply in zip(self._levels, self._replies):
+            once, twice, more = level.tallies(reply)
+            node, sizes = level.nodes[level.cells], above[above >= self._options.min_count] - own
+            shorter, counts = np.ones(len(node)), np.maximum(reply["count"] - own, 0)
+            shorter[level.events] = chances[level.places]
             # The estimate of Ney, Essen and Kneser (1994), kept away from 0 and 1.
-            discount = ((once + 1) / (once + twice + 2))[level.nodes]
-            counts, shorter = self._counts[depth][level.events] - own, chances[level.places]
-            mass = discount * (types[level.nodes] - own * (counts == 0)) * shorter
-            mass += np.maximum(counts - discount, 0)
-            chances[level.places] = here = mass / (tokens[level.nodes] - own)
+            discount = ((once + 1) / (once + 2 * twice + 2))[node]
+            here = discount * ((once + twice + more)[node] - own * (reply["count"] == 1)) * shorter
+            here += np.maximum(counts - discount, 0)
+            here /= sizes[node]
+            chances[level.places], above = here[level.events], reply["count"]
             yield level, here, shorter
 
+    def _contexts(self) -> np.ndarray:
+        return np.concatenate([np.empty(0, np.uint64), *(level.contexts for level in self._levels)])
+
     def divergences(self) -> np.ndarray:
         """Per node, by how much its tokens' log-ratios against the parent exceed the least needed.
 
         Their mean is a Kullback-Leibler divergence. Leaving each token out keeps a context from
         diverging merely by having memorised rare words.
         """
-        (tallies,) = map(self._by_level, self._node_replies)
-        training = [level.among(self._trains) for level in self._levels]
-        surpluses = [
-            level.per_node(np.log(here / shorter) - self._options.min_divergence)[:, None]
-            for level, here, shorter in self._chances(training, tallies, own=1)
-        ]
-        return self._node_question(surpluses)
+        contexts, surpluses = self._contexts(), [np.empty(0)]
+        for level, here, shorter in self._chances(own=1):
+            counts = self._training_counts(level)
+            nats = np.log(np.where(counts > 0, here / shorter, 1)) - self._options.min_divergence
+            gains = counts * np.rint(_STEPS_PER_NAT * nats)
+            surpluses.append(np.bincount(level.nodes[level.cells], gains))
+        order = np.argsort(contexts)
+        return records(_WEIGHED, key=contexts[order], count=np.concatenate(surpluses)[order])
 
     def score(self) -> pa.RecordBatch:
-        tallies, retained = map(self._by_level, self._node_replies)
-        levels, bounds = self._chances(self._levels, tallies, own=0), self._bounds
-        root, base, _ = next(levels)
-        chances, depths = base.copy(), np.zeros(len(base), np.int64)
-        for depth, (level, here, _) in enumerate(levels, 1):
-            used = retained[depth][level.nodes, 0] > 0
-            chances[level.places[used]], depths[level.places[used]] = here[used], depth
+        retained = np.empty_like(self._replies[-1])
+        retained[np.argsort(self._contexts())] = self._replies[-1]
+        chances, bounds = self._root_chances(own=0), self._bounds
+        base_scores, depths = row_sums(np.log10(chances), bounds), np.zeros(len(chances), np.int32)
+        for depth, (level, here, _) in enumerate(self._chances(own=0), 1):
+            used = np.flatnonzero(retained[level.nodes][level.cells][level.events])
+            places, retained = level.places[used], retained[len(level.contexts) :]
+            chances[places], depths[places] = here[level.events[used]], depth
         return pa.record_batch(
             {
-                "doc_id": self._batch["doc_id"],
-                "held_out": self._batch["held_out"],
+                "doc_id": self._doc_ids,
+                "held_out": self._held_out,
                 "n_tokens": np.diff(bounds),
-                "n_known": row_sums((self._counts[0] > 0)[root.events], bounds),
-                "train_tokens": np.full(len(self._batch), tallies[0][0, 1]),
-                "base_score": row_sums(np.log10(base), bounds),
+                "n_known": row_sums((self._words["count"] > 0)[self._tokens], bounds),
+                "train_tokens": np.full(len(base_scores), self._corpus.n_tokens),
+                "base_score": base_scores,
                 "score": row_sums(np.log10(chances), bounds),
                 "mean_context": row_sums(depths, bounds) / np.diff(bounds),
             }
         )
 
 
-def _whole_totals(asked: np.ndarray) -> np.ndarray:
-    return np.round(total_counts(asked))
-
-
-def _has_surplus(asked: np.ndarray) -> np.ndarray:
-    return total_counts(asked) >= 0
+def _encoded_shards(texts: DataFrame, shard_bytes: int) -> tuple[Shards, _Corpus]:
+    shards = Shards.of(texts, shard_bytes)
+    shards = shards.ask(
+        lambda batch: _Text(batch).count_words(),
+        partial(_number_words, n_buckets=shards.n_buckets),
+        reply_dtype=_WORD,
+    ).rewrite(lambda batch, words: _Text(batch).encoded(words))
+    totals = ["n_tokens", "n_types"]
+    shares = shards.map(lambda encoded: encoded.select(totals), "n_tokens BIGINT, n_types DOUBLE")
+    sums = shares.selectExpr(*(f"bigint(round(coalesce(sum({n}), 0)))" for n in totals)).first()
+    # No shard then asks more cells for their tallies than it has tokens.
+    return shards, _Corpus(*sums, shards.n_buckets, cell_tokens=max(CELL_TOKENS, shards.count))
 
 
 def score_with_suffix_tree(
@@ -229,19 +363,22 @@ def score_with_suffix_tree(
 
     There is one row per input row, also for repeated rows, which are all learned from, and for
     null ids; an empty table gives none. A null or empty text is just the end mark. Without any
-    training text every token is the unknown one, and has probability 1.
+    training text every token is the unknown one, and has probability 1. Texts of any length are
+    scored whole, and further columns are ignored whatever their names.
     """
+    texts = texts_of(docs, held_out=f"coalesce({held_out}, false)")
+    shards, corpus = _encoded_shards(texts, shard_bytes)
 
     def on_subtree(method: Callable) -> Callable:
-        return lambda *contents: method(_Subtree(*contents, options=options))
-
-    texts = texts_of(docs, held_out=f"coalesce({held_out}, false)")
-    shards = Shards.of(texts, shard_bytes)
-    with releasing_shuffles(docs.sparkSession):
-        for _ in range(options.max_depth + 1):
-            shards = shards.ask(on_subtree(_Subtree.count_events))
-        shards = shards.ask(on_subtree(_Subtree.tally), _whole_totals, _WEIGHED)
-        shards = shards.ask(on_subtree(_Subtree.divergences), _has_surplus, _WEIGHED)
+        return lambda *contents: method(_Subtree(*contents, corpus=corpus, options=options))
+
+    count_events, needed = on_subtree(_Subtree.count_events), ["key", "more_cells"]
+    for depth in range(1, options.max_depth + 1):
+        tally = partial(_tally, depth=depth, corpus=corpus, options=options)
+        shards = shards.ask(count_events, tally, _EVENT, _merge_events, _TALLIED, reading=needed)
+    shards = shards.ask(
+        on_subtree(_Subtree.divergences), _has_surplus, _WEIGHED, reply_dtype=np.dtype(bool)
+    )
     return shards.map(
         on_subtree(_Subtree.score),
         "doc_id BIGINT, held_out BOOLEAN, n_tokens BIGINT, n_known BIGINT, train_tokens BIGINT, "

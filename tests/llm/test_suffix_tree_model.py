@@ -97,8 +97,9 @@ def test_a_context_is_retained_however_small_its_share(spark):
     assert_same_rows(scored, [(doc_id, False, *tree.score(text)) for doc_id, text in rows[:20]])
 
 
-@pytest.mark.parametrize("max_depth, max_fan_out", [(0, 100), (2, 2)])
-def test_other_depths_and_many_shards(spark, monkeypatch, max_depth, max_fan_out):
+@pytest.mark.parametrize("max_depth, max_fan_out", [(0, 100), (2, 2), (4, 100)])
+def test_other_depths_with_many_shards_and_cells(spark, monkeypatch, max_depth, max_fan_out):
+    monkeypatch.setattr("railtidy.llm.suffix_tree_model.CELL_TOKENS", 10)
     monkeypatch.setattr("railtidy.llm.shards.MAX_FAN_OUT", max_fan_out)
     rows, options = [(n, phrases(n)) for n in range(20)], TreeOptions(max_depth, min_count=2)
     tree = PlainTree([text for _, text in rows], options)

@@ -12,7 +12,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from railtidy.llm.arrays import bounds_of
 from railtidy.llm.corpus import bounded_sample, labels_of, regroup, texts_of
+from railtidy.llm.parcels import pack, unpack
 from railtidy.llm.shards import COUNTED, Shards, records
 from railtidy.llm.words import bare_words, spaced_words
 from tests.llm.samples import documents, folded_words, labels, prose
@@ -42,6 +44,26 @@ def test_regrouping_keeps_the_rows_and_bounds_the_batches(batches, limit):
     assert all(texts and len("".join(texts[:-1]).encode()) < limit for texts in regrouped)
 
 
+RECORD = st.tuples(
+    st.just(0) | st.integers(0, 2**64 - 1),
+    st.just(0) | st.integers(-(2**63), 2**63 - 1),
+    st.booleans(),
+    *[st.tuples(st.integers(0, 1), st.integers(0, 1))] * 2,
+)
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.tuples(RECORD, st.sampled_from([1, 1, 2, 400])), min_size=1)))
+def test_records_come_out_of_their_parcels_unchanged(runs):
+    pairs = [("text", "u1", (2,)), ("tallies", "<u4", (2,))]
+    dtype = np.dtype([("key", "<u8"), ("owner", "<i8"), ("flag", "?"), *pairs])
+    rows = [[record for record, times in row for _ in range(times)] for row in runs]
+    parcels = pack(np.array(sum(rows, []), dtype), bounds_of([*map(len, rows)]))
+    values, bounds = unpack(parcels[::-1], dtype)
+    assert values.tobytes() == np.array(sum(rows[::-1], []), dtype).tobytes()
+    assert np.diff(bounds).tolist() == [*map(len, rows[::-1])]
+
+
 @pytest.mark.parametrize("max_fan_out", [100, 2], ids=["direct", "through relays"])
 def test_every_shard_learns_the_counts_of_the_whole_corpus(spark, monkeypatch, max_fan_out):
     monkeypatch.setattr("railtidy.llm.shards.MAX_FAN_OUT", max_fan_out)
