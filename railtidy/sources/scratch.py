@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,8 +11,6 @@ from railtidy.sources.filesystem import Location
 
 logger = logging.getLogger(__name__)
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def _default_folder(spark: SparkSession) -> str:
     """Hadoop's scratch folder on the session's default file system, if all executors share that."""
@@ -55,17 +51,6 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a query's shuffle files when it ends, as suits a chain of checkpoints."""
-    usual = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, usual)
-
-
 def checkpoint_and_release(df: DataFrame) -> DataFrame:
     """Checkpoint a frame that is not used again, and have Spark drop the shuffles that made it.
 
