@@ -20,17 +20,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtidy.functions.sql import literal
-from railtidy.llm.arrays import bounds_of, numbered, row_of, run_starts, struct_rows
-from railtidy.llm.corpus import bounded_sample, labels_of, map_batches, texts_of
+from railtidy.llm.arrays import bounds_of, list_rows, numbered, row_of, run_starts, struct_rows
+from railtidy.llm.corpus import (
+    BATCH_BYTES,
+    has_both_classes,
+    lookup,
+    map_batches,
+    regroup,
+    sampled_labels,
+    texts_of,
+)
 from railtidy.llm.hashing import KeyTable, eight_bytes_at, mix
 from railtidy.llm.logistic import fit_logistic
+from railtidy.llm.shards import Shards
 from railtidy.llm.words import Words, bare_words, shingles
 from railtidy.operators.frames import aggregate, assign
+from railtidy.operators.lookup import Lookup
 from railtidy.operators.ordering import latest_per_key
-from railtidy.sources.scratch import checkpoint, stage
+from railtidy.sources.scratch import stage
 
 MAX_EXAMPLES = 50_000
-MAX_TERMS = 100_000
 
 # The prior's weight for each term, in documents.
 PRIOR_DOCUMENTS = 10.0
@@ -44,6 +53,9 @@ MAX_LOG_ODDS = 8.0
 # A word also counts by its beginning, so that unseen inflections of an insult are recognised.
 _STEM_BYTES = (4, 5, 7)
 
+# Two texts are copies if most of so many least shingle hashes agree.
+_SKETCH_SIZE = 12
+
 _SEGMENTS = "n_words BIGINT, segments ARRAY<STRUCT<start: BIGINT, end: BIGINT, score: DOUBLE>>"
 
 
@@ -77,8 +89,13 @@ def _terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     yield np.arange(len(words.starts)), words.hashes()
 
 
+def _distinct_terms(shard: pa.RecordBatch) -> np.ndarray:
+    parts = (bare_words(part["text"]) for part in regroup([shard], BATCH_BYTES))
+    return numbered(np.concatenate([hashes for words in parts for _, hashes in _terms(words)]))[0]
+
+
 @dataclass(frozen=True)
-class Lexicon:
+class _Terms:
     """The ``counts`` of some terms: in how many toxic documents they occur, and in how many clean.
 
     ``toxic_share`` is the part of all occurrences that lies in toxic documents. The first prior is
@@ -138,6 +155,34 @@ class Lexicon:
         return counted.append_column("segments", spans)
 
 
+@dataclass(frozen=True)
+class Lexicon:
+    """A table of every listed ``term``, with its numbers of ``toxic`` and ``clean`` documents."""
+
+    table: Lookup
+    toxic_share: float
+
+    def segment(self, texts: DataFrame, columns: str) -> DataFrame:
+        """The other ``columns``, then ``n_words`` and the maximal ``segments`` of each ``text``.
+
+        A small table goes to every task. From a large one, each shard fetches only its own terms.
+        """
+        share, schema = self.toxic_share, f"{columns}, {_SEGMENTS}"
+        if self.table.fits_broadcast:
+            hashes, *counts = (column.to_numpy() for column in self.table.frame.toArrow().columns)
+            terms = _Terms(KeyTable(hashes.view(np.uint64)), np.stack(counts, axis=1), share)
+            return map_batches(texts, lambda batches: map(terms.segment, batches), schema)
+
+        def segment(shard: pa.RecordBatch, found: np.ndarray) -> pa.RecordBatch:
+            counts = np.stack([found["toxic"], found["clean"]], axis=1)
+            listed = counts.any(axis=1)
+            own = _Terms(KeyTable(_distinct_terms(shard)[listed]), counts[listed], share)
+            return pa.concat_batches(map(own.segment, regroup([shard], BATCH_BYTES)))
+
+        table = self.table.frame.withColumnRenamed("term", "key")
+        return Shards.of(texts).look_up(_distinct_terms, table).map(segment, schema)
+
+
 @dataclass(frozen=True)
 class Gumbel:
     """Clean text has ``rate`` segments per word, whose scores fall off at the pace ``decay``."""
@@ -168,11 +213,13 @@ class ToxicityModel:
 
 
 def _add_sketch(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Add the least shingle hash, which a text is likely to share with its near copies."""
+    """Add the least shingle under several hashes, most of which near copies have in common."""
     hashes, bounds = shingles(bare_words(batch["text"]), 5)
-    sketches, filled = np.zeros(len(batch), np.uint64), np.diff(bounds) > 0
-    sketches[filled] = np.minimum.reduceat(hashes, bounds[:-1][filled])
-    return batch.append_column("sketch", sketches.view(np.int64))
+    sketches, filled = np.zeros((len(batch), _SKETCH_SIZE), np.uint64), np.diff(bounds) > 0
+    for least in sketches.T:
+        least[filled], hashes = np.minimum.reduceat(hashes, bounds[:-1][filled]), mix(hashes)
+    rows = list_rows(sketches.ravel().view(np.int64), _SKETCH_SIZE * np.arange(len(bounds)))
+    return batch.append_column("sketch", rows)
 
 
 def _count_terms(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -195,19 +242,32 @@ def _count_terms(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch(columns, ["term", "stem", "toxic", "clean"])
 
 
-def _training_texts(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """Labelled texts, one of each family of copies, so that no family makes its words toxic."""
-    chosen = F.broadcast(bounded_sample(labels_of(labels, "toxic"), max_examples))
+def training_texts(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """Labelled texts, one of each family of copies, so that no family makes its words toxic.
+
+    Texts with the same label and least shingle are compared with the commonest sketch among them,
+    and only those that mostly agree with it are its family. Sharing a phrase is not enough.
+    """
     sketched = map_batches(
-        texts_of(docs).join(chosen, "doc_id"),
+        texts_of(docs).join(sampled_labels(docs, labels, "toxic", max_examples), "doc_id"),
         lambda batches: map(_add_sketch, batches),
-        "doc_id BIGINT, text STRING, label INT, sketch BIGINT",
+        "doc_id BIGINT, text STRING, label INT, sketch ARRAY<BIGINT>",
     )
-    families = latest_per_key(sketched, ["sketch", "label"], ["doc_id", "text"])
-    return stage(families.select("text", "label"), "toxicity-examples")
+    different = latest_per_key(sketched, ["sketch", "label"], ["doc_id", "text"])
+    names = {"name": "xxhash64(sketch, label)", "group": "xxhash64(sketch[0], label)"}
+    texts = stage(assign(different, names), "toxicity-examples")
+
+    votes = texts.selectExpr("name", "group", "posexplode(sketch) AS (place, least)")
+    tallies = aggregate(votes, ["group", "place", "least"], {"n": "count(*)"}).where("n > 1")
+    typical = aggregate(tallies, ["group", "place"], {"least": "max(struct(n, least)).least"})
+    agreeing = lookup(typical).join_to(votes, ["group", "place", "least"], "semi")
+    family = aggregate(agreeing, ["group", "name"], {"n": "count(*)"})
+    rank = {"rank": "row_number() OVER (PARTITION BY group ORDER BY n DESC, name)"}
+    copies = assign(family.where(f"2 * n > {_SKETCH_SIZE}"), rank).where("rank > 1")
+    return lookup(copies.select("name")).join_to(texts, ["name"], "anti").select("text", "label")
 
 
-def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
+def _learn_lexicon(examples: DataFrame) -> Lexicon:
     """List the terms that speak for toxicity, and the common ones that refine such a stem."""
     schema = "term BIGINT, stem BIGINT, toxic BIGINT, clean BIGINT"
     partial = map_batches(examples, lambda batches: map(_count_terms, batches), schema, 4 << 20)
@@ -219,29 +279,24 @@ def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
         f"ln((toxic / {literal(share)} + {prior}) / (clean / {literal(1 - share)} + {prior}))"
     )
     telling = counts.where((F.col("toxic") > 1) & (log_odds > DRIFT / 2))
-    telling = checkpoint(telling.orderBy(log_odds.desc(), "term").limit(max_terms // 2))
-    longer = counts.join(F.broadcast(telling.selectExpr("term AS stem")), "stem", "semi")
-    common = longer.where("clean > 1").orderBy(F.desc("clean"), "term").limit(max_terms // 2)
-    listed = telling.unionByName(common).select("term", "toxic", "clean").distinct().toArrow()
-    terms, *in_class = (column.to_numpy() for column in listed.columns)
-    return Lexicon(KeyTable(terms.view(np.uint64)), np.stack(in_class, axis=1), share)
+    longer = lookup(telling.selectExpr("term AS stem")).join_to(counts, ["stem"], "semi")
+    listed = telling.unionByName(longer.where("clean > 1")).select("term", "toxic", "clean")
+    return Lexicon(lookup(listed.distinct()), share)
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_terms: int = MAX_TERMS
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
 ) -> ToxicityModel:
-    """Learn from at most ``max_examples`` rows of ``labels`` (``doc_id``, ``toxic`` 0 or 1).
+    """Learn from at most ``max_examples`` of the documents in ``labels`` (``doc_id``, ``toxic``).
 
-    The model lists at most ``max_terms`` terms. It is calibrated on the examples, each scored as if
-    it had not been learned from. Null and contradictory labels are ignored. If a class is missing,
-    the model gives every text the smoothed share of toxic labels, which is 0.1 without any label.
+    The model lists every telling term. It is calibrated on the examples, each scored as if it had
+    not been learned from. Null and contradictory labels, and those of absent documents, are
+    ignored. If a class is missing, that is logged, and the model gives every text the smoothed
+    share of toxic labels, which is 0.1 without any label.
     """
-    examples = _training_texts(docs, labels, max_examples)
-    lexicon = _learn_lexicon(examples, max_terms)
-    segmented = map_batches(
-        examples, lambda batches: map(lexicon.segment, batches), f"label INT, {_SEGMENTS}"
-    )
-    segmented = stage(segmented, "toxicity-calibration")
+    examples = training_texts(docs, labels, max_examples)
+    lexicon = _learn_lexicon(examples)
+    segmented = stage(lexicon.segment(examples, "label INT"), "toxicity-calibration")
     figures = ("n_words", "size(segments)", "aggregate(segments.score, 0D, (a, b) -> a + b)")
     smoothed = (f"1 + coalesce(sum({figure}), 0)" for figure in figures)
     n_words, n_segments, total = segmented.where("label = 0").selectExpr(*smoothed).first()
@@ -249,7 +304,7 @@ def fit_toxicity(
 
     calibration = segmented.selectExpr(chance.evidence, "label").limit(max_examples).toArrow()
     evidence, toxic = (column.to_numpy() for column in calibration.columns)
-    if len(set(toxic)) == 2:
+    if has_both_classes(toxic, "toxic"):
         (slope,), intercept = fit_logistic(evidence[:, None], toxic, ridge=0.1)
         if slope > 0:
             return ToxicityModel(lexicon, chance, float(slope), intercept)
@@ -265,12 +320,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float =
 
     There is one row per input row, also for repeated rows and null ids, and none for an empty
     table. A null or empty text has no passages and the lowest score. Two segments that joining
-    would not improve stay apart.
+    would not improve stay apart. Texts of any length are scanned whole, and further columns are
+    ignored whatever their names.
     """
-    lexicon, chance = model.lexicon, model.chance
-    segmented = map_batches(
-        texts_of(docs), lambda batches: map(lexicon.segment, batches), f"doc_id BIGINT, {_SEGMENTS}"
-    )
+    chance, segmented = model.chance, model.lexicon.segment(texts_of(docs), "doc_id BIGINT")
     log_odds = f"{literal(model.slope)} * {chance.evidence} + {literal(model.intercept)}"
     p_value = f"-expm1(-exp(-{chance.surprise('s.score')}))"
     passage = f"struct(s.start AS start, s.end AS end, s.score AS score, {p_value} AS p_value)"

@@ -1,17 +1,21 @@
 from __future__ import annotations
 
+import math
+import random
+import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import accumulate
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from railtidy.llm import queries
-from railtidy.llm.toxicity import fit_toxicity, maximal_segments, score_toxicity
+from railtidy.llm.toxicity import fit_toxicity, maximal_segments, score_toxicity, training_texts
 from tests.llm.samples import ODD_ROWS, documents, edited, labels, prose
-from tests.support import read_rows
+from tests.support import read_rows, rows_of
 
 
 def segments_by_definition(scores, start, stop):
@@ -63,8 +67,98 @@ def test_every_passage_is_found_and_copies_taint_no_words(spark):
     assert all(0 < row.score < 0.3 for row in others)
 
 
-def test_without_labels_or_documents(spark):
+def test_without_labels_or_documents(spark, caplog):
     model = fit_toxicity(documents(spark, []), labels(spark, "toxic", []))
+    assert "lack toxic labels" in caplog.text
     assert score_toxicity(documents(spark, []), model).collect() == []
     scores = [row.score for row in score_toxicity(documents(spark, ODD_ROWS), model).collect()]
     assert scores == pytest.approx([0.1] * len(ODD_ROWS))
+
+
+class PlainToxicity:
+    """The word scores and their law under chance, with dictionaries, for ASCII texts."""
+
+    def __init__(self, examples):
+        counts, stems = defaultdict(lambda: np.zeros(2)), {}
+        for text, label in examples:
+            chains = [self.terms(word) for word in re.findall(r"\w+", text)]
+            stems |= {term: stem for chain in chains for stem, term in zip([None, *chain], chain)}
+            for term in {term for chain in chains for term in chain}:
+                counts[term][1 - label] += 1
+        self.shares = (sum(counts.values()) + 1) / (sum(counts.values()).sum() + 2)
+        odds = {term: np.divide(*(n / self.shares + 10)) for term, n in counts.items() if n[0] > 1}
+        telling = {term for term in odds if math.log(odds[term]) > 0.5}
+        refining = {term for term, n in counts.items() if stems[term] in telling and n[1] > 1}
+        self.listed = {term: counts[term] for term in telling | refining}
+        clean = [self.segments(text, own=(0, 1)) for text, label in examples if not label]
+        totals = [total for _, found in clean for total in found]
+        self.rate = (1 + len(totals)) / (1 + sum(n_words for n_words, _ in clean))
+        self.decay = (1 + len(totals)) / (1 + sum(totals))
+
+    @staticmethod
+    def terms(word):
+        return [*(f"{word[:length]}-" for length in (4, 5, 7) if len(word) >= length), word]
+
+    def word_score(self, word, own):
+        prior, evidence = 10 * self.shares, np.zeros(2)
+        for counts in (self.listed[term] - own for term in self.terms(word) if term in self.listed):
+            others = prior + np.maximum(evidence - counts, 0)
+            prior, evidence = 10 * others / others.sum(), counts
+        return np.clip(math.log(np.divide(*((prior + evidence) / self.shares))), -8, 8) - 1
+
+    def segments(self, text, own):
+        scores = [self.word_score(word, own) for word in re.findall(r"\w+", text)]
+        return len(scores), [total for *_, total in segments_by_definition(scores, 0, len(scores))]
+
+    def p_values(self, text, own=(0, 0)):
+        n_words, totals = self.segments(text, own)
+        return [-math.expm1(-self.rate * n_words * math.exp(-self.decay * t)) for t in totals]
+
+    def evidence(self, text, own=(0, 0)):
+        return math.log1p(-sum(map(math.log, self.p_values(text, own))))
+
+
+@pytest.mark.parametrize("max_fan_out", [None, 100, 1], ids=["broadcast", "fetched", "relayed"])
+def test_scores_equal_those_of_a_plain_model(spark, request, monkeypatch, max_fan_out):
+    if max_fan_out:
+        request.getfixturevalue("no_broadcast")
+        monkeypatch.setattr("railtidy.llm.shards.MAX_FAN_OUT", max_fan_out)
+    # The insults are nonsense words, and a few labels are wrong on purpose.
+    insults = ["snorgle flarb", "snorgles", "flarbing snorg", "", "", "", "", "", ""]
+    texts = [f"{prose(n, 9)} {insults[n % 9]} {prose(n + 500, 9)}" for n in range(150)]
+    examples = [(text, int((n % 9 < 3) != (n % 37 == 0))) for n, text in enumerate(texts[:120])]
+    absent = [(-n, n % 2) for n in range(1, 2000)]
+    known = labels(spark, "toxic", [*enumerate(label for _, label in examples), *absent])
+    docs, plain = documents(spark, enumerate(texts)), PlainToxicity(examples)
+    model = fit_toxicity(docs, known, max_examples=120)
+
+    def chance(evidence):
+        return 1 / (1 + math.exp(-model.slope * evidence - model.intercept))
+
+    for row in score_toxicity(docs, model, significance=1).collect():
+        assert [p.p_value for p in row.passages] == pytest.approx(plain.p_values(texts[row.doc_id]))
+        assert row.score == pytest.approx(chance(plain.evidence(texts[row.doc_id])))
+    # The line is where the gradient of the penalised likelihood vanishes.
+    left_out = [(plain.evidence(text, (label, 1 - label)), label) for text, label in examples]
+    gradient = sum((chance(x) - label) * np.array([x, 1]) for x, label in left_out)
+    assert gradient + (0.1 * model.slope, 0) == pytest.approx([0, 0], abs=1e-3)
+
+
+def test_a_huge_lexicon_is_used_whole(spark):
+    nonsense = [f"{n * 7919 % 16**5:05x}" for n in range(110_000)]
+    toxic = [" ".join(random.Random(n).sample(nonsense, len(nonsense))) for n in range(6)]
+    clean = " ".join(f"zzzzzzz{n}" for n in range(200_000))
+    known = labels(spark, "toxic", [(n, int(n < 6)) for n in range(7)])
+    lexicon = fit_toxicity(documents(spark, enumerate([*toxic, clean])), known).lexicon
+    # Each word is a term, and so are its stems of four and five letters.
+    n_terms = 2 * len(nonsense) + len({word[:4] for word in nonsense})
+    assert lexicon.table.summary.n_rows == n_terms and not lexicon.table.fits_broadcast
+
+
+def test_texts_that_share_only_a_phrase_are_all_learned_from(spark):
+    quoting = [f"{prose(n + 10, 25)} {prose(1, 25)} {prose(n + 500, 25)}" for n in range(30)]
+    family = [edited(prose(2, 400), n, 1) for n in range(30)]
+    known = labels(spark, "toxic", [(n, 1) for n in range(60)])
+    examples = training_texts(documents(spark, enumerate(quoting + family)), known, 100)
+    kept = {text for text, _ in rows_of(examples)}
+    assert kept >= set(quoting) and 1 <= len(kept & set(family)) <= 3
