@@ -1,10 +1,11 @@
 """Sorting the suffixes of many short strings, one column at a time.
 
-Round ``j`` inserts the suffix of length ``j`` of every string into the Burrows-Wheeler transform of
-the collection and into its array of longest common prefixes (Bauer, Cox, Rosone and Sciortino,
-WABI 2012). Both arrays live in one file of two bytes per suffix, which a round reads from front to
-back while it writes the next. No suffixes are ever compared: where a suffix goes, and what it
-shares with its neighbours, follows from the place of the suffix that is one symbol shorter.
+From the last column to the first, a round inserts one suffix of every string into the
+Burrows-Wheeler transform of the collection and into its array of longest common prefixes (Bauer,
+Cox, Rosone and Sciortino, WABI 2012). A short string joins in when its end is reached. Both arrays
+live in one file of two bytes per suffix, which a round reads from front to back while it writes the
+next. No suffixes are ever compared: where a suffix goes, and what it shares with its neighbours,
+follows from the place of the suffix that is one symbol shorter.
 """
 
 from __future__ import annotations
@@ -44,9 +45,12 @@ class _Insertion(NamedTuple):
 
 def _range_minima(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """The least of ``values[start:stop]`` for mostly ascending ranges; 255 for an empty one."""
+    values, wide = np.append(values, np.uint8(255)), np.flatnonzero(stops - starts > 1)[::-1]
+    least = values.take(starts)
     # Taken backwards, the stretches between the ranges are empty and cost nothing.
-    edges = np.stack([starts[::-1], stops[::-1]], axis=1).ravel()
-    return np.minimum.reduceat(np.append(values, np.uint8(255)), edges)[-2::-2]
+    edges = np.stack([starts[wide], stops[wide]], axis=1).ravel()
+    least[wide] = np.minimum.reduceat(values, edges)[::2]
+    return least
 
 
 class _Extension:
@@ -59,45 +63,63 @@ class _Extension:
     def __init__(self, first_rows: np.ndarray) -> None:
         self._next_row = first_rows
         self._least_since = np.full(256, -1)
-        self._parts: list[_Insertion] = []
+        self._grown: list[tuple[np.ndarray, ...]] = []
+        self._changed: list[tuple[np.ndarray, ...]] = []
 
     def see(
         self, bwt: np.ndarray, common: np.ndarray, new: np.ndarray, strings: np.ndarray
     ) -> None:
-        """Take in a chunk, in which ``new`` marks the suffixes of ``strings`` just inserted."""
-        order = np.argsort(bwt, kind="stable")
-        opens = np.flatnonzero(run_starts(bwt[order]))
-        symbols, stops = bwt[order[opens]], np.append(opens[1:], len(bwt))
-        is_new = new[order]
+        """Take in a chunk, in which ``new`` marks the suffixes just inserted.
+
+        ``strings`` are theirs, ordered by their symbols. Old entries are taken run by run.
+        """
+        breaks = run_starts(bwt) | new
+        breaks[1:] |= new[:-1]
+        edges = np.flatnonzero(np.append(breaks, True))
+        run_symbols = bwt.take(edges[:-1])
+        order = np.argsort(run_symbols, kind="stable")
+        run_symbols, starts, stops = (of.take(order) for of in (run_symbols, edges, edges[1:]))
+        earlier, opens = bounds_of(stops - starts), np.flatnonzero(run_starts(run_symbols))
+        symbols, closes = run_symbols[opens], np.append(opens[1:], len(order))
+
+        is_new = new.take(starts)
         affected = is_new.copy()
         affected[1:] |= is_new[:-1]
         # The first occurrence in a chunk may follow a new one of an earlier chunk.
         affected[opens] = True
-        ranks = np.flatnonzero(affected)
-        places, firsts = order[ranks], np.searchsorted(ranks, opens)
-
-        after_previous = order[ranks - 1] + 1
+        runs = np.flatnonzero(affected)
+        firsts, after_previous = np.searchsorted(runs, opens), stops.take(runs - 1)
         after_previous[firsts] = 0
-        least = _range_minima(common, after_previous, places + 1).astype(np.int16)
+        least = _range_minima(common, after_previous, starts.take(runs) + 1).astype(np.int16)
         least[firsts] = np.minimum(least[firsts], self._least_since[symbols])
-        shift = np.zeros(256, np.int64)
-        shift[symbols] = self._next_row[symbols] - opens
-        rows = ranks + shift[bwt[places]]
+        shifts, own = self._next_row[symbols] - earlier[opens], run_symbols.take(runs)
+        rows = earlier.take(runs) + np.repeat(shifts, np.diff(firsts, append=len(runs)))
 
-        goes_on = bwt[places] != END
-        grows = goes_on & is_new[ranks]
-        growing = strings[np.argsort(bwt[new], kind="stable")][: grows.sum()]
-        self._parts.append(_Insertion(rows[grows], growing, rows[goes_on], least[goes_on] + 1))
+        going_on = slice(np.searchsorted(own, np.uint8(END)))
+        grows = np.flatnonzero(is_new.take(runs[going_on]))
+        self._grown.append((own.take(grows), rows.take(grows), strings[: len(grows)]))
+        self._changed.append((own[going_on], rows[going_on], least[going_on] + 1))
 
-        self._next_row[symbols] += stops - opens
+        self._next_row[symbols] += earlier[closes] - earlier[opens]
         np.minimum(self._least_since, common.min(), out=self._least_since)
         ends = np.full(len(symbols), len(bwt))
-        self._least_since[symbols] = _range_minima(common, order[stops - 1] + 1, ends)
+        self._least_since[symbols] = _range_minima(common, stops[closes - 1], ends)
+
+    def insertion(self, joining: _Insertion) -> _Insertion:
+        """The empty suffixes that are ``joining``, and then the longer ones symbol by symbol."""
+        columns = []
+        for chunks in (self._grown, self._changed):
+            symbols, *found = map(np.concatenate, zip(*chunks))
+            order = np.argsort(symbols, kind="stable")
+            columns += [column.take(order) for column in found]
+        return _Insertion(*map(np.concatenate, zip(joining, columns)))
+
 
-    def insertion(self) -> _Insertion:
-        rows, strings, changed_rows, changed_to = map(np.concatenate, zip(*self._parts))
-        new, changed = np.argsort(rows, kind="stable"), np.argsort(changed_rows, kind="stable")
-        return _Insertion(rows[new], strings[new], changed_rows[changed], changed_to[changed])
+def _joining(lengths: np.ndarray, column: int) -> _Insertion:
+    """The empty suffixes of the strings that end at a column. Such suffixes go by their string."""
+    started = np.flatnonzero(lengths >= column)
+    rows = np.flatnonzero(lengths[started] == column)
+    return _Insertion(rows, started[rows], rows, np.zeros(len(rows), np.int16))
 
 
 def _insert(
@@ -114,18 +136,28 @@ def _insert(
         entries[~new] = np.frombuffer(old.read(2 * (len(entries) - len(places))), "<u2")
         common = entries.view(np.uint8)[1::2]
         common[insertion.changed_rows[changed] - start] = insertion.changed_to[changed]
-        extension.see(entries.astype(np.uint8), common.copy(), new, insertion.strings[added])
+        strings = insertion.strings[added].take(np.argsort(symbols[added], kind="stable"))
+        extension.see(entries.astype(np.uint8), (entries >> 8).astype(np.uint8), new, strings)
         yield entries
 
 
-def _common_prefixes(source: BinaryIO, rows: np.ndarray) -> np.ndarray:
-    """The common prefixes at the ascending ``rows`` of a finished file."""
-    common, start = np.empty(len(rows), np.uint8), 0
-    while chunk := source.read(2 * CHUNK_ENTRIES):
-        inside = slice(*np.searchsorted(rows, (start, start + CHUNK_ENTRIES)))
-        common[inside] = np.frombuffer(chunk, np.uint8)[1::2][rows[inside] - start]
-        start += CHUNK_ENTRIES
-    return common
+def _long_suffixes(
+    entries: np.ndarray, whole: _Insertion, lengths: np.ndarray, min_length: int
+) -> Suffixes:
+    """Walk the finished transform from the rows of the whole strings to ever shorter suffixes.
+
+    Below the empty ones, the n-th row leads to the n-th entry in the order of the symbols.
+    """
+    shorter = np.argsort(entries.astype(np.uint8), kind="stable")
+    rows, strings, found = whole.rows, whole.strings, []
+    while len(rows):
+        is_long = lengths[strings] - len(found) >= min_length
+        rows, strings = rows[is_long], strings[is_long]
+        found.append((rows, strings, np.full(len(rows), len(found))))
+        rows = shorter[rows - len(lengths)]
+    rows, strings, offsets = map(np.concatenate, zip(*found))
+    order = np.argsort(rows)
+    return Suffixes(strings[order], offsets[order], entries[rows[order]] >> 8)
 
 
 @contextmanager
@@ -146,31 +178,23 @@ def sort_suffixes(strings: np.ndarray, min_length: int, work_uri: str) -> Suffix
     ``strings`` has one row of under 255 bytes per string, padded with ``END``. The files go into a
     folder of their own under ``work_uri``. ``common`` refers to the preceding suffix of any length.
     """
-    n_strings, lengths = len(strings), (strings != END).sum(axis=1)
-    everyone = np.arange(n_strings)
-    insertion = _Insertion(everyone, everyone, everyone, np.zeros(n_strings, np.uint8))
-    occurrences = np.zeros(256, np.int64)
-    # The row, string and offset of the suffixes that are long enough, ascending by row.
-    long = np.empty((3, 0), np.int64)
+    lengths, occurrences = (strings != END).sum(axis=1), np.zeros(256, np.int64)
+    preceding = np.vstack([np.full(len(strings), END, np.uint8), strings.T])
+    upcoming = _joining(lengths, lengths.max())
     with _own_folder(work_uri) as files:
-        files.open_output_stream("0").close()
-        for length in range(lengths.max() + 1):
-            offsets = lengths[insertion.strings] - length
-            symbols = np.where(offsets > 0, strings[insertion.strings, offsets - 1], END)
+        files.open_output_stream(str(lengths.max() + 1)).close()
+        for column in range(lengths.max(), -1, -1):
+            insertion, symbols = upcoming, preceding[column].take(upcoming.strings)
             occurrences += np.bincount(symbols, minlength=256)
-            extension = _Extension(n_strings + bounds_of(occurrences)[:-1])
+            extension = _Extension((lengths >= column - 1).sum() + bounds_of(occurrences)[:-1])
             with (
-                files.open_input_file(str(length)) as old,
-                files.open_output_stream(str(length + 1)) as new,
+                files.open_input_file(str(column + 1)) as old,
+                files.open_output_stream(str(column)) as new,
             ):
                 for entries in _insert(old, occurrences.sum(), insertion, symbols, extension):
                     new.write(entries)
-            files.delete_file(str(length))
-            if length >= min_length:
-                at = np.searchsorted(long[0], insertion.rows - np.arange(len(offsets)))
-                long[0] += np.bincount(at, minlength=long.shape[1] + 1).cumsum()[:-1]
-                added = (insertion.rows, insertion.strings, offsets)
-                long = np.stack([np.insert(was, at, more) for was, more in zip(long, added)])
-            insertion = extension.insertion()
-        with files.open_input_file(str(lengths.max() + 1)) as finished:
-            return Suffixes(long[1], long[2], _common_prefixes(finished, long[0]))
+            files.delete_file(str(column + 1))
+            upcoming = extension.insertion(_joining(lengths, column - 1))
+        with files.open_input_file("0") as finished:
+            entries = np.frombuffer(finished.read(), "<u2")
+    return _long_suffixes(entries, insertion, lengths, min_length)

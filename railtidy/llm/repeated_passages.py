@@ -7,16 +7,18 @@ one wherever they stand. Pieces with different minimizers never need to meet.
 
 1. Count the minimizers. Most occur once, and their pieces never leave their shard.
 2. Group the other pieces by minimizer and sort their suffixes. Equal windows become neighbours, and
-   each learns the smallest id among the documents that have it.
+   the common prefixes tell each the smallest id among the documents that have it.
 3. Send those verdicts back and cut the texts.
 
+Hashes only route pieces or rule them out; every verdict is read from the sorted suffixes. Of equal
+pieces two are sorted: one for the first document that has it, and one for all the later ones.
+
 At the edge of a widespread passage, one minimizer stands in countless different pieces. These are
 split into single windows, which spread evenly by their own hashes.
 """
 
 from __future__ import annotations
 
-import itertools
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -30,24 +32,36 @@ from railtidy.llm.arrays import (
     binary_rows,
     bounds_of,
     flat_bytes,
+    kinds_of,
+    portions,
     ranges,
     row_of,
+    row_sums,
     run_starts,
     struct_rows,
 )
 from railtidy.llm.collection_bwt import END, sort_suffixes
 from railtidy.llm.corpus import texts_of
-from railtidy.llm.hashing import GOLDEN, eight_bytes_at, hash_spans, mix
+from railtidy.llm.hashing import GOLDEN, eight_bytes_at, extend, mix
 from railtidy.llm.shards import SHARD_BYTES, Merged, Shards, records
 from railtidy.sources.filesystem import Location
 from railtidy.sources.scratch import shared_folder
 
-# The suffixes of about so many pieces are sorted together. A minimizer with more is crowded.
-BLOCK_PIECES = 20_000
+# The suffixes of about so many pieces are sorted together, which is usually all of a bucket.
+BLOCK_PIECES = 50_000
+
+# In the census, the last bits of a minimizer's key are a hash of one of its pieces.
+_SAMPLE_BITS = np.uint64(0xFFFF)
+
+# A minimizer with more different pieces than this, or than a block holds, is crowded.
+_MOST_VARIANTS = 20_000
 
 _ALONE, _SHARED, _CROWDED = range(3)
 _CENSUS = np.dtype([("key", "<u8"), ("pieces", "<u4"), ("variants", "<u4")])
 
+# A piece's repeated windows, as bits: in the first document that has it, and in the later ones.
+_VERDICT = np.dtype([("first", "<u4"), ("later", "<u4")])
+
 _NO_ID = np.iinfo(np.int64).max
 _CACHED_BYTES = 1 << 15
 
@@ -57,12 +71,16 @@ _RESULT = (
 
 
 class _Pieces(NamedTuple):
-    """Runs of windows in a shard's bytes, with the key they are grouped by and their document."""
+    """Runs of windows in a shard's bytes, with the key they are grouped by and their document.
+
+    A piece that ``has_later`` also stands for its copies in documents with greater ids.
+    """
 
     starts: np.ndarray
     n_windows: np.ndarray
     keys: np.ndarray
     owners: np.ndarray
+    has_later: np.ndarray
 
     def take(self, chosen: np.ndarray) -> _Pieces:
         return _Pieces(*(column[chosen] for column in self))
@@ -74,10 +92,11 @@ class _Copies(NamedTuple):
     examples: np.ndarray
     kind: np.ndarray
     first_owners: np.ndarray
+    has_later: np.ndarray
     is_later: np.ndarray
 
     @classmethod
-    def among(cls, rows: np.ndarray, owners: np.ndarray) -> _Copies:
+    def among(cls, rows: np.ndarray, owners: np.ndarray, has_later: np.ndarray) -> _Copies:
         values = binary_rows(rows.ravel(), rows.shape[1] * np.arange(len(rows) + 1))
         encoded = values.dictionary_encode()
         kind = encoded.indices.to_numpy()
@@ -85,11 +104,15 @@ class _Copies(NamedTuple):
         examples[kind] = np.arange(len(rows))
         first_owners = np.full(len(examples), _NO_ID)
         np.minimum.at(first_owners, kind, owners)
-        return cls(examples, kind, first_owners, owners > first_owners[kind])
+        is_later = owners > first_owners[kind]
+        any_later = np.bincount(kind, is_later | has_later) > 0
+        return cls(examples, kind, first_owners, any_later, is_later)
 
     def spread(self, verdicts: np.ndarray) -> np.ndarray:
-        """Each row's repeated windows, as bits: those of its kind, or all if it came later."""
-        return np.where(self.is_later, -1, verdicts[self.kind])
+        """Each row's verdict, given those of the kinds."""
+        of_rows = verdicts[self.kind]
+        of_rows["first"] = np.where(self.is_later, of_rows["later"], of_rows["first"])
+        return of_rows
 
 
 @dataclass(frozen=True)
@@ -112,7 +135,22 @@ class _Windows:
 
     @property
     def record(self) -> np.dtype:
-        return np.dtype([("key", "<u8"), ("owner", "<i8"), ("text", "u1", (self.piece_bytes,))])
+        text = ("text", "u1", (self.piece_bytes,))
+        return np.dtype([("key", "<u8"), ("owner", "<i8"), ("has_later", "?"), text])
+
+    def hashes(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The hash of the window at each start."""
+        loads, hashes = eight_bytes_at(data), np.zeros(len(starts), np.uint64)
+        for at in (*range(0, self.length - 8, 8), self.length - 8):
+            hashes = extend(hashes ^ hashes >> 32, loads[starts + at])
+        return mix(hashes)
+
+    def might_overlap(self, texts: np.ndarray) -> np.ndarray:
+        """Whether each piece has a window whose hash occurs twice among these pieces."""
+        n_windows = (texts != END).sum(axis=1) - self.length + 1
+        starts = ranges(self.piece_bytes * np.arange(len(texts)), n_windows)
+        kind = kinds_of(self.hashes(texts.ravel(), starts))
+        return row_sums(np.bincount(kind)[kind] > 1, bounds_of(n_windows)) > 0
 
     def minimizers(self, data: np.ndarray) -> np.ndarray:
         """The least hash among the seeds of each window."""
@@ -155,7 +193,8 @@ class _Shard:
         run = np.repeat(np.arange(len(firsts)), n_pieces)
         starts = firsts[run] + windows.per_piece * ranges(0, n_pieces)
         owners = self._ids.fill_null(_NO_ID).to_numpy()[rows[run]]
-        return _Pieces(starts, np.minimum(ends[run] - starts, windows.per_piece), keys[run], owners)
+        sizes = np.minimum(ends[run] - starts, windows.per_piece)
+        return _Pieces(starts, sizes, keys[run], owners, np.zeros(len(run), bool))
 
     def _bytes_of(self, pieces: _Pieces) -> np.ndarray:
         width = self._windows.piece_bytes
@@ -165,15 +204,25 @@ class _Shard:
         return rows
 
     def _distinct(self, pieces: _Pieces) -> tuple[_Pieces, _Copies]:
-        copies = _Copies.among(self._bytes_of(pieces), pieces.owners)
-        return pieces.take(copies.examples)._replace(owners=copies.first_owners), copies
+        copies = _Copies.among(self._bytes_of(pieces), pieces.owners, pieces.has_later)
+        kinds = pieces.take(copies.examples)
+        return kinds._replace(owners=copies.first_owners, has_later=copies.has_later), copies
+
+    def _samples(self) -> np.ndarray:
+        """A short hash of each piece. Its two ends are all that the seed may leave uncovered."""
+        starts, n_windows, *_ = self._pieces
+        end = _Windows(max(self._windows.length - self._windows.seed, 8))
+        last_starts = starts + n_windows - 1 + self._windows.length - end.length
+        first, last = np.split(end.hashes(self._data, np.concatenate([starts, last_starts])), 2)
+        return extend(first, last) & _SAMPLE_BITS
 
     def census(self) -> np.ndarray:
-        """For each minimizer, its pieces and how many different ones follow the first."""
+        """For each minimizer, its pieces, a sample of them, and how many others are different."""
         keys, key, counts = np.unique(self._pieces.keys, return_inverse=True, return_counts=True)
         repeated = np.flatnonzero(counts[key] > 1)
         _, copies = self._distinct(self._pieces.take(repeated))
         different = np.bincount(key[repeated[copies.examples]], minlength=len(keys))
+        keys[key] = self._pieces.keys | self._samples()
         return records(_CENSUS, key=keys, pieces=counts, variants=np.maximum(different - 1, 0))
 
     def suspects(self, standing: np.ndarray) -> _Suspects:
@@ -188,17 +237,15 @@ class _Shard:
         parts, single = kinds.take(whole), np.flatnonzero(crowded[whole])
         parts.starts[:] += shifts
         parts.n_windows[single] = 1
-        lengths = np.full(len(single), self._windows.length)
-        parts.keys[single] = hash_spans(self._data, parts.starts[single], lengths) & self._key_mask
+        parts.keys[single] = self._windows.hashes(self._data, parts.starts[single]) & self._key_mask
         sent, part_copies = self._distinct(parts)
         order = np.argsort(sent.keys, kind="stable")
         return _Suspects(pieces, copies, whole, shifts, part_copies, order, sent.take(order))
 
     def question(self, standing: np.ndarray) -> np.ndarray:
         sent = self.suspects(standing).sent
-        return records(
-            self._windows.record, key=sent.keys, owner=sent.owners, text=self._bytes_of(sent)
-        )
+        owners = {"owner": sent.owners, "has_later": sent.has_later}
+        return records(self._windows.record, key=sent.keys, **owners, text=self._bytes_of(sent))
 
     def result(self, standing: np.ndarray, verdicts: np.ndarray) -> pa.RecordBatch:
         firsts, lasts = self.suspects(standing).repeated_windows(verdicts)
@@ -237,48 +284,58 @@ class _Suspects(NamedTuple):
     def repeated_windows(self, verdicts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first and last repeated window of each piece that has one. The two always overlap."""
         of_parts = self.part_copies.spread(verdicts[np.argsort(self.order)])
-        is_split = np.bincount(self.whole_of_part)[self.whole_of_part] > 1
-        of_parts = np.where(is_split, (of_parts & 1) << self.shift_of_part, of_parts)
-        of_kinds = np.zeros(len(self.copies.examples), np.int64)
-        np.bitwise_or.at(of_kinds, self.whole_of_part, of_parts)
-        bits = self.copies.spread(of_kinds) & ((1 << self.pieces.n_windows) - 1)
+        of_kinds = np.zeros(len(self.copies.examples), _VERDICT)
+        for name in _VERDICT.names:
+            of_kinds[name] = np.bincount(self.whole_of_part, of_parts[name] << self.shift_of_part)
+        bits = self.copies.spread(of_kinds)["first"].astype(np.int64)
         starts, bits = self.pieces.starts[bits > 0], bits[bits > 0]
         return starts + np.frexp(bits & -bits)[1] - 1, starts + np.frexp(bits)[1] - 1
 
 
 def _standing(census: np.ndarray, block_pieces: int) -> np.ndarray:
-    _, key = np.unique(census["key"], return_inverse=True)
+    """Whether each minimizer is alone, shared or crowded. Each different sample is a variant."""
+    samples, sample = np.unique(census["key"], return_inverse=True)
+    key_of_sample = run_starts(samples & ~_SAMPLE_BITS).cumsum() - 1
+    key = key_of_sample[sample]
     pieces, variants = (np.bincount(key, census[name]) for name in ("pieces", "variants"))
-    return np.select([variants > block_pieces, pieces > 1], [_CROWDED, _SHARED], _ALONE)[key]
+    is_crowded = variants + np.bincount(key_of_sample) > min(block_pieces, _MOST_VARIANTS)
+    return np.select([is_crowded, pieces > 1], [_CROWDED, _SHARED], _ALONE)[key]
 
 
 def _merge_copies(asked: np.ndarray) -> Merged:
     """Let the smallest owner of each piece ask for all that have it."""
-    copies = _Copies.among(asked["text"], asked["owner"])
+    copies = _Copies.among(asked["text"], asked["owner"], asked["has_later"])
     kinds = asked[copies.examples]
-    kinds["owner"] = copies.first_owners
+    kinds["owner"], kinds["has_later"] = copies.first_owners, copies.has_later
     order = np.argsort(kinds["key"], kind="stable")
     return kinds[order], lambda verdicts: copies.spread(verdicts[np.argsort(order)])
 
 
+def _sorted_verdicts(pieces: np.ndarray, windows: _Windows, work_uri: str) -> np.ndarray:
+    """Sort the suffixes, and mark each window that has a neighbour with a smaller owner."""
+    later = pieces[pieces["has_later"]]
+    suffixes = sort_suffixes(np.vstack([pieces["text"], later["text"]]), windows.length, work_uri)
+    owners = np.concatenate([pieces["owner"], later["owner"] + 1])[suffixes.string]
+    differs = suffixes.common < windows.length
+    repeats = owners > np.minimum.reduceat(owners, np.flatnonzero(differs))[differs.cumsum() - 1]
+    bits = np.bincount(suffixes.string, repeats << suffixes.offset)
+    verdicts = np.zeros(len(pieces), _VERDICT)
+    verdicts["first"], verdicts["later"][pieces["has_later"]] = np.split(bits, [len(pieces)])
+    return verdicts
+
+
 def _judge(asked: np.ndarray, windows: _Windows, block_pieces: int, work_uri: str) -> np.ndarray:
     """For each piece, one bit per window: whether a document with a smaller id has it too."""
-    copies = _Copies.among(asked["text"], asked["owner"])
-    order = np.argsort(asked["key"][copies.examples])
-    opens = run_starts(asked["key"][copies.examples[order]])
-    # A piece with no different one under its key has nothing to be sorted against.
-    in_company = ~(opens & np.roll(opens, -1))
-    order, groups = order[in_company], np.flatnonzero(opens[in_company])
-    verdicts = np.zeros(len(copies.examples), np.int64)
-    blocks = groups[run_starts(groups // block_pieces)]
-    for start, stop in itertools.pairwise([*blocks, len(order)]):
-        kinds = order[start:stop]
-        suffixes = sort_suffixes(asked["text"][copies.examples[kinds]], windows.length, work_uri)
-        kind, differs = kinds[suffixes.string], suffixes.common < windows.length
-        owners = copies.first_owners[kind]
-        later = owners > np.minimum.reduceat(owners, np.flatnonzero(differs))[differs.cumsum() - 1]
-        np.add.at(verdicts, kind[later], 1 << suffixes.offset[later])
-    return copies.spread(verdicts)
+    pieces, share_out = _merge_copies(asked)
+    opens, is_suspect = run_starts(pieces["key"]), pieces["has_later"].copy()
+    in_company = np.flatnonzero(~(opens & np.roll(opens, -1)))
+    is_suspect[in_company] |= windows.might_overlap(pieces["text"][in_company])
+    suspects, verdicts = np.flatnonzero(is_suspect), np.zeros(len(pieces), _VERDICT)
+    groups = np.append(np.flatnonzero(run_starts(pieces["key"][suspects])), len(suspects))
+    for portion in portions(np.diff(groups), block_pieces):
+        block = suspects[groups[portion.start] : groups[portion.stop]]
+        verdicts[block] = _sorted_verdicts(pieces[block], windows, work_uri)
+    return share_out(verdicts)
 
 
 def remove_repeated_passages(
@@ -295,14 +352,15 @@ def remove_repeated_passages(
 
     There is one row per input row, and none for an empty table. A null text is empty, and texts
     may be of any length. Rows with the same id take nothing from each other, as a document does
-    not from itself. Rows without an id count as having the greatest possible one.
+    not from itself. Rows without an id count as having the greatest possible one. Further columns
+    are ignored, whatever their names.
     """
     if not 8 <= min_bytes <= 200:
         raise ValueError("min_bytes must be from 8 to 200")
     spark, windows = docs.sparkSession, _Windows(min_bytes)
     work_uri = Location(spark, shared_folder(spark)).uri
     shards = Shards.of(texts_of(docs), shard_bytes)
-    cut = partial(_Shard, windows=windows, key_mask=shards.key_mask)
+    cut = partial(_Shard, windows=windows, key_mask=shards.key_mask & ~_SAMPLE_BITS)
     counted = shards.ask(
         lambda batch: cut(batch).census(), partial(_standing, block_pieces=block_pieces), _CENSUS
     )
@@ -311,5 +369,6 @@ def remove_repeated_passages(
         partial(_judge, windows=windows, block_pieces=block_pieces, work_uri=work_uri),
         windows.record,
         _merge_copies,
+        _VERDICT,
     )
     return judged.map(lambda batch, *replies: cut(batch).result(*replies), _RESULT)

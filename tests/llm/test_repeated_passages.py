@@ -8,9 +8,10 @@ import re
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from railtidy.llm import collection_bwt, queries
+from railtidy.llm import collection_bwt, queries, repeated_passages
 from railtidy.llm.collection_bwt import END, sort_suffixes
 from railtidy.llm.repeated_passages import remove_repeated_passages
 from tests.llm.samples import ODD_ROWS, documents, edited, prose
@@ -81,6 +82,35 @@ def test_relays_keep_the_first_owner_of_a_widespread_passage(spark, monkeypatch)
     )
 
 
+def test_nothing_goes_unless_the_common_prefixes_say_so(spark, monkeypatch):
+    def without_common_prefixes(*arguments):
+        suffixes = sort_suffixes(*arguments)
+        return suffixes._replace(common=0 * suffixes.common)
+
+    monkeypatch.setattr(repeated_passages, "sort_suffixes", without_common_prefixes)
+    docs = documents(spark, [(n, edited(prose(1, 90), n, n % 2)) for n in range(6)])
+    assert remove_repeated_passages(docs).where("size(removed) > 0").isEmpty()
+
+
+def test_a_minimizer_that_is_spread_thinly_over_many_shards_is_split():
+    def most_pieces_under_one_key(texts):
+        windows, key_mask = repeated_passages._Windows(50), ~np.uint64(0xFFFF)
+        batches = (pa.record_batch({"doc_id": [n], "text": [text]}) for n, text in enumerate(texts))
+        shards = [repeated_passages._Shard(batch, windows, key_mask) for batch in batches]
+        censuses = [shard.census() for shard in shards]
+        standing = repeated_passages._standing(np.concatenate(censuses), block_pieces=12)
+        replies = np.split(standing, np.cumsum([len(census) for census in censuses]))
+        sent = np.concatenate([shard.question(reply) for shard, reply in zip(shards, replies)])
+        different, _ = repeated_passages._merge_copies(sent)
+        return np.unique(different["key"], return_counts=True)[1].max(), len(different)
+
+    framed = [f"{prose(n + 10, 9)} {prose(1, 25)} {prose(n + 500, 9)}" for n in range(80)]
+    assert most_pieces_under_one_key(framed)[0] <= 12
+    # Mere copies are no variants, and stay whole pieces.
+    copy = [prose(1, 25)]
+    assert most_pieces_under_one_key(80 * copy) == most_pieces_under_one_key(2 * copy)
+
+
 def test_no_documents_and_no_windows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
     short = remove_repeated_passages(documents(spark, [(1, None), (2, "ab")]))
