@@ -18,7 +18,7 @@ from typing import BinaryIO, NamedTuple
 import numpy as np
 from pyarrow.fs import FileSystem, SubTreeFileSystem
 
-from railtidy.llm.arrays import bounds_of, run_starts
+from railtidy.llm.arrays import bounds_of
 
 # Pads the strings and precedes each of them in the transform. UTF-8 never uses this byte.
 END = 0xFF
@@ -71,39 +71,37 @@ class _Extension:
     ) -> None:
         """Take in a chunk, in which ``new`` marks the suffixes just inserted.
 
-        ``strings`` are theirs, ordered by their symbols. Old entries are taken run by run.
+        ``strings`` are theirs, ordered by their symbols.
         """
-        breaks = run_starts(bwt) | new
-        breaks[1:] |= new[:-1]
-        edges = np.flatnonzero(np.append(breaks, True))
-        run_symbols = bwt.take(edges[:-1])
-        order = np.argsort(run_symbols, kind="stable")
-        run_symbols, starts, stops = (of.take(order) for of in (run_symbols, edges, edges[1:]))
-        earlier, opens = bounds_of(stops - starts), np.flatnonzero(run_starts(run_symbols))
-        symbols, closes = run_symbols[opens], np.append(opens[1:], len(order))
-
-        is_new = new.take(starts)
+        order = np.argsort(bwt, kind="stable")
+        closes = np.searchsorted(bwt, np.arange(256, dtype=np.uint8), "right", order)
+        counts = np.diff(closes, prepend=0)
+        symbols, shifts = np.flatnonzero(counts), self._next_row - closes + counts
+        opens = (closes - counts)[symbols]
+
+        is_new = new.take(order, mode="wrap")
         affected = is_new.copy()
         affected[1:] |= is_new[:-1]
         # The first occurrence in a chunk may follow a new one of an earlier chunk.
         affected[opens] = True
-        runs = np.flatnonzero(affected)
-        firsts, after_previous = np.searchsorted(runs, opens), stops.take(runs - 1)
+        ranks = np.flatnonzero(affected)
+        places, firsts = order.take(ranks), np.searchsorted(ranks, opens)
+        after_previous = order.take(ranks - 1) + 1
         after_previous[firsts] = 0
-        least = _range_minima(common, after_previous, starts.take(runs) + 1).astype(np.int16)
+        least = _range_minima(common, after_previous, places + 1).astype(np.int16)
         least[firsts] = np.minimum(least[firsts], self._least_since[symbols])
-        shifts, own = self._next_row[symbols] - earlier[opens], run_symbols.take(runs)
-        rows = earlier.take(runs) + np.repeat(shifts, np.diff(firsts, append=len(runs)))
+        own = bwt.take(places)
+        rows = ranks + shifts.take(own)
 
         going_on = slice(np.searchsorted(own, np.uint8(END)))
-        grows = np.flatnonzero(is_new.take(runs[going_on]))
+        grows = np.flatnonzero(is_new.take(ranks[going_on]))
         self._grown.append((own.take(grows), rows.take(grows), strings[: len(grows)]))
         self._changed.append((own[going_on], rows[going_on], least[going_on] + 1))
 
-        self._next_row[symbols] += earlier[closes] - earlier[opens]
+        self._next_row += counts
         np.minimum(self._least_since, common.min(), out=self._least_since)
         ends = np.full(len(symbols), len(bwt))
-        self._least_since[symbols] = _range_minima(common, stops[closes - 1], ends)
+        self._least_since[symbols] = _range_minima(common, order[closes[symbols] - 1] + 1, ends)
 
     def insertion(self, joining: _Insertion) -> _Insertion:
         """The empty suffixes that are ``joining``, and then the longer ones symbol by symbol."""

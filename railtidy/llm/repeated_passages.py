@@ -5,7 +5,8 @@ round for each byte of the longest string. So the documents are cut into short o
 their minimizers: all windows of a piece have the same least seed, and equal windows have the same
 one wherever they stand. Pieces with different minimizers never need to meet.
 
-1. Count the minimizers. Most occur once, and their pieces never leave their shard.
+1. Count the minimizers. Most occur once, and their pieces never leave their shard. Within copies, a
+   minimizer always has the same piece and neighbours, and such pieces are joined into longer ones.
 2. Group the other pieces by minimizer and sort their suffixes. Equal windows become neighbours, and
    the common prefixes tell each the smallest id among the documents that have it.
 3. Send those verdicts back and cut the texts.
@@ -50,14 +51,11 @@ from railtidy.sources.scratch import shared_folder
 # The suffixes of about so many pieces are sorted together, which is usually all of a bucket.
 BLOCK_PIECES = 50_000
 
-# In the census, the last bits of a minimizer's key are a hash of one of its pieces.
-_SAMPLE_BITS = np.uint64(0xFFFF)
-
 # A minimizer with more different pieces than this, or than a block holds, is crowded.
 _MOST_VARIANTS = 20_000
 
-_ALONE, _SHARED, _CROWDED = range(3)
-_CENSUS = np.dtype([("key", "<u8"), ("pieces", "<u4"), ("variants", "<u4")])
+_ALONE, _UNIFORM, _VARIED, _CROWDED = range(4)
+_CENSUS = np.dtype([("key", "<u8"), ("sample", "<u8"), ("pieces", "<u4"), ("variants", "<u4")])
 
 # A piece's repeated windows, as bits: in the first document that has it, and in the later ones.
 _VERDICT = np.dtype([("first", "<u4"), ("later", "<u4")])
@@ -85,6 +83,10 @@ class _Pieces(NamedTuple):
     def take(self, chosen: np.ndarray) -> _Pieces:
         return _Pieces(*(column[chosen] for column in self))
 
+    def follows(self) -> np.ndarray:
+        """Whether each piece's first window is the next after those of the piece before it."""
+        return self.starts == np.roll(self.starts + self.n_windows, 1)
+
 
 class _Copies(NamedTuple):
     """Equal rows of bytes: one row for each ``kind``, and the smallest owner among its rows."""
@@ -127,7 +129,7 @@ class _Windows:
 
     @property
     def per_piece(self) -> int:
-        return min(self.length - self.seed + 1, 32)
+        return min(self.length, 32)
 
     @property
     def piece_bytes(self) -> int:
@@ -138,6 +140,13 @@ class _Windows:
         text = ("text", "u1", (self.piece_bytes,))
         return np.dtype([("key", "<u8"), ("owner", "<i8"), ("has_later", "?"), text])
 
+    def pieces_of(self, firsts: np.ndarray, n_windows: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Cut runs of windows into pieces: the run, start and number of windows of each."""
+        n_pieces = -(-n_windows // self.per_piece)
+        run, skipped = np.repeat(np.arange(len(firsts)), n_pieces), ranges(0, n_pieces)
+        skipped *= self.per_piece
+        return run, firsts[run] + skipped, np.minimum(n_windows[run] - skipped, self.per_piece)
+
     def hashes(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The hash of the window at each start."""
         loads, hashes = eight_bytes_at(data), np.zeros(len(starts), np.uint64)
@@ -167,6 +176,17 @@ class _Windows:
         return least
 
 
+def _count_variants(
+    keys: np.ndarray, key: np.ndarray, samples: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """One of the samples under each of the distinct keys, and how many different ones it leaves."""
+    chosen = np.empty_like(keys)
+    chosen[key] = samples
+    others = np.flatnonzero(samples != chosen[key])
+    _, distinct = np.unique(mix(keys[key[others]]) ^ samples[others], return_index=True)
+    return chosen, np.bincount(key[others[distinct]], minlength=len(keys))
+
+
 class _Shard:
     """The pieces of one shard. Every pass derives them anew, in the same order."""
 
@@ -188,12 +208,11 @@ class _Shard:
             firsts = np.flatnonzero(run_starts(least) | forced[at : at + len(least)])
             runs.append((at + firsts, mix(least[firsts]) & self._key_mask))
         firsts, keys = map(np.concatenate, zip(*runs))
+        opens = run_starts(keys) | forced[firsts]
+        firsts, keys = firsts[opens], keys[opens]
         ends, rows = np.append(firsts, n_windows)[1:], row_of(firsts, bounds)
-        n_pieces = np.where(firsts < stops[rows], -((firsts - ends) // windows.per_piece), 0)
-        run = np.repeat(np.arange(len(firsts)), n_pieces)
-        starts = firsts[run] + windows.per_piece * ranges(0, n_pieces)
+        run, starts, sizes = windows.pieces_of(firsts, (ends - firsts) * (firsts < stops[rows]))
         owners = self._ids.fill_null(_NO_ID).to_numpy()[rows[run]]
-        sizes = np.minimum(ends[run] - starts, windows.per_piece)
         return _Pieces(starts, sizes, keys[run], owners, np.zeros(len(run), bool))
 
     def _bytes_of(self, pieces: _Pieces) -> np.ndarray:
@@ -209,29 +228,40 @@ class _Shard:
         return kinds._replace(owners=copies.first_owners, has_later=copies.has_later), copies
 
     def _samples(self) -> np.ndarray:
-        """A short hash of each piece. Its two ends are all that the seed may leave uncovered."""
-        starts, n_windows, *_ = self._pieces
-        end = _Windows(max(self._windows.length - self._windows.seed, 8))
-        last_starts = starts + n_windows - 1 + self._windows.length - end.length
-        first, last = np.split(end.hashes(self._data, np.concatenate([starts, last_starts])), 2)
-        return extend(first, last) & _SAMPLE_BITS
+        """A 48-bit hash of each piece's bytes and of the keys of its neighbours in the document."""
+        starts, n_windows, keys, *_ = self._pieces
+        follows = self._pieces.follows()
+        samples = n_windows.astype(np.uint64)
+        for neighbours in (np.roll(keys, 1) * follows, np.roll(keys * follows, -1)):
+            samples = mix(samples + neighbours)
+        for window in (starts, starts + n_windows - 1):
+            samples = extend(samples, self._windows.hashes(self._data, window))
+        return samples >> 16
 
     def census(self) -> np.ndarray:
         """For each minimizer, its pieces, a sample of them, and how many others are different."""
         keys, key, counts = np.unique(self._pieces.keys, return_inverse=True, return_counts=True)
-        repeated = np.flatnonzero(counts[key] > 1)
-        _, copies = self._distinct(self._pieces.take(repeated))
-        different = np.bincount(key[repeated[copies.examples]], minlength=len(keys))
-        keys[key] = self._pieces.keys | self._samples()
-        return records(_CENSUS, key=keys, pieces=counts, variants=np.maximum(different - 1, 0))
+        samples, variants = _count_variants(keys, key, self._samples())
+        return records(_CENSUS, key=keys, sample=samples, pieces=counts, variants=variants)
+
+    def _joined(self, pieces: _Pieces, standing: np.ndarray) -> tuple[_Pieces, np.ndarray]:
+        """Cut each chain of uniform pieces anew. Wherever one of them occurs, they all do."""
+        is_uniform = standing == _UNIFORM
+        heads = np.flatnonzero(~(is_uniform & np.roll(is_uniform, 1) & pieces.follows()))
+        lengths = np.add.reduceat(pieces.n_windows, heads)
+        chain, starts, n_windows = self._windows.pieces_of(pieces.starts[heads], lengths)
+        joined = pieces.take(heads[chain])._replace(starts=starts, n_windows=n_windows)
+        recut = np.flatnonzero(is_uniform[heads[chain]])
+        joined.keys[recut] = self._windows.hashes(self._data, starts[recut]) & self._key_mask
+        return joined, standing[heads[chain]]
 
     def suspects(self, standing: np.ndarray) -> _Suspects:
         """The pieces whose minimizer is not alone, given the reply to the census."""
         _, key = np.unique(self._pieces.keys, return_inverse=True)
         chosen = np.flatnonzero(standing[key] != _ALONE)
-        pieces = self._pieces.take(chosen)
+        pieces, standing = self._joined(self._pieces.take(chosen), standing[key[chosen]])
         kinds, copies = self._distinct(pieces)
-        crowded = standing[key[chosen[copies.examples]]] == _CROWDED
+        crowded = standing[copies.examples] == _CROWDED
         n_parts = np.where(crowded, kinds.n_windows, 1)
         whole, shifts = np.repeat(np.arange(len(crowded)), n_parts), ranges(0, n_parts)
         parts, single = kinds.take(whole), np.flatnonzero(crowded[whole])
@@ -292,14 +322,24 @@ class _Suspects(NamedTuple):
         return starts + np.frexp(bits & -bits)[1] - 1, starts + np.frexp(bits)[1] - 1
 
 
+def _merge_census(census: np.ndarray) -> Merged:
+    """Add up the records that have the same minimizer and sample."""
+    kind = kinds_of(mix(census["key"]) ^ census["sample"])
+    merged = np.empty(kind.max() + 1, census.dtype)
+    merged[kind] = census
+    for name in ("pieces", "variants"):
+        merged[name] = np.bincount(kind, census[name])
+    order = np.argsort(merged["key"])
+    return merged[order], lambda standing: standing[np.argsort(order)][kind]
+
+
 def _standing(census: np.ndarray, block_pieces: int) -> np.ndarray:
-    """Whether each minimizer is alone, shared or crowded. Each different sample is a variant."""
-    samples, sample = np.unique(census["key"], return_inverse=True)
-    key_of_sample = run_starts(samples & ~_SAMPLE_BITS).cumsum() - 1
-    key = key_of_sample[sample]
+    """What each minimizer is. A different sample counts as a variant, like those within a shard."""
+    keys, key = np.unique(census["key"], return_inverse=True)
     pieces, variants = (np.bincount(key, census[name]) for name in ("pieces", "variants"))
-    is_crowded = variants + np.bincount(key_of_sample) > min(block_pieces, _MOST_VARIANTS)
-    return np.select([is_crowded, pieces > 1], [_CROWDED, _SHARED], _ALONE)[key]
+    variants += _count_variants(keys, key, census["sample"])[1]
+    tests = [pieces == 1, variants == 0, variants < min(block_pieces, _MOST_VARIANTS)]
+    return np.select(tests, [_ALONE, _UNIFORM, _VARIED], _CROWDED)[key]
 
 
 def _merge_copies(asked: np.ndarray) -> Merged:
@@ -360,9 +400,12 @@ def remove_repeated_passages(
     spark, windows = docs.sparkSession, _Windows(min_bytes)
     work_uri = Location(spark, shared_folder(spark)).uri
     shards = Shards.of(texts_of(docs), shard_bytes)
-    cut = partial(_Shard, windows=windows, key_mask=shards.key_mask & ~_SAMPLE_BITS)
+    cut = partial(_Shard, windows=windows, key_mask=shards.key_mask)
     counted = shards.ask(
-        lambda batch: cut(batch).census(), partial(_standing, block_pieces=block_pieces), _CENSUS
+        lambda batch: cut(batch).census(),
+        partial(_standing, block_pieces=block_pieces),
+        _CENSUS,
+        _merge_census,
     )
     judged = counted.ask(
         lambda batch, standing: cut(batch).question(standing),

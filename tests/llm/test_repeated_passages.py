@@ -111,6 +111,28 @@ def test_a_minimizer_that_is_spread_thinly_over_many_shards_is_split():
     assert most_pieces_under_one_key(80 * copy) == most_pieces_under_one_key(2 * copy)
 
 
+@pytest.mark.parametrize("seed", range(8))
+def test_chains_of_copied_pieces_lose_no_window_where_they_fork(tmp_path, seed):
+    pick, windows = random.Random(seed), repeated_passages._Windows((20, 50)[seed % 2])
+    parts = [prose(10 * seed + n, pick.randint(1, 40)) for n in range(9)] + ["ab" * 60]
+    texts = ["".join(pick.choices(parts, k=3))[pick.choice([0, 0, 7]) :] for _ in range(8)]
+    rows = list(enumerate(pick.choices(texts, k=16)))
+    batches = (pa.record_batch(list(zip(*rows[n::3])), ["doc_id", "text"]) for n in range(3))
+    # So few bits confuse many minimizers.
+    shards = [repeated_passages._Shard(batch, windows, np.uint64(0xFF8 << 52)) for batch in batches]
+
+    def replies(questions, answer, *arguments):
+        answers = answer(np.concatenate(questions), *arguments)
+        return np.split(answers, np.cumsum([len(question) for question in questions]))
+
+    standing = replies([shard.census() for shard in shards], repeated_passages._standing, 99)
+    questions = [shard.question(reply) for shard, reply in zip(shards, standing)]
+    verdicts = replies(questions, repeated_passages._judge, windows, 99, tmp_path.as_uri())
+    cut = pa.concat_batches(map(repeated_passages._Shard.result, shards, standing, verdicts))
+    expected = {doc_id: kept for doc_id, *_, kept in by_brute_force(rows, windows.length)}
+    assert {row["doc_id"]: row["kept"] for row in cut.to_pylist()} == expected
+
+
 def test_no_documents_and_no_windows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
     short = remove_repeated_passages(documents(spark, [(1, None), (2, "ab")]))
