@@ -1,8 +1,8 @@
 """Preparing a text corpus for language-model training: filtering, deduplicating and encoding it.
 
-Every operator takes a DataFrame of documents with ``doc_id`` and ``text`` and ignores any further
-columns, whatever their names. A null text is an empty one, and bytes that are not valid UTF-8 read
-as U+FFFD.
+Most operators take a DataFrame of documents with ``doc_id`` and ``text``, and all ignore further
+columns, whatever their names. Unless an operator says otherwise, a null text is an empty one, and
+bytes that are not valid UTF-8 read as U+FFFD.
 """
 
 import sys
