@@ -37,7 +37,7 @@ from railtidy.llm.words import Words, bare_words, shingles
 from railtidy.operators.frames import aggregate, assign
 from railtidy.operators.lookup import Lookup
 from railtidy.operators.ordering import latest_per_key
-from railtidy.sources.scratch import stage
+from railtidy.sources.scratch import checkpoint, stage
 
 MAX_EXAMPLES = 50_000
 
@@ -262,9 +262,10 @@ def training_texts(docs: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     typical = aggregate(tallies, ["group", "place"], {"least": "max(struct(n, least)).least"})
     agreeing = lookup(typical).join_to(votes, ["group", "place", "least"], "semi")
     family = aggregate(agreeing, ["group", "name"], {"n": "count(*)"})
-    rank = {"rank": "row_number() OVER (PARTITION BY group ORDER BY n DESC, name)"}
-    copies = assign(family.where(f"2 * n > {_SKETCH_SIZE}"), rank).where("rank > 1")
-    return lookup(copies.select("name")).join_to(texts, ["name"], "anti").select("text", "label")
+    family = checkpoint(family.where(f"2 * n > {_SKETCH_SIZE}"))
+    heads = aggregate(family, ["group"], {"name": "max(struct(n, name)).name"})
+    copies = lookup(family.select("name").exceptAll(heads.select("name")))
+    return copies.join_to(texts, ["name"], "anti").select("text", "label")
 
 
 def _learn_lexicon(examples: DataFrame) -> Lexicon:
