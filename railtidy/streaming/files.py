@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,6 +24,14 @@ _QUALITY = {
 }
 
 
+def _take_in(spark: SparkSession, paths: Sequence[str], folder: str, step: str) -> None:
+    with runner.cached(scan_exports(spark, list(map(verbatim, paths)))) as scanned:
+        records = project(sound_records(scanned), ["file_id", *schema.RAW_COLUMNS])
+        stored = runner.append_batch(records, f"{folder}/raw_reports", step)
+        runner.append_batch(with_file_id(rejected_lines(scanned)), f"{folder}/rejected_lines", step)
+    runner.append_batch(aggregate(stored, ["file_id"], _QUALITY), f"{folder}/file_quality", step)
+
+
 def start_file_intake(
     spark: SparkSession, inbox: str, folder: str, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
@@ -29,19 +39,13 @@ def start_file_intake(
 
     The stream only names the new files of ``inbox``, and the batch reader takes them in, so a large
     file is shared among many tasks. No file is divided between batches, so its line needs no state.
-    Lines with broken quoting go to ``rejected_lines``.
+    Lines with broken quoting go to ``rejected_lines``. A backlog is taken in steps that are bounded
+    both in bytes and in files.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Spark lists a batch's files several times if a name among them looks like a pattern.
-        paths = [verbatim(row.path) for row in batch.distinct().collect()]
-        with runner.cached(scan_exports(batch.sparkSession, paths)) as scanned:
-            records = project(sound_records(scanned), ["file_id", *schema.RAW_COLUMNS])
-            stored = runner.append_batch(records, f"{folder}/raw_reports", batch_id)
-            rejected = with_file_id(rejected_lines(scanned))
-            runner.append_batch(rejected, f"{folder}/rejected_lines", batch_id)
-        quality = aggregate(stored, ["file_id"], _QUALITY)
-        runner.append_batch(quality, f"{folder}/file_quality", batch_id)
+        for step, paths in enumerate(runner.paths_in_steps(batch)):
+            _take_in(batch.sparkSession, paths, folder, f"{batch_id}_{step}")
 
     return runner.start_query(runner.arriving_files(spark, inbox), folder, write, trigger)
 

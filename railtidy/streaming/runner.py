@@ -5,6 +5,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from itertools import batched
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,10 +44,19 @@ def file_reader(spark: SparkSession) -> DataStreamReader:
 
 
 def arriving_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of each new file's ``path``, at most ``BATCH_FILES`` at a time. None is opened."""
-    reader = spark.readStream.options(maxFilesPerTrigger=BATCH_FILES, maxFileAge=_ANY_AGE)
+    """A stream of each new file's ``path``. None is opened.
+
+    The files of a batch hold at most ``BATCH_BYTES``, unless one alone is larger.
+    """
     columns = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-    return reader.load(folder, "binaryFile", columns).select("path")
+    return file_reader(spark).load(folder, "binaryFile", columns).select("path")
+
+
+def paths_in_steps(arrived: DataFrame) -> Iterator[tuple[str, ...]]:
+    """A batch's paths, ``BATCH_FILES`` at a time. A replay takes the same steps."""
+    # Spark lists a batch's files several times if a name among them looks like a pattern.
+    ordered = arrived.distinct().orderBy("path").toLocalIterator()
+    return batched((row.path for row in ordered), BATCH_FILES)
 
 
 @contextmanager
@@ -71,7 +81,7 @@ def start_query(
         return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
 
 
-def append_batch(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
+def append_batch(rows: DataFrame, table: str, batch_id: int | str) -> DataFrame:
     """Store a batch as its own partition of ``table``, which a replay overwrites, and return it."""
     return store(rows, f"{table}/batch_id={batch_id}")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from railtidy.plans import feed_sql, publishing_sql
 from railtidy.streaming import files, files_sql, reports, reports_sql, runner
-from tests.support import assert_matches_sql, read_rows, run_sql, write_rows
+from tests.support import assert_matches_sql, assert_same_rows, read_rows, run_sql, write_rows
 
 FEED_JOBS = [
     (reports.stream_standardize_feed, reports_sql.STANDARDIZED_DELIVERIES),
@@ -78,3 +79,20 @@ def test_files_are_stored_once_across_restarts(spark, awkward_tables, tmp_path):
     assert_matches_sql(quality, files_sql.FILE_QUALITY, awkward_tables)
     _, records = run_sql(publishing_sql.EXPORT_RECORDS, awkward_tables)
     assert spark.read.parquet(f"{output_dir}/raw_reports").count() == len(records)
+
+
+def test_a_backlog_is_taken_in_steps_of_bounded_bytes_and_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "BATCH_BYTES", 100)
+    monkeypatch.setattr(runner, "BATCH_FILES", 2)
+    inbox, out = tmp_path / "inbox", tmp_path / "out"
+    inbox.mkdir()
+    for file_id, n_records in enumerate([1, 2, 3, 50]):
+        path = inbox / f"export_{file_id}.csv"
+        path.write_text("Date\n" + "2019-01\n" * n_records)
+        os.utime(path, (10**9 + file_id,) * 2)
+    files.start_file_intake(spark, str(inbox), str(out)).awaitTermination()
+    quality = spark.read.parquet(str(out / "file_quality"))
+    assert_same_rows(
+        quality.select("file_id", "n_records", "batch_id"),
+        [(0, 1, "0_0"), (1, 2, "0_0"), (2, 3, "0_1"), (3, 50, "1_0")],
+    )
