@@ -19,6 +19,7 @@ from railtidy.sources.exports import EXPORT_LAYOUT, layout_from_header
 _THRESHOLD_HELP = "similarity score from which two station names are merged"
 _SETTINGS_HELP = "TOML file with the threshold, the station key rules and the validity limits"
 _BY_HEADER_HELP = "take the columns from the files' common header instead of the standard order"
+_SPLIT_FUSED_HELP = "take quotes for stray if they enclose lines as wide as whole records"
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
@@ -68,6 +69,7 @@ def _deliver(args: argparse.Namespace) -> None:
 def _salvage(args: argparse.Namespace) -> None:
     spark = build_session(args.master)
     layout = layout_from_header(spark, args.input_dir) if args.by_header else EXPORT_LAYOUT
+    layout = replace(layout, splits_fused=args.split_fused)
     salvage_folder(spark, args.input_dir, args.output_dir, layout)
     counts = spark.read.parquet(f"{args.output_dir}/{FILE_COUNTS}")
     counts.orderBy("n_rejected", ascending=False).show(truncate=False)
@@ -105,6 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     salvage.add_argument("input_dir")
     salvage.add_argument("output_dir")
     salvage.add_argument("--by-header", action="store_true", help=_BY_HEADER_HELP)
+    salvage.add_argument("--split-fused", action="store_true", help=_SPLIT_FUSED_HELP)
     salvage.set_defaults(command=_salvage)
     return parser
 

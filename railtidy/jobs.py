@@ -26,6 +26,7 @@ _JOBS = (
     publishing.clean_audit_explore,
     publishing.read_export_files,
     salvage.salvage_export_files,
+    salvage.review_multiline_records,
     provenance.trace_export_records,
     cleaning.clean_route_months,
     cleaning.rerun_stricter_threshold,

@@ -8,8 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railtidy.functions.sql import quoted
 from railtidy.operators.frames import project
-from railtidy.sources.delimited import Layout, count_lines, rejected_lines, sound_records
-from railtidy.sources.exports import EXPORT_LAYOUT, land_exports, scan_exports, with_file_id
+from railtidy.sources.delimited import (
+    Layout,
+    count_lines,
+    cut_records,
+    multiline_records,
+    parse_records,
+    rejected_lines,
+    sound_records,
+)
+from railtidy.sources.exports import (
+    EXPORT_LAYOUT,
+    land_archived_exports,
+    land_exports,
+    with_file_id,
+)
 from railtidy.sources.filesystem import require_apart
 from railtidy.sources.scratch import output_folder, stage, store
 from railtidy.sources.tables import read_table
@@ -19,6 +32,7 @@ logger = logging.getLogger(__name__)
 RECORDS = "records"
 REJECTED_LINES = "rejected_lines"
 FILE_COUNTS = "file_counts"
+FUSED_RECORDS = "fused_records"
 
 
 def quarantine(scanned: DataFrame, output_dir: str) -> None:
@@ -28,18 +42,29 @@ def quarantine(scanned: DataFrame, output_dir: str) -> None:
         logger.warning("%d lines have broken quoting; they are set aside in %s", n_rejected, path)
 
 
+def _report_fused(records: DataFrame, layout: Layout, output_dir: str) -> None:
+    path = f"{output_dir}/{FUSED_RECORDS}"
+    fused = multiline_records(records, layout).where("is_fused").drop("is_fused")
+    if n_fused := store(with_file_id(fused), path).count():
+        logger.warning("%d records seem to enclose others in stray quotes; see %s", n_fused, path)
+
+
 def salvage_folder(
     spark: SparkSession, input_dir: str, output_dir: str, layout: Layout = EXPORT_LAYOUT
 ) -> DataFrame:
     """Replace ``records``, ``rejected_lines`` and ``file_counts`` in ``output_dir``.
 
     Returns one row per record or rejected line, with its ``file_id`` and first ``line_no``. A
-    record has its fields, and a rejected line only its ``rejected_text``.
+    record has its fields, and a rejected line only its ``rejected_text``. Records that seem to
+    enclose others stay as they are, unless the layout splits them, and are listed for review in
+    ``fused_records``.
     """
     require_apart(spark, input_dir, output_dir)
-    scanned = stage(scan_exports(spark, input_dir, layout), "records")
+    records = cut_records(spark, input_dir, layout)
+    scanned = stage(with_file_id(parse_records(records, layout)), "records")
     store(sound_records(scanned), f"{output_dir}/{RECORDS}")
     quarantine(scanned, output_dir)
+    _report_fused(records, layout, output_dir)
     store(with_file_id(count_lines(scanned, input_dir)), f"{output_dir}/{FILE_COUNTS}")
     fields = {column: f"if(reason IS NULL, {quoted(column)}, NULL)" for column in layout.headers}
     return project(scanned, ["file_id", "line_no", "rejected_text"], fields)
@@ -56,3 +81,9 @@ def salvage_export_files(
 ) -> DataFrame:
     """The archived exports' records with their line numbers, and any broken lines set aside."""
     return salvage_files(read_table(spark, data_dir, "export_files"), output_dir)
+
+
+def review_multiline_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each archived record that spans several lines, and whether it seems to enclose others."""
+    records = cut_records(spark, land_archived_exports(spark, data_dir), EXPORT_LAYOUT)
+    return with_file_id(multiline_records(records, EXPORT_LAYOUT)).drop("file_path")

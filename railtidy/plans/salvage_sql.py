@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from railtidy.plans.publishing_sql import NAMED_FIELDS, UNQUOTED_FIELD
+from railtidy.schema import RAW_COLUMNS
 
 _FIELD = r'(?:"(?:[^"]|"")*"|[^";\n][^;\n]*|)'
 _RECORD = rf"{_FIELD}(?:;{_FIELD})*(?:\r?\n|$)"
 
 
-def salvaged(files: str) -> str:
-    """The records and rejected lines of a query with ``file_id`` and ``file_text``."""
+def _numbered(files: str) -> str:
     return rf"""
         WITH items AS (
                 SELECT file_id, generate_subscripts(found, 1) AS item_no, unnest(found) AS item
@@ -22,7 +22,12 @@ def salvaged(files: str) -> str:
                     1 + coalesce(sum(len(string_split(item, chr(10))) - 1) OVER (
                         PARTITION BY file_id ORDER BY item_no
                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS line_no
-                FROM items),
+                FROM items)"""
+
+
+def salvaged(files: str) -> str:
+    """The records and rejected lines of a query with ``file_id`` and ``file_text``."""
+    return f"""{_numbered(files)},
             split AS (
                 SELECT *, [{UNQUOTED_FIELD} FOR field IN
                     regexp_extract_all(bare || ';', '({_FIELD});', 1) IF is_sound] AS fields
@@ -34,3 +39,11 @@ def salvaged(files: str) -> str:
 
 
 RECORDS_AND_REJECTED_LINES = salvaged("FROM export_files")
+
+MULTILINE_RECORDS = f"""{_numbered("FROM export_files")}
+    SELECT file_id, line_no::BIGINT AS line_no, len(lines) AS n_lines,
+        len([line FOR line IN lines IF len(string_split(line, ';')) >= {len(RAW_COLUMNS)}])
+            AS n_full_lines,
+        n_full_lines > 1 AS is_fused
+    FROM (SELECT *, string_split(bare, chr(10)) AS lines FROM numbered)
+    WHERE len(lines) > 1"""

@@ -14,11 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from railtidy.functions.sql import literals
-from railtidy.operators.frames import aggregate, assign_here, project
+from railtidy.operators.frames import aggregate, assign, assign_here, project
 from railtidy.sources.records import (
     Grammar,
     records_of_lines,
     records_of_whole_files,
+    split_fused,
     without_ending,
 )
 
@@ -55,12 +56,15 @@ PLACE_AND_FAULT = ("file_path", "line_no", "rejected_text", "reason")
 class Layout:
     """Files with a header, LF or CRLF line ends, and quotes that are escaped by doubling.
 
-    ``headers`` maps each column to its header. Fields are taken by position.
+    ``headers`` maps each column to its header. Fields are taken by position. With
+    ``splits_fused``, no field is believed to hold lines that are as wide as whole records: its
+    quotes are taken for stray ones. Records that lack trailing fields are no such sign.
     """
 
     headers: Mapping[str, str]
     sep: str = ";"
     null_tokens: Sequence[str] = NULL_TOKENS
+    splits_fused: bool = False
 
 
 def verbatim(path: str) -> str:
@@ -75,12 +79,23 @@ def read_delimited(spark: SparkSession, paths: str | list[str], layout: Layout)
     ignored. Only a broken line has a ``rejected_text`` and a ``reason``. Its fields are what that
     line says by itself, and :func:`sound_records` and :func:`rejected_lines` part the two kinds.
     """
+    return parse_records(cut_records(spark, paths, layout), layout)
+
+
+def cut_records(spark: SparkSession, paths: str | list[str], layout: Layout) -> DataFrame:
+    """The ``file_path``, ``line_no``, ``text`` and ``is_header`` of each record or broken line."""
     grammar, is_large = Grammar(layout.sep), f"_metadata.file_size > {WHOLE_FILE_BYTES}"
     small_files = spark.read.text(paths, wholetext=True).where(f"NOT {is_large}")
     records = records_of_whole_files(small_files, grammar)
     large_files = spark.read.text(paths, lineSep="\n").where(is_large)
     if not large_files.isEmpty():
         records = records.union(records_of_lines(large_files, grammar))
+    return split_fused(records, grammar, len(layout.headers)) if layout.splits_fused else records
+
+
+def parse_records(records: DataFrame, layout: Layout) -> DataFrame:
+    """Turn the rows of :func:`cut_records` into those of :func:`read_delimited`."""
+    grammar = Grammar(layout.sep)
     judged = assign_here(records, "reason", grammar.fault("text"))
     missing = f"cell -> if(cell IN ({literals(layout.null_tokens)}), NULL, cell)"
     cells = f"transform({grammar.fields('text')}, {missing})"
@@ -95,6 +110,20 @@ def read_delimited(spark: SparkSession, paths: str | list[str], layout: Layout)
     )
 
 
+def multiline_records(records: DataFrame, layout: Layout) -> DataFrame:
+    """Where the rows of :func:`cut_records` span ``n_lines``, headers included.
+
+    ``n_full_lines`` of these are as wide as a whole record. If several are, the record
+    ``is_fused``: most likely two stray quotes enclose other records.
+    """
+    counts = {
+        "n_lines": r"bigint(size(split(text, '\n')))",
+        "n_full_lines": f"bigint({Grammar(layout.sep).n_full_lines('text', len(layout.headers))})",
+    }
+    counted = project(records.where(r"contains(text, '\n')"), ["file_path", "line_no"], counts)
+    return assign(counted, {"is_fused": "n_full_lines > 1"})
+
+
 def sound_records(scanned: DataFrame) -> DataFrame:
     """The rows of :func:`read_delimited` without the broken lines."""
     return scanned.where("reason IS NULL").drop("rejected_text", "reason")

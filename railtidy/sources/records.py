@@ -9,6 +9,9 @@ reading starts afresh on the next.
 Starting afresh needs no second reading. Any quote that is opened within the lines of a failed
 attempt fails at the same place, so each of these lines stands alone.
 
+Two stray quotes may also happen to open and close a field soundly, which *fuses* all records from
+one to the other. The grammar cannot tell, but several of the lines are then as wide as a record.
+
 Both readers return ``file_path``, the ``line_no`` from 1 at which a record or broken line begins,
 its ``text``, and ``is_header``, which marks the first of a file. Empty lines are skipped.
 """
@@ -88,6 +91,12 @@ class Grammar:
             ]
         )
 
+    def n_full_lines(self, text: str, n_fields: int) -> str:
+        """How many lines of a record have the separators of a whole record, and at least one."""
+        n_separators = f"length(line) - length(replace(line, {literal(self.sep)}))"
+        is_full = f"{n_separators} >= {max(n_fields - 1, 1)}"
+        return rf"size(filter(split({text}, '\n'), line -> {is_full}))"
+
     def fields(self, text: str) -> str:
         """An array of a record's fields without their quotes. An unclosed quote stays as text."""
         bare = without_ending(text)
@@ -107,9 +116,8 @@ def _listed(records: DataFrame) -> DataFrame:
     return project(filled, ["file_path", "line_no", "text"], {"is_header": "line_no = header_no"})
 
 
-def records_of_whole_files(files: DataFrame, grammar: Grammar) -> DataFrame:
-    """The records of files that were read as one ``value`` each. This needs no shuffle."""
-    text = f"if(startswith(value, {_BYTE_ORDER_MARK}), substring(value, 2), value)"
+def _cut(text: str, grammar: Grammar) -> str:
+    """An array with the record or broken line that begins at each line of a text."""
     attempt = rf"{grammar.opening}(?:\n{grammar.continuing})*+(?:\n{grammar.closing})?+"
     runs = literal(rf'([^"\n]*+{_LINE_END}|{attempt}|[^\n]*+)\n?+')
     # A record is followed by an empty text for each further line, so that places are line numbers.
@@ -122,11 +130,31 @@ def records_of_whole_files(files: DataFrame, grammar: Grammar) -> DataFrame:
             ("true", r"split(run, '\n')"),
         ]
     )
+    return f"flatten(transform(regexp_extract_all({text}, {runs}), run -> {lines}))"
+
+
+def split_fused(records: DataFrame, grammar: Grammar, n_fields: int) -> DataFrame:
+    """Take each record with several full lines for broken, and read its further lines afresh."""
+    is_fused = rf"contains(text, '\n') AND {grammar.n_full_lines('text', n_fields)} > 1"
+    first, rest = r"substring_index(text, '\n', 1)", r"substring(text, instr(text, '\n') + 1)"
+    texts = f"if({is_fused}, array_prepend({_cut(rest, grammar)}, {first}), array(text))"
+    numbered = records.selectExpr(
+        "file_path",
+        "line_no",
+        "if(is_header, line_no, 0) AS header_no",
+        f"posexplode({texts}) AS (place, text)",
+    )
+    return _listed(assign(numbered, {"line_no": "line_no + place"}))
+
+
+def records_of_whole_files(files: DataFrame, grammar: Grammar) -> DataFrame:
+    """The records of files that were read as one ``value`` each. This needs no shuffle."""
+    text = f"if(startswith(value, {_BYTE_ORDER_MARK}), substring(value, 2), value)"
     leading = rf"regexp_extract({text}, {literal(r'^(?:\r?\n)*+')}, 0)"
     cut = files.selectExpr(
         "_metadata.file_path",
         rf"length(replace({leading}, '\r')) + 1 AS header_no",
-        f"flatten(transform(regexp_extract_all({text}, {runs}), run -> {lines})) AS texts",
+        f"{_cut(text, grammar)} AS texts",
     )
     numbered = cut.selectExpr("file_path", "header_no", "posexplode(texts) AS (place, text)")
     return _listed(assign(numbered, {"line_no": "place + 1L"}))

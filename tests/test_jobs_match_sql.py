@@ -45,6 +45,7 @@ JOBS_AND_SQL = [
     (publishing.clean_audit_explore, publishing_sql.OUTPUT_SIZES),
     (publishing.read_export_files, publishing_sql.EXPORT_RECORDS),
     (salvage.salvage_export_files, salvage_sql.RECORDS_AND_REJECTED_LINES),
+    (salvage.review_multiline_records, salvage_sql.MULTILINE_RECORDS),
     (provenance.trace_export_records, provenance_sql.RECORD_FATES),
     (cleaning.clean_route_months, cleaning_sql.CLEANED_REPORTS),
     (cleaning.rerun_stricter_threshold, cleaning_sql.STRICTLY_CLEANED_REPORTS),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import random
 import re
+from dataclasses import replace
 from datetime import date
 from types import SimpleNamespace
 
@@ -120,6 +121,47 @@ def test_stray_quotes_at_any_distance(spark, tmp_path, monkeypatch, settings_of,
     assert_batch_and_stream_read(spark, inbox, tmp_path / "out", records, rejected)
 
 
+@pytest.mark.parametrize("whole_file_bytes", [1 << 20, 0], ids=["whole", "in blocks"])
+def test_fused_records_are_split_at_any_distance(spark, tmp_path, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr(delimited, "WHOLE_FILE_BYTES", whole_file_bytes)
+    # Deliberately corrupted files, made up for the test: the second stray quote ends its field.
+    records, rejected = [("1", "2", "3"), ("4", "5", '6"')], [(1, '"A;B;C')]
+    (tmp_path / "header.csv").write_bytes(b'"A;B;C\r\n1;2;3\r\n\r\n4;5;6"\r\n')
+    for distance in (1, 999, 5000):
+        between = [(str(n), "pipe", "laid") for n in range(distance - 1)]
+        ends = ['last;pipe 7";"two\nlines"', 'sound;"a;b\nc";d']
+        lines = ["A;B;C", '0;"5 pipe;laid', *map(";".join, between), *ends]
+        (tmp_path / f"{distance}.csv").write_text("\n".join(lines))
+        records += [*between, ("last", 'pipe 7"', "two\nlines"), ("sound", "a;b\nc", "d")]
+        rejected.append((2, lines[1]))
+    scanned = delimited.read_delimited(spark, str(tmp_path), replace(LAYOUT, splits_fused=True))
+    rows = scanned.collect()
+    assert_same_rows([(row.a, row.b, row.c) for row in rows if not row.reason], records)
+    assert_same_rows([(row.line_no, row.rejected_text) for row in rows if row.reason], rejected)
+    assert sorted(row.line_no for row in rows if row.a == "last") == [3, 1001, 5002]
+
+
+def test_fused_records_are_reported_unless_they_are_split(spark, tmp_path, caplog):
+    # A deliberately corrupted file, made up for the test, with one sound comment of two lines.
+    rest = ";" * 25
+    text = f'Date\n1{rest}"5 pipe\n2{rest}\n3{rest}pipe 7"\n4{rest}"late;\nsnow"\n'
+    archive = frame(spark, "file_id BIGINT, file_text STRING", [(9, text)])
+    data_dir = write_rows(tmp_path, "export_files", archive.toArrow())
+    review = salvage.review_multiline_records(spark, data_dir)
+    assert_same_rows(review, [(9, 2, 3, 3, True), (9, 5, 2, 1, False)])
+    assert_matches_sql(review, salvage_sql.MULTILINE_RECORDS, data_dir)
+
+    inbox, out = exports.land_exports(archive, str(tmp_path / "inbox")), tmp_path / "out"
+    cli.main(["salvage", inbox, str(out)])
+    assert stored_rows(out / "fused_records", "file_id", "line_no") == [(9, 2)]
+    assert sorted(stored_rows(out / "records", "report_date")) == [("1",), ("4",)]
+    assert "1 records seem to enclose others" in caplog.text
+    cli.main(["salvage", inbox, str(out), "--split-fused"])
+    assert stored_rows(out / "fused_records", "line_no") == []
+    assert sorted(stored_rows(out / "records", "report_date")) == [("2",), ("3",), ("4",)]
+    assert stored_rows(out / "rejected_lines", "line_no", "reason") == [(2, UNCLOSED_QUOTE)]
+
+
 def test_countless_failing_attempts_take_linear_time(spark, tmp_path):
     (tmp_path / "export.csv").write_text("A\n" + 'a";"b\n' * 200_000 + "1")
     assert rows_of(read_records(spark, tmp_path)) == [("1", None, None)]
