@@ -14,12 +14,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from railtidy.llm.arrays import bounds_of
 from railtidy.llm.corpus import lookup, map_batches, valid_text
 from railtidy.llm.html_lines import ARTICLE, FURNITURE, LINE, read_lines
 from railtidy.llm.urls import host_of, path_of
@@ -32,16 +34,34 @@ BLOCK_PAGES = 500
 # A page's partners are chosen among so many pages on either side, in the order of the paths.
 _REACH = 2
 
+# An alignment keeps the places of so many recurring lines at hand, as one bit per line each.
+_CACHED_LINES = 256
+
 _PARSED = "page_id BIGINT, url STRING, lines ARRAY<STRING>, outline BINARY"
 
 
 def _subsequence_lengths(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-    """The length of the longest common subsequence of ``ours`` with each prefix of ``theirs``."""
-    lengths = np.zeros(len(theirs) + 1, np.int32)
-    for line in ours:
-        grown = np.maximum(lengths[1:], lengths[:-1] + (theirs == line))
-        np.maximum.accumulate(grown, out=lengths[1:])
-    return lengths
+    """The length of the longest common subsequence of ``ours`` with each prefix of ``theirs``.
+
+    A row of the table is one integer, with a zero bit wherever the length grows, so an addition
+    advances a whole row (Crochemore et al., 2001).
+    """
+    only_place = {}
+    for place, line in enumerate(theirs.tolist()):
+        only_place[line] = None if line in only_place else place
+
+    @lru_cache(_CACHED_LINES)
+    def places_of(line: int) -> int:
+        return int.from_bytes(np.packbits(theirs == line, bitorder="little"), "little")
+
+    row = ones = (1 << len(theirs)) - 1
+    for line in ours.tolist():
+        if line in only_place:
+            place = only_place[line]
+            matches = row & (places_of(line) if place is None else 1 << place)
+            row = ((row + matches) | (row ^ matches)) & ones
+    packed = np.frombuffer((row ^ ones).to_bytes(len(theirs) // 8 + 1, "little"), np.uint8)
+    return bounds_of(np.unpackbits(packed, count=len(theirs), bitorder="little"))
 
 
 def _n_equal(ours: np.ndarray, theirs: np.ndarray) -> int:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
 
 import numpy as np
 import pytest
@@ -36,6 +37,18 @@ def tagged(tag, lines):
     return "".join(f"<{tag}>{line}</{tag.split()[0]}>" for line in lines)
 
 
+def test_long_listings_in_different_orders_are_aligned_exactly():
+    chance = np.random.default_rng(3)
+    ours, order = chance.integers(0, 2**64, 20_000, np.uint64), chance.permutation(20_000)
+    piles = []
+    for place in order.tolist():
+        pile = bisect_left(piles, place)
+        piles[pile : pile + 1] = [place]
+    shared = shared_lines(ours, ours[order])
+    assert len(shared) == len(piles)
+    assert (np.diff(shared) > 0).all() and (np.diff(order.argsort()[shared]) > 0).all()
+
+
 @settings(deadline=None, max_examples=400)
 @given(*[st.lists(st.integers(0, 5), max_size=25)] * 2)
 def test_the_alignment_is_a_longest_common_subsequence(ours, theirs):
