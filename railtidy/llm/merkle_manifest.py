@@ -20,8 +20,8 @@ from itertools import batched
 import pandas as pd
 from pyspark.sql import DataFrame, GroupedData
 
-from railtidy.functions.sql import all_of, quoted
-from railtidy.operators.frames import assign, project, union_all
+from railtidy.functions.sql import all_of, first_match, literal, quoted
+from railtidy.operators.frames import aggregate, assign, project, union_all
 from railtidy.operators.ordering import with_position
 from railtidy.sources.scratch import checkpoint, stage
 
@@ -196,3 +196,49 @@ def build_manifest(
         "folded AS folded_root",
         "folded = root AS verified",
     )
+
+
+def audit_copy(
+    docs: DataFrame, manifest: DataFrame, root: str, columns: Sequence[str] = DOCUMENT_COLUMNS
+) -> DataFrame:
+    """Compare a later copy of a corpus with its stored manifest, trusting nothing but ``root``.
+
+    For each ``doc_id`` of either side, ``n_intact`` rows have an entry whose proof leads to the
+    root and ``n_unlisted`` have none. ``n_missing`` such entries lack their row, and the proofs of
+    ``n_forged`` entries lead elsewhere. The ``status`` is the first that applies of ``forged``,
+    ``changed`` (both missing and unlisted), ``missing``, ``unlisted`` and ``intact``. Only digests
+    are shuffled, and no text or proof.
+
+    Null is an id like any other. Each repeat of a row needs a leaf of its own, a repeated entry
+    counts once, and one without a leaf or proof is forged. Empty tables give no rows, and further
+    columns are ignored. A row that went together with its entry shows only in a rebuilt root.
+    """
+    entry = {
+        "doc_id": "bigint(doc_id)",
+        "is_proven": f"{folded_root('leaf')} <=> {literal(root)}",
+        "place": "transform(before, siblings -> length(siblings))",
+    }
+    entries = project(manifest, ["leaf"], entry).distinct().drop("place")
+    row = {"doc_id": "bigint(doc_id)", "leaf": leaf_hash(columns), "is_proven": "boolean(NULL)"}
+    kinds = {"found": "is_proven IS NULL", "listed": "is_proven", "forged": "NOT is_proven"}
+    leaves = aggregate(
+        union_all([entries, project(docs, [], row)]),
+        ["doc_id", "leaf"],
+        {kind: f"count_if({test})" for kind, test in kinds.items()},
+    )
+    counts = {
+        "n_intact": "sum(least(found, listed))",
+        "n_unlisted": "sum(greatest(found - listed, 0))",
+        "n_missing": "sum(greatest(listed - found, 0))",
+        "n_forged": "sum(forged)",
+    }
+    status = first_match(
+        [
+            ("n_forged > 0", "'forged'"),
+            ("n_missing > 0 AND n_unlisted > 0", "'changed'"),
+            ("n_missing > 0", "'missing'"),
+            ("n_unlisted > 0", "'unlisted'"),
+            ("true", "'intact'"),
+        ]
+    )
+    return assign(aggregate(leaves, ["doc_id"], counts), {"status": status})

@@ -8,12 +8,13 @@ import pytest
 from railtidy.llm.merkle_manifest import (
     DOCUMENT_COLUMNS,
     Shape,
+    audit_copy,
     build_manifest,
     folded_root,
     leaf_hash,
 )
 from tests.llm.samples import ODD_ROWS, documents, prose
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, frame, rows_of
 
 
 def digest(*parts):
@@ -90,3 +91,36 @@ def test_stored_proofs_check_rows_without_the_corpus(spark, no_broadcast):
         "doc_id", f"{folded_root(leaf_hash())} = root"
     )
     assert_same_rows(checked, [(0, True), (1, True), (2, False), (3, True)])
+
+
+def test_an_audit_tells_what_became_of_each_row(spark):
+    def row(doc_id, text="kept"):
+        return doc_id, "site", None, 4, text
+
+    # The copy and the manifest are deliberately corrupted, in ways made up for the test.
+    original = [*map(row, range(6)), row(6), row(6), row(None, None), row(7, "x" * 10**6)]
+    copy = [row(0), row(1, ""), row(3, "false"), row(4), row(4), *original[5:], row(8)]
+    entries = [(entry[0], entry[1], *entry[3:6]) for entry in plain_manifest(original)]
+    by_id, root = {entry[0]: entry for entry in entries}, entries[0][2]
+    forged = [(3, plain_leaf(row(3, "false")), *by_id[3][2:]), (*by_id[5][:3], None, None)]
+    entries = [entry for entry in entries if entry[0] not in (3, 5)] + forged + [by_id[4]]
+    proof = "before ARRAY<STRING>, after ARRAY<STRING>"
+    manifest = frame(spark, f"doc_id BIGINT, leaf STRING, root STRING, {proof}", entries)
+    columns = "doc_id BIGINT, source STRING, lang STRING, n_chars BIGINT, text STRING, leaf INT"
+    docs = frame(spark, columns, copy)
+    assert_same_rows(
+        audit_copy(docs, manifest, root),
+        [
+            (None, 1, 0, 0, 0, "intact"),
+            (0, 1, 0, 0, 0, "intact"),
+            (1, 0, 1, 1, 0, "changed"),
+            (2, 0, 0, 1, 0, "missing"),
+            (3, 0, 1, 0, 1, "forged"),
+            (4, 1, 1, 0, 0, "unlisted"),
+            (5, 0, 1, 0, 1, "forged"),
+            (6, 2, 0, 0, 0, "intact"),
+            (7, 1, 0, 0, 0, "intact"),
+            (8, 0, 1, 0, 0, "unlisted"),
+        ],
+    )
+    assert audit_copy(docs.limit(0), manifest.limit(0), root).collect() == []
