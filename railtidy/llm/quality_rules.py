@@ -39,7 +39,7 @@ _SPACED = r"rtrim(regexp_replace(' ' || text, r'[ \x09-\x0D]{2,}|[\x09-\x0D]', '
 
 # Measures and slack lie on a grid with this many steps from a value to its double.
 _STEPS_PER_DOUBLING = 8
-_MAX_SLACK = 6 * _STEPS_PER_DOUBLING
+MAX_SLACK = 6 * _STEPS_PER_DOUBLING
 
 
 def _let(name: str, value: str, body: str) -> str:
@@ -132,17 +132,19 @@ def binomial_tail(k: str, n: str, rate: float) -> str:
     return _let("lowest", lowest, tail)
 
 
-def certify_slack(holdout: DataFrame, max_false_rejection: float, confidence: float) -> DataFrame:
+def certify_slack(
+    holdout: DataFrame, max_false_rejection: float, confidence: float, max_slack: int = MAX_SLACK
+) -> DataFrame:
     """The least ``slack`` that is proven safe in each ``stratum``, with its ``p_value``.
 
     ``holdout`` has one row per good document, with the slack that it ``needs`` in order to pass.
-    Strata in which nothing can be proven are left out.
+    Strata in which nothing up to ``max_slack`` can be proven are left out.
     """
-    bounded = assign(holdout, {"needs": f"least(needs, {_MAX_SLACK + 1})"})
+    bounded = assign(holdout, {"needs": f"least(needs, {max_slack + 1})"})
     histogram = checkpoint(aggregate(bounded, ["stratum", "needs"], {"n": "count(*)"}))
     level = (1 - confidence) / max(histogram.select("stratum").distinct().count(), 1)
     tests = aggregate(
-        histogram.selectExpr("*", f"explode(sequence(0, {_MAX_SLACK})) AS slack"),
+        histogram.selectExpr("*", f"explode(sequence(0, {max_slack})) AS slack"),
         ["stratum", "slack"],
         {"n": "sum(n)", "rejected": "sum(if(needs > slack, n, 0))"},
     ).where(f"rejected < n * {literal(max_false_rejection)}")
@@ -158,6 +160,7 @@ def apply_quality_rules(
     max_false_rejection: float = 0.05,
     confidence: float = 0.95,
     rejection_cost: float = 20.0,
+    max_slack: int = MAX_SLACK,
 ) -> DataFrame:
     """``doc_id``, the ``BASE_COUNTS``, ``base_failed`` and ``kept``.
 
@@ -166,7 +169,8 @@ def apply_quality_rules(
     With probability ``confidence``, the cutoffs reject at most ``max_false_rejection`` of the good
     documents that pass the base, in all strata at once. A stratum with too few good ``labels``
     (``doc_id``, ``quality`` 0 or 1) to prove that gets no cutoffs; about a hundred are needed. The
-    guarantee takes the labelled documents to be drawn independently.
+    guarantee takes the labelled documents to be drawn independently. Cutoffs are loosened by at
+    most ``max_slack`` steps, of which eight double them; a stratum that needs more gets none.
 
     There is one row per input row, also for repeated rows and null ids, and none for an empty
     table. A null or empty text has no words and fails the base. Null is a stratum of its own, and
@@ -185,7 +189,7 @@ def apply_quality_rules(
     needs = f"array_max(array({', '.join(['0L', *excess])}))"
     holdout = labelled.where(f"label = 1 AND NOT {is_tuning}")
     slack = certify_slack(
-        project(holdout, ["stratum"], {"needs": needs}), max_false_rejection, confidence
+        project(holdout, ["stratum"], {"needs": needs}), max_false_rejection, confidence, max_slack
     )
     kept = f"NOT base_failed AND coalesce({needs} <= slack, true)"
     judged = lookup(slack).join_to(measured, ["stratum"])

@@ -72,10 +72,15 @@ class Span(NamedTuple):
 
 @dataclass(frozen=True)
 class RandomnessTest:
-    """A run of ``min_length`` key characters is random below ``max_chars_per_token``."""
+    """A run of ``min_length`` key characters is random below ``max_chars_per_token``.
+
+    Merging takes quadratic time in the length of a run, so its tokens are counted ``piece_length``
+    characters at a time. All pieces count, and a cut may add a token.
+    """
 
     min_length: int = 20
     max_chars_per_token: float = 2.0
+    piece_length: int = 1024
 
 
 def _is_digest(candidate: re.Match) -> bool:
@@ -140,8 +145,8 @@ class Scanner:
         return sum(len(segment) + 1 for segment in segments) >= _WORD_CHARS_PER_TOKEN * n_tokens
 
     def _count_tokens(self, string: str) -> int:
-        # Merging takes quadratic time in the length of a run of letters, so go piece by piece.
-        pieces = (string[start : start + 1024] for start in range(0, len(string), 1024))
+        length = self._test.piece_length
+        pieces = (string[start : start + length] for start in range(0, len(string), length))
         return sum(len(self._bpe.encode_ordinary(piece)) for piece in pieces)
 
 

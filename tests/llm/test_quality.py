@@ -281,3 +281,5 @@ def test_slack_is_the_least_that_survives_the_correction(spark):
         certify_slack(holdout, 0.05, 0.95),
         [("loose", 3, exact_tail(3, 200)), ("clean", 0, exact_tail(0, 80))],
     )
+    within_two_steps = certify_slack(holdout, 0.05, 0.95, max_slack=2)
+    assert_same_rows(within_two_steps, [("clean", 0, exact_tail(0, 80))])

@@ -146,3 +146,9 @@ def test_query(spark, tables, scanner):
         every_span = ",".join("{}:{}:{}".format(*span) for span in scanner.scan(doc["text"]))
         expected.append((doc["doc_id"], *counts, digest, every_span))
     assert_same_rows(queries.secret_scan(spark, tables), expected)
+
+
+def test_shorter_pieces_count_more_tokens(scanner):
+    cut_up = Scanner(read_definition(VOCABULARY), RandomnessTest(piece_length=1))
+    assert scanner.scan("internationalization") == []
+    assert cut_up.scan("internationalization") == [("random", 0, 20)]
