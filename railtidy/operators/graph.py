@@ -15,13 +15,19 @@ from railtidy.functions.sql import quoted
 from railtidy.operators import graph_tasks
 from railtidy.operators.frames import aggregate, project, union_all
 from railtidy.operators.lookup import Lookup, shuffled
-from railtidy.sources.scratch import checkpoint
+from railtidy.sources.scratch import checkpoint, checkpoint_and_measure
 
 EDGES_PER_TASK = 500_000
 
 
-def _tasks_for(edges: DataFrame) -> int:
-    return max(math.ceil(edges.count() / EDGES_PER_TASK), 1)
+def _tasks_for(n_edges: int) -> int:
+    return max(math.ceil(n_edges / EDGES_PER_TASK), 1)
+
+
+def _stored(links: DataFrame) -> tuple[DataFrame, int]:
+    """The checkpointed links, and how many tasks it takes to hold them."""
+    kept, size = checkpoint_and_measure(links, {"n_links": "count(*)"})
+    return kept, _tasks_for(size.n_links)
 
 
 def _smallest_parents(links: DataFrame) -> Lookup:
@@ -60,11 +66,10 @@ def _link_to_roots(links: DataFrame) -> DataFrame:
     Contraction alone goes on for as long as it halves the links. Where it does not, the star steps
     of Kiveris et al. (SoCC 2014) join what different tasks found, which bounds the passes.
     """
-    links = checkpoint(links)
-    tasks = _tasks_for(links)
+    links, tasks = _stored(links)
     while tasks > 1:
-        links = checkpoint(_contract(links, tasks))
-        tasks, earlier = _tasks_for(links), tasks
+        earlier = tasks
+        links, tasks = _stored(_contract(links, tasks))
         if tasks > earlier / 2:
             links = _small_star(_large_star(links))
             if _only_stars(links):
@@ -111,7 +116,8 @@ def hop_distances(edges: DataFrame) -> DataFrame:
     edges = checkpoint(edges.select("origin", "key_a", "key_b"))
     sizes = aggregate(edges, ["origin"], {"n": "count(*)"})
     giants = Lookup.of(sizes.where(f"n > {EDGES_PER_TASK}").drop("n"))
-    shares = giants.join_to(edges, ["origin"], "anti").repartition(_tasks_for(edges), "origin")
+    tasks = _tasks_for(edges.count())
+    shares = giants.join_to(edges, ["origin"], "anti").repartition(tasks, "origin")
     distances = shares.mapInArrow(graph_tasks.search, "node STRING, hops INT")
     if giants.is_empty:
         return distances

@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 from railtidy.functions.sql import quoted, sum_of
 from railtidy.operators.frames import aggregate, assign, project
-from railtidy.sources.scratch import checkpoint
+from railtidy.sources.scratch import checkpoint, checkpoint_and_measure
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -82,10 +82,9 @@ class Lookup:
         cls, df: DataFrame, also: Mapping[str, str] | None = None, max_bytes: int | None = None
     ) -> Lookup:
         """Compute ``df`` once and measure it. ``max_bytes`` lowers the limit for a broadcast."""
-        frame = checkpoint(df)
-        row_bytes = sum_of(["8L", *(_bytes_of(quoted(f.name), f.dataType) for f in frame.schema)])
+        row_bytes = sum_of(["8L", *(_bytes_of(quoted(f.name), f.dataType) for f in df.schema)])
         sizes = {"n_rows": "count(*)", "n_bytes": f"coalesce(sum({row_bytes}), 0)"}
-        (summary,) = aggregate(frame, [], {**sizes, **(also or {})}).collect()
+        frame, summary = checkpoint_and_measure(df, {**sizes, **(also or {})})
         return cls(frame, summary, min(max_bytes or BROADCAST_BYTES, BROADCAST_BYTES))
 
     @property

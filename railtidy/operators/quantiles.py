@@ -9,13 +9,14 @@ millions of rows per group, and each further pass thousands of times more.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from railtidy.functions.sql import literal, quoted
 from railtidy.operators.frames import aggregate, assign, project
 from railtidy.operators.lookup import Lookup
+from railtidy.sources.scratch import checkpoint
 
 QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
 
@@ -80,40 +81,76 @@ def _interpolated(probability: float) -> str:
     return f"{lower} + ({upper} - {lower}) * {weight}"
 
 
-def exact_quantiles(
-    df: DataFrame,
-    column: str,
-    by: Sequence[str] = (),
-    probabilities: Mapping[str, float] = QUARTILES,
-) -> DataFrame:
-    """``by``, ``n_values`` and one column per probability, for each group that has a value.
-
-    Quantile p lies at position (n - 1) * p of the sorted values and is interpolated linearly.
-    Values must be finite or null. Rows with a null value or a null key are left out.
-    """
+def _bucketed(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     value = f"double({quoted(column)})"
-    values = project(
-        df.dropna(subset=[quoted(name) for name in (*by, column)]),
-        by,
-        {"_value": value, "_bucket": _coarse(value)},
-    )
-    bucket = [*by, "_bucket"]
-    parent = [*bucket, "_below", "_total"]
-    spans = _wanted_spans(_count_spans(values, bucket), by, by, probabilities.values())
+    present = df.dropna(subset=[quoted(name) for name in (*by, column)])
+    return project(present, by, {"_value": value, "_bucket": _coarse(value)})
+
+
+def _narrow_down(
+    buckets: DataFrame,
+    values_in: Callable[[Lookup], DataFrame],
+    by: Sequence[str],
+    probabilities: Mapping[str, float],
+) -> DataFrame:
+    """The quantiles of counted buckets. ``values_in`` joins spans to the values of their bucket."""
+    parent = [*by, "_bucket", "_below", "_total"]
+    spans = _wanted_spans(buckets, by, by, probabilities.values())
 
     settled = False
     while not settled:
-        wanted = Lookup.of(spans, {"widest": "max(_n) FILTER (WHERE _lo < _hi)"})
+        wanted = Lookup.of(spans, {"widest": "max(if(_lo < _hi, _n, NULL))"})
         spans = wanted.frame.where("_lo = _hi")
         if wanted.summary.widest is None:
             break
         settled = wanted.summary.widest <= SORTABLE_ROWS
         part = "_value" if settled else f"floor((_value - _lo) / (_hi - _lo) * {_PARTS})"
-        inside = wanted.join_to(values, bucket, "inner").where(
-            "_lo < _hi AND _value >= _lo AND _value <= _hi"
-        )
+        inside = values_in(wanted).where("_lo < _hi AND _value >= _lo AND _value <= _hi")
         parts = _count_spans(assign(inside, {"_part": part}), [*parent, "_part"])
         spans = spans.unionByName(_wanted_spans(parts, by, parent, probabilities.values()))
 
     quantiles = {name: _interpolated(p) for name, p in probabilities.items()}
     return aggregate(spans, by, {"n_values": "max(_total)", **quantiles}).where("n_values > 0")
+
+
+def exact_quantiles(
+    df: DataFrame,
+    column: str,
+    by: Sequence[str] = (),
+    probabilities: Mapping[str, float] = QUARTILES,
+) -> DataFrame:
+    """``by``, ``n_values`` and one column per probability, for each group that has a value.
+
+    Quantile p lies at position (n - 1) * p of the sorted values and is interpolated linearly.
+    Values must be finite or null. Rows with a null value or a null key are left out.
+    """
+    values, bucket = _bucketed(df, column, by), [*by, "_bucket"]
+
+    def values_in(wanted: Lookup) -> DataFrame:
+        return wanted.join_to(values, bucket, "inner")
+
+    return _narrow_down(_count_spans(values, bucket), values_in, by, probabilities)
+
+
+def pooled_quantiles(
+    df: DataFrame,
+    column: str,
+    group: str,
+    pools: str,
+    probabilities: Mapping[str, float] = QUARTILES,
+) -> DataFrame:
+    """Like :func:`exact_quantiles`, for each ``pool`` of groups, such as the cells of a cube.
+
+    ``pools`` is SQL for the array of the different pools that the column ``group`` belongs to. The
+    counts of a group are copied to its pools, and its rows are not: a row meets a pool only if it
+    lies in a bucket that holds one of that pool's quantiles.
+    """
+    values, own, pooled = _bucketed(df, column, [group]), [group, "_bucket"], ["pool", "_bucket"]
+    shares = assign(checkpoint(_count_spans(values, own)), {"pool": f"explode({pools})"})
+    buckets = aggregate(shares, pooled, {"_n": "sum(_n)", "_lo": "min(_lo)", "_hi": "max(_hi)"})
+
+    def values_in(wanted: Lookup) -> DataFrame:
+        asked = wanted.join_to(project(shares, [group, *pooled]), pooled, "inner")
+        return Lookup.of(asked.where("_lo < _hi")).join_to(values, own, "inner")
+
+    return _narrow_down(buckets.dropna(subset="pool"), values_in, ["pool"], probabilities)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from railtidy.sources.filesystem import Location
 
@@ -51,6 +54,18 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def checkpoint_and_measure(df: DataFrame, measures: Mapping[str, str]) -> tuple[DataFrame, Row]:
+    """Checkpoint a frame and, in the same job, take integer or boolean aggregates of its rows.
+
+    They are read from the finished query. An ``Observation`` would wait for a listener event,
+    which a busy driver may drop.
+    """
+    observed = df.observe("measures", *(F.expr(sql).alias(name) for name, sql in measures.items()))
+    kept = checkpoint(observed)
+    measured = observed._jdf.queryExecution().observedMetrics().apply("measures")
+    return kept, Row(**json.loads(measured.json()))
+
+
 def checkpoint_and_release(df: DataFrame) -> DataFrame:
     """Checkpoint a frame that is not used again, and have Spark drop the shuffles that made it.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from railtidy.operators import ordering
 from railtidy.operators.lookup import Lookup
-from railtidy.operators.quantiles import exact_quantiles
+from railtidy.operators.quantiles import exact_quantiles, pooled_quantiles
 from tests.support import assert_same_rows, column_of, frame, rows_of
 
 PROBABILITIES = {"least": 0, "p10": 0.1, "median": 0.5, "p99": 0.99, "greatest": 1}
@@ -57,6 +57,27 @@ def test_quantiles_of_arbitrary_doubles(spark, groups):
     assert_quantiles_match_numpy(spark, {str(name): values for name, values in enumerate(groups)})
 
 
+@pytest.mark.parametrize("limits", [[], ["small_tasks", "no_broadcast"]], ids=["small", "huge"])
+def test_quantiles_of_overlapping_pools_equal_those_of_their_rows(spark, request, limits):
+    for fixture in limits:
+        request.getfixturevalue(fixture)
+    pick = random.Random(3)
+    groups = {0: [pick.gauss(5, 0.2) for _ in range(900)], 1: [5.0] * 40, 2: [4.9, 5.1], 3: [-7.0]}
+    rows = [(group, value) for group, values in groups.items() for value in [*values, None]]
+    df = frame(spark, "part INT, value DOUBLE", [*rows, (None, 1.0), (4, None)])
+    pools = "array('all', 'parity ' || part % 2, 'only ' || part, NULL)"
+    members = {"all": [0, 1, 2, 3], "parity 0": [0, 2], "parity 1": [1, 3]}
+    members |= {f"only {group}": [group] for group in groups}
+    pooled = {pool: np.concatenate([groups[g] for g in own]) for pool, own in members.items()}
+    assert_same_rows(
+        pooled_quantiles(df, "value", "part", pools, PROBABILITIES),
+        [
+            (pool, len(values), *np.quantile(values, list(PROBABILITIES.values())).tolist())
+            for pool, values in pooled.items()
+        ],
+    )
+
+
 def test_no_values_give_no_quantiles(spark):
     assert rows_of(exact_quantiles(column_of(spark, "value DOUBLE", [None]), "value")) == []
 
@@ -87,6 +108,23 @@ def test_the_size_of_a_lookup_counts_its_text(spark):
     assert 3000 < Lookup.of(table).summary.n_bytes < 3300
 
 
+def test_a_lookup_is_measured_by_the_job_that_writes_it(spark):
+    context = spark.sparkContext
+    context.setJobGroup("one lookup", "Write and measure a lookup")
+    try:
+        lookup = Lookup.of(spark.range(100, numPartitions=3), {"largest": "max(id)"})
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert lookup.summary.asDict() == {"n_rows": 100, "n_bytes": 1600, "largest": 99}
+    assert len(context.statusTracker().getJobIdsForGroup("one lookup")) <= 1
+
+
+@pytest.mark.parametrize("condition", ["false", "id < 0"], ids=["by plan", "by data"])
+def test_an_empty_lookup_is_measured_too(spark, condition):
+    nothing = spark.range(10).where(condition).selectExpr("id % 3 AS id").distinct()
+    assert tuple(Lookup.of(nothing, {"largest": "max(id)"}).summary) == (0, 0, None)
+
+
 def test_predecessors_are_found_across_ranges(spark, settings_of):
     pick = random.Random(2)
     rows = [(pick.choice("aaaabc"), pick.randrange(5), number) for number in range(200)]
