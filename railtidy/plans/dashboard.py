@@ -10,7 +10,7 @@ from railtidy import schema
 from railtidy.functions.sql import all_present, literal
 from railtidy.operators.frames import aggregate, assign, project
 from railtidy.operators.lookup import shuffled
-from railtidy.operators.quantiles import exact_quantiles
+from railtidy.operators.quantiles import pooled_quantiles
 from railtidy.plans.cleaning import start_cleaning
 from railtidy.settings import DEFAULTS, Settings
 from railtidy.sources.scratch import output_folder, stage, store
@@ -25,24 +25,26 @@ _MEANS = {
 }
 
 
-def _in_every_cell(rows: DataFrame) -> DataFrame:
-    """A copy of each row for every subset of the dimensions, with the ``cell`` that it falls in."""
+def _cells_of(place: str) -> str:
+    """The cells that a struct of all dimensions falls in: one for every subset of them."""
     subsets = (s for n in range(len(DIMENSIONS) + 1) for s in combinations(DIMENSIONS, n))
     names = ", ".join(literal(",".join(subset)) for subset in subsets)
-    values = ", ".join(f"if(contains(grouped_by, '{d}'), {d}, NULL) AS {d}" for d in DIMENSIONS)
-    copies = assign(rows, {"grouped_by": f"explode(array({names}))"})
-    return assign(copies, {"cell": f"struct(grouped_by, {values})"})
+    values = (f"if(contains(subset, '{d}'), {place}.{d}, NULL) AS {d}" for d in DIMENSIONS)
+    return f"transform(array({names}), subset -> struct(subset AS grouped_by, {', '.join(values)}))"
 
 
 def summarize(reports: DataFrame) -> DataFrame:
     """One row per cell of the cube of ``DIMENSIONS``, for a stored table of cleaned reports.
 
-    Sums are taken per route first, so that only the exact medians see each report sixteen times.
+    Sums are taken per route first, and the counts behind the exact medians per finest cell. Only
+    those are copied to the sixteen cells that a report falls in.
     """
+    reports = assign(reports, {"place": f"struct({', '.join(DIMENSIONS)})"})
+    cells = _cells_of("place")
     sums = {"n_reports": "count(*)", "n_severe": "count_if(delay_category = 'severe')"}
     for column in _MEANS.values():
         sums |= {f"sum_{column}": f"sum({column})", f"n_{column}": f"count({column})"}
-    routes = aggregate(reports, [*DIMENSIONS, "arr_station"], sums)
+    routes = aggregate(reports, ["place", *schema.ROUTE], sums)
     route = f"if({all_present(schema.ROUTE)}, struct(dep_station, arr_station), NULL)"
     figures = {
         "n_reports": "sum(n_reports)",
@@ -50,12 +52,10 @@ def summarize(reports: DataFrame) -> DataFrame:
         **{name: f"try_divide(sum(sum_{c}), sum(n_{c}))" for name, c in _MEANS.items()},
         "n_severe": "sum(n_severe)",
     }
-    cells = aggregate(_in_every_cell(routes), ["cell"], figures)
-    medians = exact_quantiles(
-        _in_every_cell(reports), schema.ARRIVAL_DELAY, ["cell"], {"median_delay": 0.5}
-    )
-    return cells.join(shuffled(medians), "cell", "left").select(
-        "cell.*",
+    totals = aggregate(assign(routes, {"pool": f"explode({cells})"}), ["pool"], figures)
+    medians = pooled_quantiles(reports, schema.ARRIVAL_DELAY, "place", cells, {"median_delay": 0.5})
+    return totals.join(shuffled(medians), "pool", "left").select(
+        "pool.*",
         *("n_reports", "n_routes", "mean_delay", "median_delay"),
         *("cancellation_mean", "punctuality_mean", "n_severe"),
     )
