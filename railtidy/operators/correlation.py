@@ -1,38 +1,80 @@
-"""Pearson correlations in which each pair of columns uses all the rows that have both."""
+"""Pearson correlations in which each pair of columns uses all the rows that have both.
+
+Rows that lack the same columns are summed up together, so each row is aggregated once and each
+column's moments serve all of its pairs. A pair then pools the summaries that have both its columns.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from collections.abc import Iterable, Sequence
+from itertools import chain, combinations_with_replacement
 
 from pyspark.sql import DataFrame
 
-from railtidy.functions.sql import literals, quoted
-from railtidy.operators.frames import aggregate, as_rows, project
+from railtidy.functions.sql import literals, quoted, sum_of
+from railtidy.operators.frames import aggregate, as_rows, assign, project, union_all
+
+# One scan reads at most so many columns, which leaves a pair at most 65,536 summaries to pool.
+COLUMNS_PER_SCAN = 16
+
+_MOMENTS = {"mean": "avg", "var": "var_pop", "min": "min", "max": "max"}
+
+
+def _scans(pairs: Iterable[tuple[str, str]]) -> list[dict[int, tuple[str, str]]]:
+    """The numbered pairs, each in the first scan that has room for its columns."""
+    scans: list[dict[int, tuple[str, str]]] = []
+    for number, pair in enumerate(pairs):
+        roomy = (s for s in scans if len(set(chain(pair, *s.values()))) <= COLUMNS_PER_SCAN)
+        scan = next(roomy, None)
+        if scan is None:
+            scans.append(scan := {})
+        scan[number] = pair
+    return scans
+
+
+def _summaries(df: DataFrame, pairs: dict[int, tuple[str, str]]) -> DataFrame:
+    """The moments of pair ``id`` in each pattern of missing columns that spares both of its own."""
+    place = {column: n for n, column in enumerate(dict.fromkeys(chain(*pairs.values())))}
+    numbers = {f"v{n}": f"nanvl(double({quoted(column)}), NULL)" for column, n in place.items()}
+    values = project(df, [], numbers)
+    pattern = sum_of([f"if(v{n} IS NULL, {1 << n}, 0)" for n in place.values()])
+    measures = {
+        f"{name}{n}": f"{moment}(v{n})" for n in place.values() for name, moment in _MOMENTS.items()
+    }
+    rows = []
+    for number, pair in pairs.items():
+        x, y = map(place.get, pair)
+        covariance = f"var{x}" if x == y else f"covar{x}_{y}"
+        measures.setdefault(covariance, f"covar_pop(v{x}, v{y})")
+        own = {f"{name}_{side}": f"{name}{n}" for side, n in zip("xy", (x, y)) for name in _MOMENTS}
+        rows.append({"id": f"{number}L", "covar": covariance, **own})
+    moments = aggregate(assign(values, {"gaps": pattern}), ["gaps"], {"n": "count(*)", **measures})
+    return as_rows(moments, rows, ["n"]).where("mean_x IS NOT NULL AND mean_y IS NOT NULL")
 
 
 def pairwise_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """``col_a``, ``col_b``, ``n_pairs``, ``mean_a`` and ``r`` for each pair, from one scan.
+    """``col_a``, ``col_b``, ``n_pairs``, ``mean_a`` and ``r`` for each pair.
 
     ``r`` is null if either column is constant on the rows that have both. That is decided by the
     extremes, because rounding can leave a constant column a tiny variance.
     """
-    cells = ", ".join(
-        f"{place}L, double({quoted(a)}), double({quoted(b)})" for place, (a, b) in enumerate(pairs)
-    )
-    observed = df.selectExpr(f"stack({len(pairs)}, {cells}) AS (id, x, y)").dropna()
-    every_pair = df.sparkSession.range(len(pairs)).selectExpr("id", "NULL AS x", "NULL AS y")
-    r = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
+    pair = "OVER (PARTITION BY id)"
+    offsets = {f"d{s}": f"mean_{s} - sum(n * mean_{s}) {pair} / sum(n) {pair}" for s in "xy"}
+    observed = assign(union_all(_summaries(df, scan) for scan in _scans(pairs)), offsets)
+    every_pair = observed.unionByName(df.sparkSession.range(len(pairs)), allowMissingColumns=True)
+    spreads = " * ".join(f"sqrt(sum(n * (var_{s} + d{s} * d{s})))" for s in "xy")
+    r = f"try_divide(sum(n * (covar + dx * dy)), {spreads})"
+    varying = " AND ".join(f"min(min_{s}) < max(max_{s})" for s in "xy")
     measures = {
-        "n_pairs": "count(x)",
-        "mean_a": "avg(x)",
-        "r": f"if(min(x) < max(x) AND min(y) < max(y), {r} / greatest(abs({r}), 1), NULL)",
+        "n_pairs": "coalesce(sum(n), 0)",
+        "mean_a": "sum(n * mean_x) / sum(n)",
+        "r": f"if({varying}, {r} / greatest(abs({r}), 1), NULL)",
     }
     names = {
         column: f"array({literals(side)})[int(id)]"
         for column, side in zip(("col_a", "col_b"), zip(*pairs))
     }
-    summary = aggregate(observed.union(every_pair), ["id"], measures)
+    summary = aggregate(every_pair, ["id"], measures)
     return project(summary, [], names | {name: name for name in measures})
 
 

@@ -147,6 +147,31 @@ def test_correlation_uses_the_rows_that_have_both(spark):
     assert_same_rows(correlation_matrix(df, ["a", "b", "absent"]), expected)
 
 
+@pytest.mark.parametrize("columns_per_scan", [16, 3])
+def test_correlations_equal_numpy_when_gaps_depend_on_the_values(
+    spark, monkeypatch, columns_per_scan
+):
+    monkeypatch.setattr("railtidy.operators.correlation.COLUMNS_PER_SCAN", columns_per_scan)
+    draw = np.random.default_rng(4)
+    level = draw.normal(size=(400, 1))
+    table = 1e4 + level * [1, -2, 0.1, 3] + draw.normal(size=(400, 4))
+    table[level + draw.normal(size=table.shape) > 1] = np.nan
+    rows = [[None if np.isnan(v) and n % 2 else v for v in row] for n, row in enumerate(table)]
+    df = frame(spark, "a DOUBLE, b DOUBLE, c DOUBLE, d DOUBLE", rows).repartition(3)
+    expected = []
+    for a, x in zip("abcd", table.T):
+        for b, y in zip("abcd", table.T):
+            both = ~np.isnan(x + y)
+            expected.append((a, b, float(np.corrcoef(x[both], y[both])[0, 1]), int(both.sum())))
+    assert_same_rows(correlation_matrix(df, df.columns), expected)
+
+
+def test_columns_that_share_no_row_have_no_correlation(spark):
+    df = frame(spark, "a INT, b INT", [(1, None), (2, None), (None, 7)])
+    expected = [("a", "a", 1.0, 2), ("a", "b", None, 0), ("b", "a", None, 0), ("b", "b", None, 1)]
+    assert_same_rows(correlation_matrix(df, ["a", "b"]), expected)
+
+
 def test_a_column_constant_on_the_shared_rows_has_no_correlation(spark):
     pick = random.Random(5)
     rows = [(0.1, pick.random()) for _ in range(999)] + [(5.0, None)]
