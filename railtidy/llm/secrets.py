@@ -106,15 +106,19 @@ class Scanner:
         patterns = [self._candidate, *(form for _, form, _ in self._forms)]
         return pc.match_substring_regex(texts, "|".join(p.pattern for p in patterns))
 
-    def scan(self, text: str) -> list[Span]:
-        """The spans by start. A random string is left out if a pattern has found just that."""
-        spans = [
-            Span(kind, *match.span(1))
+    def scan(self, text: str, values_only: bool = False) -> list[Span]:
+        """The spans by start. A random string is left out if a pattern has found just that.
+
+        An assignment's span starts at its keyword, or with ``values_only`` at the value.
+        """
+        matches = [
+            (kind, match)
             for kind, form, least in self._forms
             for match in form.finditer(text)
             if len(match[1]) >= least
         ]
-        known = {(span.start, span.end) for span in spans}
+        spans = [Span(kind, *match.span(1 if values_only else 0)) for kind, match in matches]
+        known = {match.span(1) for _, match in matches}
         spans += [
             Span("random", *match.span())
             for match in self._candidate.finditer(text)
@@ -166,6 +170,7 @@ def _scanned(
     test: RandomnessTest,
     result: Callable[[str, list[Span]], object],
     result_type: str,
+    values_only: bool = False,
 ) -> Column:
     """``result`` of each suspect text and its spans; null for the other texts."""
     limit_transfers(docs.sparkSession)
@@ -177,7 +182,8 @@ def _scanned(
         scanner = Scanner(rank_file, test)
         for texts in batches:
             suspects = pc.if_else(scanner.suspects(texts), texts, None).to_pylist()
-            yield pa.array([t and result(t, scanner.scan(t)) for t in suspects], arrow_type)
+            results = [t and result(t, scanner.scan(t, values_only)) for t in suspects]
+            yield pa.array(results, arrow_type)
 
     return scan(F.expr(valid_text("text")))
 
@@ -187,9 +193,10 @@ def find_secrets(
 ) -> DataFrame:
     """``doc_id`` and ``spans``: the ``kind``, ``start`` and ``end`` of each secret, in code points.
 
-    The kinds are ``assign`` (the value given to a password, secret, token or API key), ``access``
-    (a cloud access key), ``hex`` (24 or more hexadecimal digits) and ``random``. Spans of
-    different kinds may overlap. ``vocabulary_path`` names a tiktoken rank file.
+    The kinds are ``assign`` (a password, secret, token or API key, from that keyword to the end of
+    its value), ``access`` (a cloud access key), ``hex`` (24 or more hexadecimal digits) and
+    ``random``. Spans of different kinds may overlap. ``vocabulary_path`` names a tiktoken rank
+    file.
 
     There is one row per input row, also for repeated rows and null ids, and none for an empty
     table. Texts of any length are scanned whole; a null or empty one has no spans. Further columns
@@ -210,9 +217,11 @@ def redact_secrets(
     """All rows and columns of ``docs``, with each secret replaced by ``mask``.
 
     ``n_chars``, if there is such a column, follows a changed text. Rows without a secret stay as
-    they are, null texts included.
+    they are, null texts included. An assignment keeps its keyword and loses its value.
     """
-    masked = _scanned(docs, vocabulary_path, test, lambda t, s: _masked(t, s, mask), "STRING")
+    masked = _scanned(
+        docs, vocabulary_path, test, lambda t, s: _masked(t, s, mask), "STRING", values_only=True
+    )
     changes = {"text": F.coalesce(masked, F.col("text"))}
     if "n_chars" in docs.columns:
         changes["n_chars"] = F.coalesce(F.length(masked), F.col("n_chars"))

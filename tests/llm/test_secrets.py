@@ -35,7 +35,7 @@ def patterned_spans(text):
         ("hex", re.compile("[0-9a-f]+"), 0, 24),
     ]
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, form, group, least) in enumerate(forms)
         for match in form.finditer(text or "")
         if len(match[group]) >= least
@@ -125,7 +125,7 @@ def test_odd_rows_and_redaction(spark):
     secrets = [(1, f"é passwd='{'ab12' * 8}' {ACCESS_KEY}"), (None, f"{long} {RANDOM_KEY}")]
     docs = documents(spark, [*secrets, *ODD_ROWS])
     assert find_secrets(docs, VOCABULARY).collect() == [
-        (1, [("assign", 10, 42), ("hex", 10, 42), ("access", 44, 64)]),
+        (1, [("assign", 2, 42), ("hex", 10, 42), ("access", 44, 64)]),
         (None, [("random", len(long) + 1, len(long) + 25)]),
         *((doc_id, []) for doc_id, _ in ODD_ROWS),
     ]
@@ -148,6 +148,16 @@ def test_query(spark, tables, scanner):
     assert_same_rows(queries.secret_scan(spark, tables), expected)
 
 
+def test_an_assignment_is_reported_from_its_keyword(spark, tmp_path):
+    # Made up for the test; these open nothing.
+    docs = documents(spark, [(1, f"é token=short Secret: '{RANDOM_KEY}'")])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    digest = hashlib.sha256(b"assign:14:47").hexdigest()
+    found = queries.secret_scan(spark, str(tmp_path))
+    assert found.collect() == [(1, 1, 0, 0, digest, "assign:14:47")]
+    assert redact_secrets(docs, VOCABULARY).first().text == "é token=short Secret: '[REDACTED]'"
+
+
 def test_shorter_pieces_count_more_tokens(scanner):
     cut_up = Scanner(read_definition(VOCABULARY), RandomnessTest(piece_length=1))
     assert scanner.scan("internationalization") == []
