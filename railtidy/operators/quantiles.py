@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from railtidy.functions.sql import literal, quoted
 from railtidy.operators.frames import aggregate, assign, project
-from railtidy.operators.lookup import Lookup
+from railtidy.operators.lookup import Lookup, shuffled
 from railtidy.sources.scratch import checkpoint
 
 QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
@@ -132,6 +132,44 @@ def exact_quantiles(
     return _narrow_down(_count_spans(values, bucket), values_in, by, probabilities)
 
 
+def _sorted_pools(shares: DataFrame, probabilities: Mapping[str, float]) -> DataFrame:
+    """The quantiles of pools of bounded size, from the arrays of their groups' ``_values``."""
+
+    def quantile(probability: float) -> str:
+        position = _position(probability, "size(_values)")
+        lower, upper = (f"_values[int({end}({position}))]" for end in ("floor", "ceil"))
+        return f"{lower} + ({upper} - {lower}) * ({position} % 1)"
+
+    pools = aggregate(shares, ["pool"], {"_values": "sort_array(flatten(collect_list(_values)))"})
+    quantiles = {name: quantile(p) for name, p in probabilities.items()}
+    return project(pools, ["pool"], {"n_values": "bigint(size(_values))", **quantiles})
+
+
+def _counted_pools(
+    values: DataFrame, group: str, members: DataFrame, probabilities: Mapping[str, float]
+) -> DataFrame:
+    """The quantiles of pools of any size. ``members`` pairs each ``pool`` with its groups.
+
+    Groups that belong to the same pools are counted as one block.
+    """
+    sets = checkpoint(aggregate(members, [group], {"_pools": "sort_array(collect_list(pool))"}))
+    numbered = {"_block": "monotonically_increasing_id()"}
+    blocks = checkpoint(assign(sets.select("_pools").distinct(), numbered))
+    block_of = Lookup.of(sets.join(shuffled(blocks), "_pools").drop("_pools"))
+    pools_of = Lookup.of(blocks.selectExpr("_block", "explode(_pools) AS pool"))
+
+    values = block_of.join_to(values, [group], "inner").drop(group)
+    own, pooled = ["_block", "_bucket"], ["pool", "_bucket"]
+    shares = pools_of.join_to(checkpoint(_count_spans(values, own)), ["_block"], "inner")
+    buckets = aggregate(shares, pooled, {"_n": "sum(_n)", "_lo": "min(_lo)", "_hi": "max(_hi)"})
+
+    def values_in(wanted: Lookup) -> DataFrame:
+        asked = wanted.join_to(project(shares, ["_block", *pooled]), pooled, "inner")
+        return Lookup.of(asked.where("_lo < _hi")).join_to(values, own, "inner")
+
+    return _narrow_down(buckets, values_in, ["pool"], probabilities)
+
+
 def pooled_quantiles(
     df: DataFrame,
     column: str,
@@ -141,16 +179,25 @@ def pooled_quantiles(
 ) -> DataFrame:
     """Like :func:`exact_quantiles`, for each ``pool`` of groups, such as the cells of a cube.
 
-    ``pools`` is SQL for the array of the different pools that the column ``group`` belongs to. The
-    counts of a group are copied to its pools, and its rows are not: a row meets a pool only if it
-    lies in a bucket that holds one of that pool's quantiles.
+    ``pools`` is SQL for the array of the different pools that the column ``group`` belongs to. No
+    row is copied to them. A pool of at most ``SORTABLE_ROWS`` values gets one array from each of
+    its groups, and is sorted. A larger one gets counts, and meets a row only if that lies in a
+    bucket that holds one of its quantiles.
     """
-    values, own, pooled = _bucketed(df, column, [group]), [group, "_bucket"], ["pool", "_bucket"]
-    shares = assign(checkpoint(_count_spans(values, own)), {"pool": f"explode({pools})"})
-    buckets = aggregate(shares, pooled, {"_n": "sum(_n)", "_lo": "min(_lo)", "_hi": "max(_hi)"})
-
-    def values_in(wanted: Lookup) -> DataFrame:
-        asked = wanted.join_to(project(shares, [group, *pooled]), pooled, "inner")
-        return Lookup.of(asked.where("_lo < _hi")).join_to(values, own, "inner")
 
-    return _narrow_down(buckets.dropna(subset="pool"), values_in, ["pool"], probabilities)
+    def in_pools(groups: DataFrame) -> DataFrame:
+        return assign(groups, {"pool": f"explode({pools})"}).where("pool IS NOT NULL")
+
+    def too_large(sizes: DataFrame) -> Lookup:
+        return Lookup.of(sizes.where(f"_n > {SORTABLE_ROWS}").drop("_n"))
+
+    values = _bucketed(df, column, [group])
+    sizes = checkpoint(aggregate(values, [group], {"_n": "count(*)"}))
+    large = too_large(aggregate(in_pools(sizes), ["pool"], {"_n": "sum(_n)"}))
+    packable = values if large.is_empty else too_large(sizes).join_to(values, [group], "anti")
+    shares = in_pools(aggregate(packable, [group], {"_values": "collect_list(_value)"}))
+    if large.is_empty:
+        return _sorted_pools(shares, probabilities)
+    small = _sorted_pools(large.join_to(shares, ["pool"], "anti"), probabilities)
+    members = large.join_to(in_pools(sizes), ["pool"], "semi")
+    return small.unionByName(_counted_pools(values, group, members, probabilities))

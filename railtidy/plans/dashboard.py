@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,16 @@ from railtidy.operators.frames import aggregate, assign, project
 from railtidy.operators.lookup import shuffled
 from railtidy.operators.quantiles import pooled_quantiles
 from railtidy.plans.cleaning import start_cleaning
+from railtidy.session import run_together
 from railtidy.settings import DEFAULTS, Settings
-from railtidy.sources.scratch import output_folder, stage, store
+from railtidy.sources.scratch import checkpoint, output_folder, stage, store
 from railtidy.sources.tables import read_raw_reports
 
 DIMENSIONS = ("year", "season", "service", "dep_station")
 
+_PLACE = {"place": f"struct({', '.join(DIMENSIONS)})"}
+_SUBSETS = tuple(s for n in range(len(DIMENSIONS) + 1) for s in combinations(DIMENSIONS, n))
+
 _MEANS = {
     "mean_delay": schema.ARRIVAL_DELAY,
     "cancellation_mean": "cancellation_rate",
@@ -25,38 +30,64 @@ _MEANS = {
 }
 
 
-def _cells_of(place: str) -> str:
-    """The cells that a struct of all dimensions falls in: one for every subset of them."""
-    subsets = (s for n in range(len(DIMENSIONS) + 1) for s in combinations(DIMENSIONS, n))
-    names = ", ".join(literal(",".join(subset)) for subset in subsets)
-    values = (f"if(contains(subset, '{d}'), {place}.{d}, NULL) AS {d}" for d in DIMENSIONS)
-    return f"transform(array({names}), subset -> struct(subset AS grouped_by, {', '.join(values)}))"
+def _cell(grouped_by: str, values: Mapping[str, str]) -> str:
+    fields = (f"{values.get(d, 'NULL')} AS {d}" for d in DIMENSIONS)
+    return f"struct({grouped_by} AS grouped_by, {', '.join(fields)})"
+
+
+def _cells_of(place: str, subsets: Iterable[Sequence[str]] = _SUBSETS) -> str:
+    """The cells that a struct of all dimensions falls in: one for each subset of them."""
+    cells = (_cell(literal(",".join(s)), {d: f"{place}.{d}" for d in s}) for s in subsets)
+    return f"array({', '.join(cells)})"
+
+
+def _totals(reports: DataFrame) -> DataFrame:
+    """The counts and means of each cell, rolled up from the sums of the finest cells."""
+    sums = {"n_reports": "count(*)", "n_severe": "count_if(delay_category = 'severe')"}
+    figures = {name: f"sum({name})" for name in sums}
+    for name, column in _MEANS.items():
+        sums |= {f"sum_{column}": f"sum({column})", f"n_{column}": f"count({column})"}
+        figures[name] = f"try_divide(sum(sum_{column}), sum(n_{column}))"
+    finest = assign(aggregate(reports, DIMENSIONS, sums), _PLACE)
+    return aggregate(assign(finest, {"pool": f"explode({_cells_of('place')})"}), ["pool"], figures)
+
+
+def _route_counts(reports: DataFrame) -> DataFrame:
+    """The ``n_routes`` of each cell that has a route.
+
+    A route has one departure station, so the cells of the stations add up to those without one.
+    """
+    served = project(reports.where(all_present(schema.ROUTE)), [*DIMENSIONS, "arr_station"])
+    # With each route in one task, its repeats in a cell are dropped without a further shuffle.
+    routes = assign(served.distinct().repartition(*schema.ROUTE), _PLACE)
+    others = [d for d in DIMENSIONS if d != "dep_station"]
+    own = _cells_of("place", (subset for subset in _SUBSETS if "dep_station" in subset))
+    visits = project(routes, schema.ROUTE, {"cell": f"explode({own})"})
+    visits = visits.select(*schema.ROUTE, *(f"cell.{name}" for name in ("grouped_by", *others)))
+    counts = aggregate(visits.distinct(), ["grouped_by", *DIMENSIONS], {"n": "count(*)"})
+    of_station = _cell("grouped_by", {d: d for d in DIMENSIONS})
+    of_all = _cell("regexp_replace(grouped_by, ',?dep_station', '')", {d: d for d in others})
+    pooled = assign(counts, {"pool": f"explode(array({of_station}, {of_all}))"})
+    return aggregate(pooled, ["pool"], {"n_routes": "sum(n)"})
 
 
 def summarize(reports: DataFrame) -> DataFrame:
     """One row per cell of the cube of ``DIMENSIONS``, for a stored table of cleaned reports.
 
-    Sums are taken per route first, and the counts behind the exact medians per finest cell. Only
-    those are copied to the sixteen cells that a report falls in.
+    Only what is gathered per finest cell is copied to the sixteen cells that a report falls in.
     """
-    reports = assign(reports, {"place": f"struct({', '.join(DIMENSIONS)})"})
-    cells = _cells_of("place")
-    sums = {"n_reports": "count(*)", "n_severe": "count_if(delay_category = 'severe')"}
-    for column in _MEANS.values():
-        sums |= {f"sum_{column}": f"sum({column})", f"n_{column}": f"count({column})"}
-    routes = aggregate(reports, ["place", *schema.ROUTE], sums)
-    route = f"if({all_present(schema.ROUTE)}, struct(dep_station, arr_station), NULL)"
-    figures = {
-        "n_reports": "sum(n_reports)",
-        "n_routes": f"count(DISTINCT {route})",
-        **{name: f"try_divide(sum(sum_{c}), sum(n_{c}))" for name, c in _MEANS.items()},
-        "n_severe": "sum(n_severe)",
-    }
-    totals = aggregate(assign(routes, {"pool": f"explode({cells})"}), ["pool"], figures)
-    medians = pooled_quantiles(reports, schema.ARRIVAL_DELAY, "place", cells, {"median_delay": 0.5})
-    return totals.join(shuffled(medians), "pool", "left").select(
+
+    def medians() -> DataFrame:
+        placed, wanted = assign(reports, _PLACE), {"median_delay": 0.5}
+        return pooled_quantiles(placed, schema.ARRIVAL_DELAY, "place", _cells_of("place"), wanted)
+
+    def counts() -> DataFrame:
+        return checkpoint(_totals(reports).join(shuffled(_route_counts(reports)), "pool", "left"))
+
+    middles, totals = run_together(reports.sparkSession, [medians, counts])
+    return totals.join(shuffled(middles), "pool", "left").selectExpr(
         "pool.*",
-        *("n_reports", "n_routes", "mean_delay", "median_delay"),
+        *("n_reports", "coalesce(n_routes, 0) AS n_routes", "mean_delay", "median_delay"),
         *("cancellation_mean", "punctuality_mean", "n_severe"),
     )
 
