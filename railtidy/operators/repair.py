@@ -4,28 +4,33 @@ Every rule leaves a trace column that holds the value it replaced, or null. The
 number of fixes and the log of cells, and they let a repair be undone when the medians move.
 
 The table itself is never sorted, and its sound rows are never shuffled. The medians come from a
-narrow copy of the columns that the rules read, and only for the groups that have an offender.
+narrow copy of the columns that the rules read. A task takes many groups at once, and for each rule
+sorts only those that have an offender.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
 from railtidy.functions.sql import all_present, how_many, literal, quoted
-from railtidy.operators.frames import aggregate, as_rows, assign, project, stack
+from railtidy.operators import group_tasks
+from railtidy.operators.frames import aggregate, as_rows, assign, project, stack, union_all
+from railtidy.operators.groups import Groups
 from railtidy.operators.lookup import Lookup
 from railtidy.operators.quantiles import exact_quantiles
-from railtidy.sources.scratch import stage
+from railtidy.session import run_together
+from railtidy.sources.scratch import checkpoint, stage
 
 NEGATIVE = "negative"
 EXCEEDING = "exceeding"
 HIERARCHY = "hierarchy"
 
-# The largest group whose medians are taken in a window, that is, by a single task.
+# The largest group whose medians are taken by a single task.
 WINDOW_ROWS = 150_000
 
 
@@ -85,14 +90,6 @@ def _replace_offenders(df: DataFrame, medians: Mapping[RepairRule, str]) -> Data
     return assign(df, changes)
 
 
-def _repair_in_windows(df: DataFrame, rules: Sequence[RepairRule], by: Sequence[str]) -> DataFrame:
-    """Repair groups of bounded size. All runs of rules share one shuffle and one sort."""
-    window = f"OVER (PARTITION BY {', '.join(map(quoted, by))})"
-    for run in _independent_runs(rules):
-        df = _replace_offenders(df, {rule: f"median({rule.donor}) {window}" for rule in run})
-    return df
-
-
 def _repair_in_place(df: DataFrame, rules: Sequence[RepairRule], by: Sequence[str]) -> DataFrame:
     """Repair groups of any size. Their rows stay where they are and the medians come to them."""
     for run in _independent_runs(rules):
@@ -119,20 +116,25 @@ def _replacements(df: DataFrame, names: Mapping[RepairRule, str], by: Sequence[s
     rules = list(names)
     read = dict.fromkeys([*by, *(c for rule in rules for c in (rule.column, rule.bound) if c)])
     narrow = stage(project(df.where(all_present(by)), read), "repair-inputs")
-    traits = {"_large": f"count(*) > {WINDOW_ROWS}", "_faulty": f"bool_or({_has_offender(rules)})"}
-    groups = Lookup.of(
-        aggregate(narrow, by, traits).where("_faulty").drop("_faulty"), {"large": "bool_or(_large)"}
+    groups = Groups.of(narrow, by, WINDOW_ROWS)
+    columns = {name: (rule.column, rule.bound) for rule, name in names.items()}
+    ordinary = groups.map_small(
+        partial(group_tasks.replacements, by=by, rules=columns),
+        project(narrow, by, dict.fromkeys(columns, "double(NULL)")).schema,
     )
-    needed = groups.join_to(narrow, by, "inner")
-    repaired = _repair_in_windows(needed.where("NOT _large"), rules, by)
-    if groups.summary.large:
-        hot = stage(needed.where("_large"), "hot-groups")
-        repaired = repaired.unionByName(_repair_in_place(hot, rules, by))
+    if not groups.any_large:
+        return ordinary
     put_in = {
         name: f"max(if({quoted(rule.trace)} IS NULL, NULL, {value_before(rule.column, rules[n:])}))"
         for n, (rule, name) in enumerate(names.items(), start=1)
     }
-    return aggregate(repaired.where(f"{fix_count(rules)} > 0"), by, put_in)
+
+    def of_large_groups() -> DataFrame:
+        repaired = _repair_in_place(stage(groups.large, "hot-groups"), rules, by)
+        return aggregate(repaired.where(f"{fix_count(rules)} > 0"), by, put_in)
+
+    parts = [of_large_groups, partial(checkpoint, ordinary)]
+    return union_all(run_together(df.sparkSession, parts))
 
 
 def repair(df: DataFrame, rules: Sequence[RepairRule], by: Sequence[str]) -> DataFrame:

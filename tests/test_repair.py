@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 
 from railtidy import schema
-from railtidy.operators import recovery, repair
+from railtidy.operators import groups, recovery, repair
 from railtidy.plans import repairs, repairs_sql
 from railtidy.sources.tables import read_typed_reports
 from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of
@@ -77,6 +77,22 @@ def test_hot_routes_get_the_same_repairs(spark, awkward_tables):
     assert_matches_sql(log, repairs_sql.REPAIRED_CELLS, awkward_tables)
 
 
+def test_routes_dealt_to_several_tasks_get_the_same_repairs(spark, awkward_tables, monkeypatch):
+    monkeypatch.setattr(groups, "ROWS_PER_TASK", 300)
+    log = repairs.repair_cell_log(spark, awkward_tables)
+    assert_matches_sql(log, repairs_sql.REPAIRED_CELLS, awkward_tables)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_medians_of_many_routes_take_one_shuffle_and_no_join(spark, capsys):
+    df = spark.range(90).selectExpr("id % 30 AS route", "double(id - 30) AS n")
+    medians = repair._replacements(df, {repair.RepairRule("negative", "n"): "median"}, ["route"])
+    medians.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Join" not in plan and "Window" not in plan
+    assert_same_rows(medians, [(route, route + 15.0) for route in range(30)])
+
+
 def test_approximate_medians_are_close_in_rank(spark, any_tables):
     donors, offenders = defaultdict(list), {}
     for report in read_typed_reports(spark, any_tables).collect():
