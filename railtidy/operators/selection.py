@@ -8,8 +8,8 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
-from railtidy.functions.sql import all_present
-from railtidy.operators.frames import assign, project
+from railtidy.functions.sql import all_present, quoted
+from railtidy.operators.frames import aggregate, assign, project
 
 _SALTS_PER_ID = 64
 
@@ -49,12 +49,16 @@ def select_columns(df: DataFrame, names: Sequence[str] | None = None, **criteria
     return project(df, find_columns(df, names, **criteria))
 
 
-def drop_exact_duplicates(df: DataFrame) -> DataFrame:
+def drop_exact_duplicates(df: DataFrame, flags: Sequence[str] = ()) -> DataFrame:
     """Keep one of the rows that are equal in every column; null equals null.
 
-    Copies collapse in each task before the shuffle, so a much repeated row is no hot key.
+    Copies collapse in each task before the shuffle, so a much repeated row is no hot key. The
+    boolean columns ``flags`` are not compared, and are true where they are for any of the copies.
     """
-    return df.distinct()
+    if not flags:
+        return df.distinct()
+    merged = {flag: f"bool_or({quoted(flag)})" for flag in flags}
+    return project(aggregate(df, find_columns(df, exclude=flags), merged), df.columns)
 
 
 def drop_repeated_ids(df: DataFrame, id_column: str) -> DataFrame:

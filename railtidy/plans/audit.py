@@ -7,7 +7,7 @@ shape of the export are added up into one row of *figures*, and every entry is a
 from __future__ import annotations
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,7 @@ from railtidy.plans.cleaning import (
     CleaningRun,
     cleaning_folder,
     start_cleaning,
+    start_extended_cleaning,
     without_traces,
 )
 from railtidy.plans.quality import profile_measures, quality_ledger, report_rules
@@ -237,13 +238,16 @@ def publish_report(figures: DataFrame, clean: DataFrame, path: str) -> DataFrame
     return ledger
 
 
-def audit_cleaning(raw: DataFrame, path: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Clean an export only for its report, publish that at ``path`` and return the ledger."""
-    run = start_cleaning(raw, settings)
+def _audit_run(raw: DataFrame, run: CleaningRun, path: str) -> DataFrame:
     traced = stage(run.traced, "traced")
     return publish_report(run_figures(raw, run, traced), without_traces(traced), path)
 
 
+def audit_cleaning(raw: DataFrame, path: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Clean an export only for its report, publish that at ``path`` and return the ledger."""
+    return _audit_run(raw, start_cleaning(raw, settings), path)
+
+
 def _export_figures(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     raw = read_raw_reports(spark, data_dir)
     run = start_cleaning(raw, settings)
@@ -350,25 +354,33 @@ def null_counts_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def compare_versions(
-    old: DataFrame, new: DataFrame, output_dir: str, settings: Settings = DEFAULTS
+def _compare_audits(
+    spark: SparkSession, audits: Sequence[Callable[[str], DataFrame]], output_dir: str
 ) -> DataFrame:
-    """Clean two exports separately and set their metrics side by side.
-
-    Both reports are kept, in ``<output_dir>/old`` and ``<output_dir>/new``.
-    """
+    """Run the old and the new version's audit, each given its report's path, and pair them up."""
 
-    def audited(version: str, raw: DataFrame) -> DataFrame:
-        ledger = audit_cleaning(raw, f"{output_dir}/{version}/{CLEANING_REPORT}", settings)
+    def audited(version: str, audit: Callable[[str], DataFrame]) -> DataFrame:
+        ledger = audit(f"{output_dir}/{version}/{CLEANING_REPORT}")
         return assign(ledger, {"version": literal(version)})
 
-    versions = {"old": old, "new": new}
-    ledgers = run_together(old.sparkSession, [partial(audited, *item) for item in versions.items()])
+    versions = ("old", "new")
+    ledgers = run_together(spark, [partial(audited, *item) for item in zip(versions, audits)])
     values = {f"{v}_value": f"max(value_num) FILTER (WHERE version = '{v}')" for v in versions}
     numeric = union_all(ledgers).where("metric != 'column_dropped'")
     return aggregate(numeric, ["metric", "category"], values)
 
 
+def compare_versions(
+    old: DataFrame, new: DataFrame, output_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Clean two exports separately and set their metrics side by side.
+
+    Both reports are kept, in ``<output_dir>/old`` and ``<output_dir>/new``.
+    """
+    audits = [partial(audit_cleaning, raw, settings=settings) for raw in (old, new)]
+    return _compare_audits(old.sparkSession, audits, output_dir)
+
+
 def compare_dataset_versions(
     spark: SparkSession,
     data_dir: str,
@@ -385,4 +397,6 @@ def compare_dataset_versions(
     readable = feed.where(f"report_date IS NULL OR {parse_date('report_date')} IS NOT NULL")
     extended = export.unionByName(readable, allowMissingColumns=True)
     output_dir = output_folder(spark, output_dir, "versions")
-    return compare_versions(export, extended, output_dir, settings)
+    runs = start_extended_cleaning(export, readable, settings)
+    audits = [partial(_audit_run, *version) for version in zip((export, extended), runs)]
+    return _compare_audits(spark, audits, output_dir)

@@ -12,6 +12,7 @@ The order of the steps is part of the result:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from railtidy import schema
 from railtidy.operators.frames import assign, project
 from railtidy.operators.resolution import Resolution
+from railtidy.operators.selection import select_columns
 from railtidy.operators.trends import top_groups_by_mean
 from railtidy.plans.repairs import COUNT_RULES, FILL_FLAGS, recover_delays, repair_counts
 from railtidy.plans.standardization import (
@@ -40,9 +42,12 @@ TYPED_REPORTS = "typed_reports"
 STRICTER_THRESHOLD = 90
 
 
-def usable_reports(raw: DataFrame) -> DataFrame:
-    """The distinct, identified reports of an export, typed: all that precedes the station step."""
-    return type_reports(identified_reports(distinct_reports(raw)))
+def usable_reports(raw: DataFrame, flags: Sequence[str] = ()) -> DataFrame:
+    """The distinct, identified reports of an export, typed: all that precedes the station step.
+
+    The boolean columns ``flags`` are true for a report if they are for any of its copies.
+    """
+    return type_reports(identified_reports(distinct_reports(raw, flags)), flags)
 
 
 def without_traces(traced: DataFrame) -> DataFrame:
@@ -87,6 +92,22 @@ def start_cleaning(raw: DataFrame, settings: Settings = DEFAULTS) -> CleaningRun
     return CleaningRun(stage(usable_reports(raw), "typed"), settings)
 
 
+def start_extended_cleaning(
+    raw: DataFrame, added: DataFrame, settings: Settings = DEFAULTS
+) -> tuple[CleaningRun, CleaningRun]:
+    """The runs of an export without and with some added rows.
+
+    The reports that they share are deduplicated and typed once. From the station step on, each run
+    sees only its own.
+    """
+    both = assign(raw, {"_in_export": "true"}).unionByName(
+        assign(added, {"_in_export": "false"}), allowMissingColumns=True
+    )
+    typed = stage(usable_reports(both, ["_in_export"]), "typed")
+    original = select_columns(typed.where("_in_export"), raw.columns)
+    return CleaningRun(original, settings), CleaningRun(typed.drop("_in_export"), settings)
+
+
 def cleaning_folder(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
     """Where the outputs of cleaning the export go. They must not overlap it."""
     output_dir = output_folder(spark, output_dir, "cleaning")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,9 +26,9 @@ def without_comments(raw: DataFrame) -> DataFrame:
     return drop_columns_matching(raw, schema.COMMENT_PATTERN)
 
 
-def distinct_reports(raw: DataFrame) -> DataFrame:
+def distinct_reports(raw: DataFrame, flags: Sequence[str] = ()) -> DataFrame:
     """Keep one of the reports that differ at most in their comments. Text is compared as loaded."""
-    return drop_exact_duplicates(without_comments(raw))
+    return drop_exact_duplicates(without_comments(raw), flags)
 
 
 def identified_reports(reports: DataFrame) -> DataFrame:
@@ -43,9 +43,9 @@ def type_figures(reports: DataFrame, untouched: Collection[str] = ()) -> DataFra
     return standardize.normalize_labels(numeric, schema.LABELS)
 
 
-def type_reports(reports: DataFrame) -> DataFrame:
+def type_reports(reports: DataFrame, untouched: Collection[str] = ()) -> DataFrame:
     """Type all columns. An unreadable number becomes null, but an unreadable date fails the job."""
-    return type_figures(standardize.parse_mixed_dates(reports, "report_date"))
+    return type_figures(standardize.parse_mixed_dates(reports, "report_date"), untouched)
 
 
 def with_rates(reports: DataFrame) -> DataFrame:
