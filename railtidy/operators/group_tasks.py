@@ -80,3 +80,30 @@ def replacements(
         found = found.append_column(name, pa.array(medians, mask=~known))
         any_fault |= faulty
     return found.filter(any_fault)
+
+
+def _modes(labels: pa.ChunkedArray, group: np.ndarray, n_groups: int) -> pa.Array:
+    """Each group's most frequent label, on ties the smallest."""
+    names = labels.drop_null().unique().sort()
+    codes = pc.index_in(labels.drop_null(), names).to_numpy()
+    pairs, counts = np.unique_counts(group[labels.is_valid().to_numpy()] << 32 | codes)
+    ranked = pairs[np.lexsort((pairs, -counts))]
+    labelled, best = np.unique(ranked >> 32, return_index=True)
+    modes = np.full(n_groups, -1)
+    modes[labelled] = ranked[best] & 0xFFFFFFFF
+    return names.take(pa.array(modes, mask=modes < 0))
+
+
+def reconciled(
+    rows: pa.Table, by: Sequence[str], labels: Sequence[str], measures: Sequence[str]
+) -> pa.Table:
+    """``by``, ``n_rows``, the mode of each label and the median of each measure."""
+    found, group = _groups(rows, by)
+    found = found.append_column("n_rows", pa.array(np.bincount(group), pa.int64()))
+    for column in labels:
+        found = found.append_column(column, _modes(rows[column], group, len(found)))
+    for column in measures:
+        values, present = _numbers(rows[column])
+        medians, known = _medians(values[present], group[present], len(found))
+        found = found.append_column(column, pa.array(medians, mask=~known))
+    return found

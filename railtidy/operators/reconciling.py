@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from railtidy.functions.sql import literal, quoted
-from railtidy.operators.frames import aggregate, project, stack
-from railtidy.operators.lookup import Lookup
+from railtidy.operators import group_tasks
+from railtidy.operators.frames import aggregate, assign, project, stack
+from railtidy.operators.groups import Groups
 from railtidy.operators.quantiles import exact_quantiles
 from railtidy.sources.scratch import stage
 
@@ -16,27 +18,6 @@ from railtidy.sources.scratch import stage
 GATHERED_ROWS = 50_000
 
 
-def _gathered(
-    df: DataFrame, by: Sequence[str], labels: Sequence[str], measures: Sequence[str]
-) -> DataFrame:
-    """Reconcile groups of bounded size in one aggregate."""
-
-    def median(values: str) -> str:
-        lower, upper = (f"get({values}, int((size({values}) - {n}) DIV 2))" for n in (1, 0))
-        return f"if({lower} = {upper}, {lower}, {lower} / 2 + {upper} / 2)"
-
-    groups = aggregate(
-        df,
-        by,
-        {
-            "n_rows": "count(*)",
-            **{c: f"mode({quoted(c)}, true)" for c in labels},
-            **{c: f"sort_array(collect_list(double({quoted(c)})))" for c in measures},
-        },
-    )
-    return project(groups, [*by, "n_rows", *labels], {c: median(quoted(c)) for c in measures})
-
-
 def _counted(
     df: DataFrame, by: Sequence[str], labels: Sequence[str], measures: Sequence[str]
 ) -> DataFrame:
@@ -66,11 +47,12 @@ def reconcile(
     Ties go to the smallest text, and nulls do not count as values. ``df`` is read more than once,
     ``by`` may not hold nulls, and measures must be finite or null.
     """
-    rows = project(df, [*by, *labels, *measures])
-    sizes = aggregate(rows, by, {"_n": "count(*)"})
-    large = Lookup.of(project(sizes.where(f"_n > {GATHERED_ROWS}"), by))
-    if large.is_empty:
-        return _gathered(rows, by, labels, measures)
-    ordinary = _gathered(large.join_to(rows, by, "anti"), by, labels, measures)
-    crowded = stage(large.join_to(rows, by, "semi"), "large-groups")
-    return ordinary.unionByName(_counted(crowded, by, labels, measures))
+    rows = project(df, [*by, *labels], {c: f"double({quoted(c)})" for c in measures})
+    groups = Groups.of(rows, by, GATHERED_ROWS)
+    ordinary = groups.map_small(
+        partial(group_tasks.reconciled, by=by, labels=labels, measures=measures),
+        project(assign(rows, {"n_rows": "0L"}), [*by, "n_rows", *labels, *measures]).schema,
+    )
+    if not groups.any_large:
+        return ordinary
+    return ordinary.unionByName(_counted(stage(groups.large, "large-groups"), by, labels, measures))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import random
+import statistics
 from datetime import date
 
 import numpy as np
@@ -11,6 +13,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from railtidy import schema
+from railtidy.operators import groups
+from railtidy.operators.reconciling import reconcile
 from railtidy.plans import preparation
 from railtidy.settings import Settings
 from railtidy.streaming import scoring, scoring_sql
@@ -53,6 +57,25 @@ def test_conflicting_reports_become_one(spark, tmp_path, request, limits):
     assert merged.count() == 2 and rows_of(review.select(*columns)) == rows[-1:]
 
 
+def test_groups_are_reconciled_without_a_list_for_each_measure(spark, monkeypatch, capsys):
+    monkeypatch.setattr(groups, "ROWS_PER_TASK", 100)
+    chance = random.Random(1)
+    choices = range(120), ["b", "B", "é", "", None], [-1.5, 0.0, 2.0, 7.25, None], [None], [None]
+    rows = [tuple(map(chance.choice, choices)) for _ in range(300)]
+    expected = []
+    for key in {row[0] for row in rows}:
+        own = [row for row in rows if row[0] == key]
+        labels, values = ([row[n] for row in own if row[n] is not None] for n in (1, 2))
+        mode = min(statistics.multimode(labels), default=None)
+        median = statistics.median(values) if values else None
+        expected.append((key, len(own), mode, None, median, None))
+    df = frame(spark, "key INT, label STRING, x DOUBLE, no_label STRING, no_x DOUBLE", rows)
+    merged = reconcile(df, ["key"], ["label", "no_label"], ["x", "no_x"])
+    merged.explain()
+    assert "collect_list" not in capsys.readouterr().out
+    assert_same_rows(merged, expected)
+
+
 def test_only_columns_with_many_training_outliers_are_clipped(spark, tmp_path):
     usual = {"report_date": date(2024, 12, 1), "arr_all": 0, "gt15": 0, "gt30": 0, "gt60": 1}
     # Of 100 training reports, two lie far out in arr_all and gt15, and only one in gt30.
