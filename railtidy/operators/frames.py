@@ -42,6 +42,15 @@ def assign_here(df: DataFrame, name: str, expression: str) -> DataFrame:
     return df.selectExpr("*", f"explode(array({expression})) AS {quoted(name)}")
 
 
+def fenced(df: DataFrame) -> DataFrame:
+    """The same rows, past which later projections cannot be merged into an earlier step.
+
+    A projection evaluates a repeated subexpression once. Merged into an aggregate, such as a
+    deduplication, it evaluates every mention.
+    """
+    return assign_here(df, "_fence", "0").drop("_fence")
+
+
 def aggregate(df: DataFrame, by: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
     """One row per group; without ``by``, exactly one row, also for an empty table."""
     if not by:

@@ -175,7 +175,7 @@ def moment_measures(column: str) -> dict[str, str]:
 
 def column_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n``, ``mean``, sample ``std``, ``min_value`` and ``max_value`` of each non-empty column."""
-    return aggregate(_numeric_cells(df, columns), ["column_name"], moment_measures("value"))
+    return per_column(df, columns, moment_measures).where("n > 0")
 
 
 def describe_numeric(

@@ -19,7 +19,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from railtidy import schema
-from railtidy.operators.frames import assign, project
+from railtidy.operators.frames import assign, fenced, project
 from railtidy.operators.resolution import Resolution
 from railtidy.operators.selection import select_columns
 from railtidy.operators.trends import top_groups_by_mean
@@ -47,7 +47,7 @@ def usable_reports(raw: DataFrame, flags: Sequence[str] = ()) -> DataFrame:
 
     The boolean columns ``flags`` are true for a report if they are for any of its copies.
     """
-    return type_reports(identified_reports(distinct_reports(raw, flags)), flags)
+    return type_reports(fenced(identified_reports(distinct_reports(raw, flags))), flags)
 
 
 def without_traces(traced: DataFrame) -> DataFrame:

@@ -6,10 +6,11 @@ import re
 
 import pytest
 
-from railtidy.operators import repair
-from railtidy.plans import exploration, feed, quality, repairs, standardization, stations
+from railtidy import schema
+from railtidy.operators import profiling, repair
+from railtidy.plans import cleaning, exploration, feed, quality, repairs, standardization, stations
 from railtidy.sources.exports import read_exports
-from railtidy.sources.tables import read_table, read_typed_reports
+from railtidy.sources.tables import read_raw_reports, read_table, read_typed_reports
 
 # The JVM never compiles a longer method, and interprets it several times more slowly.
 JIT_LIMIT = 8000
@@ -109,3 +110,15 @@ def test_the_widest_projections_can_be_compiled(spark, tiny_tables, tmp_path, pl
     ):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(df, "codegen"))
         assert sizes and max(map(int, sizes)) <= JIT_LIMIT
+
+
+def test_deduplicated_numbers_are_parsed_once(spark, tiny_tables, plan_of, settings_of):
+    settings_of({"spark.sql.adaptive.enabled": "false"})
+    code = plan_of(cleaning.usable_reports(read_raw_reports(spark, tiny_tables)), "codegen")
+    assert code.count("Double.valueOf") == len(schema.MEASURES)
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= JIT_LIMIT
+
+
+def test_moments_are_taken_without_a_row_for_each_cell(spark, tiny_tables, plan_of):
+    reports = read_typed_reports(spark, tiny_tables)
+    assert "Expand" not in plan_of(profiling.column_moments(reports, schema.MEASURES))
